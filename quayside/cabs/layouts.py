@@ -11,7 +11,7 @@ from quayside.functions.dates import date_literal
 from quayside.functions.sql import computed_once, first_label, position_in, with_exprs
 from quayside.functions.text import matches
 from quayside.plans.parallel import spread
-from quayside.sources.csv import CsvFormat, Layout, parse_lines
+from quayside.sources.csv import CsvFormat, Layout, find_rejects, parse_lines
 from quayside.sources.lines import is_data_line
 
 FARES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
@@ -120,11 +120,19 @@ def route_files(lines: DataFrame) -> DataFrame:
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """`parse_lines` for all files that have a layout, with the cab type as `vendor_type`."""
+    return parse_lines(_routed(lines), TRIP_CSV).drop("layout_index")
+
+
+def rejected_trip_lines(lines: DataFrame) -> DataFrame:
+    """The lines that `parse_trip_lines` cannot read."""
+    return find_rejects(_routed(lines), TRIP_CSV)
+
+
+def _routed(lines: DataFrame) -> DataFrame:
     blocks = spread(lines, "file_name", f"line_no DIV {_LINES_PER_BLOCK}")
     routed = with_layout(with_type_and_month(blocks)).selectExpr(
         *lines.columns,
         "cab_type AS vendor_type",
-        f"{position_in('layout', [edition.name for edition in EDITIONS])} - 1 AS _layout",
+        f"{position_in('layout', [edition.name for edition in EDITIONS])} - 1 AS layout_index",
     )
-    routed = computed_once(routed, "_layout").where("_layout IS NOT NULL")
-    return parse_lines(routed, TRIP_CSV, "_layout").drop("_layout")
+    return computed_once(routed, "layout_index").where("layout_index IS NOT NULL")

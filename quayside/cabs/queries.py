@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from quayside.cabs import codes, fares, flows, layouts, reports, setup, staging, tables, upkeep
 from quayside.cabs.load import load_pending
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
+from quayside.cabs.raw import prepare_trip_load
 from quayside.functions.sql import exprs, money_sum
 from quayside.operators.constraints import domain_violations
-from quayside.operators.spatial import ShapeIndex
 from quayside.plans.drill import run_until_stored
 from quayside.plans.manifest import STATUS, Manifest
 from quayside.plans.parallel import together
@@ -21,8 +21,7 @@ from quayside.sources.lines import LineTable
 from quayside.sources.raw import read_lookup_file, read_raw
 from quayside.sources.warehouse import Warehouse
 from quayside.zones import dimension
-from quayside.zones.locate import zone_index
-from quayside.zones.queries import located_trips
+from quayside.zones.raw import located_trips, raw_zone_index
 
 
 def cab_warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def cab_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def cab_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the lines that cannot be imported, with the reason."""
     warehouse = Warehouse.temporary(spark)
-    staging.find_rejects(warehouse, _lines(spark, data_dir))
+    staging.store_rejects(warehouse, _lines(spark, data_dir))
     return warehouse.read(tables.REJECTED_LINES)
 
 
@@ -59,7 +58,7 @@ def cab_reject_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def cab_layout_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the seven layouts into one wide, typed staging table."""
     warehouse = Warehouse.temporary(spark)
-    staging.harmonize(warehouse, _lines(spark, data_dir))
+    staging.harmonize(warehouse, LineTable(_lines(spark, data_dir)))
     return warehouse.read(tables.IMPORTED_TRIPS)
 
 
@@ -143,7 +142,7 @@ def trip_zone_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     zones, _ = together(
         spark,
-        lambda: zone_index(read_raw(spark, data_dir, "zone_shapes")),
+        lambda: raw_zone_index(spark, data_dir),
         lambda: warehouse.replace(tables.STAGED_TRIPS, _staged(spark, data_dir)),
     )
     upkeep.backfill_stored_zones(warehouse, zones)
@@ -201,20 +200,6 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.travel_times(located_trips(spark, data_dir))
 
 
-def prepare_trip_load(warehouse: Warehouse, data_dir: str) -> ShapeIndex:
-    """Fill the manifest and the zone dimension from the raw tables, and index the zones."""
-    spark = warehouse.spark
-
-    def indexed_zones() -> ShapeIndex:
-        lookup_lines = read_lookup_file(spark, data_dir, dimension.LOOKUP_FILE)
-        dimension.build_zones(warehouse, lookup_lines, read_raw(spark, data_dir, "zone_shapes"))
-        return dimension.stored_zone_index(warehouse)
-
-    urls = read_lookup_file(spark, data_dir, URL_FILE)
-    zones, _ = together(spark, indexed_zones, lambda: refresh_manifest(warehouse, urls))
-    return zones
-
-
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "cab_trip_lines")
 

@@ -5,8 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.cabs import tables
-from quayside.cabs.layouts import parse_trip_lines, route_files, with_layout, with_type_and_month
+from quayside.cabs import layouts, tables
 from quayside.functions.sql import with_exprs
 from quayside.operators.dimensions import insert_with_keys
 from quayside.plans import budget
@@ -21,12 +20,14 @@ from quayside.sources.warehouse import Warehouse
 
 REJECT_BUDGET = 10_000
 
+_OUTCOME = f"IF({UNREADABLE}, 'rejected', coalesce(reason, 'loaded'))"
+
 
 def judge_files(lines: DataFrame, reject_budgets: Sequence[int]) -> DataFrame:
     """How each file with a layout would fare under each budget. Nothing is stored."""
-    rejected = rejects(parse_trip_lines(lines)).groupBy("file_name").count()
+    rejected = layouts.rejected_trip_lines(lines).groupBy("file_name").count()
     counts = (
-        route_files(lines)
+        layouts.route_files(lines)
         .where("layout IS NOT NULL")
         .join(rejected, "file_name", "left")
         .selectExpr(
@@ -46,14 +47,14 @@ def judge_files(lines: DataFrame, reject_budgets: Sequence[int]) -> DataFrame:
     )
 
 
-def find_rejects(warehouse: Warehouse, lines: DataFrame) -> None:
+def store_rejects(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the reject table with the lines that cannot be imported."""
-    warehouse.replace(tables.REJECTED_LINES, rejects(parse_trip_lines(lines)))
+    warehouse.replace(tables.REJECTED_LINES, layouts.rejected_trip_lines(lines))
 
 
-def harmonize(warehouse: Warehouse, lines: DataFrame) -> None:
+def harmonize(warehouse: Warehouse, source: LineSource) -> None:
     """Replace the imported trips with every readable line, whatever its file's other lines."""
-    warehouse.replace(tables.IMPORTED_TRIPS, records(parse_trip_lines(lines)))
+    warehouse.replace(tables.IMPORTED_TRIPS, records(layouts.parse_trip_lines(source.all_files())))
 
 
 def store_files(
@@ -69,8 +70,8 @@ def store_files(
     The lines are parsed once, into a staged table that keeps the text of rejects only.
     """
     with staged(with_exprs(parsed, line_text="IF(reason IS NULL, NULL, line_text)")) as rows:
-        counts = budget.count_rejects(rows, "file_name", UNREADABLE)
-        results = budget.file_results(counts, reject_budget, file_names)
+        outcomes = rows.groupBy("file_name", F.expr(_OUTCOME)).count()
+        results = budget.file_results(outcomes, reject_budget, file_names)
         together(
             warehouse.spark,
             lambda: warehouse.replace_partitions(tables.REJECTED_LINES, rejects(rows), file_names),
@@ -90,13 +91,14 @@ def import_files(
     manifest = Manifest(warehouse, tables.IMPORT_MANIFEST)
     with RunLog(warehouse, tables.LOG).run("import_trip_files") as run:
         landed = literal_frame(warehouse.spark, {"file_name": "string"}, zip(source.landed()))
-        routed = with_layout(with_type_and_month(landed)).where("layout IS NOT NULL")
-        insert_with_keys(warehouse, tables.IMPORT_MANIFEST, routed, ["file_name"], "file_id")
+        routed = layouts.with_layout(layouts.with_type_and_month(landed))
+        known = routed.where("layout IS NOT NULL")
+        insert_with_keys(warehouse, tables.IMPORT_MANIFEST, known, ["file_name"], "file_id")
 
         pending = dict(manifest.pending().select("file_name", "file_id").collect())
         if not pending:
             return []
-        parsed = parse_trip_lines(source.read(pending))
+        parsed = layouts.parse_trip_lines(source.read(pending))
         results = store_files(warehouse, parsed, pending, store_trips, reject_budget)
         manifest.mark_loaded(F.col("file_name").isin(budget.passed(results)))
         for result in results:

@@ -47,6 +47,17 @@ TRIP_NUMBERS = Table(
     PRODUCTION, "trip_numbers", {"stage_id": "bigint", "load_no": "int", "trip_id": "bigint"}
 )
 
+ZONE_DEMAND = Table(
+    PRODUCTION,
+    "zone_demand",
+    {
+        "pickup_location_id": "bigint",
+        "hour_start": "timestamp_ntz",
+        "trips": "bigint",
+        "amount_total": "decimal(20,2)",
+    },
+)
+
 LOOKUP_TABLES = {
     name: Table(
         PRODUCTION, f"{name}_lookup", {"member_id": "int", "label": "string", "full_name": "string"}
@@ -105,6 +116,7 @@ LOG = log_tables(STAGING)
 ALL = (
     TRIPS,
     TRIP_NUMBERS,
+    ZONE_DEMAND,
     *LOOKUP_TABLES.values(),
     MANIFEST,
     IMPORT_MANIFEST,

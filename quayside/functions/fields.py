@@ -12,36 +12,50 @@ from quayside.functions.text import matches
 NUMBER = r"-?(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)"
 YEAR = r"(?!0000)[0-9]{4}"
 _MINUTES_AND_SECONDS = r":[0-5][0-9]:[0-5][0-9]"
+_DAY_OF_EVERY_YEAR = r"(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_NOTHING = "(?!)"
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """A column type and how to read it. `read` gives null for unreadable text and never fails."""
+    """A column type and how to read it. `read` gives null for unreadable text and never fails.
+
+    `plain` is a pattern for everyday values that are sure to be readable without trying. It only
+    saves time, so it may leave out any readable value.
+    """
 
     sql_type: str
     read: Callable[[str], str]
+    plain: str = _NOTHING
 
 
-def _checked_cast(sql_type: str, pattern: str) -> FieldType:
+def _checked_cast(sql_type: str, form: str, plain: str) -> FieldType:
     def read(field: str) -> str:
-        return f"IF({matches(field, pattern)}, try_cast({field} AS {sql_type}), NULL)"
+        return f"IF({matches(field, form)}, try_cast({field} AS {sql_type}), NULL)"
+
+    return FieldType(sql_type, read, plain)
+
 
-    return FieldType(sql_type, read)
+def _short_number(whole_digits: int) -> str:
+    return rf"-?(?=[.0-9])[0-9]{{0,{whole_digits}}}+(?:\.[0-9]++)?"
 
 
 def digits(at_most: int, sql_type: str = "bigint") -> FieldType:
     """An id written as an optional minus and at most that many digits, leading zeros included."""
-    return _checked_cast(sql_type, rf"-?[0-9]{{1,{at_most}}}")
+    form = rf"-?[0-9]{{1,{at_most}}}"
+    return _checked_cast(sql_type, form, plain=form)
 
 
 def integer(precision: int, sql_type: str = "int") -> FieldType:
     """A whole number below 10 ** `precision` in size, with any number of leading zeros."""
-    return _checked_cast(sql_type, rf"-?0*[0-9]{{1,{precision}}}")
+    return _checked_cast(sql_type, rf"-?0*[0-9]{{1,{precision}}}", digits(precision).plain)
 
 
 def decimal(precision: int, scale: int) -> FieldType:
     """A number that is rounded half away from zero to `scale` and must then fit."""
-    return _checked_cast(f"decimal({precision},{scale})", NUMBER)
+    # With one whole digit to spare, rounding up cannot overflow.
+    plain = _short_number(precision - scale - 1) if precision > scale else _NOTHING
+    return _checked_cast(f"decimal({precision},{scale})", NUMBER, plain)
 
 
 def text(max_length: int | None = None) -> FieldType:
@@ -51,7 +65,7 @@ def text(max_length: int | None = None) -> FieldType:
         fits = "" if max_length is None else f" AND length({field}) <= {max_length}"
         return f"IF({field} <> ''{fits}, {field}, NULL)"
 
-    return FieldType("string", read)
+    return FieldType("string", read, rf"[\w ]{{1,{max_length or ''}}}+")
 
 
 def _read_twelve_hour_time(field: str) -> str:
@@ -67,11 +81,13 @@ def _read_twelve_hour_time(field: str) -> str:
 TEXT = text()
 
 # The look-ahead turns away numbers so long that a double would hold them as infinity.
-DOUBLE = _checked_cast("double", rf"(?!-?0*+[0-9]{{309}}){NUMBER}")
+DOUBLE = _checked_cast("double", rf"(?!-?0*+[0-9]{{309}}){NUMBER}", _short_number(18))
 
 # YYYY-MM-DD hh:mm:ss
 ISO_TIME = _checked_cast(
-    "timestamp_ntz", rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}{_MINUTES_AND_SECONDS}"
+    "timestamp_ntz",
+    form=rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}{_MINUTES_AND_SECONDS}",
+    plain=rf"{YEAR}-{_DAY_OF_EVERY_YEAR} (?:[01][0-9]|2[0-3]){_MINUTES_AND_SECONDS}",
 )
 
 # MM/DD/YYYY hh:mm:ss AM

@@ -49,6 +49,15 @@ def with_exprs(df: DataFrame, **columns: str) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
+def in_small_methods(expression: str) -> str:
+    """`expression`, in a form that takes its projection out of whole-stage code generation.
+
+    That turns a wide projection into a single method, which past 8 KB the JVM only interprets.
+    A projection that holds a lambda is generated as many small methods instead.
+    """
+    return f"transform(array({expression}), value -> value)[0]"
+
+
 def computed_once(df: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters on costly `columns` from evaluating them a second time.
 

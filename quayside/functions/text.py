@@ -17,7 +17,7 @@ def matches(text: str, pattern: str) -> str:
 
 def trimmed(text: str) -> str:
     """`text` without the spaces at its ends; null if nothing is left."""
-    return f"CASE WHEN trim({text}) <> '' THEN trim({text}) END"
+    return f"nullif(trim({text}), '')"
 
 
 def is_ascii(text: str) -> str:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import first_label, literal
+from quayside.functions.sql import first_label, literal, with_exprs
 
 DomainRules = Mapping[str, Mapping[str, str]]
 """For each column, the names of its violations with their conditions, in order of precedence."""
@@ -25,6 +25,16 @@ def require_none(violations: DataFrame, constraint: str) -> None:
         raise ConstraintError(f"{constraint} is broken by {[row.asDict() for row in examples]}")
 
 
+def enforce_links(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts, made to fail the job that writes them if one of their foreign keys is null.
+
+    For keys that were just joined in from the parent tables, null is the only way to lack a
+    parent. So this checks them within the write, before its commit, without another scan.
+    """
+    failure = "raise_error('foreign key {} found no parent row')"
+    return with_exprs(facts, **{key: f"coalesce({key}, {failure.format(key)})" for key in keys})
+
+
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with `rows_checked`, `violations` and `passed`, from a single scan."""
     counts = df.selectExpr(

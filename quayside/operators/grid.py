@@ -36,14 +36,15 @@ def with_bounds(shapes: DataFrame) -> DataFrame:
 
 
 def register_box_grid(spark: SparkSession, cells_per_side: int = CELLS_PER_SIDE) -> None:
-    """Define the SQL function `box_grid(min_x, max_x, min_y, max_y)`, an array of a box's cells.
+    """Define the SQL table function `box_grid(min_x, max_x, min_y, max_y)`, a box's `grid_cells`.
 
-    For example: `SELECT name, inline(box_grid(west, east, south, north)) FROM boxes`.
+    For example: `SELECT name, c.* FROM boxes, LATERAL box_grid(west, east, south, north) AS c`.
     """
     cells = f"transform(sequence(0, {cells_per_side**2 - 1}), i -> {_cell('i', cells_per_side)})"
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION "
-        f"box_grid(min_x DOUBLE, max_x DOUBLE, min_y DOUBLE, max_y DOUBLE) RETURN {cells}"
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION
+        box_grid(min_x DOUBLE, max_x DOUBLE, min_y DOUBLE, max_y DOUBLE)
+        RETURNS TABLE RETURN SELECT * FROM inline({cells})"""
     )
 
 

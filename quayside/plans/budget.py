@@ -1,6 +1,6 @@
 """Reject budgets: how many bad rows a file may have and still be loaded."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -48,11 +48,24 @@ class FileResult:
         return 0 if self.failed else self.rows_read - unused
 
 
-def file_results(counts: DataFrame, reject_budget: int, files: Collection = ()) -> list[FileResult]:
-    """The rows of `count_rejects` in file order, and those of `files` that had no rows."""
-    found = {file: (read, rejected) for file, read, rejected in counts.collect()}
+def file_results(outcomes: DataFrame, reject_budget: int, files: Iterable = ()) -> list[FileResult]:
+    """The results in file order, from rows of a file, an outcome and its number of rows.
+
+    Outcomes other than 'loaded' and 'rejected' count as left out. Of `files`, those without any
+    rows get a result too.
+    """
+    by_file: dict = {file: {} for file in files}
+    for file, outcome, rows in outcomes.collect():
+        by_file.setdefault(file, {})[outcome] = rows
     return [
-        FileResult(file, reject_budget, *found.get(file, ())) for file in sorted({*files, *found})
+        FileResult(
+            file,
+            reject_budget,
+            rows_read=sum(counts.values()),
+            rows_rejected=counts.get("rejected", 0),
+            left_out={why: n for why, n in counts.items() if why not in ("loaded", "rejected")},
+        )
+        for file, counts in sorted(by_file.items())
     ]
 
 

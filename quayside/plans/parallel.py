@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.sql import exprs
 
 # With less than this for each core, a Parquet table has too few row groups to occupy them all.
-_BYTES_PER_CORE = 16 * 1024 * 1024
+_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -18,7 +18,7 @@ from quayside.prescriptions.kinds import ADDRESS_TEXTS, ADDRESSES, REJECTED, imp
 from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
 
-ADDRESS_KEY = ["row_period", "practice"]
+ADDRESS_KEY = ["practice", "row_period"]
 
 _OUTWARD_CODE = "substring_index(postcode_full, ' ', 1)"
 
@@ -44,7 +44,8 @@ def replace_months(warehouse: Warehouse, addresses: DataFrame, periods: Collecti
     """Store a `snapshot` in place of these months. A practice keeps its key for a month."""
     keys = warehouse.read(tables.ADDRESSES, periods).select(*ADDRESS_KEY, "sk_practice_address")
     new = unseen(addresses, keys, ADDRESS_KEY)
-    new = with_new_keys(new, warehouse.read(tables.ADDRESSES), "sk_practice_address", ADDRESS_KEY)
+    by_month = ["row_period", "practice"]
+    new = with_new_keys(new, warehouse.read(tables.ADDRESSES), "sk_practice_address", by_month)
     known = addresses.join(keys, ADDRESS_KEY)
     warehouse.replace_partitions(tables.ADDRESSES, new.rows.unionByName(known), periods)
 
@@ -75,8 +76,8 @@ def changes(addresses: DataFrame) -> DataFrame:
     steps = literal_frame(
         addresses.sparkSession, {"earlier": "int", "row_period": "int"}, pairwise(months)
     )
-    old = addresses.toDF("earlier", "practice", "old_name", "old_postcode")
-    new = addresses.toDF("row_period", "practice", "new_name", "new_postcode")
+    old = addresses.toDF("practice", "earlier", "old_name", "old_postcode")
+    new = addresses.toDF("practice", "row_period", "new_name", "new_postcode")
     compared = lookup(old, steps, ["earlier"], "inner").join(
         new.where(F.col("row_period").isin(months[1:])), ADDRESS_KEY, "full"
     )

@@ -9,7 +9,7 @@ from quayside.functions.text import last_segment, matches, parent_path, percent_
 from quayside.operators.dimensions import insert_missing
 from quayside.operators.merge import first_per_key
 from quayside.plans.manifest import Manifest
-from quayside.plans.parallel import together
+from quayside.plans.parallel import spread, together
 from quayside.plans.scratch import checkpoint
 from quayside.prescriptions import tables
 from quayside.prescriptions.kinds import KINDS
@@ -32,7 +32,8 @@ def download_links(pages: DataFrame) -> DataFrame:
     pairs = f"flatten(transform({marked}, anchor -> array({event}, {href})))"
     is_download = "i % 2 = 1 AND pairs[i - 1] = 'download' AND lower(right(value, 3)) = 'csv'"
     return (
-        pages.select(*others, markup.unescaped(pairs).alias("pairs"))
+        spread(pages, "page_id")
+        .select(*others, markup.unescaped(pairs).alias("pairs"))
         .selectExpr(*others, f"posexplode(filter(pairs, (value, i) -> {is_download})) AS (n, href)")
         .selectExpr(*others, "n + 1 AS link_no", "href")
     )
@@ -60,7 +61,7 @@ def refresh_manifest(warehouse: Warehouse, pages: DataFrame) -> None:
     Known files keep their stamps. Dead addresses are removed first, so that a live mirror can take
     their place. CSV links of another form are kept in a table of their own.
     """
-    links = download_links(pages.select("fetched_at", "html"))
+    links = download_links(pages)
     links = checkpoint(links.groupBy("href").agg(F.min("fetched_at").alias("first_seen")))
     files = first_per_key(live_file_links(links), ["file_name"], ["first_seen", "site_url"])
     others = _split(links).where(f"NOT {_IS_FILE_LINK}")

@@ -113,6 +113,46 @@ FROM {ROWS} r LEFT JOIN ({MONTHLY_ADDRESSES}) USING (row_period, practice)
 GROUP BY 1, 2
 """
 
+RX_LOAD_AUDIT = f"""
+WITH files AS MATERIALIZED (
+    SELECT *, list_position(['substances', 'addresses', 'prescriptions'], file_kind) AS phase
+    FROM ({RX_IMPORT_STATUS})
+),
+left_out AS MATERIALIZED (
+    SELECT 3 AS phase, * FROM ({RX_LOAD_RECONCILIATION})
+    WHERE outcome IN ('missing_key', 'other_period', 'no_address')
+),
+imported AS (
+    SELECT phase, file_period, rows_imported - coalesce(sum(row_count), 0) AS n
+    FROM files LEFT JOIN left_out USING (phase, file_period)
+    WHERE status <> 'FAILED'
+    GROUP BY phase, file_period, rows_imported
+),
+entries (phase, file_period, step, log_level, log_message, n) AS (
+    SELECT phase, file_period, 1, 'INFO', 'rows imported', n FROM imported
+    UNION ALL
+    SELECT phase, file_period, 2, 'WARN', 'rows rejected', rows_rejected
+    FROM files WHERE status = 'WARN'
+    UNION ALL
+    SELECT phase, file_period, 3, 'WARN', 'rows left out: ' || outcome, row_count FROM left_out
+    UNION ALL
+    SELECT
+        phase, file_period, 1, 'ERROR',
+        'over the budget of ' || reject_budget || ' rejects; the file stays pending', rows_rejected
+    FROM files WHERE status = 'FAILED'
+    UNION ALL
+    SELECT 4, NULL, 1, 'FINISH', 'run finished', coalesce(sum(n), 0) FROM imported
+)
+SELECT
+    row_number() OVER (ORDER BY phase DESC, file_period DESC, step DESC, log_message DESC)
+        AS entry_no,
+    if(bool_or(log_level = 'ERROR') OVER (), 'FAILED', 'OK') AS run_status,
+    log_level,
+    'T' || file_period || ['CHEM SUBS', 'ADDR BNFT', 'PDPI BNFT'][phase] || '.csv' AS file_name,
+    log_message, n::BIGINT AS row_count
+FROM entries
+"""
+
 SUBSTANCE_PREFIX_LOOKUP = f"""
 WITH codes AS (SELECT DISTINCT chem_sub FROM {_SUBSTANCES})
 SELECT

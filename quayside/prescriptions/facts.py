@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import period_start
 from quayside.functions.sql import exprs, first_label, money_sum, with_exprs
-from quayside.operators.constraints import missing_parents, require_none
+from quayside.operators.constraints import enforce_links
 from quayside.operators.joins import lookup
-from quayside.plans.budget import FileResult, passed
+from quayside.plans.budget import FileResult, file_results, passed
 from quayside.plans.parallel import together
 from quayside.prescriptions import tables
 from quayside.prescriptions.addresses import ADDRESS_KEY
@@ -60,23 +60,17 @@ def store_facts(
 
     Rows are linked to the stored dimensions, and both keys are checked before anything is replaced.
     """
-    substances = stored_substances(warehouse).select("chem_sub", "sk_chem_sub")
     addresses = warehouse.read(tables.ADDRESSES, periods)
     addresses = addresses.select(*ADDRESS_KEY, "sk_practice_address")
-    facts = with_substance(lookup(loadable(screened), addresses, ADDRESS_KEY, "inner"), substances)
-    parents = {
-        "sk_chem_sub": substances.select("sk_chem_sub"),
-        "sk_practice_address": addresses.select("sk_practice_address"),
-    }
+    outcomes = reconcile(screened, addresses).drop("cost_total")
     rejects = tables.REJECTED_ROWS[PRESCRIPTIONS]
-    results, _, _ = together(
+    results, facts, _ = together(
         warehouse.spark,
-        lambda: _file_results(reconcile(screened, addresses), periods),
-        lambda: require_none(missing_parents(facts, parents), "a foreign key of the prescriptions"),
+        lambda: file_results(outcomes, PRESCRIPTIONS.reject_budget, periods),
+        lambda: _linked(loadable(screened), addresses, stored_substances(warehouse)),
         lambda: warehouse.replace_partitions(rejects, screened.where(REJECTED), periods),
     )
-    dated = with_exprs(facts, period_start=period_start("row_period"))
-    warehouse.replace_partitions(tables.FACTS, dated, passed(results))
+    warehouse.replace_partitions(tables.FACTS, facts, passed(results))
     return results
 
 
@@ -94,17 +88,8 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return linked.selectExpr(*own, *substances.columns, *addresses.columns)
 
 
-def _file_results(reconciled: DataFrame, periods: Collection[int]) -> list[FileResult]:
-    outcomes: dict[int, dict[str, int]] = {period: {} for period in sorted(periods)}
-    for period, outcome, rows in reconciled.drop("cost_total").collect():
-        outcomes[period][outcome] = rows
-    return [
-        FileResult(
-            period,
-            PRESCRIPTIONS.reject_budget,
-            rows_read=sum(counts.values()),
-            rows_rejected=counts.get("rejected", 0),
-            left_out={why: n for why, n in counts.items() if why not in ("loaded", "rejected")},
-        )
-        for period, counts in outcomes.items()
-    ]
+def _linked(rows: DataFrame, addresses: DataFrame, substances: DataFrame) -> DataFrame:
+    located = lookup(rows, addresses, ADDRESS_KEY, "inner")
+    facts = with_substance(located, substances.select("chem_sub", "sk_chem_sub"))
+    checked = enforce_links(facts, ["sk_chem_sub", "sk_practice_address"])
+    return with_exprs(checked, period_start=period_start("row_period"))

@@ -57,13 +57,9 @@ class FileKind:
 
     def judge(self, screened: DataFrame, periods: Collection[int] = ()) -> list[budget.FileResult]:
         """How each file of the screened rows, and each of `periods`, fares against the budget."""
-        counts = budget.count_rejects(screened, "file_period", REJECTED)
-        return budget.file_results(counts, self.reject_budget, periods)
-
-    def importable(self, rows: DataFrame) -> DataFrame:
-        """The trimmed rows that are not rejected and whose file is within the budget."""
-        screened = self.screen(rows)
-        return imported_rows(screened, self.judge(screened))
+        outcome = F.expr(f"IF({REJECTED}, 'rejected', 'loaded')")
+        outcomes = screened.groupBy("file_period", outcome).count()
+        return budget.file_results(outcomes, self.reject_budget, periods)
 
 
 def imported_rows(screened: DataFrame, results: list[budget.FileResult]) -> DataFrame:

@@ -10,6 +10,7 @@ from quayside.operators.joins import lookup
 from quayside.plans.drill import run_until_stored
 from quayside.plans.manifest import STATUS, Manifest
 from quayside.plans.parallel import together
+from quayside.plans.runlog import RunLog
 from quayside.plans.scratch import checkpoint
 from quayside.prescriptions import (
     addresses,
@@ -18,12 +19,12 @@ from quayside.prescriptions import (
     kinds,
     load,
     profile,
+    raw,
     reports,
     substances,
     tables,
 )
-from quayside.prescriptions.kinds import ADDRESSES, PRESCRIPTIONS, SUBSTANCES, FileKind
-from quayside.prescriptions.sources import MonthlyTables
+from quayside.prescriptions.kinds import ADDRESSES, PRESCRIPTIONS, SUBSTANCES
 from quayside.sources.raw import read_raw
 from quayside.sources.warehouse import Warehouse
 
@@ -47,7 +48,7 @@ def rx_manifest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def rx_import_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every monthly file, store its rejects and judge it against its budget."""
     warehouse = Warehouse.temporary(spark)
-    screened = {kind: _screened(spark, data_dir, kind) for kind in kinds.KINDS}
+    screened = {kind: raw.screened(spark, data_dir, kind) for kind in kinds.KINDS}
     together(
         spark,
         *(
@@ -61,29 +62,37 @@ def rx_import_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def substance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the monthly substance lists into one dimension in which the latest name wins."""
     warehouse = Warehouse.temporary(spark)
-    store_all_files(warehouse, data_dir, SUBSTANCES)
+    raw.store_all_files(warehouse, data_dir, SUBSTANCES)
     return warehouse.read(tables.SUBSTANCES)
 
 
 def practice_address_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly practice address dimension."""
     warehouse = Warehouse.temporary(spark)
-    store_all_files(warehouse, data_dir, ADDRESSES)
+    raw.store_all_files(warehouse, data_dir, ADDRESSES)
     return warehouse.read(tables.ADDRESSES)
 
 
 def prescriptions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all monthly files into two dimensions and a fact table linked to both."""
     warehouse = Warehouse.temporary(spark)
-    load.load_pending(warehouse, _monthly_files(spark, data_dir))
+    load.load_pending(warehouse, raw.monthly_files(spark, data_dir))
     return facts.read_facts(warehouse)
 
 
+def rx_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all monthly files, and list what the run log says about each, newest entry first."""
+    warehouse = Warehouse.temporary(spark)
+    load.load_pending(warehouse, raw.monthly_files(spark, data_dir))
+    columns = ["entry_no", "run_status", "log_level", "file_name", "log_message", "row_count"]
+    return RunLog(warehouse, tables.LOG).entries().select(*columns)
+
+
 def prescriptions_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop and resume the load of recent months, then backfill the older ones."""
     warehouse = Warehouse.temporary(spark)
     manifest = Manifest(warehouse, tables.MANIFEST)
-    source = _monthly_files(spark, data_dir)
+    source = raw.monthly_files(spark, data_dir)
     run = partial(load.load_pending, warehouse, source)
 
     def by_month(*measures: str) -> DataFrame:
@@ -136,22 +145,22 @@ def rx_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rx_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every prescription row and its cost: loaded, or left out and why."""
-    return facts.reconcile(_screened(spark, data_dir), _address_snapshot(spark, data_dir))
+    return facts.reconcile(raw.screened(spark, data_dir), raw.address_snapshot(spark, data_dir))
 
 
 def substance_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each product code to its substance, else its section, else the no-data member."""
-    listed = _screened(spark, data_dir, SUBSTANCES)
-    return reports.product_substances(_screened(spark, data_dir), listed)
+    listed = raw.screened(spark, data_dir, SUBSTANCES)
+    return reports.product_substances(raw.screened(spark, data_dir), listed)
 
 
 def rx_substance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track items, cost and practices per substance and month, over the rows that a load keeps."""
     rows, snapshot, listed = together(
         spark,
-        lambda: PRESCRIPTIONS.importable(_raw(spark, data_dir, PRESCRIPTIONS)),
-        lambda: _address_snapshot(spark, data_dir).select(*addresses.ADDRESS_KEY),
-        lambda: SUBSTANCES.importable(_raw(spark, data_dir, SUBSTANCES)),
+        lambda: raw.importable(spark, data_dir, PRESCRIPTIONS),
+        lambda: raw.address_snapshot(spark, data_dir).select(*addresses.ADDRESS_KEY),
+        lambda: raw.importable(spark, data_dir, SUBSTANCES),
     )
     located = lookup(facts.loadable(rows), snapshot, addresses.ADDRESS_KEY, "left_semi")
     linked = substances.with_substance(located, substances.latest_names(listed))
@@ -160,62 +169,40 @@ def rx_substance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rx_postcode_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total prescribing by outward postcode and month."""
-    return reports.postcode_spend(_screened(spark, data_dir), _address_snapshot(spark, data_dir))
+    rows = raw.screened(spark, data_dir)
+    return reports.postcode_spend(rows, raw.address_snapshot(spark, data_dir))
 
 
 def rx_organisation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total monthly prescribing for every practice, care trust and authority, and overall."""
-    return reports.organisation_rollup(_screened(spark, data_dir))
+    return reports.organisation_rollup(raw.screened(spark, data_dir))
 
 
 def rx_practice_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five products that cost each practice the most."""
-    return reports.top_products(_screened(spark, data_dir))
+    return reports.top_products(raw.screened(spark, data_dir))
 
 
 def rx_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find practices that paid over twice the usual unit price, and what they could have saved."""
-    return reports.price_outliers(_screened(spark, data_dir))
+    return reports.price_outliers(raw.screened(spark, data_dir))
 
 
 def rx_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a trend to every practice's monthly items and forecast the next month."""
-    return reports.demand_forecast(_screened(spark, data_dir))
+    return reports.demand_forecast(raw.screened(spark, data_dir))
 
 
 def practice_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the practices that appeared, vanished, moved or were renamed each month."""
-    return addresses.changes(_address_snapshot(spark, data_dir))
+    return addresses.changes(raw.address_snapshot(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that make up at least half a percent of a month's rows."""
-    return profile.frequent_products(_screened(spark, data_dir))
+    return profile.frequent_products(raw.screened(spark, data_dir))
 
 
 def approx_rx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys of each prescription file: missing and estimated distinct values."""
-    return profile.key_profile(_screened(spark, data_dir))
-
-
-def store_all_files(warehouse: Warehouse, data_dir: str, kind: FileKind) -> None:
-    """Store every file of one kind, without a manifest or a log."""
-    rows = _screened(warehouse.spark, data_dir, kind)
-    periods = [row.file_period for row in rows.select("file_period").distinct().collect()]
-    load.STORE[kind](warehouse, rows, periods)
-
-
-def _raw(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
-    return read_raw(spark, data_dir, kind.raw_table)
-
-
-def _screened(spark: SparkSession, data_dir: str, kind: FileKind = PRESCRIPTIONS) -> DataFrame:
-    return kind.screen(_raw(spark, data_dir, kind))
-
-
-def _monthly_files(spark: SparkSession, data_dir: str) -> MonthlyTables:
-    return MonthlyTables({kind: _raw(spark, data_dir, kind) for kind in kinds.KINDS})
-
-
-def _address_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return addresses.snapshot(ADDRESSES.importable(_raw(spark, data_dir, ADDRESSES)))
+    return profile.key_profile(raw.screened(spark, data_dir))

@@ -115,35 +115,46 @@ def price_outliers(rows: DataFrame, min_rows: int = 5, factor: int = 2) -> DataF
     priced = rows.where(f"{_IN_OWN_FILE} AND quantity > 0 AND act_cost > 0").dropna(
         subset=["practice", "bnf_code"]
     )
-    # This quotient has 22 decimal places, enough to order any two different fractions correctly.
-    # The fraction travels along, so that prices are then compared exactly.
-    price = "struct(CAST(act_cost AS DECIMAL(19,11)) / quantity AS per_unit, act_cost, quantity)"
-    prices = priced.groupBy(*product, "act_cost", "quantity").count()
+    # Prices stay fractions of whole numbers throughout, so that they are compared exactly.
+    priced = with_exprs(priced, cents="CAST(act_cost * 100 AS BIGINT)")
+    price = f"struct({_fraction_order('cents', 'quantity')}, cents, quantity)"
+    prices = priced.groupBy(*product, "cents", "quantity").count()
     prices = prices.selectExpr(*product, f"{price} AS price", "count")
     usual = (
         middle_values(prices, product, "price", "count")
         .where(f"value_count >= {min_rows}")
         .selectExpr(
             *product,
-            "lower_middle.act_cost AS usual_cost",
+            "lower_middle.cents AS usual_cents",
             "lower_middle.quantity AS usual_quantity",
         )
     )
-    usual_price = ratio("usual_cost", "usual_quantity")
+    paid = "CAST(cents AS DECIMAL(10,0)) * usual_quantity"
+    due = "CAST(usual_cents AS DECIMAL(10,0)) * quantity"
     return (
         lookup(priced, materialize(usual), product, "inner")
-        .where(f"act_cost * usual_quantity > {factor} * usual_cost * quantity")
+        .where(f"{paid} > {factor} * {due}")
         .groupBy("practice", "row_period")
         .agg(
             *exprs(
                 "count(*) AS outlier_rows",
                 f"{money_sum('act_cost')} AS outlier_cost",
-                f"sum(double(act_cost) - quantity * {usual_price}) AS possible_saving",
+                "sum(cents - usual_cents / usual_quantity * quantity) / 100 AS possible_saving",
             )
         )
     )
 
 
+def _fraction_order(numerator: str, denominator: str) -> str:
+    """Two numbers that sort like a positive fraction: its whole part and its next 62 bits.
+
+    Different fractions with 31-bit denominators differ within those bits.
+    """
+    rest = f"shiftleft({numerator} % {denominator}, 31)"
+    high, low = f"{rest} DIV {denominator}", f"shiftleft({rest} % {denominator}, 31) DIV {denominator}"
+    return f"{numerator} DIV {denominator}, shiftleft({high}, 31) + {low}"
+
+
 def demand_forecast(rows: DataFrame, min_months: int = 3) -> DataFrame:
     """Fit a line to each practice's monthly items, and read it off for the coming month."""
     monthly = checkpoint(

@@ -64,6 +64,20 @@ MANIFEST = Table(
     },
 )
 
+# What a stream of catalogue pages has seen of each file.
+DISCOVERED_FILES = Table(
+    STAGING,
+    "discovered_files",
+    {
+        "file_name": "string",
+        "file_period": "int",
+        "site_url": "string",
+        "first_seen": "timestamp_ntz",
+        "last_seen": "timestamp_ntz",
+        "page_count": "bigint",
+    },
+)
+
 # `line_text` is filled for rows that came from a CSV file.
 REJECTED_ROWS = {
     kind: Table(
@@ -84,6 +98,7 @@ ALL = (
     FACTS,
     STAGED_ROWS,
     MANIFEST,
+    DISCOVERED_FILES,
     *REJECTED_ROWS.values(),
     REJECTED_LINKS,
     *LOG,

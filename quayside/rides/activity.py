@@ -6,23 +6,9 @@ from pyspark.sql import functions as F
 from quayside.functions import sketches
 from quayside.functions.sql import exprs
 from quayside.rides.dimensions import MASKED_ID
-from quayside.rides.tables import STAGING
-from quayside.sources.tables import Table
+from quayside.rides.tables import SUMMARIES
 from quayside.sources.warehouse import Warehouse
 
-SUMMARIES = Table(
-    STAGING,
-    "activity_summaries",
-    {
-        "export_date": "date",
-        "area_id": "bigint",
-        "row_count": "bigint",
-        "taxis": "binary",
-        "trips": "binary",
-    },
-    partition_by="export_date",
-)
-
 
 def summarize_exports(warehouse: Warehouse, rides: DataFrame) -> None:
     """Store a summary per export and pickup area. Those of other exports stay."""

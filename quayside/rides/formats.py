@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from quayside.functions import fields
-from quayside.functions.sql import computed_once
 from quayside.operators.merge import first_per_key
 from quayside.sources.csv import CsvFormat, Layout
 
@@ -68,11 +67,10 @@ def type_fields(rides: DataFrame) -> DataFrame:
     """
     typed = rides.selectExpr("*", *(f"{value} AS _{name}" for name, value in TYPED.items()))
     lost = [f"IF({name} IS NOT NULL AND _{name} IS NULL, '{name}', NULL)" for name in TYPED]
-    renamed = typed.selectExpr(
+    return typed.selectExpr(
         *(f"_{name} AS {name}" if name in TYPED else name for name in rides.columns),
         f"nullif(concat_ws(',', {', '.join(lost)}), '') AS bad_fields",
     )
-    return computed_once(renamed, *TYPED, "bad_fields")
 
 
 def first_versions(rides: DataFrame, *columns: str) -> DataFrame:

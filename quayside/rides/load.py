@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import first_label, with_exprs
@@ -19,16 +19,19 @@ from quayside.operators import constraints
 from quayside.operators.dimensions import insert_missing
 from quayside.operators.joins import lookup
 from quayside.operators.merge import first_per_key, unseen
+from quayside.plans.budget import count_rejects
 from quayside.plans.parallel import together
 from quayside.plans.scratch import staged
 from quayside.rides import dimensions, formats, tables
 from quayside.rides.dimensions import KEYED_DIMENSIONS, MASKED_ID, KeyedDimension
-from quayside.sources.csv import parse_lines, records, rejects
+from quayside.sources.csv import find_rejects, parse_lines, records
 from quayside.sources.lines import LandingFolder
+from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
 
 _EXPORT_FILE = re.compile(r"rides_(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv")
 _TRIP_ID = r"\p{ASCII}{1,40}"
+_REJECTED = "reason IS NOT NULL"
 
 
 class MergeReport(NamedTuple):
@@ -54,36 +57,42 @@ def load_star(
 
 
 def load_landing_folder(warehouse: Warehouse, landing: str) -> MergeReport:
-    """`load_star` from the tract file, the area file and exports named rides_YYYY-MM-DD.csv."""
+    """`load_star` from the tract file, the area file and new exports named rides_YYYY-MM-DD.csv."""
     folder = LandingFolder(warehouse.spark, landing)
-    exports = filter(None, map(_EXPORT_FILE.fullmatch, folder.landed()))
+    merged = {row.file_name for row in warehouse.read(tables.MERGED_FILES).collect()}
+    exports = filter(None, map(_EXPORT_FILE.fullmatch, set(folder.landed()) - merged))
     file_ids = {name[0]: date.fromisoformat(name["date"]).toordinal() for name in exports}
-    parsed = parse_lines(folder.read(file_ids), formats.EXPORT_CSV)
-    warehouse.replace_partitions(tables.REJECTED_LINES, rejects(parsed), file_ids)
-    rides = records(parsed).selectExpr(
+
+    lines = folder.read(file_ids)
+    unreadable = find_rejects(lines, formats.EXPORT_CSV)
+    warehouse.replace_partitions(tables.REJECTED_LINES, unreadable, file_ids)
+    rides = records(parse_lines(lines, formats.EXPORT_CSV)).selectExpr(
         "line_id AS row_id",
         "CAST(substring(file_name, -14, 10) AS DATE) AS export_date",
         *formats.EXPORT_CSV.types,
     )
-    return load_star(
-        warehouse, rides, folder.file(formats.TRACT_FILE), folder.file(formats.AREA_FILE)
-    )
+    places = [folder.file(formats.TRACT_FILE), folder.file(formats.AREA_FILE)]
+    report = load_star(warehouse, rides, *places)
+
+    names = literal_frame(warehouse.spark, {"file_name": "string"}, zip(file_ids))
+    warehouse.append(tables.MERGED_FILES, names.coalesce(1))
+    return report
 
 
 def merge_rides(warehouse: Warehouse, rides: DataFrame) -> MergeReport:
     """Insert the new members and trips of staged rides, and keep the rejected rows."""
     with staged(_judged(warehouse, rides)) as rows:
-        return _merge_judged(warehouse, rows)
+        return _merge(warehouse, rows, _prepare(warehouse, rows))
 
 
 def merge_each_export(warehouse: Warehouse, rides: DataFrame) -> dict[date, MergeReport]:
     """Merge one export after another, oldest first. The rows are typed and judged only once."""
     with staged(_judged(warehouse, rides), partition_by="export_date") as rows:
-        exports = sorted(row.export_date for row in rows.select("export_date").distinct().collect())
-        return {
-            export: _merge_judged(warehouse, rows.where(F.col("export_date") == export))
-            for export in exports
-        }
+        reports = {}
+        for export in _prepare(warehouse, rows):
+            own_rows = rows.where(F.col("export_date") == export.export_date)
+            reports[export.export_date] = _merge(warehouse, own_rows, [export])
+        return reports
 
 
 def read_trips(
@@ -124,41 +133,52 @@ def _judged(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
     )
 
 
-def _merge_judged(warehouse: Warehouse, rows: DataFrame) -> MergeReport:
-    accepted = rows.where("reason IS NULL").drop("reason", "row_json")
-    rejected = rows.where("reason IS NOT NULL")
-    (rows_read, rows_rejected), _, _, *new_members = together(
+def _prepare(warehouse: Warehouse, rows: DataFrame) -> list[Row]:
+    """Do what does not depend on the order of exports, and count each one's rows and rejects."""
+    rejected = rows.where(_REJECTED)
+    counts, _, _ = together(
         warehouse.spark,
-        lambda: rows.selectExpr("count(*)", "count(reason)").first(),
+        count_rejects(rows, "export_date", _REJECTED).collect,
         lambda: insert_missing(warehouse, tables.REJECTED_RIDES, rejected, formats.ARRIVAL),
-        lambda: dimensions.add_inferred_tracts(warehouse, accepted),
+        lambda: dimensions.add_inferred_tracts(warehouse, rows.where(f"NOT {_REJECTED}")),
+    )
+    return sorted(counts)
+
+
+def _merge(warehouse: Warehouse, rows: DataFrame, exports: Sequence[Row]) -> MergeReport:
+    accepted = rows.where(f"NOT {_REJECTED}").drop("reason", "row_json")
+    facts_before, *new_members = together(
+        warehouse.spark,
+        warehouse.read(tables.TRIPS).count,
         *(partial(dimension.grow, warehouse, accepted) for dimension in KEYED_DIMENSIONS),
     )
-    inserted = _insert_facts(warehouse, accepted)
-    skipped = rows_read - rows_rejected - inserted
-    fact_rows = warehouse.read(tables.TRIPS).count()
-    return MergeReport(rows_read, rows_rejected, inserted, skipped, *new_members, fact_rows)
+    _insert_facts(warehouse, accepted)
+
+    facts = warehouse.read(tables.TRIPS).count()
+    read = sum(export.rows_read for export in exports)
+    rejected = sum(export.rows_rejected for export in exports)
+    inserted = facts - facts_before
+    return MergeReport(read, rejected, inserted, read - rejected - inserted, *new_members, facts)
 
 
-def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> int:
+def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> None:
     # Keys replace the long taxi ids and names before the one shuffle, which is by trip id.
     keyed = accepted
     for dimension in KEYED_DIMENSIONS:
         keyed = lookup(keyed, dimension.keys(warehouse), [dimension.column]).drop(dimension.column)
     trips = first_per_key(keyed, ["trip_id"], formats.ARRIVAL)
+    new = unseen(trips, warehouse.read(tables.TRIPS), ["trip_id"])
+    warehouse.append(tables.TRIPS, new, audit=partial(_check_keys, warehouse))
+
 
-    with staged(unseen(trips, warehouse.read(tables.TRIPS), ["trip_id"])) as facts:
-        repeated = constraints.duplicate_keys(facts, ["trip_id"])
-        orphans = constraints.missing_parents(facts, _parent_keys(warehouse))
-        inserted, _, _ = together(
-            warehouse.spark,
-            facts.count,
-            lambda: constraints.require_none(repeated, "the primary key of the trips"),
-            lambda: constraints.require_none(orphans, "a foreign key of the trips"),
-        )
-        if inserted:
-            warehouse.append(tables.TRIPS, facts)
-    return inserted
+def _check_keys(warehouse: Warehouse, facts: DataFrame) -> None:
+    repeated = constraints.duplicate_keys(facts, ["trip_id"])
+    orphans = constraints.missing_parents(facts, _parent_keys(warehouse))
+    together(
+        warehouse.spark,
+        lambda: constraints.require_none(repeated, "the primary key of the trips"),
+        lambda: constraints.require_none(orphans, "a foreign key of the trips"),
+    )
 
 
 def _parent_keys(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.sql import with_exprs
 from quayside.plans.parallel import together
 from quayside.rides import activity, dimensions, formats, load, reports, tables, taxis, tips
+from quayside.rides.raw import place_files
 from quayside.sources.raw import read_lookup_file, read_raw
 from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
@@ -107,13 +108,5 @@ def ride_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tips.predict_tips(_rides(spark, data_dir), first_day=date(2016, 6, 1))
 
 
-def place_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The lines of the tract file and of the area file."""
-    return (
-        read_lookup_file(spark, data_dir, formats.TRACT_FILE),
-        read_lookup_file(spark, data_dir, formats.AREA_FILE),
-    )
-
-
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "city_rides")

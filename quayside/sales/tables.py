@@ -44,4 +44,16 @@ COUNTRIES = Table(
 )
 REJECTED_COUNTRY_LINES = Table(NAMESPACE, "rejected_country_lines", REJECT_COLUMNS)
 
-ALL = (SALES, AGENTS, TERRITORIES, COUNTRIES, REJECTED_COUNTRY_LINES)
+AGENT_ACTIVITY = Table(
+    NAMESPACE,
+    "agent_activity",
+    {
+        "sales_agent_id": "bigint",
+        "number_of_sales": "bigint",
+        "last_sale_date": "date",
+        "recent_sales": "bigint",
+        "recent_software": "decimal(20,2)",
+    },
+)
+
+ALL = (SALES, AGENTS, TERRITORIES, COUNTRIES, REJECTED_COUNTRY_LINES, AGENT_ACTIVITY)

@@ -6,13 +6,13 @@ split and judged here, in one pass of built-in expressions for all layouts of a
 """
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.fields import FieldType
-from quayside.functions.sql import computed_once, first_label, literal
+from quayside.functions.sql import computed_once, first_label, in_small_methods, literal
 from quayside.functions.text import matches
 from quayside.sources.lines import CONTENT, LINE_COLUMNS, is_data_line
 
@@ -38,7 +38,8 @@ class Layout:
 class CsvFormat:
     """A dialect with typed columns, of which the `required` ones may not be empty.
 
-    Without `layouts`, a line holds exactly these columns.
+    Without `layouts`, a line holds exactly these columns. With several, each line must come with
+    the index of its own in a column `layout_index`.
     """
 
     types: Mapping[str, FieldType]
@@ -49,53 +50,53 @@ class CsvFormat:
     quote: str = '"'
     trim: bool = False
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[^\w .:-]", self.separator):
+            raise ValueError(f"{self.separator!r} occurs in values and cannot separate them")
+
     @property
     def columns(self) -> dict[str, str]:
         return {name: field.sql_type for name, field in self.types.items()}
 
+    def by_layout(self, expression: Callable[[Layout], str]) -> str:
+        """The `expression` for each line's own layout."""
+        texts = [expression(layout) for layout in self.layouts or [Layout(list(self.types))]]
+        if len(texts) == 1:
+            return texts[0]
+        branches = " ".join(f"WHEN {index} THEN {text}" for index, text in enumerate(texts))
+        return f"CASE layout_index {branches} END"
+
 
-def parse_lines(lines: DataFrame, csv: CsvFormat, layout_index: str = "0") -> DataFrame:
+def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """The data lines, each with the format's columns, `reason` and `field_no`.
 
     `reason` is null for a readable line, else the first of 'quoting', 'field_count' and 'value'
     that applies. `field_no` is the first field with an unreadable value. Empty fields, and columns
-    that a line's layout lacks, are null. `layout_index` picks each line's layout from the format.
+    that a line's layout lacks, are null.
     """
-    layouts = csv.layouts or [Layout(list(csv.types))]
-
-    def by_layout(values: list) -> str:
-        texts = ["NULL" if value is None else str(value) for value in values]
-        return texts[0] if len(set(texts)) == 1 else f"array({', '.join(texts)})[{layout_index}]"
-
-    def field(column: str) -> str:
-        text = f"try_element_at(_fields, {positions[column]})"
-        return f"trim({text})" if csv.trim else text
-
-    def position_if_unreadable(column: str) -> str:
-        expected = "true" if column in csv.required else f"_text_{column} <> ''"
-        return f"IF({column} IS NULL AND {expected}, {positions[column]}, NULL)"
-
-    positions = {name: by_layout([each.position(name) for each in layouts]) for name in csv.types}
-    width = by_layout([len(layout.fields) for layout in layouts])
-    allow_surplus = by_layout([layout.allow_surplus for layout in layouts])
-    shape_problem = first_label(
-        {
-            "quoting": "_fields IS NULL",
-            "field_count": f"IF({allow_surplus}, size(_fields) < {width}, size(_fields) <> {width})",
-        }
-    )
-    unreadable = ", ".join(map(position_if_unreadable, csv.types))
+
+    def positions(layout: Layout) -> str:
+        return f"array({', '.join(str(layout.position(name) or 'NULL') for name in csv.types)})"
+
+    def miscounted(layout: Layout) -> str:
+        return f"size(_fields) {'<' if layout.allow_surplus else '<>'} {len(layout.fields)}"
+
+    typed, unreadable = [], []
+    for index, (name, field_type) in enumerate(csv.types.items()):
+        field = f"try_element_at(_fields, _positions[{index}])"
+        field = f"trim({field})" if csv.trim else field
+        expected = "true" if name in csv.required else f"{field} <> ''"
+        typed.append(f"{field_type.read(field)} AS {name}")
+        unreadable.append(f"IF({name} IS NULL AND {expected}, _positions[{index}], NULL)")
+
+    problem = first_label({"quoting": "_fields IS NULL", "field_count": csv.by_layout(miscounted)})
+    field_no = f"IF({in_small_methods('_problem IS NULL')}, least({', '.join(unreadable)}, NULL), NULL)"
     parsed = (
         lines.where(is_data_line(csv.header))
-        .selectExpr("*", f"{CONTENT} AS _content")
+        .selectExpr("*", f"{CONTENT} AS _content", f"{csv.by_layout(positions)} AS _positions")
         .selectExpr("*", f"{_split('_content', csv)} AS _fields")
-        .selectExpr(
-            *lines.columns,
-            f"{shape_problem} AS _problem",
-            *(f"{field(name)} AS _text_{name}" for name in csv.types),
-        )
-        .selectExpr("*", *(f"{t.read(f'_text_{name}')} AS {name}" for name, t in csv.types.items()))
-        .selectExpr("*", f"IF(_problem IS NULL, least({unreadable}, NULL), NULL) AS field_no")
+        .selectExpr("*", f"{in_small_methods(problem)} AS _problem", *typed)
+        .selectExpr("*", f"{field_no} AS field_no")
         .selectExpr(
             *lines.columns,
             *csv.types,
@@ -103,7 +104,7 @@ def parse_lines(lines: DataFrame, csv: CsvFormat, layout_index: str = "0") -> Da
             "field_no",
         )
     )
-    return computed_once(parsed, *csv.types, "reason", "field_no")
+    return computed_once(parsed, *csv.required, "reason")
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -116,6 +117,22 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
 
 
+def find_rejects(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    """`rejects` for when the records are not needed. Lines of plain values are not even split."""
+    separator, quote = re.escape(csv.separator), re.escape(csv.quote)
+
+    def plain_field(name: str | None) -> str:
+        if name is None:
+            return f"[^{quote}{separator}]*+"
+        return f"(?:{csv.types[name].plain}){'' if name in csv.required else '?+'}"
+
+    def is_plain(layout: Layout) -> str:
+        surplus = f"(?:{separator}[^{quote}]*+)?" if layout.allow_surplus else ""
+        return matches("line_text", rf"{separator.join(map(plain_field, layout.fields))}{surplus}\r?")
+
+    return rejects(parse_lines(lines.where(f"NOT {csv.by_layout(is_plain)}"), csv))
+
+
 def _split(content: str, csv: CsvFormat) -> str:
     """The unquoted fields of a line; null if a quote stands anywhere but around a whole field."""
     quote, separator = literal(csv.quote), literal(csv.separator)

@@ -44,7 +44,8 @@ class Folder:
         """Create an empty file at the relative path `name`, which must be unused."""
         self._file_system.create(self._entry(name), False).close()
 
-    def move(self, name: str, target: "Folder") -> None:
-        """Move an entry into another folder of the same file system."""
-        if not self._file_system.rename(self._entry(name), target._entry(name)):
+    def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
+        """Move an entry into another folder of the same file system, which is made if missing."""
+        target.create()
+        if not self._file_system.rename(self._entry(name), target._entry(new_name or name)):
             raise OSError(f"could not move {name} from {self.path} to {target.path}")

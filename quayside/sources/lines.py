@@ -21,8 +21,9 @@ LINE_COLUMNS = {
     "line_text": "string",
 }
 
-# A line without the carriage return of a CRLF ending.
-CONTENT = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+# A line without the carriage return of a CRLF ending. Cutting bytes spares counting characters.
+CONTENT = r"""IF(endswith(line_text, '\r'),
+    string(substring(binary(line_text), 1, octet_length(line_text) - 1)), line_text)"""
 
 # A landed line's id is its file's id followed by twelve digits of line number.
 _IDS_PER_FILE = 10**12
@@ -47,6 +48,10 @@ class LineSource(Protocol):
         """The lines of one file."""
         return self.read({name: 0})
 
+    def all_files(self) -> DataFrame:
+        """The lines of every file that is there."""
+        return self.read({name: file_id for file_id, name in enumerate(self.landed(), 1)})
+
 
 class LineTable(LineSource):
     """Files whose lines are already rows of a table with `LINE_COLUMNS`."""
@@ -64,9 +69,16 @@ class LineTable(LineSource):
     def read(self, file_ids: Mapping[str, int]) -> DataFrame:
         return self._only(file_ids)
 
+    def all_files(self) -> DataFrame:
+        return self._lines
+
 
 class LandingFolder(LineSource):
-    """A folder of UTF-8 text files with LF or CRLF line endings."""
+    """A folder of UTF-8 text files with LF or CRLF line endings.
+
+    A large file may also come as a folder of that name, with its lines cut into parts whose names
+    sort in file order.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -86,34 +98,34 @@ class LandingFolder(LineSource):
             return empty_frame(self._spark, LINE_COLUMNS)
         paths = [_without_wildcards(f"{self._folder.path}/{name}") for name in file_ids]
         scanned = checkpoint(
-            self._spark.read.text(paths, lineSep="\n").selectExpr(
-                "_metadata.file_name AS uri_name",
+            self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+                "_metadata.file_path AS part",
                 "_metadata.file_block_start AS split_start",
                 "monotonically_increasing_id() AS scan_id",
                 "value AS line_text",
             )
         )
-        splits = (
-            scanned.groupBy("uri_name", "split_start")
-            .agg(*exprs("max(scan_id) AS last_id", "count(*) AS lines"))
-            .selectExpr(
-                "uri_name",
-                "split_start",
-                f"{percent_decoded('uri_name')} AS file_name",
-                "sum(lines) OVER (PARTITION BY uri_name ORDER BY split_start) - last_id AS shift",
-            )
-        )
-        ids = literal_frame(
-            self._spark, {"file_name": "string", "file_id": "bigint"}, file_ids.items()
-        )
-        splits = materialize(lookup(splits, ids, ["file_name"]))
-        return lookup(scanned, splits, ["uri_name", "split_start"]).selectExpr(
+        splits = materialize(self._splits(scanned, file_ids))
+        return lookup(scanned, splits, ["part", "split_start"]).selectExpr(
             f"file_id * {_IDS_PER_FILE} + (scan_id + shift) AS line_id",
             "file_name",
             "scan_id + shift AS line_no",
             "line_text",
         )
 
+    def _splits(self, scanned: DataFrame, file_ids: Mapping[str, int]) -> DataFrame:
+        depth = len(re.split("/+", self._folder.absolute_path()))
+        file_name = percent_decoded(f"split(part, '/+')[{depth}]")
+        lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY part, split_start)"
+        splits = (
+            scanned.groupBy("part", "split_start")
+            .agg(*exprs("max(scan_id) AS last_id", "count(*) AS lines"))
+            .selectExpr("*", f"{file_name} AS file_name")
+            .selectExpr("part", "split_start", "file_name", f"{lines_so_far} - last_id AS shift")
+        )
+        columns = {"file_name": "string", "file_id": "bigint"}
+        return lookup(splits, literal_frame(self._spark, columns, file_ids.items()), ["file_name"])
+
 
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -8,7 +8,7 @@ and a job that dies leaves the previous content in place. A table has one writer
 import re
 import uuid
 from collections import defaultdict, deque
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +62,25 @@ class Warehouse:
             self._data_folder(table).create()
             self._register(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table without partitions."""
+    def append(
+        self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Add rows to a table without partitions, all in one step.
+
+        They are written aside first. There `audit` can read them, and refuse them with an error.
+        """
         if table.partition_by:
             raise ValueError(f"{table.name} is loaded by partition; use replace_partitions")
-        # A folder of its own keeps this write from committing what a killed one left behind.
-        table.conform(rows).write.parquet(f"{self._data_folder(table).path}/{uuid.uuid4().hex}")
+        name, home = f"add-{uuid.uuid4().hex}", self._table_folder(table)
+        aside = NewFolder(self.spark, f"{home.path}/{name}")
+        try:
+            table.conform(rows).write.parquet(aside.path)
+            if audit:
+                audit(self.spark.read.schema(ddl(table.columns)).parquet(aside.path))
+        except Exception:
+            aside.discard()
+            raise
+        home.move(name, self._data_folder(table))
         self._register(table)
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:

@@ -15,21 +15,17 @@ from quayside.plans.budget import passed
 from quayside.plans.manifest import Manifest
 from quayside.sources.lines import LineSource, LineTable
 from quayside.sources.raw import SCHEMAS
-from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed, new_text_files, newest_files
 from quayside.zones.locate import assign_zones
 
-ZONE_DEMAND = Table(
-    tables.PRODUCTION,
-    "zone_demand",
-    {
-        "pickup_location_id": "bigint",
-        "hour_start": "timestamp_ntz",
-        "trips": "bigint",
-        "amount_total": "decimal(20,2)",
-    },
-)
+DEMAND_INPUTS = [
+    "pickup_datetime",
+    "pickup_longitude",
+    "pickup_latitude",
+    "pickup_locationid",
+    "total_amount",
+]
 
 
 def load_trip_files(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> StreamingQuery:
@@ -69,8 +65,7 @@ def track_zone_demand(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> St
         )
 
     trips = feed.rows(warehouse.spark, SCHEMAS["cab_trips_staged"])
-    needed = [name for name in trips.columns if name.startswith("pickup_")]
-    return feed.fold(trips.select(*needed, "total_amount"), warehouse, ZONE_DEMAND, combine)
+    return feed.fold(trips.select(*DEMAND_INPUTS), warehouse, tables.ZONE_DEMAND, combine)
 
 
 def _load(

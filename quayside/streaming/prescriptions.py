@@ -9,23 +9,9 @@ from quayside.prescriptions.kinds import FileKind
 from quayside.prescriptions.load import STORE
 from quayside.prescriptions.sources import MonthlyCsvFiles, names_by_period
 from quayside.sources.raw import SCHEMAS
-from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed, new_text_files, newest_files
 
-DISCOVERED_FILES = Table(
-    tables.STAGING,
-    "discovered_files",
-    {
-        "file_name": "string",
-        "file_period": "int",
-        "site_url": "string",
-        "first_seen": "timestamp_ntz",
-        "last_seen": "timestamp_ntz",
-        "page_count": "bigint",
-    },
-)
-
 
 def load_monthly_rows(warehouse: Warehouse, kind: FileKind, feed: Feed) -> StreamingQuery:
     """Store whole files of one kind, delivered as Parquet, by the rules of the batch load.
@@ -84,4 +70,4 @@ def discover_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         )
 
     pages = feed.rows(warehouse.spark, SCHEMAS["portal_pages"]).drop("page_url")
-    return feed.fold(pages, warehouse, DISCOVERED_FILES, combine)
+    return feed.fold(pages, warehouse, tables.DISCOVERED_FILES, combine)

@@ -6,22 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.cabs import tables as cab_tables
-from quayside.cabs.queries import prepare_trip_load
+from quayside.cabs.raw import prepare_trip_load
 from quayside.functions.sql import exprs, money_sum
 from quayside.plans.parallel import together
 from quayside.prescriptions import kinds
 from quayside.prescriptions import tables as prescription_tables
-from quayside.prescriptions.queries import store_all_files
+from quayside.prescriptions.raw import store_all_files
 from quayside.prescriptions.substances import stored_substances
 from quayside.rides.dimensions import COMPANY, load_places
 from quayside.rides.load import read_trips
-from quayside.rides.queries import place_files
+from quayside.rides.raw import place_files
+from quayside.rides.tables import SHIFTS
 from quayside.sales.queries import REPORT_DATE
 from quayside.sources.raw import read_raw
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import cabs, prescriptions, rides, sales
 from quayside.streaming.replay import in_any_order, in_date_order, replay
-from quayside.zones.locate import zone_index
+from quayside.zones.raw import raw_zone_index
 
 
 def stream_cab_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +41,10 @@ def stream_cab_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate streaming trips, and keep hourly pickup counts and takings per zone."""
     warehouse = Warehouse.temporary(spark)
-    zones = zone_index(read_raw(spark, data_dir, "zone_shapes"))
-    trips = read_raw(spark, data_dir, "cab_trips_staged")
+    zones = raw_zone_index(spark, data_dir)
+    trips = read_raw(spark, data_dir, "cab_trips_staged").select("stage_id", *cabs.DEMAND_INPUTS)
     replay(trips, in_any_order("stage_id"), partial(cabs.track_zone_demand, warehouse, zones))
-    return warehouse.read(cabs.ZONE_DEMAND)
+    return warehouse.read(cab_tables.ZONE_DEMAND)
 
 
 def stream_ride_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +61,9 @@ def stream_ride_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each taxi's working shifts current as exports arrive."""
     warehouse = Warehouse.temporary(spark)
-    exports = read_raw(spark, data_dir, "city_rides")
+    exports = read_raw(spark, data_dir, "city_rides").select(*rides.SHIFT_INPUTS)
     replay(exports, in_date_order(exports, "export_date"), partial(rides.track_shifts, warehouse))
-    return warehouse.read(rides.SHIFTS)
+    return warehouse.read(SHIFTS)
 
 
 def stream_substance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def stream_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     pages = read_raw(spark, data_dir, "portal_pages")
     replay(pages, in_any_order("page_id"), partial(prescriptions.discover_files, warehouse))
-    return warehouse.read(prescriptions.DISCOVERED_FILES)
+    return warehouse.read(prescription_tables.DISCOVERED_FILES)
 
 
 def stream_agent_activity(

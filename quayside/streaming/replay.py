@@ -30,7 +30,6 @@ def replay(rows: DataFrame, delivery: str, start: Callable[[Feed], StreamingQuer
     feed = Feed(landing.path, folder.child("checkpoint").path)
     try:
         rows.selectExpr("*", f"{delivery} AS part").write.parquet(outbox.path, partitionBy="part")
-        landing.create()
         for name in outbox.names():
             outbox.move(name, landing)
             start(feed).awaitTermination()

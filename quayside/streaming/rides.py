@@ -6,41 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.merge import unseen
 from quayside.operators.sequences import sessions
-from quayside.rides import tables
 from quayside.rides.formats import ARRIVAL, TIMES
 from quayside.rides.load import merge_rides
+from quayside.rides.tables import SHIFT_RIDES, SHIFTS
 from quayside.rides.taxis import SHIFT_BREAK_SECONDS, SHIFT_SUMS, ride_intervals, workable
 from quayside.sources.raw import SCHEMAS
-from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed
 
-SHIFTS = Table(
-    tables.PRODUCTION,
-    "shifts",
-    {
-        "taxi_id": "string",
-        "shift_start": "timestamp_ntz",
-        "shift_end": "timestamp_ntz",
-        "rides": "bigint",
-        "revenue": "decimal(20,2)",
-    },
-)
-
-# The first version of every trip, under the batch that brought it.
-SHIFT_RIDES = Table(
-    tables.STAGING,
-    "shift_rides",
-    {
-        "trip_id": "string",
-        "taxi_id": "string",
-        "start_time": "timestamp_ntz",
-        "end_time": "timestamp_ntz",
-        "revenue": "decimal(9,2)",
-        "batch_id": "bigint",
-    },
-    partition_by="batch_id",
-)
+SHIFT_INPUTS = ["trip_id", "taxi_id", *ARRIVAL, *TIMES, "trip_total"]
 
 
 def merge_exports(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -66,5 +40,4 @@ def track_shifts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         return shifts.where(~may_change).union(merged)
 
     rides = feed.rows(warehouse.spark, SCHEMAS["city_rides"])
-    needed = rides.select("trip_id", "taxi_id", *ARRIVAL, *TIMES, "trip_total")
-    return feed.fold(needed, warehouse, SHIFTS, combine)
+    return feed.fold(rides.select(*SHIFT_INPUTS), warehouse, SHIFTS, combine)

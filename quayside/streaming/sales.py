@@ -8,24 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.dates import date_literal
 from quayside.functions.sql import exprs, with_exprs
 from quayside.sales.reports import RECENT_DAYS, is_recent
-from quayside.sales.tables import NAMESPACE
+from quayside.sales.tables import AGENT_ACTIVITY
 from quayside.sources.raw import SCHEMAS
-from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed
 
-AGENT_ACTIVITY = Table(
-    NAMESPACE,
-    "agent_activity",
-    {
-        "sales_agent_id": "bigint",
-        "number_of_sales": "bigint",
-        "last_sale_date": "date",
-        "recent_sales": "bigint",
-        "recent_software": "decimal(20,2)",
-    },
-)
-
 
 def track_agents(warehouse: Warehouse, as_of: date, feed: Feed) -> StreamingQuery:
     """Keep each agent's last sale, and figures for the 30 days up to `as_of`, current."""

@@ -81,6 +81,11 @@ def lookup_records(lookup_lines: DataFrame) -> DataFrame:
     return records(parse_lines(lookup_lines, LOOKUP_CSV))
 
 
+def listed_shapes(shapes: DataFrame, lookup_lines: DataFrame) -> DataFrame:
+    """The shapes of those zones. The valid ones among them are the shapes of the dimension."""
+    return shapes.join(lookup_records(lookup_lines), "location_id", "left_semi")
+
+
 def build_zones(
     warehouse: Warehouse,
     lookup_lines: DataFrame,
@@ -109,9 +114,15 @@ def build_zones(
 def import_zone_files(
     warehouse: Warehouse, lookup_lines: DataFrame, polygon_lines: DataFrame
 ) -> None:
-    """`build_zones` from the lines of the lookup file and of the polygon file."""
+    """Build the dimension and both grids from the lines of the lookup and polygon files."""
     polygons = parse_lines(polygon_lines, POLYGON_CSV)
     build_zones(warehouse, lookup_lines, records(polygons), rejects(polygons))
+    zones = warehouse.read(ZONES)
+    together(
+        warehouse.spark,
+        lambda: build_grid_cells(warehouse, zones),
+        lambda: build_grid_pieces(warehouse, zones),
+    )
 
 
 def build_grid_cells(warehouse: Warehouse, shapes: DataFrame) -> None:
@@ -127,4 +138,7 @@ def build_grid_pieces(warehouse: Warehouse, shapes: DataFrame) -> None:
 
 def stored_zone_index(warehouse: Warehouse) -> ShapeIndex:
     """An index for locating points in the zones of the dimension."""
-    return ShapeIndex(warehouse.read(ZONES), "location_id")
+    zones = warehouse.read(ZONES)
+    if zones.isEmpty():
+        raise LookupError(f"there are no zones yet; land {LOOKUP_FILE} and {POLYGON_FILE} first")
+    return ShapeIndex(zones, "location_id")

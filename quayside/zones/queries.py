@@ -6,6 +6,7 @@ from quayside.operators.grid import register_box_grid
 from quayside.sources.raw import read_lookup_file, read_raw
 from quayside.sources.warehouse import Warehouse
 from quayside.zones import dimension, hotspots, locate, shapes
+from quayside.zones.raw import located_trips, raw_zone_index
 
 
 def zone_geometry_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +38,15 @@ def zone_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every listed zone into clipped grid pieces, and show how much of its cell each covers."""
     warehouse = Warehouse.temporary(spark)
-    listed = dimension.lookup_records(read_lookup_file(spark, data_dir, dimension.LOOKUP_FILE))
-    zones = read_raw(spark, data_dir, "zone_shapes").join(listed, "location_id", "left_semi")
+    lookup_lines = read_lookup_file(spark, data_dir, dimension.LOOKUP_FILE)
+    zones = dimension.listed_shapes(read_raw(spark, data_dir, "zone_shapes"), lookup_lines)
     dimension.build_grid_pieces(warehouse, zones)
     return warehouse.read(dimension.GRID_PIECES).drop("geometry")
 
 
 def point_in_zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every pickup and drop-off point with all zones that contain it."""
-    zones = locate.zone_index(read_raw(spark, data_dir, "zone_shapes"))
+    zones = raw_zone_index(spark, data_dir)
     return locate.containing_zones(read_raw(spark, data_dir, "cab_trips_staged"), zones)
 
 
@@ -60,9 +61,3 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the pickup points into twenty demand hotspots."""
     trips = read_raw(spark, data_dir, "cab_trips_staged")
     return hotspots.find_hotspots(trips, read_raw(spark, data_dir, "zone_shapes"))
-
-
-def located_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged trips with all their columns and a zone for each end."""
-    zones = locate.zone_index(read_raw(spark, data_dir, "zone_shapes"))
-    return locate.assign_zones(read_raw(spark, data_dir, "cab_trips_staged"), zones)
