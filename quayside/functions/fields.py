@@ -83,6 +83,9 @@ TEXT = text()
 # The look-ahead turns away numbers so long that a double would hold them as infinity.
 DOUBLE = _checked_cast("double", rf"(?!-?0*+[0-9]{{309}}){NUMBER}", _short_number(18))
 
+# A measurement as mapping tools write it, such as 7.8E-4.
+SCIENTIFIC = _checked_cast("double", rf"{NUMBER}(?:[eE][-+]?[0-9]{{1,2}})?", DOUBLE.plain)
+
 # YYYY-MM-DD hh:mm:ss
 ISO_TIME = _checked_cast(
     "timestamp_ntz",

@@ -27,9 +27,9 @@ POLYGON_FILE = "zone_shapes.csv"
 POLYGON_CSV = CsvFormat(
     {
         "location_id": fields.digits(18),
-        "zone_length": fields.DOUBLE,
+        "zone_length": fields.SCIENTIFIC,
         "shape_wkt": fields.TEXT,
-        "zone_area": fields.DOUBLE,
+        "zone_area": fields.SCIENTIFIC,
         "zone_name": fields.TEXT,
         "borough": fields.TEXT,
     },
