@@ -128,7 +128,9 @@ FROM (SELECT *, unnest([0, 10, 10000]) AS reject_budget FROM files)
 
 CAB_LOAD_AUDIT = f"""
 WITH {_LINES},
-good AS (SELECT *, data_lines - rejected_lines AS imported FROM files WHERE rejected_lines <= 10000),
+good AS (
+    SELECT *, data_lines - rejected_lines AS imported FROM files WHERE rejected_lines <= 10000
+),
 bad AS (SELECT * FROM files WHERE rejected_lines > 10000),
 entries (run_id, log_level, file_name, row_count) AS (
     SELECT 1, 'INFO', file_name, imported FROM good
@@ -138,7 +140,8 @@ entries (run_id, log_level, file_name, row_count) AS (
     UNION ALL SELECT 2, 'FINISH', NULL, 0
 )
 SELECT
-    row_number() OVER (ORDER BY run_id DESC, file_name DESC NULLS FIRST, log_level DESC) AS entry_no,
+    row_number() OVER (ORDER BY run_id DESC, file_name DESC NULLS FIRST, log_level DESC)
+        AS entry_no,
     run_id, if(EXISTS (FROM bad), 'FAILED', 'OK') AS run_status, log_level, file_name, row_count
 FROM entries
 """

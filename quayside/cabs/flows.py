@@ -22,8 +22,9 @@ def borough_flows(trips: DataFrame, zone_records: DataFrame) -> DataFrame:
         *exprs("count(*) AS trips", "sum(total_amount) AS amount_total")
     )
     for end in ENDS:
-        named = boroughs.selectExpr(f"location_id AS {end}_location_id", f"borough AS {end}_borough")
-        flows = flows.join(named, f"{end}_location_id", "left").fillna("Unknown", f"{end}_borough")
+        zone, borough = f"{end}_location_id", f"{end}_borough"
+        named = boroughs.select("location_id", "borough").toDF(zone, borough)
+        flows = flows.join(named, zone, "left").fillna("Unknown", borough)
     totals = flows.groupBy("vendor_type", "pickup_borough", "dropoff_borough").agg(
         *exprs("sum(trips) AS trips", f"{money_sum('amount_total')} AS amount_total")
     )

@@ -1,13 +1,11 @@
 """The layouts that trip files have had over the years, and how a file's name picks one."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import fields
-from quayside.functions.dates import date_literal
 from quayside.functions.sql import computed_once, first_label, position_in, with_exprs
 from quayside.functions.text import matches
 from quayside.plans.parallel import spread
@@ -41,11 +39,11 @@ _TYPES = {
 
 @dataclass(frozen=True)
 class Edition:
-    """The layout of a cab type's files from `first_month` until its next edition."""
+    """The layout of a cab type's files from `first_month` (YYYY-MM) until its next edition."""
 
     name: str
     cab_type: str
-    first_month: date
+    first_month: str
     layout: Layout
 
 
@@ -70,13 +68,13 @@ def _editions() -> list[Edition]:
         return Layout(columns, allow_surplus=True)
 
     return [
-        Edition("yellow_v1", "yellow", date.min, Layout([*yellow_points, total])),
-        Edition("yellow_v2", "yellow", date(2015, 1, 1), Layout([*yellow_points, surcharge, total])),
-        Edition("yellow_v3", "yellow", date(2016, 7, 1), leading(*yellow_zones, surcharge, total)),
-        Edition("green_v1", "green", date.min, leading(*green_points, *green_end)),
-        Edition("green_v2", "green", date(2015, 1, 1), leading(*green_points, surcharge, *green_end)),
-        Edition("green_v3", "green", date(2017, 1, 1), leading(*green_zones, surcharge, *green_end)),
-        Edition("fhvhv_v1", "fhvhv", date.min, leading(*hailed)),
+        Edition("yellow_v1", "yellow", "0001-01", Layout([*yellow_points, total])),
+        Edition("yellow_v2", "yellow", "2015-01", Layout([*yellow_points, surcharge, total])),
+        Edition("yellow_v3", "yellow", "2016-07", leading(*yellow_zones, surcharge, total)),
+        Edition("green_v1", "green", "0001-01", leading(*green_points, *green_end)),
+        Edition("green_v2", "green", "2015-01", leading(*green_points, surcharge, *green_end)),
+        Edition("green_v3", "green", "2017-01", leading(*green_zones, surcharge, *green_end)),
+        Edition("fhvhv_v1", "fhvhv", "0001-01", leading(*hailed)),
     ]
 
 
@@ -91,7 +89,8 @@ _LINES_PER_BLOCK = 20_000
 
 def with_type_and_month(files: DataFrame) -> DataFrame:
     """Add the `cab_type` and `trip_month` of a `file_name` TYPE_tripdata_YYYY-MM.csv, or nulls."""
-    named = files.selectExpr("*", f"IF({matches('file_name', _FILE_NAME)}, file_name, NULL) AS _name")
+    name = f"IF({matches('file_name', _FILE_NAME)}, file_name, NULL)"
+    named = files.selectExpr("*", f"{name} AS _name")
     return named.selectExpr(
         *files.columns,
         "substring_index(_name, '_', 1) AS cab_type",
@@ -103,7 +102,7 @@ def with_layout(files: DataFrame) -> DataFrame:
     """Add the name of the `layout` for each `cab_type` and `trip_month`; null if there is none."""
     newest_first = sorted(EDITIONS, key=lambda edition: edition.first_month, reverse=True)
     applies = {
-        each.name: f"cab_type = '{each.cab_type}' AND trip_month >= {date_literal(each.first_month)}"
+        each.name: f"cab_type = '{each.cab_type}' AND trip_month >= DATE '{each.first_month}-01'"
         for each in newest_first
     }
     return with_exprs(files, layout=first_label(applies))

@@ -81,7 +81,7 @@ def cab_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cab_trips_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: load up to 2009, stop the backfill midway, restart, and sum up each file."""
+    """A recovery drill: load up to 2009, stop the backfill midway, restart, and total each file."""
     warehouse = Warehouse.temporary(spark)
     manifest = Manifest(warehouse, tables.MANIFEST)
     zones = prepare_trip_load(warehouse, data_dir)

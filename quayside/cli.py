@@ -181,7 +181,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(
-        name: str, run: Callable, stored: bool = True, shows: bool = False, prefix: str | None = None
+        name: str,
+        run: Callable,
+        stored: bool = True,
+        shows: bool = False,
+        prefix: str | None = None,
     ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(command=run)

@@ -34,7 +34,8 @@ def is_real_period(period: str) -> str:
 
 def period_start(period: str) -> str:
     """The first day of a YYYYMM period; null for an impossible month."""
-    return f"IF({is_real_period(period)}, make_date(int({period} DIV 100), {period} % 100, 1), NULL)"
+    first_day = f"make_date(int({period} DIV 100), {period} % 100, 1)"
+    return f"IF({is_real_period(period)}, {first_day}, NULL)"
 
 
 def month_number(period: str) -> str:

@@ -94,7 +94,8 @@ def clip_to_band(geometry: str, axis: str, low: str, high: str) -> str:
 def area(geometry: str) -> str:
     """The area of a geometry without its holes, whichever way its rings run."""
     # Measuring heights from the ring's first point keeps tiny rings far from the origin precise.
-    trapezoid = "(ring[i].x - ring[i - 1].x) * (ring[i].y - ring[0].y + (ring[i - 1].y - ring[0].y))"
+    heights = "(ring[i].y - ring[0].y) + (ring[i - 1].y - ring[0].y)"
+    trapezoid = f"(ring[i].x - ring[i - 1].x) * ({heights})"
     ring_area = f"abs(aggregate(sequence(1, size(ring) - 1), 0D, (s, i) -> s + {trapezoid})) / 2"
     signed = f"transform(polygon, (ring, n) -> IF(n = 0, 1, -1) * {ring_area})"
     return f"aggregate(flatten(transform({geometry}, polygon -> {signed})), 0D, (s, a) -> s + a)"

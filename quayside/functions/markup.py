@@ -1,16 +1,10 @@
-"""Finding links in lenient HTML.
-
-Pages are scanned in the JVM, in one pass without backtracking. Only the attribute values that
-were found go to Python, for the standard library's table of character names.
-"""
+"""Finding links in lenient HTML, in one pass over each page and without leaving the JVM."""
 
 import html
 import html.entities
+import json
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from quayside.functions.sql import literal
 
 _GAP = r"[\s/]*+"
@@ -32,7 +26,17 @@ _MARKUP = "(?is)<(?:{})".format(
     )
 )
 _QUOTED = r"""(?s)\A(["'])(.*)\1\z"""
-_ESCAPE = re.compile(r"&(?:#[0-9]{1,32};?|#[xX][0-9a-fA-F]+;?|(?P<name>[a-zA-Z0-9]+[;=]?))")
+
+# Cuts a value into numeric escapes, named escapes and the text between them.
+_DECIMAL_ESCAPE = r"&#0*([0-9]{1,7})(?![0-9]);?"
+_HEX_ESCAPE = r"&#[xX]0*(\p{XDigit}{1,6})(?!\p{XDigit});?"
+_PIECE = rf"{_DECIMAL_ESCAPE}|{_HEX_ESCAPE}|&\p{{Alnum}}*+[;=]?|[^&]++"
+
+# HTML's names for characters, and the numbers that it does not take as code points.
+_CHARACTERS = {
+    **{f"&{name}": character for name, character in html.entities.html5.items()},
+    **{f"&#{number}": html.unescape(f"&#{number};") for number in (0, *range(128, 160))},
+}
 
 
 def anchors(page: str) -> str:
@@ -48,20 +52,24 @@ def attribute(attributes: str, name: str) -> str:
     return f"regexp_replace({value}, {literal(_QUOTED)}, '$2')"
 
 
-def unescaped(values: str) -> Column:
-    """An array of attribute values with escapes such as `&amp;` resolved.
+def unescaped(value: str) -> str:
+    """An attribute value with escapes such as `&amp;` resolved.
 
-    As in a browser, `&copy=1` in a query string is left alone. This is a Python function, so
-    unlike the other helpers it returns a column rather than SQL text.
+    As in a browser, `&copy=1` in a query string is left alone.
     """
 
-    def resolve(escape: re.Match) -> str:
-        if escape["name"] is None:
-            return html.unescape(escape[0])
-        return html.entities.html5.get(escape["name"], escape[0])
-
-    @F.pandas_udf("array<string>")
-    def unescape(arrays):
-        return arrays.map(lambda texts: [_ESCAPE.sub(resolve, t) for t in texts], na_action="ignore")
-
-    return unescape(F.expr(values))
+    def digits(escape: str) -> str:
+        return f"nullif(regexp_extract(text, {literal(escape)}, 1), '')"
+
+    number = f"int(coalesce({digits(_DECIMAL_ESCAPE)}, conv({digits(_HEX_ESCAPE)}, 16, 10)))"
+    texts = f"regexp_extract_all({value}, {literal(_PIECE)}, 0)"
+    pieces = f"transform({texts}, text -> struct(text AS text, {number} AS number))"
+    characters = f"from_json({literal(json.dumps(_CHARACTERS))}, 'map<string,string>')"
+    resolved = rf"""IF(NOT startswith(piece.text, '&'), piece.text, coalesce(
+        try_element_at({characters}, coalesce('&#' || piece.number, piece.text)),
+        IF(piece.number > {0x10FFFF} OR piece.number >= {0xD800} AND piece.number <= {0xDFFF},
+            '�', decode(unhex(lpad(hex(piece.number), 8, '0')), 'UTF-32')),
+        piece.text
+    ))"""
+    joined = f"array_join(transform({pieces}, piece -> {resolved}), '')"
+    return f"IF(contains({value}, '&'), {joined}, {value})"

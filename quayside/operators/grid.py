@@ -14,7 +14,8 @@ CELLS_PER_SIDE = 25
 def _grid_line(axis: str, n: str, cells_per_side: int) -> str:
     """The nth line of the grid. The last is the box's own edge, so rounding leaves no gap."""
     low, high = f"min_{axis}", f"max_{axis}"
-    return f"IF({n} = {cells_per_side}, {high}, {low} + ({high} - {low}) * ({n}) / {cells_per_side})"
+    inner = f"{low} + ({high} - {low}) * ({n}) / {cells_per_side}"
+    return f"IF({n} = {cells_per_side}, {high}, {inner})"
 
 
 def _cell(index: str, cells_per_side: int) -> str:

@@ -112,7 +112,8 @@ def middle_values(histogram: DataFrame, keys: Sequence[str], value: str, weight:
         return f"weight_before < {rank} AND {rank} <= weight_before + {weight}"
 
     running = with_running_weight(histogram, keys, [value], weight)
-    middle = running.where(f"{holds('(weight_total + 1) DIV 2')} OR {holds('weight_total DIV 2 + 1')}")
+    lower, upper = "(weight_total + 1) DIV 2", "weight_total DIV 2 + 1"
+    middle = running.where(f"{holds(lower)} OR {holds(upper)}")
     return middle.groupBy(*keys).agg(
         *exprs(
             "max(weight_total) AS value_count",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quayside.functions import geometry
 from quayside.functions.sql import exprs, with_exprs
 from quayside.operators.joins import lookup
+from quayside.plans.parallel import cores
 from quayside.plans.scratch import checkpoint, materialize
 
 _MIN_TILES = 1024
@@ -124,7 +125,7 @@ class ShapeIndex:
 
 
 def _edges_by_tile(rings: DataFrame, tiling: _Tiling) -> DataFrame:
-    """Each edge for the tiles its box meets, and as a null for the tiles it leaves a column above."""
+    """Each edge for the tiles that its box meets. A leaving edge gives the tiles below a null."""
     ends = "sort_array(slice(ring, i, 2))"
     edges = rings.selectExpr(
         "id",
@@ -157,7 +158,7 @@ def _edges_by_tile(rings: DataFrame, tiling: _Tiling) -> DataFrame:
 def _polygons_by_tile(edges: DataFrame) -> DataFrame:
     """One row per tile, with the polygons that can contain a point of it."""
     return (
-        edges.repartition("_tile")
+        edges.repartition(cores(edges), "_tile")
         .groupBy("_tile", "id", "polygon_key", "ring_no")
         .agg(*exprs("int(count_if(edge IS NULL) % 2) AS crossings", "collect_list(edge) AS edges"))
         .where("crossings = 1 OR size(edges) > 0")

@@ -29,13 +29,13 @@ def download_links(pages: DataFrame) -> DataFrame:
     others = [name for name in pages.columns if name != "html"]
     event, href = (markup.attribute("anchor", name) for name in ("data-ga-event", "href"))
     marked = f"filter({markup.anchors('html')}, anchor -> anchor RLIKE '(?i)data-ga-event')"
-    pairs = f"flatten(transform({marked}, anchor -> array({event}, {href})))"
-    is_download = "i % 2 = 1 AND pairs[i - 1] = 'download' AND lower(right(value, 3)) = 'csv'"
+    values = f"transform(array({event}, {href}), value -> {markup.unescaped('value')})"
+    is_download = "link[0] = 'download' AND lower(right(link[1], 3)) = 'csv'"
+    links = f"filter(transform({marked}, anchor -> {values}), link -> {is_download})"
     return (
         spread(pages, "page_id")
-        .select(*others, markup.unescaped(pairs).alias("pairs"))
-        .selectExpr(*others, f"posexplode(filter(pairs, (value, i) -> {is_download})) AS (n, href)")
-        .selectExpr(*others, "n + 1 AS link_no", "href")
+        .selectExpr(*others, f"posexplode({links}) AS (n, link)")
+        .selectExpr(*others, "n + 1 AS link_no", "link[1] AS href")
     )
 
 

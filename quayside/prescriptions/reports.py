@@ -151,7 +151,8 @@ def _fraction_order(numerator: str, denominator: str) -> str:
     Different fractions with 31-bit denominators differ within those bits.
     """
     rest = f"shiftleft({numerator} % {denominator}, 31)"
-    high, low = f"{rest} DIV {denominator}", f"shiftleft({rest} % {denominator}, 31) DIV {denominator}"
+    high = f"{rest} DIV {denominator}"
+    low = f"shiftleft({rest} % {denominator}, 31) DIV {denominator}"
     return f"{numerator} DIV {denominator}, shiftleft({high}, 31) + {low}"
 
 

@@ -231,12 +231,13 @@ changes AS (
     SELECT
         taxi_id, company, row_id, trip_start_timestamp AS starts,
         company IS DISTINCT FROM
-            lag(company) OVER (PARTITION BY taxi_id ORDER BY trip_start_timestamp, row_id) AS changed
+            lag(company) OVER (PARTITION BY taxi_id ORDER BY starts, row_id) AS changed
     FROM trips
     WHERE taxi_id IS NOT NULL AND company IS NOT NULL AND trip_start_timestamp IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY taxi_id ORDER BY starts, row_id) AS spell_no
+    SELECT
+        *, count(*) FILTER (changed) OVER (PARTITION BY taxi_id ORDER BY starts, row_id) AS spell_no
     FROM changes
 )
 SELECT

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.fields import FieldType
+from quayside.functions.fields import TEXT, FieldType
 from quayside.functions.sql import computed_once, first_label, in_small_methods, literal
 from quayside.functions.text import matches
 from quayside.sources.lines import CONTENT, LINE_COLUMNS, is_data_line
@@ -85,17 +85,21 @@ def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     for index, (name, field_type) in enumerate(csv.types.items()):
         field = f"try_element_at(_fields, _positions[{index}])"
         field = f"trim({field})" if csv.trim else field
-        expected = "true" if name in csv.required else f"{field} <> ''"
         typed.append(f"{field_type.read(field)} AS {name}")
-        unreadable.append(f"IF({name} IS NULL AND {expected}, _positions[{index}], NULL)")
-
-    problem = first_label({"quoting": "_fields IS NULL", "field_count": csv.by_layout(miscounted)})
-    field_no = f"IF({in_small_methods('_problem IS NULL')}, least({', '.join(unreadable)}, NULL), NULL)"
+        if name in csv.required:
+            unreadable.append(f"IF({name} IS NULL, _positions[{index}], NULL)")
+        elif field_type is not TEXT:
+            unreadable.append(f"IF({name} IS NULL AND {field} <> '', _positions[{index}], NULL)")
+
+    malformed = in_small_methods("_fields IS NULL")
+    problem = first_label({"quoting": malformed, "field_count": csv.by_layout(miscounted)})
+    first_unreadable = f"least({', '.join([*unreadable, 'int(NULL)', 'int(NULL)'])})"
+    field_no = f"IF({in_small_methods('_problem')} IS NULL, {first_unreadable}, NULL)"
     parsed = (
         lines.where(is_data_line(csv.header))
         .selectExpr("*", f"{CONTENT} AS _content", f"{csv.by_layout(positions)} AS _positions")
         .selectExpr("*", f"{_split('_content', csv)} AS _fields")
-        .selectExpr("*", f"{in_small_methods(problem)} AS _problem", *typed)
+        .selectExpr("*", f"{problem} AS _problem", *typed)
         .selectExpr("*", f"{field_no} AS field_no")
         .selectExpr(
             *lines.columns,
@@ -128,7 +132,8 @@ def find_rejects(lines: DataFrame, csv: CsvFormat) -> DataFrame:
 
     def is_plain(layout: Layout) -> str:
         surplus = f"(?:{separator}[^{quote}]*+)?" if layout.allow_surplus else ""
-        return matches("line_text", rf"{separator.join(map(plain_field, layout.fields))}{surplus}\r?")
+        fields = separator.join(map(plain_field, layout.fields))
+        return matches("line_text", rf"{fields}{surplus}\r?")
 
     return rejects(parse_lines(lines.where(f"NOT {csv.by_layout(is_plain)}"), csv))
 

@@ -12,7 +12,7 @@ CONTENT = r"regexp_replace(line_text, '\r$', '')"
 
 def cast_if(text: str, pattern: str, sql_type: str) -> str:
     """`text` as a type if it has the given form and fits, else null."""
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def money(amount: str) -> str:

@@ -34,7 +34,8 @@ class Folder:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        entries = self._file_system.listStatus(self._location)
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def create(self) -> None:

@@ -43,7 +43,8 @@ SCHEMAS = {
         sales_agent_id bigint, sales_date date, software_sales decimal(10,2),
         services_sales decimal(10,2), sales_commission_percent int""",
     "sales_agents": "sales_agent_id bigint, sales_agent_name string, sales_territory_id bigint",
-    "sales_territories": "sales_territory_id bigint, sales_territory_name string, country_id bigint",
+    "sales_territories": """
+        sales_territory_id bigint, sales_territory_name string, country_id bigint""",
 }
 
 

@@ -33,7 +33,11 @@ POLYGON_CSV = CsvFormat(
         "zone_name": fields.TEXT,
         "borough": fields.TEXT,
     },
-    [Layout(["location_id", "zone_length", "shape_wkt", "zone_area", "zone_name", None, "borough"])],
+    layouts=[
+        Layout(
+            ["location_id", "zone_length", "shape_wkt", "zone_area", "zone_name", None, "borough"]
+        )
+    ],
     separator=";",
 )
 

@@ -68,7 +68,8 @@ def containment(trips: str) -> str:
     """Defines `contained(x, y, location_id)` for the points of `trips`, by plain ray casting."""
     return f"""{_SHAPES},
 edges AS MATERIALIZED (
-    SELECT text_no, polygon_no, ring_no, x AS x1, y AS y1, lead(x) OVER w AS x2, lead(y) OVER w AS y2
+    SELECT
+        text_no, polygon_no, ring_no, x AS x1, y AS y1, lead(x) OVER w AS x2, lead(y) OVER w AS y2
     FROM vertices
     WINDOW w AS (PARTITION BY text_no, polygon_no, ring_no ORDER BY vertex_no)
     QUALIFY x2 IS NOT NULL

@@ -102,7 +102,8 @@ def cell_shares(rings: Sequence[tuple[bool, np.ndarray]], side: int) -> list[flo
         heights = [y1 + (x - x1) / (x2 - x1) * (y2 - y1) - row for x in (start, end)]
         low, high = np.minimum(*heights), np.maximum(*heights)
         enters, leaves = np.clip(low, 0, 1), np.clip(high, 0, 1)
-        under = (leaves - enters) * (leaves + enters) / 2 + (np.maximum(high, 1) - np.maximum(low, 1))
+        above = np.maximum(high, 1) - np.maximum(low, 1)
+        under = (leaves - enters) * (leaves + enters) / 2 + above
         mean_height = np.divide(under, high - low, out=enters.copy(), where=high > low)
         shares += (-1 if is_hole else 1) * np.abs(((end - start) * mean_height).sum(axis=0))
     return shares.ravel().tolist()

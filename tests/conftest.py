@@ -33,7 +33,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/Chicago",
+            "spark.sql.session.timeZone": "America/Denver",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },

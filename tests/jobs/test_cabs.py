@@ -5,12 +5,31 @@ import pytest
 
 from quayside.cabs import expected, queries
 from tests import brute_force
-from tests.support import assert_one_to_one, assert_same_rows, stated_in_sql
-
-
-@pytest.mark.parametrize(("job", "sql"), stated_in_sql(queries, expected))
-def test_job_equals_its_sql(tables, job, sql):
-    tables.check(job, sql)
+from tests.support import assert_one_to_one, assert_same_rows
+
+SQL = {
+    queries.cab_warehouse_setup: expected.CAB_WAREHOUSE_SETUP,
+    queries.cab_file_routing: expected.CAB_FILE_ROUTING,
+    queries.cab_line_rejects: expected.CAB_LINE_REJECTS,
+    queries.cab_reject_budget: expected.CAB_REJECT_BUDGET,
+    queries.cab_layout_harmonize: expected.CAB_LAYOUT_HARMONIZE,
+    queries.cab_load_audit: expected.CAB_LOAD_AUDIT,
+    queries.cab_trips_load_resume: expected.CAB_TRIPS_LOAD_RESUME,
+    queries.cab_code_normalize: expected.CAB_CODE_NORMALIZE,
+    queries.cab_domain_check: expected.CAB_DOMAIN_CHECK,
+    queries.cab_trip_numbering: expected.CAB_TRIP_NUMBERING,
+    queries.trip_zone_backfill: expected.TRIP_ZONE_BACKFILL,
+    queries.cab_file_quality: expected.CAB_FILE_QUALITY,
+    queries.cab_monthly_summary: expected.CAB_MONTHLY_SUMMARY,
+    queries.cab_operator_share: expected.CAB_OPERATOR_SHARE,
+    queries.cab_borough_flows: expected.CAB_BOROUGH_FLOWS,
+    queries.cab_top_destinations: expected.CAB_TOP_DESTINATIONS,
+}
+
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    tables.check(job, SQL[job])
 
 
 def test_manifest_lists_each_file_once(tables):

@@ -4,12 +4,28 @@ import pytest
 
 from quayside.prescriptions import expected, queries
 from tests import brute_force
-from tests.support import assert_one_to_one, assert_same_rows, in_order, stated_in_sql
-
-
-@pytest.mark.parametrize(("job", "sql"), stated_in_sql(queries, expected))
-def test_job_equals_its_sql(tables, job, sql):
-    tables.check(job, sql)
+from tests.support import assert_one_to_one, assert_same_rows, in_order
+
+SQL = {
+    queries.rx_import_status: expected.RX_IMPORT_STATUS,
+    queries.rx_load_audit: expected.RX_LOAD_AUDIT,
+    queries.prescriptions_load_resume: expected.PRESCRIPTIONS_LOAD_RESUME,
+    queries.rx_month_replace: expected.RX_MONTH_REPLACE,
+    queries.rx_load_reconciliation: expected.RX_LOAD_RECONCILIATION,
+    queries.substance_prefix_lookup: expected.SUBSTANCE_PREFIX_LOOKUP,
+    queries.rx_substance_trend: expected.RX_SUBSTANCE_TREND,
+    queries.rx_postcode_spend: expected.RX_POSTCODE_SPEND,
+    queries.rx_organisation_rollup: expected.RX_ORGANISATION_ROLLUP,
+    queries.rx_practice_top_products: expected.RX_PRACTICE_TOP_PRODUCTS,
+    queries.rx_price_outliers: expected.RX_PRICE_OUTLIERS,
+    queries.rx_demand_forecast: expected.RX_DEMAND_FORECAST,
+    queries.practice_address_changes: expected.PRACTICE_ADDRESS_CHANGES,
+}
+
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    tables.check(job, SQL[job])
 
 
 def test_substances_take_their_latest_name(tables):

@@ -1,9 +1,13 @@
 import pytest
 
 from quayside.quality import expected, queries
-from tests.support import stated_in_sql
 
+SQL = {
+    queries.not_null_check: expected.NOT_NULL_CHECK,
+    queries.foreign_key_check: expected.FOREIGN_KEY_CHECK,
+}
 
-@pytest.mark.parametrize(("job", "sql"), stated_in_sql(queries, expected))
-def test_job_equals_its_sql(tables, job, sql):
-    tables.check(job, sql)
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    tables.check(job, SQL[job])

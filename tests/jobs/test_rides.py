@@ -4,12 +4,25 @@ import pytest
 
 from quayside.rides import expected, queries
 from tests import brute_force
-from tests.support import assert_one_to_one, assert_same_rows, in_order, stated_in_sql
+from tests.support import assert_one_to_one, assert_same_rows, in_order
 
+SQL = {
+    queries.ride_field_parse: expected.RIDE_FIELD_PARSE,
+    queries.ride_star_delta_load: expected.RIDE_STAR_DELTA_LOAD,
+    queries.ride_dimension_keys: expected.RIDE_DIMENSION_KEYS,
+    queries.ride_tract_dimension: expected.RIDE_TRACT_DIMENSION,
+    queries.ride_unseen_taxis: expected.RIDE_UNSEEN_TAXIS,
+    queries.ride_key_check: expected.RIDE_KEY_CHECK,
+    queries.ride_company_revenue: expected.RIDE_COMPANY_REVENUE,
+    queries.ride_area_masking: expected.RIDE_AREA_MASKING,
+    queries.taxi_shifts: expected.TAXI_SHIFTS,
+    queries.taxi_company_history: expected.TAXI_COMPANY_HISTORY,
+}
 
-@pytest.mark.parametrize(("job", "sql"), stated_in_sql(queries, expected))
-def test_job_equals_its_sql(tables, job, sql):
-    tables.check(job, sql)
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    tables.check(job, SQL[job])
 
 
 def test_star_load_stores_each_trip_once(tables):

@@ -3,12 +3,22 @@ import math
 import pytest
 
 from quayside.sales import expected, queries
-from tests.support import stated_in_sql
 
+SQL = {
+    queries.country_import: expected.COUNTRY_IMPORT,
+    queries.report_top_agents: expected.REPORT_TOP_AGENTS,
+    queries.report_worst_country_ids: expected.REPORT_WORST_COUNTRY_IDS,
+    queries.report_worst_countries: expected.REPORT_WORST_COUNTRIES,
+    queries.report_idle_agents: expected.REPORT_IDLE_AGENTS,
+    queries.report_days_since_sale: expected.REPORT_DAYS_SINCE_SALE,
+    queries.sales_commission_rollup: expected.SALES_COMMISSION_ROLLUP,
+    queries.agent_rolling_sales: expected.AGENT_ROLLING_SALES,
+}
 
-@pytest.mark.parametrize(("job", "sql"), stated_in_sql(queries, expected))
-def test_job_equals_its_sql(tables, job, sql):
-    tables.check(job, sql)
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    tables.check(job, SQL[job])
 
 
 def test_generated_columns_are_uniform_over_their_ranges(tables):

@@ -3,12 +3,20 @@ import pytest
 from quayside.prescriptions.expected import LATEST_SUBSTANCES
 from quayside.streaming import expected, queries
 from tests import brute_force
-from tests.support import assert_one_to_one, assert_same_rows, stated_in_sql
+from tests.support import assert_one_to_one, assert_same_rows
 
+SQL = {
+    queries.stream_cab_file_load: expected.STREAM_CAB_FILE_LOAD,
+    queries.stream_zone_demand: expected.STREAM_ZONE_DEMAND,
+    queries.stream_taxi_shifts: expected.STREAM_TAXI_SHIFTS,
+    queries.stream_prescriptions_load: expected.STREAM_PRESCRIPTIONS_LOAD,
+    queries.stream_agent_activity: expected.STREAM_AGENT_ACTIVITY,
+}
 
-@pytest.mark.parametrize(("job", "sql"), stated_in_sql(queries, expected))
-def test_job_equals_its_sql(tables, job, sql):
-    tables.check(job, sql)
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    tables.check(job, SQL[job])
 
 
 def test_merged_trips_equal_those_of_one_load(tables):

@@ -6,12 +6,20 @@ import pytest
 
 from quayside.zones import expected, queries
 from tests import brute_force
-from tests.support import assert_same_rows, stated_in_sql
+from tests.support import assert_same_rows
 
+SQL = {
+    queries.zone_geometry_check: expected.ZONE_GEOMETRY_CHECK,
+    queries.zone_boundary_vertices: expected.ZONE_BOUNDARY_VERTICES,
+    queries.zone_dimension_build: expected.ZONE_DIMENSION_BUILD,
+    queries.point_in_zone_join: expected.POINT_IN_ZONE_JOIN,
+    queries.trip_zone_assign: expected.TRIP_ZONE_ASSIGN,
+}
 
-@pytest.mark.parametrize(("job", "sql"), stated_in_sql(queries, expected))
-def test_job_equals_its_sql(tables, job, sql):
-    tables.check(job, sql)
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    tables.check(job, SQL[job])
 
 
 def test_grid_cells_tile_each_box(tables):

@@ -1,4 +1,4 @@
-"""Small CSV files for the three loads. All content is made up for the tests, the damage included."""
+"""Small CSV files for the three loads. All content is made up for the tests, damage included."""
 
 from tests import awkward
 

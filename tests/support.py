@@ -4,12 +4,10 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -112,15 +110,6 @@ def assert_one_to_one(rows: Sequence[Row], surrogate: str, *natural: str) -> Non
     assert all((key is None) == (value == (None,)) for key, value in pairs)
 
 
-def stated_in_sql(queries: ModuleType, expected: ModuleType) -> list:
-    """A test case for each job of a module that has an SQL constant of the same name."""
-    return [
-        pytest.param(job, getattr(expected, name.upper()), id=name)
-        for name, job in vars(queries).items()
-        if callable(job) and not name.startswith("_") and hasattr(expected, name.upper())
-    ]
-
-
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

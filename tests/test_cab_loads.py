@@ -24,7 +24,7 @@ def zones(spark):
 
 
 def list_files(warehouse, *names):
-    urls = line_frame(warehouse.spark, {"urls": [f"https://files.example/{name}" for name in names]})
+    urls = line_frame(warehouse.spark, {"urls": [f"{awkward.SITE}/{name}" for name in names]})
     return refresh_manifest(warehouse, urls)
 
 
@@ -38,7 +38,8 @@ def test_a_landing_folder_is_loaded_with_every_line_accounted_for(warehouse, tmp
         return rows_of(warehouse.read(table), *columns)
 
     assert stored(tables.TRIPS, "pickup_location_id", "dropoff_location_id") == [(1, 3)] * 2
-    assert stored(tables.REJECTED_LINES, "line_no", "reason") == [(4, "value"), (5, "domain:vendor_id")]
+    reasons = stored(tables.REJECTED_LINES, "line_no", "reason")
+    assert reasons == [(4, "value"), (5, "domain:vendor_id")]
     assert stored(tables.REJECTED_URLS, "count(*)") == [(4,)]
     assert stored(dimension.INVALID_SHAPES, "zone_name") == [("Dot",)]
     assert stored(dimension.REJECTED_LINES, "count(*)") == [(3,)]
@@ -130,10 +131,11 @@ def test_a_repeated_load_keeps_trip_numbers(spark, warehouse):
 
 def test_a_backfill_changes_only_missing_zones(spark, zones, tmp_path):
     points = dict.fromkeys(["pickup_longitude", "pickup_latitude", "dropoff_latitude"], 0.5)
+    both_zones = {"pickup_locationid": 8, "dropoff_locationid": 9}
     rows = [
         {"stage_id": 1, "file_month": date(2015, 1, 1), **points, "dropoff_longitude": 6.0},
         {"stage_id": 2, "file_month": date(2015, 1, 1), **points, "pickup_locationid": 9},
-        {"stage_id": 3, "file_month": date(2019, 1, 1), "pickup_locationid": 8, "dropoff_locationid": 9},
+        {"stage_id": 3, "file_month": date(2019, 1, 1), **both_zones},
     ]
     warehouse, trips = Warehouse(spark, str(tmp_path)), frame(spark, "cab_trips_staged", rows)
     warehouse.replace(tables.STAGED_TRIPS, trips)

@@ -38,7 +38,8 @@ def test_a_generated_database_is_reported_on_and_queried(run, tmp_path):
 
 def test_a_file_over_its_budget_fails_the_command_and_shows_in_manifest_and_log(run, tmp_path):
     name = "T201812ADDR BNFT.csv"
-    landing = write_files(tmp_path / "in", {name: [*monthly_files(201812, [])[name], *["cut"] * 11]})
+    lines = monthly_files(201812, [])[name] + ["cut"] * 11
+    landing = write_files(tmp_path / "in", {name: lines})
     assert "11 rejected, over its budget" in run("load", "prescriptions", landing, code=1)
     assert "ERROR" in run("log", "prescriptions")
     assert "skipped" in run("files", "prescriptions", "--skip", "file_period = 201812")

@@ -80,12 +80,13 @@ def test_periods_that_are_no_month_have_no_start(spark):
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     in_gap = datetime(2016, 3, 13, 2, 30)
     since_midnight = dates.seconds_between("TIMESTAMP_NTZ '2016-03-13'", "v")
-    result = evaluate(spark, f"({dates.hour_start('v')}, {since_midnight})", [in_gap], "timestamp_ntz")
+    both = f"({dates.hour_start('v')}, {since_midnight})"
+    result = evaluate(spark, both, [in_gap], "timestamp_ntz")
     assert tuple(result[in_gap]) == (datetime(2016, 3, 13, 2), 9000)
 
 
 def test_codes_take_the_first_rule_that_applies(spark):
-    payments = {"CRD": "credit", "2": "cash", "unknown": "no charge", "no cash": "cash", "UNK": None}
+    payments = {"CRD": "credit", "2": "cash", "unknown": "no charge", "no ca": "cash", "UNK": None}
     vendors = {"DDS": "3", "0004": "4", "0": "0", "10": None, "cmt": None, None: None}
     assert evaluate(spark, codes.unified_payment("v"), list(payments)) == payments
     assert evaluate(spark, codes.vendor_number("v"), list(vendors)) == vendors
@@ -100,6 +101,7 @@ def test_a_ring_of_any_length_is_parsed_whole(spark):
 def test_links_are_read_as_a_browser_reads_them(spark):
     pages = {
         link("a.csv?x=1&copy=2&amp;f=csv"): ["a.csv?x=1&copy=2&f=csv"],
+        link("&sol;&#x1F600;&#0128&#xD800;&#;&no;&amp.csv"): ["/😀€\ufffd&#;&no;&.csv"],
         f"<!-->{link('a.csv')}<!-- x --!>{link('b.csv')}<!-- {link('c.csv')}": ["a.csv", "b.csv"],
         f"{link('a.csv')}<script>{link('b.csv')}</scripts>{link('c.csv')}": ["a.csv"],
         '<a data-ga-event="download" href="cut.csv"': [],

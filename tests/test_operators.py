@@ -1,10 +1,10 @@
 """The table operators against brute force, mostly on the paths that large inputs take."""
 
 import random
-import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby
+from statistics import median_high, median_low
 
 import numpy as np
 import pytest
@@ -31,7 +31,8 @@ def skewed_key(chance) -> str:
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_salted_join_spreads_identical_rows(spark, at_scale, hot_key):
-    facts = spark.range(16_000, numPartitions=16).selectExpr(f"IF(id % 4 > 0, {hot_key}, id) AS key")
+    key = f"IF(id % 4 > 0, {hot_key}, id) AS key"
+    facts = spark.range(16_000, numPartitions=16).selectExpr(key)
     dimension = spark.range(0, 8000, 7).selectExpr("id AS key", "-id AS value")
     joined = joins.lookup(facts, dimension, ["key"])
     assert "Broadcast" not in physical_plan(joined)
@@ -105,10 +106,11 @@ def test_medians_are_exact(spark, at_scale, chance):
     for _ in range(2000):
         values[skewed_key(chance)].append(chance.choice([5, chance.randrange(1000)]))
     counts = [(key, *pair) for key, own in values.items() for pair in Counter(own).items()]
-    middles = ordering.middle_values(frame(spark, "k string, v int, n int", counts), ["k"], "v", "n")
+    histogram = frame(spark, "k string, v int, n int", counts)
+    middles = ordering.middle_values(histogram, ["k"], "v", "n")
     assert_same_rows(
         middles.collect(),
-        [(k, len(v), statistics.median_low(v), statistics.median_high(v)) for k, v in values.items()],
+        [(key, len(own), median_low(own), median_high(own)) for key, own in values.items()],
     )
 
 
@@ -116,7 +118,8 @@ def test_sessions_span_days_and_count_overlaps_once(spark, at_scale, chance):
     quarters = []
     for _ in range(500):
         start = chance.randrange(4000)
-        quarters.append((skewed_key(chance), start, start + chance.choice([0, 1, 2, 8] * 9 + [250])))
+        length = chance.choice([0, 1, 2, 8] * 9 + [250])
+        quarters.append((skewed_key(chance), start, start + length))
 
     wanted = []
     for key, start, end in sorted(quarters):
@@ -133,7 +136,10 @@ def test_sessions_span_days_and_count_overlaps_once(spark, at_scale, chance):
     intervals = frame(spark, schema, [(key, time(a), time(b), 1) for key, a, b in quarters])
     assert_same_rows(
         sequences.sessions(intervals, "k", 7200, ["n"], "seconds").collect(),
-        [(s["key"], time(s["start"]), time(s["end"]), s["n"], 900 * len(s["covered"])) for s in wanted],
+        [
+            (one["key"], time(one["start"]), time(one["end"]), one["n"], 900 * len(one["covered"]))
+            for one in wanted
+        ],
     )
 
 

@@ -33,7 +33,7 @@ def test_a_backfill_and_a_reload_keep_keys_and_the_newest_name(warehouse, tmp_pa
 def test_a_reloaded_address_month_keeps_known_keys_and_sets_bad_postcodes_aside(spark, warehouse):
     def store(postcodes):
         month = {"row_id": 1, "file_period": 201812, "row_period": 201812}
-        rows = [{**month, "practice": name, "postcode_full": code} for name, code in postcodes.items()]
+        rows = [{**month, "practice": key, "postcode_full": postcodes[key]} for key in postcodes]
         screened = kinds.ADDRESSES.screen(frame(spark, "practice_addresses", rows))
         addresses.store_addresses(warehouse, screened, [201812])
 
@@ -58,7 +58,8 @@ def test_a_refresh_keeps_stamps_and_swaps_dead_addresses_for_live_ones(spark, wa
 
     discovery.refresh_manifest(warehouse, pages)
     discovery.refresh_manifest(warehouse, pages)
-    assert rows_of(warehouse.read(tables.MANIFEST), "file_name", "site_url", "loaded_timestamp") == [
+    manifest = warehouse.read(tables.MANIFEST)
+    assert rows_of(manifest, "file_name", "site_url", "loaded_timestamp") == [
         known[0],
         ("T201802A.csv", "http://new.example/", None),
     ]

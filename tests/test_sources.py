@@ -35,7 +35,8 @@ def test_a_dialect_picks_and_trims_fields(spark):
     layout = Layout(["name", None, "id"], allow_surplus=True)
     csv = CsvFormat(PAIR, [layout], header=False, separator=";", quote="'", trim=True)
     lines = line_frame(spark, {"people.csv": ["'it''s; ok';any; 7 ;more", '"a"       ;;   ']})
-    assert rows_of(records(parse_lines(lines, csv)), "id", "name") == [(None, '"a"'), (7, "it's; ok")]
+    read = records(parse_lines(lines, csv))
+    assert rows_of(read, "id", "name") == [(None, '"a"'), (7, "it's; ok")]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):

@@ -30,7 +30,8 @@ def side_of(ring, x, y) -> str:
 
 def shapes_of(spark, polygons):
     def wkt(rings):
-        return f"POLYGON ({','.join('(' + ','.join(f'{x} {y}' for x, y in r) + ')' for r in rings)})"
+        texts = [",".join(f"{x} {y}" for x, y in ring) for ring in rings]
+        return f"POLYGON (({'),('.join(texts)}))"
 
     rows = enumerate(map(wkt, polygons))
     return with_geometry(frame(spark, "location_id long, shape_wkt string", rows))

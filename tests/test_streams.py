@@ -62,7 +62,8 @@ def test_a_batch_that_comes_again_is_counted_once(warehouse, feed, when):
 def test_a_late_ride_joins_two_shifts_even_across_a_crash(warehouse, feed):
     def ride(trip_id, start, end):
         times = [f"01/02/2016 {hour:02}:00:00 AM" for hour in (start, end)]
-        return dict(zip(rides.SHIFT_INPUTS, [trip_id, "ant", date.min, 1, *times, "$1"], strict=True))
+        values = [trip_id, "ant", date.min, 1, *times, "$1"]
+        return dict(zip(rides.SHIFT_INPUTS, values, strict=True))
 
     deliver(feed, "1", "city_rides", [ride("a", 1, 1), ride("b", 3, 4), ride("c", 7, 8)])
     rides.track_shifts(warehouse, feed).awaitTermination()
