@@ -105,7 +105,7 @@ def with_layout(files: DataFrame) -> DataFrame:
         each.name: f"cab_type = '{each.cab_type}' AND trip_month >= DATE '{each.first_month}-01'"
         for each in newest_first
     }
-    return with_exprs(files, layout=first_label(applies))
+    return computed_once(with_exprs(files, layout=first_label(applies)), "layout")
 
 
 def route_files(lines: DataFrame) -> DataFrame:
@@ -129,9 +129,9 @@ def rejected_trip_lines(lines: DataFrame) -> DataFrame:
 
 def _routed(lines: DataFrame) -> DataFrame:
     blocks = spread(lines, "file_name", f"line_no DIV {_LINES_PER_BLOCK}")
-    routed = with_layout(with_type_and_month(blocks)).selectExpr(
+    routed = with_layout(with_type_and_month(blocks)).where("layout IS NOT NULL")
+    return routed.selectExpr(
         *lines.columns,
         "cab_type AS vendor_type",
         f"{position_in('layout', [edition.name for edition in EDITIONS])} - 1 AS layout_index",
     )
-    return computed_once(routed, "layout_index").where("layout_index IS NOT NULL")

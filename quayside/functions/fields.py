@@ -13,6 +13,7 @@ NUMBER = r"-?(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)"
 YEAR = r"(?!0000)[0-9]{4}"
 _MINUTES_AND_SECONDS = r":[0-5][0-9]:[0-5][0-9]"
 _DAY_OF_EVERY_YEAR = r"(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_FRACTION = r"(?:\.\d++)?"
 _NOTHING = "(?!)"
 
 
@@ -20,8 +21,8 @@ _NOTHING = "(?!)"
 class FieldType:
     """A column type and how to read it. `read` gives null for unreadable text and never fails.
 
-    `plain` is a pattern for everyday values that are sure to be readable without trying. It only
-    saves time, so it may leave out any readable value.
+    `plain` is a pattern for everyday values that are sure to be readable or empty. It only saves
+    time, so it may leave out any of them.
     """
 
     sql_type: str
@@ -36,14 +37,9 @@ def _checked_cast(sql_type: str, form: str, plain: str) -> FieldType:
     return FieldType(sql_type, read, plain)
 
 
-def _short_number(whole_digits: int) -> str:
-    return rf"-?(?=[.0-9])[0-9]{{0,{whole_digits}}}+(?:\.[0-9]++)?"
-
-
 def digits(at_most: int, sql_type: str = "bigint") -> FieldType:
     """An id written as an optional minus and at most that many digits, leading zeros included."""
-    form = rf"-?[0-9]{{1,{at_most}}}"
-    return _checked_cast(sql_type, form, plain=form)
+    return _checked_cast(sql_type, rf"-?[0-9]{{1,{at_most}}}", plain=rf"\d{{0,{at_most}}}+")
 
 
 def integer(precision: int, sql_type: str = "int") -> FieldType:
@@ -54,7 +50,7 @@ def integer(precision: int, sql_type: str = "int") -> FieldType:
 def decimal(precision: int, scale: int) -> FieldType:
     """A number that is rounded half away from zero to `scale` and must then fit."""
     # With one whole digit to spare, rounding up cannot overflow.
-    plain = _short_number(precision - scale - 1) if precision > scale else _NOTHING
+    plain = digits(precision - scale - 1).plain + _FRACTION if precision > scale else _NOTHING
     return _checked_cast(f"decimal({precision},{scale})", NUMBER, plain)
 
 
@@ -65,7 +61,7 @@ def text(max_length: int | None = None) -> FieldType:
         fits = "" if max_length is None else f" AND length({field}) <= {max_length}"
         return f"IF({field} <> ''{fits}, {field}, NULL)"
 
-    return FieldType("string", read, rf"[\w ]{{1,{max_length or ''}}}+")
+    return FieldType("string", read, rf"[\w ]{{0,{max_length or ''}}}+")
 
 
 def _read_twelve_hour_time(field: str) -> str:
@@ -81,7 +77,7 @@ def _read_twelve_hour_time(field: str) -> str:
 TEXT = text()
 
 # The look-ahead turns away numbers so long that a double would hold them as infinity.
-DOUBLE = _checked_cast("double", rf"(?!-?0*+[0-9]{{309}}){NUMBER}", _short_number(18))
+DOUBLE = _checked_cast("double", rf"(?!-?0*+[0-9]{{309}}){NUMBER}", rf"-?\d{{1,18}}+{_FRACTION}")
 
 # A measurement as mapping tools write it, such as 7.8E-4.
 SCIENTIFIC = _checked_cast("double", rf"{NUMBER}(?:[eE][-+]?[0-9]{{1,2}})?", DOUBLE.plain)

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs
-from quayside.plans.scratch import checkpoint
+from quayside.operators.joins import lookup
+from quayside.plans.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = (1 << 33) - 1
 
+# Bands are about 1% wide, so a key has a few thousand at most.
+_BANDS_PER_DOUBLING = 64
+
 
 def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     """Add each row's `_slice` and its `_position` in the slice, both rising with `order` from 0.
@@ -102,6 +106,31 @@ def with_running_weight(df: DataFrame, keys: Sequence[str], order: Order, weight
     )
 
 
+def with_side_of_middle(df: DataFrame, keys: Sequence[str], magnitude: str) -> DataFrame:
+    """Add `side`: -1 or 1 if a positive `magnitude` is below or above its key's middle, 0 if near.
+
+    This takes a histogram of logarithmic bands and no sort. For a median, the values on either
+    side then only need to be counted, and just the few near the middle need to be ordered.
+    """
+    banded = df.selectExpr("*", f"floor(log2({magnitude}) * {_BANDS_PER_DOUBLING}) AS _band")
+    by_key = f"PARTITION BY {', '.join(keys)}"
+    middle_bands = (
+        banded.groupBy(*keys, "_band")
+        .count()
+        .selectExpr(
+            "*",
+            f"sum(count) OVER ({by_key} ORDER BY _band) AS _through",
+            f"sum(count) OVER ({by_key}) AS _total",
+        )
+        .where("2 * _through >= _total AND 2 * (_through - count) <= _total")
+        .groupBy(*keys)
+        .agg(*exprs("min(_band) AS _low", "max(_band) AS _high"))
+    )
+    return lookup(banded, materialize(middle_bands), keys, "inner").selectExpr(
+        *df.columns, "int(_band > _high) - int(_band < _low) AS side"
+    )
+
+
 def middle_values(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """The exact middle of each key's values, from rows that count each distinct `value`.
 

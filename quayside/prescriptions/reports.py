@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import is_real_period, month_number, period_of
 from quayside.functions.sql import exprs, money_sum, ratio, rollup_level, with_exprs
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import middle_values, top_per_key
+from quayside.operators.ordering import middle_values, top_per_key, with_side_of_middle
 from quayside.plans.scratch import checkpoint, materialize
 from quayside.prescriptions import substances
 from quayside.prescriptions.addresses import ADDRESS_KEY
@@ -116,10 +116,15 @@ def price_outliers(rows: DataFrame, min_rows: int = 5, factor: int = 2) -> DataF
         subset=["practice", "bnf_code"]
     )
     # Prices stay fractions of whole numbers throughout, so that they are compared exactly.
-    priced = with_exprs(priced, cents="CAST(act_cost * 100 AS BIGINT)")
-    price = f"struct({_fraction_order('cents', 'quantity')}, cents, quantity)"
-    prices = priced.groupBy(*product, "cents", "quantity").count()
-    prices = prices.selectExpr(*product, f"{price} AS price", "count")
+    priced = with_exprs(priced, cents="bigint(rint(double(act_cost) * 100))")
+    price = f"struct(side, {_fraction_order('cents', 'quantity')}, cents, quantity)"
+    near_middle = exprs("IF(side = 0, cents, 0) AS cents", "IF(side = 0, quantity, 1) AS quantity")
+    prices = (
+        with_side_of_middle(priced, product, "cents / quantity")
+        .groupBy(*product, "side", *near_middle)
+        .count()
+        .selectExpr(*product, f"{price} AS price", "count")
+    )
     usual = (
         middle_values(prices, product, "price", "count")
         .where(f"value_count >= {min_rows}")

@@ -128,7 +128,7 @@ def find_rejects(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     def plain_field(name: str | None) -> str:
         if name is None:
             return f"[^{quote}{separator}]*+"
-        return f"(?:{csv.types[name].plain}){'' if name in csv.required else '?+'}"
+        return (r"(?=\w)" if name in csv.required else "") + csv.types[name].plain
 
     def is_plain(layout: Layout) -> str:
         surplus = f"(?:{separator}[^{quote}]*+)?" if layout.allow_surplus else ""

@@ -17,16 +17,18 @@ def pytest_addoption(parser):
         action="append",
         help="raw tables for the job tests: 'awkward', 'empty' or a folder under TEST_DATA_DIR",
     )
+    parser.addoption("--conf", action="append", help="a further Spark setting, as name=value")
 
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables", None) or ["awkward", "sf0.01"]
-        metafunc.parametrize("tables", names, indirect=True, scope="function")
+        sample = ["sf0.01"] if metafunc.definition.get_closest_marker("also_on_sample") else []
+        names = metafunc.config.getoption("tables", None) or ["awkward", *sample]
+        metafunc.parametrize("tables", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(pytestconfig):
     # A zone with daylight saving shows up any wall-clock time that is treated as an instant.
     session = build_session(
         "quayside-tests",
@@ -36,6 +38,7 @@ def spark():
             "spark.sql.session.timeZone": "America/Denver",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            **dict(setting.split("=", 1) for setting in pytestconfig.getoption("conf", None) or []),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -37,12 +37,14 @@ def test_manifest_lists_each_file_once(tables):
     assert_one_to_one(files, "file_id", "file_name")
 
 
+@pytest.mark.also_on_sample
 def test_trip_load_stores_every_fitting_line(tables):
     trips = tables.check(queries.cab_trips_load, expected.LOADED_TRIPS, ["trip_id", "src_file_id"])
     assert_one_to_one(trips, "trip_id", "line_id")
     assert_one_to_one(trips, "src_file_id", "file_name")
 
 
+@pytest.mark.also_on_sample
 def test_flow_ranks_solve_the_walk(tables):
     flows = Counter((src, dst) for src, dst, _ in tables.sql(expected.ZONE_PAIR_TRIPS))
     out, into = (Counter(pair[end] for pair in flows.elements()) for end in (0, 1))
@@ -53,6 +55,7 @@ def test_flow_ranks_solve_the_walk(tables):
     )
 
 
+@pytest.mark.also_on_sample
 def test_travel_times_are_the_shortest_chains(tables):
     durations = defaultdict(list)
     for src, dst, seconds in tables.sql(expected.ZONE_PAIR_TRIPS):
@@ -62,6 +65,7 @@ def test_travel_times_are_the_shortest_chains(tables):
     assert_same_rows(tables.run(queries.zone_travel_times), brute_force.shortest_paths(legs))
 
 
+@pytest.mark.also_on_sample
 def test_fare_quantiles_are_within_half_a_percent_in_rank(tables):
     groups = tables.sql(
         """SELECT vendor_type, hour(pickup_datetime), list(fare_amount) FROM cab_trips_staged
@@ -76,6 +80,7 @@ def test_fare_quantiles_are_within_half_a_percent_in_rank(tables):
             assert np.mean([fare <= estimate for fare in fares]) >= q - 0.005
 
 
+@pytest.mark.also_on_sample
 def test_fare_model_holds_up_on_later_files(tables):
     trips = tables.sql(
         """SELECT stage_id, file_month >= '2019-08-01', fare_amount::DOUBLE,

@@ -39,6 +39,7 @@ def test_addresses_are_kept_per_month(tables):
     assert_one_to_one(rows, key, "row_period", "practice")
 
 
+@pytest.mark.also_on_sample
 def test_facts_are_linked_to_both_dimensions(tables):
     keys = ["sk_chem_sub", "sk_practice_address"]
     rows = tables.check(queries.prescriptions_load, expected.LOADED_FACTS, keys)
@@ -46,6 +47,7 @@ def test_facts_are_linked_to_both_dimensions(tables):
     assert_one_to_one(rows, "sk_practice_address", "row_period", "practice")
 
 
+@pytest.mark.also_on_sample
 def test_links_equal_those_of_an_html_parser(tables):
     links = [
         (page_id, link_no, href)
@@ -55,6 +57,7 @@ def test_links_equal_those_of_an_html_parser(tables):
     assert_same_rows(tables.run(queries.download_links_extract), links)
 
 
+@pytest.mark.also_on_sample
 def test_manifest_has_each_live_file_once(tables):
     kinds = {"CHEM SUBS": "substances", "ADDR BNFT": "addresses", "PDPI BNFT": "prescriptions"}
     pages = tables.sql("SELECT page_id, fetched_at, html FROM portal_pages")
@@ -69,6 +72,7 @@ def test_manifest_has_each_live_file_once(tables):
     assert manifest == sorted(manifest, key=lambda file: file.file_period)
 
 
+@pytest.mark.also_on_sample
 def test_frequent_products_are_found_and_closely_counted(tables):
     exact = tables.sql(
         f"""SELECT file_period, bnf_code, count(*), sum(count(*)) OVER (PARTITION BY file_period)
@@ -85,6 +89,7 @@ def test_frequent_products_are_found_and_closely_counted(tables):
     assert not found
 
 
+@pytest.mark.also_on_sample
 def test_key_profile_is_exact_in_nulls_and_close_in_distinct_values(tables):
     exact = tables.sql(
         f"""SELECT file_period, name, count(*), count(*) - count(value), count(DISTINCT value)

@@ -25,6 +25,7 @@ def test_job_equals_its_sql(tables, job):
     tables.check(job, SQL[job])
 
 
+@pytest.mark.also_on_sample
 def test_star_load_stores_each_trip_once(tables):
     keys = {"taxi_sid": "taxi_id", "company_sid": "company", "payment_type_sid": "payment_type"}
     trips = tables.check(queries.ride_star_load, expected.STORED_TRIPS, list(keys))
@@ -53,6 +54,7 @@ def test_fleets_are_the_connected_taxis_and_companies(tables):
     )
 
 
+@pytest.mark.also_on_sample
 def test_active_taxi_estimates_are_close(tables):
     exact = tables.sql(
         """SELECT export_date, coalesce(pickup_community_area, -1) AS area, count(*),
@@ -65,6 +67,7 @@ def test_active_taxi_estimates_are_close(tables):
         assert all(map(brute_force.is_close_count, estimated[3:], counted[3:]))
 
 
+@pytest.mark.also_on_sample
 def test_tip_model_holds_up_on_later_rides(tables):
     baseline = tables.sql(expected.TIP_BASELINE)
     scored = tables.run(queries.ride_tip_model)

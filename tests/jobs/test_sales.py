@@ -17,6 +17,7 @@ SQL = {
 
 
 @pytest.mark.parametrize("job", SQL)
+@pytest.mark.also_on_sample
 def test_job_equals_its_sql(tables, job):
     tables.check(job, SQL[job])
 

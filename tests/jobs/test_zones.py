@@ -18,6 +18,7 @@ SQL = {
 
 
 @pytest.mark.parametrize("job", SQL)
+@pytest.mark.also_on_sample
 def test_job_equals_its_sql(tables, job):
     tables.check(job, SQL[job])
 
@@ -30,6 +31,7 @@ def test_grid_cells_tile_each_box(tables):
         assert list(map(float, ring)) == corners
 
 
+@pytest.mark.also_on_sample
 def test_grid_pieces_cover_what_integration_finds(tables):
     rings = tables.sql(
         f"""SELECT location_id, shape_no, ring_no, list([x, y] ORDER BY vertex_no)
@@ -49,6 +51,7 @@ def test_grid_pieces_cover_what_integration_finds(tables):
     assert_same_rows(tables.run(queries.zone_grid_build), pieces)
 
 
+@pytest.mark.also_on_sample
 def test_hotspots_are_settled_and_tight(tables):
     points = np.array(
         tables.sql(

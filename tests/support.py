@@ -1,6 +1,7 @@
 """Building inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -125,14 +126,14 @@ class Tables:
             self._duckdb.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
     def run(self, job: Job) -> list[Row]:
-        return job(self._spark, self._folder).collect()
+        return self._result(job).collect()
 
     def sql(self, query: str) -> list[tuple]:
         return self._duckdb.execute(query).fetchall()
 
     def check(self, job: Job, query: str, open_columns: Sequence[str] = ()) -> list[Row]:
         """Compare a job with SQL in all but `open_columns`, and return the job's rows."""
-        result = job(self._spark, self._folder)
+        result = self._result(job)
         cursor = self._duckdb.execute(query)
         types = [(c[0], _SPARK_TYPES.get(str(c[1]), str(c[1]).lower())) for c in cursor.description]
         assert [column for column in result.dtypes if column[0] not in open_columns] == types
@@ -141,3 +142,8 @@ class Tables:
         fixed = [n for n, name in enumerate(result.columns) if name not in open_columns]
         assert_same_rows(([row[n] for n in fixed] for row in rows), cursor.fetchall())
         return rows
+
+    def _result(self, job: Job) -> DataFrame:
+        result = job(self._spark, self._folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        return result

@@ -114,6 +114,17 @@ def test_medians_are_exact(spark, at_scale, chance):
     )
 
 
+def test_both_middle_values_are_near_the_middle(spark, chance):
+    rows = [(skewed_key(chance), chance.uniform(1, 9)) for _ in range(2000)]
+    rows += [("apart", 0.001), ("apart", 1000.0)]
+    sides = ordering.with_side_of_middle(frame(spark, "k string, v double", rows), ["k"], "v")
+    for _, own in groupby(rows_of(sides), key=lambda row: row[0]):
+        by_value = [side for *_, side in own]
+        assert by_value == sorted(by_value)
+        assert median_low(by_value) == median_high(by_value) == 0
+        assert by_value.count(0) < 30
+
+
 def test_sessions_span_days_and_count_overlaps_once(spark, at_scale, chance):
     quarters = []
     for _ in range(500):
