@@ -84,7 +84,7 @@ TRIP_CSV = CsvFormat(_TYPES, [edition.layout for edition in EDITIONS])
 _FILE_NAME = rf"[^/_]++_tripdata_{fields.YEAR}-(?:0[1-9]|1[0-2])\.csv"
 
 # Lines are dealt out in blocks, so that a small file stays in one task and one output file.
-_LINES_PER_BLOCK = 20_000
+_LINES_PER_BLOCK = 10_000
 
 
 def with_type_and_month(files: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def rejected_trip_lines(lines: DataFrame) -> DataFrame:
 
 
 def _routed(lines: DataFrame) -> DataFrame:
-    blocks = spread(lines, "file_name", f"line_no DIV {_LINES_PER_BLOCK}")
+    blocks = spread(lines, "file_name", f"line_id DIV {_LINES_PER_BLOCK}")
     routed = with_layout(with_type_and_month(blocks)).where("layout IS NOT NULL")
     return routed.selectExpr(
         *lines.columns,

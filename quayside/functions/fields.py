@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from quayside.functions.text import matches
 
 NUMBER = r"-?(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)"
+# The look-ahead turns away numbers so long that a double would hold them as infinity.
+FINITE_NUMBER = rf"(?!-?0*+[0-9]{{309}}){NUMBER}"
 YEAR = r"(?!0000)[0-9]{4}"
 _MINUTES_AND_SECONDS = r":[0-5][0-9]:[0-5][0-9]"
 _DAY_OF_EVERY_YEAR = r"(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
@@ -76,8 +78,7 @@ def _read_twelve_hour_time(field: str) -> str:
 
 TEXT = text()
 
-# The look-ahead turns away numbers so long that a double would hold them as infinity.
-DOUBLE = _checked_cast("double", rf"(?!-?0*+[0-9]{{309}}){NUMBER}", rf"-?\d{{1,18}}+{_FRACTION}")
+DOUBLE = _checked_cast("double", FINITE_NUMBER, rf"-?\d{{1,18}}+{_FRACTION}")
 
 # A measurement as mapping tools write it, such as 7.8E-4.
 SCIENTIFIC = _checked_cast("double", rf"{NUMBER}(?:[eE][-+]?[0-9]{{1,2}})?", DOUBLE.plain)

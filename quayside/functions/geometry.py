@@ -4,7 +4,7 @@ A geometry is an array of polygons, a polygon an array of rings with its outline
 an array of (x, y) points whose last point repeats the first.
 """
 
-from quayside.functions.fields import DOUBLE, NUMBER
+from quayside.functions.fields import FINITE_NUMBER
 from quayside.functions.sql import literal
 from quayside.functions.text import matches
 
@@ -16,7 +16,7 @@ def _bracketed(item: str, at_least: int = 1) -> str:
     return rf"\( *+{item}(?: *+, *+{item}){{{at_least - 1},}}+ *+\)"
 
 
-_POLYGON = _bracketed(_bracketed(f"{NUMBER} ++{NUMBER}", at_least=4))
+_POLYGON = _bracketed(_bracketed(f"{FINITE_NUMBER} ++{FINITE_NUMBER}", at_least=4))
 _SHAPE = f"(?:POLYGON *+{_POLYGON}|MULTIPOLYGON *+{_bracketed(_POLYGON)}) *+"
 _BETWEEN_POLYGONS = literal(r"\) *\) *,")
 _BETWEEN_RINGS = literal(r"\) *,")
@@ -29,13 +29,12 @@ def point(x: str, y: str) -> str:
 
 def from_wkt(wkt: str) -> str:
     """The geometry of POLYGON or MULTIPOLYGON text; null unless every ring is closed."""
-    x, y = (DOUBLE.read(f"substring_index(pair, ' ', {side})") for side in (1, -1))
+    x, y = (f"double(substring_index(pair, ' ', {side}))" for side in (1, -1))
     points = f"transform(regexp_extract_all(ring, '[-.0-9]+ +[-.0-9]+', 0), pair -> {point(x, y)})"
     rings = f"transform(split(polygon, {_BETWEEN_RINGS}), ring -> {points})"
     polygons = f"transform(split({wkt}, {_BETWEEN_POLYGONS}), polygon -> {rings})"
-    sound_ring = "ring[0] = element_at(ring, -1) AND forall(ring, p -> p.x + p.y IS NOT NULL)"
-    sound = f"forall(flatten(shape), ring -> {sound_ring})"
-    return f"IF({matches(wkt, _SHAPE)}, get(filter(array({polygons}), shape -> {sound}), 0), NULL)"
+    closed = "forall(flatten(shape), ring -> ring[0] = element_at(ring, -1))"
+    return f"IF({matches(wkt, _SHAPE)}, get(filter(array({polygons}), shape -> {closed}), 0), NULL)"
 
 
 def vertices(geometry: str) -> str:

@@ -10,17 +10,22 @@ from quayside.plans.parallel import estimated_bytes
 BROADCAST_SETTING = "spark.quayside.broadcastBytes"
 _BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Files can compress far better than a hash table, so all but tiny ones have their rows counted.
+_UNCOUNTED_BYTES = 512 * 1024
+_BROADCAST_ROWS = 4_000_000
+
 # Any key outside the most frequent 1000 holds less than a thousandth of the facts.
 _HOT_KEY_CANDIDATES = 1000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the files behind `df` are small enough to send to every executor.
+    """Whether `df` is small enough to send to every executor, both in bytes and in rows.
 
-    The check goes by file sizes, so `materialize` a frame that a join or a generator produced.
+    The bytes are those of its files, so `materialize` a frame that a join or a generator produced.
     """
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return estimated_bytes(df) <= limit
+    size = estimated_bytes(df)
+    return size <= limit and (size <= _UNCOUNTED_BYTES or df.count() <= _BROADCAST_ROWS)
 
 
 def lookup(

@@ -86,23 +86,24 @@ def with_running_weight(df: DataFrame, keys: Sequence[str], order: Order, weight
             *keys,
             "_slice",
             (F.sum("_sum").over(by_key.orderBy("_slice")) - F.col("_sum")).alias("_carried"),
-            F.sum("_sum").over(by_key).alias("weight_total"),
+            F.sum("_sum").over(by_key).alias("_total"),
         )
     )
+
+    # Each summary row travels to its slice in the window's own shuffle, which saves a join.
     through_ties = Window.partitionBy(*keys, "_slice").orderBy(*order)
     ties = through_ties.rangeBetween(Window.currentRow, Window.currentRow)
-    local = sliced.withColumn(
-        "_local", F.sum("_weight").over(through_ties) - F.sum("_weight").over(ties)
-    )
-    same_slice = " AND ".join(f"l.{name} <=> c.{name}" for name in [*keys, "_slice"])
+    whole_slice = through_ties.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = F.sum("_weight").over(through_ties) - F.sum("_weight").over(ties)
+    weights = {
+        "weight_before": F.max("_carried").over(whole_slice) + earlier,
+        "weight_total": F.max("_total").over(whole_slice),
+    }
     return (
-        local.alias("l")
-        .join(carried.alias("c"), F.expr(same_slice))
-        .selectExpr(
-            *(f"l.{name}" for name in df.columns),
-            "_carried + _local AS weight_before",
-            "weight_total",
-        )
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumns(weights)
+        .where("_carried IS NULL")
+        .select(*df.columns, *weights)
     )
 
 

@@ -1,5 +1,6 @@
 """Reject budgets: how many bad rows a file may have and still be loaded."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.sql import exprs, first_label, with_exprs
 
+logger = logging.getLogger(__name__)
+
 
 def count_rejects(rows: DataFrame, file: str, rejected: str) -> DataFrame:
     """`rows_read` and `rows_rejected` for each value of the column `file`."""
@@ -69,6 +72,13 @@ def file_results(outcomes: DataFrame, reject_budget: int, files: Iterable = ())
     ]
 
 
+def warn_of_failures(results: Iterable[FileResult]) -> None:
+    """Tell the application's log about each file that was over its budget."""
+    for result in results:
+        if result.failed:
+            logger.warning("file %s not loaded: %d rejects", result.file, result.rows_rejected)
+
+
 def passed(results: Iterable[FileResult]) -> list:
     """The files that stayed within their budget."""
     return [result.file for result in results if not result.failed]

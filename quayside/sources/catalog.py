@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from quayside.functions.sql import literal
 from quayside.sources.tables import Table
 
+# Dropping a database takes its folder along, so each gets one that holds no table.
+_DATABASE_FOLDERS = "_databases"
+
 
 class Catalog:
     """Shows each namespace as the database `<prefix>_<namespace>`."""
@@ -26,9 +29,8 @@ class Catalog:
 
     def register(self, table: Table, location: str) -> None:
         """Create or renew the entry of a table, and its database if that is missing."""
-        # Dropping a database takes its folder along, so it gets one that holds no table.
         database = self.database(table.namespace)
-        home = literal(f"{self._root}/_databases/{database}")
+        home = literal(f"{self._root}/{_DATABASE_FOLDERS}/{database}")
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
 
         defaults = {name: f" DEFAULT {value}" for name, value in table.defaults.items()}
@@ -49,12 +51,20 @@ class Catalog:
             self._spark.catalog.recoverPartitions(self.name(table))
 
     def drop_table(self, table: Table) -> None:
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        """Remove an entry. A managed table of that name is someone else's, and is refused."""
+        name = self.name(table)
+        if not self._spark.catalog.tableExists(name):
+            return
+        if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not a warehouse table; choose another catalog prefix")
+        self._spark.sql(f"DROP TABLE {name}")
 
     def drop_database_if_empty(self, namespace: str) -> None:
-        """Drop a database, unless someone keeps other tables in it."""
+        """Drop a database, unless someone else made it or keeps other tables in it."""
         database = self.database(namespace)
         if not self._spark.catalog.databaseExists(database):
             return
-        if self._spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").isEmpty():
+        home = self._spark.catalog.getDatabase(database).locationUri
+        tables = self._spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary")
+        if home.endswith(f"/{_DATABASE_FOLDERS}/{database}") and tables.isEmpty():
             self._spark.sql(f"DROP DATABASE {database}")

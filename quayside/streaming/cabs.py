@@ -1,5 +1,6 @@
 """Cab trips as they arrive."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from quayside.cabs.load import loadable_files, store_trips
 from quayside.functions.dates import hour_start
 from quayside.functions.sql import exprs
 from quayside.operators.spatial import ShapeIndex
-from quayside.plans.budget import passed
+from quayside.plans.budget import passed, warn_of_failures
 from quayside.plans.manifest import Manifest
 from quayside.sources.lines import LineSource, LineTable
 from quayside.sources.raw import SCHEMAS
@@ -19,6 +20,8 @@ from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed, new_text_files, newest_files
 from quayside.zones.locate import assign_zones
 
+logger = logging.getLogger(__name__)
+
 DEMAND_INPUTS = [
     "pickup_datetime",
     "pickup_longitude",
@@ -73,6 +76,9 @@ def _load(
 ) -> None:
     manifest = Manifest(warehouse, tables.MANIFEST)
     file_ids = loadable_files(manifest.files().where(F.col("file_name").isin(list(names))))
+    for name in sorted(set(names) - set(file_ids)):
+        logger.warning("file %s not loaded: it is not in the manifest or has no layout", name)
     if file_ids:
         results = store_trips(warehouse, source.read(file_ids), file_ids, zones)
         manifest.mark_loaded(F.col("file_name").isin(passed(results)))
+        warn_of_failures(results)

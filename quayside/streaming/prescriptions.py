@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.sql import exprs
+from quayside.plans.budget import warn_of_failures
 from quayside.prescriptions import discovery, tables
 from quayside.prescriptions.kinds import FileKind
 from quayside.prescriptions.load import STORE
@@ -22,7 +23,7 @@ def load_monthly_rows(warehouse: Warehouse, kind: FileKind, feed: Feed) -> Strea
 
     def apply(batch: DataFrame, _: int) -> None:
         rows, periods = newest_files(batch, "file_period")
-        STORE[kind](warehouse, kind.screen(rows), periods)
+        warn_of_failures(STORE[kind](warehouse, kind.screen(rows), periods))
 
     return feed.start(feed.delivered_rows(warehouse.spark, SCHEMAS[kind.raw_table]), apply)
 
@@ -36,7 +37,7 @@ def load_monthly_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
             for kind, store in STORE.items():
                 if names := names_by_period(source.landed, kind):
                     with source.screened(kind, names) as rows:
-                        store(warehouse, rows, list(names))
+                        warn_of_failures(store(warehouse, rows, list(names)))
 
     return feed.start(feed.file_paths(warehouse.spark), apply)
 

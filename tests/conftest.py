@@ -32,7 +32,7 @@ def spark(pytestconfig):
     # A zone with daylight saving shows up any wall-clock time that is treated as an instant.
     session = build_session(
         "quayside-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Denver",

@@ -1,5 +1,6 @@
 """Row-level expressions. The damaged values and pages are made up for the tests."""
 
+import random
 import re
 from datetime import date, datetime
 from urllib.parse import unquote
@@ -10,6 +11,7 @@ from quayside.cabs import codes
 from quayside.functions import dates, fields, geometry, sketches, text
 from quayside.functions.sql import literal
 from quayside.prescriptions.discovery import download_links
+from tests import brute_force
 from tests.awkward import link
 from tests.support import frame, rows_of
 
@@ -113,6 +115,35 @@ def test_links_are_read_as_a_browser_reads_them(spark):
     assert rows_of(found, "page_id", "href") == wanted
 
 
+def test_links_of_shuffled_markup_equal_those_of_an_html_parser(spark):
+    chance = random.Random(3)
+
+    def attribute(name, *values):
+        quote, value = chance.choice(["'", '"', ""]), chance.choice(values)
+        quote = quote if re.fullmatch(r"[\w./&;]+", value) else '"'
+        equals = chance.choice(["=", " = ", "\n=\t"])
+        return f"{chance.choice([name, name.upper()])}{equals}{quote}{value}{quote}"
+
+    def tag():
+        attributes = [
+            *(attribute("href", f"{chance.random()}.csv", "/a&amp;b/c.CSV", "", "x") for _ in "12"),
+            *(attribute("data-ga-event", "download", "download", "view") for _ in "12"),
+            attribute(chance.choice(["title", "data-href", "hreflang"]), "1 > 0", "href='t.csv'"),
+            "hidden",
+        ]
+        name, end = chance.choice(["a", "a", "A", "abbr"]), chance.choice([">", " >", " />"])
+        return f"<{name} {' '.join(chance.sample(attributes, chance.randrange(7)))}{end}"
+
+    wrappers = ["{}", "{}text</a>", "a < b {}", "<!-- {} -->", "<script>{}</script>", "<br/>{}"]
+    pages = ["".join(chance.choice(wrappers).format(tag()) for _ in range(12)) for _ in range(300)]
+    found = download_links(frame(spark, "page_id int, html string", enumerate(pages)))
+    assert rows_of(found) == [
+        (page_id, *numbered)
+        for page_id, page in enumerate(pages)
+        for numbered in enumerate(brute_force.download_links(page), 1)
+    ]
+
+
 def test_a_distinct_estimate_depends_only_on_the_set(spark):
     estimate = sketches.estimate(sketches.distinct_sketch("id"))
     once = spark.range(200_000, numPartitions=1)

@@ -8,11 +8,14 @@ from statistics import median_high, median_low
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quayside import Table
 from quayside.operators import constraints, graphs, joins, merge, ordering, sequences
 from quayside.operators.clustering import k_means
+from quayside.operators.dimensions import insert_with_keys
 from quayside.operators.regression import fit_segmented_line
 from tests import brute_force
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -46,6 +49,7 @@ def test_only_a_small_dimension_is_broadcast(spark):
     facts = spark.range(10**6)
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(facts, spark.range(10), ["id"]))
     assert not joins.fits_broadcast(spark.range(10**9))
+    assert not joins.fits_broadcast(facts.selectExpr("explode(sequence(1, 5))"))
 
 
 def test_the_longest_prefix_wins(spark, at_scale):
@@ -89,6 +93,19 @@ def test_numbers_continue_across_slices(spark, at_scale):
     assert rows_of(numbered.rows, "n", "id") == [(n, row.id) for n, row in enumerate(in_order, 101)]
 
 
+def test_retried_tasks_change_no_key_and_double_no_row(spark, warehouse, at_scale):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    table = Table("crm", "members", {"id": "bigint", "key": "bigint"}, defaults={"key": "id + 1"})
+    flaky = spark.range(300, numPartitions=2).mapInArrow(fail_once, "id bigint")
+    warehouse.append(table, flaky.where("id < 100"))
+    assert insert_with_keys(warehouse, table, flaky, ["id"], "key") == 200
+    assert rows_of(warehouse.read(table)) == [(n, n + 1) for n in range(300)]
+
+
 def test_running_weights_rank_ties_alike(spark, at_scale, chance):
     rows = [(chance.choice([None, skewed_key(chance)]), chance.randrange(60)) for _ in range(600)]
     ranked = ordering.with_running_weight(frame(spark, "k string, v int", rows), ["k"], ["v"], "1")

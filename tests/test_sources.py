@@ -126,3 +126,11 @@ def test_the_catalog_follows_every_change(spark, tmp_path):
     warehouse.drop(MONTHS)
     assert not spark.catalog.databaseExists("shop_crm")
     assert rows_of(warehouse.read(PEOPLE)) == []
+
+
+def test_the_catalog_leaves_other_peoples_tables_alone(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE theirs_crm LOCATION '{tmp_path}/theirs'")
+    spark.range(3).write.saveAsTable("theirs_crm.people")
+    with pytest.raises(ValueError, match="another catalog prefix"):
+        Warehouse(spark, str(tmp_path / "ours"), catalog_prefix="theirs").create(PEOPLE)
+    assert spark.table("theirs_crm.people").count() == 3
