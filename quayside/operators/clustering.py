@@ -1,13 +1,17 @@
 """K-means for points in the plane.
 
-One scan counts the points into a fixed grid, which is small enough to try several starts on.
-The best start is then settled on all points, which seldom takes more than two further scans.
+One scan counts the points into a fixed grid, on which MLlib's many steps cost next to nothing.
+Its centres are then settled on all points, which takes only a few further scans.
 """
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs
+from quayside.plans.scratch import checkpoint
 from quayside.sources.tables import literal_frame
 
 CLUSTER_COLUMNS = {
@@ -19,7 +23,6 @@ CLUSTER_COLUMNS = {
 }
 
 _GRID_CELLS_PER_SIDE = 128
-_STARTS = 4
 _GRID_STEPS = 60
 
 Point = tuple[float, float]
@@ -31,7 +34,7 @@ def k_means(points: DataFrame, k: int, tolerance: float, seed: int = 0) -> DataF
     Clusters are numbered from 1 by x, then y. A point belongs to the nearest centre, the lower
     number on a tie. No cluster is empty, and each centre is within `tolerance` of its points' mean.
     """
-    centres = _starting_centres(points, k, np.random.default_rng(seed))
+    centres = _starting_centres(points, k, seed)
     clusters: list[Row] = []
     while centres:
         clusters = _assign(points, centres)
@@ -70,34 +73,20 @@ def _assign(points: DataFrame, centres: list[Point]) -> list[Row]:
     return sorted(summaries.collect())
 
 
-def _starting_centres(points: DataFrame, k: int, random: np.random.Generator) -> list[Point]:
+def _starting_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     box = points.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y))")
     min_x, min_y, side = box.first()
     if side is None:
         return []
     size = side / _GRID_CELLS_PER_SIDE or 1.0
     cell = exprs(f"floor((x - {min_x!r}D) / {size!r}D)", f"floor((y - {min_y!r}D) / {size!r}D)")
-    summary = points.groupBy(*cell).agg(*exprs("avg(x)", "avg(y)", "count(*)"))
-    _, _, x, y, weights = np.array(sorted(summary.collect())).T
-
-    starts = [_cluster_cells(x + 1j * y, weights, min(k, len(x)), random) for _ in range(_STARTS)]
-    _, centres = min(starts, key=lambda start: start[0])
-    return sorted({(centre.real, centre.imag) for centre in centres.tolist()})
-
-
-def _cluster_cells(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The error and centres of one k-means++ run on weighted points, held as complex numbers."""
-    centres, odds = np.empty(0, complex), weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.append(centres, random.choice(cells, p=odds / odds.sum()))
-        odds = weights * np.abs(cells[:, None] - centres).min(axis=1) ** 2
-
-    for _ in range(_GRID_STEPS):
-        nearest = np.abs(cells[:, None] - centres).argmin(axis=1)
-        mass, x, y = (np.bincount(nearest, weights * v) for v in (1, cells.real, cells.imag))
-        previous, centres = centres, (x + 1j * y)[mass > 0] / mass[mass > 0]
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ np.abs(cells[:, None] - centres).min(axis=1) ** 2), centres
+    cells = points.groupBy(*cell).agg(
+        array_to_vector(F.expr("array(avg(x), avg(y))")).alias("features"),
+        F.expr("count(*) AS points"),
+    )
+    # Unlike the default solver, the row solver copes with fewer occupied cells than clusters.
+    clustering = KMeans(
+        k=k, weightCol="points", solver="row", maxIter=_GRID_STEPS, tol=size / 100, seed=seed
+    )
+    centres = clustering.fit(checkpoint(cells.select("features", "points"))).clusterCenters()
+    return sorted({tuple(centre.tolist()) for centre in centres})

@@ -1,8 +1,12 @@
 """The command line, end to end."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from quayside.cli import main
+from quayside.jobs import JOBS
 from tests import awkward
 from tests.landed import monthly_files
 from tests.support import write_files
@@ -27,6 +31,11 @@ def test_jobs_are_listed_and_run(spark, built_tables, tmp_path, capsys):
     assert spark.read.parquet(output).count() == 10
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(JOBS)
+
+
 def test_a_generated_database_is_reported_on_and_queried(run, tmp_path):
     write_files(tmp_path, {"good.csv": awkward.COUNTRIES, "bad.csv": ["cut"]})
     run("generate-sales", "small")
