@@ -195,6 +195,18 @@ SELECT stage_id, found[1] AS column_name, found[2] AS violation
 FROM (SELECT stage_id, unnest({_MISFITS}) AS found FROM cab_trips_staged)
 """
 
+CAB_REJECT_CAUSES = f"""
+WITH {_LINES}
+SELECT
+    file_name, coalesce(reason, 'domain') AS reason,
+    CASE WHEN reason = 'value' THEN names[unreadable] WHEN reason IS NULL THEN misfits[1][1] END
+        AS column_name,
+    count(*) AS lines, min(line_no) AS first_line_no
+FROM (SELECT *, {_MISFITS} AS misfits FROM lines)
+WHERE reason IS NOT NULL OR len(misfits) > 0
+GROUP BY 1, 2, 3
+"""
+
 
 def _backfilled(trips: str, usable_zone: str = "true") -> str:
     """Defines `filled`: `trips` with both zone ids set or both null."""

@@ -119,7 +119,7 @@ def route_files(lines: DataFrame) -> DataFrame:
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """`parse_lines` for all files that have a layout, with the cab type as `vendor_type`."""
-    return parse_lines(_routed(lines), TRIP_CSV).drop("layout_index")
+    return parse_lines(_routed(lines), TRIP_CSV)
 
 
 def rejected_trip_lines(lines: DataFrame) -> DataFrame:

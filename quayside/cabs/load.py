@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cabs import codes, tables
-from quayside.cabs.layouts import parse_trip_lines, with_layout
+from quayside.cabs.layouts import TRIP_CSV, parse_trip_lines, with_layout
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
 from quayside.cabs.setup import set_up
 from quayside.cabs.staging import REJECT_BUDGET, store_files
-from quayside.functions.sql import with_exprs
+from quayside.functions.sql import exprs, literal, with_exprs
 from quayside.operators.constraints import first_broken_column
 from quayside.operators.joins import lookup
 from quayside.operators.spatial import ShapeIndex
 from quayside.plans.budget import FileResult, passed
 from quayside.plans.manifest import Manifest
 from quayside.plans.runlog import RunLog
+from quayside.sources.csv import Layout
 from quayside.sources.lines import LandingFolder, LineSource
 from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
@@ -101,9 +102,32 @@ def store_trips(
         rows = _production_rows(lookup(trips, ids, ["file_name"], "inner"), zones)
         warehouse.replace_partitions(tables.TRIPS, rows, [file_ids[name] for name in names])
 
+    return store_files(warehouse, _checked_lines(lines), file_ids, publish, reject_budget)
+
+
+def reject_causes(lines: DataFrame) -> DataFrame:
+    """How many lines of each file a load would reject, by reason and column, and the first one."""
+
+    def field_name(layout: Layout) -> str:
+        names = ", ".join(literal(name or "") for name in layout.fields)
+        return f"try_element_at(array({names}), field_no)"
+
+    misfit_column = "nullif(split_part(reason, ':', 2), '')"
+    causes = exprs(
+        "split_part(reason, ':', 1) AS reason",
+        f"coalesce({TRIP_CSV.by_layout(field_name)}, {misfit_column}) AS column_name",
+    )
+    return (
+        _checked_lines(lines)
+        .where("reason IS NOT NULL")
+        .groupBy("file_name", *causes)
+        .agg(*exprs("count(*) AS lines", "min(line_no) AS first_line_no"))
+    )
+
+
+def _checked_lines(lines: DataFrame) -> DataFrame:
     misfit = f"'domain:' || {first_broken_column(codes.DOMAIN_RULES)}"
-    parsed = with_exprs(parse_trip_lines(lines), reason=f"coalesce(reason, {misfit})")
-    return store_files(warehouse, parsed, file_ids, publish, reject_budget)
+    return with_exprs(parse_trip_lines(lines), reason=f"coalesce(reason, {misfit})")
 
 
 def _production_rows(trips: DataFrame, zones: ShapeIndex) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cabs import codes, fares, flows, layouts, reports, setup, staging, tables, upkeep
-from quayside.cabs.load import load_pending
+from quayside.cabs.load import load_pending, reject_causes
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
 from quayside.cabs.raw import prepare_trip_load
 from quayside.functions.sql import exprs, money_sum
@@ -50,6 +50,11 @@ def cab_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.REJECTED_LINES)
 
 
+def cab_reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each file's unusable lines by reason and column, to tell its publisher what to mend."""
+    return reject_causes(_lines(spark, data_dir))
+
+
 def cab_reject_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each file passes, warns or fails under no, a small and the usual budget."""
     return staging.judge_files(_lines(spark, data_dir), [0, 10, staging.REJECT_BUDGET])

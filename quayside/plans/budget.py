@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +50,11 @@ class FileResult:
         unused = self.rows_rejected + sum(self.left_out.values())
         return 0 if self.failed else self.rows_read - unused
 
+    def reduced_to(self, rows_stored: int, reason: str) -> "FileResult":
+        """This result, with the imported rows beyond those stored counted as left out."""
+        lost = self.rows_imported - rows_stored
+        return replace(self, left_out={**self.left_out, reason: lost}) if lost else self
+
 
 def file_results(outcomes: DataFrame, reject_budget: int, files: Iterable = ()) -> list[FileResult]:
     """The results in file order, from rows of a file, an outcome and its number of rows.

@@ -12,6 +12,9 @@ from quayside.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lets the next step split a scratch file evenly, however well its rows compress.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "250000"}
+
 
 class NewFolder(Folder):
     """A folder that this run makes itself. Only these can be removed."""
@@ -73,5 +76,5 @@ def staged(df: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame
 
 def _written_to(folder: Folder, df: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{folder.path}/rows"
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.options(**SMALL_ROW_GROUPS).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -119,8 +119,9 @@ WITH files AS MATERIALIZED (
     FROM ({RX_IMPORT_STATUS})
 ),
 left_out AS MATERIALIZED (
-    SELECT 3 AS phase, * FROM ({RX_LOAD_RECONCILIATION})
+    SELECT 3 AS phase, file_period, sum(row_count) AS row_count FROM ({RX_LOAD_RECONCILIATION})
     WHERE outcome IN ('missing_key', 'other_period', 'no_address')
+    GROUP BY file_period
 ),
 imported AS (
     SELECT phase, file_period, rows_imported - coalesce(sum(row_count), 0) AS n
@@ -134,7 +135,10 @@ entries (phase, file_period, step, log_level, log_message, n) AS (
     SELECT phase, file_period, 2, 'WARN', 'rows rejected', rows_rejected
     FROM files WHERE status = 'WARN'
     UNION ALL
-    SELECT phase, file_period, 3, 'WARN', 'rows left out: ' || outcome, row_count FROM left_out
+    SELECT
+        phase, file_period, 3, 'WARN', 'rows left out: missing key, other period or no address',
+        row_count
+    FROM left_out
     UNION ALL
     SELECT
         phase, file_period, 1, 'ERROR',

@@ -1,5 +1,6 @@
 """Linking prescription rows to both dimensions and storing them month by month."""
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from quayside.functions.dates import period_start
 from quayside.functions.sql import exprs, first_label, money_sum, with_exprs
 from quayside.operators.constraints import enforce_links
 from quayside.operators.joins import lookup
-from quayside.plans.budget import FileResult, file_results, passed
+from quayside.plans.budget import FileResult, passed
 from quayside.plans.parallel import together
 from quayside.prescriptions import tables
 from quayside.prescriptions.addresses import ADDRESS_KEY
@@ -23,6 +24,7 @@ _LEFT_OUT = {
     "missing_key": "sha IS NULL OR pct IS NULL OR practice IS NULL OR bnf_code IS NULL",
     "other_period": "NOT row_period <=> file_period",
 }
+_LEFT_OUT_IN_SHORT = "missing key, other period or no address"
 
 
 def loadable(screened: DataFrame) -> DataFrame:
@@ -59,19 +61,25 @@ def store_facts(
     """Keep the rejects of whole prescription files, and replace the months of those within budget.
 
     Rows are linked to the stored dimensions, and both keys are checked before anything is replaced.
+    The files are read in full twice, for their rejects and for their facts. The rows left out are
+    the remainder; `reconcile` tells why each of them is.
     """
-    addresses = warehouse.read(tables.ADDRESSES, periods)
-    addresses = addresses.select(*ADDRESS_KEY, "sk_practice_address")
-    outcomes = reconcile(screened, addresses).drop("cost_total")
     rejects = tables.REJECTED_ROWS[PRESCRIPTIONS]
-    results, facts, _ = together(
+    read, facts, _ = together(
         warehouse.spark,
-        lambda: file_results(outcomes, PRESCRIPTIONS.reject_budget, periods),
-        lambda: _linked(loadable(screened), addresses, stored_substances(warehouse)),
+        lambda: _rows_per(screened, "file_period"),
+        lambda: _linked(warehouse, loadable(screened), periods),
         lambda: warehouse.replace_partitions(rejects, screened.where(REJECTED), periods),
     )
+    rejected = _rows_per(warehouse.read(rejects, periods), "file_period")
+    results = [
+        FileResult(period, PRESCRIPTIONS.reject_budget, read[period], rejected[period])
+        for period in sorted(periods)
+    ]
     warehouse.replace_partitions(tables.FACTS, facts, passed(results))
-    return results
+
+    stored = _rows_per(warehouse.read(tables.FACTS, passed(results)), "row_period")
+    return [result.reduced_to(stored[result.file], _LEFT_OUT_IN_SHORT) for result in results]
 
 
 def read_facts(warehouse: Warehouse) -> DataFrame:
@@ -88,8 +96,14 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return linked.selectExpr(*own, *substances.columns, *addresses.columns)
 
 
-def _linked(rows: DataFrame, addresses: DataFrame, substances: DataFrame) -> DataFrame:
-    located = lookup(rows, addresses, ADDRESS_KEY, "inner")
-    facts = with_substance(located, substances.select("chem_sub", "sk_chem_sub"))
+def _linked(warehouse: Warehouse, rows: DataFrame, periods: Collection[int]) -> DataFrame:
+    addresses = warehouse.read(tables.ADDRESSES, periods)
+    address_keys = addresses.select(*ADDRESS_KEY, "sk_practice_address")
+    substance_keys = stored_substances(warehouse).select("chem_sub", "sk_chem_sub")
+    facts = with_substance(lookup(rows, address_keys, ADDRESS_KEY, "inner"), substance_keys)
     checked = enforce_links(facts, ["sk_chem_sub", "sk_practice_address"])
     return with_exprs(checked, period_start=period_start("row_period"))
+
+
+def _rows_per(rows: DataFrame, period: str) -> Counter:
+    return Counter(dict(rows.groupBy(period).count().collect()))

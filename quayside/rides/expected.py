@@ -106,6 +106,21 @@ SELECT
 FROM exports e
 """
 
+RIDE_REJECT_CAUSES = f"""
+WITH {STORED}
+SELECT
+    export_date,
+    CASE WHEN trip_id IS NULL OR strlen(trip_id) NOT BETWEEN 1 AND least(length(trip_id), 40)
+            THEN 'invalid:trip_id'
+        WHEN bad_fields IS NOT NULL THEN 'unreadable:' || bad_fields
+        WHEN pickup_community_area NOT IN (SELECT id FROM areas)
+            THEN 'unlisted:pickup_community_area'
+        ELSE 'unlisted:dropoff_community_area' END AS reason,
+    count(*) AS row_count, {money("sum(trip_total)")} AS amount_total
+FROM typed ANTI JOIN accepted USING (row_id)
+GROUP BY 1, 2
+"""
+
 RIDE_DIMENSION_KEYS = """
 SELECT
     dimension_name, member_value,

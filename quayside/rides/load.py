@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import first_label, with_exprs
+from quayside.functions.sql import exprs, first_label, money_sum, with_exprs
 from quayside.functions.text import matches
 from quayside.operators import constraints
 from quayside.operators.dimensions import insert_missing
@@ -81,13 +81,14 @@ def load_landing_folder(warehouse: Warehouse, landing: str) -> MergeReport:
 
 def merge_rides(warehouse: Warehouse, rides: DataFrame) -> MergeReport:
     """Insert the new members and trips of staged rides, and keep the rejected rows."""
-    with staged(_judged(warehouse, rides)) as rows:
+    with staged(_judged(rides, warehouse.read(tables.COMMUNITY_AREAS))) as rows:
         return _merge(warehouse, rows, _prepare(warehouse, rows))
 
 
 def merge_each_export(warehouse: Warehouse, rides: DataFrame) -> dict[date, MergeReport]:
     """Merge one export after another, oldest first. The rows are typed and judged only once."""
-    with staged(_judged(warehouse, rides), partition_by="export_date") as rows:
+    judged = _judged(rides, warehouse.read(tables.COMMUNITY_AREAS))
+    with staged(judged, partition_by="export_date") as rows:
         reports = {}
         for export in _prepare(warehouse, rows):
             own_rows = rows.where(F.col("export_date") == export.export_date)
@@ -107,14 +108,21 @@ def read_trips(
     return trips.selectExpr(*columns)
 
 
-def _judged(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
+def reject_causes(rides: DataFrame, areas: DataFrame) -> DataFrame:
+    """How many rows of each export a merge would reject, by reason, and the takings in them."""
+    rejected = _judged(rides, areas).where(_REJECTED)
+    return rejected.groupBy("export_date", "reason").agg(
+        *exprs("count(*) AS row_count", f"{money_sum('trip_total')} AS amount_total")
+    )
+
+
+def _judged(rides: DataFrame, areas: DataFrame) -> DataFrame:
     """Typed rides with defaults filled in. Rejects get a `reason` and their row as `row_json`."""
     typed = with_exprs(
         formats.type_fields(rides.selectExpr("*", "struct(*) AS _staged")),
         **{name: f"coalesce({name}, {MASKED_ID})" for name in formats.TRACTS + formats.AREAS},
         **{dimension.column: dimension.value for dimension in KEYED_DIMENSIONS},
     )
-    areas = warehouse.read(tables.COMMUNITY_AREAS)
     for area in formats.AREAS:
         listed = areas.selectExpr(f"community_area_id AS {area}", f"true AS _listed_{area}")
         typed = lookup(typed, listed, [area])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql import with_exprs
 from quayside.plans.parallel import together
+from quayside.plans.scratch import materialize
 from quayside.rides import activity, dimensions, formats, load, reports, tables, taxis, tips
 from quayside.rides.raw import place_files
 from quayside.sources.raw import read_lookup_file, read_raw
@@ -19,6 +20,12 @@ def ride_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.type_fields(_rides(spark, data_dir).select("row_id", *formats.TYPED))
 
 
+def ride_reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each export's rows would be kept out of the star schema, and the takings lost."""
+    areas = dimensions.community_areas(read_lookup_file(spark, data_dir, formats.AREA_FILE))
+    return load.reject_causes(_rides(spark, data_dir), materialize(areas))
+
+
 def ride_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all exports into five dimensions and a fact table with one row per trip."""
     warehouse = Warehouse.temporary(spark)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.plans.scratch import scratch_folder
+from quayside.plans.scratch import SMALL_ROW_GROUPS, scratch_folder
 from quayside.streaming.feed import Feed
 
 DELIVERIES = 3
@@ -29,7 +29,8 @@ def replay(rows: DataFrame, delivery: str, start: Callable[[Feed], StreamingQuer
     outbox, landing = folder.child("outbox"), folder.child("landing")
     feed = Feed(landing.path, folder.child("checkpoint").path)
     try:
-        rows.selectExpr("*", f"{delivery} AS part").write.parquet(outbox.path, partitionBy="part")
+        writer = rows.selectExpr("*", f"{delivery} AS part").write.options(**SMALL_ROW_GROUPS)
+        writer.parquet(outbox.path, partitionBy="part")
         for name in outbox.names():
             outbox.move(name, landing)
             start(feed).awaitTermination()

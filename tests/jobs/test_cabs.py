@@ -11,6 +11,7 @@ SQL = {
     queries.cab_warehouse_setup: expected.CAB_WAREHOUSE_SETUP,
     queries.cab_file_routing: expected.CAB_FILE_ROUTING,
     queries.cab_line_rejects: expected.CAB_LINE_REJECTS,
+    queries.cab_reject_causes: expected.CAB_REJECT_CAUSES,
     queries.cab_reject_budget: expected.CAB_REJECT_BUDGET,
     queries.cab_layout_harmonize: expected.CAB_LAYOUT_HARMONIZE,
     queries.cab_load_audit: expected.CAB_LOAD_AUDIT,

@@ -8,6 +8,7 @@ from tests.support import assert_one_to_one, assert_same_rows, in_order
 
 SQL = {
     queries.ride_field_parse: expected.RIDE_FIELD_PARSE,
+    queries.ride_reject_causes: expected.RIDE_REJECT_CAUSES,
     queries.ride_star_delta_load: expected.RIDE_STAR_DELTA_LOAD,
     queries.ride_dimension_keys: expected.RIDE_DIMENSION_KEYS,
     queries.ride_tract_dimension: expected.RIDE_TRACT_DIMENSION,
