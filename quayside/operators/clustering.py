@@ -34,7 +34,7 @@ def k_means(points: DataFrame, k: int, tolerance: float, seed: int = 0) -> DataF
     Clusters are numbered from 1 by x, then y. A point belongs to the nearest centre, the lower
     number on a tie. No cluster is empty, and each centre is within `tolerance` of its points' mean.
     """
-    centres = _starting_centres(points, k, seed)
+    centres = _starting_centres(points, k, tolerance / 4, seed)
     clusters: list[Row] = []
     while centres:
         clusters = _assign(points, centres)
@@ -73,7 +73,7 @@ def _assign(points: DataFrame, centres: list[Point]) -> list[Row]:
     return sorted(summaries.collect())
 
 
-def _starting_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
+def _starting_centres(points: DataFrame, k: int, tolerance: float, seed: int) -> list[Point]:
     box = points.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y))")
     min_x, min_y, side = box.first()
     if side is None:
@@ -86,7 +86,7 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     )
     # Unlike the default solver, the row solver copes with fewer occupied cells than clusters.
     clustering = KMeans(
-        k=k, weightCol="points", solver="row", maxIter=_GRID_STEPS, tol=size / 100, seed=seed
+        k=k, weightCol="points", solver="row", maxIter=_GRID_STEPS, tol=tolerance, seed=seed
     )
     centres = clustering.fit(checkpoint(cells.select("features", "points"))).clusterCenters()
     return sorted({tuple(centre.tolist()) for centre in centres})

@@ -11,7 +11,7 @@ BROADCAST_SETTING = "spark.quayside.broadcastBytes"
 _BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Files can compress far better than a hash table, so all but tiny ones have their rows counted.
-_UNCOUNTED_BYTES = 512 * 1024
+_UNCOUNTED_BYTES = 1024 * 1024
 _BROADCAST_ROWS = 4_000_000
 
 # Any key outside the most frequent 1000 holds less than a thousandth of the facts.

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from quayside.functions import geometry
 from quayside.functions.sql import exprs, with_exprs
 from quayside.operators.joins import lookup
-from quayside.plans.parallel import cores
 from quayside.plans.scratch import checkpoint, materialize
 
 _MIN_TILES = 1024
@@ -36,7 +35,10 @@ _CROSSED = f"((e.y1 > _y) <> (e.y2 > _y) AND ({_SIDE} > 0) = (e.y2 > e.y1))"
 # 1 inside the ring, 0 outside it and null on it.
 _RING_PARITY = f"""aggregate(ring.edges, ring.crossings, (n, e) ->
     IF({_ON_EDGE}, NULL, n + int({_CROSSED} <> (e.leaves AND e.y2 > _y)))) % 2"""
-_CONTAINS = f"forall(polygon.rings, ring -> {_RING_PARITY} <=> IF(ring.is_hole, 0, 1))"
+_OUTLINES_AROUND = f"filter(_rings, ring -> ring.ring_no = 0 AND {_RING_PARITY} = 1)"
+_IN_OR_ON_A_HOLE = f"""exists(_rings, ring ->
+    ring.ring_no > 0 AND ring.polygon_key = outline.polygon_key AND NOT {_RING_PARITY} <=> 0)"""
+_CONTAINING_IDS = f"filter({_OUTLINES_AROUND}, outline -> NOT {_IN_OR_ON_A_HOLE}).id"
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ class ShapeIndex:
         )
         rings = checkpoint(with_exprs(rings, **geometry.bounds("ring")))
         self._tiling = _Tiling.fit(rings, tiles)
-        self._tiles = materialize(_polygons_by_tile(_edges_by_tile(rings, self._tiling)))
+        self._tiles = materialize(_rings_by_tile(_edges_by_tile(rings, self._tiling)))
 
     def with_ids(self, points: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the array of distinct ids whose shapes contain (x, y); null or empty if none do.
@@ -117,10 +119,9 @@ class ShapeIndex:
     def _with_matches(self, points: DataFrame, x: str, y: str, name: str, pick: str) -> DataFrame:
         keyed = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
         keyed = keyed.selectExpr("*", f"{self._tiling.key_at('_x', '_y')} AS _tile")
-        ids = f"filter(_polygons, polygon -> {_CONTAINS}).id"
         # The one-row generator keeps later filters from repeating the test.
         return lookup(keyed, self._tiles, ["_tile"]).selectExpr(
-            *points.columns, f"explode(array({pick}({ids}))) AS {name}"
+            *points.columns, f"explode(array({pick}({_CONTAINING_IDS}))) AS {name}"
         )
 
 
@@ -155,19 +156,13 @@ def _edges_by_tile(rings: DataFrame, tiling: _Tiling) -> DataFrame:
     )
 
 
-def _polygons_by_tile(edges: DataFrame) -> DataFrame:
-    """One row per tile, with the polygons that can contain a point of it."""
+def _rings_by_tile(edges: DataFrame) -> DataFrame:
+    """One row per tile, with the rings that a point of it can be in or on."""
     return (
-        edges.repartition(cores(edges), "_tile")
+        edges.repartition("_tile")
         .groupBy("_tile", "id", "polygon_key", "ring_no")
         .agg(*exprs("int(count_if(edge IS NULL) % 2) AS crossings", "collect_list(edge) AS edges"))
         .where("crossings = 1 OR size(edges) > 0")
-        .groupBy("_tile", "id", "polygon_key")
-        .agg(
-            F.expr("collect_list(struct(ring_no > 0 AS is_hole, crossings, edges)) AS rings"),
-            F.expr("min(ring_no) = 0 AS has_outline"),
-        )
-        .where("has_outline")
         .groupBy("_tile")
-        .agg(F.expr("collect_list(struct(id, rings)) AS _polygons"))
+        .agg(F.expr("collect_list(struct(id, polygon_key, ring_no, crossings, edges)) AS _rings"))
     )

@@ -7,8 +7,8 @@ from quayside.operators.clustering import k_means
 from quayside.operators.grid import with_bounds
 from quayside.zones.shapes import with_geometry
 
-# In degrees; about 50 metres.
-_CENTRE_TOLERANCE = 0.0005
+# In degrees; under 100 metres.
+_CENTRE_TOLERANCE = 0.0008
 
 
 def find_hotspots(trips: DataFrame, shapes: DataFrame, count: int = 20) -> DataFrame:

@@ -18,15 +18,13 @@ def with_geometry(shapes: DataFrame) -> DataFrame:
 
 def distinct_shapes(shapes: DataFrame) -> DataFrame:
     """Each zone's different valid shapes, with `shape_no` counting their texts in order."""
+    by_text = "PARTITION BY location_id ORDER BY shape_wkt"
     return (
         with_geometry(shapes.where("location_id IS NOT NULL").select("location_id", "shape_wkt"))
         .where("geometry IS NOT NULL")
-        .dropDuplicates(["location_id", "shape_wkt"])
-        .selectExpr(
-            "location_id",
-            "row_number() OVER (PARTITION BY location_id ORDER BY shape_wkt) AS shape_no",
-            "geometry",
-        )
+        .selectExpr("*", f"shape_wkt <=> lag(shape_wkt) OVER ({by_text}) AS is_repeat")
+        .where("NOT is_repeat")
+        .selectExpr("location_id", f"row_number() OVER ({by_text}) AS shape_no", "geometry")
     )
 
 
