@@ -90,12 +90,14 @@ def import_files(
 
     manifest = Manifest(warehouse, tables.IMPORT_MANIFEST)
     with RunLog(warehouse, tables.LOG).run("import_trip_files") as run:
-        landed = literal_frame(warehouse.spark, {"file_name": "string"}, zip(source.landed()))
+        names = source.landed()
+        landed = literal_frame(warehouse.spark, {"file_name": "string"}, zip(names))
         routed = layouts.with_layout(layouts.with_type_and_month(landed))
         known = routed.where("layout IS NOT NULL")
         insert_with_keys(warehouse, tables.IMPORT_MANIFEST, known, ["file_name"], "file_id")
 
-        pending = dict(manifest.pending().select("file_name", "file_id").collect())
+        waiting = manifest.pending().where(F.col("file_name").isin(names))
+        pending = dict(waiting.select("file_name", "file_id").collect())
         if not pending:
             return []
         parsed = layouts.parse_trip_lines(source.read(pending))

@@ -27,6 +27,10 @@ from quayside.plans.scratch import checkpoint, materialize
 _MIN_TILES = 1024
 _MAX_TILES_PER_AXIS = 2**30
 
+# This share of the rings may reach out of the tiled box on each side, so that a shape with a
+# stray vertex far away does not make all tiles coarse.
+_OUTLYING_SHARE = 0.02
+
 _SIDE = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
 _ON_EDGE = f"""_x >= e.x1 AND _x <= e.x2
     AND _y >= least(e.y1, e.y2) AND _y <= greatest(e.y1, e.y2) AND {_SIDE} = 0"""
@@ -43,47 +47,55 @@ _CONTAINING_IDS = f"filter({_OUTLINES_AROUND}, outline -> NOT {_IN_OR_ON_A_HOLE}
 
 @dataclass(frozen=True)
 class _Tiling:
-    """Square tiles over a bounding box."""
+    """Square tiles over a box. Its outermost tiles extend to everything beyond it."""
 
-    min_x: float = 0.0
-    max_x: float = 0.0
-    min_y: float = 0.0
-    max_y: float = 0.0
+    west: float = 0.0
+    east: float = 0.0
+    south: float = 0.0
+    north: float = 0.0
     size: float = 1.0
 
     @classmethod
     def fit(cls, rings: DataFrame, tiles: int | None) -> "_Tiling":
         """Tiles of which the rings' boxes cover about `tiles`, by default one per vertex."""
-        *box, vertices, area, span = rings.selectExpr(
-            "min(min_x)",
-            "max(max_x)",
-            "min(min_y)",
-            "max(max_y)",
-            "sum(size(ring))",
-            "sum((max_x - min_x) * (max_y - min_y))",
-            "sum(max_x - min_x + max_y - min_y)",
+        box = rings.selectExpr(
+            f"percentile_approx(min_x, {_OUTLYING_SHARE})",
+            f"percentile_approx(max_x, {1 - _OUTLYING_SHARE})",
+            f"percentile_approx(min_y, {_OUTLYING_SHARE})",
+            f"percentile_approx(max_y, {1 - _OUTLYING_SHARE})",
         ).first()
-        if vertices is None:
+        if box[0] is None:
             return cls()
+        core = cls(*box)
+        width = f"({core._from_west('max_x')} - {core._from_west('min_x')})"
+        height = f"({core._from_south('max_y')} - {core._from_south('min_y')})"
+        vertices, area, span = rings.selectExpr(
+            "sum(size(ring))", f"sum({width} * {height})", f"sum({width} + {height})"
+        ).first()
         tiles = tiles or max(vertices, _MIN_TILES)
-        finest = max(box[1] - box[0], box[3] - box[2]) / _MAX_TILES_PER_AXIS
+        finest = max(core.east - core.west, core.north - core.south) / _MAX_TILES_PER_AXIS
         return cls(*box, max(math.sqrt(area / tiles), span / tiles, finest) or 1.0)
 
     def column(self, x: str) -> str:
-        return f"floor(({x} - {self.min_x!r}D) / {self.size!r}D)"
+        return f"floor({self._from_west(x)} / {self.size!r}D)"
 
     def row(self, y: str) -> str:
-        return f"floor(({y} - {self.min_y!r}D) / {self.size!r}D)"
+        return f"floor({self._from_south(y)} / {self.size!r}D)"
 
     def key(self, column: str, row: str) -> str:
-        columns = math.floor((self.max_x - self.min_x) / self.size) + 1
+        columns = math.floor((self.east - self.west) / self.size) + 1
         return f"({row} * {columns} + {column})"
 
     def key_at(self, x: str, y: str) -> str:
-        """The tile of a point; null outside the box, which includes NaN and the infinities."""
-        inside = f"""{x} >= {self.min_x!r}D AND {x} <= {self.max_x!r}D
-            AND {y} >= {self.min_y!r}D AND {y} <= {self.max_y!r}D"""
-        return f"IF({inside}, {self.key(self.column(x), self.row(y))}, NULL)"
+        """The tile of a point; null unless both coordinates are finite."""
+        finite = f"abs({x}) < double('infinity') AND abs({y}) < double('infinity')"
+        return f"IF({finite}, {self.key(self.column(x), self.row(y))}, NULL)"
+
+    def _from_west(self, x: str) -> str:
+        return f"greatest(least({x}, {self.east!r}D) - {self.west!r}D, 0D)"
+
+    def _from_south(self, y: str) -> str:
+        return f"greatest(least({y}, {self.north!r}D) - {self.south!r}D, 0D)"
 
 
 class ShapeIndex:

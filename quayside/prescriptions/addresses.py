@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import first_label, with_exprs
-from quayside.operators.dimensions import with_new_keys
+from quayside.operators.dimensions import insert_with_keys
 from quayside.operators.joins import lookup
-from quayside.operators.merge import last_per_key, unseen
+from quayside.operators.merge import last_per_key
 from quayside.plans.budget import FileResult, passed
 from quayside.plans.parallel import together
 from quayside.plans.scratch import checkpoint
@@ -42,12 +42,10 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
 def replace_months(warehouse: Warehouse, addresses: DataFrame, periods: Collection[int]) -> None:
     """Store a `snapshot` in place of these months. A practice keeps its key for a month."""
-    keys = warehouse.read(tables.ADDRESSES, periods).select(*ADDRESS_KEY, "sk_practice_address")
-    new = unseen(addresses, keys, ADDRESS_KEY)
-    by_month = ["row_period", "practice"]
-    new = with_new_keys(new, warehouse.read(tables.ADDRESSES), "sk_practice_address", by_month)
-    known = addresses.join(keys, ADDRESS_KEY)
-    warehouse.replace_partitions(tables.ADDRESSES, new.rows.unionByName(known), periods)
+    members = addresses.select(*ADDRESS_KEY)
+    insert_with_keys(warehouse, tables.ADDRESS_KEYS, members, ADDRESS_KEY, "sk_practice_address")
+    keyed = addresses.join(warehouse.read(tables.ADDRESS_KEYS), ADDRESS_KEY)
+    warehouse.replace_partitions(tables.ADDRESSES, keyed, periods)
 
 
 def store_addresses(

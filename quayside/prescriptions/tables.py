@@ -30,6 +30,13 @@ ADDRESSES = Table(
     partition_by="row_period",
 )
 
+# Every key ever given to a practice and month, so that a reload can never give one to another.
+ADDRESS_KEYS = Table(
+    STAGING,
+    "address_keys",
+    {"row_period": "int", "practice": "string", "sk_practice_address": "bigint"},
+)
+
 FACTS = Table(
     PRODUCTION,
     "prescriptions",
@@ -95,6 +102,7 @@ LOG = log_tables(STAGING)
 ALL = (
     SUBSTANCES,
     ADDRESSES,
+    ADDRESS_KEYS,
     FACTS,
     STAGED_ROWS,
     MANIFEST,

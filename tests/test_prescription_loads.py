@@ -38,6 +38,7 @@ def test_a_reloaded_address_month_keeps_known_keys_and_sets_bad_postcodes_aside(
         addresses.store_addresses(warehouse, screened, [201812])
 
     store({"B": "B1 1", "C": "C1 1"})
+    store({"B": "B1 1"})
     store({"A": "A1 1", "B": "N/A", "C": "C2 2"})
     kept = rows_of(warehouse.read(tables.ADDRESSES), "practice", "sk_practice_address", "postcode")
     assert kept == [("A", 3, "A1"), ("C", 2, "C2")]

@@ -46,7 +46,11 @@ def check_random_polygons(spark, tiles):
         return [*corners, corners[0]]
 
     polygons = [[ring() for _ in range(1 + n % 3)] for n in range(12)]
-    points = [(x, y) for x in range(-1, 26) for y in range(-1, 26)]
+    check_against_exact_geometry(spark, polygons, range(-1, 26), tiles)
+
+
+def check_against_exact_geometry(spark, polygons, coordinates, tiles=None) -> ShapeIndex:
+    points = [(x, y) for x in coordinates for y in coordinates]
     wanted = [
         (x, y, zone)
         for x, y in points
@@ -56,6 +60,7 @@ def check_random_polygons(spark, tiles):
     index = ShapeIndex(shapes_of(spark, polygons), "location_id", tiles)
     found = index.with_ids(frame(spark, "x double, y double", points), "x", "y", "ids")
     assert rows_of(found, "int(x)", "int(y)", "explode(ids)") == wanted
+    return index
 
 
 @pytest.mark.parametrize("tiles", [1, 150, 20_000])
@@ -67,6 +72,15 @@ def test_an_index_too_large_to_broadcast_is_exact(spark, at_scale):
     check_random_polygons(spark, 1000)
 
 
+def test_stray_vertices_leave_the_index_exact_and_its_tiles_small(spark):
+    corners = [(x, y) for x in range(0, 40, 4) for y in range(0, 40, 4)]
+    polygons = [[[(x, y), (x + 4, y), (x, y + 4), (x, y)]] for x, y in corners]
+    polygons.append([[(-9000, -700), (9000, 10), (20, 20), (-300, 9000), (-9000, -700)]])
+    coordinates = [-9000, -700, -300, -5, *range(0, 42, 3), 300, 9000]
+    index = check_against_exact_geometry(spark, polygons, coordinates)
+    assert rows_of(index._tiles, "max(size(_rings)) < 8") == [(True,)]
+
+
 def test_locating_trips_needs_no_shuffle(spark):
     zones = zone_index(frame(spark, "location_id long, shape_wkt string", awkward.SHAPES))
     plan = physical_plan(assign_zones(frame(spark, "cab_trips_staged", [{}]), zones))
