@@ -90,7 +90,7 @@ def store_trips(
     zones: ShapeIndex,
     reject_budget: int = REJECT_BUDGET,
 ) -> list[FileResult]:
-    """Replace the trips and rejected lines of whole files. No trip is shuffled on the way.
+    """Replace the trips and rejected lines of whole files. A large load needs no shuffle.
 
     A trip that does not fit the trip table is rejected as 'domain:<column>', outside the budget.
     """
