@@ -11,6 +11,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted(name: str) -> str:
+    """`name` as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """SQL expressions as columns, for methods such as `agg` that take no text."""
     return [F.expr(expression) for expression in expressions]

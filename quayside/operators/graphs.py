@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs
-from quayside.operators.joins import salted_join
+from quayside.operators.joins import lookup, salted_join
 from quayside.plans.parallel import cores
-from quayside.plans.scratch import checkpoint
+from quayside.plans.scratch import checkpoint, materialize
 
 LOCAL_EDGES = 250_000
 
@@ -26,31 +26,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014), which flatten
     even a long chain in about a logarithmic number of passes and never add edges.
     """
-    links = edges.where("src <> dst").selectExpr(
-        "greatest(src, dst) AS node", "least(src, dst) AS neighbour"
-    )
-    links = checkpoint(links.distinct())
-    while not _is_flat(links):
+    links = materialize(edges.where("src <> dst").selectExpr("src AS node", "dst AS neighbour"))
+    while True:
         both_ways = links.union(links.select("neighbour", "node"))
-        larger = _with_least_neighbour(both_ways).where("neighbour > node")
-        links = checkpoint(larger.selectExpr("neighbour AS node", "lowest AS neighbour"))
-
-        smaller = _with_least_neighbour(links)
-        moved = "IF(neighbour = lowest, node, neighbour) AS node"
-        links = checkpoint(smaller.selectExpr(moved, "lowest AS neighbour").distinct())
-    return links.withColumnRenamed("neighbour", "component")
+        extremes = _neighbour_extremes(both_ways)
+        pointing = extremes.where("lowest < node")
+        if pointing.where("lowest < highest").isEmpty():
+            return pointing.selectExpr("node", "lowest AS component")
 
+        larger = lookup(both_ways.where("neighbour > node"), extremes, ["node"], "inner")
+        links = materialize(larger.selectExpr("neighbour AS node", "lowest AS neighbour"))
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.expr("least(min(neighbour), node) AS lowest"))
-    return salted_join(links, lowest, ["node"], "inner")
+        smaller = lookup(links, _neighbour_extremes(links), ["node"], "inner")
+        moved = "IF(neighbour = lowest, node, neighbour) AS node"
+        links = materialize(smaller.selectExpr(moved, "lowest AS neighbour").distinct())
 
 
-def _is_flat(links: DataFrame) -> bool:
-    """Whether every node that points at another is in no further link."""
-    ends = links.selectExpr("posexplode(array(node, neighbour)) AS (side, node)")
-    uses = ends.groupBy("node").agg(*exprs("count(*) AS links", "min(side) = 0 AS points"))
-    return uses.where("points AND links > 1").isEmpty()
+def _neighbour_extremes(links: DataFrame) -> DataFrame:
+    extremes = exprs("least(min(neighbour), node) AS lowest", "max(neighbour) AS highest")
+    return materialize(links.groupBy("node").agg(*extremes))
 
 
 def random_walk_ranks(

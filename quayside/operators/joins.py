@@ -1,10 +1,13 @@
 """Joins from many facts to one dimension row each, safe when one key holds most of the facts."""
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.functions.sql import quoted
 from quayside.plans.parallel import estimated_bytes
 
 BROADCAST_SETTING = "spark.quayside.broadcastBytes"
@@ -38,32 +41,37 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    splits: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """A shuffle join that splits each hot key, null included, in proportion to its rows.
 
     A sketch over the key columns finds the hot keys, and only their dimension rows are copied.
+    Pass their `splits` if `hot_keys` is known already, or is cheaper to get from another frame.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied dimension rows")
-    key_hash = f"xxhash64({', '.join(keys)})"
-    splits = _hot_key_splits(facts, key_hash)
+    splits = hot_keys(facts, keys) if splits is None else splits
     if not splits:
         return facts.join(dimension, list(keys), how)
 
     pairs = ", ".join(f"{value}L, {parts}" for value, parts in splits.items())
-    parts = f"coalesce(try_element_at(map({pairs}), {key_hash}), 1)"
-    # Unlike a hash of the row, the input partition also tells identical rows apart.
-    salted = facts.selectExpr("*", f"pmod(spark_partition_id(), {parts}) AS _salt")
+    parts = f"coalesce(try_element_at(map({pairs}), {_key_hash(keys)}), 1)"
+    # The row splits a key that sits in one partition, and the partition splits identical rows.
+    salt = F.xxhash64(F.spark_partition_id(), *_hashable_columns(facts))
+    salted = facts.withColumn("_salt", F.pmod(salt, F.expr(parts)).cast("int"))
     copied = dimension.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_splits(facts: DataFrame, key_hash: str) -> dict[int, int]:
-    """For each key with more rows than an average shuffle partition, how many it would fill."""
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By its hash, each key that overfills a shuffle partition, and how many it would fill."""
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total, frequent = facts.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {_HOT_KEY_CANDIDATES})"
+        "count(*)", f"approx_top_k({_key_hash(keys)}, {_HOT_KEY_CANDIDATES})"
     ).first()
     return {
         value: math.ceil(rows * partitions / total)
@@ -72,6 +80,14 @@ def _hot_key_splits(facts: DataFrame, key_hash: str) -> dict[int, int]:
     }
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hashable_columns(df: DataFrame) -> list[str]:
+    return [quoted(name) for name, kind in df.dtypes if not re.search("map<|variant(?!:)", kind)]
+
+
 def prefix_lookup(
     facts: DataFrame, code: str, dimension: DataFrame, key: str, lengths: Sequence[int]
 ) -> DataFrame:

@@ -12,8 +12,12 @@ from quayside.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Lets the next step split a scratch file evenly, however well its rows compress.
-SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "250000"}
+# Lets the next step split a scratch file evenly, however narrow or wide its rows are.
+SMALL_ROW_GROUPS = {
+    "parquet.block.row.count.limit": "250000",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "4",
+}
 
 
 class NewFolder(Folder):

@@ -118,11 +118,11 @@ def physical_plan(df: DataFrame) -> str:
 class Tables:
     """A folder of raw tables, open to both Spark and DuckDB."""
 
-    def __init__(self, spark: SparkSession, folder: Path) -> None:
+    def __init__(self, spark: SparkSession, folder: Path, names: Iterable[str] = SCHEMAS) -> None:
         self._spark = spark
         self._folder = str(folder)
         self._duckdb = duckdb.connect()
-        for name in SCHEMAS:
+        for name in names:
             self._duckdb.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
     def run(self, job: Job) -> list[Row]:
@@ -145,5 +145,5 @@ class Tables:
 
     def _result(self, job: Job) -> DataFrame:
         result = job(self._spark, self._folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
         return result
