@@ -1,8 +1,8 @@
 """Preparing text for language-model training: deduplication, filtering, mixing and tokenizing."""
 
-import sys
-
 from pyspark import cloudpickle
 
+import quayside
+
 # Tasks carry the code that they run, so executors need only the third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(quayside)
