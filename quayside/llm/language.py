@@ -118,7 +118,7 @@ def identify_languages(
         evidence = lookup(evidence, tally.toDF(level, f"{level}_votes"), [level])
 
     def smoothed(level: str, parent: str) -> str:
-        others = f"zip_with({level}_votes, vote, (all, own) -> greatest(all - own, 0))"
+        others = f"zip_with({level}_votes, vote, (sum, own) -> greatest(sum - own, 0))"
         return f"coalesce(zip_with({others}, {parent}, (n, p) -> n + {smoothing}D * p), {parent})"
 
     fused = evidence.withColumns(

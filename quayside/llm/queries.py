@@ -7,10 +7,14 @@ from quayside.llm import language, mixing
 from quayside.llm.bpe import Bpe, with_tokens
 from quayside.llm.corpus import named, read_table, text_bytes, vocabulary_file, word_count
 from quayside.llm.exact_dedup import mark_copies
+from quayside.llm.fertility import PieceVocabulary, RankVocabulary
 from quayside.llm.near_dedup import group_near_copies
+from quayside.llm.quality import judge_quality
 from quayside.llm.substring_dedup import remove_repeated_words
 from quayside.llm.suffix_array_dedup import remove_repeated_bytes
+from quayside.llm.toxicity import ToxicityModel, score_toxicity
 from quayside.llm.url_filter import RULE_COLUMNS, judge_urls, url_host
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import number_rows
 from quayside.plans.parallel import spread
 from quayside.plans.scratch import materialize
@@ -25,6 +29,8 @@ URL_RULES = [
 ]
 
 BPE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The sources take these weights in turn, and share one and a half times the corpus.
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -103,6 +109,30 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its word statistics and by how two vocabularies cover it."""
+    vocabularies = [
+        PieceVocabulary(vocabulary_file(PIECE_FILE)),
+        RankVocabulary(vocabulary_file(RANK_FILE)),
+    ]
+    return judge_quality(read_table(spark, data_dir, "documents"), vocabularies)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs = _texts(spark, data_dir).selectExpr("*", "crc32(string(doc_id)) % 5 = 0 AS held_out")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = ToxicityModel.fit(lookup(docs.where("NOT held_out"), labels, ["doc_id"], "inner"))
+    return score_toxicity(spread(docs), model).selectExpr(
+        "doc_id",
+        "held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "size(offending) AS n_offending",
+        "get(offending, 0).start AS first_offending_at",
+    )
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """The `SOURCE_WEIGHTS` dealt out to the sources in order of their names, null last."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "n").rows
