@@ -25,12 +25,12 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class Bpe:
-    """A vocabulary as flat tables: its merges, how each token was made, and a trie of the tokens."""
+    """A vocabulary as flat tables: its merges, how each token was made, and a trie of tokens."""
 
     def __init__(
         self, tokens: Sequence[bytes], merges: Sequence[Sequence[int]], specials: Mapping[str, int]
     ) -> None:
-        """`merges` lists the ids of a left, a right and their joined token, earliest merge first."""
+        """`merges` holds the ids of a left, a right and their joined token, earliest first."""
         self._tokens = pa.array(tokens, pa.large_binary())
         self._specials = list(specials)
         id_of = {token: number for number, token in enumerate(tokens)}
@@ -60,10 +60,9 @@ class Bpe:
         to_bytes = {0x100 + number: value for number, value in enumerate(others)}
         ids = spec["model"]["vocab"]
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        tokens = {
-            number: text.encode() if text in specials else text.translate(to_bytes).encode("latin-1")
-            for text, number in (ids | specials).items()
-        }
+        tokens = {number: text.encode() for text, number in specials.items()}
+        for text in ids.keys() - specials.keys():
+            tokens[ids[text]] = text.translate(to_bytes).encode("latin-1")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         return cls([tokens[number] for number in range(len(tokens))], merges, specials)
@@ -73,7 +72,8 @@ class Bpe:
 
         A null or empty text has no tokens. Invalid UTF-8 is read as U+FFFD.
         """
-        return arrays.blockwise(self.encode_texts, "array<int>", arrays.WORD_BLOCK)(valid_text(text))
+        encode = arrays.blockwise(self.encode_texts, "array<int>", arrays.WORD_BLOCK)
+        return encode(valid_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids, special ones included.

@@ -56,14 +56,14 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, max_languages: int = 200) -> "LanguageModel":
         """Count the trigrams of every whole `text` by its `lang`. Rows that lack either are unused.
 
-        The model takes half a megabyte for each language, so more than `max_languages` is an error.
+        The model takes half a megabyte for each language, and learns the commonest `max_languages`.
         """
         labelled = labelled.where(f"lang NOT IN ('', '{UNDETERMINED}')")
-        languages = sorted(r.lang for r in labelled.select("lang").distinct().take(max_languages + 1))
-        if len(languages) > max_languages:
-            raise ValueError(f"the labels name more than {max_languages} languages")
+        commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+        languages = sorted(row.lang for row in commonest.take(max_languages))
+        texts = labelled.select("lang", valid_text().alias("text"))
         seen = (
-            spread(labelled.select("lang", valid_text().alias("text")))
+            spread(texts.where(F.col("lang").isin(languages)))
             .mapInArrow(partial(_count_trigrams, languages=languages), "cell bigint, n bigint")
             .groupBy("cell")
             .agg(F.sum("n").alias("n"))
@@ -92,7 +92,7 @@ def identify_languages(
     min_confidence: float = 0.5,
     smoothing: float = 10.0,
 ) -> DataFrame:
-    """Each row's `keys`, its likeliest `language`, the `confidence` in it, and whether it is `kept`.
+    """Each row's `keys`, its likeliest `language`, the `confidence` in it, and `kept`.
 
     `rows` have a `text`, a `host` and a `declared` language. `text_language` is what the text alone
     says. A text without letters, or one that fits random text better than any known language, is
@@ -152,7 +152,8 @@ def declared_language(html: Column | str = "html") -> Column:
     """The primary language that a page's `html` or `meta` element declares; else null."""
     patterns = (
         r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
-        r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
+        r"(?i)<meta\b(?=[^<>]*content-language)[^<>]*?"
+        r"""\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     )
     found = (F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in patterns)
     return F.lower(F.coalesce(*found))

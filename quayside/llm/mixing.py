@@ -40,7 +40,7 @@ def plan_mix(
     sizes = materialize(
         docs.select(*named(key=_key(), draw=_draw(F.lit(seed)), size=F.greatest(size, F.lit(0))))
     )
-    shares = weights.groupBy(_key().alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
+    shares = weights.groupBy(_key().alias("key")).agg(F.expr("sum(double(weight)) AS weight"))
     sources = materialize(
         sizes.groupBy("key")
         .agg(F.sum("size").alias("source_size"))

@@ -206,7 +206,9 @@ def _pairs(members: DataFrame, other: str, similarity: Similarity) -> DataFrame:
     )
 
 
-def _unsettled_pairs(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+def _unsettled_pairs(
+    members: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The pairs in a bucket that would join two of the `components`."""
     placed = materialize(
         lookup(members.selectExpr("bucket", "member", "member.id AS node"), components, ["node"])

@@ -23,12 +23,16 @@ from quayside.llm.fertility import Vocabulary
 from quayside.operators.joins import lookup
 from quayside.plans.parallel import spread
 from quayside.plans.scratch import materialize
+from quayside.sources.tables import ddl
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # A band reaches six robust deviations from the median, and never less than the margin given here.
 BANDS = {
-    "chars_per_token": ("median - greatest(reach, median / 4)", "median + greatest(reach, median / 2)"),
+    "chars_per_token": (
+        "median - greatest(reach, median / 4)",
+        "median + greatest(reach, median / 2)",
+    ),
     "fallback_share": ("NULL", "median + greatest(reach, 0.1)"),
     "token_entropy": ("median - greatest(reach, 1)", "NULL"),
 }
@@ -62,10 +66,10 @@ def judge_quality(
         for vocabulary in vocabularies
         for name, kind in zip(fertility.column_names(vocabulary), fertility.MEASURES, strict=True)
     }
-    fields = [*(f"{n}: bigint" for n in COUNTS), "script: string", *(f"{n}: double" for n in measures)]
+    fields = dict.fromkeys(COUNTS, "bigint") | {"script": "string"}
     measure = arrays.blockwise(
         partial(_measure, vocabularies=vocabularies),
-        f"struct<{', '.join(fields)}>",
+        ddl(fields | dict.fromkeys(measures, "double")),
         3 * arrays.WORD_BLOCK,
     )
     fails = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
@@ -150,8 +154,9 @@ def _repeated_lines(text: bytes) -> int:
 def _repeated_words(words: arrays.Words) -> np.ndarray:
     text, size = arrays.owners(words.offsets), len(words.vocabulary)
     starts = np.flatnonzero(text[:-2] == text[2:])
-    pairs, _ = pd.factorize((text[starts] * size + words.ids[starts]) * size + words.ids[starts + 1])
-    starts = starts[pd.Index(pairs * size + words.ids[starts + 2]).duplicated(keep=False)]
+    first, second, third = (words.ids[starts + shift] for shift in range(3))
+    pairs, _ = pd.factorize((text[starts] * size + first) * size + second)
+    starts = starts[pd.Index(pairs * size + third).duplicated(keep=False)]
     is_covered = np.zeros(len(text), bool)
     is_covered[starts] = is_covered[starts + 1] = is_covered[starts + 2] = True
     return arrays.sums(is_covered, words.offsets)
@@ -159,17 +164,17 @@ def _repeated_words(words: arrays.Words) -> np.ndarray:
 
 def _main_scripts(texts: pa.Array) -> pa.Array:
     """The script of most of each text's letters, as their Unicode names begin; null without any."""
-    found = []
+    numbers, found = {"": 0}, []
+
+    def script(character: str) -> int:
+        name = unicodedata.name(character, "").partition(" ")[0] if character.isalpha() else ""
+        return numbers.setdefault(name, len(numbers))
+
     for part in arrays.blocks(texts, arrays.CHARACTER_BLOCK):
         points, offsets = arrays.code_points(texts[part])
-        names = sorted({"", *(_script(chr(point)) for point in np.flatnonzero(np.bincount(points)))})
-        script = arrays.map_characters(points, lambda c, names=names: names.index(_script(c)), np.int16)
-        cells = arrays.owners(offsets) * len(names) + script
-        counts = np.bincount(cells, minlength=(len(offsets) - 1) * len(names)).reshape(-1, len(names))
-        counts[:, 0] = 0
-        found += (names[number] or None for number in counts.argmax(axis=1))
+        scripts = arrays.map_characters(points, script, np.int16)
+        names = sorted(numbers)
+        counts = np.array([arrays.sums(scripts == numbers[name], offsets) for name in names])
+        counts[0] = 0
+        found += (names[commonest] or None for commonest in counts.argmax(axis=0))
     return pa.array(found, pa.string())
-
-
-def _script(character: str) -> str:
-    return unicodedata.name(character, "").partition(" ")[0] if character.isalpha() else ""

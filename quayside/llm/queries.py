@@ -95,7 +95,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     rows = docs.selectExpr("doc_id", "text", "source AS host").unionByName(pages, True)
-    return language.identify_languages(rows, language.LanguageModel.fit(docs), ["doc_id", "page_id"])
+    model = language.LanguageModel.fit(docs)
+    return language.identify_languages(rows, model, ["doc_id", "page_id"])
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,10 +124,11 @@ def _passages(texts: DataFrame, units: Units, window: int, reach: int, crowd: in
     """The parts of `texts` that may repeat. Each such window is in exactly one of them."""
     find_runs = partial(_anchor_runs, units=units, window=window, reach=reach)
     place = f"shiftleft(xxhash64(id, variant), 24) | (start DIV {_HOME_WINDOWS * window})"
+    first_place = f"min({place}) AS at"
     with staged(texts.mapInArrow(find_runs, _RUNS)) as runs:
         homes = (
             runs.groupBy("anchor")
-            .agg(*exprs(f"count(*) > {crowd} AS crowded", "sum(weight) AS n", f"min({place}) AS at"))
+            .agg(*exprs(f"count(*) > {crowd} AS crowded", "sum(weight) AS n", first_place))
             .where("n > 1")
             .selectExpr("anchor", "IF(crowded, anchor, at) AS home", "crowded")
         )
@@ -188,7 +189,7 @@ def _spans_of_texts(passages: DataFrame, found: DataFrame) -> DataFrame:
 def _anchor_runs(
     batches: Iterator[pa.RecordBatch], units: Units, window: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of windows, `start` to `stop`, with one `anchor`, which occurs `weight` times in them."""
+    """Runs of windows, `start` to `stop`, with one `anchor` that occurs `weight` times."""
     for batch in batches:
         for part in arrays.blocks(batch["content"], arrays.WORD_BLOCK):
             texts = batch[part]

@@ -66,7 +66,7 @@ class Automaton(NamedTuple):
 
     @classmethod
     def of_repeats(cls, texts: pa.Array, copies: np.ndarray) -> "Automaton":
-        """Accept the word sequences that occur twice in `texts`, each of which has some `copies`."""
+        """Accept the word sequences that occur twice in `texts`, counting their `copies`."""
         words = arrays.split_words(texts)
         # A separator of its own after each text keeps sequences from repeating across texts.
         ends = words.offsets[1:]

@@ -61,7 +61,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     starts, stops = (np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1).reshape(-1, 2).T
     lengths = stops - starts
     places = arrays.ranges(np.zeros_like(lengths), lengths).view(np.uint64)
-    running = np.cumsum(np.append(np.uint64(0), arrays.scrambled(letters[is_letter] | places << 21)))
+    parts = arrays.scrambled(letters[is_letter] | places << 21)
+    running = np.cumsum(np.append(np.uint64(0), parts))
     before = arrays.offsets_of(lengths)
     has_stem = np.flatnonzero(lengths > _STEM)
     stems = ~(running[before[has_stem] + _STEM] - running[before[has_stem]])
@@ -94,7 +95,7 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the `text` of the rows whose `toxic` is 0 or 1. Nothing else is an input.
 
-        All of them are counted to choose up to `max_words` words that toxic documents use
+        All distinct ones are counted to choose up to `max_words` words that toxic documents use
         significantly more. The weights are then fitted on the places of those words in at most
         `max_documents` whole documents, drawn by a hash of their text, with a `penalty` on their
         squared distance from a first guess. Without any toxic row, every text scores near 0.
@@ -102,10 +103,13 @@ class ToxicityModel:
         rows = labelled.where("toxic IN (0, 1)").select(
             valid_text().alias("text"), (F.col("toxic") == 1).alias("toxic")
         )
-        with staged(rows.withColumn("draw", F.xxhash64("text", "toxic"))) as rows:
-            words = _telling_words(rows, max_words)
+        draw = f"shiftrightunsigned(xxhash64(text, toxic), 11) / {2**53} AS draw"
+        with staged(rows.distinct().selectExpr("*", draw)) as rows:
+            documents, rate = rows.selectExpr("count(*)", "avg(int(toxic))").first()
+            words = _telling_words(rows, documents, rate, max_words)
             bag = arrays.blockwise(lambda texts: _bags(texts, words), _BAG, arrays.CHARACTER_BLOCK)
-            bags = spread(rows).select("draw", "toxic", bag("text").alias("bag"))
+            drawn = rows.where(F.col("draw") * documents < max_documents)
+            bags = spread(drawn).select("draw", "toxic", bag("text").alias("bag"))
             sample = bags.orderBy("draw").limit(max_documents).select("toxic", "bag.*").toArrow()
         weights, bias = _fit_noisy_or(sample, len(words), penalty)
         return cls(words[weights > 0], weights[weights > 0], bias)
@@ -134,7 +138,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole `text`'s `score` from 0 to 1, and its `offending` sentences if that reaches 0.5.
+    """Add each whole `text`'s `score` from 0 to 1 and, from 0.5 up, its `offending` sentences.
 
     A sentence has a `score` and its character positions from `start` to before `stop`, from 0.
     Every row comes back, repeated ones too, and columns of those names are replaced. A text that is
@@ -149,13 +153,12 @@ def _letter_or_end(character: str) -> int:
     return _END if character in _SENTENCE_ENDS else arrays.folded(character)
 
 
-def _telling_words(rows: DataFrame, max_words: int) -> pd.Index:
+def _telling_words(rows: DataFrame, documents: int, rate: float, max_words: int) -> pd.Index:
     """The words that are most surely in a larger share of toxic documents than of the others.
 
     A word's `evidence` is the log-likelihood ratio of its documents' labels under their own toxic
-    rate and under the overall one. It must exceed what chance gives the best of so many words.
+    rate and the overall `rate`. It must exceed what chance gives the best of so many words.
     """
-    documents, rate = rows.selectExpr("count(*)", "avg(int(toxic))").first()
     if not documents or rate in (0, 1):
         return pd.Index([], np.int64)
 
@@ -186,8 +189,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = np.sort(ids * len(rows) + arrays.owners(sentences.offsets)[sentences.sentence])
             word, text = np.divmod(pairs[arrays.changes(pairs)], len(rows))
             toxic = rows["toxic"].to_numpy(zero_copy_only=False)[text]
-            counts = {"n": np.bincount(word), "toxic": np.bincount(word[toxic], minlength=len(words))}
-            yield pa.record_batch({"word": words, **counts})
+            in_toxic = np.bincount(word[toxic], minlength=len(words))
+            yield pa.record_batch({"word": words, "n": np.bincount(word), "toxic": in_toxic})
 
 
 def _bags(texts: pa.Array, words: pd.Index) -> pa.StructArray:
@@ -202,7 +205,7 @@ def _bags(texts: pa.Array, words: pd.Index) -> pa.StructArray:
 
 
 def _fit_noisy_or(bags: pa.Table, word_count: int, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that make the labels likeliest, by projected gradient steps with Adam."""
+    """The weights and bias that make the labels likeliest, by projected Adam steps."""
     toxic, hits = bags["toxic"].to_numpy(), bags["hits"].combine_chunks()
     within, word = (field.to_numpy() for field in hits.flatten().flatten())
     hit_bag = arrays.owners(hits.offsets.to_numpy())

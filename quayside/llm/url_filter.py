@@ -20,7 +20,7 @@ _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
 
 
 def url_host(url: str = "url") -> Column:
-    """What follows the first `://` up to a slash, `?` or `#`, with A to Z lower-cased; else empty."""
+    """What follows the first `://`, if any, up to a slash, `?` or `#`, with A to Z lower-cased."""
     return F.expr(ascii_lower(f"regexp_extract(coalesce({url}, ''), {_HOST_AND_PATH}, 1)"))
 
 
@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .where(F.col("depth") <= _depth("host"))
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .where("length <= length(path)")
-        .select("host", "path", *_digests("substring_index(host, '.', -depth)", "left(path, length)"))
+        .select("*", *_digests("substring_index(host, '.', -depth)", "left(path, length)"))
     )
     index = rules.selectExpr("prefix", "digest AS rule_digest", "precedence")
     winners = (
@@ -76,8 +76,7 @@ def _indexed(rules: DataFrame) -> DataFrame:
     usable = rules.where("host <> '' AND verdict IN ('allow', 'block')").selectExpr(
         f"{ascii_lower('host')} AS host", "coalesce(path, '') AS path", "verdict"
     )
-    precedence = """struct(
-        length(host || path) AS length, verdict, length(host) AS host_length, host || path AS rule)"""
+    precedence = "struct(length(host || path), verdict, length(host), host || path AS rule)"
     return usable.distinct().select(
         *_digests("host", "path"),
         _depth("host").alias("depth"),

@@ -48,7 +48,7 @@ def test_tokens_are_compatible_exactly_if_merging_gives_them_back(bpe, library):
     right[:2000] = left[:2000]
     pairs = list(zip(left.tolist(), right.tolist(), strict=True))
     merged = (library.model.tokenize("".join(map(library.id_to_token, pair))) for pair in pairs)
-    wanted = [tuple(t.id for t in tokens) == pair for tokens, pair in zip(merged, pairs, strict=True)]
+    wanted = [tuple(t.id for t in got) == pair for got, pair in zip(merged, pairs, strict=True)]
     assert bpe.compatible(left, right).tolist() == wanted
     assert 0.1 < np.mean(wanted) < 0.99
 
@@ -73,7 +73,8 @@ def test_broken_lists_decode_as_in_the_library(spark, bpe, library):
     lists = [None, [], [127], [64, None, -1, 60_000, 50256], [172, 253, 64]]
     rows = frame(spark, "ids array<int>", [(ids,) for ids in lists]).select(bpe.decode("ids"))
     usable = ([n for n in ids or [] if n is not None and n >= 0] for ids in lists)
-    assert rows_of(rows) == sorted((library.decode(ids, skip_special_tokens=False),) for ids in usable)
+    wanted = library.decode_batch(list(usable), skip_special_tokens=False)
+    assert rows_of(rows) == sorted(zip(wanted))
 
 
 def test_other_kinds_of_vocabulary_are_refused():
@@ -82,9 +83,12 @@ def test_other_kinds_of_vocabulary_are_refused():
 
 
 def test_job_equals_the_library(sample, library):
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
     doc_ids, texts = zip(*sample.sql("SELECT doc_id, text FROM documents"), strict=True)
     wanted = [
-        (doc_id, len(ids), *(sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), text)))
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text))
         for doc_id, text, ids in zip(doc_ids, texts, library_ids(library, texts), strict=True)
     ]
     assert_same_rows(sample.run(queries.bpe_round_trip), wanted)

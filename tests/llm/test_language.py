@@ -23,7 +23,7 @@ def model(spark):
     return LanguageModel.fit(docs_frame(spark, rows, LABELLED))
 
 
-def test_an_ambiguous_text_follows_its_surroundings_and_a_clear_one_does_not(spark, model, at_scale):
+def test_only_an_ambiguous_text_follows_its_surroundings(spark, model, at_scale):
     neighbours = [
         *[(GERMAN, "www.zeitung.de", "de")] * 60,
         *[(FRENCH, "fr.zeitung.de", None)] * 20,
@@ -45,7 +45,8 @@ def test_an_ambiguous_text_follows_its_surroundings_and_a_clear_one_does_not(spa
         (f"{GERMAN} " * 10_000 + f"{FRENCH} " * 30_000, None, None, "fr"),
     ]
     rows = [(None, *row) for row in neighbours] + [(n, *case[:3]) for n, case in enumerate(cases)]
-    found = rows_of(identify_languages(docs_frame(spark, rows, SCHEMA), model), "doc_id", "language")
+    verdicts = identify_languages(docs_frame(spark, rows, SCHEMA), model)
+    found = rows_of(verdicts, "doc_id", "language")
     assert found[len(neighbours) :] == [(n, case[3]) for n, case in enumerate(cases)]
 
 
@@ -67,7 +68,7 @@ def test_empty_tables(spark, model):
 
 def test_pages_give_their_declaration_and_visible_text(spark):
     pages = {
-        '<HTML class=a LANG="pt-BR"><script>x="</p>"</script><p>Olá&nbsp;<!-- a > b -->': ("pt", "Olá"),
+        '<HTML a LANG="pt-BR"><script>x="</p>"</script><p>Olá&nbsp;<!-- a > b -->': ("pt", "Olá"),
         '<meta content="de" http-equiv="Content-Language"><style>p{}</style>Tag': ("de", "Tag"),
         '<html data-lang="fr"><p lang="es">1 < 2<script>cut': (None, "1 < 2"),
         None: (None, None),

@@ -50,9 +50,11 @@ def test_counts_of_odd_rows(spark, vocabularies):
     half = " ".join(prose(1, 13) * 2 + prose(2, 26))
     texts = [
         *(None, "", " \n \n", "a a a a", "a a a a", "x\r\nx\nx\n \n \nx ", "<é>| \x1c #😀\x0bb"),
-        *(half, half.rpartition(" ")[0], "a b", "c a b c", "z" * 300_000, "\n".join(prose(3, 200_000))),
+        *(half, half.rpartition(" ")[0], "a b", "c a b c"),
+        *("z" * 300_000, "\n".join(prose(3, 200_000))),
     ]
-    result = judge_quality(docs_frame(spark, [(None, None, t) for t in texts], SCHEMA), vocabularies)
+    docs = docs_frame(spark, [(None, None, text) for text in texts], SCHEMA)
+    result = judge_quality(docs, vocabularies)
     assert_same_rows(rows_of(result, *COUNTS, "base_failed"), [counted(t or "") for t in texts])
     assert judge_quality(docs_frame(spark, [], SCHEMA), vocabularies).collect() == []
 

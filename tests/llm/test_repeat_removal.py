@@ -45,10 +45,12 @@ def awkward_rows():
             for n in range(40)
         ),
         *(["x", *almost[:34], "y"], ["z", *almost[:34]], prose(4, 35), ["q", *prose(4, 35)]),
-        *(passage[:20], passage[20:40], prose(5, 50) * 2, ["la"] * 35, ["di"] * 36, ["a", "b"] * 900),
+        *(passage[:20], passage[20:40], prose(5, 50) * 2),
+        *(["la"] * 35, ["di"] * 36, ["a", "b"] * 900),
         *(long + long[100:300], ["-" * 200], ["=" * 201], ["." * 50_000], prose(6, 3000, 2)),
     ]
-    rows = [(n, draw.choice([" ", "\n", " \t\x0b"]).join(words)) for n, words in enumerate(texts, 1)]
+    gaps = [" ", "\n", " \t\x0b"]
+    rows = [(n, draw.choice(gaps).join(words)) for n, words in enumerate(texts, 1)]
     twice, first, second = (" ".join(prose(n, 70)) for n in (7, 8, 9))
     return [
         *rows,
@@ -145,5 +147,6 @@ def test_suffix_array_job_equals_counted_windows(sample):
     wanted = []
     for doc_id, data, spans in zip(ids, texts, counted_spans(texts, 200), strict=True):
         kept = bytes(remainder(data, spans))
-        wanted.append((doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()))
+        counts = len(data), len(data) - len(kept), len(spans)
+        wanted.append((doc_id, *counts, sha256(kept).hexdigest()))
     assert_same_rows(sample.run(queries.suffix_array_dedup), wanted)
