@@ -1,23 +1,19 @@
-"""Graph measures over edge tables with the columns `src` and `dst`.
+"""Graph measures over edge tables with the columns `src` and `dst`, iterated by joins.
 
-Facts are aggregated to edges before they get here, which often leaves a tiny graph. Where an
-algorithm needs dozens of steps, the edges are therefore counted: up to `local_edges` of them are
-iterated in memory inside tasks, and a larger graph is iterated by joins, with the same result.
+Each pass is stored on shared storage, which keeps plans short and survives a lost executor.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs
-from quayside.operators.joins import lookup, salted_join
-from quayside.plans.parallel import cores
-from quayside.plans.scratch import checkpoint, materialize
+from quayside.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from quayside.plans.scratch import materialize, measured
 
-LOCAL_EDGES = 250_000
+# Starting a job costs more than a step on a small graph, so several steps share one.
+_STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,101 +43,72 @@ def _neighbour_extremes(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("node").agg(*extremes))
 
 
-def random_walk_ranks(
-    edges: DataFrame, damping: float, tolerance: float = 1e-12, local_edges: int = LOCAL_EDGES
-) -> DataFrame:
+def random_walk_ranks(edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
     """Each `node` with its long-run probability, `rank`, in a walk along edges by their `weight`.
 
     With probability 1 - `damping`, and always from a dead end, the walk jumps to any node. Steps
     are taken until all ranks together change by less than `tolerance`.
     """
-    edges = edges.select("src", "dst", "weight")
-    if edges.count() > local_edges:
-        return _ranks_by_joins(edges, damping, tolerance)
-
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, (src, dst) = np.unique([graph["src"], graph["dst"]], return_inverse=True)
-        weight = graph["weight"].to_numpy()
-        share = damping * weight / np.bincount(src, weight)[src]
-        rank, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-        while change >= tolerance:
-            followed = np.bincount(dst, rank[src] * share, len(nodes))
-            stepped = followed + (1 - followed.sum()) / len(nodes)
-            rank, change = stepped, np.abs(stepped - rank).sum()
-        return pd.DataFrame({"node": nodes, "rank": rank})
-
-    return edges.groupBy(F.lit(True)).applyInPandas(iterate, "node bigint, rank double")
-
-
-def _ranks_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = checkpoint(
-        salted_join(edges, outgoing, ["src"]).selectExpr(
-            "src AS node", "dst", f"{damping}D * weight / outgoing AS share"
+    ends = edges.selectExpr("inline(array((src AS node, weight AS out), (dst AS node, 0 AS out)))")
+    nodes = ends.groupBy("node").agg(*exprs("sum(out) AS outgoing"))
+    nodes, (count, leaving) = measured(nodes, "count(*)", "avg(int(outgoing > 0))")
+    shares = materialize(
+        lookup(edges.withColumnRenamed("src", "node"), nodes, ["node"]).selectExpr(
+            "node", "dst", f"{damping}D * weight / outgoing AS share"
         )
     )
-    nodes = checkpoint(edges.selectExpr("explode(array(src, dst)) AS node").distinct())
-    node_count = nodes.count()
-    ranks, change = nodes.withColumn("rank", F.lit(1 / node_count)), np.inf
-    while change >= tolerance:
-        moves = salted_join(shares, ranks, ["node"]).selectExpr(
-            "dst AS node", "rank * share AS followed"
+    follow = _join_to(shares, "node")
+
+    ranks, total, change = nodes.selectExpr("*", f"try_divide(1, {count}) AS rank"), 1.0, math.inf
+    while count and change >= tolerance * total:
+        # The jumps are set once for a pass. That scales all ranks alike, which the end undoes.
+        jump = (total - damping * leaving) / count
+        stepped = ranks
+        for step in range(1, _STEPS_PER_PASS + 1):
+            carried = ["outgoing", "rank AS previous"] if step == _STEPS_PER_PASS else []
+            arrivals = ranks.selectExpr("node", f"{jump!r}D AS rank", *carried).unionByName(
+                follow(stepped).selectExpr("dst AS node", "rank * share AS rank"), True
+            )
+            sums = (f"sum({name}) AS {name}" for name in arrivals.columns[1:])
+            stepped = arrivals.groupBy("node").agg(*exprs(*sums))
+        ranks, (total, leaving, change) = measured(
+            stepped, "sum(rank)", "sum(IF(outgoing > 0, rank, 0))", "sum(abs(rank - previous))"
         )
-        step = checkpoint(
-            moves.unionByName(ranks, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*exprs("coalesce(sum(followed), 0) AS followed", "max(rank) AS previous"))
-        )
-        jump = (1 - step.agg(F.sum("followed")).first()[0]) / node_count
-        stepped = step.withColumn("rank", F.col("followed") + jump)
-        change = stepped.selectExpr("sum(abs(rank - previous))").first()[0]
-        ranks = stepped.select("node", "rank")
-    return ranks
+    return ranks.selectExpr("node", f"rank / {total!r}D AS rank")
 
 
-def shortest_paths(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total `cost`, and its fewest `hops`, from each `src` to each other reachable `dst`.
 
     Edge costs are positive whole numbers. Step n extends only the paths that step n - 1 improved
     and keeps only strictly cheaper ones, so the step that sets a cost is its fewest hops.
     """
-    edges = checkpoint(edges.where("src <> dst").select("src", "dst", "cost"))
-    if edges.count() > local_edges:
-        return _paths_by_joins(edges)
-
-    graph = edges.toArrow()
-    ends = [graph["src"].to_numpy(), graph["dst"].to_numpy()]
-    nodes, (src, dst) = np.unique(ends, return_inverse=True)
-    cost = graph["cost"].to_numpy()
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for origin in (origin for batch in batches for origin in batch["id"]):
-            improved = np.arange(len(nodes)) == origin
-            best = np.where(improved, 0, np.iinfo(np.int64).max)
-            hops, step = np.zeros(len(nodes), np.int32), 0
-            while improved.any():
-                active, extended, step = improved[src], best.copy(), step + 1
-                np.minimum.at(extended, dst[active], best[src[active]] + cost[active])
-                improved, best = extended < best, extended
-                hops[improved] = step
-            paths = pd.DataFrame({"src": nodes[origin], "dst": nodes, "cost": best, "hops": hops})
-            yield paths[hops > 0]
-
-    origins = edges.sparkSession.range(len(nodes), numPartitions=cores(edges))
-    return origins.mapInPandas(search, "src bigint, dst bigint, cost bigint, hops int")
-
-
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    onward = edges.selectExpr("src AS dst", "dst AS next", "cost AS next_cost")
-    paths, step = edges.withColumn("hops", F.lit(1)), 1
-    while not (improved := paths.where(f"hops = {step}")).isEmpty():
-        step += 1
-        extended = (
-            salted_join(improved, onward, ["dst"], "inner")
+    paths, (improved,) = measured(
+        edges.where("src <> dst").selectExpr("src", "dst", "cost", "1 AS hops"), "count(*)"
+    )
+    onward = paths.selectExpr("src AS dst", "dst AS next", "cost AS next_cost")
+    extend, step = _join_to(onward, "dst"), 1
+    while improved:
+        offers = (
+            extend(paths.where(f"hops = {step}"))
             .where("src <> next")
-            .selectExpr("src", "next AS dst", "cost + next_cost AS cost", f"{step} AS hops")
+            .selectExpr("src", "next AS dst", "cost + next_cost AS offer")
+        )
+        step += 1
+        cheapest = exprs(
+            "least(min(cost), min(offer)) AS cost",
+            f"IF(min(cost) <= coalesce(min(offer), min(cost)), min(hops), {step}) AS hops",
+        )
+        paths, (improved,) = measured(
+            paths.unionByName(offers, True).groupBy("src", "dst").agg(*cheapest),
+            f"count_if(hops = {step})",
         )
-        best = F.expr("min(struct(cost, hops)) AS best")
-        cheapest = paths.unionByName(extended).groupBy("src", "dst").agg(best)
-        paths = checkpoint(cheapest.select("src", "dst", "best.*"))
     return paths
+
+
+def _join_to(edges: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner join with `edges` for use in a loop. Their size and hubs are looked up only once."""
+    if fits_broadcast(edges):
+        return lambda rows: rows.join(edges.hint("broadcast"), key)
+    hubs = hot_keys(edges, [key])
+    return lambda rows: salted_join(edges, rows, [key], "inner", hubs)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Condition = Column | str
 
+_FILTER_WORD_BITS = 21
+
 
 def as_column(condition: Condition) -> Column:
     """A condition given as a column or as SQL text."""
@@ -34,6 +36,20 @@ def unseen(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFra
     return source.join(target.selectExpr(*keys), list(keys), "left_anti")
 
 
+def may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose key `others` has, and few more while those have under 20 million keys.
+
+    `rows` are not shuffled. They meet a Bloom filter of the other keys, held as a table of 64-bit
+    words. It has at most two million of those, whatever the input, and so can be broadcast.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(4))
+    words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
+    return rows.join(words.hint("broadcast"), is_set, "left_semi")
+
+
 def update_matched(
     target: DataFrame, source: DataFrame, keys: Sequence[str], only_if: str = "true"
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """Text files as tables of numbered lines, the form in which every file enters a load."""
 
 import re
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.sql import exprs
 from quayside.functions.text import percent_decoded
 from quayside.operators.joins import lookup
-from quayside.plans.scratch import checkpoint, materialize
+from quayside.plans.scratch import materialize, pinned
 from quayside.sources.files import Folder
 from quayside.sources.tables import empty_frame, literal_frame
 
@@ -36,7 +38,13 @@ def is_data_line(header: bool) -> str:
 
 
 class LineSource(Protocol):
-    """Where a load gets its files from."""
+    """Where a load gets its files from.
+
+    If its `ids_follow_files`, no line id can be that of a line in a file with another id, even in
+    another source.
+    """
+
+    ids_follow_files: bool = False
 
     def landed(self, names: Collection[str] | None = None) -> list[str]:
         """The sorted names of the files that are there, out of `names` if given."""
@@ -80,6 +88,8 @@ class LandingFolder(LineSource):
     sort in file order.
     """
 
+    ids_follow_files = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -89,15 +99,15 @@ class LandingFolder(LineSource):
         return present if names is None else sorted(set(present) & set(names))
 
     def read(self, file_ids: Mapping[str, int]) -> DataFrame:
-        """Number the lines without a shuffle, however many splits a file is read in.
+        """Number the lines without shuffling or copying them, however many splits a file has.
 
-        Within a split, Spark's increasing ids follow the lines. Adding the line counts of the
-        file's earlier splits turns them into line numbers.
+        Within a split, Spark's increasing ids follow the lines. A first pass counts the lines of
+        each split, and adding those of the file's earlier splits turns the ids into line numbers.
         """
         if not file_ids:
             return empty_frame(self._spark, LINE_COLUMNS)
         paths = [_without_wildcards(f"{self._folder.path}/{name}") for name in file_ids]
-        scanned = checkpoint(
+        scanned = pinned(
             self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
                 "_metadata.file_path AS part",
                 "_metadata.file_block_start AS split_start",
@@ -127,5 +137,22 @@ class LandingFolder(LineSource):
         return lookup(splits, literal_frame(self._spark, columns, file_ids.items()), ["file_name"])
 
 
+class ScatteredFiles(LineSource):
+    """Files that lie in different `folders`, by name. `opened` gives a folder's files."""
+
+    def __init__(self, folders: Mapping[str, str], opened: Callable[[str], LineSource]) -> None:
+        self._folders = folders
+        self._opened = opened
+
+    def landed(self, names: Collection[str] | None = None) -> list[str]:
+        return sorted(name for name in self._folders if names is None or name in names)
+
+    def read(self, file_ids: Mapping[str, int]) -> DataFrame:
+        by_folder = defaultdict(dict)
+        for name, file_id in file_ids.items():
+            by_folder[self._folders[name]][name] = file_id
+        return reduce(DataFrame.union, (self._opened(f).read(ids) for f, ids in by_folder.items()))
+
+
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,6 +1,7 @@
 """The table operators against brute force, mostly on the paths that large inputs take."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby
@@ -45,6 +46,20 @@ def test_a_salted_join_spreads_identical_rows(spark, at_scale, hot_key):
     assert max(Counter(row[2] for row in rows).values()) < 8000
 
 
+def test_a_salted_join_splits_a_key_that_fills_one_partition(spark, at_scale):
+    facts = spark.range(16_000).selectExpr("id", "IF(id % 4 > 0, 7, id) AS key").repartition("key")
+    joined = joins.lookup(facts, spark.range(8).toDF("key"), ["key"])
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 8000
+
+
+def test_history_is_thinned_out_before_it_is_shuffled(spark, at_scale):
+    history, batch = spark.range(500_000), spark.range(490_000, 510_000)
+    known = merge.may_match(history, batch, ["id"])
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n *:- Range \(0, 500000", physical_plan(known))
+    assert 10_000 <= known.count() < 10_100
+    assert rows_of(merge.unseen(batch, known, ["id"]), "min(id)", "count(*)") == [(500_000, 10_000)]
+
+
 def test_only_a_small_dimension_is_broadcast(spark):
     facts = spark.range(10**6)
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(facts, spark.range(10), ["id"]))
@@ -198,19 +213,17 @@ def test_components_of_long_chains_and_hubs(spark, chance):
     )
 
 
-@pytest.mark.parametrize("local_edges", [0, graphs.LOCAL_EDGES])
-def test_walk_ranks_with_dead_ends_and_loops(spark, local_edges):
+def test_walk_ranks_with_dead_ends_and_loops(spark, at_scale):
     weights = {(1, 1): 5, (1, 2): 1, (2, 3): 2, (2, 1): 1, (-4, 3): 9}
     edges = frame(spark, "src long, dst long, weight long", [(*e, w) for e, w in weights.items()])
-    ranks = graphs.random_walk_ranks(edges, 0.3, tolerance=1e-5, local_edges=local_edges)
-    assert dict(ranks.collect()) == pytest.approx(brute_force.walk_ranks(weights, 0.3), abs=1e-5)
+    ranks = graphs.random_walk_ranks(edges, 0.85)
+    assert dict(ranks.collect()) == pytest.approx(brute_force.walk_ranks(weights, 0.85), abs=1e-11)
 
 
-@pytest.mark.parametrize("local_edges", [0, graphs.LOCAL_EDGES])
-def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, local_edges):
+def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, at_scale):
     costs = {(1, 2): 1, (2, 3): 1, (1, 3): 2, (3, 4): 1, (1, 4): 9, (4, 1): 1, (5, 4): 2, (6, 6): 1}
     edges = frame(spark, "src long, dst long, cost long", [(*e, c) for e, c in costs.items()])
-    paths = graphs.shortest_paths(edges, local_edges)
+    paths = graphs.shortest_paths(edges)
     assert_same_rows(paths.collect(), brute_force.shortest_paths(costs))
 
 
