@@ -28,8 +28,8 @@ _MARKUP = "(?is)<(?:{})".format(
 _QUOTED = r"""(?s)\A(["'])(.*)\1\z"""
 
 # Cuts a value into numeric escapes, named escapes and the text between them.
-_DECIMAL_ESCAPE = r"&#0*([0-9]{1,7})(?![0-9]);?"
-_HEX_ESCAPE = r"&#[xX]0*(\p{XDigit}{1,6})(?!\p{XDigit});?"
+_DECIMAL_ESCAPE = r"&#([0-9]++);?"
+_HEX_ESCAPE = r"&#[xX](\p{XDigit}++);?"
 _PIECE = rf"{_DECIMAL_ESCAPE}|{_HEX_ESCAPE}|&\p{{Alnum}}*+[;=]?|[^&]++"
 
 # HTML's names for characters, and the numbers that it does not take as code points.
@@ -55,13 +55,16 @@ def attribute(attributes: str, name: str) -> str:
 def unescaped(value: str) -> str:
     """An attribute value with escapes such as `&amp;` resolved.
 
-    As in a browser, `&copy=1` in a query string is left alone.
+    As in a browser, `&copy=1` in a query string is left alone, and a number of any length that is
+    no character becomes U+FFFD.
     """
 
     def digits(escape: str) -> str:
-        return f"nullif(regexp_extract(text, {literal(escape)}, 1), '')"
+        # Any number of eight significant digits or more is beyond the last code point.
+        written = f"nullif(regexp_extract(text, {literal(escape)}, 1), '')"
+        return f"'0' || left(trim(LEADING '0' FROM {written}), 8)"
 
-    number = f"int(coalesce({digits(_DECIMAL_ESCAPE)}, conv({digits(_HEX_ESCAPE)}, 16, 10)))"
+    number = f"bigint(coalesce({digits(_DECIMAL_ESCAPE)}, conv({digits(_HEX_ESCAPE)}, 16, 10)))"
     texts = f"regexp_extract_all({value}, {literal(_PIECE)}, 0)"
     pieces = f"transform({texts}, text -> struct(text AS text, {number} AS number))"
     characters = f"from_json({literal(json.dumps(_CHARACTERS))}, 'map<string,string>')"

@@ -104,6 +104,7 @@ def test_links_are_read_as_a_browser_reads_them(spark):
     pages = {
         link("a.csv?x=1&copy=2&amp;f=csv"): ["a.csv?x=1&copy=2&f=csv"],
         link("&sol;&#x1F600;&#0128&#xD800;&#;&no;&amp.csv"): ["/😀€\ufffd&#;&no;&.csv"],
+        link(f"&#99999999;&#x{'F' * 40};&#{'0' * 40}65;&#00;.csv"): ["\ufffd\ufffdA\ufffd.csv"],
         f"<!-->{link('a.csv')}<!-- x --!>{link('b.csv')}<!-- {link('c.csv')}": ["a.csv", "b.csv"],
         f"{link('a.csv')}<script>{link('b.csv')}</scripts>{link('c.csv')}": ["a.csv"],
         '<a data-ga-event="download" href="cut.csv"': [],
