@@ -107,7 +107,9 @@ def with_running_weight(df: DataFrame, keys: Sequence[str], order: Order, weight
     )
 
 
-def with_side_of_middle(df: DataFrame, keys: Sequence[str], magnitude: str) -> DataFrame:
+def with_side_of_middle(
+    df: DataFrame, keys: Sequence[str], magnitude: str, weight: str = "1"
+) -> DataFrame:
     """Add `side`: -1 or 1 if a positive `magnitude` is below or above its key's middle, 0 if near.
 
     This takes a histogram of logarithmic bands and no sort. For a median, the values on either
@@ -117,7 +119,7 @@ def with_side_of_middle(df: DataFrame, keys: Sequence[str], magnitude: str) -> D
     by_key = f"PARTITION BY {', '.join(keys)}"
     middle_bands = (
         banded.groupBy(*keys, "_band")
-        .count()
+        .agg(F.expr(f"sum({weight}) AS count"))
         .selectExpr(
             "*",
             f"sum(count) OVER ({by_key} ORDER BY _band) AS _through",

@@ -116,13 +116,16 @@ def price_outliers(rows: DataFrame, min_rows: int = 5, factor: int = 2) -> DataF
         subset=["practice", "bnf_code"]
     )
     # Prices stay fractions of whole numbers throughout, so that they are compared exactly.
-    priced = with_exprs(priced, cents="bigint(rint(double(act_cost) * 100))")
+    # The source is read only here, into narrow rows that count each practice's equal purchases.
+    priced = materialize(
+        priced.groupBy(*product, "practice", "act_cost", "quantity").agg(F.expr("count(*) AS rows"))
+    ).selectExpr("*", "bigint(rint(double(act_cost) * 100)) AS cents")
     price = f"struct(side, {_fraction_order('cents', 'quantity')}, cents, quantity)"
     near_middle = exprs("IF(side = 0, cents, 0) AS cents", "IF(side = 0, quantity, 1) AS quantity")
     prices = (
-        with_side_of_middle(priced, product, "cents / quantity")
+        with_side_of_middle(priced, product, "cents / quantity", "rows")
         .groupBy(*product, "side", *near_middle)
-        .count()
+        .agg(F.sum("rows").alias("count"))
         .selectExpr(*product, f"{price} AS price", "count")
     )
     usual = (
@@ -136,15 +139,16 @@ def price_outliers(rows: DataFrame, min_rows: int = 5, factor: int = 2) -> DataF
     )
     paid = "CAST(cents AS DECIMAL(10,0)) * usual_quantity"
     due = "CAST(usual_cents AS DECIMAL(10,0)) * quantity"
+    excess = "cents - usual_cents / usual_quantity * quantity"
     return (
         lookup(priced, materialize(usual), product, "inner")
         .where(f"{paid} > {factor} * {due}")
         .groupBy("practice", "row_period")
         .agg(
             *exprs(
-                "count(*) AS outlier_rows",
-                f"{money_sum('act_cost')} AS outlier_cost",
-                "sum(cents - usual_cents / usual_quantity * quantity) / 100 AS possible_saving",
+                "sum(rows) AS outlier_rows",
+                f"{money_sum('act_cost * rows')} AS outlier_cost",
+                f"sum(rows * ({excess})) / 100 AS possible_saving",
             )
         )
     )

@@ -59,9 +59,9 @@ def fleets(rides: DataFrame) -> DataFrame:
         "taxi_id", f"nullif(company, '{UNKNOWN}') AS company"
     )
     links = materialize(links.distinct())
-    taxis = links.groupBy("taxi_id").agg(F.min("company").alias("home"))
+    taxis = materialize(links.groupBy("taxi_id").agg(F.min("company").alias("home")))
     ties = lookup(links, taxis, ["taxi_id"]).selectExpr("company AS src", "home AS dst")
-    groups = materialize(connected_components(ties).toDF("company", "fleet"))
+    groups = connected_components(ties).toDF("company", "fleet")
 
     def with_fleet(df: DataFrame) -> DataFrame:
         return lookup(df, groups, ["company"]).withColumn("fleet", F.coalesce("fleet", "company"))

@@ -32,14 +32,16 @@ def predict_tips(rides: DataFrame, first_day: date) -> DataFrame:
             "xxhash64(company) AS company",
         )
     )
-    training = trips.where("NOT is_new")
-    overall = training.selectExpr("coalesce(avg(int(tipped)), 0.5D)").scalar()
-    by_payment = training.groupBy("payment").agg(F.expr("avg(int(tipped)) AS payment_share"))
-    by_company = training.groupBy("payment", "company").agg(
-        *exprs("count(*) AS own_rides", "count_if(tipped) AS own_tips")
+    by_company = materialize(
+        trips.where("NOT is_new")
+        .groupBy("payment", "company")
+        .agg(*exprs("count(*) AS own_rides", "count_if(tipped) AS own_tips"))
     )
+    share = "sum(own_tips) / sum(own_rides)"
+    by_payment = by_company.groupBy("payment").agg(F.expr(f"{share} AS payment_share"))
+    overall = by_company.selectExpr(f"coalesce({share}, 0.5D)").scalar()
 
-    scored = lookup(trips.where("is_new"), by_payment, ["payment"])
+    scored = lookup(trips.where("is_new"), materialize(by_payment), ["payment"])
     scored = lookup(scored, by_company, ["payment", "company"]).fillna(0, ["own_rides", "own_tips"])
     return scored.withColumn("prior", F.coalesce("payment_share", overall)).selectExpr(
         "trip_id",
