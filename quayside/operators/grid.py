@@ -10,6 +10,9 @@ from quayside.plans.parallel import cores
 
 CELLS_PER_SIDE = 25
 
+# A point this close below a grid line, in cell widths, is taken to be on it.
+_LINE_TOLERANCE = 0.000001
+
 
 def _grid_line(axis: str, n: str, cells_per_side: int) -> str:
     """The nth line of the grid. The last is the box's own edge, so rounding leaves no gap."""
@@ -53,14 +56,24 @@ def grid_cells(
     shapes: DataFrame, keys: Sequence[str], cells_per_side: int = CELLS_PER_SIDE
 ) -> DataFrame:
     """All cells of each shape's box, with `segment_id`, their edges and `cell_wkt`."""
-    return (
-        with_bounds(shapes)
-        .selectExpr("*", f"explode(sequence(0, {cells_per_side**2 - 1})) AS _index")
-        .selectExpr(*keys, f"{_cell('_index', cells_per_side)} AS _cell")
-        .selectExpr(*keys, "_cell.*")
+    register_box_grid(shapes.sparkSession, cells_per_side)
+    return shapes.sparkSession.sql(
+        f"""SELECT {", ".join([*keys, "cell.*"])}
+        FROM {{boxes}}, LATERAL box_grid(min_x, max_x, min_y, max_y) AS cell""",
+        boxes=with_bounds(shapes),
     )
 
 
+def segment_at(x: str, y: str, cells_per_side: int = CELLS_PER_SIDE) -> str:
+    """The `segment_id` of a point in the box `min_x` to `max_y`; on a grid line, the higher one."""
+
+    def band(value: str, axis: str) -> str:
+        cells = f"try_divide({value} - min_{axis}, (max_{axis} - min_{axis}) / {cells_per_side})"
+        return f"least(floor({cells} + {_LINE_TOLERANCE}D), {cells_per_side - 1})"
+
+    return f"int({band(y, 'y')} * {cells_per_side} + {band(x, 'x')} + 1)"
+
+
 def clip_to_grid(
     shapes: DataFrame, keys: Sequence[str], cells_per_side: int = CELLS_PER_SIDE
 ) -> DataFrame:

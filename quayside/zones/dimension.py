@@ -6,7 +6,7 @@ from quayside.functions import fields
 from quayside.functions.geometry import GEOMETRY_TYPE
 from quayside.operators import grid
 from quayside.operators.spatial import ShapeIndex
-from quayside.plans.parallel import together
+from quayside.plans.parallel import spread, together
 from quayside.sources.csv import REJECT_COLUMNS, CsvFormat, Layout, parse_lines, records, rejects
 from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
@@ -58,7 +58,9 @@ ZONES = Table(
 REJECTED_LINES = Table("cabs_stage", "rejected_zone_lines", REJECT_COLUMNS)
 INVALID_SHAPES = Table("cabs_stage", "invalid_zone_shapes", POLYGON_CSV.columns)
 
-_CELL_KEY = {"location_id": "bigint", "shape_no": "int", "segment_id": "int"}
+_SHAPE_KEY = {"location_id": "bigint", "shape_no": "int"}
+_CELL_KEY = {**_SHAPE_KEY, "segment_id": "int"}
+GRID_SHAPES = Table("cabs_stage", "zone_grid_shapes", {**_SHAPE_KEY, "geometry": GEOMETRY_TYPE})
 GRID_CELLS = Table(
     "cabs_stage",
     "zone_grid_cells",
@@ -74,7 +76,7 @@ GRID_PIECES = Table(
     {**_CELL_KEY, "covered_share": "double", "geometry": GEOMETRY_TYPE},
 )
 
-TABLES = (ZONES, REJECTED_LINES, INVALID_SHAPES, GRID_CELLS, GRID_PIECES)
+TABLES = (ZONES, REJECTED_LINES, INVALID_SHAPES, GRID_SHAPES, GRID_CELLS, GRID_PIECES)
 
 # A piece that covers no more of its cell than this only touches the cell.
 _SLIVER_SHARE = 0.000001
@@ -130,8 +132,9 @@ def import_zone_files(
 
 
 def build_grid_cells(warehouse: Warehouse, shapes: DataFrame) -> None:
-    """Replace the table of unclipped cells over each shape's bounding box."""
-    warehouse.replace(GRID_CELLS, grid.grid_cells(distinct_shapes(shapes), SHAPE_KEY))
+    """Replace the tables of numbered shapes and of the unclipped cells over their boxes."""
+    warehouse.replace(GRID_SHAPES, distinct_shapes(shapes))
+    warehouse.replace(GRID_CELLS, grid.grid_cells(spread(warehouse.read(GRID_SHAPES)), SHAPE_KEY))
 
 
 def build_grid_pieces(warehouse: Warehouse, shapes: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """What the zone jobs return, as DuckDB SQL over the raw tables."""
 
-from quayside.sources.expected import NUMBER, lookup_lines, lookup_records
+from quayside.sources.expected import NUMBER, lookup_lines, lookup_records, money
 
 ZONE_LINES = lookup_lines(
     "zone_lookup.csv", ["zone_id", "borough", "zone_name", "service_zone"], "zone_id"
@@ -94,12 +94,13 @@ ring_tests AS (
     WHERE y BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY ALL
 ),
-contained AS MATERIALIZED (
-    SELECT DISTINCT x, y, location_id
+in_shapes AS MATERIALIZED (
+    SELECT DISTINCT x, y, location_id, text_no
     FROM ring_tests
     GROUP BY x, y, location_id, text_no, polygon_no
     HAVING min(ring_no) = 1 AND bool_and(inside = (ring_no = 1) AND NOT touching)
-)"""
+),
+contained AS MATERIALIZED (SELECT DISTINCT x, y, location_id FROM in_shapes)"""
 
 
 # Defines `located`: the staged trips with a zone and its origin at each end.
@@ -169,3 +170,19 @@ TRIP_ZONE_ASSIGN = f"""
 WITH {LOCATED}
 SELECT stage_id, pickup_location_id, pickup_origin, dropoff_location_id, dropoff_origin FROM located
 """
+
+ZONE_CELL_DEMAND = f"""
+WITH {containment("cab_trips_staged")},
+points (x, y, is_pickup, amount) AS (
+    SELECT pickup_longitude, pickup_latitude, true, total_amount FROM cab_trips_staged
+    UNION ALL SELECT dropoff_longitude, dropoff_latitude, false, NULL FROM cab_trips_staged
+)
+SELECT
+    location_id, shape_no,
+    (25 * least(floor((y - min_y) / ((max_y - min_y) / 25) + 1e-6), 24)
+        + least(floor((x - min_x) / ((max_x - min_x) / 25) + 1e-6), 24) + 1)::INT AS segment_id,
+    count(*) FILTER (is_pickup) AS pickups, count(*) FILTER (NOT is_pickup) AS dropoffs,
+    {money("sum(amount)")} AS amount_total
+FROM points JOIN in_shapes USING (x, y) JOIN zones USING (location_id, text_no)
+GROUP BY 1, 2, 3
+"""

@@ -18,13 +18,17 @@ def zone_index(shapes: DataFrame) -> ShapeIndex:
     return ShapeIndex(with_geometry(shapes.select("location_id", "shape_wkt")), "location_id")
 
 
-def containing_zones(trips: DataFrame, zones: ShapeIndex) -> DataFrame:
-    """One row per trip, `trip_end` and zone that contains that end's point."""
+def trip_ends(trips: DataFrame, *columns: str) -> DataFrame:
+    """Some `columns` of each trip with each `trip_end` that has a point, as `x` and `y`."""
     ends = ", ".join(
         f"struct('{end}' AS trip_end, {end}_longitude AS x, {end}_latitude AS y)" for end in ENDS
     )
-    points = trips.selectExpr("stage_id", f"inline(array({ends}))").where("x IS NOT NULL")
-    located = zones.with_ids(points, "x", "y", "zones")
+    return trips.selectExpr(*columns, f"inline(array({ends}))").where("x IS NOT NULL")
+
+
+def containing_zones(trips: DataFrame, zones: ShapeIndex) -> DataFrame:
+    """One row per trip, `trip_end` and zone that contains that end's point."""
+    located = zones.with_ids(trip_ends(trips, "stage_id"), "x", "y", "zones")
     return located.selectExpr("stage_id", "trip_end", "explode(zones) AS location_id")
 
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.grid import register_box_grid
 from quayside.sources.raw import read_lookup_file, read_raw
 from quayside.sources.warehouse import Warehouse
-from quayside.zones import dimension, hotspots, locate, shapes
+from quayside.zones import demand, dimension, hotspots, locate, shapes
 from quayside.zones.raw import located_trips, raw_zone_index
 
 
@@ -28,9 +27,8 @@ def zone_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the 625 rectangles over each shape, and define `box_grid` to make them in SQL."""
+    """Store the 625 rectangles over each shape, made by the SQL table function `box_grid`."""
     warehouse = Warehouse.temporary(spark)
-    register_box_grid(spark)
     dimension.build_grid_cells(warehouse, read_raw(spark, data_dir, "zone_shapes"))
     return warehouse.read(dimension.GRID_CELLS)
 
@@ -44,6 +42,13 @@ def zone_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(dimension.GRID_PIECES).drop("geometry")
 
 
+def zone_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the trips in the stored grid, and total pickups, drop-offs and takings per cell."""
+    warehouse = Warehouse.temporary(spark)
+    dimension.build_grid_cells(warehouse, read_raw(spark, data_dir, "zone_shapes"))
+    return demand.cell_demand(warehouse, read_raw(spark, data_dir, "cab_trips_staged"))
+
+
 def point_in_zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every pickup and drop-off point with all zones that contain it."""
     zones = raw_zone_index(spark, data_dir)

@@ -13,6 +13,7 @@ SQL = {
     queries.zone_boundary_vertices: expected.ZONE_BOUNDARY_VERTICES,
     queries.zone_dimension_build: expected.ZONE_DIMENSION_BUILD,
     queries.point_in_zone_join: expected.POINT_IN_ZONE_JOIN,
+    queries.zone_cell_demand: expected.ZONE_CELL_DEMAND,
     queries.trip_zone_assign: expected.TRIP_ZONE_ASSIGN,
 }
 
