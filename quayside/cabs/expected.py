@@ -378,3 +378,29 @@ FROM ({ZONE_PAIR_TRIPS})
 GROUP BY pickup_location_id, dropoff_location_id
 QUALIFY rank_no <= 3
 """
+
+# What loading would make of each landed file that has a layout.
+FILE_TOTALS = f"""
+WITH {_LOADED}
+SELECT
+    file_name, data_lines, rejected_lines, rejected_lines <= 10000 AS passed,
+    count(line_id) AS trips, count(pickup_location_id) AS located,
+    {money("sum(total_amount)")} AS amount
+FROM files LEFT JOIN filled USING (file_name)
+GROUP BY file_name, data_lines, rejected_lines
+"""
+
+CAB_FILE_RELOAD = f"""
+SELECT
+    file_name, file_name IN (SELECT file_name FROM cab_trip_corrections) AS requeued,
+    if(coalesce(b.passed, a.passed), 'loaded', 'pending') AS status,
+    coalesce(a.trips, 0) AS trips_before,
+    coalesce(if(b.passed, b.trips, a.trips), 0) AS trips_after,
+    coalesce(a.rejected_lines, 0) AS rejects_before,
+    coalesce(b.rejected_lines, a.rejected_lines, 0) AS rejects_after,
+    coalesce(if(b.passed, b.located, a.located), 0) AS located_after,
+    if(b.passed, b.amount, a.amount) AS amount_after
+FROM ({LISTED_FILES})
+LEFT JOIN ({FILE_TOTALS}) a USING (file_name)
+LEFT JOIN ({FILE_TOTALS.replace("cab_trip_lines", "cab_trip_corrections")}) b USING (file_name)
+"""

@@ -1,6 +1,6 @@
 """The incremental load of monthly trip files into the trip table."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Collection, Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,10 @@ from quayside.cabs.setup import set_up
 from quayside.cabs.staging import REJECT_BUDGET, store_files
 from quayside.functions.sql import exprs, literal, with_exprs
 from quayside.operators.constraints import first_broken_column
+from quayside.operators.dimensions import with_new_keys
 from quayside.operators.joins import lookup
 from quayside.operators.spatial import ShapeIndex
-from quayside.plans.budget import FileResult, passed
+from quayside.plans.budget import FileResult, OnFiles, passed
 from quayside.plans.manifest import Manifest
 from quayside.plans.runlog import RunLog
 from quayside.sources.csv import Layout
@@ -54,12 +55,15 @@ def load_pending(
     *,
     reject_budget: int = REJECT_BUDGET,
     files_per_commit: int = FILES_PER_COMMIT,
-    before_stamp: Callable[[list[FileResult]], None] | None = None,
+    renumber: bool = False,
+    before_stamp: OnFiles | None = None,
+    after_stamp: OnFiles | None = None,
 ) -> list[FileResult]:
     """Load the manifest's pending files as one logged run.
 
     Files that have not landed, have no layout or are over the budget stay pending. `before_stamp`
-    is called with each group of stored files, and may raise an error to leave them pending too.
+    is called with each group of stored files, and may raise an error to leave them pending too;
+    `after_stamp` is called once they are stamped. For `renumber`, see `store_trips`.
     """
     manifest = Manifest(warehouse, tables.MANIFEST)
     results: list[FileResult] = []
@@ -67,16 +71,30 @@ def load_pending(
         pending = loadable_files(manifest.pending())
         for names in batched(source.landed(pending), files_per_commit):
             file_ids = {name: pending[name] for name in names}
-            group = store_trips(warehouse, source.read(file_ids), file_ids, zones, reject_budget)
+            lines = source.read(file_ids)
+            group = store_trips(warehouse, lines, file_ids, zones, reject_budget, renumber)
             if before_stamp:
                 before_stamp(group)
+            run.log_files({result.file: result for result in group})
             manifest.mark_loaded(F.col("file_name").isin(passed(group)))
-            for result in group:
-                run.log_file(result.file, result)
+            if after_stamp:
+                after_stamp(group)
             results += group
     return results
 
 
+def reload_files(
+    warehouse: Warehouse, source: LineSource, zones: ShapeIndex, names: Collection[str]
+) -> list[FileResult]:
+    """Requeue the listed files among `names`, and load their new versions as a run of its own.
+
+    Each replaces its rejected lines, and its trips unless it is over the budget. The trips, rejects
+    and stamps of loaded files with other names stay as they are.
+    """
+    Manifest(warehouse, tables.MANIFEST).requeue(F.col("file_name").isin(list(names)))
+    return load_pending(warehouse, source, zones, renumber=not source.ids_follow_files)
+
+
 def loadable_files(manifest_rows: DataFrame) -> dict[str, int]:
     """The id of each manifest file that has a layout, by file name."""
     routed = with_layout(manifest_rows).where("layout IS NOT NULL")
@@ -89,10 +107,13 @@ def store_trips(
     file_ids: Mapping[str, int],
     zones: ShapeIndex,
     reject_budget: int = REJECT_BUDGET,
+    renumber: bool = False,
 ) -> list[FileResult]:
     """Replace the trips and rejected lines of whole files. A large load needs no shuffle.
 
     A trip that does not fit the trip table is rejected as 'domain:<column>', outside the budget.
+    A trip takes its line's id. Where other files' trips may have those ids, `renumber` gives it one
+    after theirs instead.
     """
     ids = literal_frame(
         warehouse.spark, {"file_name": "string", "src_file_id": "bigint"}, file_ids.items()
@@ -100,7 +121,11 @@ def store_trips(
 
     def publish(trips: DataFrame, names: list[str]) -> None:
         rows = _production_rows(lookup(trips, ids, ["file_name"], "inner"), zones)
-        warehouse.replace_partitions(tables.TRIPS, rows, [file_ids[name] for name in names])
+        replaced = [file_ids[name] for name in names]
+        if renumber:
+            staying = warehouse.read(tables.TRIPS).where(~F.col("src_file_id").isin(replaced))
+            rows = with_new_keys(rows.drop("trip_id"), staying, "trip_id", ["line_id"]).rows
+        warehouse.replace_partitions(tables.TRIPS, rows, replaced)
 
     return store_files(warehouse, _checked_lines(lines), file_ids, publish, reject_budget)
 

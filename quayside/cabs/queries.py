@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.cabs import codes, fares, flows, layouts, reports, setup, staging, tables, upkeep
-from quayside.cabs.load import load_pending, reject_causes
+from quayside.cabs.load import load_pending, reject_causes, reload_files
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
 from quayside.cabs.raw import prepare_trip_load
 from quayside.functions.sql import exprs, money_sum
@@ -17,6 +17,7 @@ from quayside.plans.manifest import STATUS, Manifest
 from quayside.plans.parallel import together
 from quayside.plans.runlog import RunLog
 from quayside.plans.scratch import checkpoint
+from quayside.sources.csv import UNREADABLE
 from quayside.sources.lines import LineTable
 from quayside.sources.raw import read_lookup_file, read_raw
 from quayside.sources.warehouse import Warehouse
@@ -116,6 +117,39 @@ def cab_trips_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cab_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trip files, reload those that were corrected, and compare each before and after."""
+    warehouse = Warehouse.temporary(spark)
+    zones = prepare_trip_load(warehouse, data_dir)
+
+    def totals(when: str, *measures: str) -> DataFrame:
+        trips = warehouse.read(tables.TRIPS)
+        rejects = warehouse.read(tables.REJECTED_LINES).where(UNREADABLE)
+        counts = (f"count(trip_id) AS trips_{when}", f"count(reason) AS rejects_{when}")
+        return trips.unionByName(rejects, True).groupBy("file_name").agg(*exprs(*counts, *measures))
+
+    load_pending(warehouse, LineTable(_lines(spark, data_dir)), zones)
+    before = checkpoint(totals("before"))
+    corrections = LineTable(read_raw(spark, data_dir, "cab_trip_corrections"))
+    corrected = corrections.landed()
+    reload_files(warehouse, corrections, zones, corrected)
+
+    after = totals(
+        "after",
+        "count(pickup_location_id) AS located_after",
+        f"{money_sum('total_amount')} AS amount_after",
+    )
+    counts = ["trips_before", "trips_after", "rejects_before", "rejects_after", "located_after"]
+    return (
+        warehouse.read(tables.MANIFEST)
+        .withColumn("requeued", F.col("file_name").isin(corrected))
+        .join(before, "file_name", "left")
+        .join(after, "file_name", "left")
+        .fillna(0, counts)
+        .selectExpr("file_name", "requeued", f"{STATUS} AS status", *counts, "amount_after")
+    )
+
+
 def cab_code_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unify vendor and payment codes, and swap cab type and license for their lookup ids."""
     return codes.normalize_codes(_staged(spark, data_dir)).select(

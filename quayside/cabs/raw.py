@@ -1,5 +1,7 @@
 """The trip load's inputs in a folder of raw tables."""
 
+from pyspark.sql import SparkSession
+
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
 from quayside.operators.spatial import ShapeIndex
 from quayside.plans.parallel import together
@@ -9,14 +11,17 @@ from quayside.zones.dimension import LOOKUP_FILE, listed_shapes
 from quayside.zones.locate import zone_index
 
 
-def prepare_trip_load(warehouse: Warehouse, data_dir: str) -> ShapeIndex:
-    """Fill the manifest from the URL list, and index the zones that the zone dimension has."""
-    spark = warehouse.spark
+def listed_zone_index(spark: SparkSession, data_dir: str) -> ShapeIndex:
+    """An index of the zones that the zone dimension has."""
+    lookup_lines = read_lookup_file(spark, data_dir, LOOKUP_FILE)
+    return zone_index(listed_shapes(read_raw(spark, data_dir, "zone_shapes"), lookup_lines))
 
-    def index_zones() -> ShapeIndex:
-        lookup_lines = read_lookup_file(spark, data_dir, LOOKUP_FILE)
-        return zone_index(listed_shapes(read_raw(spark, data_dir, "zone_shapes"), lookup_lines))
 
+def prepare_trip_load(warehouse: Warehouse, data_dir: str) -> ShapeIndex:
+    """Fill the manifest from the URL list, and return the `listed_zone_index`."""
+    spark = warehouse.spark
     urls = read_lookup_file(spark, data_dir, URL_FILE)
-    zones, _ = together(spark, index_zones, lambda: refresh_manifest(warehouse, urls))
+    zones, _ = together(
+        spark, lambda: listed_zone_index(spark, data_dir), lambda: refresh_manifest(warehouse, urls)
+    )
     return zones

@@ -102,7 +102,6 @@ def import_files(
             return []
         parsed = layouts.parse_trip_lines(source.read(pending))
         results = store_files(warehouse, parsed, pending, store_trips, reject_budget)
+        run.log_files({result.file: result for result in results})
         manifest.mark_loaded(F.col("file_name").isin(budget.passed(results)))
-        for result in results:
-            run.log_file(result.file, result)
         return results

@@ -2,6 +2,7 @@
 
 from quayside.cabs.codes import LOOKUPS
 from quayside.cabs.layouts import AMOUNTS, TRIP_CSV
+from quayside.plans.deliveries import delivery_table
 from quayside.plans.runlog import log_tables
 from quayside.sources.csv import REJECT_COLUMNS
 from quayside.sources.lines import LINE_COLUMNS
@@ -111,6 +112,7 @@ STAGED_TRIPS = Table(
 
 REJECTED_LINES = Table(STAGING, "rejected_trip_lines", REJECT_COLUMNS, partition_by="file_name")
 REJECTED_URLS = Table(STAGING, "rejected_urls", LINE_COLUMNS)
+DELIVERIES = delivery_table(STAGING)
 LOG = log_tables(STAGING)
 
 ALL = (
@@ -124,6 +126,7 @@ ALL = (
     STAGED_TRIPS,
     REJECTED_LINES,
     REJECTED_URLS,
+    DELIVERIES,
     *LOG,
     *zones.TABLES,
 )

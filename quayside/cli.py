@@ -18,6 +18,7 @@ from quayside.plans.runlog import RunLog
 from quayside.prescriptions import discovery
 from quayside.prescriptions import load as prescription_load
 from quayside.prescriptions import tables as prescription_tables
+from quayside.prescriptions.facts import relink_substances
 from quayside.rides import load as ride_load
 from quayside.rides import tables as ride_tables
 from quayside.sales import countries, generate, reports
@@ -39,7 +40,8 @@ _TABLES = {
     "prescriptions": prescription_tables,
     "sales": sales_tables,
 }
-_WITH_MANIFEST = ["cabs", "prescriptions"]
+_WITH_LOG = ["cabs", "prescriptions"]
+_WITH_MANIFEST = [*_WITH_LOG, "rides"]
 
 _SNOWFLAKE = [sales_tables.SALES, sales_tables.AGENTS, sales_tables.TERRITORIES]
 _SALES_REPORTS = {
@@ -72,14 +74,30 @@ def _load(options: Options) -> int:
     """Load the pending CSV files of a landing folder."""
     warehouse = _warehouse(options)
     if options.subject == "rides":
-        print(ride_load.load_landing_folder(warehouse, options.landing))
-        return 0
+        report, damaged = ride_load.load_landing_folder(warehouse, options.landing)
+        print(report)
+        for name, lines in damaged.items():
+            print(f"{name}: {lines} unreadable lines; it stays pending")
+        return int(bool(damaged))
     if options.subject == "cabs":
         results = cab_load.load_landing_folder(warehouse, options.landing)
         return _report_files((result.file, result) for result in results)
     return _report_files(prescription_load.load_landing_folder(warehouse, options.landing).items())
 
 
+def _reload_cabs(options: Options) -> int:
+    """Load corrected versions of some trip files in place of the stored ones."""
+    warehouse = _warehouse(options)
+    folder, zones = LandingFolder(warehouse.spark, options.landing), stored_zone_index(warehouse)
+    results = cab_load.reload_files(warehouse, folder, zones, options.files)
+    return _report_files((result.file, result) for result in results)
+
+
+def _relink(options: Options) -> None:
+    """Link the stored prescriptions to substances that were listed after they were loaded."""
+    _deliver(relink_substances(_warehouse(options)).where("old_chem_sub <> new_chem_sub"), options)
+
+
 def _stage_cabs(options: Options) -> None:
     """Replace the cab staging table with the readable lines of all trip files in a folder."""
     warehouse = _warehouse(options)
@@ -206,13 +224,19 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("data_dir")
 
     sub = command("load", _load)
-    sub.add_argument("subject", choices=["cabs", "rides", "prescriptions"])
+    sub.add_argument("subject", choices=_WITH_MANIFEST)
+    sub.add_argument("landing")
+
+    sub = command("reload-cabs", _reload_cabs)
     sub.add_argument("landing")
+    sub.add_argument("files", nargs="+")
+
+    command("relink", _relink, shows=True)
 
     command("stage-cabs", _stage_cabs).add_argument("landing")
 
     sub = command("watch", _watch)
-    sub.add_argument("subject", choices=_WITH_MANIFEST)
+    sub.add_argument("subject", choices=_WITH_LOG)
     sub.add_argument("landing")
     sub.add_argument("--checkpoint", required=True)
     sub.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
@@ -226,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
         "--requeue", metavar="CONDITION", nargs="?", const=SKIPPED, help="by default the skipped"
     )
 
-    command("log", _log, shows=True).add_argument("subject", choices=_WITH_MANIFEST)
+    command("log", _log, shows=True).add_argument("subject", choices=_WITH_LOG)
 
     sub = command("reset", _reset)
     sub.add_argument("subject", choices=_TABLES)

@@ -54,6 +54,14 @@ def with_exprs(df: DataFrame, **columns: str) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
+def repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says. Two steps keep the arrays behind that small."""
+    step = 1 << 16
+    steps = df.selectExpr("*", f"explode(sequence(0, {times}, {step})) AS _done")
+    copies = f"explode(array_repeat(0, int(least({times} - _done, {step})))) AS _copy"
+    return steps.selectExpr("*", copies).drop("_done", "_copy")
+
+
 def in_small_methods(expression: str) -> str:
     """`expression`, in a form that takes its projection out of whole-stage code generation.
 

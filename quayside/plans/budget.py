@@ -1,8 +1,8 @@
 """Reject budgets: how many bad rows a file may have and still be loaded."""
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +33,7 @@ class FileResult:
     """How one file fared. A failed file loads nothing and stays pending.
 
     `left_out` counts, by reason, the readable rows that were set aside outside the budget.
+    `refusal` says why a file failed without being read.
     """
 
     file: str | int
@@ -40,20 +41,19 @@ class FileResult:
     rows_read: int = 0
     rows_rejected: int = 0
     left_out: Mapping[str, int] = field(default_factory=dict)
+    refusal: str | None = None
 
     @property
     def failed(self) -> bool:
-        return self.rows_rejected > self.reject_budget
+        return bool(self.refusal) or self.rows_rejected > self.reject_budget
 
     @property
     def rows_imported(self) -> int:
         unused = self.rows_rejected + sum(self.left_out.values())
         return 0 if self.failed else self.rows_read - unused
 
-    def reduced_to(self, rows_stored: int, reason: str) -> "FileResult":
-        """This result, with the imported rows beyond those stored counted as left out."""
-        lost = self.rows_imported - rows_stored
-        return replace(self, left_out={**self.left_out, reason: lost}) if lost else self
+
+OnFiles = Callable[[list[FileResult]], None]
 
 
 def file_results(outcomes: DataFrame, reject_budget: int, files: Iterable = ()) -> list[FileResult]:

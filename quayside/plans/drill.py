@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from contextlib import suppress
 
-from quayside.plans.budget import FileResult
+from quayside.plans.budget import FileResult, OnFiles, passed
 
 
 class PlannedStop(Exception):
@@ -19,3 +19,16 @@ def run_until_stored(load: Callable[..., object]) -> None:
 
     with suppress(PlannedStop):
         load(files_per_commit=1, before_stamp=stop)
+
+
+def stop_once() -> OnFiles:
+    """A hook that ends a load the first time that it is shown a loaded file, and never again."""
+    stopped = False
+
+    def stop(results: list[FileResult]) -> None:
+        nonlocal stopped
+        if passed(results) and not stopped:
+            stopped = True
+            raise PlannedStop("recovery drill")
+
+    return stop

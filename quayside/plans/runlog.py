@@ -1,6 +1,6 @@
-"""An append-only log of load runs, with one entry for each thing worth knowing about a file."""
+"""A log of load runs, with one entry for each thing worth knowing about a file."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -15,6 +15,11 @@ from quayside.plans.parallel import together
 from quayside.sources.tables import Table, literal_frame
 from quayside.sources.warehouse import Warehouse
 
+IMPORTED = "rows imported"
+REJECTED = "rows rejected"
+LEFT_OUT = "rows left out"
+OVER_BUDGET = "over the budget"
+
 
 class LogTables(NamedTuple):
     """The two tables of a run log."""
@@ -51,36 +56,72 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+class _Entry(NamedTuple):
+    log_level: str
+    log_message: str
+    file_name: str | None = None
+    row_count: int | None = None
+
+
 class Run:
-    """The entries of a run in progress."""
-
-    def __init__(self, run_id: int) -> None:
-        self.run_id = run_id
-        self.status = "OK"
-        self.rows_imported = 0
-        self.entries: list[tuple] = []
-
-    def log(
-        self, level: str, message: str, file_name: str | None = None, rows: int | None = None
-    ) -> None:
-        """Add an entry. One at level 'ERROR' makes the run 'FAILED'."""
-        detail_no = len(self.entries) + 1
-        self.entries.append((self.run_id, detail_no, _now(), level, message, file_name, rows))
-        if level == "ERROR":
-            self.status = "FAILED"
-
-    def log_file(self, file_name: str, result: FileResult) -> None:
-        """Log an error for a file over its budget, else its rows and any rejects."""
-        if result.failed:
-            message = f"over the budget of {result.reject_budget} rejects; the file stays pending"
-            self.log("ERROR", message, file_name, result.rows_rejected)
-            return
-        self.rows_imported += result.rows_imported
-        self.log("INFO", "rows imported", file_name, result.rows_imported)
-        if result.rows_rejected:
-            self.log("WARN", "rows rejected", file_name, result.rows_rejected)
-        for reason, rows in sorted(result.left_out.items()):
-            self.log("WARN", f"rows left out: {reason}", file_name, rows)
+    """A run in progress. Every call stores its entries at once, so they outlive a killed run."""
+
+    def __init__(self, warehouse: Warehouse, tables: LogTables, job_name: str) -> None:
+        self._warehouse = warehouse
+        self._tables = tables
+        self._job_name = job_name
+        self._start_time = _now()
+        self._failed = False
+        self._rows_imported = self._entry_count = 0
+
+        runs, details = map(warehouse.read, tables)
+        logged = runs.selectExpr("run_id", "'' AS log_level").union(details["run_id", "log_level"])
+        latest, finished = logged.selectExpr(
+            "coalesce(max(run_id), 0)", "coalesce(max(IF(log_level = 'FINISH', run_id, 0)), 0)"
+        ).first()
+        self.run_id = latest + 1
+        cut_short = details.where(f"run_id > {finished}").select(*_Entry._fields)
+        self._resumed = set(map(tuple, cut_short.collect())) if finished < latest else set()
+
+    def log_files(self, results: Mapping[str, FileResult]) -> None:
+        """Log an error for each file that failed, and the rows and rejects of the others.
+
+        Call this before the files are stamped. If a run dies in between, the next one loads them
+        again but does not repeat their entries.
+        """
+        entries = []
+        for name, result in results.items():
+            self._failed |= result.failed
+            self._rows_imported += result.rows_imported
+            if not self._resumed.issuperset(own := list(_file_entries(name, result))):
+                entries += own
+        self._store(entries)
+
+    def finish(self) -> None:
+        """End the run, as 'FAILED' if any of its files did."""
+        self._store([_Entry("FINISH", "run finished", None, self._rows_imported)], ended=True)
+
+    def stop(self, error: BaseException) -> None:
+        """End the run as 'FAILED', by an error."""
+        self._failed = True
+        message = f"run stopped by {type(error).__name__}: {error}"
+        self._store([_Entry("ERROR", message)], ended=True)
+
+    def _store(self, entries: list[_Entry], ended: bool = False) -> None:
+        warehouse, (runs, details) = self._warehouse, self._tables
+        numbered = enumerate(entries, self._entry_count + 1)
+        rows = [(self.run_id, detail_no, _now(), *entry) for detail_no, entry in numbered]
+        rows = literal_frame(warehouse.spark, details.columns, rows).coalesce(1)
+        steps = [lambda: warehouse.append(details, rows)]
+
+        if ended or not self._entry_count:
+            status = ("FAILED" if self._failed else "OK") if ended else "RUNNING"
+            own = (self.run_id, self._job_name, status, self._start_time, _now() if ended else None)
+            others = warehouse.read(runs).where(f"run_id <> {self.run_id}")
+            headers = others.union(literal_frame(warehouse.spark, runs.columns, [own]))
+            steps.append(lambda: warehouse.replace(runs, headers.coalesce(1)))
+        self._entry_count += len(entries)
+        together(warehouse.spark, *steps)
 
 
 class RunLog:
@@ -92,22 +133,14 @@ class RunLog:
 
     @contextmanager
     def run(self, job_name: str) -> Iterator[Run]:
-        """Log the `with` block as a run. It is stored when the block ends, even by an error."""
-        start_time = _now()
-        run = Run(self._last_run_id() + 1)
+        """Log the `with` block as a run. One that is killed keeps the status 'RUNNING'."""
+        run = Run(self._warehouse, self._tables, job_name)
         try:
             yield run
-            run.log("FINISH", "run finished", rows=run.rows_imported)
         except BaseException as error:
-            run.log("ERROR", f"run stopped by {type(error).__name__}: {error}")
+            run.stop(error)
             raise
-        finally:
-            header = (run.run_id, job_name, run.status, start_time, _now())
-            together(
-                self._warehouse.spark,
-                lambda: self._append(self._tables.runs, [header]),
-                lambda: self._append(self._tables.details, run.entries),
-            )
+        run.finish()
 
     def entries(self) -> DataFrame:
         """All entries with their run's job name and status; `entry_no` 1 is the newest."""
@@ -116,11 +149,41 @@ class RunLog:
         headers = runs.selectExpr("run_id", "job_name", "status AS run_status")
         return lookup(numbered, headers, ["run_id"])
 
-    def _last_run_id(self) -> int:
-        runs, details = (self._warehouse.read(table).select("run_id") for table in self._tables)
-        latest = runs.union(details).orderBy(F.desc("run_id")).first()
-        return latest.run_id if latest else 0
-
-    def _append(self, table: Table, rows: list[tuple]) -> None:
-        frame = literal_frame(self._warehouse.spark, table.columns, rows)
-        self._warehouse.append(table, frame.coalesce(1))
+    def by_file(self) -> DataFrame:
+        """Each file's `logged_loads`, and the rows last `imported`, `rejected` and `left_out`."""
+
+        def rows(*messages: str) -> str:
+            is_counted = " OR ".join(f"startswith(log_message, '{text}')" for text in messages)
+            return f"sum(IF({is_counted}, row_count, 0))"
+
+        counts = {
+            "imported": rows(IMPORTED),
+            "rejected": rows(REJECTED, OVER_BUDGET),
+            "left_out": rows(LEFT_OUT),
+        }
+        return (
+            self._warehouse.read(self._tables.details)
+            .where("file_name IS NOT NULL")
+            .groupBy("file_name", "run_id")
+            .agg(
+                F.expr(f"count_if(log_message = '{IMPORTED}') AS loads"),
+                *(F.expr(f"{total} AS {name}") for name, total in counts.items()),
+            )
+            .groupBy("file_name")
+            .agg(
+                F.expr("int(sum(loads)) AS logged_loads"),
+                *(F.max_by(name, "run_id").alias(name) for name in counts),
+            )
+        )
+
+
+def _file_entries(name: str, result: FileResult) -> Iterator[_Entry]:
+    if result.failed:
+        cause = result.refusal or f"{OVER_BUDGET} of {result.reject_budget} rejects"
+        yield _Entry("ERROR", f"{cause}; the file stays pending", name, result.rows_rejected)
+        return
+    yield _Entry("INFO", IMPORTED, name, result.rows_imported)
+    if result.rows_rejected:
+        yield _Entry("WARN", REJECTED, name, result.rows_rejected)
+    for reason, rows in sorted(result.left_out.items()):
+        yield _Entry("WARN", f"{LEFT_OUT}: {reason}", name, rows)

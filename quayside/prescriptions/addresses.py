@@ -10,7 +10,7 @@ from quayside.functions.sql import first_label, with_exprs
 from quayside.operators.dimensions import insert_with_keys
 from quayside.operators.joins import lookup
 from quayside.operators.merge import last_per_key
-from quayside.plans.budget import FileResult, passed
+from quayside.plans.budget import FileResult, file_results, passed
 from quayside.plans.parallel import together
 from quayside.plans.scratch import checkpoint
 from quayside.prescriptions import tables
@@ -54,7 +54,7 @@ def store_addresses(
     """Keep the unusable rows of whole address files, and store the files that are within budget."""
 
     def store() -> list[FileResult]:
-        results = ADDRESSES.judge(screened, periods)
+        results = file_results(_outcomes(screened), ADDRESSES.reject_budget, periods)
         replace_months(warehouse, snapshot(imported_rows(screened, results)), passed(results))
         return results
 
@@ -67,6 +67,20 @@ def store_addresses(
     return results
 
 
+def _outcomes(screened: DataFrame) -> DataFrame:
+    """Each file's rows by outcome. Of a practice's usable rows, all but the last are superseded."""
+    why = F.expr(f"IF({REJECTED}, 'rejected', {_LEFT_OUT}) AS why")
+    outcomes = "IF(why IS NULL, map('loaded', 1, 'superseded', count - 1), map(why, count))"
+    return (
+        screened.groupBy("file_period", "practice", why)
+        .count()
+        .selectExpr("file_period", f"explode({outcomes}) AS (outcome, rows)")
+        .where("rows > 0")
+        .groupBy("file_period", "outcome")
+        .sum("rows")
+    )
+
+
 def changes(addresses: DataFrame) -> DataFrame:
     """The practices that appeared, vanished, moved or were renamed since the snapshot before."""
     addresses = checkpoint(addresses.select(*ADDRESS_KEY, "practice_name", "postcode_full"))

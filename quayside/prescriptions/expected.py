@@ -113,15 +113,54 @@ FROM {ROWS} r LEFT JOIN ({MONTHLY_ADDRESSES}) USING (row_period, practice)
 GROUP BY 1, 2
 """
 
+# The readable rows of files within budget that go unused. `phase` is their kind's turn in a load.
+LEFT_OUT_ROWS = f"""
+SELECT phase, file_period, outcome, count(*) AS row_count
+FROM (
+    SELECT 1 AS phase, file_period, CASE WHEN chem_sub IS NULL THEN 'missing_key'
+        WHEN chemical_name IS NULL THEN 'missing_name' END AS outcome
+    FROM {_SUBSTANCES} WHERE NOT rejected AND NOT failed
+    UNION ALL
+    SELECT 2, file_period, coalesce(
+        fault, if(row_id < max(row_id) OVER (PARTITION BY file_period, practice, fault),
+        'superseded', NULL))
+    FROM (
+        SELECT *, CASE WHEN practice IS NULL THEN 'missing_key'
+            WHEN row_period IS DISTINCT FROM file_period THEN 'other_period'
+            WHEN coalesce(strpos(postcode_full, ' '), 0) NOT BETWEEN 1 AND 6 THEN 'bad_postcode'
+        END AS fault
+        FROM {_ADDRESSES} WHERE NOT rejected AND NOT failed
+    )
+)
+WHERE outcome IS NOT NULL
+GROUP BY ALL
+UNION ALL
+SELECT 3, file_period, outcome, row_count FROM ({RX_LOAD_RECONCILIATION})
+WHERE outcome IN ('missing_key', 'other_period', 'no_address')
+"""
+
+RX_SUBSTANCE_RELINK = f"""
+WITH codes AS MATERIALIZED (
+    SELECT chem_sub, min(file_period) AS since FROM {_SUBSTANCES}
+    WHERE NOT rejected AND NOT failed AND chemical_name IS NOT NULL
+    GROUP BY chem_sub
+)
+SELECT
+    row_period,
+    CASE WHEN whole.since <= row_period THEN whole.chem_sub
+        WHEN section.since <= row_period THEN section.chem_sub ELSE '*NO_DATA*' END AS old_chem_sub,
+    f.chem_sub AS new_chem_sub, count(*) AS row_count, {TOTALS}
+FROM ({LOADED_FACTS}) f {_PREFIX_JOINS}
+GROUP BY 1, 2, 3
+"""
+
 RX_LOAD_AUDIT = f"""
 WITH files AS MATERIALIZED (
     SELECT *, list_position(['substances', 'addresses', 'prescriptions'], file_kind) AS phase
     FROM ({RX_IMPORT_STATUS})
 ),
 left_out AS MATERIALIZED (
-    SELECT 3 AS phase, file_period, sum(row_count) AS row_count FROM ({RX_LOAD_RECONCILIATION})
-    WHERE outcome IN ('missing_key', 'other_period', 'no_address')
-    GROUP BY file_period
+    {LEFT_OUT_ROWS}
 ),
 imported AS (
     SELECT phase, file_period, rows_imported - coalesce(sum(row_count), 0) AS n
@@ -135,10 +174,7 @@ entries (phase, file_period, step, log_level, log_message, n) AS (
     SELECT phase, file_period, 2, 'WARN', 'rows rejected', rows_rejected
     FROM files WHERE status = 'WARN'
     UNION ALL
-    SELECT
-        phase, file_period, 3, 'WARN', 'rows left out: missing key, other period or no address',
-        row_count
-    FROM left_out
+    SELECT phase, file_period, 3, 'WARN', 'rows left out: ' || outcome, row_count FROM left_out
     UNION ALL
     SELECT
         phase, file_period, 1, 'ERROR',

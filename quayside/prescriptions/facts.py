@@ -1,17 +1,17 @@
 """Linking prescription rows to both dimensions and storing them month by month."""
 
-from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import period_start
-from quayside.functions.sql import exprs, first_label, money_sum, with_exprs
+from quayside.functions.sql import exprs, first_label, money_sum, repeated, with_exprs
 from quayside.operators.constraints import enforce_links
-from quayside.operators.joins import lookup
-from quayside.plans.budget import FileResult, passed
+from quayside.operators.joins import fits_broadcast, lookup
+from quayside.plans.budget import FileResult, file_results, passed
 from quayside.plans.parallel import together
+from quayside.plans.scratch import materialize, staged
 from quayside.prescriptions import tables
 from quayside.prescriptions.addresses import ADDRESS_KEY
 from quayside.prescriptions.kinds import PRESCRIPTIONS, REJECTED
@@ -24,7 +24,6 @@ _LEFT_OUT = {
     "missing_key": "sha IS NULL OR pct IS NULL OR practice IS NULL OR bnf_code IS NULL",
     "other_period": "NOT row_period <=> file_period",
 }
-_LEFT_OUT_IN_SHORT = "missing key, other period or no address"
 
 
 def loadable(screened: DataFrame) -> DataFrame:
@@ -37,7 +36,6 @@ def reconcile(screened: DataFrame, addresses: DataFrame) -> DataFrame:
     by_practice = screened.groupBy(
         "file_period", "practice", F.expr(f"{first_label(_LEFT_OUT)} AS outcome")
     ).agg(*exprs("count(*) AS row_count", "sum(act_cost) AS cost_total"))
-    located = addresses.selectExpr("row_period AS file_period", "practice", "'loaded' AS found")
 
     def regrouped(counts: DataFrame, outcome: str) -> DataFrame:
         return (
@@ -47,7 +45,7 @@ def reconcile(screened: DataFrame, addresses: DataFrame) -> DataFrame:
         )
 
     by_outcome = regrouped(
-        by_practice.join(located, ["file_period", "practice"], "left"),
+        by_practice.join(_located(addresses), ["file_period", "practice"], "left"),
         "coalesce(outcome, found, 'no_address')",
     )
     rejects = "sum(IF(outcome = 'rejected', row_count, 0)) OVER (PARTITION BY file_period)"
@@ -61,25 +59,58 @@ def store_facts(
     """Keep the rejects of whole prescription files, and replace the months of those within budget.
 
     Rows are linked to the stored dimensions, and both keys are checked before anything is replaced.
-    The files are read in full twice, for their rejects and for their facts. The rows left out are
-    the remainder; `reconcile` tells why each of them is.
+    The files are read twice: into their rejects and a count for each practice, and into facts.
     """
     rejects = tables.REJECTED_ROWS[PRESCRIPTIONS]
-    read, facts, _ = together(
-        warehouse.spark,
-        lambda: _rows_per(screened, "file_period"),
-        lambda: _linked(warehouse, loadable(screened), periods),
-        lambda: warehouse.replace_partitions(rejects, screened.where(REJECTED), periods),
-    )
-    rejected = _rows_per(warehouse.read(rejects, periods), "file_period")
-    results = [
-        FileResult(period, PRESCRIPTIONS.reject_budget, read[period], rejected[period])
-        for period in sorted(periods)
-    ]
+    whole_row = f"struct({', '.join(name for name in screened.columns if name in rejects.columns)})"
+    reject = f"IF({REJECTED}, {whole_row}, NULL) AS reject"
+    groups = exprs(f"{first_label(_LEFT_OUT)} AS why", reject)
+    with staged(screened.groupBy("file_period", "practice", *groups).count()) as counted:
+        addresses = warehouse.read(tables.ADDRESSES, periods)
+        outcomes = (
+            counted.join(_located(addresses), ["file_period", "practice"], "left")
+            .groupBy("file_period", F.expr("coalesce(why, found, 'no_address')"))
+            .sum("count")
+        )
+        rejected = counted.where("reject IS NOT NULL").selectExpr("reject.*", "count")
+        results, facts, _ = together(
+            warehouse.spark,
+            lambda: file_results(outcomes, PRESCRIPTIONS.reject_budget, periods),
+            lambda: _linked(warehouse, loadable(screened), periods),
+            lambda: warehouse.replace_partitions(rejects, repeated(rejected, "count"), periods),
+        )
     warehouse.replace_partitions(tables.FACTS, facts, passed(results))
+    return results
 
-    stored = _rows_per(warehouse.read(tables.FACTS, passed(results)), "row_period")
-    return [result.reduced_to(stored[result.file], _LEFT_OUT_IN_SHORT) for result in results]
+
+def relink_substances(warehouse: Warehouse) -> DataFrame:
+    """Link the stored facts to the substances as they are now. Months without a change stay put.
+
+    Returns the facts, items and cost of each month by `old_chem_sub` and `new_chem_sub`.
+    """
+    members = stored_substances(warehouse).select("chem_sub", "sk_chem_sub")
+    products = materialize(
+        warehouse.read(tables.FACTS)
+        .groupBy("row_period", "bnf_code", F.expr("sk_chem_sub AS old_key"))
+        .agg(*exprs("count(*) AS rows", "sum(item_count) AS items", "sum(act_cost) AS cost"))
+    )
+    old = lookup(products, members.toDF("old_chem_sub", "old_key"), ["old_key"])
+    moves = materialize(
+        with_substance(old, members)
+        .groupBy("row_period", "old_chem_sub", F.expr("chem_sub AS new_chem_sub"))
+        .agg(
+            *exprs(
+                "sum(rows) AS row_count",
+                "sum(items) AS item_total",
+                f"{money_sum('cost')} AS cost_total",
+            )
+        )
+    )
+    changed = moves.where("NOT old_chem_sub <=> new_chem_sub").select("row_period").distinct()
+    if months := [row.row_period for row in changed.collect()]:
+        facts = with_substance(warehouse.read(tables.FACTS, months).drop("sk_chem_sub"), members)
+        warehouse.replace_partitions(tables.FACTS, enforce_links(facts, ["sk_chem_sub"]), months)
+    return moves
 
 
 def read_facts(warehouse: Warehouse) -> DataFrame:
@@ -96,14 +127,21 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return linked.selectExpr(*own, *substances.columns, *addresses.columns)
 
 
+def _located(addresses: DataFrame) -> DataFrame:
+    return addresses.selectExpr("row_period AS file_period", "practice", "'loaded' AS found")
+
+
 def _linked(warehouse: Warehouse, rows: DataFrame, periods: Collection[int]) -> DataFrame:
-    addresses = warehouse.read(tables.ADDRESSES, periods)
-    address_keys = addresses.select(*ADDRESS_KEY, "sk_practice_address")
     substance_keys = stored_substances(warehouse).select("chem_sub", "sk_chem_sub")
-    facts = with_substance(lookup(rows, address_keys, ADDRESS_KEY, "inner"), substance_keys)
+    facts = with_substance(_with_address(warehouse, rows, sorted(periods)), substance_keys)
     checked = enforce_links(facts, ["sk_chem_sub", "sk_practice_address"])
     return with_exprs(checked, period_start=period_start("row_period"))
 
 
-def _rows_per(rows: DataFrame, period: str) -> Counter:
-    return Counter(dict(rows.groupBy(period).count().collect()))
+def _with_address(warehouse: Warehouse, rows: DataFrame, periods: list[int]) -> DataFrame:
+    """Halve the months until their addresses can be broadcast, or only one month is left."""
+    keys = warehouse.read(tables.ADDRESSES, periods).select(*ADDRESS_KEY, "sk_practice_address")
+    if len(periods) < 2 or fits_broadcast(keys):
+        return lookup(rows.where(F.col("file_period").isin(periods)), keys, ADDRESS_KEY, "inner")
+    earlier, later = periods[: len(periods) // 2], periods[len(periods) // 2 :]
+    return _with_address(warehouse, rows, earlier).union(_with_address(warehouse, rows, later))

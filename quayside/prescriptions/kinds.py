@@ -34,6 +34,11 @@ class FileKind:
     def lengths(self) -> dict[str, int]:
         return {name: limit for name, limit in self.columns.items() if isinstance(limit, int)}
 
+    @property
+    def staged_name(self) -> str:
+        """SQL for the name of the file that a staged row came from."""
+        return f"printf('T%06d{self.marker}.csv', file_period)"
+
     @cached_property
     def csv(self) -> CsvFormat:
         types = {**self.columns, **dict.fromkeys(self.lengths, fields.TEXT)}
@@ -55,9 +60,14 @@ class FileKind:
             **{name: trimmed(name) for name in self.lengths},
         )
 
-    def judge(self, screened: DataFrame, periods: Collection[int] = ()) -> list[budget.FileResult]:
-        """How each file of the screened rows, and each of `periods`, fares against the budget."""
-        outcome = F.expr(f"IF({REJECTED}, 'rejected', 'loaded')")
+    def judge(
+        self, screened: DataFrame, periods: Collection[int] = (), left_out: str = "NULL"
+    ) -> list[budget.FileResult]:
+        """How each file of the screened rows, and each of `periods`, fares against the budget.
+
+        `left_out` gives the reason, if any, why a row that is not rejected goes unused.
+        """
+        outcome = F.expr(f"IF({REJECTED}, 'rejected', coalesce({left_out}, 'loaded'))")
         outcomes = screened.groupBy("file_period", outcome).count()
         return budget.file_results(outcomes, self.reject_budget, periods)
 

@@ -1,12 +1,11 @@
 """The incremental load of monthly files: substances, then addresses, then prescriptions."""
 
-from collections.abc import Callable
 from itertools import batched
 
 from pyspark.sql import functions as F
 
-from quayside.plans.budget import FileResult, passed
-from quayside.plans.manifest import PENDING, Manifest
+from quayside.plans.budget import FileResult, OnFiles, passed
+from quayside.plans.manifest import STATUS, Manifest
 from quayside.plans.runlog import RunLog
 from quayside.prescriptions import kinds, sources, tables
 from quayside.prescriptions.addresses import store_addresses
@@ -40,43 +39,81 @@ def load_pending(
     source: MonthlyFiles,
     *,
     files_per_commit: int = FILES_PER_COMMIT,
-    before_stamp: Callable[[list[FileResult]], None] | None = None,
+    wait_for_addresses: bool = False,
+    before_stamp: OnFiles | None = None,
+    after_stamp: OnFiles | None = None,
 ) -> dict[str, FileResult]:
     """Load the landed files without a stamp as one logged run, and tell how each fared.
 
-    A file over its budget stays pending. The small dimension files are loaded all at once, and
-    prescription files in groups. `before_stamp` is called with each stored group, and may raise an
-    error to leave it pending.
+    A file over its budget stays pending. So does a second file for a kind and month, which would
+    replace the first one's rows. With `wait_for_addresses`, a prescription file is not even tried
+    until its month's addresses are loaded.
+
+    The small dimension files are loaded all at once, and prescription files in groups.
+    `before_stamp` is called with each stored group of those, and may raise an error to leave it
+    pending. `after_stamp` is called with every group once it is stamped.
     """
     manifest = Manifest(warehouse, tables.MANIFEST)
     outcome: dict[str, FileResult] = {}
     with RunLog(warehouse, tables.LOG).run("load_prescriptions") as run:
-        pending = register_files(warehouse, source)
+        pending, loaded = register_files(warehouse, source)
         for kind, store in STORE.items():
-            names = sources.names_by_period(pending, kind)
+            names, refused = _one_per_month(kind, pending, loaded)
+            if refused:
+                run.log_files(refused)
+                outcome |= refused
             is_facts = kind is kinds.PRESCRIPTIONS
+            if is_facts and wait_for_addresses:
+                ready = {f.file_period for f in loaded if f.file_kind == kinds.ADDRESSES.name}
+                names = {period: name for period, name in names.items() if period in ready}
+
             for periods in batched(names, files_per_commit if is_facts else len(names) or 1):
                 with source.screened(kind, {period: names[period] for period in periods}) as rows:
                     results = store(warehouse, rows, periods)
                 if is_facts and before_stamp:
                     before_stamp(results)
-                manifest.mark_loaded(
-                    (F.col("file_kind") == kind.name) & F.col("file_period").isin(passed(results))
-                )
-                for result in results:
-                    outcome[names[result.file]] = result
-                    run.log_file(names[result.file], result)
+                by_name = {names[result.file]: result for result in results}
+                stored = [MonthlyFile(kind.name, month, names[month]) for month in passed(results)]
+                run.log_files(by_name)
+                manifest.mark_loaded(F.col("file_name").isin([file.file_name for file in stored]))
+                if after_stamp:
+                    after_stamp(results)
+                outcome |= by_name
+                loaded += stored
     return outcome
 
 
-def register_files(warehouse: Warehouse, source: MonthlyFiles) -> list[MonthlyFile]:
-    """Add the landed files that the manifest lacks, and return all that are pending."""
-    listed = warehouse.read(tables.MANIFEST).selectExpr("file_name", PENDING)
+def register_files(
+    warehouse: Warehouse, source: MonthlyFiles
+) -> tuple[list[MonthlyFile], list[MonthlyFile]]:
+    """Add the landed files that the manifest lacks. Returns those pending, and all loaded ones."""
     names = [file.file_name for file in source.landed]
-    is_pending = dict(listed.where(F.col("file_name").isin(names)).collect())
-    unlisted = [file for file in source.landed if file.file_name not in is_pending]
+    listed = warehouse.read(tables.MANIFEST).selectExpr(*MonthlyFile._fields, f"{STATUS} AS status")
+    listed = listed.where(F.col("file_name").isin(names) | (F.col("status") == "loaded")).collect()
+    status = {row.file_name: row.status for row in listed}
+    unlisted = [file for file in source.landed if file.file_name not in status]
     if unlisted:
         columns = {name: tables.MANIFEST.columns[name] for name in MonthlyFile._fields}
         files = literal_frame(warehouse.spark, columns, unlisted).coalesce(1)
         warehouse.append(tables.MANIFEST, files)
-    return [file for file in source.landed if is_pending.get(file.file_name, True)]
+    pending = [file for file in source.landed if status.get(file.file_name, "pending") == "pending"]
+    return pending, [MonthlyFile(*row[:-1]) for row in listed if row.status == "loaded"]
+
+
+def _one_per_month(
+    kind: kinds.FileKind, pending: list[MonthlyFile], loaded: list[MonthlyFile]
+) -> tuple[dict[int, str], dict[str, FileResult]]:
+    """The name to load for each period, in order, and the refusals of that kind's other files.
+
+    A month belongs to the file that is loaded already, else to the one with the shortest name.
+    """
+    holders = {file.file_period: file.file_name for file in loaded if file.file_kind == kind.name}
+    own = [file for file in pending if file.file_kind == kind.name]
+    names, refused = {}, {}
+    for _, period, name in sorted(own, key=lambda f: (f.file_period, len(f.file_name), f)):
+        if holders.setdefault(period, name) == name:
+            names[period] = name
+        else:
+            refusal = f"its month belongs to {holders[period]}"
+            refused[name] = FileResult(period, kind.reject_budget, refusal=refusal)
+    return names, refused

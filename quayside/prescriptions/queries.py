@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs, money_sum
-from quayside.operators.joins import lookup
 from quayside.plans.drill import run_until_stored
 from quayside.plans.manifest import STATUS, Manifest
 from quayside.plans.parallel import together
 from quayside.plans.runlog import RunLog
-from quayside.plans.scratch import checkpoint
+from quayside.plans.scratch import checkpoint, materialize
 from quayside.prescriptions import (
     addresses,
     discovery,
@@ -143,6 +142,14 @@ def rx_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "row_period", "left").fillna(0, ["rows_after"])
 
 
+def rx_substance_relink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load month by month, then relink the facts to the substances that were listed only later."""
+    warehouse = Warehouse.temporary(spark)
+    raw.store_all_files(warehouse, data_dir, ADDRESSES)
+    raw.store_month_by_month(warehouse, data_dir)
+    return facts.relink_substances(warehouse)
+
+
 def rx_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every prescription row and its cost: loaded, or left out and why."""
     return facts.reconcile(raw.screened(spark, data_dir), raw.address_snapshot(spark, data_dir))
@@ -162,9 +169,13 @@ def rx_substance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: raw.address_snapshot(spark, data_dir).select(*addresses.ADDRESS_KEY),
         lambda: raw.importable(spark, data_dir, SUBSTANCES),
     )
-    located = lookup(facts.loadable(rows), snapshot, addresses.ADDRESS_KEY, "left_semi")
-    linked = substances.with_substance(located, substances.latest_names(listed))
-    return reports.substance_trend(linked)
+    members = materialize(substances.latest_names(listed))
+    by_practice = (
+        substances.with_substance(facts.loadable(rows), members)
+        .groupBy("chem_sub", "chemical_name", *addresses.ADDRESS_KEY)
+        .agg(*exprs("sum(item_count) AS item_count", "sum(act_cost) AS act_cost"))
+    )
+    return reports.substance_trend(by_practice.join(snapshot, addresses.ADDRESS_KEY, "left_semi"))
 
 
 def rx_postcode_spend(spark: SparkSession, data_dir: str) -> DataFrame:

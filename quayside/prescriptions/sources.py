@@ -1,6 +1,6 @@
 """Where a load gets its monthly files from: CSV files, or tables into which they were staged."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Mapping
 from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property, reduce
 from typing import NamedTuple, Protocol
@@ -24,11 +24,6 @@ class MonthlyFile(NamedTuple):
     file_name: str
 
 
-def names_by_period(files: Iterable[MonthlyFile], kind: FileKind) -> dict[int, str]:
-    """The names of one kind's files in period order. Of two names for a month, the later counts."""
-    return {f.file_period: f.file_name for f in sorted(files) if f.file_kind == kind.name}
-
-
 class MonthlyFiles(Protocol):
     """Files of all three kinds."""
 
@@ -37,7 +32,7 @@ class MonthlyFiles(Protocol):
         """The files that are there."""
 
     def screened(self, kind: FileKind, names: Mapping[int, str]) -> Rows:
-        """The screened rows of `names_by_period`, in a form that is cheap to read several times."""
+        """The screened rows of the files with these `names` by period, cheap to read twice."""
 
 
 class MonthlyTables:
@@ -51,9 +46,7 @@ class MonthlyTables:
         listings = [
             rows.select("file_period")
             .distinct()
-            .selectExpr(
-                f"'{kind.name}'", "file_period", f"printf('T%06d{kind.marker}.csv', file_period)"
-            )
+            .selectExpr(f"'{kind.name}'", "file_period", kind.staged_name)
             for kind, rows in self._tables.items()
         ]
         return [MonthlyFile(*row) for row in reduce(DataFrame.union, listings).collect()]
@@ -64,18 +57,15 @@ class MonthlyTables:
 
 
 class MonthlyCsvFiles:
-    """CSV files under their published names, such as `T201810PDPI BNFT.csv`, or `only` some."""
+    """CSV files under their published names, such as `T201810PDPI BNFT.csv`."""
 
-    def __init__(
-        self, spark: SparkSession, source: LineSource, only: Collection[str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, source: LineSource) -> None:
         self._spark = spark
         self._source = source
-        self._only = only
 
     @cached_property
     def landed(self) -> list[MonthlyFile]:
-        names = zip(self._source.landed(self._only))
+        names = zip(self._source.landed())
         files = literal_frame(self._spark, {"file_name": "string"}, names).where(IS_MONTHLY_FILE)
         known = describe_files(files).where("file_kind IS NOT NULL")
         return [MonthlyFile(*row) for row in known.select(*MonthlyFile._fields).collect()]

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.sql import first_label
 from quayside.operators.dimensions import with_new_keys
 from quayside.operators.joins import prefix_lookup
 from quayside.operators.merge import last_per_key, unseen, update_matched
@@ -23,6 +24,10 @@ NO_DATA_NAME = "*** DATA MISSING IN LOOKUP TBL ***"
 CODE_LENGTH = 9
 SECTION_LENGTH = 4
 
+_LEFT_OUT = first_label(
+    {"missing_key": "chem_sub IS NULL", "missing_name": "chemical_name IS NULL"}
+)
+
 
 def latest_names(rows: DataFrame) -> DataFrame:
     """Each code of the imported rows, and `NO_DATA`, with its newest name and `last_period`."""
@@ -49,7 +54,7 @@ def store_substances(
     """Keep the rejects of whole substance files, and upsert the files that are within budget."""
 
     def merge() -> list[FileResult]:
-        results = SUBSTANCES.judge(screened, periods)
+        results = SUBSTANCES.judge(screened, periods, _LEFT_OUT)
         upsert(warehouse, latest_names(imported_rows(screened, results)))
         return results
 

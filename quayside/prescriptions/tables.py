@@ -1,5 +1,6 @@
 """The tables of the prescription warehouse."""
 
+from quayside.plans.deliveries import delivery_table
 from quayside.plans.runlog import log_tables
 from quayside.prescriptions import kinds
 from quayside.sources.tables import Table
@@ -97,6 +98,7 @@ REJECTED_ROWS = {
 }
 
 REJECTED_LINKS = Table(STAGING, "rejected_links", {"href": "string", "first_seen": "timestamp_ntz"})
+DELIVERIES = delivery_table(STAGING)
 LOG = log_tables(STAGING)
 
 ALL = (
@@ -109,5 +111,6 @@ ALL = (
     DISCOVERED_FILES,
     *REJECTED_ROWS.values(),
     REJECTED_LINKS,
+    DELIVERIES,
     *LOG,
 )

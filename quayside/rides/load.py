@@ -18,8 +18,9 @@ from quayside.functions.text import matches
 from quayside.operators import constraints
 from quayside.operators.dimensions import insert_missing
 from quayside.operators.joins import lookup
-from quayside.operators.merge import first_per_key, unseen
+from quayside.operators.merge import first_per_key, may_match, unseen
 from quayside.plans.budget import count_rejects
+from quayside.plans.manifest import Manifest
 from quayside.plans.parallel import together
 from quayside.plans.scratch import staged
 from quayside.rides import dimensions, formats, tables
@@ -56,16 +57,22 @@ def load_star(
     return merge_rides(warehouse, rides)
 
 
-def load_landing_folder(warehouse: Warehouse, landing: str) -> MergeReport:
-    """`load_star` from the tract file, the area file and new exports named rides_YYYY-MM-DD.csv."""
+def load_landing_folder(warehouse: Warehouse, landing: str) -> tuple[MergeReport, dict[str, int]]:
+    """`load_star` from the tract file, the area file and pending exports, rides_YYYY-MM-DD.csv.
+
+    Also returns how many unreadable lines each damaged export has. They count as rejected. The
+    export's other lines are merged, and it stays pending until it is mended or skipped.
+    """
     folder = LandingFolder(warehouse.spark, landing)
-    merged = {row.file_name for row in warehouse.read(tables.MERGED_FILES).collect()}
-    exports = filter(None, map(_EXPORT_FILE.fullmatch, set(folder.landed()) - merged))
-    file_ids = {name[0]: date.fromisoformat(name["date"]).toordinal() for name in exports}
+    manifest = Manifest(warehouse, tables.MANIFEST)
+    days = {name[0]: name["date"] for name in map(_EXPORT_FILE.fullmatch, folder.landed()) if name}
+    landed = literal_frame(warehouse.spark, {"file_name": "string"}, zip(days))
+    insert_missing(warehouse, tables.MANIFEST, landed.coalesce(1), ["file_name"])
+    pending = days.keys() & {row.file_name for row in manifest.pending().collect()}
 
-    lines = folder.read(file_ids)
+    lines = folder.read({name: date.fromisoformat(days[name]).toordinal() for name in pending})
     unreadable = find_rejects(lines, formats.EXPORT_CSV)
-    warehouse.replace_partitions(tables.REJECTED_LINES, unreadable, file_ids)
+    warehouse.replace_partitions(tables.REJECTED_LINES, unreadable, pending)
     rides = records(parse_lines(lines, formats.EXPORT_CSV)).selectExpr(
         "line_id AS row_id",
         "CAST(substring(file_name, -14, 10) AS DATE) AS export_date",
@@ -74,9 +81,12 @@ def load_landing_folder(warehouse: Warehouse, landing: str) -> MergeReport:
     places = [folder.file(formats.TRACT_FILE), folder.file(formats.AREA_FILE)]
     report = load_star(warehouse, rides, *places)
 
-    names = literal_frame(warehouse.spark, {"file_name": "string"}, zip(file_ids))
-    warehouse.append(tables.MERGED_FILES, names.coalesce(1))
-    return report
+    set_aside = warehouse.read(tables.REJECTED_LINES, pending)
+    damaged = dict(set_aside.groupBy("file_name").count().collect())
+    manifest.mark_loaded(F.col("file_name").isin(list(pending - damaged.keys())))
+    lost = sum(damaged.values())
+    counts = {"rows_read": report.rows_read + lost, "rows_rejected": report.rows_rejected + lost}
+    return report._replace(**counts), damaged
 
 
 def merge_rides(warehouse: Warehouse, rides: DataFrame) -> MergeReport:
@@ -160,33 +170,35 @@ def _merge(warehouse: Warehouse, rows: DataFrame, exports: Sequence[Row]) -> Mer
         warehouse.read(tables.TRIPS).count,
         *(partial(dimension.grow, warehouse, accepted) for dimension in KEYED_DIMENSIONS),
     )
-    _insert_facts(warehouse, accepted)
+    inserted = _insert_facts(warehouse, accepted)
 
-    facts = warehouse.read(tables.TRIPS).count()
+    facts = facts_before + inserted
     read = sum(export.rows_read for export in exports)
     rejected = sum(export.rows_rejected for export in exports)
-    inserted = facts - facts_before
     return MergeReport(read, rejected, inserted, read - rejected - inserted, *new_members, facts)
 
 
-def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> None:
+def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> int:
     # Keys replace the long taxi ids and names before the one shuffle, which is by trip id.
     keyed = accepted
     for dimension in KEYED_DIMENSIONS:
         keyed = lookup(keyed, dimension.keys(warehouse), [dimension.column]).drop(dimension.column)
     trips = first_per_key(keyed, ["trip_id"], formats.ARRIVAL)
-    new = unseen(trips, warehouse.read(tables.TRIPS), ["trip_id"])
-    warehouse.append(tables.TRIPS, new, audit=partial(_check_keys, warehouse))
+    known = may_match(warehouse.read(tables.TRIPS), accepted, ["trip_id"])
+    new = unseen(trips, known, ["trip_id"])
+    return warehouse.append(tables.TRIPS, new, audit=partial(_checked_count, warehouse))
 
 
-def _check_keys(warehouse: Warehouse, facts: DataFrame) -> None:
+def _checked_count(warehouse: Warehouse, facts: DataFrame) -> int:
     repeated = constraints.duplicate_keys(facts, ["trip_id"])
     orphans = constraints.missing_parents(facts, _parent_keys(warehouse))
-    together(
+    count, _, _ = together(
         warehouse.spark,
+        facts.count,
         lambda: constraints.require_none(repeated, "the primary key of the trips"),
         lambda: constraints.require_none(orphans, "a foreign key of the trips"),
     )
+    return count
 
 
 def _parent_keys(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ from quayside.sources.tables import ddl
 
 SCHEMAS = {
     "cab_trip_lines": ddl(LINE_COLUMNS),
+    "cab_trip_corrections": ddl(LINE_COLUMNS),
     "lookup_lines": ddl(LINE_COLUMNS),
     "cab_trips_staged": """
         stage_id bigint, file_id bigint, file_month date, vendor_type string, vendor_id string,

@@ -62,12 +62,13 @@ class Warehouse:
             self._data_folder(table).create()
             self._register(table)
 
-    def append(
-        self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
-    ) -> None:
+    def append[T](
+        self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], T] | None = None
+    ) -> T | None:
         """Add rows to a table without partitions, all in one step.
 
         They are written aside first. There `audit` can read them, and refuse them with an error.
+        What it returns is passed on.
         """
         if table.partition_by:
             raise ValueError(f"{table.name} is loaded by partition; use replace_partitions")
@@ -75,13 +76,13 @@ class Warehouse:
         aside = NewFolder(self.spark, f"{home.path}/{name}")
         try:
             table.conform(rows).write.parquet(aside.path)
-            if audit:
-                audit(self.spark.read.schema(ddl(table.columns)).parquet(aside.path))
+            found = audit and audit(self.spark.read.schema(ddl(table.columns)).parquet(aside.path))
         except Exception:
             aside.discard()
             raise
         home.move(name, self._data_folder(table))
         self._register(table)
+        return found
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Swap the table's whole content for `rows` in one step. They may be derived from it."""

@@ -1,27 +1,28 @@
 """Cab trips as they arrive."""
 
-import logging
-from collections.abc import Collection
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cabs import tables
-from quayside.cabs.load import loadable_files, store_trips
+from quayside.cabs.layouts import with_layout
+from quayside.cabs.load import load_pending, loadable_files
+from quayside.cabs.manifest import URL_FILE, refresh_manifest
 from quayside.functions.dates import hour_start
-from quayside.functions.sql import exprs
+from quayside.functions.sql import exprs, first_label, money_sum
 from quayside.operators.spatial import ShapeIndex
-from quayside.plans.budget import passed, warn_of_failures
-from quayside.plans.manifest import Manifest
-from quayside.sources.lines import LineSource, LineTable
+from quayside.plans.budget import OnFiles
+from quayside.plans.deliveries import Deliveries
+from quayside.plans.manifest import PENDING, SKIPPED, Manifest
+from quayside.plans.runlog import RunLog
+from quayside.sources.lines import LandingFolder, LineSource, LineTable, ScatteredFiles
 from quayside.sources.raw import SCHEMAS
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.feed import Feed, new_text_files, newest_files
+from quayside.streaming.feed import Feed, staged_file_folders, text_file_folders
 from quayside.zones.locate import assign_zones
 
-logger = logging.getLogger(__name__)
-
 DEMAND_INPUTS = [
     "pickup_datetime",
     "pickup_longitude",
@@ -31,24 +32,63 @@ DEMAND_INPUTS = [
 ]
 
 
-def load_trip_files(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> StreamingQuery:
-    """Load the manifest's CSV files as they land. A file that comes again replaces its trips."""
-
-    def apply(batch: DataFrame, _: int) -> None:
-        for folder, names in new_text_files(batch):
-            _load(warehouse, zones, folder, names)
+def load_trip_files(
+    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, after_stamp: OnFiles | None = None
+) -> StreamingQuery:
+    """Load CSV trip files once they have both landed and been listed, in whichever order.
 
-    return feed.start(feed.file_paths(warehouse.spark), apply)
+    Delivered URL lists are merged into the manifest. Files that are waiting are tried at the start
+    and with every batch, each time as a logged run. A skipped file stays unread until its mark is
+    cleared, and a file that comes again replaces its trips.
+    """
+    take = partial(_take, warehouse, zones, partial(LandingFolder, warehouse.spark), after_stamp)
+    take([])
+    return feed.start(feed.file_paths(warehouse.spark), lambda b, _: take(text_file_folders(b)))
 
 
-def load_trip_lines(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> StreamingQuery:
+def load_trip_lines(
+    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, after_stamp: OnFiles | None = None
+) -> StreamingQuery:
     """`load_trip_files` for whole files that are delivered as Parquet tables of their lines."""
-
-    def apply(batch: DataFrame, _: int) -> None:
-        lines, names = newest_files(batch, "file_name")
-        _load(warehouse, zones, LineTable(lines), names)
-
-    return feed.start(feed.delivered_rows(warehouse.spark, SCHEMAS["cab_trip_lines"]), apply)
+    schema = SCHEMAS["cab_trip_lines"]
+
+    def opened(folder: str) -> LineSource:
+        return LineTable(warehouse.spark.read.schema(schema).parquet(folder))
+
+    take = partial(_take, warehouse, zones, opened, after_stamp)
+    take([])
+    lines = feed.delivered_rows(warehouse.spark, schema)
+    return feed.start(lines, lambda batch, _: take(staged_file_folders(batch, "file_name")))
+
+
+def delivery_report(warehouse: Warehouse) -> DataFrame:
+    """Every listed or landed trip file with its status, what the log counts and what is stored."""
+    listed = with_layout(warehouse.read(tables.MANIFEST))
+    takings = (
+        warehouse.read(tables.TRIPS)
+        .groupBy("file_name")
+        .agg(*exprs(f"{money_sum('total_amount')} AS amount_total"))
+    )
+    statuses = {
+        "unlisted": "file_id IS NULL",
+        "not_landed": f"folder IS NULL AND {PENDING}",
+        "no_layout": "layout IS NULL",
+        "skipped": SKIPPED,
+        "failed": f"failed AND {PENDING}",
+        "pending": PENDING,
+    }
+    return (
+        listed.join(warehouse.read(tables.DELIVERIES), "file_name", "full")
+        .join(RunLog(warehouse, tables.LOG).by_file(), "file_name", "left")
+        .join(takings, "file_name", "left")
+        .selectExpr(
+            "file_name",
+            f"{first_label(statuses, default='loaded')} AS status",
+            "coalesce(logged_loads, 0) AS logged_loads",
+            *(f"coalesce({n}, 0) AS {n}_lines" for n in ("imported", "rejected", "left_out")),
+            "amount_total",
+        )
+    )
 
 
 def track_zone_demand(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> StreamingQuery:
@@ -71,14 +111,21 @@ def track_zone_demand(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> St
     return feed.fold(trips.select(*DEMAND_INPUTS), warehouse, tables.ZONE_DEMAND, combine)
 
 
-def _load(
-    warehouse: Warehouse, zones: ShapeIndex, source: LineSource, names: Collection[str]
+def _take(
+    warehouse: Warehouse,
+    zones: ShapeIndex,
+    opened: Callable[[str], LineSource],
+    after_stamp: OnFiles | None,
+    landed: list[tuple[str, str]],
 ) -> None:
-    manifest = Manifest(warehouse, tables.MANIFEST)
-    file_ids = loadable_files(manifest.files().where(F.col("file_name").isin(list(names))))
-    for name in sorted(set(names) - set(file_ids)):
-        logger.warning("file %s not loaded: it is not in the manifest or has no layout", name)
-    if file_ids:
-        results = store_trips(warehouse, source.read(file_ids), file_ids, zones)
-        manifest.mark_loaded(F.col("file_name").isin(passed(results)))
-        warn_of_failures(results)
+    """Record the files that have `landed`, by name and folder, and load whatever can be loaded."""
+    deliveries = Deliveries(warehouse, tables.DELIVERIES, tables.MANIFEST)
+    deliveries.record({name: folder for name, folder in landed if name != URL_FILE})
+    for folder in (folder for name, folder in landed if name == URL_FILE):
+        refresh_manifest(warehouse, opened(folder).file(URL_FILE))
+
+    folders = deliveries.untried()
+    if folders and folders.keys() & loadable_files(Manifest(warehouse, tables.MANIFEST).pending()):
+        source = ScatteredFiles(folders, opened)
+        results = load_pending(warehouse, source, zones, after_stamp=after_stamp)
+        deliveries.mark_failed([result.file for result in results if result.failed])

@@ -1,7 +1,7 @@
 """What the streams end up with, as DuckDB SQL over the whole raw tables."""
 
-from quayside.cabs.expected import LOADED_TRIPS
-from quayside.prescriptions.expected import LOADED_FACTS, TOTALS
+from quayside.cabs.expected import FILE_TOTALS, LISTED_FILES, LOADED_TRIPS
+from quayside.prescriptions.expected import LEFT_OUT_ROWS, LOADED_FACTS, RX_IMPORT_STATUS, TOTALS
 from quayside.rides.expected import STORED, TAXI_SHIFTS
 from quayside.sources.expected import money
 from quayside.zones.expected import LOCATED
@@ -40,3 +40,42 @@ SELECT
 FROM sales_agents a LEFT JOIN agent_sales s ON s.sales_agent_id = a.sales_agent_id
 GROUP BY a.sales_agent_id
 """
+
+STREAM_CAB_DELIVERIES = f"""
+SELECT
+    file_name,
+    CASE WHEN cab_type IS NULL THEN 'unlisted' WHEN landed IS NULL THEN 'not_landed'
+        WHEN passed IS NULL THEN 'no_layout' WHEN passed THEN 'loaded' ELSE 'failed' END AS status,
+    (status = 'loaded')::INT AS logged_loads,
+    if(status = 'loaded', trips, 0) AS imported_lines,
+    if(status IN ('loaded', 'failed'), rejected_lines, 0) AS rejected_lines,
+    if(status = 'loaded', data_lines - rejected_lines - trips, 0) AS left_out_lines,
+    amount AS amount_total
+FROM ({LISTED_FILES})
+FULL JOIN (SELECT DISTINCT file_name, true AS landed FROM cab_trip_lines) USING (file_name)
+LEFT JOIN ({FILE_TOTALS}) USING (file_name)
+"""
+
+STREAM_RX_DELIVERIES = f"""
+WITH files AS (
+    SELECT
+        * EXCLUDE (status), list_position(['substances', 'addresses', 'prescriptions'], file_kind)
+            AS phase,
+        CASE WHEN phase = 3 AND NOT bool_or(phase = 2 AND status <> 'FAILED')
+                OVER (PARTITION BY file_period) THEN 'waiting'
+            WHEN status = 'FAILED' THEN 'failed' ELSE 'loaded' END AS fate
+    FROM ({RX_IMPORT_STATUS})
+),
+unused AS (
+    SELECT phase, file_period, sum(row_count)::BIGINT AS n FROM ({LEFT_OUT_ROWS}) GROUP BY ALL
+),
+costs AS (
+    SELECT 3 AS phase, row_period AS file_period, {TOTALS} FROM ({LOADED_FACTS}) GROUP BY row_period
+)
+SELECT
+    file_kind, file_period, fate AS status, (fate = 'loaded')::INT AS logged_loads,
+    if(fate = 'loaded', rows_imported - coalesce(n, 0), 0) AS rows_imported,
+    if(fate = 'waiting', 0, rows_rejected) AS rows_rejected,
+    if(fate = 'loaded', coalesce(n, 0), 0) AS rows_left_out, cost_total
+FROM files LEFT JOIN unused USING (phase, file_period) LEFT JOIN costs USING (phase, file_period)
+"""

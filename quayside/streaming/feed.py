@@ -1,16 +1,14 @@
 """Watching a landing folder."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from quayside.functions.text import last_segment, parent_path
+from quayside.functions.text import last_segment, parent_path, percent_decoded
 from quayside.operators.joins import lookup
-from quayside.sources.lines import LandingFolder
 from quayside.sources.tables import Table, literal_frame
 from quayside.sources.warehouse import Warehouse
 
@@ -40,7 +38,7 @@ class Feed:
         return self.rows(spark, schema).selectExpr("*", "_metadata.file_path AS path")
 
     def file_paths(self, spark: SparkSession) -> DataFrame:
-        """The `path` of each new file, for `new_text_files`. The files themselves are not read."""
+        """The `path` of each new file. The files themselves are not read."""
         listing = self._reader(spark).format("binaryFile").schema(_FILE_LISTING)
         return listing.load(self.landing).select("path")
 
@@ -63,15 +61,18 @@ class Feed:
         The new content is labelled with its batch in the same step that publishes it, so a batch
         that comes again is recognised and not added a second time.
         """
-        stream_id = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            label = f"{stream_id}-{batch_id}"
+            label = self.label(batch_id)
             if warehouse.label(table) != label:
                 warehouse.replace(table, combine(warehouse.read(table), batch, batch_id), label)
 
         return self.start(stream, apply)
 
+    def label(self, batch_id: int) -> str:
+        """A name for a batch that no batch of another stream has."""
+        return f"{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark would pass over a file that is a week older than the newest one.
         return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -90,8 +91,14 @@ def newest_files(batch: DataFrame, file: str) -> tuple[DataFrame, list]:
     return batch.drop("path", "delivery"), list(newest)
 
 
-def new_text_files(batch: DataFrame) -> Iterator[tuple[LandingFolder, list[str]]]:
-    """The folders in a batch of paths, in order, each with the names of its new files."""
-    paths = batch.selectExpr(parent_path("path", keep_slash=False), last_segment("path"))
-    for folder, files in groupby(sorted(paths.collect()), key=lambda path: path[0]):
-        yield LandingFolder(batch.sparkSession, folder), [name for _, name in files]
+def text_file_folders(batch: DataFrame) -> list[tuple[str, str]]:
+    """The name and folder of each file in a batch of `file_paths`, later deliveries last."""
+    paths = batch.selectExpr(last_segment("path"), parent_path("path", keep_slash=False))
+    return sorted(map(tuple, paths.collect()))
+
+
+def staged_file_folders(batch: DataFrame, file_name: str) -> list[tuple[str, str]]:
+    """`text_file_folders` for `delivered_rows`, given SQL for the name of each row's file."""
+    parts = batch.selectExpr(f"{file_name} AS name", "path").distinct()
+    folder = percent_decoded(parent_path("path", keep_slash=False))
+    return sorted(set(map(tuple, parts.selectExpr("name", folder).collect())))

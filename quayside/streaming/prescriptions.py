@@ -1,17 +1,37 @@
 """Catalogue pages and monthly prescription files as they arrive, in any order."""
 
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.sql import exprs
-from quayside.plans.budget import warn_of_failures
+from quayside.functions.sql import exprs, first_label, money_sum
+from quayside.plans.budget import OnFiles, warn_of_failures
+from quayside.plans.deliveries import Deliveries
+from quayside.plans.manifest import PENDING, SKIPPED
+from quayside.plans.runlog import RunLog
 from quayside.prescriptions import discovery, tables
-from quayside.prescriptions.kinds import FileKind
-from quayside.prescriptions.load import STORE
-from quayside.prescriptions.sources import MonthlyCsvFiles, names_by_period
+from quayside.prescriptions.kinds import KINDS, PRESCRIPTIONS, FileKind
+from quayside.prescriptions.load import STORE, load_pending
+from quayside.prescriptions.sources import MonthlyCsvFiles, MonthlyFiles, MonthlyTables
+from quayside.sources.lines import LandingFolder, ScatteredFiles
 from quayside.sources.raw import SCHEMAS
+from quayside.sources.tables import ddl
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.feed import Feed, new_text_files, newest_files
+from quayside.streaming.feed import Feed, newest_files, staged_file_folders, text_file_folders
+
+# Rows of all three kinds in one table.
+STAGED_COLUMNS = {
+    "file_kind": "string",
+    "file_period": "int",
+    "row_id": "bigint",
+    **{name: sql_type for kind in KINDS for name, sql_type in kind.csv.columns.items()},
+}
+_STAGED_NAME = "CASE file_kind {} END".format(
+    " ".join(f"WHEN '{kind.name}' THEN {kind.staged_name}" for kind in KINDS)
+)
 
 
 def load_monthly_rows(warehouse: Warehouse, kind: FileKind, feed: Feed) -> StreamingQuery:
@@ -28,18 +48,72 @@ def load_monthly_rows(warehouse: Warehouse, kind: FileKind, feed: Feed) -> Strea
     return feed.start(feed.delivered_rows(warehouse.spark, SCHEMAS[kind.raw_table]), apply)
 
 
-def load_monthly_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """`load_monthly_rows` for CSV files of all kinds. A delivery's dimensions are stored first."""
+def load_monthly_files(
+    warehouse: Warehouse, feed: Feed, after_stamp: OnFiles | None = None
+) -> StreamingQuery:
+    """Load CSV files of all kinds as they land, keeping the manifest and the run log.
 
-    def apply(batch: DataFrame, _: int) -> None:
-        for folder, new_names in new_text_files(batch):
-            source = MonthlyCsvFiles(warehouse.spark, folder, only=new_names)
-            for kind, store in STORE.items():
-                if names := names_by_period(source.landed, kind):
-                    with source.screened(kind, names) as rows:
-                        warn_of_failures(store(warehouse, rows, list(names)))
+    A prescription file waits until its month's addresses are loaded, and is then linked to the
+    substances known by that time. Waiting files are tried at the start and with every batch. A
+    skipped file stays unread until its mark is cleared, and a new version replaces its month.
+    """
+    spark = warehouse.spark
+
+    def opened(folders: Mapping[str, str]) -> MonthlyFiles:
+        return MonthlyCsvFiles(spark, ScatteredFiles(folders, partial(LandingFolder, spark)))
+
+    take = partial(_take, warehouse, opened, after_stamp)
+    take([])
+    return feed.start(feed.file_paths(spark), lambda batch, _: take(text_file_folders(batch)))
+
+
+def load_staged_files(
+    warehouse: Warehouse, feed: Feed, after_stamp: OnFiles | None = None
+) -> StreamingQuery:
+    """`load_monthly_files` for whole files that are delivered as Parquet with `STAGED_COLUMNS`."""
+    spark, schema = warehouse.spark, ddl(STAGED_COLUMNS)
+
+    def opened(folders: Mapping[str, str]) -> MonthlyFiles:
+        parts = (
+            spark.read.schema(schema)
+            .parquet(folder)
+            .where(F.expr(_STAGED_NAME).isin([name for name in folders if folders[name] == folder]))
+            for folder in set(folders.values())
+        )
+        rows = reduce(DataFrame.union, parts)
+        columns = {kind: ["file_period", "row_id", *kind.columns] for kind in KINDS}
+        return MonthlyTables(
+            {kind: rows.where(f"file_kind = '{kind.name}'").select(columns[kind]) for kind in KINDS}
+        )
+
+    take = partial(_take, warehouse, opened, after_stamp)
+    take([])
+    rows = feed.delivered_rows(spark, schema)
+    return feed.start(rows, lambda batch, _: take(staged_file_folders(batch, _STAGED_NAME)))
 
-    return feed.start(feed.file_paths(warehouse.spark), apply)
+
+def delivery_report(warehouse: Warehouse) -> DataFrame:
+    """Every landed monthly file with its status, what the log counts and what is stored."""
+    costs = (
+        warehouse.read(tables.FACTS)
+        .groupBy(*exprs(f"'{PRESCRIPTIONS.name}' AS file_kind", "row_period AS file_period"))
+        .agg(F.expr(f"{money_sum('act_cost')} AS cost_total"))
+    )
+    statuses = {"skipped": SKIPPED, "failed": f"failed AND {PENDING}", "waiting": PENDING}
+    return (
+        warehouse.read(tables.MANIFEST)
+        .join(warehouse.read(tables.DELIVERIES), "file_name")
+        .join(RunLog(warehouse, tables.LOG).by_file(), "file_name", "left")
+        .join(costs, ["file_kind", "file_period"], "left")
+        .selectExpr(
+            "file_kind",
+            "file_period",
+            f"{first_label(statuses, default='loaded')} AS status",
+            "coalesce(logged_loads, 0) AS logged_loads",
+            *(f"coalesce({n}, 0) AS rows_{n}" for n in ("imported", "rejected", "left_out")),
+            "cost_total",
+        )
+    )
 
 
 def discover_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -72,3 +146,18 @@ def discover_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     pages = feed.rows(warehouse.spark, SCHEMAS["portal_pages"]).drop("page_url")
     return feed.fold(pages, warehouse, tables.DISCOVERED_FILES, combine)
+
+
+def _take(
+    warehouse: Warehouse,
+    opened: Callable[[Mapping[str, str]], MonthlyFiles],
+    after_stamp: OnFiles | None,
+    landed: list[tuple[str, str]],
+) -> None:
+    """Record the files that have `landed`, by name and folder, and load whatever can be loaded."""
+    deliveries = Deliveries(warehouse, tables.DELIVERIES, tables.MANIFEST)
+    deliveries.record(dict(landed))
+    if folders := deliveries.untried():
+        source = opened(folders)
+        results = load_pending(warehouse, source, wait_for_addresses=True, after_stamp=after_stamp)
+        deliveries.mark_failed([name for name, result in results.items() if result.failed])

@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.cabs import tables as cab_tables
-from quayside.cabs.raw import prepare_trip_load
+from quayside.cabs.manifest import URL_FILE
+from quayside.cabs.raw import listed_zone_index, prepare_trip_load
 from quayside.functions.sql import exprs, money_sum
+from quayside.plans.drill import stop_once
 from quayside.plans.parallel import together
 from quayside.prescriptions import kinds
 from quayside.prescriptions import tables as prescription_tables
@@ -18,10 +20,11 @@ from quayside.rides.load import read_trips
 from quayside.rides.raw import place_files
 from quayside.rides.tables import SHIFTS
 from quayside.sales.queries import REPORT_DATE
-from quayside.sources.raw import read_raw
+from quayside.sources.raw import read_lookup_file, read_raw
+from quayside.sources.tables import empty_frame
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import cabs, prescriptions, rides, sales
-from quayside.streaming.replay import in_any_order, in_date_order, replay
+from quayside.streaming.replay import DELIVERIES, in_any_order, in_date_order, replay
 from quayside.zones.raw import raw_zone_index
 
 
@@ -38,6 +41,18 @@ def stream_cab_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_cab_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in trip files and their listings in any order, stop once, and account for each file."""
+    warehouse = Warehouse.temporary(spark)
+    zones = listed_zone_index(spark, data_dir)
+    urls = read_lookup_file(spark, data_dir, URL_FILE)
+    # The list comes after the first files, so those have to wait for it.
+    delivery = f"IF(file_name = '{URL_FILE}', 1, {in_any_order('file_name')} * 2)"
+    start = partial(cabs.load_trip_lines, warehouse, zones, after_stamp=stop_once())
+    replay(read_raw(spark, data_dir, "cab_trip_lines").union(urls), delivery, start)
+    return cabs.delivery_report(warehouse)
+
+
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate streaming trips, and keep hourly pickup counts and takings per zone."""
     warehouse = Warehouse.temporary(spark)
@@ -63,7 +78,7 @@ def stream_taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     exports = read_raw(spark, data_dir, "city_rides").select(*rides.SHIFT_INPUTS)
     replay(exports, in_date_order(exports, "export_date"), partial(rides.track_shifts, warehouse))
-    return warehouse.read(SHIFTS)
+    return warehouse.read(SHIFTS).drop(SHIFTS.partition_by)
 
 
 def stream_substance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +115,21 @@ def stream_prescriptions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_rx_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in monthly files of all kinds in any order, stop once, and account for each file."""
+    warehouse = Warehouse.temporary(spark)
+    rows = empty_frame(spark, prescriptions.STAGED_COLUMNS)
+    for kind in kinds.KINDS:
+        own = read_raw(spark, data_dir, kind.raw_table).selectExpr("*", f"'{kind.name}' file_kind")
+        rows = rows.unionByName(own, allowMissingColumns=True)
+    # A month's addresses come one delivery after its prescriptions, or first if those came last.
+    is_late = f"int(file_kind = '{kinds.ADDRESSES.name}')"
+    delivery = f"({in_any_order('file_period')} + {is_late}) % {DELIVERIES}"
+    start = partial(prescriptions.load_staged_files, warehouse, after_stamp=stop_once())
+    replay(rows, delivery, start)
+    return prescriptions.delivery_report(warehouse)
+
+
 def stream_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch fetched catalogue pages, and keep the list of downloadable files up to date."""
     warehouse = Warehouse.temporary(spark)

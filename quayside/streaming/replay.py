@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.plans.drill import PlannedStop
 from quayside.plans.scratch import SMALL_ROW_GROUPS, scratch_folder
 from quayside.streaming.feed import Feed
 
@@ -24,7 +26,10 @@ def in_date_order(rows: DataFrame, column: str) -> str:
 
 
 def replay(rows: DataFrame, delivery: str, start: Callable[[Feed], StreamingQuery]) -> None:
-    """Land `rows` unchanged, one `delivery` at a time, restarting the stream for each."""
+    """Land `rows` unchanged, one `delivery` at a time, restarting the stream for each.
+
+    A stream that a drill stops is restarted as well.
+    """
     folder = scratch_folder(rows.sparkSession, "replay")
     outbox, landing = folder.child("outbox"), folder.child("landing")
     feed = Feed(landing.path, folder.child("checkpoint").path)
@@ -33,6 +38,11 @@ def replay(rows: DataFrame, delivery: str, start: Callable[[Feed], StreamingQuer
         writer.parquet(outbox.path, partitionBy="part")
         for name in outbox.names():
             outbox.move(name, landing)
-            start(feed).awaitTermination()
+            try:
+                start(feed).awaitTermination()
+            except StreamingQueryException as error:
+                if PlannedStop.__name__ not in str(error):
+                    raise
+                start(feed).awaitTermination()
     finally:
         folder.discard()

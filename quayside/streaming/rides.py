@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.merge import unseen
+from quayside.operators.merge import may_match, unseen
 from quayside.operators.sequences import sessions
 from quayside.rides.formats import ARRIVAL, TIMES
 from quayside.rides.load import merge_rides
-from quayside.rides.tables import SHIFT_RIDES, SHIFTS
+from quayside.rides.tables import CHANGED_SHIFTS, SHIFT_RIDES, SHIFTS
 from quayside.rides.taxis import SHIFT_BREAK_SECONDS, SHIFT_SUMS, ride_intervals, workable
 from quayside.sources.raw import SCHEMAS
 from quayside.sources.warehouse import Warehouse
@@ -24,20 +24,45 @@ def merge_exports(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 
 def track_shifts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Keep every taxi's shifts current. A late ride may extend a stored shift or join several."""
+    """Keep every taxi's shifts current. A late ride may extend a stored shift or join several.
 
-    def combine(shifts: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = warehouse.read(SHIFT_RIDES, range(batch_id))
-        new = unseen(ride_intervals(batch), earlier, ["trip_id"])
-        warehouse.replace_partitions(SHIFT_RIDES, new.withColumn("batch_id", F.lit(batch_id)))
-        rides = workable(warehouse.read(SHIFT_RIDES, [batch_id]))
+    Only the months from a batch's earliest ride on are read and rewritten. Their new content is
+    stored aside under the batch's label first, so a batch that comes again only repeats the copy.
+    """
 
-        # Shifts that ended a full break before all new rides cannot change, and skip the shuffles.
-        horizon = rides.selectExpr(f"min(start_time) - INTERVAL {SHIFT_BREAK_SECONDS} SECONDS")
-        may_change = F.coalesce(F.col("shift_end") > horizon.scalar(), F.lit(False))
-        intervals = rides.union(shifts.where(may_change))
-        merged = sessions(intervals, "taxi_id", SHIFT_BREAK_SECONDS, SHIFT_SUMS)
-        return shifts.where(~may_change).union(merged)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        label = feed.label(batch_id)
+        if warehouse.label(CHANGED_SHIFTS) != label:
+            earlier = may_match(warehouse.read(SHIFT_RIDES, range(batch_id)), batch, ["trip_id"])
+            new = unseen(ride_intervals(batch), earlier, ["trip_id"])
+            warehouse.replace_partitions(SHIFT_RIDES, new.withColumn("batch_id", F.lit(batch_id)))
+            rides = workable(warehouse.read(SHIFT_RIDES, [batch_id]))
+            warehouse.replace(CHANGED_SHIFTS, _with_rides(warehouse.read(SHIFTS), rides), label)
+
+        changed = warehouse.read(CHANGED_SHIFTS)
+        months = [row.end_month for row in changed.select("end_month").distinct().collect()]
+        warehouse.replace_partitions(SHIFTS, changed.where("taxi_id IS NOT NULL"), months)
 
     rides = feed.rows(warehouse.spark, SCHEMAS["city_rides"])
-    return feed.fold(rides.select(*SHIFT_INPUTS), warehouse, SHIFTS, combine)
+    return feed.start(rides.select(*SHIFT_INPUTS), apply)
+
+
+def _with_rides(shifts: DataFrame, rides: DataFrame) -> DataFrame:
+    """The shifts of the months that `rides` can change.
+
+    Each month that was read also gets a row without a taxi, as it may be left with no other.
+    """
+    horizon = f"min(start_time) - INTERVAL {SHIFT_BREAK_SECONDS} SECONDS"
+    (first_month,) = rides.selectExpr(_month(horizon)).first()
+    within_reach = shifts.where(F.col("end_month") >= first_month)
+    intervals = rides.union(within_reach.drop("end_month"))
+    merged = sessions(intervals, "taxi_id", SHIFT_BREAK_SECONDS, SHIFT_SUMS)
+    return (
+        merged.selectExpr("*", _month("end_time"))
+        .toDF(*SHIFTS.columns)
+        .unionByName(within_reach.select("end_month").distinct(), allowMissingColumns=True)
+    )
+
+
+def _month(time: str) -> str:
+    return f"year({time}) * 100 + month({time})"

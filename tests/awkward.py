@@ -133,6 +133,18 @@ def trip_files(chance: random.Random) -> dict[str, list[str]]:
     return files
 
 
+_HAILED = f"HV0005,B2,{TIMES},1,2,"
+CORRECTIONS = {
+    "yellow_tripdata_2009-01.csv": ["header", yellow_line(), "cut", yellow_line(dropoff="9,9")],
+    "yellow_tripdata_2009-12.csv": ["only a header"],
+    "fhvhv_tripdata_2019-03.csv": ["header", _HAILED, _HAILED, *["cut"] * 10_001],
+    "fhvhv_tripdata_2019-04.csv": ["header", _HAILED, f"{_HAILED}too long"],
+    "fhvhv_tripdata_2019-05.csv": ["header", _HAILED],
+    "yellow_tripdata_2010-01.csv": ["header", yellow_line()],
+    "fhv_tripdata_2019-01.csv": ["header", _HAILED],
+}
+
+
 def _amount(chance: random.Random, *odd: str | None) -> Decimal | None:
     text = chance.choice([*odd, *(f"{chance.uniform(1, 60):.2f}" for _ in range(12))])
     return None if text is None else Decimal(text)
@@ -288,6 +300,8 @@ def _substances() -> list[tuple]:
         (201808, "0101010A0", "Oldest, but late"),
         (201808, "0101", "Section"),
         (201808, "020202", "Short code"),
+        (201811, "0202020", "Listed late"),
+        (201809, "0202", "Section listed late"),
         (201808, "999", "Too short to match"),
         (201808, " ", "No code"),
         *[(201808, "0123456789", "Code too long")] * 10,
@@ -357,6 +371,7 @@ def tables() -> dict[str, list]:
         "lookup_lines": line_rows(lookup_files),
         "zone_shapes": [(zone, 1.5, wkt, None, f"Zone {zone}", "Ignored") for zone, wkt in SHAPES],
         "cab_trip_lines": line_rows(trip_files(chance)),
+        "cab_trip_corrections": line_rows(CORRECTIONS),
         "cab_trips_staged": _staged_trips(chance),
         "city_rides": _rides(chance),
         "prescriptions": _prescriptions(chance),

@@ -16,6 +16,7 @@ SQL = {
     queries.cab_layout_harmonize: expected.CAB_LAYOUT_HARMONIZE,
     queries.cab_load_audit: expected.CAB_LOAD_AUDIT,
     queries.cab_trips_load_resume: expected.CAB_TRIPS_LOAD_RESUME,
+    queries.cab_file_reload: expected.CAB_FILE_RELOAD,
     queries.cab_code_normalize: expected.CAB_CODE_NORMALIZE,
     queries.cab_domain_check: expected.CAB_DOMAIN_CHECK,
     queries.cab_trip_numbering: expected.CAB_TRIP_NUMBERING,

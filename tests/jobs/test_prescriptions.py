@@ -11,6 +11,7 @@ SQL = {
     queries.rx_load_audit: expected.RX_LOAD_AUDIT,
     queries.prescriptions_load_resume: expected.PRESCRIPTIONS_LOAD_RESUME,
     queries.rx_month_replace: expected.RX_MONTH_REPLACE,
+    queries.rx_substance_relink: expected.RX_SUBSTANCE_RELINK,
     queries.rx_load_reconciliation: expected.RX_LOAD_RECONCILIATION,
     queries.substance_prefix_lookup: expected.SUBSTANCE_PREFIX_LOOKUP,
     queries.rx_substance_trend: expected.RX_SUBSTANCE_TREND,

@@ -118,8 +118,15 @@ def physical_plan(df: DataFrame) -> str:
 class Tables:
     """A folder of raw tables, open to both Spark and DuckDB."""
 
-    def __init__(self, spark: SparkSession, folder: Path, names: Iterable[str] = SCHEMAS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Path,
+        names: Iterable[str] = SCHEMAS,
+        may_use_arrow: bool = False,
+    ) -> None:
         self._spark = spark
+        self._may_use_arrow = may_use_arrow
         self._folder = str(folder)
         self._duckdb = duckdb.connect()
         for name in names:
@@ -145,5 +152,7 @@ class Tables:
 
     def _result(self, job: Job) -> DataFrame:
         result = job(self._spark, self._folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        plan = physical_plan(result)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert "EvalPython" not in plan or self._may_use_arrow
         return result

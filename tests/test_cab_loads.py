@@ -4,9 +4,9 @@ from datetime import date
 
 import pytest
 
-from quayside import LandingFolder, Warehouse
+from quayside import LandingFolder, LineTable, Warehouse
 from quayside.cabs import setup, staging, tables, upkeep
-from quayside.cabs.load import load_landing_folder, load_pending
+from quayside.cabs.load import load_landing_folder, load_pending, reload_files
 from quayside.cabs.manifest import refresh_manifest
 from quayside.plans.drill import run_until_stored
 from quayside.plans.manifest import Manifest
@@ -88,6 +88,36 @@ def test_a_restart_stores_every_trip_once_under_the_same_id(spark, warehouse, zo
     assert rows_of(runs) == [(1, "FAILED"), (2, "FAILED"), (3, "OK")]
 
 
+def test_a_reload_leaves_other_files_alone_and_keeps_ids_unique(spark, warehouse, zones):
+    def state():
+        trips = rows_of(warehouse.read(tables.TRIPS), "file_name", "trip_id", "int(total_amount)")
+        return trips, rows_of(warehouse.read(tables.MANIFEST).where(f"file_name = '{JANUARY}'"))
+
+    list_files(warehouse, JANUARY, DECEMBER)
+    files = {JANUARY: trip_file("1", "2"), DECEMBER: trip_file("3", "bad")}
+    load_pending(warehouse, LineTable(line_frame(spark, files)), zones)
+    trips, stamp = state()
+
+    corrected = LineTable(line_frame(spark, {DECEMBER: trip_file("7", "8")}))
+    for _ in range(2):
+        reload_files(warehouse, corrected, zones, [DECEMBER, "unlisted.csv"])
+        assert state() == ([*trips[:2], (DECEMBER, 4, 7), (DECEMBER, 5, 8)], stamp)
+    assert warehouse.read(tables.REJECTED_LINES).isEmpty()
+
+
+def test_a_stamped_file_is_in_the_log_before_the_run_ends(spark, warehouse, zones):
+    seen = []
+
+    def look(_):
+        entries = RunLog(Warehouse(spark, warehouse.root), tables.LOG).entries()
+        seen.append(rows_of(entries, "file_name", "run_status"))
+
+    list_files(warehouse, JANUARY, DECEMBER)
+    source = LineTable(line_frame(spark, {JANUARY: trip_file("1"), DECEMBER: trip_file("2")}))
+    load_pending(warehouse, source, zones, files_per_commit=1, after_stamp=look)
+    assert seen == [[(JANUARY, "RUNNING")], [(JANUARY, "RUNNING"), (DECEMBER, "RUNNING")]]
+
+
 def test_the_manifest_keeps_ids_and_stamps(warehouse):
     manifest = Manifest(warehouse, tables.MANIFEST)
     assert list_files(warehouse, DECEMBER) == 1

@@ -1,5 +1,6 @@
 """The prescription warehouse over several runs."""
 
+from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 
@@ -30,6 +31,63 @@ def test_a_backfill_and_a_reload_keep_keys_and_the_newest_name(warehouse, tmp_pa
     assert stored() == [(201811, 2, 2, "New name", 2), (201812, 3, 2, "New name", 1)]
 
 
+def test_a_second_file_for_a_month_stays_pending_with_an_error(warehouse, tmp_path):
+    first, second = "T201812PDPI BNFT.csv", "T201812PDPI BNFT part2.csv"
+    files = monthly_files(201812, ["1", "2"])
+    landing = write_files(tmp_path / "in", {**files, second: monthly_files(201812, ["9"])[first]})
+    for _ in range(2):
+        assert load_landing_folder(warehouse, landing)[second].failed
+    assert rows_of(warehouse.read(tables.FACTS), "act_cost") == [(1,), (2,)]
+    assert rows_of(Manifest(warehouse, tables.MANIFEST).pending(), "file_name") == [(second,)]
+    errors = warehouse.read(tables.LOG.details).where("log_level = 'ERROR'")
+    assert rows_of(errors, "run_id", "file_name") == [(1, second), (2, second)]
+
+
+def test_the_log_accounts_for_every_row_by_its_reason(warehouse, tmp_path):
+    def fact(sha="Q1", practice="A1", period=201812):
+        return f"{sha},P1,{practice},0101,Tab,2,1,1,3,{period}"
+
+    def address(practice="A1", postcode="AB1 2CD", period=201812):
+        return f"{period},{practice},Surgery,,,,,{postcode}"
+
+    # Made-up rows, each wrong in one way.
+    files = {
+        "T201812CHEM SUBS.csv": ["header", "0101,Section", ",No code", "0102,", "0103,", "cut"],
+        "T201812ADDR BNFT.csv": [
+            *(address(), address(), address(), address(""), address("B2", "N/A")),
+            *(address(period=201811), address("TOO LONG")),
+        ],
+        "T201812PDPI BNFT.csv": [
+            *("header", fact(), fact(), fact(""), fact(period=201811), fact("LONG"), fact("LONG")),
+            *[fact(practice="B2")] * 3,
+        ],
+    }
+    load_landing_folder(warehouse, write_files(tmp_path / "in", files))
+    logged = defaultdict(dict)
+    for entry in warehouse.read(tables.LOG.details).collect():
+        logged[entry.file_name][entry.log_message.split()[-1]] = entry.row_count
+    assert [logged[name] for name in files] == [
+        dict(imported=1, rejected=1, missing_key=1, missing_name=2),
+        dict(imported=1, rejected=1, missing_key=1, other_period=1, bad_postcode=1, superseded=2),
+        dict(imported=2, rejected=2, missing_key=1, other_period=1, no_address=3),
+    ]
+    assert warehouse.read(tables.REJECTED_ROWS[kinds.PRESCRIPTIONS]).count() == 2
+
+
+def test_relinking_rewrites_only_the_months_that_change(warehouse, tmp_path):
+    november = monthly_files(201811, ["1"])
+    del november["T201811CHEM%20SUBS.CSV"]
+    for files in (november, monthly_files(201812, ["2"])):
+        load_landing_folder(warehouse, write_files(tmp_path / "in", files))
+    december = warehouse.read(tables.FACTS, [201812]).inputFiles()
+
+    moves = rows_of(facts.relink_substances(warehouse), "old_chem_sub", "new_chem_sub")
+    assert moves == [("*NO_DATA*", "0101010A0"), ("0101010A0", "0101010A0")]
+    assert rows_of(facts.read_facts(warehouse), "act_cost", "sk_chem_sub") == [(1, 2), (2, 2)]
+    assert warehouse.read(tables.FACTS, [201812]).inputFiles() == december
+    assert facts.relink_substances(warehouse).where("old_chem_sub <> new_chem_sub").isEmpty()
+
+
 def test_a_reloaded_address_month_keeps_known_keys_and_sets_bad_postcodes_aside(spark, warehouse):
     def store(postcodes):
         month = {"row_id": 1, "file_period": 201812, "row_period": 201812}

@@ -1,41 +1,59 @@
 """Streams that are stopped, restarted and sent the same file again."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside import Warehouse
+from quayside import Table, Warehouse
 from quayside.cabs import tables as cab_tables
 from quayside.cabs.manifest import refresh_manifest
+from quayside.plans.manifest import Manifest
 from quayside.prescriptions import kinds
 from quayside.prescriptions import tables as prescription_tables
-from quayside.rides.tables import SHIFTS
+from quayside.rides.dimensions import load_places
+from quayside.rides.tables import CHANGED_SHIFTS, SHIFTS, TRIPS
 from quayside.sales.tables import AGENT_ACTIVITY
 from quayside.sources.raw import SCHEMAS
 from quayside.streaming import cabs, prescriptions, rides, sales
 from quayside.streaming.feed import Feed
 from quayside.zones.locate import zone_index
 from tests import awkward
-from tests.landed import DECEMBER, JANUARY, monthly_files, trip_file
+from tests.landed import DECEMBER, JANUARY, RIDE_LOOKUPS, monthly_files, trip_file
 from tests.support import arrow_table, frame, line_frame, rows_of, write_files
 
 
 class Crashing(Warehouse):
-    """Dies right before or right after it replaces a table, so Spark sends the batch again."""
+    """Dies right before or right after it writes a `table`, so Spark sends the batch again."""
 
-    def __init__(self, warehouse: Warehouse, when: str) -> None:
+    def __init__(self, warehouse: Warehouse, when: str, table: Table) -> None:
         super().__init__(warehouse.spark, warehouse.root)
-        self._when = when
+        self._when, self._table = when, table
+        for name in ("append", "replace", "replace_partitions"):
+            setattr(self, name, partial(self._write, getattr(self, name)))
 
-    def replace(self, *arguments):
+    def _write(self, write, table, *arguments, **options):
+        if table is not self._table:
+            return write(table, *arguments, **options)
         if self._when == "after":
-            super().replace(*arguments)
+            write(table, *arguments, **options)
         raise OSError("simulated crash")
 
 
+def crash_and_restart(start, crashing, warehouse):
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        start(crashing).awaitTermination()
+    start(warehouse).awaitTermination()
+
+
+@pytest.fixture(scope="module")
+def zones(spark):
+    return zone_index(frame(spark, "location_id long, shape_wkt string", awkward.SHAPES))
+
+
 @pytest.fixture
 def feed(tmp_path):
     return Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
@@ -51,32 +69,113 @@ def deliver(feed, name, table, rows):
 def test_a_batch_that_comes_again_is_counted_once(warehouse, feed, when):
     as_of = date(2020, 3, 31)
     deliver(feed, "1", "agent_sales", [{"sales_agent_id": 1, "sales_date": as_of}] * 2)
+    crashing = Crashing(warehouse, when, AGENT_ACTIVITY)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        sales.track_agents(Crashing(warehouse, when), as_of, feed).awaitTermination()
+        sales.track_agents(crashing, as_of, feed).awaitTermination()
 
     deliver(feed, "2", "agent_sales", [{"sales_agent_id": 1, "sales_date": date(2001, 1, 1)}])
     sales.track_agents(warehouse, as_of, feed).awaitTermination()
     assert rows_of(warehouse.read(AGENT_ACTIVITY)) == [(1, 3, as_of, 2, None)]
 
 
-def test_a_late_ride_joins_two_shifts_even_across_a_crash(warehouse, feed):
+@pytest.mark.parametrize(("when", "table"), [("before", CHANGED_SHIFTS), ("after", SHIFTS)])
+def test_a_late_ride_joins_two_shifts_even_across_a_crash(warehouse, feed, when, table):
+    def at(hour):
+        return datetime(2016, 1, 31, 19) + timedelta(hours=hour)
+
     def ride(trip_id, start, end):
-        times = [f"01/02/2016 {hour:02}:00:00 AM" for hour in (start, end)]
+        times = [f"{at(hour):%m/%d/%Y %I:%M:%S %p}" for hour in (start, end)]
         values = [trip_id, "ant", date.min, 1, *times, "$1"]
         return dict(zip(rides.SHIFT_INPUTS, values, strict=True))
 
-    deliver(feed, "1", "city_rides", [ride("a", 1, 1), ride("b", 3, 4), ride("c", 7, 8)])
+    first = [ride("old", -999, -999), ride("a", -3, -3), ride("b", 3, 4), ride("c", 7, 8)]
+    deliver(feed, "1", "city_rides", first)
     rides.track_shifts(warehouse, feed).awaitTermination()
-    assert warehouse.read(SHIFTS).count() == 3
+    assert warehouse.read(SHIFTS).count() == 4
+    december = warehouse.read(SHIFTS, [201512]).inputFiles()
 
-    deliver(feed, "2", "city_rides", [ride("d", 5, 6), ride("a", 1, 11)])
-    with pytest.raises(StreamingQueryException):
-        rides.track_shifts(Crashing(warehouse, "before"), feed).awaitTermination()
-    rides.track_shifts(warehouse, feed).awaitTermination()
+    deliver(feed, "2", "city_rides", [ride("d", 5, 6), ride("a", -3, 11), ride("e", -2, 2)])
+    start = partial(rides.track_shifts, feed=feed)
+    crash_and_restart(start, Crashing(warehouse, when, table), warehouse)
     assert rows_of(warehouse.read(SHIFTS)) == [
-        ("ant", datetime(2016, 1, 2, 1), datetime(2016, 1, 2, 1), 1, 1),
-        ("ant", datetime(2016, 1, 2, 3), datetime(2016, 1, 2, 8), 3, 3),
+        ("ant", at(-999), at(-999), 1, 1, 201512),
+        ("ant", at(-3), at(8), 5, 5, 201602),
     ]
+    assert warehouse.read(SHIFTS, [201512]).inputFiles() == december
+
+
+def test_zone_demand_is_not_doubled_by_a_crash(warehouse, zones, feed):
+    trip = {"pickup_datetime": datetime(2016, 1, 2), "pickup_locationid": 1}
+    deliver(feed, "1", "cab_trips_staged", [trip])
+    start = partial(cabs.track_zone_demand, zones=zones, feed=feed)
+    crash_and_restart(start, Crashing(warehouse, "after", cab_tables.ZONE_DEMAND), warehouse)
+    assert rows_of(warehouse.read(cab_tables.ZONE_DEMAND), "trips") == [(1,)]
+
+
+def test_discovered_files_are_not_doubled_by_a_crash(warehouse, feed):
+    page = (1, "page", datetime(2019, 1, 1), awkward.link("http://a.example/T201801A.csv"))
+    deliver(feed, "1", "portal_pages", [page])
+    files = prescription_tables.DISCOVERED_FILES
+    start = partial(prescriptions.discover_files, feed=feed)
+    crash_and_restart(start, Crashing(warehouse, "after", files), warehouse)
+    assert rows_of(warehouse.read(files), "page_count") == [(1,)]
+
+
+def test_merged_rides_are_not_doubled_by_a_crash(spark, warehouse, feed):
+    load_places(warehouse, *(line_frame(spark, dict([file])) for file in RIDE_LOOKUPS.items()))
+    deliver(feed, "1", "city_rides", [{"row_id": 1, "export_date": date.max, "trip_id": "t"}])
+    start = partial(rides.merge_exports, feed=feed)
+    crash_and_restart(start, Crashing(warehouse, "after", TRIPS), warehouse)
+    assert rows_of(warehouse.read(TRIPS), "trip_id") == [("t",)]
+
+
+def test_substances_keep_their_keys_across_a_crash(warehouse, feed):
+    deliver(feed, "1", "substances", [(1, 201812, "0101", "Section")])
+    members = prescription_tables.SUBSTANCES
+    start = partial(prescriptions.load_monthly_rows, kind=kinds.SUBSTANCES, feed=feed)
+    crash_and_restart(start, Crashing(warehouse, "after", members), warehouse)
+    assert rows_of(warehouse.read(members), "sk_chem_sub") == [(1,), (2,)]
+
+
+def test_a_trip_file_waits_for_its_listing_and_for_its_skip_to_end(warehouse, zones, feed):
+    def report():
+        landed = cabs.delivery_report(warehouse).where("status <> 'not_landed'")
+        return rows_of(landed, "file_name", "status", "logged_loads", "amount_total")
+
+    start = partial(cabs.load_trip_files, zones=zones, feed=feed)
+    write_files(Path(feed.landing, "1"), {JANUARY: trip_file("1")})
+    start(warehouse).awaitTermination()
+    assert report() == [(JANUARY, "unlisted", 0, None)]
+
+    # The crash comes between logging the file and stamping it.
+    write_files(Path(feed.landing, "2"), {"trip_urls.txt": awkward.TRIP_URLS})
+    crash_and_restart(start, Crashing(warehouse, "before", cab_tables.MANIFEST), warehouse)
+
+    manifest = Manifest(warehouse, cab_tables.MANIFEST)
+    manifest.skip(f"file_name = '{DECEMBER}'")
+    write_files(Path(feed.landing, "3"), {DECEMBER: trip_file("2")})
+    start(warehouse).awaitTermination()
+    assert report() == [(JANUARY, "loaded", 1, 1), (DECEMBER, "skipped", 0, None)]
+
+    manifest.requeue()
+    start(warehouse).awaitTermination()
+    assert report() == [(JANUARY, "loaded", 1, 1), (DECEMBER, "loaded", 1, 2)]
+
+
+def test_prescriptions_wait_for_their_addresses_even_across_a_crash(warehouse, feed):
+    def report():
+        files = prescriptions.delivery_report(warehouse).where("file_kind = 'prescriptions'")
+        return rows_of(files, "status", "logged_loads", "rows_imported", "cost_total")
+
+    start = partial(prescriptions.load_monthly_files, feed=feed)
+    name, files = "T201812PDPI BNFT.csv", monthly_files(201812, ["1", "2"])
+    write_files(Path(feed.landing, "1"), {name: files.pop(name)})
+    start(warehouse).awaitTermination()
+    assert report() == [("waiting", 0, 0, None)]
+
+    write_files(Path(feed.landing, "2"), files)
+    crash_and_restart(start, Crashing(warehouse, "after", prescription_tables.FACTS), warehouse)
+    assert report() == [("loaded", 1, 2, 3)]
 
 
 def test_of_two_deliveries_in_one_batch_the_later_counts(warehouse, feed):
@@ -87,8 +186,7 @@ def test_of_two_deliveries_in_one_batch_the_later_counts(warehouse, feed):
     assert rows_of(names, "chemical_name") == [("Corrected",), ("Other",)]
 
 
-def test_a_trip_file_that_lands_again_replaces_its_own_trips(spark, warehouse, feed):
-    zones = zone_index(frame(spark, "location_id long, shape_wkt string", awkward.SHAPES))
+def test_a_trip_file_that_lands_again_replaces_its_own_trips(spark, warehouse, zones, feed):
     refresh_manifest(warehouse, line_frame(spark, {"urls": awkward.TRIP_URLS}))
     deliveries = {
         "1": {JANUARY: trip_file("1"), DECEMBER: trip_file("2", "bad"), "unlisted.csv": ["x"]},
