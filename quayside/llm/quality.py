@@ -68,7 +68,7 @@ def judge_quality(
     }
     fields = dict.fromkeys(COUNTS, "bigint") | {"script": "string"}
     measure = arrays.blockwise(
-        partial(_measure, vocabularies=vocabularies),
+        partial(measure_texts, vocabularies=vocabularies),
         ddl(fields | dict.fromkeys(measures, "double")),
         3 * arrays.WORD_BLOCK,
     )
@@ -129,7 +129,8 @@ def _bands(rows: DataFrame, measures: dict[str, str], min_peers: int) -> DataFra
     )
 
 
-def _measure(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> pa.StructArray:
+def measure_texts(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> pa.StructArray:
+    """The `COUNTS`, the `script` and each vocabulary's measures for one block of texts."""
     words = arrays.split_words(texts)
     chars = arrays.sums(pc.utf8_length(words.vocabulary).to_numpy()[words.ids], words.offsets)
     encoded = texts.cast(pa.large_binary()).to_pylist()

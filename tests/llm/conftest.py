@@ -16,4 +16,4 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def sample(spark, sample_dir):
-    return Tables(spark, sample_dir, SCHEMAS)
+    return Tables(spark, sample_dir, SCHEMAS, may_use_arrow=True)

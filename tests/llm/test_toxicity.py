@@ -65,7 +65,7 @@ def test_empty_tables(spark):
 
 def test_job_finds_held_out_toxic_documents(spark, sample_dir):
     # The usual sample holds out only six toxic documents, too few to measure a rate on.
-    sample = Tables(spark, sample_dir.with_name("sf0.1"), SCHEMAS)
+    sample = Tables(spark, sample_dir.with_name("sf0.1"), SCHEMAS, may_use_arrow=True)
     rows = {row.doc_id: row for row in sample.run(queries.toxicity_scores)}
     assert sorted(rows) == [n for (n,) in sample.sql("SELECT doc_id FROM documents ORDER BY 1")]
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in rows.items())
