@@ -33,6 +33,9 @@ _END = 1
 # The first letters of a longer word stand in for its stem, which its other forms share.
 _STEM = 5
 
+# With many labels, any word of a language or of long texts is slightly but surely more toxic.
+_MIN_ODDS_RATIO = 4
+
 # Before fitting, a word is worth a tenth of the odds that its documents are toxic, as if three
 # more harmless ones had used it. The labels alone would credit just one of two words that coincide.
 _OWN_SHARE = 0.1
@@ -154,7 +157,7 @@ def _letter_or_end(character: str) -> int:
 
 
 def _telling_words(rows: DataFrame, documents: int, rate: float, max_words: int) -> pd.Index:
-    """The words that are most surely in a larger share of toxic documents than of the others.
+    """The words that are most surely in a far larger share of toxic documents than of the others.
 
     A word's `evidence` is the log-likelihood ratio of its documents' labels under their own toxic
     rate and the overall `rate`. It must exceed what chance gives the best of so many words.
@@ -170,7 +173,7 @@ def _telling_words(rows: DataFrame, documents: int, rate: float, max_words: int)
         .mapInArrow(_count_words, "word bigint, n bigint, toxic bigint")
         .groupBy("word")
         .agg(*exprs("sum(n) AS n", "sum(toxic) AS toxic"))
-        .where(f"toxic > n * {rate}D")
+        .where(f"toxic > (n - toxic) * {_MIN_ODDS_RATIO * rate / (1 - rate)}D")
         .selectExpr("word", f"{term('toxic', rate)} + {term('n - toxic', 1 - rate)} AS evidence")
         .where(f"evidence > ln({documents})")
         .orderBy(F.desc("evidence"), "word")
