@@ -94,6 +94,11 @@ def test_codes_take_the_first_rule_that_applies(spark):
     assert evaluate(spark, codes.vendor_number("v"), list(vendors)) == vendors
 
 
+def test_a_shape_with_a_coordinate_beyond_any_double_is_invalid(spark):
+    shapes = {f"POLYGON ((0 0, {'1' * digits} 0, 1 1, 0 0))": digits < 400 for digits in (308, 400)}
+    assert evaluate(spark, f"{geometry.from_wkt('v')} IS NOT NULL", list(shapes)) == shapes
+
+
 def test_a_ring_of_any_length_is_parsed_whole(spark):
     wkt = f"POLYGON (({', '.join(f'{n} {n % 2}' for n in range(60_000))}, 0 0))"
     size = f"size({geometry.vertices(geometry.from_wkt('v'))})"

@@ -18,6 +18,7 @@ from quayside.operators import constraints, graphs, joins, merge, ordering, sequ
 from quayside.operators.clustering import k_means
 from quayside.operators.dimensions import insert_with_keys
 from quayside.operators.regression import fit_segmented_line
+from quayside.plans.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -65,6 +66,7 @@ def test_only_a_small_dimension_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(facts, spark.range(10), ["id"]))
     assert not joins.fits_broadcast(spark.range(10**9))
     assert not joins.fits_broadcast(facts.selectExpr("explode(sequence(1, 5))"))
+    assert joins.fits_broadcast(materialize(spark.range(10**7).groupBy(F.expr("id % 9 k")).count()))
 
 
 def test_the_longest_prefix_wins(spark, at_scale):
