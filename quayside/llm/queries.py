@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.sql import literal
 from quayside.llm import language, mixing
 from quayside.llm.bpe import Bpe, with_tokens
 from quayside.llm.corpus import named, read_table, text_bytes, vocabulary_file, word_count
@@ -18,7 +19,6 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import number_rows
 from quayside.plans.parallel import spread
 from quayside.plans.scratch import materialize
-from quayside.sources.tables import literal_frame
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -61,7 +61,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, literal_frame(spark, RULE_COLUMNS, URL_RULES)).drop("url")
+    values = ", ".join(f"({', '.join(map(literal, rule))})" for rule in URL_RULES)
+    return judge_urls(pages, spark.sql(f"VALUES {values}").toDF(*RULE_COLUMNS)).drop("url")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
