@@ -85,7 +85,7 @@ def lists(items, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
-def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def binaries(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """Byte sequences as an Arrow array, without copying them."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

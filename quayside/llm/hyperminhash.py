@@ -7,7 +7,6 @@ where MinHash takes 64, at the price of chance collisions, whose expected number
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from quayside.llm import arrays
@@ -22,9 +21,9 @@ BUCKETS = 1 << _BUCKET_BITS
 
 def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's `shingles`."""
-    words, offsets = arrays.word_hashes(
-        pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
-    )
+    # Arrow's own `ascii_lower` garbles a slice that does not start at the array's first text.
+    data, ends = arrays.byte_values(texts)
+    words, offsets = arrays.word_hashes(arrays.binaries(data.tobytes().lower(), ends))
     grams = arrays.gram_hashes(words, width)
     sets = []
     for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
