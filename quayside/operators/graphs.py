@@ -5,10 +5,11 @@ Each pass is stored on shared storage, which keeps plans short and survives a lo
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.sql import exprs
+from quayside.functions.sql import exprs, with_exprs
 from quayside.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
 from quayside.plans.scratch import materialize, measured
 
@@ -19,28 +20,34 @@ _STEPS_PER_PASS = 6
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the least node of its `component`. Those least nodes have no row.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014), which flatten
-    even a long chain in about a logarithmic number of passes and never add edges.
+    In each pass every node hooks onto its least neighbour, and the trees that this makes shrink to
+    their roots. Two passes at least halve the nodes, and edges within a tree drop out for good.
     """
-    links = materialize(edges.where("src <> dst").selectExpr("src AS node", "dst AS neighbour"))
+    links, (remaining,) = measured(_downward(edges), "count(*)")
+    forests = [links.limit(0).toDF("node", "component")]
+    while remaining:
+        hooks = links.groupBy("src").agg(*exprs("min(dst)")).toDF("node", "component")
+        forests.append(roots := _flattened(materialize(hooks)))
+        for end in ("src", "dst"):
+            links = with_exprs(
+                lookup(links, roots.toDF(end, "root"), [end]), **{end: f"coalesce(root, {end})"}
+            ).drop("root")
+        links, (remaining,) = measured(_downward(links), "count(*)")
+    return _flattened(reduce(DataFrame.union, forests)) if len(forests) > 2 else forests[-1]
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    ends = ["greatest(src, dst) AS src", "least(src, dst) AS dst"]
+    return edges.where("src <> dst").selectExpr(*ends)
+
+
+def _flattened(pointers: DataFrame) -> DataFrame:
+    """Point every node at the root of its tree. Each step halves the distance to it."""
     while True:
-        both_ways = links.union(links.select("neighbour", "node"))
-        extremes = _neighbour_extremes(both_ways)
-        pointing = extremes.where("lowest < node")
-        if pointing.where("lowest < highest").isEmpty():
-            return pointing.selectExpr("node", "lowest AS component")
-
-        larger = lookup(both_ways.where("neighbour > node"), extremes, ["node"], "inner")
-        links = materialize(larger.selectExpr("neighbour AS node", "lowest AS neighbour"))
-
-        smaller = lookup(links, _neighbour_extremes(links), ["node"], "inner")
-        moved = "IF(neighbour = lowest, node, neighbour) AS node"
-        links = materialize(smaller.selectExpr(moved, "lowest AS neighbour").distinct())
-
-
-def _neighbour_extremes(links: DataFrame) -> DataFrame:
-    extremes = exprs("least(min(neighbour), node) AS lowest", "max(neighbour) AS highest")
-    return materialize(links.groupBy("node").agg(*extremes))
+        ahead = lookup(pointers, pointers.toDF("component", "next"), ["component"])
+        if ahead.where("next IS NOT NULL").isEmpty():
+            return pointers
+        pointers = materialize(ahead.selectExpr("node", "coalesce(next, component) AS component"))
 
 
 def random_walk_ranks(edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
