@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import arrays
-from quayside.llm.corpus import valid_text
+from quayside.llm.corpus import packed, unpacked, valid_text
 from quayside.llm.pieces import split_pieces
 
 # Vocabulary files write these bytes as themselves, and the others as characters from U+0100 on.
@@ -83,6 +83,16 @@ class Bpe:
         """
         return arrays.blockwise(self.decode_lists, "string", arrays.CHARACTER_BLOCK)(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's `token_ids` and their `decoded_text`. Nesting the two calls encodes twice."""
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_texts(texts)
+            return arrays.record(token_ids=ids, decoded_text=self.decode_lists(ids))
+
+        fields = "token_ids array<int>, decoded_text string"
+        return arrays.blockwise(both, fields, arrays.WORD_BLOCK)(valid_text(text))
+
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """`encode` for one block of texts."""
         pieces, counts = split_pieces(texts, self._specials)
@@ -191,12 +201,17 @@ class Bpe:
 
 
 def with_tokens(docs: DataFrame, bpe: Bpe) -> DataFrame:
-    """Add the `token_ids` of each row's `text`, as `Bpe.encode` gives them, and `n_tokens`.
+    """Add the `token_ids` of each row's `text`, their number `n_tokens` and their `decoded_text`.
 
-    Every row comes back, repeated ones too, and columns of those names are replaced.
+    Every row comes back, repeated ones too, and columns of those names are replaced. Null, empty
+    and long texts are treated as in `Bpe.encode`.
     """
-    encoded = docs.withColumn("token_ids", bpe.encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return unpacked(
+        packed(docs, encoded=bpe.round_trip("text")),
+        token_ids=F.col("encoded.token_ids"),
+        n_tokens=F.size("encoded.token_ids").cast("bigint"),
+        decoded_text=F.col("encoded.decoded_text"),
+    )
 
 
 def _trie(ids: Mapping[bytes, int]) -> tuple[pd.Index, np.ndarray]:

@@ -68,11 +68,11 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as tokens and decode it again."""
     bpe = Bpe.from_file(vocabulary_file(BPE_FILE))
-    return with_tokens(spread(_texts(spark, data_dir)), bpe).select(
+    return with_tokens(spread(_texts(spark, data_dir)), bpe).selectExpr(
         "doc_id",
         "n_tokens",
-        F.expr("sha2(concat_ws(',', CAST(token_ids AS array<string>)), 256) AS ids_sha256"),
-        F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
+        "sha2(concat_ws(',', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
     )
 
 
