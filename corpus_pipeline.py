@@ -66,7 +66,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     bpe = Bpe.from_file(vocabulary_file(queries.BPE_FILE))
     encoded = with_tokens(spread(docs), bpe)
-    return encoded.withColumn("round_trips", bpe.decode("token_ids") == valid_text()).drop("text")
+    checked = encoded.withColumn("round_trips", F.col("decoded_text") == valid_text())
+    return checked.drop("text", "decoded_text")
 
 
 STAGES = [
