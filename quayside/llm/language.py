@@ -89,7 +89,7 @@ def identify_languages(
     rows: DataFrame,
     model: LanguageModel,
     keys: Sequence[str] = ("doc_id",),
-    min_confidence: float = 0.5,
+    min_confidence: float = 0.9,
     smoothing: float = 10.0,
 ) -> DataFrame:
     """Each row's `keys`, its likeliest `language`, the `confidence` in it, and `kept`.
