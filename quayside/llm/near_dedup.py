@@ -30,8 +30,10 @@ from quayside.plans.scratch import materialize, staged
 # The chance that a pair right at the threshold shares no band.
 _MISS_RATE = 2e-6
 
-# An estimate may fall this many standard errors short of the threshold.
+# An estimate may fall this many standard errors short of the threshold. Sets smaller than the
+# second figure fill too few registers for that to hold, and are always compared in full.
 _ESTIMATE_ERRORS = 5.5
+_ESTIMATED_SIZE = 32
 
 
 @dataclass(frozen=True)
@@ -239,9 +241,10 @@ def _confirmed(
     estimate = arrays.blockwise(hyperminhash.estimate_jaccard, "double", arrays.WORD_BLOCK)(
         "of_src.registers", "of_dst.registers", "of_src.size", "of_dst.size"
     )
+    is_tiny = F.col("of_src.size") < _ESTIMATED_SIZE
     likely = materialize(
         _with_both(pairs, sketches)
-        .where(estimate >= share - _ESTIMATE_ERRORS * error)
+        .where(is_tiny | (estimate >= share - _ESTIMATE_ERRORS * error))
         .select("src", "dst")
     )
     are_near = arrays.blockwise(similarity.compare, "boolean", arrays.WORD_BLOCK)
