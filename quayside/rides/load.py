@@ -170,7 +170,7 @@ def _merge(warehouse: Warehouse, rows: DataFrame, exports: Sequence[Row]) -> Mer
         warehouse.read(tables.TRIPS).count,
         *(partial(dimension.grow, warehouse, accepted) for dimension in KEYED_DIMENSIONS),
     )
-    inserted = _insert_facts(warehouse, accepted)
+    inserted = _insert_facts(warehouse, accepted, is_first=not facts_before)
 
     facts = facts_before + inserted
     read = sum(export.rows_read for export in exports)
@@ -178,15 +178,16 @@ def _merge(warehouse: Warehouse, rows: DataFrame, exports: Sequence[Row]) -> Mer
     return MergeReport(read, rejected, inserted, read - rejected - inserted, *new_members, facts)
 
 
-def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> int:
+def _insert_facts(warehouse: Warehouse, accepted: DataFrame, is_first: bool) -> int:
     # Keys replace the long taxi ids and names before the one shuffle, which is by trip id.
     keyed = accepted
     for dimension in KEYED_DIMENSIONS:
         keyed = lookup(keyed, dimension.keys(warehouse), [dimension.column]).drop(dimension.column)
     trips = first_per_key(keyed, ["trip_id"], formats.ARRIVAL)
-    known = may_match(warehouse.read(tables.TRIPS), accepted, ["trip_id"])
-    new = unseen(trips, known, ["trip_id"])
-    return warehouse.append(tables.TRIPS, new, audit=partial(_checked_count, warehouse))
+    if not is_first:
+        known = may_match(warehouse.read(tables.TRIPS), accepted, ["trip_id"])
+        trips = unseen(trips, known, ["trip_id"])
+    return warehouse.append(tables.TRIPS, trips, audit=partial(_checked_count, warehouse))
 
 
 def _checked_count(warehouse: Warehouse, facts: DataFrame) -> int:
