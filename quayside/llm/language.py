@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import exprs
+from quayside.functions.sql import computed_once, exprs
 from quayside.llm import arrays
 from quayside.llm.corpus import named, valid_text
 from quayside.operators.joins import lookup
@@ -139,7 +139,7 @@ def identify_languages(
     }.items():
         fused = _with_distribution(fused, name, weights)
 
-    return fused.selectExpr(
+    return computed_once(fused, "posterior").selectExpr(
         "keys.*",
         f"{_likeliest('posterior')} AS language",
         "array_max(posterior) AS confidence",
