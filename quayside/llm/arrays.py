@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Work on single characters is fastest while it fits the processor's cache. Work on distinct words
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 CHARACTER_BLOCK = 128 * 1024
 WORD_BLOCK = 2 * 1024 * 1024
 
+BATCH_BYTES = 3 * WORD_BLOCK
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The multipliers of the SplitMix64 generator.
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -65,12 +68,25 @@ def blocks(values: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches to `BATCH_BYTES`, unless the session sets one of its own.
+
+    Spark holds several copies of a batch outside its heap, and nothing here gains from larger ones.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def blockwise(compute: Callable[..., pa.Array], returns: str, size: int) -> Callable[..., Column]:
     """A column function that runs `compute` on `blocks` of its first argument, to bound memory."""
-
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = blocks(columns[0], size)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+    limit_batches(SparkSession.active())
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in blocks(columns[0], size):
+                yield compute(*(column[part] for column in columns))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)
 

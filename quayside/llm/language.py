@@ -58,6 +58,7 @@ class LanguageModel:
 
         The model takes half a megabyte for each language, and learns the commonest `max_languages`.
         """
+        arrays.limit_batches(labelled.sparkSession)
         labelled = labelled.where(f"lang NOT IN ('', '{UNDETERMINED}')")
         commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
         languages = sorted(row.lang for row in commonest.take(max_languages))

@@ -70,7 +70,7 @@ def judge_quality(
     measure = arrays.blockwise(
         partial(measure_texts, vocabularies=vocabularies),
         ddl(fields | dict.fromkeys(measures, "double")),
-        3 * arrays.WORD_BLOCK,
+        arrays.BATCH_BYTES,
     )
     fails = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     rows = materialize(

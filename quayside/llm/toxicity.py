@@ -103,6 +103,7 @@ class ToxicityModel:
         `max_documents` whole documents, drawn by a hash of their text, with a `penalty` on their
         squared distance from a first guess. Without any toxic row, every text scores near 0.
         """
+        arrays.limit_batches(labelled.sparkSession)
         rows = labelled.where("toxic IN (0, 1)").select(
             valid_text().alias("text"), (F.col("toxic") == 1).alias("toxic")
         )
