@@ -1,6 +1,8 @@
 """The corpus tables, and how operators add columns to rows that they know nothing else about."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_KEY = ["id", "variant"]
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
@@ -72,3 +76,17 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """`docs` less the rows whose `ROW_KEY` is in `dropped`."""
     keys = materialize(dropped.select(*ROW_KEY))
     return unpacked(lookup(packed(docs, **row_key()), keys, ROW_KEY, "left_anti"))
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files as it ends, rather than at some garbage collection.
+
+    That suits a series of steps whose results are all stored.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs
 from quayside.llm import arrays
-from quayside.llm.corpus import ROW_KEY, named, packed, row_key, text_bytes
+from quayside.llm.corpus import ROW_KEY, freeing_shuffles, named, packed, row_key, text_bytes
 from quayside.operators.joins import salted_join
 from quayside.plans.parallel import spread
 from quayside.plans.scratch import materialize, staged
@@ -67,21 +67,21 @@ def with_repeated_spans(
     """Each document as `row`, with the maximal `spans` of units that repeated windows cover.
 
     `search` gets a row for each `shard`, whose `passages` have an `id`, a `variant`, a `content`
-    and the number of their `copies`. It returns their spans, with the columns `FOUND`.
+    and the number of their `copies`. It returns a stored table of their spans, as in `FOUND`.
     """
     if window < 1:
         raise ValueError("a window must have at least one unit")
+    arrays.limit_batches(docs.sparkSession)
     texts = spread(docs.select(*named(**row_key(), copies=F.lit(1), content=text_bytes())))
-    levels, settled = [], []
-    for reach in _reaches(window):
-        passages = _passages(texts, units, window, reach, crowd)
-        levels.append(passages)
-        settled.append(passages.where("NOT crowded"))
-        texts = materialize(_distinct(passages.where("crowded")).drop("home"))
-        if texts.isEmpty():
-            break
-
-    found = materialize(search(_shards(reduce(DataFrame.union, settled), shard_bytes)))
+    with freeing_shuffles(docs.sparkSession):
+        levels = []
+        for reach in _reaches(window):
+            levels.append(_passages(texts, units, window, reach, crowd))
+            texts = materialize(_distinct(levels[-1].where("crowded")).drop("home"))
+            if texts.isEmpty():
+                break
+        found = search(_shards(reduce(DataFrame.union, levels).where("NOT crowded"), shard_bytes))
+
     spans = _spans_of_texts(levels.pop(), found)
     for passages in reversed(levels):
         spans = _spans_of_texts(passages, found.union(spans))

@@ -23,9 +23,9 @@ from quayside.llm import arrays, repeats
 from quayside.llm.corpus import text_bytes, unpacked
 from quayside.operators.joins import lookup
 from quayside.plans.parallel import spread
-from quayside.plans.scratch import materialize
+from quayside.plans.scratch import materialize, staged
 
-_AUTOMATON = "struct<words: binary, states: binary, edges: binary>"
+_AUTOMATA = "shard bigint, words binary, states binary, edges binary"
 
 
 def remove_repeated_words(
@@ -144,27 +144,28 @@ def _suffix_automaton(symbols: list[int]) -> tuple[list[dict], np.ndarray, np.nd
 
 
 def _search(shards: DataFrame, min_words: int) -> DataFrame:
-    shards = spread(materialize(shards), "shard")
-    build = arrays.blockwise(_build_automata, _AUTOMATON, 1)
-    automata = materialize(shards.select("shard", build("passages").alias("automaton")))
-    return lookup(shards, automata, ["shard"], "inner").mapInArrow(
-        partial(_stream_passages, min_words=min_words), repeats.FOUND
-    )
+    stream = partial(_stream_passages, min_words=min_words)
+    with staged(shards) as stored:
+        shards = spread(stored, "shard")
+        with staged(shards.mapInArrow(_build_automata, _AUTOMATA)) as automata:
+            paired = lookup(shards, automata, ["shard"], "inner")
+            return materialize(paired.mapInArrow(stream, repeats.FOUND))
 
 
-def _build_automata(shards: pa.ListArray) -> pa.StructArray:
-    built = [
-        Automaton.of_repeats(shard.values.field("content"), shard.values.field("copies").to_numpy())
-        for shard in shards
-    ]
-    return pa.array(built, pa.struct(dict.fromkeys(Automaton._fields, pa.binary())))
+def _build_automata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, passages in zip(batch["shard"].to_pylist(), batch["passages"], strict=True):
+            texts, copies = map(passages.values.field, ("content", "copies"))
+            automaton = Automaton.of_repeats(texts, copies.to_numpy())
+            yield pa.RecordBatch.from_pylist([{"shard": shard, **automaton._asdict()}])
 
 
 def _stream_passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for passages, automaton in zip(batch["passages"], batch["automaton"], strict=True):
+        for row, passages in enumerate(batch["passages"]):
+            automaton = Automaton(*(batch[name][row].as_py() for name in Automaton._fields))
             texts = [text.split() for text in passages.values.field("content").to_pylist()]
-            matched = Automaton(**automaton.as_py()).matching_statistics(texts)
+            matched = automaton.matching_statistics(texts)
             starts = np.flatnonzero(matched >= min_words) - min_words + 1
             offsets = arrays.offsets_of([len(words) for words in texts])
             yield repeats.found_spans(passages.values, starts, offsets, min_words)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import arrays, repeats
 from quayside.llm.corpus import text_bytes, unpacked
+from quayside.plans.scratch import materialize
 
 _SEPARATOR = 256
 
@@ -36,7 +37,8 @@ def remove_repeated_bytes(
     """
 
     def search(shards: DataFrame) -> DataFrame:
-        return shards.mapInArrow(partial(_search_shards, min_bytes=min_bytes), repeats.FOUND)
+        in_shards = partial(_search_shards, min_bytes=min_bytes)
+        return materialize(shards.mapInArrow(in_shards, repeats.FOUND))
 
     rows = repeats.with_repeated_spans(docs, repeats.BYTES, min_bytes, search, shard_bytes, crowd)
     cut = arrays.blockwise(_cut_bytes, "binary", arrays.WORD_BLOCK)
