@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.sql import exprs, with_exprs
 from quayside.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
-from quayside.plans.scratch import materialize, measured
+from quayside.plans.scratch import materialize, measured, tidy
 
 # Starting a job costs more than a step on a small graph, so several steps share one.
 _STEPS_PER_PASS = 6
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the least node of its `component`. Those least nodes have no row.
 
@@ -50,6 +51,7 @@ def _flattened(pointers: DataFrame) -> DataFrame:
         pointers = materialize(ahead.selectExpr("node", "coalesce(next, component) AS component"))
 
 
+@tidy
 def random_walk_ranks(edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
     """Each `node` with its long-run probability, `rank`, in a walk along edges by their `weight`.
 
@@ -84,6 +86,7 @@ def random_walk_ranks(edges: DataFrame, damping: float, tolerance: float = 1e-12
     return ranks.selectExpr("node", f"rank / {total!r}D AS rank")
 
 
+@tidy
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total `cost`, and its fewest `hops`, from each `src` to each other reachable `dst`.
 

@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -36,6 +38,60 @@ class NewFolder(Folder):
         self._file_system.deleteOnExit(self._location)
 
 
+class Scope:
+    """The scratch folders that one `scratch_scope` block has made so far."""
+
+    def __init__(self, outer: "Scope | None") -> None:
+        self._outer = outer
+        self.folders: list[NewFolder] = []
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let the scratch tables that `stored` scans outlive the block."""
+        homes = {path.rpartition("/rows/")[0].rpartition("/")[2] for path in stored.inputFiles()}
+        kept = [folder for folder in self.folders if folder.path.rpartition("/")[2] in homes]
+        self.folders = [folder for folder in self.folders if folder not in kept]
+        if self._outer:
+            self._outer.folders += kept
+        return stored
+
+
+class _Scopes:
+    """Holds the `innermost` scope. A task that is sent this module's code gets an empty holder."""
+
+    def __init__(self) -> None:
+        self.innermost: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_SCOPES = _Scopes()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Remove the scratch folders that the `with` block makes when it ends, except those kept."""
+    scope = Scope(_SCOPES.innermost.get())
+    entered = _SCOPES.innermost.set(scope)
+    try:
+        yield scope
+    finally:
+        _SCOPES.innermost.reset(entered)
+        for folder in scope.folders:
+            folder.discard()
+
+
+def tidy[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function that returns stored rows remove all other scratch tables that it writes."""
+
+    @wraps(compute)
+    def scoped(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_scope() as scope:
+            return scope.keep(compute(*arguments, **options))
+
+    return scoped
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -50,10 +106,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
-    """A new folder on shared storage that is removed when the application ends."""
+    """A new folder on shared storage, removed when its `scratch_scope` or the application ends."""
     folder = NewFolder(spark, f"{shared_folder(spark)}/quayside-{purpose}-{uuid.uuid4().hex}")
     folder.create()
     folder.discard_on_exit()
+    if scope := _SCOPES.innermost.get():
+        scope.folders.append(folder)
     return folder
 
 

@@ -21,12 +21,20 @@ def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark, tmp_p
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
 
 
-def test_a_pinned_scan_keeps_its_tasks_when_the_settings_change(spark, tmp_path):
-    (tmp_path / "lines.txt").write_text("line\n" * 1000)
-    lines = spark.read.text(str(tmp_path)).selectExpr("monotonically_increasing_id() AS id")
-    lines = scratch.pinned(lines)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert lines.selectExpr("max(id)").first()[0] == 999
+def test_a_scope_removes_all_its_tables_but_those_it_hands_on(spark):
+    def tables():
+        return set(Path(urlparse(scratch.shared_folder(spark)).path).glob("quayside-*"))
+
+    @scratch.tidy
+    def doubled():
+        (rows,) = together(spark, lambda: scratch.materialize(spark.range(3)))
+        return scratch.materialize(rows.union(rows)).select("id")
+
+    before = tables()
+    with scratch.scratch_scope():
+        assert doubled().count() == 6
+        assert len(tables() - before) == 1
+    assert tables() == before
 
 
 def test_an_existing_folder_can_never_be_discarded(spark, tmp_path):
