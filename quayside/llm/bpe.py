@@ -6,13 +6,16 @@ all neighbours are tested at once, and only words with an incompatible pair are
 Each step runs on the distinct words of a block of texts. Nothing is shuffled.
 """
 
+import heapq
 import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,15 @@ from quayside.llm.pieces import split_pieces
 
 # Vocabulary files write these bytes as themselves, and the others as characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_STAND_INS = dict(enumerate((value for value in range(256) if value not in _PRINTABLE), 0x100))
+
+# Merging many words in step rescans each for every merge, so longer ones are merged on their own.
+_LONG_WORD = 256
+
+
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary file stands for."""
+    return entry.translate(_STAND_INS).encode("latin-1")
 
 
 class Bpe:
@@ -56,13 +68,11 @@ class Bpe:
         """Read a byte-level BPE in the JSON format of the `tokenizers` library."""
         spec = json.loads(Path(path).read_text("utf-8"))
         _require_byte_level(spec)
-        others = [value for value in range(256) if value not in _PRINTABLE]
-        to_bytes = {0x100 + number: value for number, value in enumerate(others)}
         ids = spec["model"]["vocab"]
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         tokens = {number: text.encode() for text, number in specials.items()}
         for text in ids.keys() - specials.keys():
-            tokens[ids[text]] = text.translate(to_bytes).encode("latin-1")
+            tokens[ids[text]] = entry_bytes(text)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         return cls([tokens[number] for number in range(len(tokens))], merges, specials)
@@ -137,14 +147,17 @@ class Bpe:
         failed = word[inner[~self.compatible(proposed[inner], proposed[inner + 1])]]
         failed = failed[arrays.changes(failed)]
 
-        merged, merged_offsets = self._merge(*arrays.byte_values(words.take(failed)))
-        both = arrays.lists(
-            np.concatenate([proposed, merged]).astype(np.int32),
-            np.append(offsets[:-1], len(proposed) + merged_offsets),
-        )
+        is_long = pc.binary_length(words).to_numpy()[failed] > _LONG_WORD
+        short, long = failed[~is_long], failed[is_long]
+        merged, merged_offsets = self._merge(*arrays.byte_values(words.take(short)))
+        encodings = [
+            arrays.lists(proposed.astype(np.int32), offsets),
+            arrays.lists(merged.astype(np.int32), merged_offsets),
+            pa.array(map(self._merge_by_heap, words.take(long).to_pylist()), pa.list_(pa.int32())),
+        ]
         choice = np.arange(len(words))
-        choice[failed] = len(words) + np.arange(len(failed))
-        return both.take(choice)
+        choice[np.append(short, long)] = len(words) + np.arange(len(failed))
+        return pa.concat_arrays(encodings).take(choice)
 
     def _propose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cover each word from the left with the longest tokens that match."""
@@ -195,6 +208,34 @@ class Bpe:
             ranks[stale] = self._rank(tokens[stale], tokens.take(stale + 1, mode="wrap"))
         return final[final >= 0], arrays.offsets_of(final >= 0)[offsets]
 
+    def _merge_by_heap(self, word: bytes) -> list[int]:
+        """Exact BPE of one word, whose tokens are a linked list and whose pairs wait in a heap."""
+        tokens = [*self._byte_ids[list(word)].tolist(), None]
+        before, after = list(range(-1, len(word))), [*range(1, len(tokens)), -1]
+        waiting = []
+
+        def offer(place: int) -> None:
+            pair = tokens[place], tokens[after[place]]
+            if pair in self._merges:
+                heapq.heappush(waiting, (*self._merges[pair], place, pair))
+
+        for place in range(len(word)):
+            offer(place)
+        while waiting:
+            _, joined, place, pair = heapq.heappop(waiting)
+            if pair == (tokens[place], tokens[right := after[place]]):
+                tokens[place], tokens[right] = joined, None
+                after[place], before[after[right]] = after[right], place
+                offer(before[place])
+                offer(place)
+        return [token for token in tokens if token is not None]
+
+    @cached_property
+    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and the result of each pair that merges."""
+        pairs = (divmod(pair, len(self._tokens)) for pair in self._pairs.tolist())
+        return dict(zip(pairs, enumerate(self._joined.tolist()), strict=True))
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * len(self._tokens) + right)
         return np.where(ranks < 0, self._never, ranks)
@@ -204,7 +245,7 @@ def with_tokens(docs: DataFrame, bpe: Bpe) -> DataFrame:
     """Add the `token_ids` of each row's `text`, their number `n_tokens` and their `decoded_text`.
 
     Every row comes back, repeated ones too, and columns of those names are replaced. Null, empty
-    and long texts are treated as in `Bpe.encode`.
+    and long texts are treated as in `Bpe.encode`, and no rows give no rows.
     """
     return unpacked(
         packed(docs, encoded=bpe.round_trip("text")),
