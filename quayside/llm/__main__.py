@@ -10,12 +10,15 @@ JOBS = (
     queries.suffix_array_dedup,
     queries.exact_dedup,
     queries.near_dedup,
+    queries.simhash_dedup,
     queries.url_filter,
     queries.language_id,
     queries.quality_rules,
     queries.toxicity_scores,
     queries.source_mix,
     queries.bpe_round_trip,
+    queries.token_alignment,
+    queries.conversation_trie,
 )
 
 
@@ -24,7 +27,7 @@ def main() -> None:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
-        command.add_argument("data_dir", help="the folder with documents, labels and pages")
+        command.add_argument("data_dir", help="the folder with the corpus tables")
         command.add_argument("output", help="a new folder for the result")
         command.set_defaults(job=job)
     options = parser.parse_args()

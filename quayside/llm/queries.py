@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import literal
 from quayside.llm import language, mixing
+from quayside.llm.alignment import Aligner, align_tokens, score_links
 from quayside.llm.bpe import Bpe, with_tokens
 from quayside.llm.corpus import named, read_table, text_bytes, vocabulary_file, word_count
 from quayside.llm.exact_dedup import mark_copies
 from quayside.llm.fertility import PieceVocabulary, RankVocabulary
 from quayside.llm.near_dedup import group_near_copies
+from quayside.llm.prefix_trie import build_trie, with_end_digests
 from quayside.llm.quality import judge_quality
+from quayside.llm.simhash import group_similar
 from quayside.llm.substring_dedup import remove_repeated_words
 from quayside.llm.suffix_array_dedup import remove_repeated_bytes
+from quayside.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
 from quayside.llm.toxicity import ToxicityModel, score_toxicity
 from quayside.llm.url_filter import RULE_COLUMNS, judge_urls, url_host
 from quayside.operators.joins import lookup
@@ -135,6 +139,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's tokens under two vocabularies, and say how usual its links are."""
+    a = ByteLevelTokenizer(vocabulary_file(BPE_FILE))
+    b = PieceTokenizer(vocabulary_file(PIECE_FILE))
+    aligned = align_tokens(spread(_texts(spark, data_dir)), Aligner(a, b, spans=False))
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    scored = score_links(aligned.selectExpr(*counts, digest, "pairs"))
+    return scored.select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of three-word shingles differ in at most two bits."""
+    return group_similar(_texts(spark, data_dir), max_distance=2, width=3).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of a conversation, and what sharing it would save."""
+    trie = build_trie(read_table(spark, data_dir, "conversations"))
+    return with_end_digests(trie).drop("node", "parent")
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """The `SOURCE_WEIGHTS` dealt out to the sources in order of their names, null last."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "n").rows
