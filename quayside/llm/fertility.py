@@ -51,9 +51,8 @@ class RankVocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         tokens = sorted(ranks, key=ranks.get)
-        # Merging is quadratic, so an endless word is encoded in parts.
         self._encoding = tiktoken.Encoding(
-            self.name, pat_str=" ?[^ ]{1,128}", mergeable_ranks=ranks, special_tokens={}
+            self.name, pat_str=" ?[^ ]+", mergeable_ranks=ranks, special_tokens={}
         )
         self._lengths = np.array([len(token) for token in tokens])
         self.is_fallback = np.array([t.decode(errors="ignore").encode() != t for t in tokens])

@@ -2,7 +2,9 @@
 
 What is normal for a vocabulary depends on the language: two characters a token is poor for English
 and good for Chinese. So each measure of `fertility` gets a band around its median in each language
-and each script, taken from a histogram of the whole corpus. Texts are read once and not shuffled.
+and each script, taken from a histogram of the whole corpus. A few texts say little about what is
+normal, so a language's band is drawn towards its script's, and that towards a stated default, the
+more the fewer texts are behind it. Texts are read once and not shuffled.
 """
 
 import unicodedata
@@ -39,6 +41,19 @@ BANDS = {
 _DEVIATIONS = 6
 _QUARTILE_DEVIATIONS = 0.6745
 
+# The scripts that public vocabularies mostly spell letter by letter, and byte by byte.
+LETTER_SCRIPTS = "ARABIC CJK GREEK HANGUL HEBREW HIRAGANA KATAKANA THAI".split()
+BYTE_SCRIPTS = """
+    ARMENIAN BENGALI DEVANAGARI ETHIOPIC GEORGIAN GUJARATI GURMUKHI KANNADA KHMER LAO MALAYALAM
+    MYANMAR ORIYA SINHALA TAMIL TELUGU THAANA TIBETAN""".split()
+
+# Wide bands for prose in those two kinds of script, and in any other.
+DEFAULT_BANDS = {
+    "chars_per_token": {"low": (0.45, 0.2, 1.2), "high": (6, 6, 8)},
+    "fallback_share": {"high": (0.7, 1, 0.2)},
+    "token_entropy": {"low": (3.3, 2, 5)},
+}
+
 _SYMBOLS = b"#*$%&|<>"
 
 
@@ -47,20 +62,26 @@ def judge_quality(
     vocabularies: Sequence[Vocabulary],
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    min_peers: int = 20,
+    prior_texts: float = 20.0,
 ) -> DataFrame:
     """Each row's `doc_id`, its `COUNTS`, `base_failed`, `kept`, and the measures behind that.
 
     The counts are of words between ASCII white space, their characters, the symbols `#*$%&|<>`,
     lines with a word that equal an earlier line, and words in a three-word sequence that occurs
     twice. A `text` with under `min_words`, or over `max_repeat_percent` such words, has
-    `base_failed`. The others are kept unless a measure is `out_of_band`. The bands are those of the
-    row's `lang`; if that is null or has fewer than `min_peers` such texts, those of its `script`;
-    if that has too few as well, there are none.
+    `base_failed`. The others are kept unless a measure is `out_of_band`.
+
+    A row's band is a weighted mean. That of its `lang` counts once for each such text in it, and a
+    fallback counts as `prior_texts`. The fallback is the same mean of its `script`'s band, counting
+    the texts that this has more than the language, and of `DEFAULT_BANDS`. The script is that of
+    most letters; in a tie, the one whose name sorts first.
 
     Every row comes back and counts towards the bands, repeated ones too. A null or empty text has
-    no words and null measures, and a long one is measured whole. Other columns are ignored.
+    no words and null measures, and a long one is measured whole. A null `lang` has no band of its
+    own. Other columns are ignored, and no rows give no rows.
     """
+    if prior_texts <= 0:
+        raise ValueError("prior_texts must be positive")
     measures = {
         name: kind
         for vocabulary in vocabularies
@@ -79,13 +100,12 @@ def judge_quality(
         .select("doc_id", "lang", "measured.*")
     ).selectExpr("*", f"{fails} AS base_failed")
 
-    bands = materialize(_bands(rows.where("NOT base_failed"), measures, min_peers))
+    bands = materialize(_bands(rows.where("NOT base_failed"), measures))
     for level in ("lang", "script"):
         own = bands.where(F.col("level") == level).select("peers", "bands")
         rows = lookup(rows, own.toDF(level, f"{level}_bands"), [level])
-    band = "coalesce(lang_bands, script_bands)['{0}']"
-    outside = f"IF({{0}} < {band}.low OR {{0}} > {band}.high, '{{0}}', NULL)"
-    reasons = f"nullif(concat_ws(',', {', '.join(map(outside.format, measures))}), '')"
+    outside = (_if_out_of_band(name, kind, prior_texts) for name, kind in measures.items())
+    reasons = f"nullif(concat_ws(',', {', '.join(outside)}), '')"
     return rows.withColumn("out_of_band", F.expr(reasons)).selectExpr(
         "doc_id",
         *COUNTS,
@@ -97,13 +117,32 @@ def judge_quality(
     )
 
 
-def _bands(rows: DataFrame, measures: dict[str, str], min_peers: int) -> DataFrame:
-    """For each `level` and group of `peers`, the `bands` by measure."""
+def _if_out_of_band(name: str, kind: str, prior_texts: float) -> str:
+    """SQL for the name of a measure if a row's value lies outside its band, else null."""
+    lang, script = (f"{level}_bands['{name}']" for level in ("lang", "script"))
+    in_lang = f"coalesce({lang}.texts, 0)"
+
+    def drawn(own: str, texts: str, prior: str) -> str:
+        weighted = f"coalesce({texts} * {own}, 0) + {prior_texts}D * {prior}"
+        return f"({weighted}) / ({texts} + {prior_texts}D)"
+
+    def beyond(end: str) -> str:
+        by_letter, by_byte, other = DEFAULT_BANDS[kind][end]
+        default = f"""CASE WHEN script IN {tuple(LETTER_SCRIPTS)} THEN {by_letter}D
+            WHEN script IN {tuple(BYTE_SCRIPTS)} THEN {by_byte}D ELSE {other}D END"""
+        fallback = drawn(f"{script}.{end}", f"greatest({script}.texts - {in_lang}, 0)", default)
+        return f"{name} {'<' if end == 'low' else '>'} {drawn(f'{lang}.{end}', in_lang, fallback)}"
+
+    return f"IF({' OR '.join(map(beyond, DEFAULT_BANDS[kind]))}, '{name}', NULL)"
+
+
+def _bands(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """For each `level` and group of `peers`, the `bands` by measure, with their `texts`."""
     values = ", ".join(f"'{name}', {name}" for name in measures)
     group = "PARTITION BY level, peers, measure"
     quartiles = (f"min(IF(4 * through >= {n} * total, value, NULL))" for n in (1, 2, 3))
     ends = " ".join(
-        f"WHEN '{name}' THEN struct({BANDS[kind][0]} AS low, {BANDS[kind][1]} AS high)"
+        f"WHEN '{name}' THEN struct({BANDS[kind][0]} AS low, {BANDS[kind][1]} AS high, texts)"
         for name, kind in measures.items()
     )
     # Junk lies to one side of the median, so the nearer quartile gives the spread of sound text.
@@ -119,10 +158,9 @@ def _bands(rows: DataFrame, measures: dict[str, str], min_peers: int) -> DataFra
             f"sum(count) OVER ({group} ORDER BY value) AS through",
             f"sum(count) OVER ({group}) AS total",
         )
-        .where(f"total >= {min_peers}")
         .groupBy("level", "peers", "measure")
-        .agg(*exprs(*quartiles))
-        .toDF("level", "peers", "measure", "lower", "median", "upper")
+        .agg(*exprs(*quartiles, "max(total)"))
+        .toDF("level", "peers", "measure", "lower", "median", "upper", "texts")
         .withColumn("reach", F.expr(reach))
         .groupBy("level", "peers")
         .agg(F.expr(f"map_from_entries(collect_list((measure, CASE measure {ends} END))) AS bands"))

@@ -1,16 +1,19 @@
 """Word statistics, fertility measures and their bands."""
 
+import base64
 import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
 
-from quayside.llm import arrays, fertility, queries
+from quayside.llm import arrays, fertility, quality, queries
 from quayside.llm.corpus import WORD, vocabulary_file
 from quayside.llm.quality import COUNTS, judge_quality
 from tests.llm.corpora import docs_frame, prose
@@ -73,35 +76,102 @@ def test_measures_equal_those_of_the_whole_text_encoded_at_once(vocabularies):
     ]
 
 
-def test_bands_follow_the_language_or_else_the_script(spark, vocabularies):
-    draw = random.Random(0)
+def test_ranks_encode_whole_words_as_plain_merging_does(vocabularies):
+    text = f"{'information' * 100} a 𓀀語 b {'z' * 999} é"
+    lines = Path(vocabulary_file(queries.RANK_FILE)).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    tokens = []
+    for word in text.split():
+        parts = [bytes([byte]) for byte in f" {word}".encode()]
+        while known := ranks.keys() & (joined := [a + b for a, b in pairwise(parts)]):
+            n = joined.index(min(known, key=ranks.get))
+            parts[n : n + 2] = [joined[n]]
+        tokens += parts
+
+    chars = len(text.replace(" ", ""))
+    cut = sum("\ufffd" in t.decode(errors="replace") for t in tokens)
+    found = fertility.measure(arrays.split_words(pa.array([text])), chars, vocabularies[1])
+    assert [v[0].as_py() for v in found.values()][:2] == [chars / len(tokens), cut / len(tokens)]
+
+
+# Made-up prose, made-up Amharic and made-up junk.
+def english(draw):
+    return " ".join(draw.choices(ENGLISH, k=200))
+
 
-    # Made-up prose, made-up Amharic and made-up junk.
-    def english():
-        return " ".join(draw.choices(ENGLISH, k=200))
+def spelt(draw, letters):
+    return " ".join("".join(draw.choices(letters, k=5)) for _ in range(200))
 
-    def spelt(letters):
-        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(200))
 
+def test_bands_follow_the_language_or_else_the_script(spark, vocabularies):
+    draw = random.Random(0)
     ethiopic = [chr(point) for point in range(0x1200, 0x1240)]
     cases = [
-        ("am", spelt(ethiopic), True),
-        (None, spelt(ethiopic), True),
-        ("en", spelt(ethiopic), False),
-        ("rare", english(), True),
-        ("rare", spelt("qxzjkvw"), False),
-        ("en", english().replace(" ", " | "), False),
-        (None, spelt("αβγδεζ"), True),
+        ("am", spelt(draw, ethiopic), True),
+        (None, spelt(draw, ethiopic), True),
+        ("en", spelt(draw, ethiopic), False),
+        ("rare", english(draw), True),
+        ("rare", spelt(draw, "qxzjkvw"), False),
+        ("en", english(draw).replace(" ", " | "), False),
+        (None, spelt(draw, "αβγδεζηθικλμνξοπρστυφχψω"), True),
+        (None, spelt(draw, "αβγδεζ"), False),
     ]
-    peers = [(-1, *row) for _ in range(25) for row in (("en", english()), ("am", spelt(ethiopic)))]
+    peers = [(-1, "en", english(draw)) for _ in range(25)]
+    peers += [(-1, "am", spelt(draw, ethiopic)) for _ in range(25)]
     docs = docs_frame(spark, peers + [(n, *case[:2]) for n, case in enumerate(cases)], SCHEMA)
     verdicts = set(rows_of(judge_quality(docs, vocabularies), "doc_id", "kept"))
     assert verdicts == {(-1, True), *((n, case[2]) for n, case in enumerate(cases))}
 
 
+@pytest.mark.parametrize("peers", [0, 18, 19])
+def test_junk_is_rejected_however_few_its_peers(spark, vocabularies, peers):
+    draw = random.Random(peers)
+    rare_signs = [chr(point) for point in range(0x3400, 0x3800)]
+    rows = [(1, "en", english(draw)) for _ in range(peers)] + [(0, "en", spelt(draw, "qxzjkvw"))]
+    rows += [(0, "zh", spelt(draw, rare_signs)) for _ in range(19)]
+    judged = judge_quality(docs_frame(spark, rows, SCHEMA), vocabularies)
+    assert rows_of(judged, "doc_id", "kept") == [(0, False)] * 20 + [(1, True)] * peers
+
+
+def test_of_two_equally_used_scripts_the_first_by_name_counts(vocabularies):
+    measured = quality.measure_texts(pa.array(["ab αβ", "abc αβ", "12"]), vocabularies)
+    assert measured.field("script").to_pylist() == ["GREEK", "LATIN", None]
+
+
+def own_band(values, kind):
+    values = sorted(round(100 * value) / 100 for value in values)
+    lower, median, upper = (values[math.ceil(len(values) * n / 4) - 1] for n in (1, 2, 3))
+    reach = 6 * min(median - lower, upper - median) / 0.6745
+    below, above = {"chars_per_token": (median / 4, median / 2)}.get(kind, (1, 0.1))
+    return {"low": median - max(reach, below), "high": median + max(reach, above)}
+
+
+def judged_plainly(rows, lang_of):
+    """The ids of the rows that pass the base rules and whose every measure is within its band."""
+    sound = [row for row in rows if not row.base_failed]
+    for lang, script in {(lang_of[row.doc_id], row.script) for row in sound}:
+        in_lang = [row for row in sound if lang_of[row.doc_id] == lang]
+        in_script = [row for row in sound if row.script == script]
+        kept = [row for row in in_lang if row.script == script]
+        weights = [(in_script, max(len(in_script) - len(in_lang), 0)), (in_lang, len(in_lang))]
+        style = [script in quality.LETTER_SCRIPTS, script in quality.BYTE_SCRIPTS, True].index(True)
+        for name, kind in zip(rows[0].__fields__[-6:], fertility.MEASURES * 2, strict=True):
+            for end, defaults in quality.DEFAULT_BANDS[kind].items():
+                limit = defaults[style]
+                for peers, n in weights:
+                    own = own_band([row[name] for row in peers], kind)[end]
+                    limit = (n * own + 20 * limit) / (n + 20)
+                kept = [r for r in kept if (r[name] >= limit if end == "low" else r[name] <= limit)]
+        yield from (row.doc_id for row in kept)
+
+
 def test_job_counts_exactly_and_agrees_with_the_labels(sample):
     rows = {row.doc_id: row for row in sample.run(queries.quality_rules)}
     texts = sample.sql("SELECT doc_id, text FROM documents")
     assert_same_rows((row[:7] for row in rows.values()), [(n, *counted(t)) for n, t in texts])
     labels = sample.sql("SELECT doc_id, quality FROM labels")
     assert np.mean([rows[n].kept == good for n, good in labels if rows[n].n_words >= 50]) > 0.97
+
+    lang_of = dict(sample.sql("SELECT doc_id, lang FROM documents"))
+    kept = judged_plainly(list(rows.values()), lang_of)
+    assert {n for n, row in rows.items() if row.kept} == set(kept)
