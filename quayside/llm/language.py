@@ -53,18 +53,20 @@ class LanguageModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_languages: int = 200) -> "LanguageModel":
+    def fit(cls, labelled: DataFrame, max_languages: int = 500) -> "LanguageModel":
         """Count the trigrams of every whole `text` by its `lang`. Rows that lack either are unused.
 
-        The model takes half a megabyte for each language, and learns the commonest `max_languages`.
+        Every language is learnt, repeated rows all count, and no rows give a model of no language.
+        Each takes half a megabyte, so more than `max_languages` different labels raise an error.
         """
         arrays.limit_batches(labelled.sparkSession)
         labelled = labelled.where(f"lang NOT IN ('', '{UNDETERMINED}')")
-        commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = sorted(row.lang for row in commonest.take(max_languages))
-        texts = labelled.select("lang", valid_text().alias("text"))
+        labels = labelled.select("lang").distinct().take(max_languages + 1)
+        if len(labels) > max_languages:
+            raise ValueError(f"over {max_languages} languages: clean `lang` or raise max_languages")
+        languages = sorted(row.lang for row in labels)
         seen = (
-            spread(texts.where(F.col("lang").isin(languages)))
+            spread(labelled.select("lang", valid_text().alias("text")))
             .mapInArrow(partial(_count_trigrams, languages=languages), "cell bigint, n bigint")
             .groupBy("cell")
             .agg(F.sum("n").alias("n"))
@@ -102,7 +104,7 @@ def identify_languages(
 
     Every row comes back and counts as evidence, repeated ones too. A null text has no letters, and
     a null or empty host or declaration says nothing. Texts are read whole. Ties go to the language
-    that sorts first. Other columns are ignored.
+    that sorts first. Other columns are ignored, and no rows give no rows.
     """
     classes = [UNDETERMINED, *model.languages]
     evidence = materialize(_evidence(rows, model, keys))

@@ -1,6 +1,11 @@
 """Language identification. The texts and hosts here are made up for the tests."""
 
+import math
+import random
+import string
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +13,7 @@ from quayside.llm import language, queries
 from quayside.llm.corpus import read_table
 from quayside.llm.language import LanguageModel, identify_languages
 from tests.llm.corpora import docs_frame
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = "doc_id bigint, text string, host string, declared string"
 LABELLED = "lang string, text string"
@@ -50,6 +55,69 @@ def test_only_an_ambiguous_text_follows_its_surroundings(spark, model, at_scale)
     assert found[len(neighbours) :] == [(n, case[3]) for n, case in enumerate(cases)]
 
 
+def trigrams(text):
+    padded = f" {(text or '').lower()} "
+    return [padded[n - 1 : n + 2] for n, letter in enumerate(padded) if letter.isalpha()]
+
+
+def test_posteriors_equal_those_of_bayes_rule_in_plain_arithmetic(spark, model):
+    def scaled(weights):
+        return np.divide(weights, np.sum(weights))
+
+    def likelihood(text, known):
+        shares = (trigrams(known).count(gram) / len(trigrams(known)) for gram in trigrams(text))
+        return math.prod((0.9 * share * 2**17 + 0.1) ** (1 / 3) for share in shares)
+
+    draw, classes = random.Random(0), ["und", "de", "fr"]
+    levels = {
+        "www.a.de": ("de", "a.de", "www.a.de"),
+        "m.a.de": ("de", "a.de", "m.a.de"),
+        "b.de": ("de", "b.de", "b.de"),
+        "c.co.uk": ("co.uk", "c.co.uk", "c.co.uk"),
+        "wiki": (None, None, "wiki"),
+        None: (None, None, None),
+    }
+    texts = ["hotel", "hotel", "der", "le", "hund chien", "le hotel", None]
+    options = texts, list(levels), ["de", "fr", "en", None]
+    rows = [(n, *map(draw.choice, options)) for n in range(60)]
+    names = [("corpus", *levels[host], declared) for _, _, host, declared in rows]
+    fits = [
+        scaled([1, likelihood(text, GERMAN), likelihood(text, FRENCH)] if text else [1, 0, 0])
+        for _, text, *_ in rows
+    ]
+
+    def smoothed(row, level, parent):
+        name = names[row][level]
+        others = [n for n, text, *_ in rows if text and n != row and names[n][level] == name]
+        return scaled(sum(fits[n] for n in others) + 10 * parent) if name else parent
+
+    wanted = []
+    for n, *_, declared in rows:
+        overall = smoothed(n, 0, scaled([1, 1, 1]))
+        prior = smoothed(n, 3, smoothed(n, 2, smoothed(n, 1, overall)))
+        trusted = scaled(0.1 * overall + 0.9 * np.array([name == declared for name in classes]))
+        posterior = scaled(fits[n] * prior * smoothed(n, 4, trusted) / overall)
+        wanted.append((n, classes[posterior.argmax()], pytest.approx(posterior.max(), rel=1e-5)))
+    found = identify_languages(docs_frame(spark, rows, SCHEMA), model)
+    assert rows_of(found, "doc_id", "language", "confidence") == wanted
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = LanguageModel.fit(docs_frame(spark, [("nn", GERMAN), *[("nb", GERMAN)] * 2], LABELLED))
+    found = identify_languages(docs_frame(spark, [(1, GERMAN, None, None)], SCHEMA), twins)
+    assert_same_rows(rows_of(found, "language", "confidence", "kept"), [("nb", 0.5, False)])
+
+
+def test_every_language_is_learnt_or_the_fit_is_refused(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(string.ascii_lowercase, k=60)) for _ in range(201)]
+    labelled = docs_frame(spark, [(f"l{n:03}", text) for n, text in enumerate(texts)], LABELLED)
+    scores = LanguageModel.fit(labelled).log_likelihoods(pa.array(texts)).to_pylist()
+    assert np.argmax(scores, axis=1).tolist() == list(range(1, 202))
+    with pytest.raises(ValueError, match="over 200 languages"):
+        LanguageModel.fit(labelled, max_languages=200)
+
+
 def test_texts_in_no_known_language_are_rejected(spark, model):
     texts = [GERMAN, None, "", "12 + 34", "быстрая бурая лиса прыгает через ленивую собаку"]
     rows = docs_frame(spark, [(n, text, "a.de", "de") for n, text in enumerate(texts)], SCHEMA)
