@@ -1,13 +1,15 @@
 """Scoring toxicity by multiple-instance learning: labels are for documents, scores for sentences.
 
-A document is toxic if any of its sentences is. Each sentence has a logistic score `p` from its
-words, and the document scores `1 - prod(1 - p)`, a noisy-or. Fitting that to the documents' labels
-has to pin each toxic label on some sentence, so the model can then point at offending sentences.
-Words only ever raise a score, which keeps harmless padding from hiding an insult.
+A document is toxic if any of its sentences is. Each sentence with a telling word has a logistic
+score `p` from those words, and the document scores `1 - (1 - leak) * prod(1 - p)`, a noisy-or.
+Fitting that to the documents' labels has to pin each toxic label on some sentence, so the model can
+then point at offending sentences. The one leak of a document stands for all that no word explains.
+Other sentences count for nothing, so harmless text can neither add up to an insult nor hide one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +24,11 @@ from quayside.llm import arrays
 from quayside.llm.corpus import packed, unpacked, valid_text
 from quayside.plans.parallel import spread
 from quayside.plans.scratch import staged
+from quayside.sources.tables import empty_frame
 
 _SCORES = """struct<
     score: double, offending: array<struct<start: bigint, stop: bigint, score: double>>>"""
-_BAG = "struct<sentences: bigint, hits: array<struct<sentence: bigint, word: bigint>>>"
+_HITS = "array<struct<sentence: bigint, word: bigint>>"
 
 _SENTENCE_ENDS = ".!?\n。！？؟।"
 _END = 1
@@ -33,6 +36,10 @@ _END = 1
 # The first letters of a longer word stand in for its stem, which its other forms share.
 _STEM = 5
 
+# A word's hash picks one of 2 ** 20 slots, and four of the 64 bits there.
+_SLOT_BITS = 20
+_MARK_SHIFTS = (0, 6, 12, 18)
+
 # With many labels, any word of a language or of long texts is slightly but surely more toxic.
 _MIN_ODDS_RATIO = 4
 
@@ -80,28 +87,58 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(terms, sentence, starts - origins, stops - origins, firsts)
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Any number of hashed words in bounded space: the used `slots`, and the `marks` set in each.
+
+    Words that share a slot share its weight. The marks, a Bloom filter, keep all others out of it.
+    """
+
+    slots: pd.Index
+    marks: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame) -> "Lexicon":
+        marks = " | ".join(f"shiftleft(1L, int(shiftright(word, {n}) & 63))" for n in _MARK_SHIFTS)
+        slots = words.groupBy(F.shiftright("word", 64 - _SLOT_BITS).alias("slot"))
+        used = slots.agg(F.expr(f"bit_or({marks}) AS marks")).toArrow().sort_by("slot")
+        return cls(pd.Index(used["slot"].to_numpy()), used["marks"].to_numpy())
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """The position of each word's slot among `slots`; -1 for a word that is not held."""
+        found = self.slots.get_indexer(words >> 64 - _SLOT_BITS)
+        maybe = np.flatnonzero(found >= 0)
+        marks = np.bitwise_or.reduce([1 << (words[maybe] >> n & 63) for n in _MARK_SHIFTS])
+        found[maybe[self.marks[found[maybe]] & marks != marks]] = -1
+        return found
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence offends: a `bias` plus the `weights` of its hashed `words`."""
+    """A sentence offends with the log-odds of a `bias` plus the `weights` of its telling `words`.
 
-    words: pd.Index
+    `leak` is the log-odds that a document is toxic without any such sentence.
+    """
+
+    words: Lexicon
     weights: np.ndarray
     bias: float
+    leak: float
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
-        max_words: int = 5000,
         max_documents: int = 50_000,
+        max_hits: int = 5_000_000,
         penalty: float = 0.1,
     ) -> "ToxicityModel":
         """Learn from the `text` of the rows whose `toxic` is 0 or 1. Nothing else is an input.
 
-        All distinct ones are counted to choose up to `max_words` words that toxic documents use
-        significantly more. The weights are then fitted on the places of those words in at most
-        `max_documents` whole documents, drawn by a hash of their text, with a `penalty` on their
-        squared distance from a first guess. Without any toxic row, every text scores near 0.
+        All distinct ones are counted to find every word that toxic documents use significantly
+        more. The weights are then fitted on a sample of whole documents, drawn by a hash of their
+        text until it has `max_documents` of them or `max_hits` uses of those words. A `penalty`
+        weighs their squared distance from a first guess. Without toxic rows all texts score near 0.
         """
         arrays.limit_batches(labelled.sparkSession)
         rows = labelled.where("toxic IN (0, 1)").select(
@@ -110,28 +147,30 @@ class ToxicityModel:
         draw = f"shiftrightunsigned(xxhash64(text, toxic), 11) / {2**53} AS draw"
         with staged(rows.distinct().selectExpr("*", draw)) as rows:
             documents, rate = rows.selectExpr("count(*)", "avg(int(toxic))").first()
-            words = _telling_words(rows, documents, rate, max_words)
-            bag = arrays.blockwise(lambda texts: _bags(texts, words), _BAG, arrays.CHARACTER_BLOCK)
-            drawn = rows.where(F.col("draw") * documents < max_documents)
-            bags = spread(drawn).select("draw", "toxic", bag("text").alias("bag"))
-            sample = bags.orderBy("draw").limit(max_documents).select("toxic", "bag.*").toArrow()
-        weights, bias = _fit_noisy_or(sample, len(words), penalty)
-        return cls(words[weights > 0], weights[weights > 0], bias)
+            words = Lexicon.of(_telling_words(rows, documents, rate))
+            hits = arrays.blockwise(partial(find_hits, words=words), _HITS, arrays.CHARACTER_BLOCK)
+            early = spread(rows.where(F.col("draw") * documents < max_documents))
+            early = early.select("draw", "toxic", hits("text").alias("hits"))
+            drawn = _first_drawn(early, max_documents, max_hits)
+        bags = Bags(drawn["hits"].combine_chunks(), drawn["toxic"].to_numpy(), len(words.slots))
+        *weights, bias, leak = bags.fit(penalty).tolist()
+        return cls(words, np.array(weights), bias, leak)
 
     def score_texts(self, texts: pa.Array) -> pa.StructArray:
         """The `score` and the `offending` sentences of each text."""
         sentences = split_sentences(texts)
-        weights = np.append(self.weights, 0)[self.words.get_indexer(sentences.words)]
-        logits = self.bias + np.bincount(sentences.sentence, weights, len(sentences.starts))
-        hazards = np.logaddexp(0, logits)
-        totals = arrays.sums(hazards, sentences.offsets)
+        weights = np.append(self.weights, 0)[self.words.find(sentences.words)]
+        evidence = np.bincount(sentences.sentence, weights, len(sentences.starts))
+        hazards = np.logaddexp(0, self.bias + evidence) * (evidence > 0)
+        leaks = np.logaddexp(0, self.leak) * (np.diff(sentences.offsets) > 0)
+        totals = leaks + arrays.sums(hazards, sentences.offsets)
 
         # In a toxic text without one damning sentence, the worst ones are to blame.
         text = arrays.owners(sentences.offsets)
         worst = np.zeros(len(texts))
         np.maximum.at(worst, text, hazards)
         bar = np.where(totals >= np.log(2), np.minimum(worst / 2, np.log(2)), np.inf)
-        offends = hazards >= bar[text]
+        offends = (hazards >= bar[text]) & (evidence > 0)
         spans = arrays.record(
             start=sentences.starts[offends],
             stop=sentences.stops[offends],
@@ -146,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A sentence has a `score` and its character positions from `start` to before `stop`, from 0.
     Every row comes back, repeated ones too, and columns of those names are replaced. A text that is
-    null, empty or without letters scores 0.
+    null, empty or without letters scores 0, and no rows give no rows.
     """
     score = arrays.blockwise(model.score_texts, _SCORES, arrays.CHARACTER_BLOCK)
     rows = packed(docs, scores=score(valid_text()))
@@ -157,19 +196,19 @@ def _letter_or_end(character: str) -> int:
     return _END if character in _SENTENCE_ENDS else arrays.folded(character)
 
 
-def _telling_words(rows: DataFrame, documents: int, rate: float, max_words: int) -> pd.Index:
-    """The words that are most surely in a far larger share of toxic documents than of the others.
+def _telling_words(rows: DataFrame, documents: int, rate: float) -> DataFrame:
+    """Each `word` that is surely in a far larger share of toxic documents than of the others.
 
     A word's `evidence` is the log-likelihood ratio of its documents' labels under their own toxic
     rate and the overall `rate`. It must exceed what chance gives the best of so many words.
     """
     if not documents or rate in (0, 1):
-        return pd.Index([], np.int64)
+        return empty_frame(rows.sparkSession, {"word": "bigint"})
 
     def term(count: str, share: float) -> str:
         return f"IF({count} = 0, 0, ({count}) * ln(({count}) / (n * {share}D)))"
 
-    best = (
+    return (
         spread(rows)
         .mapInArrow(_count_words, "word bigint, n bigint, toxic bigint")
         .groupBy("word")
@@ -177,10 +216,7 @@ def _telling_words(rows: DataFrame, documents: int, rate: float, max_words: int)
         .where(f"toxic > (n - toxic) * {_MIN_ODDS_RATIO * rate / (1 - rate)}D")
         .selectExpr("word", f"{term('toxic', rate)} + {term('n - toxic', 1 - rate)} AS evidence")
         .where(f"evidence > ln({documents})")
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_words)
     )
-    return pd.Index([row.word for row in best.collect()], np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,47 +233,63 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, "n": np.bincount(word), "toxic": in_toxic})
 
 
-def _bags(texts: pa.Array, words: pd.Index) -> pa.StructArray:
-    """How many sentences each text has, and in which of them it uses which of `words`."""
+def _first_drawn(rows: DataFrame, max_documents: int, max_hits: int) -> pa.Table:
+    """The rows in the order of their `draw`, up to the one with which either bound is reached."""
+    with staged(rows) as rows:
+        sizes = rows.select("draw", F.size("hits")).orderBy("draw").limit(max_documents)
+        draws, hits = (column.to_numpy() for column in sizes.toArrow().columns)
+        last = draws[np.cumsum(hits) - hits < max_hits].max(initial=0)
+        return rows.where(F.col("draw") <= float(last)).toArrow().sort_by("draw")
+
+
+def find_hits(texts: pa.Array, words: Lexicon) -> pa.ListArray:
+    """In which of its sentences each text uses which of `words`."""
     sentences = split_sentences(texts)
-    word = words.get_indexer(sentences.words)
+    word = words.find(sentences.words)
     sentence = sentences.sentence[word >= 0]
     offsets = np.searchsorted(sentence, sentences.offsets)
     within = sentence - np.repeat(sentences.offsets[:-1], np.diff(offsets))
-    hits = arrays.lists(arrays.record(sentence=within, word=word[word >= 0]), offsets)
-    return arrays.record(sentences=np.diff(sentences.offsets), hits=hits)
-
-
-def _fit_noisy_or(bags: pa.Table, word_count: int, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that make the labels likeliest, by projected Adam steps."""
-    toxic, hits = bags["toxic"].to_numpy(), bags["hits"].combine_chunks()
-    within, word = (field.to_numpy() for field in hits.flatten().flatten())
-    hit_bag = arrays.owners(hits.offsets.to_numpy())
-    opens = arrays.changes(hit_bag, within)
-    sentence = np.cumsum(opens) - 1
-    # The sentences without any of the words score alike, so one instance stands for all in a bag.
-    plain = bags["sentences"].to_numpy() - np.bincount(hit_bag[opens], minlength=len(toxic))
-    bag = np.append(hit_bag[opens], np.arange(len(toxic)))
-    repeats = np.append(np.ones(opens.sum()), plain)
-
-    used_in, used = np.divmod(np.unique(hit_bag * word_count + word), max(word_count, 1))
-    hits, misses = (np.bincount(used[toxic[used_in] == t], minlength=word_count) for t in (1, 0))
-    odds = (hits + 0.5) / (misses + _ASSUMED_MISSES) * _OWN_SHARE
-    prior = np.append(np.maximum(np.log(odds) - _PRIOR_BIAS, 0), _PRIOR_BIAS)
-
-    parameters = prior.copy()
-    mean, variance = np.zeros((2, word_count + 1))
-    for step in range(1, _STEPS + 1):
-        logits = parameters[-1] + np.bincount(sentence, parameters[word], len(bag))
-        hazards = np.logaddexp(0, logits)
-        scores = -np.expm1(-np.bincount(bag, repeats * hazards, len(toxic)))
-        errors = 1 - toxic / np.maximum(scores, 1e-300)
-        slopes = errors[bag] * repeats * -np.expm1(-hazards)
-        gradient = np.append(np.bincount(word, slopes[sentence], word_count), slopes.sum())
-        gradient += penalty * (parameters - prior)
-
-        mean += 0.1 * (gradient - mean)
-        variance += (gradient**2 - variance) / min(step, 100)
-        parameters -= _STEP_SIZE * mean / (np.sqrt(variance) + 1e-9)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+    return arrays.lists(arrays.record(sentence=within, word=word[word >= 0]), offsets)
+
+
+class Bags:
+    """Labelled documents as bags of sentences. Parameters are word weights, a bias and a leak."""
+
+    def __init__(self, hits: pa.ListArray, toxic: np.ndarray, word_count: int) -> None:
+        self._toxic, self._word_count = toxic, word_count
+        within, self._word = (field.to_numpy() for field in hits.flatten().flatten())
+        self._hit_bag = arrays.owners(hits.offsets.to_numpy())
+        opens = arrays.changes(self._hit_bag, within)
+        self._sentence, self._bag = np.cumsum(opens) - 1, self._hit_bag[opens]
+
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        """The gradient of the labels' negative log-likelihood."""
+        bias, leak = parameters[-2:]
+        logits = bias + np.bincount(self._sentence, parameters[self._word], len(self._bag))
+        hazards, leak_hazard = np.logaddexp(0, logits), np.logaddexp(0, leak)
+        scores = -np.expm1(-leak_hazard - np.bincount(self._bag, hazards, len(self._toxic)))
+        errors = 1 - self._toxic / np.maximum(scores, 1e-300)
+        slopes = errors[self._bag] * -np.expm1(-hazards)
+        by_word = np.bincount(self._word, slopes[self._sentence], self._word_count)
+        return np.append(by_word, [slopes.sum(), errors.sum() * -np.expm1(-leak_hazard)])
+
+    def fit(self, penalty: float) -> np.ndarray:
+        """The parameters that make the labels likeliest, by projected Adam steps."""
+        prior = self._first_guess()
+        parameters = prior.copy()
+        mean, variance = np.zeros((2, len(prior)))
+        for step in range(1, _STEPS + 1):
+            gradient = self.gradient(parameters) + penalty * (parameters - prior)
+            mean += 0.1 * (gradient - mean)
+            variance += (gradient**2 - variance) / min(step, 100)
+            parameters -= _STEP_SIZE * mean / (np.sqrt(variance) + 1e-9)
+            parameters[:-2] = np.maximum(parameters[:-2], 0)
+        return parameters
+
+    def _first_guess(self) -> np.ndarray:
+        count = self._word_count
+        used_in, used = np.divmod(np.unique(self._hit_bag * count + self._word), max(count, 1))
+        in_toxic = self._toxic[used_in]
+        hits, misses = (np.bincount(used[side], minlength=count) for side in (in_toxic, ~in_toxic))
+        odds = (hits + 0.5) / (misses + _ASSUMED_MISSES) * _OWN_SHARE
+        return np.append(np.maximum(np.log(odds) - _PRIOR_BIAS, 0), [_PRIOR_BIAS, _PRIOR_BIAS])

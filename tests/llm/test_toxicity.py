@@ -2,17 +2,19 @@
 
 import math
 import random
+import string
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from quayside.llm import queries
-from quayside.llm.corpus import SCHEMAS
-from quayside.llm.toxicity import ToxicityModel, score_toxicity
+from quayside.llm.corpus import SCHEMAS, read_table
+from quayside.llm.toxicity import Bags, ToxicityModel, score_toxicity, split_sentences
 from tests.llm.corpora import docs_frame
-from tests.support import Tables, rows_of
+from tests.support import Tables, assert_same_rows, rows_of
 
 LABELLED = "text string, toxic int"
 INSULTS = ["grumbler", "snöd", "blaggard"]
@@ -40,10 +42,53 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
     assert [text[s.start : s.stop] for s in row.offending] == ["You SNÖD, go", "What a blaggard"]
 
 
+def noisy_or(sentences, bias, leak):
+    """The score of a text, from the weights of the telling words in each of its sentences."""
+    log_odds = [leak, *(bias + sum(weights) for weights in sentences if weights)]
+    return 1 - math.prod(1 / (1 + math.exp(value)) for value in log_odds)
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(model):
-    sentences = ["a grumbler", "calm", "very calm"]
-    *parts, whole = model.score_texts(pa.array([*sentences, ". ".join(sentences)])).to_pylist()
-    assert 1 - whole["score"] == pytest.approx(math.prod(1 - part["score"] for part in parts))
+    chosen = np.zeros_like(model.weights)
+    for word, weight in [("snöd", 2.0), ("grumbler", 0.7)]:
+        stem = split_sentences(pa.array([word])).words[:1]
+        chosen[model.words.find(stem)] = weight
+    text = "Snöd grumbling snöd. Calm! Very calm\nA grumbler"
+    (row,) = ToxicityModel(model.words, chosen, -3, -4).score_texts(pa.array([text])).to_pylist()
+    assert row["score"] == pytest.approx(noisy_or([[2, 0.7, 2], [], [], [0.7]], -3, -4))
+
+
+def test_the_gradient_is_the_slope_of_the_plain_likelihood():
+    documents = [[[0, 1], [1, 1]], [[2]], [], [[0], [2], [1]], []]
+    toxic = [True, False, True, False, False]
+
+    def loss(parameters):
+        bags = ([[parameters[word] for word in words] for words in own] for own in documents)
+        scores = (noisy_or(bag, *parameters[-2:]) for bag in bags)
+        return -sum(math.log(p if label else 1 - p) for p, label in zip(scores, toxic, strict=True))
+
+    hits = [[{"sentence": n, "word": w} for n, s in enumerate(d) for w in s] for d in documents]
+    at = np.array([1.0, 0.3, 2.0, -2.0, -3.0])
+    slopes = [(loss(at + step) - loss(at - step)) / 2e-6 for step in np.eye(5) * 1e-6]
+    assert Bags(pa.array(hits), np.array(toxic), 3).gradient(at) == pytest.approx(slopes)
+
+
+def test_harmless_sentences_neither_add_up_nor_hide_an_insult(model):
+    harmless = "Fine day. " * 50_000
+    texts = ["Fine day.", harmless * 2, f"{harmless}You snöd. {harmless}"]
+    short, long, spoilt = model.score_texts(pa.array(texts)).to_pylist()
+    assert long["score"] == short["score"] < 0.05
+    assert [texts[2][s["start"] : s["stop"]] for s in spoilt["offending"]] == ["You snöd"]
+
+
+def test_no_telling_word_is_left_out_however_many_there_are(spark):
+    words = list(map("".join, product(string.ascii_lowercase, repeat=3)))
+    telling, others = words[:6000], words[6000:]
+    rows = [(" ".join([*telling[n % 20 :: 20], others[n]]), 1) for n in range(200)]
+    rows += [(word, 0) for word in others[:2000]]
+    model = ToxicityModel.fit(docs_frame(spark, rows, LABELLED), max_hits=30_000)
+    found = model.words.find(split_sentences(pa.array([" ".join(words)])).words)
+    assert (found >= 0).tolist() == [True] * len(telling) + [False] * len(others)
 
 
 def test_odd_rows_are_scored_whole(spark, model):
@@ -63,6 +108,15 @@ def test_empty_tables(spark):
     assert score_toxicity(docs_frame(spark, []), untrained).collect() == []
 
 
+def test_held_out_labels_change_no_score(spark, sample, sample_dir, tmp_path):
+    labels = read_table(spark, str(sample_dir), "labels")
+    flipped = "IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(sample_dir / "documents.parquet")
+    scores = queries.toxicity_scores(spark, str(tmp_path)).collect()
+    assert_same_rows(scores, sample.run(queries.toxicity_scores))
+
+
 def test_job_finds_held_out_toxic_documents(spark, sample_dir):
     # The usual sample holds out only six toxic documents, too few to measure a rate on.
     sample = Tables(spark, sample_dir.with_name("sf0.1"), SCHEMAS, may_use_arrow=True)
