@@ -11,7 +11,7 @@ import xxhash
 
 from quayside.llm import arrays
 
-SKETCH = "struct<size: bigint, digest: binary, registers: binary>"
+SKETCH = "struct<size: bigint, digest: binary, registers: binary, last_bits: array<bigint>>"
 
 _BUCKET_BITS = 8
 _MANTISSA_BITS = 10
@@ -42,7 +42,7 @@ def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 
 def sketch(texts: pa.Array, width: int) -> pa.StructArray:
-    """The `size` and 128-bit `digest` of each text's shingle set, and its `registers`."""
+    """Each shingle set's `size`, 128-bit `digest` and `registers`, and their `last_bits`."""
     sets = shingle_hashes(texts, width)
     sizes = np.array([len(hashes) for hashes in sets])
     hashes = np.concatenate(sets)
@@ -56,38 +56,41 @@ def sketch(texts: pa.Array, width: int) -> pa.StructArray:
     # Leading zeros are counted from 1, which leaves 0 for an empty bucket.
     registers = np.zeros(len(sets) * BUCKETS, "<u2")
     registers[cells[is_lowest]] = (_HASH_BITS + 1 - exponent) << _MANTISSA_BITS | mantissa
+    last_bits = np.packbits(registers & 1).view(np.int64)
     return arrays.record(
         size=sizes,
         digest=[xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets],
         registers=[row.tobytes() for row in registers.reshape(-1, BUCKETS)],
+        last_bits=arrays.lists(last_bits, np.arange(len(sets) + 1) * BUCKETS // 64),
     )
 
 
 def band_keys(sketches: pa.Array, rows: int) -> pa.ListArray:
-    """A hash of each band of `rows` registers.
-
-    An empty bucket first borrows the register of another, trying them in an order of its own
-    (Shrivastava 2017). Otherwise all short texts would agree in their empty bands.
-    """
-    registers = _matrix(sketches)
-    draws = arrays.scrambled(np.arange(BUCKETS * BUCKETS, dtype=np.uint64))
-    lenders = np.argsort(draws.reshape(BUCKETS, BUCKETS), axis=0)
-    filled = registers.ravel().copy()
-    empty = np.flatnonzero(filled == 0)
-    for lender in lenders:
-        if not len(empty):
-            break
-        filled[empty] = borrowed = registers.take(empty & -BUCKETS | lender[empty & BUCKETS - 1])
-        empty = empty[borrowed == 0]
-
-    bands = BUCKETS // rows
-    filled = filled.reshape(-1, BUCKETS)
+    """A hash of each band of `rows` registers."""
+    filled, bands = _filled(sketches), BUCKETS // rows
     keys = np.arange(bands, dtype=np.uint64) << 16
     for row in range(rows):
         keys = arrays.scrambled(keys + filled[:, row * bands : (row + 1) * bands])
     return arrays.lists(keys.ravel().view(np.int64), np.arange(len(keys) + 1) * bands)
 
 
+def longer_keys(keys: pa.ListArray, sketches: pa.Array, rows: int, ways: int) -> pa.ListArray:
+    """Each of a sketch's `keys`, extended in several `ways` by `rows` registers that it picks."""
+    filled, offsets = _filled(sketches), arrays.offsets_of(keys.value_lengths())
+    sketch_no = arrays.owners(offsets)[:, None]
+    shorter = keys.flatten().to_numpy().view(np.uint64)[:, None]
+    longer = arrays.scrambled(shorter + np.arange(ways, dtype=np.uint64))
+    for _ in range(rows):
+        longer = arrays.scrambled(longer + filled[sketch_no, longer >> 64 - _BUCKET_BITS])
+    by_key = arrays.lists(longer.ravel().view(np.int64), np.arange(len(longer) + 1) * ways)
+    return arrays.lists(by_key, offsets)
+
+
+def differing_last_bits(one: str, other: str) -> str:
+    """SQL for how many `last_bits` differ between two sketches: about half as many as registers."""
+    return " + ".join(f"bit_count({one}[{n}] ^ {other}[{n}])" for n in range(BUCKETS // 64))
+
+
 def estimate_jaccard(
     left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array
 ) -> pa.Array:
@@ -115,3 +118,21 @@ def expected_collisions(left_size: np.ndarray, right_size: np.ndarray) -> np.nda
 
 def _matrix(sketches: pa.Array) -> np.ndarray:
     return arrays.byte_values(sketches)[0].view("<u2").reshape(-1, BUCKETS)
+
+
+def _filled(sketches: pa.Array) -> np.ndarray:
+    """The registers, with each empty bucket borrowing that of another (Shrivastava 2017).
+
+    It tries them in an order of its own. Otherwise short texts would agree in their empty bands.
+    """
+    registers = _matrix(sketches)
+    draws = arrays.scrambled(np.arange(BUCKETS * BUCKETS, dtype=np.uint64))
+    lenders = np.argsort(draws.reshape(BUCKETS, BUCKETS), axis=0)
+    filled = registers.ravel().copy()
+    empty = np.flatnonzero(filled == 0)
+    for lender in lenders:
+        if not len(empty):
+            break
+        filled[empty] = borrowed = registers.take(empty & -BUCKETS | lender[empty & BUCKETS - 1])
+        empty = empty[borrowed == 0]
+    return filled.reshape(-1, BUCKETS)

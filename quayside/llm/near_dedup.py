@@ -1,13 +1,17 @@
 """Grouping near copies: HyperMinHash bands propose pairs, and their full shingle sets decide.
 
-1. Documents with the same shingle set are represented by one of them.
+1. Documents that are confirmed to have the same shingle set are represented by one of them.
 2. Representatives that agree in a band of registers share a *bucket*.
 3. Boilerplate and large families of copies crowd a bucket. It is never capped: its documents are
    bucketed again by their rarest shingles, which cannot lose a similar pair (Xiao et al. 2008).
-4. Each member of a bucket is compared with the bucket's leader, which settles most buckets. Only
-   members left outside their bucket's largest group are then compared with the other members.
-5. A comparison first estimates the similarity from the sketches. Texts are fetched, and their
-   shingles intersected, only where that estimate leaves the threshold within reach.
+4. Each member of a bucket is compared with the bucket's leader, which settles most buckets. If few
+   members are left outside its largest group, those are compared with the other members.
+5. With many, the bucket is *tangled*, as by form letters that have no rare shingles. Its documents
+   go back to their bands, and tangled bands are split by further registers for as long as that
+   halves their pairs (Christiani and Pagh 2017). Step 4 applies at every level.
+6. A comparison first counts the registers' differing last bits, within the join, and then estimates
+   the similarity from whole sketches. Texts are fetched, and their shingles intersected, only where
+   both leave the threshold within reach.
 """
 
 import math
@@ -16,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs
@@ -25,7 +29,7 @@ from quayside.llm.corpus import ROW_KEY, named, row_key, text_bytes, without
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import hot_keys, lookup, salted_join
 from quayside.plans.parallel import spread
-from quayside.plans.scratch import materialize, staged
+from quayside.plans.scratch import materialize, staged, tidy
 
 # The chance that a pair right at the threshold shares no band.
 _MISS_RATE = 2e-6
@@ -35,12 +39,18 @@ _MISS_RATE = 2e-6
 _ESTIMATE_ERRORS = 5.5
 _ESTIMATED_SIZE = 32
 
+# A band is split in so many ways that a pair at the threshold stays together in three on average.
+_SURVIVING_SPLITS = 3
+
+# A task pairs at most about this many members of a bucket with as many others.
+_TILE = 2048
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Near copies share `percent` of the shingles of `width` words that either of them has.
 
-    A band's bucket counts as crowded beyond `crowd` members, which changes only the cost.
+    A bucket counts as crowded beyond `crowd` members, and as tangled beyond as many outsiders.
     """
 
     percent: int = 75
@@ -59,19 +69,32 @@ class Similarity:
             if (1 - (self.percent / 100) ** rows) ** (hyperminhash.BUCKETS // rows) <= _MISS_RATE
         )
 
+    def split_ways(self) -> int:
+        """In how many ways a tangled band is extended by as many registers again."""
+        return math.ceil(_SURVIVING_SPLITS / (self.percent / 100) ** self.band_rows())
+
+    def most_differing_bits(self, total_size: str) -> str:
+        """SQL for how many last bits can plausibly differ between near copies of these sizes."""
+        share, buckets = self.percent / 100, hyperminhash.BUCKETS
+        unused = f"exp(({total_size}) / {-(1 + share) * buckets}D)"
+        mean = f"{buckets * (1 - share) / 2}D * (1 - {unused})"
+        # The last term allows for the long upper tail of a small count.
+        return f"{mean} + {_ESTIMATE_ERRORS}D * sqrt({mean}) + {_ESTIMATE_ERRORS**2 / 8}D"
+
     def holds(self, overlap: str, total_size: str) -> str:
         """SQL for whether two sets with this overlap and this sum of sizes are near copies."""
         return f"{100 + self.percent}L * ({overlap}) >= {self.percent}L * ({total_size})"
 
     def compare(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """Whether texts are near copies, by their shingles themselves rather than by hashes."""
-        verdicts = []
-        for texts in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            one, other = (hyperminhash.shingles(text, self.width) for text in texts)
-            shared = len(one & other)
-            union = len(one) + len(other) - shared
-            verdicts.append(shared > 0 and 100 * shared >= self.percent * union)
-        return pa.array(verdicts)
+        return pa.array(map(self._are_near, left.to_pylist(), right.to_pylist()), pa.bool_())
+
+    def _are_near(self, left: bytes, right: bytes) -> bool:
+        if left == right:
+            return bool(left.strip())
+        one, other = (hyperminhash.shingles(text, self.width) for text in (left, right))
+        shared = len(one & other)
+        return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
 
 def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -82,7 +105,7 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     `text`; a null or empty text has none and is linked with nothing. Other columns are ignored.
 
     Every row comes back. A row without an id is linked with nothing and kept. Rows that share an
-    id are one document, which has the links of all its texts.
+    id are one document, which has the links of all its texts. No rows give no rows.
     """
     return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -92,6 +115,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return without(docs, _grouped(docs, similarity).where("NOT kept"))
 
 
+@tidy
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", *named(**row_key(), content=text_bytes()))
     sketch = arrays.blockwise(
@@ -101,16 +125,12 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         spread(texts).withColumn("sketch", sketch("content")).select("doc_id", *ROW_KEY, "sketch.*")
     )
     linkable = sketches.where("doc_id IS NOT NULL AND size > 0")
-    firsts = linkable.groupBy("digest").agg(*exprs("min(id) AS first", "count(*) AS n"))
-    twins = materialize(
-        salted_join(linkable.select(*ROW_KEY, "digest"), firsts.where("n > 1"), ["digest"], "inner")
-        .where("id <> first")
-        .select(*ROW_KEY, "first")
-    )
+    texts = texts.where("doc_id IS NOT NULL").select(*ROW_KEY, "content")
+    twins = _twins(linkable, texts, similarity)
     representatives = lookup(linkable, twins, ROW_KEY, "left_anti")
-    components = _components(representatives, texts.where("doc_id IS NOT NULL"), twins, similarity)
+    components = _components(representatives, texts, twins, similarity)
 
-    rows = salted_join(sketches.drop("digest", "registers"), components, ["doc_id"])
+    rows = salted_join(sketches.select("doc_id", *ROW_KEY, "size"), components, ["doc_id"])
     return rows.selectExpr(
         "doc_id",
         *ROW_KEY,
@@ -120,32 +140,73 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+@tidy
+def _twins(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows whose shingle set has the digest of an earlier id's, `first`, and is like it."""
+    firsts = sketches.groupBy("digest").agg(*exprs("min(id) AS first", "count(*) AS n"))
+    claimed = materialize(
+        salted_join(sketches.select(*ROW_KEY, "digest"), firsts.where("n > 1"), ["digest"], "inner")
+        .where("id <> first")
+        .selectExpr("id AS src", "variant", "first AS dst")
+        .distinct()
+    )
+    ids = materialize(claimed.selectExpr("explode(array(src, dst)) AS id").distinct())
+    both = _with_both(claimed, materialize(lookup(texts, ids, ["id"], "left_semi").distinct()))
+    confirmed = both.where("of_src.variant = variant").where(_texts_are_near(similarity))
+    return materialize(confirmed.selectExpr("src AS id", "variant", "dst AS first"))
+
+
+@tidy
 def _components(
     sketches: DataFrame, texts: DataFrame, twins: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The `component` of every `doc_id` that is not the smallest of its own."""
-    banded = _band_buckets(sketches, similarity)
+    banded = _band_buckets(sketches, similarity).selectExpr("*", "size AS rest")
     involved = materialize(banded.groupBy("id").agg(F.max("crowded").alias("crowded")))
     sketches, texts = (
         materialize(lookup(table, involved, ["id"], "inner").distinct())
-        for table in (sketches.select("id", "size", "registers"), texts.select(*ROW_KEY, "content"))
+        for table in (sketches.select("id", "size", "registers", "last_bits"), texts)
     )
-    members = _with_leaders(
-        banded.where("NOT crowded")
-        .selectExpr("bucket", "id", "size", "size AS rest")
-        .union(_rare_shingle_buckets(texts.where("crowded"), similarity)),
-        similarity,
-    )
-
-    with_leader = materialize(_pairs(members, "leader", similarity))
-    links = _confirmed(with_leader, sketches, texts, similarity).union(twins.select("id", "first"))
-    components = connected_components(links)
-
-    others = materialize(_unsettled_pairs(members, components, similarity).subtract(with_leader))
-    if not others.isEmpty():
-        links = _confirmed(others, sketches, texts, similarity)
-        components = connected_components(links.union(components))
-    return components.withColumnRenamed("node", "doc_id")
+    roomy, crowded = (banded.where(test).drop("crowded") for test in ("NOT crowded", "crowded"))
+    buckets = roomy.union(_rare_shingle_buckets(texts.where("crowded"), similarity))
+    linker = _Linker(sketches, texts, twins.select("id", "first").toDF("src", "dst"), similarity)
+
+    is_tangled, are_bands = F.col("outsiders") > similarity.crowd, False
+    while True:
+        members = _with_leaders(buckets, sketches, similarity)
+        linker.compare(_pairs(members, "leader", similarity))
+        divided = _divided(members, linker.components)
+        tangled = divided.where(is_tangled)
+        if is_last := tangled.isEmpty():
+            paired = divided
+        elif are_bands:
+            buckets, unsplit = _split(tangled, sketches, similarity)
+            paired = divided.where(~is_tangled).unionByName(unsplit)
+        else:
+            buckets = crowded.join(tangled.select("member.id").distinct(), "id", "left_semi")
+            paired, are_bands = divided.where(~is_tangled), True
+        linker.compare(_pairs(_with_outsiders(paired), "outsider", similarity))
+        if is_last:
+            return linker.components.withColumnRenamed("node", "doc_id")
+
+
+class _Linker:
+    """Compares pairs of documents, each only once, and keeps the `components` of all links."""
+
+    def __init__(
+        self, sketches: DataFrame, texts: DataFrame, links: DataFrame, similarity: Similarity
+    ) -> None:
+        self._confirmed = partial(_confirmed, sketches=sketches, texts=texts, similarity=similarity)
+        self._links = links
+        self._compared = links.limit(0)
+        self.components: DataFrame | None = None
+
+    def compare(self, pairs: DataFrame) -> None:
+        new = materialize(pairs.subtract(self._compared))
+        if self.components is None or not new.isEmpty():
+            self._compared = self._compared.union(new)
+            self.components = connected_components(self._confirmed(new).union(self._links))
+            self._links = self.components
 
 
 def _band_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -184,54 +245,107 @@ def _in_shared_buckets(members: DataFrame) -> DataFrame:
     return salted_join(members, shared, ["bucket"], "inner")
 
 
-def _with_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_leaders(buckets: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `member` that can match in its `bucket`, with the `leader`: the least unusual one."""
-    members = members.selectExpr("bucket", "struct(size - rest AS rarer, id, size, rest) AS member")
+    bits = sketches.select("id", "size", "last_bits")
+    members = lookup(buckets, bits, ["id", "size"]).selectExpr(
+        "bucket", "struct(size - rest AS rarer, id, size, rest, last_bits) AS member"
+    )
     heads = members.groupBy("bucket").agg(
         *exprs("min(member) AS leader", "min(member.size) AS smallest", "count(*) AS n")
     )
+    hot = hot_keys(buckets, ["bucket"])
     return materialize(
-        salted_join(members, heads.where("n > 1"), ["bucket"], "inner")
+        salted_join(members, heads.where("n > 1"), ["bucket"], "inner", hot)
         .where(similarity.holds("member.rest", "member.size + smallest"))
         .select("bucket", "member", "leader")
     )
 
 
 def _pairs(members: DataFrame, other: str, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a `member` and an `other` whose sizes allow a match."""
-    can_match = similarity.holds(f"least(member.rest, {other}.rest)", f"member.size + {other}.size")
+    """The distinct pairs of a `member` and an `other` whose sizes and last bits allow a match."""
+    sizes = f"member.size + {other}.size"
+    differing = hyperminhash.differing_last_bits("member.last_bits", f"{other}.last_bits")
+    # Every differing bit stands for a shingle that only one of them has.
+    overlap = f"least(member.rest, {other}.rest, ({sizes} - ({differing})) DIV 2)"
     ids = f"member.id, {other}.id"
     return (
-        members.where(f"member.id <> {other}.id AND {can_match}")
+        members.where(f"member.id <> {other}.id AND {similarity.holds(overlap, sizes)}")
+        .where(f"{differing} <= {similarity.most_differing_bits(sizes)}")
         .selectExpr(f"least({ids}) AS src", f"greatest({ids}) AS dst")
         .distinct()
     )
 
 
-def _unsettled_pairs(
-    members: DataFrame, components: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs in a bucket that would join two of the `components`."""
+def _divided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets with several `components`, each with its own and the `_census`."""
     placed = materialize(
         lookup(members.selectExpr("bucket", "member", "member.id AS node"), components, ["node"])
         .selectExpr("bucket", "member", "coalesce(component, node) AS component")
     )
-    divided = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(*exprs("max(struct(count, component)).component AS largest", "count(*) AS parts"))
-        .where("parts > 1")
+    return materialize(salted_join(placed, _census(placed, "bucket"), ["bucket"], "inner"))
+
+
+def _census(placed: DataFrame, *bucket: str) -> DataFrame:
+    """Each divided bucket's `members`, its `largest` component and the `outsiders` of that."""
+    totals = exprs(
+        "sum(count) AS members",
+        "max(struct(count, component)).component AS largest",
+        "sum(count) - max(count) AS outsiders",
     )
-    outsiders = (
-        salted_join(placed, divided, ["bucket"], "inner")
-        .where("component <> largest")
-        .selectExpr("bucket", "member AS outsider", "component AS outside", "largest")
+    parts = placed.groupBy(*bucket, "component").count()
+    return parts.groupBy(*bucket).agg(*totals).where("outsiders > 0")
+
+
+def _split(
+    tangled: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The buckets that replace `tangled` ones, and the rows of those not worth splitting."""
+    ways = similarity.split_ways()
+    extend = partial(hyperminhash.longer_keys, rows=similarity.band_rows(), ways=ways)
+    longer = arrays.blockwise(extend, "array<array<bigint>>", arrays.CHARACTER_BLOCK)
+    parts = (
+        tangled.groupBy("member.id", "member.size", "component")
+        .agg(F.collect_set("bucket").alias("whole"))
+        .join(sketches, ["id", "size"])
+        .withColumn("parts", longer("whole", "registers"))
+        .selectExpr("id", "size", "component", "inline_outer(arrays_zip(whole, parts))")
+        .selectExpr("id", "size", "component", "whole", "explode(parts) AS bucket")
     )
-    met = salted_join(placed, outsiders, ["bucket"], "inner")
-    return _pairs(met.where("component = largest OR component < outside"), "outsider", similarity)
+    with staged(parts) as parts:
+        before = tangled.selectExpr("bucket AS whole", "members * outsiders AS pairs").distinct()
+        after = _census(parts, "whole", "bucket").selectExpr("whole", "-2 * members * outsiders")
+        gains = before.union(after).groupBy("whole").agg(F.sum("pairs").alias("gain"))
+        unsplit = materialize(gains.where("gain < 0").select("whole"))
+        smaller = lookup(parts, unsplit, ["whole"], "left_anti")
+        return (
+            materialize(smaller.selectExpr("bucket", "id", "size", "size AS rest")),
+            lookup(tangled, unsplit.toDF("bucket"), ["bucket"], "left_semi"),
+        )
 
 
+def _with_outsiders(divided: DataFrame) -> DataFrame:
+    """Each `member` with each `outsider` of another component, dealt out to tasks in tiles."""
+
+    def own_tile(count: str) -> str:
+        return f"pmod(xxhash64(member.id), {count} DIV {_TILE} + 1) AS tile_of_{count}"
+
+    def all_tiles(count: str) -> str:
+        return f"explode(sequence(0, {count} DIV {_TILE})) AS tile_of_{count}"
+
+    members = divided.selectExpr("*", own_tile("members"), all_tiles("outsiders"))
+    outsiders = divided.where("component <> largest").selectExpr(
+        "bucket",
+        "member AS outsider",
+        "component AS outside",
+        own_tile("outsiders"),
+        all_tiles("members"),
+    )
+    met = members.join(outsiders, ["bucket", "tile_of_members", "tile_of_outsiders"])
+    return met.where("component = largest OR component < outside")
+
+
+@tidy
 def _confirmed(
     pairs: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -247,12 +361,13 @@ def _confirmed(
         .where(is_tiny | (estimate >= share - _ESTIMATE_ERRORS * error))
         .select("src", "dst")
     )
-    are_near = arrays.blockwise(similarity.compare, "boolean", arrays.WORD_BLOCK)
-    return materialize(
-        _with_both(likely, texts)
-        .where(are_near("of_src.content", "of_dst.content"))
-        .select("src", "dst")
-    )
+    confirmed = _with_both(likely, texts).where(_texts_are_near(similarity))
+    return materialize(confirmed.select("src", "dst"))
+
+
+def _texts_are_near(similarity: Similarity) -> Column:
+    compare = arrays.blockwise(similarity.compare, "boolean", arrays.WORD_BLOCK)
+    return compare("of_src.content", "of_dst.content")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:

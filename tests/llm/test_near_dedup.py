@@ -1,5 +1,6 @@
 """Near deduplication against comparing all pairs."""
 
+import math
 import random
 from itertools import combinations
 
@@ -7,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayside.llm import expected, hyperminhash, queries
+from quayside.llm import expected, hyperminhash, near_dedup, queries
 from quayside.llm.near_dedup import Similarity, group_near_copies
 from tests.llm.corpora import docs_frame, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def compared_pairwise(rows):
@@ -58,6 +59,43 @@ def test_components_equal_those_of_all_pairs(spark, crowd):
     assert_same_rows(result.collect(), compared_pairwise(rows))
 
 
+def test_form_letters_give_few_pairs_and_lose_no_link(spark, monkeypatch):
+    # Made-up letters of 20 slots, each filled with one of three passages of 15 words.
+    choices = np.random.default_rng(0).integers(0, 3, (8000, 20))
+    choices[:300, 2:] = choices[300:600, 2:]
+    words = (enumerate(letter.repeat(15)) for letter in choices)
+    rows = [(n, " ".join(f"w{place}-{pick}" for place, pick in own)) for n, own in enumerate(words)]
+    component = np.arange(len(rows))
+    for n, letter in enumerate(choices):
+        same = choices[:n] == letter
+        shared = 11 * same.sum(axis=1) + 4 * (same[:, 1:] & same[:, :-1]).sum(axis=1)
+        joined = component[[n, *np.flatnonzero(7 * shared >= 3 * 2 * 296)]]
+        component[np.isin(component, joined)] = joined.min()
+
+    compared, confirmed = [], near_dedup._confirmed
+
+    def counting(pairs, **tables):
+        compared.append(pairs.count())
+        return confirmed(pairs, **tables)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    result = group_near_copies(docs_frame(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(result.collect(), enumerate(component.tolist()))
+    assert 200 < sum(compared) < math.comb(len(rows), 2) / 500
+
+
+def test_equal_digests_alone_link_nothing(spark, monkeypatch):
+    sketch = hyperminhash.sketch
+
+    def colliding(texts, width):
+        rows = [{**row, "digest": b"same"} for row in sketch(texts, width).to_pylist()]
+        return pa.array(rows)
+
+    monkeypatch.setattr(hyperminhash, "sketch", colliding)
+    rows = [(1, "first text"), (2, "second text"), (3, "Second text"), (4, "first text")]
+    assert_same_rows(group_near_copies(docs_frame(spark, rows)).collect(), compared_pairwise(rows))
+
+
 def estimates(left, right):
     one, other = (hyperminhash.sketch(pa.array(map(" ".join, side)), 1) for side in (left, right))
     registers = one.field("registers"), other.field("registers")
@@ -81,13 +119,26 @@ def test_expected_collisions_equal_those_of_disjoint_sets():
     assert seen == pytest.approx(hyperminhash.expected_collisions(size, size)[0], rel=0.1)
 
 
-def test_pairs_right_at_the_threshold_share_a_band():
-    sets = [[f"{n}-{word}" for word in range(4 * (1 + n % 60))] for n in range(3000)]
-    bands = []
+def test_pairs_right_at_the_threshold_share_a_band_even_when_it_is_split(spark):
+    similarity = Similarity()
+    sizes = [4 * (1 + n % 60) for n in range(3000)] + [2000] * 300
+    sets = [[f"{n}-{word}" for word in range(size)] for n, size in enumerate(sizes)]
+    bands, splits, bits = [], [], []
     for side in (sets, [words[: len(words) * 3 // 4] for words in sets]):
-        registers = hyperminhash.sketch(pa.array(map(" ".join, side)), 1).field("registers")
-        bands.append(hyperminhash.band_keys(registers, Similarity().band_rows()).to_pylist())
-    assert all(set(one) & set(other) for one, other in zip(*bands, strict=True))
+        sketches = hyperminhash.sketch(pa.array(map(" ".join, side)), 1)
+        registers, rows = sketches.field("registers"), similarity.band_rows()
+        keys = hyperminhash.band_keys(registers, rows)
+        longer = hyperminhash.longer_keys(keys, registers, rows, similarity.split_ways())
+        bands.append(keys.to_pylist())
+        splits.append(longer.flatten().flatten().to_numpy().reshape(len(sets), -1).tolist())
+        bits.append(sketches.field("last_bits").to_pylist())
+    for level in (bands, splits):
+        assert all(set(one) & set(other) for one, other in zip(*level, strict=True))
+
+    schema = "size bigint, one array<bigint>, other array<bigint>"
+    differing = hyperminhash.differing_last_bits("one", "other")
+    pairs = frame(spark, schema, zip(sizes, *bits, strict=True))
+    assert pairs.where(f"{differing} > {similarity.most_differing_bits('size * 7 / 4')}").isEmpty()
 
 
 def test_an_empty_table_gives_no_rows(spark):
