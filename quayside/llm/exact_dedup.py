@@ -31,7 +31,7 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", digest: Digest = md5_d
 
     Every row comes back, and columns of those names are replaced. Whole texts are compared byte by
     byte, and null counts as empty. A null id stays only if its text has no other id. Rows with the
-    same id and text all count in `group_size` and share one verdict.
+    same id and text all count in `group_size` and share one verdict. No rows give no rows.
     """
     rows = packed(docs, **row_key()).join(_copies(docs, keep, digest), ROW_KEY, "left")
     keep_id = F.coalesce("keep_id", "row.doc_id")

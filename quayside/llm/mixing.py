@@ -33,7 +33,8 @@ def plan_mix(
 
     A null source is a source like any other. Weights listed twice add up, and a source without a
     positive weight gets nothing. A null or negative size counts as 0. Rows of a source that share
-    a `doc_id`, null included, are drawn together. Other columns are ignored.
+    a `doc_id`, null included, are drawn together. A document is taken whole or not at all, however
+    long it is. Other columns are ignored, and no rows give no rows.
     """
     if scale < 0 or max_epochs < 0:
         raise ValueError("scale and max_epochs cannot be negative")

@@ -40,7 +40,8 @@ def remove_repeated_words(
 
     Every row comes back. A null or empty text has no words, and a text of any length is searched
     whole. Ids may be null or repeat; a repeated row repeats its text like any other copy.
-    `shard_bytes`, the average size of a shard, and `crowd` do not change the result.
+    `shard_bytes`, the average size of a shard, and `crowd` do not change the result. No rows give
+    no rows.
     """
     search = partial(_search, min_words=min_words)
     rows = repeats.with_repeated_spans(docs, repeats.WORDS, min_words, search, shard_bytes, crowd)

@@ -33,7 +33,8 @@ def remove_repeated_bytes(
 
     Every row comes back. A null text counts as empty, and a text of any length is searched whole.
     Ids may be null or repeat; a repeated row repeats its text like any other copy.
-    `shard_bytes`, the average size of a shard, and `crowd` do not change the result.
+    `shard_bytes`, the average size of a shard, and `crowd` do not change the result. No rows give
+    no rows.
     """
 
     def search(shards: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Every row comes back, repeated ones too, and columns of the added names are replaced. A null URL
     or one without `://` has an empty host and path. A port is part of the host. URLs of any length
-    are judged whole.
+    are judged whole, and no rows give no rows.
     """
     rules = materialize(_indexed(rules))
     # Only depths and lengths that some rule has can match. The longest rule bounds both lists.
