@@ -5,16 +5,21 @@ All but the last return rows of `documents`, unchanged. In every stage, texts of
 read whole, an empty table gives an empty table, and extra columns are carried along.
 """
 
+import logging
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import mixing, queries
-from quayside.llm.bpe import Bpe, with_tokens
+from quayside.llm.bpe import Bpe
 from quayside.llm.corpus import (
     ROW_KEY,
     named,
+    packed,
     read_table,
     row_key,
+    unpacked,
     valid_text,
     vocabulary_file,
     without,
@@ -24,7 +29,11 @@ from quayside.llm.exact_dedup import drop_copies
 from quayside.llm.language import LanguageModel, identify_languages
 from quayside.llm.near_dedup import drop_near_copies
 from quayside.plans.parallel import spread
-from quayside.plans.scratch import materialize
+from quayside.plans.scratch import materialize, tidy
+
+logger = logging.getLogger(__name__)
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +41,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's source serves as its host, and its own `lang` is not consulted. Null and empty
     texts go. Repeated rows stay or go together, and a null id or source is no reason to go.
+
+    If `documents` has no label at all, no language can be told from another. The stage then warns,
+    and drops only the texts without letters.
     """
     model = LanguageModel.fit(read_table(spark, sf_dir, "documents"))
+    if not model.languages:
+        logger.warning("no document in %s has a `lang`, so none is dropped as foreign", sf_dir)
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     evidence = named(**row_key(), host=F.col("source"), declared=F.lit(""))
     verdicts = identify_languages(docs.select("text", *evidence), model, ROW_KEY)
     return without(docs, verdicts.where("NOT kept"))
@@ -65,9 +80,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row comes back, a null text has no tokens, and columns of those names are replaced.
     """
     bpe = Bpe.from_file(vocabulary_file(queries.BPE_FILE))
-    encoded = with_tokens(spread(docs), bpe)
-    checked = encoded.withColumn("round_trips", F.col("decoded_text") == valid_text())
-    return checked.drop("text", "decoded_text")
+    encoded = unpacked(
+        packed(spread(docs), encoded=bpe.round_trip("text")),
+        token_ids=F.col("encoded.token_ids"),
+        n_tokens=F.size("encoded.token_ids").cast("bigint"),
+        round_trips=F.col("encoded.decoded_text") == valid_text("row.text"),
+    )
+    return encoded.drop("text")
 
 
 STAGES = [
@@ -81,7 +100,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the `documents` in a folder, passing Parquet from each to the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _stored_result(spark, [stage for _, stage in STAGES], sf_dir)
+
+
+@tidy
+def _stored_result(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    """What the last of `stages` gives. Once that is stored, the table before it is removed."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    return materialize(stages[-1](spark, _stored_result(spark, stages[:-1], sf_dir), sf_dir))
