@@ -1,11 +1,15 @@
 """The stages from raw documents to tokens."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
+from quayside.llm import expected
 from quayside.llm.corpus import SCHEMAS, read_table
-from quayside.plans.scratch import materialize
+from quayside.plans.scratch import materialize, shared_folder
 from tests.llm.corpora import docs_frame
+from tests.support import frame, rows_of
 
 
 def stage_results(spark, docs, folder):
@@ -38,6 +42,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert results["bpe_encoding"].where("NOT round_trips OR n_tokens < 100").isEmpty()
 
 
+def test_a_run_encodes_one_of_each_family_and_keeps_only_its_last_table(spark, sample):
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.glob("quayside-*"))
+    rows = sample.run(corpus_pipeline.run)
+    assert len(set(scratch.glob("quayside-*")) - before) == 1
+
+    family = {doc_id: first for doc_id, _, first, _ in sample.sql(expected.NEAR_DEDUP)}
+    copies = Counter(row.doc_id for row in rows)
+    assert len({family[doc_id] for doc_id in copies}) == len(copies) > 0.7 * len(family)
+    assert set(copies.values()) == {1, 2} and all(row.round_trips for row in rows)
+
+
+def test_an_unlabelled_corpus_is_kept_with_a_warning(spark, tmp_path, caplog):
+    texts = [{"doc_id": n, "text": text} for n, text in enumerate(["語", "1 2", None, "word"])]
+    docs = frame(spark, SCHEMAS["documents"], texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(0,), (3,)] and "has a `lang`" in caplog.text
+
+
+def test_encoding_carries_every_other_column_along(spark, sample_dir):
+    docs = frame(spark, "text string, decoded_text int, encoded int", [("a", 1, 2)])
+    assert rows_of(corpus_pipeline.encode(spark, docs, str(sample_dir))) == [(1, 2, [64], 1, True)]
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))
