@@ -3,8 +3,8 @@
 Tokens are placed on a text's bytes by `token_spans`. Two tokens are *linked* if their bytes
 overlap, and the offsets at which both tokenizers cut divide the tokens into *groups* that spell the
 same bytes. Counting links over a corpus then tells which id of one vocabulary stands for which of
-the other. Both tokenizers cut before every word, so each distinct word of a batch is aligned only
-once. Texts are read once and are not shuffled.
+the other. Both tokenizers cut before every word, so a task aligns distinct words and puts its
+texts together from them. Texts are read once and are not shuffled.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,7 @@ from quayside.llm.corpus import packed, unpacked, valid_text
 from quayside.llm.token_spans import PIECE_SPACE, SpanTokenizer, Tokens, exact_tokens
 from quayside.operators.joins import lookup
 from quayside.plans.scratch import materialize
+from quayside.sources.tables import ddl
 
 _SIDES = ("a", "b")
 _SUMMARY = {
@@ -39,6 +40,9 @@ _BLANKS = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", PIECE_SPACE]
 # The libraries are fastest on strings of about this many words.
 _WORDS_PER_CALL = 32
 
+# A task keeps the alignments of this many words for its later batches, which only saves time.
+_REMEMBERED_WORDS = 500_000
+
 
 @dataclass(frozen=True)
 class Aligner:
@@ -57,22 +61,26 @@ class Aligner:
         arrays.limit_batches(SparkSession.active())
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield from self.align_texts(texts)
-                pa.default_memory_pool().release_unused()
-
-        fields = ", ".join(f"{name} {sql_type}" for name, sql_type in self.fields.items())
-        return F.arrow_udf(run, fields)(valid_text(text))
-
-    def align_texts(self, texts: pa.Array) -> Iterator[pa.StructArray]:
-        """`align` for one batch of texts, a few of them at a time."""
-        words, offsets = _split_words(texts)
-        words = words.dictionary_encode()
-        parts = arrays.blocks(words.dictionary, arrays.CHARACTER_BLOCK)
-        aligned = pa.concat_arrays([self._align_words(words.dictionary[part]) for part in parts])
-        for part in arrays.blocks(texts, 4 * arrays.CHARACTER_BLOCK):
-            ends = offsets[part.start : part.stop + 1]
-            yield self._join_words(aligned, words.indices[ends[0] : ends[-1]], ends - ends[0])
+            return self.align_batches(batches)
+
+        return F.arrow_udf(run, ddl(self.fields))(valid_text(text))
+
+    def align_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """`align` for the batches of one task. Results come a few texts at a time."""
+        known = pa.array([b" "], pa.large_binary())
+        aligned = self._align_words(known)
+        for texts in batches:
+            # The words that were met first are mostly the common ones.
+            known, aligned = known[:_REMEMBERED_WORDS], aligned[:_REMEMBERED_WORDS]
+            words, offsets = _split_words(texts)
+            words = pa.concat_arrays([known, words]).dictionary_encode()[len(known) :]
+            known, new = words.dictionary, words.dictionary[len(known) :]
+            parts = (new[part] for part in arrays.blocks(new, arrays.CHARACTER_BLOCK))
+            aligned = pa.concat_arrays([aligned, *map(self._align_words, parts)])
+            pa.default_memory_pool().release_unused()
+            for part in arrays.blocks(texts, 4 * arrays.CHARACTER_BLOCK):
+                ends = offsets[part.start : part.stop + 1]
+                yield self._join_words(aligned, words.indices[ends[0] : ends[-1]], ends - ends[0])
 
     def _align_words(self, words: pa.Array) -> pa.StructArray:
         """Each word's tokens, links and groups; none unless both tokenizers have `spelt` it."""

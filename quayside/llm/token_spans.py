@@ -8,6 +8,8 @@ One that begins inside a character starts where the decoded bytes of the tokens
 
 import json
 import re
+from collections.abc import Iterable
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
@@ -51,14 +53,12 @@ class ByteLevelTokenizer:
         self.spellings = _spellings([entry_bytes(entry) for entry in entries])
 
     def coarse_tokens(self, texts: pa.Array) -> Tokens:
-        ids, characters, before = [], [], 0
-        for text in map(bytes.decode, texts.to_pylist()):
-            encoding = self._tokenizer.encode(text, add_special_tokens=False)
-            ids += encoding.ids
-            characters += [before + start for start, _ in encoding.offsets]
-            before += len(text)
+        strings = [text.decode() for text in texts.to_pylist()]
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings)
+        ids, characters, text_no = _joined((each.ids, each.offsets) for each in encodings)
+        characters += arrays.offsets_of(list(map(len, strings)))[text_no]
         first_bytes = np.flatnonzero(_begins_character(arrays.byte_values(texts)[0]))
-        return Tokens(np.array(ids, np.int32), first_bytes[characters])
+        return Tokens(ids, first_bytes[characters])
 
 
 class PieceTokenizer:
@@ -76,16 +76,12 @@ class PieceTokenizer:
         self.spellings = _spellings([spelling(token) for token in range(len(model))])
 
     def coarse_tokens(self, texts: pa.Array) -> Tokens:
-        bare = [text[1:] for text in texts.to_pylist()]
-        mappings = self._model.encode(bare, return_type="offset_mapping", num_threads=1)
-        ids, starts, before = [], [], 0
-        for text, mapping in zip(bare, mappings, strict=True):
-            ids += mapping["ids"]
-            # The spans leave out the added space, with which the first token begins.
-            if spans := mapping["offsets"]:
-                starts += [before, *(before + 1 + start for start, _ in spans[1:])]
-            before += 1 + len(text)
-        return Tokens(np.array(ids, np.int32), np.array(starts, np.int64))
+        bare = (text[1:] for text in texts.to_pylist())
+        mappings = (self._model.encode(text, return_type="offset_mapping") for text in bare)
+        ids, starts, text_no = _joined((each["ids"], each["offsets"]) for each in mappings)
+        # The spans leave out the added space, with which the first token begins.
+        starts += ~arrays.changes(text_no)
+        return Tokens(ids, arrays.byte_values(texts)[1][text_no] + starts)
 
 
 def exact_tokens(tokenizer: SpanTokenizer, texts: pa.Array) -> Tokens:
@@ -97,6 +93,16 @@ def exact_tokens(tokenizer: SpanTokenizer, texts: pa.Array) -> Tokens:
     return Tokens(ids, coarse[last_cut] + offsets[:-1] - offsets[last_cut])
 
 
+def _joined(encodings: Iterable[tuple[list, list]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From each text's ids and spans: all ids, where their spans begin, and their text."""
+    ids, starts, ends = [], [], [0]
+    for own_ids, spans in encodings:
+        ids += own_ids
+        starts += map(itemgetter(0), spans)
+        ends.append(len(ids))
+    return np.array(ids, np.int32), np.array(starts, np.int64), arrays.owners(np.array(ends))
+
+
 def _begins_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import pyarrow as pa
 import pytest
@@ -96,7 +96,8 @@ def test_any_texts_align_as_if_each_were_encoded_whole(aligner, texts):
     def plain(value):
         return [tuple(item.values()) for item in value] if isinstance(value, list) else value
 
-    found = pa.chunked_array(aligner.align_texts(pa.array(texts))).to_pylist()
+    batches = map(pa.array, batched(texts, 4))
+    found = pa.chunked_array(aligner.align_batches(batches)).to_pylist()
     assert [tuple(map(plain, row.values())) for row in found] == list(map(aligned_whole, texts))
 
 
