@@ -231,6 +231,25 @@ WITH {_backfilled("cab_trips_staged")}
 SELECT stage_id, pickup_location_id, dropoff_location_id, backfilled FROM filled
 """
 
+# The shapes that have a borough stand in for the whole table while the old zones are found.
+ZONE_CHANGE_RELOCATE = f"""
+WITH earlier AS MATERIALIZED (
+    WITH old_shapes AS (FROM zone_shapes WHERE borough IS NOT NULL),
+    {_backfilled("cab_trips_staged").replace("zone_shapes", "old_shapes")}
+    SELECT stage_id, pickup_location_id, dropoff_location_id FROM filled
+),
+later AS MATERIALIZED (
+    WITH {_backfilled("cab_trips_staged", f"location_id IN (SELECT id FROM {ZONE_LINES})")}
+    SELECT stage_id, pickup_location_id, dropoff_location_id FROM filled
+)
+SELECT
+    stage_id, o.pickup_location_id AS old_pickup_location_id,
+    o.dropoff_location_id AS old_dropoff_location_id, n.pickup_location_id, n.dropoff_location_id,
+    o.pickup_location_id IS DISTINCT FROM n.pickup_location_id
+        OR o.dropoff_location_id IS DISTINCT FROM n.dropoff_location_id AS changed
+FROM earlier o JOIN later n USING (stage_id)
+"""
+
 _LOADED = f"""{_LINES},
 listed AS MATERIALIZED ({LISTED_FILES}),
 loaded AS (SELECT file_name FROM files JOIN listed USING (file_name) WHERE rejected_lines <= 10000),
@@ -390,6 +409,8 @@ FROM files LEFT JOIN filled USING (file_name)
 GROUP BY file_name, data_lines, rejected_lines
 """
 
+CORRECTION_TOTALS = FILE_TOTALS.replace("cab_trip_lines", "cab_trip_corrections")
+
 CAB_FILE_RELOAD = f"""
 SELECT
     file_name, file_name IN (SELECT file_name FROM cab_trip_corrections) AS requeued,
@@ -402,5 +423,5 @@ SELECT
     if(b.passed, b.amount, a.amount) AS amount_after
 FROM ({LISTED_FILES})
 LEFT JOIN ({FILE_TOTALS}) a USING (file_name)
-LEFT JOIN ({FILE_TOTALS.replace("cab_trip_lines", "cab_trip_corrections")}) b USING (file_name)
+LEFT JOIN ({CORRECTION_TOTALS}) b USING (file_name)
 """

@@ -1,7 +1,6 @@
 """The incremental load of monthly trip files into the trip table."""
 
 from collections.abc import Collection, Mapping
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +8,21 @@ from pyspark.sql import functions as F
 from quayside.cabs import codes, tables
 from quayside.cabs.layouts import TRIP_CSV, parse_trip_lines, with_layout
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
+from quayside.cabs.relocation import needs_relocation, relocate_trips
 from quayside.cabs.setup import set_up
 from quayside.cabs.staging import REJECT_BUDGET, store_files
 from quayside.functions.sql import exprs, literal, with_exprs
-from quayside.operators.constraints import first_broken_column
-from quayside.operators.dimensions import with_new_keys
+from quayside.operators.constraints import first_broken_column, groups_with_bad_ids, require_none
 from quayside.operators.joins import lookup
+from quayside.operators.ordering import number_rows
 from quayside.operators.spatial import ShapeIndex
-from quayside.plans.budget import FileResult, OnFiles, passed
+from quayside.plans.budget import FileResult, OnFiles
 from quayside.plans.manifest import Manifest
+from quayside.plans.queue import FileQueue
 from quayside.plans.runlog import RunLog
+from quayside.plans.scratch import scratch_scope
 from quayside.sources.csv import Layout
-from quayside.sources.lines import LandingFolder, LineSource
+from quayside.sources.lines import IDS_PER_FILE, LandingFolder, LineSource
 from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
 from quayside.zones import dimension
@@ -34,7 +36,8 @@ def load_landing_folder(warehouse: Warehouse, landing: str) -> list[FileResult]:
     """Bring the warehouse up to date with a folder of trip files.
 
     If the folder also holds the URL list, the manifest is refreshed first, and if it holds both
-    zone files, the zones are rebuilt.
+    zone files, the zones are. Only if those have changed is their index built again, and the stored
+    trips are then moved to their new zones.
     """
     folder = LandingFolder(warehouse.spark, landing)
     landed = folder.landed()
@@ -45,7 +48,10 @@ def load_landing_folder(warehouse: Warehouse, landing: str) -> list[FileResult]:
         dimension.import_zone_files(
             warehouse, folder.file(dimension.LOOKUP_FILE), folder.file(dimension.POLYGON_FILE)
         )
-    return load_pending(warehouse, folder, dimension.stored_zone_index(warehouse))
+    zones = dimension.stored_zone_index(warehouse)
+    if needs_relocation(warehouse):
+        relocate_trips(warehouse)
+    return load_pending(warehouse, folder, zones)
 
 
 def load_pending(
@@ -55,30 +61,30 @@ def load_pending(
     *,
     reject_budget: int = REJECT_BUDGET,
     files_per_commit: int = FILES_PER_COMMIT,
-    renumber: bool = False,
+    log_idle: bool = True,
     before_stamp: OnFiles | None = None,
     after_stamp: OnFiles | None = None,
 ) -> list[FileResult]:
     """Load the manifest's pending files as one logged run.
 
-    Files that have not landed, have no layout or are over the budget stay pending. `before_stamp`
-    is called with each group of stored files, and may raise an error to leave them pending too;
-    `after_stamp` is called once they are stamped. For `renumber`, see `store_trips`.
+    Every version of a file is loaded in its turn. Files that have not landed, have no layout or are
+    over the budget stay pending. `before_stamp` is called with each group of stored and logged
+    files, and may raise an error to leave them pending too; `after_stamp` is called once they are
+    stamped. A run with nothing to do is logged only with `log_idle`.
     """
-    manifest = Manifest(warehouse, tables.MANIFEST)
+    listed = loadable_files(warehouse.read(tables.MANIFEST))
+    queue = FileQueue(warehouse, tables.MANIFEST)
+    queue.register(source.versions(listed))
     results: list[FileResult] = []
+    if not (log_idle or queue.due()):
+        return results
     with RunLog(warehouse, tables.LOG).run("load_trips") as run:
-        pending = loadable_files(manifest.pending())
-        for names in batched(source.landed(pending), files_per_commit):
-            file_ids = {name: pending[name] for name in names}
-            lines = source.read(file_ids)
-            group = store_trips(warehouse, lines, file_ids, zones, reject_budget, renumber)
-            if before_stamp:
-                before_stamp(group)
-            run.log_files({result.file: result for result in group})
-            manifest.mark_loaded(F.col("file_name").isin(passed(group)))
-            if after_stamp:
-                after_stamp(group)
+        while versions := queue.due()[:files_per_commit]:
+            file_ids = {name: listed[name] for name, _ in versions}
+            with scratch_scope():
+                lines = source.at(versions).read(file_ids)
+                group = store_trips(warehouse, lines, file_ids, zones, reject_budget)
+            queue.commit(run, dict(zip(versions, group, strict=True)), before_stamp, after_stamp)
             results += group
     return results
 
@@ -92,7 +98,7 @@ def reload_files(
     and stamps of loaded files with other names stay as they are.
     """
     Manifest(warehouse, tables.MANIFEST).requeue(F.col("file_name").isin(list(names)))
-    return load_pending(warehouse, source, zones, renumber=not source.ids_follow_files)
+    return load_pending(warehouse, source, zones)
 
 
 def loadable_files(manifest_rows: DataFrame) -> dict[str, int]:
@@ -107,25 +113,19 @@ def store_trips(
     file_ids: Mapping[str, int],
     zones: ShapeIndex,
     reject_budget: int = REJECT_BUDGET,
-    renumber: bool = False,
 ) -> list[FileResult]:
-    """Replace the trips and rejected lines of whole files. A large load needs no shuffle.
+    """Replace the trips and rejected lines of whole files. A large load shuffles no trips.
 
     A trip that does not fit the trip table is rejected as 'domain:<column>', outside the budget.
-    A trip takes its line's id. Where other files' trips may have those ids, `renumber` gives it one
-    after theirs instead.
     """
     ids = literal_frame(
         warehouse.spark, {"file_name": "string", "src_file_id": "bigint"}, file_ids.items()
     )
 
     def publish(trips: DataFrame, names: list[str]) -> None:
-        rows = _production_rows(lookup(trips, ids, ["file_name"], "inner"), zones)
+        keyed = _with_trip_ids(lookup(trips, ids, ["file_name"], "inner"))
         replaced = [file_ids[name] for name in names]
-        if renumber:
-            staying = warehouse.read(tables.TRIPS).where(~F.col("src_file_id").isin(replaced))
-            rows = with_new_keys(rows.drop("trip_id"), staying, "trip_id", ["line_id"]).rows
-        warehouse.replace_partitions(tables.TRIPS, rows, replaced)
+        warehouse.replace_partitions(tables.TRIPS, _production_rows(keyed, zones), replaced)
 
     return store_files(warehouse, _checked_lines(lines), file_ids, publish, reject_budget)
 
@@ -155,11 +155,31 @@ def _checked_lines(lines: DataFrame) -> DataFrame:
     return with_exprs(parse_trip_lines(lines), reason=f"coalesce(reason, {misfit})")
 
 
+def _with_trip_ids(trips: DataFrame) -> DataFrame:
+    """Give each trip its file's id followed by its line's number, and check that key.
+
+    So no two files can share an id, whatever their deliveries call their lines. Only a file whose
+    line numbers repeat or do not fit has to be sorted and numbered afresh.
+    """
+
+    def with_ids(rows: DataFrame, number: str) -> DataFrame:
+        fitting = f"IF({number} >= 0 AND {number} < {IDS_PER_FILE}, {number}, NULL)"
+        return with_exprs(rows, trip_id=f"src_file_id * {IDS_PER_FILE} + {fitting}")
+
+    keyed = with_ids(trips, "line_no")
+    broken = groups_with_bad_ids(keyed, "src_file_id", "trip_id").collect()
+    if not broken:
+        return keyed
+    is_broken = F.col("src_file_id").isin([row.src_file_id for row in broken])
+    counted = number_rows(trips.where(is_broken), ["src_file_id", "line_no", "line_id"], "n").rows
+    rekeyed = with_ids(counted, "n").drop("n")
+    require_none(groups_with_bad_ids(rekeyed, "src_file_id", "trip_id"), "the key of the trips")
+    return keyed.where(~is_broken).union(rekeyed)
+
+
 def _production_rows(trips: DataFrame, zones: ShapeIndex) -> DataFrame:
-    # A line's id is unique and repeatable, so trips need no numbering and keep their id on reload.
     return with_exprs(
         codes.normalize_codes(backfill_zones(trips, zones)),
-        trip_id="line_id",
         pickup_date="CAST(pickup_datetime AS DATE)",
         dropoff_date="CAST(dropoff_datetime AS DATE)",
         pickup_location_id="pickup_locationid",

@@ -10,18 +10,20 @@ from quayside.cabs import codes, fares, flows, layouts, reports, setup, staging,
 from quayside.cabs.load import load_pending, reject_causes, reload_files
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
 from quayside.cabs.raw import prepare_trip_load
+from quayside.cabs.relocation import relocate_trips
 from quayside.functions.sql import exprs, money_sum
 from quayside.operators.constraints import domain_violations
 from quayside.plans.drill import run_until_stored
-from quayside.plans.manifest import STATUS, Manifest
+from quayside.plans.manifest import PROGRESS, STATUS, Manifest
 from quayside.plans.parallel import together
 from quayside.plans.runlog import RunLog
-from quayside.plans.scratch import checkpoint
+from quayside.plans.scratch import checkpoint, materialize
 from quayside.sources.csv import UNREADABLE
 from quayside.sources.lines import LineTable
 from quayside.sources.raw import read_lookup_file, read_raw
 from quayside.sources.warehouse import Warehouse
 from quayside.zones import dimension
+from quayside.zones.locate import ENDS
 from quayside.zones.raw import located_trips, raw_zone_index
 
 
@@ -36,7 +38,7 @@ def cab_manifest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the published list of URLs into the manifest of monthly trip files."""
     warehouse = Warehouse.temporary(spark)
     refresh_manifest(warehouse, read_lookup_file(spark, data_dir, URL_FILE))
-    return warehouse.read(tables.MANIFEST)
+    return warehouse.read(tables.MANIFEST).drop(*PROGRESS)
 
 
 def cab_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def cab_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     zones = prepare_trip_load(warehouse, data_dir)
     load_pending(warehouse, LineTable(_lines(spark, data_dir)), zones)
-    return warehouse.read(tables.TRIPS)
+    return warehouse.read(tables.TRIPS).drop("backfilled")
 
 
 def cab_trips_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +195,27 @@ def trip_zone_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_change_relocate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load trips twice through one stored index, change the zone map, and show where they moved."""
+    warehouse = Warehouse.temporary(spark)
+    trips, shapes = _staged(spark, data_dir), read_raw(spark, data_dir, "zone_shapes")
+
+    def stored_zones(prefix: str = "") -> DataFrame:
+        ids = (f"{end}_locationid AS {prefix}{end}_location_id" for end in ENDS)
+        return warehouse.read(tables.STAGED_TRIPS).selectExpr("stage_id", *ids)
+
+    dimension.build_zones_from_shapes(warehouse, shapes)
+    upkeep.load_staged(warehouse, trips.where("file_month < DATE '2016-01-01'"))
+    upkeep.load_staged(warehouse, trips.where("file_month >= DATE '2016-01-01'"))
+    before = materialize(stored_zones("old_"))
+
+    lookup_lines = read_lookup_file(spark, data_dir, dimension.LOOKUP_FILE)
+    dimension.build_zones(warehouse, lookup_lines, shapes)
+    relocate_trips(warehouse)
+    stayed = " AND ".join(f"old_{end}_location_id <=> {end}_location_id" for end in ENDS)
+    return before.join(stored_zones(), "stage_id").selectExpr("*", f"NOT ({stayed}) AS changed")
+
+
 def cab_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each staged file for late, repeated and implausible trips."""
     return reports.file_quality(_staged(spark, data_dir))

@@ -9,12 +9,12 @@ from quayside.cabs import layouts, tables
 from quayside.functions.sql import with_exprs
 from quayside.operators.dimensions import insert_with_keys
 from quayside.plans import budget
-from quayside.plans.manifest import Manifest
 from quayside.plans.parallel import together
+from quayside.plans.queue import FileQueue
 from quayside.plans.runlog import RunLog
 from quayside.plans.scratch import staged
 from quayside.sources.csv import UNREADABLE, records, rejects
-from quayside.sources.lines import LineSource
+from quayside.sources.lines import LineSource, Version
 from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
 
@@ -88,7 +88,6 @@ def import_files(
     def store_trips(trips: DataFrame, names: list[str]) -> None:
         warehouse.replace_partitions(tables.IMPORTED_TRIPS, trips, names)
 
-    manifest = Manifest(warehouse, tables.IMPORT_MANIFEST)
     with RunLog(warehouse, tables.LOG).run("import_trip_files") as run:
         names = source.landed()
         landed = literal_frame(warehouse.spark, {"file_name": "string"}, zip(names))
@@ -96,12 +95,12 @@ def import_files(
         known = routed.where("layout IS NOT NULL")
         insert_with_keys(warehouse, tables.IMPORT_MANIFEST, known, ["file_name"], "file_id")
 
-        waiting = manifest.pending().where(F.col("file_name").isin(names))
-        pending = dict(waiting.select("file_name", "file_id").collect())
+        queue = FileQueue(warehouse, tables.IMPORT_MANIFEST)
+        queue.register(map(Version, names))
+        pending = {name: queue.entries[name]["file_id"] for name, _ in queue.due()}
         if not pending:
             return []
         parsed = layouts.parse_trip_lines(source.read(pending))
         results = store_files(warehouse, parsed, pending, store_trips, reject_budget)
-        run.log_files({result.file: result for result in results})
-        manifest.mark_loaded(F.col("file_name").isin(budget.passed(results)))
+        queue.commit(run, {Version(result.file): result for result in results})
         return results

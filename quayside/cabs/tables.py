@@ -3,6 +3,7 @@
 from quayside.cabs.codes import LOOKUPS
 from quayside.cabs.layouts import AMOUNTS, TRIP_CSV
 from quayside.plans.deliveries import delivery_table
+from quayside.plans.manifest import manifest_table
 from quayside.plans.runlog import log_tables
 from quayside.sources.csv import REJECT_COLUMNS
 from quayside.sources.lines import LINE_COLUMNS
@@ -12,6 +13,7 @@ from quayside.zones import dimension as zones
 PRODUCTION = "cabs"
 STAGING = "cabs_stage"
 
+# A trip is `backfilled` if its zones come from its points rather than from its file.
 TRIPS = Table(
     PRODUCTION,
     "trips",
@@ -40,6 +42,7 @@ TRIPS = Table(
         **dict.fromkeys(AMOUNTS, "decimal(9,2)"),
         "payment_type": "string",
         "trip_type": "string",
+        "backfilled": "boolean",
     },
     partition_by="src_file_id",
 )
@@ -56,7 +59,9 @@ ZONE_DEMAND = Table(
         "hour_start": "timestamp_ntz",
         "trips": "bigint",
         "amount_total": "decimal(20,2)",
+        "pickup_month": "int",
     },
+    partition_by="pickup_month",
 )
 
 LOOKUP_TABLES = {
@@ -66,7 +71,7 @@ LOOKUP_TABLES = {
     for name in LOOKUPS
 }
 
-MANIFEST = Table(
+MANIFEST = manifest_table(
     STAGING,
     "trip_files",
     {
@@ -75,15 +80,12 @@ MANIFEST = Table(
         "trip_month": "date",
         "site_url": "string",
         "file_name": "string",
-        "loaded_timestamp": "timestamp_ntz",
     },
 )
 
 # The landed files that were, or are yet to be, imported into `IMPORTED_TRIPS`.
-IMPORT_MANIFEST = Table(
-    STAGING,
-    "imported_files",
-    {"file_id": "bigint", "file_name": "string", "loaded_timestamp": "timestamp_ntz"},
+IMPORT_MANIFEST = manifest_table(
+    STAGING, "imported_files", {"file_id": "bigint", "file_name": "string"}
 )
 
 # Trips of all layouts, typed but neither cleaned nor located.
@@ -106,10 +108,15 @@ STAGED_TRIPS = Table(
         **TRIP_CSV.columns,
         "backfilled": "boolean",
     },
-    partition_by="file_month",
+    partition_by=("file_month", "file_id"),
     defaults={"backfilled": "false"},
 )
 
+# How many trips of each file the last change of the zones moved.
+RELOCATIONS = Table(
+    STAGING, "relocations", {"table_name": "string", "file_id": "bigint", "trips_moved": "bigint"}
+)
+
 REJECTED_LINES = Table(STAGING, "rejected_trip_lines", REJECT_COLUMNS, partition_by="file_name")
 REJECTED_URLS = Table(STAGING, "rejected_urls", LINE_COLUMNS)
 DELIVERIES = delivery_table(STAGING)
@@ -119,11 +126,13 @@ ALL = (
     TRIPS,
     TRIP_NUMBERS,
     ZONE_DEMAND,
+    ZONE_DEMAND.journal,
     *LOOKUP_TABLES.values(),
     MANIFEST,
     IMPORT_MANIFEST,
     IMPORTED_TRIPS,
     STAGED_TRIPS,
+    RELOCATIONS,
     REJECTED_LINES,
     REJECTED_URLS,
     DELIVERIES,

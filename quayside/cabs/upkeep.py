@@ -8,6 +8,7 @@ from quayside.functions.sql import with_exprs
 from quayside.operators.dimensions import insert_with_keys
 from quayside.operators.spatial import ShapeIndex
 from quayside.sources.warehouse import Warehouse
+from quayside.zones.dimension import current_index
 from quayside.zones.locate import LACKS_A_ZONE, backfill_zones
 
 
@@ -21,15 +22,20 @@ def number_trips(warehouse: Warehouse, trips: DataFrame, load_no: int) -> int:
     return insert_with_keys(warehouse, tables.TRIP_NUMBERS, load, ["stage_id"], "trip_id", order)
 
 
+def load_staged(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Replace whole files of staged trips, filling in their zones from the stored index."""
+    located = backfill_zones(trips, current_index(warehouse))
+    warehouse.replace_partitions(tables.STAGED_TRIPS, located)
+
+
 def backfill_stored_zones(warehouse: Warehouse, zones: ShapeIndex) -> None:
     """Merge zones into the stored staged trips that lack one. All other values stay as they are.
 
-    Zones are found while a month is copied, so the merge needs no join by trip, and months in
+    Zones are found while a file is copied, so the merge needs no join by trip, and files in
     which no trip lacks a zone are not rewritten.
     """
     stored = warehouse.read(tables.STAGED_TRIPS)
-    lacking = stored.where(LACKS_A_ZONE).select("file_month").distinct()
-    months = [row.file_month for row in lacking.collect()]
+    files = stored.where(LACKS_A_ZONE).select("file_month", "file_id").distinct().collect()
     updated = backfill_zones(stored.withColumnRenamed("backfilled", "backfilled_before"), zones)
     updated = with_exprs(updated, backfilled="backfilled OR backfilled_before")
-    warehouse.replace_partitions(tables.STAGED_TRIPS, updated, months)
+    warehouse.replace_partitions(tables.STAGED_TRIPS, updated, files)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from quayside.cabs import load as cab_load
 from quayside.cabs import staging as cab_staging
 from quayside.cabs import tables as cab_tables
+from quayside.cabs.relocation import relocate_trips
 from quayside.jobs import JOBS
 from quayside.operators.grid import register_box_grid
 from quayside.plans.budget import FileResult
@@ -17,6 +18,7 @@ from quayside.plans.manifest import SKIPPED, STATUS, Manifest
 from quayside.plans.runlog import RunLog
 from quayside.prescriptions import discovery
 from quayside.prescriptions import load as prescription_load
+from quayside.prescriptions import staging as prescription_staging
 from quayside.prescriptions import tables as prescription_tables
 from quayside.prescriptions.facts import relink_substances
 from quayside.rides import load as ride_load
@@ -98,6 +100,27 @@ def _relink(options: Options) -> None:
     _deliver(relink_substances(_warehouse(options)).where("old_chem_sub <> new_chem_sub"), options)
 
 
+def _relocate(options: Options) -> None:
+    """Move the stored trips to the zones as they are now."""
+    _deliver(relocate_trips(_warehouse(options)), options)
+
+
+def _rebucket_rides(options: Options) -> None:
+    """Rewrite the ride facts with one file for each of a given number of buckets."""
+    _warehouse(options).rebucket(ride_tables.TRIPS, options.buckets)
+
+
+def _versions(options: Options) -> None:
+    """List every version of a trip file that the watcher was delivered, and what became of it."""
+    versions = cab_streams.version_report(_warehouse(options))
+    _deliver(versions.orderBy("file_name", "version_no"), options)
+
+
+def _stage_prescriptions(options: Options) -> None:
+    """Replace the prescription staging tables with the rows of all monthly files in a folder."""
+    prescription_staging.import_folder(_warehouse(options), options.landing)
+
+
 def _stage_cabs(options: Options) -> None:
     """Replace the cab staging table with the readable lines of all trip files in a folder."""
     warehouse = _warehouse(options)
@@ -233,8 +256,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("relink", _relink, shows=True)
 
+    command("relocate", _relocate, shows=True)
+
+    command("rebucket-rides", _rebucket_rides).add_argument("buckets", type=int)
+
     command("stage-cabs", _stage_cabs).add_argument("landing")
 
+    command("stage-prescriptions", _stage_prescriptions).add_argument("landing")
+
+    command("versions", _versions, shows=True)
+
     sub = command("watch", _watch)
     sub.add_argument("subject", choices=_WITH_LOG)
     sub.add_argument("landing")

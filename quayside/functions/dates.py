@@ -46,3 +46,8 @@ def month_number(period: str) -> str:
 def period_of(month: str) -> str:
     """The YYYYMM period of a `month_number`."""
     return f"(int(({month}) DIV 12) * 100 + ({month}) % 12 + 1)"
+
+
+def period_of(time: str) -> str:
+    """The month of a date or time as the number YYYYMM."""
+    return f"year({time}) * 100 + month({time})"

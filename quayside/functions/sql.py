@@ -1,5 +1,6 @@
 """Small pieces for writing Spark SQL expressions."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,22 @@ def position_in(value: str, options: Iterable[str]) -> str:
     return f"CASE {value} {branches} END"
 
 
+def one_of(columns: Sequence[str], values: Iterable[Sequence]) -> Column:
+    """Whether `columns` begin with one of the tuples `values`, in a form that prunes scans."""
+    by_rest = defaultdict(list)
+    for first, *rest in values:
+        by_rest[tuple(rest)].append(first)
+    tests = []
+    for rest, firsts in by_rest.items():
+        tests.append(F.col(columns[0]).isin(firsts))
+        for name, value in zip(columns[1:], rest, strict=False):
+            tests[-1] &= F.col(name) == value
+    # Joining the tests in pairs keeps the expression shallow, however many there are.
+    while len(tests) > 1:
+        tests.append(tests.pop(0) | tests.pop(0))
+    return tests[0] if tests else F.lit(False)
+
+
 def rollup_level(names: Sequence[str]) -> str:
     """The name of an aggregate row's level, given the names from the coarsest level down."""
     levels = ", ".join(map(literal, reversed(names)))

@@ -52,6 +52,16 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(f"row_count > 1 OR {has_null}")
 
 
+def groups_with_bad_ids(df: DataFrame, group: str, key: str) -> DataFrame:
+    """The values of `group` in which a whole-number `key` is null or repeats.
+
+    Ids are counted in bitmaps, so ids that lie close together cost a bit each in the shuffle.
+    """
+    seen = f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({key})))"
+    ranges = df.groupBy(group, F.expr(f"bitmap_bucket_number({key})"))
+    return ranges.agg(F.expr(f"count(*) > {seen} AS bad")).where("bad").select(group).distinct()
+
+
 def missing_parents(children: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The non-null foreign keys without a parent, as `column_name`, `missing_key`, `row_count`.
 

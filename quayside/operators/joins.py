@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ _BROADCAST_ROWS = 4_000_000
 # Any key outside the most frequent 1000 holds less than a thousandth of the facts.
 _HOT_KEY_CANDIDATES = 1000
 
+# A stream cannot be searched for hot keys beforehand, so all its keys are split this many ways.
+_STREAM_SPLITS = 16
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether `df` is small enough to send to every executor, both in bytes and in rows.
@@ -54,12 +57,14 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied dimension rows")
-    splits = hot_keys(facts, keys) if splits is None else splits
-    if not splits:
+    if facts.isStreaming:
+        parts = str(_STREAM_SPLITS)
+    elif splits := hot_keys(facts, keys) if splits is None else splits:
+        pairs = ", ".join(f"{value}L, {parts}" for value, parts in splits.items())
+        parts = f"coalesce(try_element_at(map({pairs}), {_key_hash(keys)}), 1)"
+    else:
         return facts.join(dimension, list(keys), how)
 
-    pairs = ", ".join(f"{value}L, {parts}" for value, parts in splits.items())
-    parts = f"coalesce(try_element_at(map({pairs}), {_key_hash(keys)}), 1)"
     # The row splits a key that sits in one partition, and the partition splits identical rows.
     salt = F.xxhash64(F.spark_partition_id(), *_hashable_columns(facts))
     salted = facts.withColumn("_salt", F.pmod(salt, F.expr(parts)).cast("int"))
@@ -89,7 +94,12 @@ def _hashable_columns(df: DataFrame) -> list[str]:
 
 
 def prefix_lookup(
-    facts: DataFrame, code: str, dimension: DataFrame, key: str, lengths: Sequence[int]
+    facts: DataFrame,
+    code: str,
+    dimension: DataFrame,
+    key: str,
+    lengths: Sequence[int],
+    applies: Callable[[str], str] = lambda member: "true",
 ) -> DataFrame:
     """Add the dimension row whose `key` is the first of `code`'s prefixes to have one.
 
@@ -97,6 +107,8 @@ def prefix_lookup(
     is tried whole, against the keys that are longer than the next length. The row comes as the
     struct `member` and its length as `prefix_length`; both are null without a match. Each length
     is one equi-join, where a `startswith` condition would compare every fact with every key.
+
+    `applies` gives SQL for whether a fact may use a member, from the name of the member's struct.
     """
     shortest_keys = [length + 1 for length in lengths[1:]] + [lengths[-1]]
     joined = facts
@@ -105,6 +117,8 @@ def prefix_lookup(
         members = members.selectExpr(f"{key} AS _prefix", f"struct(*) AS _member_{length}")
         prefixed = joined.selectExpr("*", f"substring({code}, 1, {length}) AS _prefix")
         joined = lookup(prefixed, members, ["_prefix"]).drop("_prefix")
+        member = f"_member_{length}"
+        joined = joined.withColumn(member, F.expr(f"IF({applies(member)}, {member}, NULL)"))
 
     matched_length = " ".join(f"WHEN _member_{n} IS NOT NULL THEN {n}" for n in lengths)
     return joined.selectExpr(

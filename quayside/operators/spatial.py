@@ -14,7 +14,7 @@ and unlike with clipped pieces, tile borders are no seams at which a point could
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from quayside.functions import geometry
 from quayside.functions.sql import exprs, with_exprs
 from quayside.operators.joins import lookup
 from quayside.plans.scratch import checkpoint, materialize
+from quayside.sources.tables import Table
+from quayside.sources.warehouse import Warehouse
 
 _MIN_TILES = 1024
 _MAX_TILES_PER_AXIS = 2**30
@@ -106,15 +108,8 @@ class ShapeIndex:
     """
 
     def __init__(self, shapes: DataFrame, id_column: str, tiles: int | None = None) -> None:
-        rings = (
-            shapes.where(f"{id_column} IS NOT NULL")
-            .selectExpr(f"{id_column} AS id", "explode_outer(geometry) AS polygon")
-            .selectExpr("id", "polygon", "monotonically_increasing_id() AS polygon_key")
-            .selectExpr("id", "polygon_key", "posexplode(polygon) AS (ring_no, ring)")
-        )
-        rings = checkpoint(with_exprs(rings, **geometry.bounds("ring")))
-        self._tiling = _Tiling.fit(rings, tiles)
-        self._tiles = materialize(_rings_by_tile(_edges_by_tile(rings, self._tiling)))
+        self._tiling, rows = _tiled(shapes, id_column, tiles)
+        self._tiles = materialize(rows)
 
     def with_ids(self, points: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the array of distinct ids whose shapes contain (x, y); null or empty if none do.
@@ -137,6 +132,51 @@ class ShapeIndex:
         )
 
 
+class StoredShapeIndex(ShapeIndex):
+    """A `ShapeIndex` in a warehouse, which is built only if it is not that of `shapes` already.
+
+    The tiles, their tiling and the `shapes_digest` that they were made from are stored in one step.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, table: Table, shapes: DataFrame, id_column: str
+    ) -> None:
+        digest = shapes_digest(shapes, id_column)
+        if warehouse.label(table) != digest:
+            tiling, rows = _tiled(shapes, id_column, None)
+            warehouse.replace(table, rows.withColumn("tiling", F.lit([*astuple(tiling)])), digest)
+        stored = warehouse.read(table)
+        (tiling,) = stored.select("tiling").first() or ([],)
+        self._tiling, self._tiles = _Tiling(*tiling), stored.drop("tiling")
+
+
+def index_table(namespace: str, name: str) -> Table:
+    """Declare the table of a `StoredShapeIndex` of shapes with whole-number ids."""
+    edge = "struct<x1: double, y1: double, x2: double, y2: double, leaves: boolean>"
+    ring = f"id: bigint, polygon_key: bigint, ring_no: int, crossings: int, edges: array<{edge}>"
+    columns = {"_tile": "bigint", "_rings": f"array<struct<{ring}>>", "tiling": "array<double>"}
+    return Table(namespace, name, columns)
+
+
+def shapes_digest(shapes: DataFrame, id_column: str) -> str:
+    """A hash of which ids have which geometries. Neither order nor repeats change it."""
+    ring_sizes = "transform(geometry, polygon -> transform(polygon, ring -> size(ring)))"
+    hashes = shapes.selectExpr(f"xxhash64({id_column}, geometry, {ring_sizes}) AS hash").distinct()
+    return hashes.selectExpr("lower(hex(coalesce(bit_xor(hash), 0)))").first()[0]
+
+
+def _tiled(shapes: DataFrame, id_column: str, tiles: int | None) -> tuple[_Tiling, DataFrame]:
+    rings = (
+        shapes.where(f"{id_column} IS NOT NULL")
+        .selectExpr(f"{id_column} AS id", "explode_outer(geometry) AS polygon")
+        .selectExpr("id", "polygon", "monotonically_increasing_id() AS polygon_key")
+        .selectExpr("id", "polygon_key", "posexplode(polygon) AS (ring_no, ring)")
+    )
+    rings = checkpoint(with_exprs(rings, **geometry.bounds("ring")))
+    tiling = _Tiling.fit(rings, tiles)
+    return tiling, _rings_by_tile(_edges_by_tile(rings, tiling))
+
+
 def _edges_by_tile(rings: DataFrame, tiling: _Tiling) -> DataFrame:
     """Each edge for the tiles that its box meets. A leaving edge gives the tiles below a null."""
     ends = "sort_array(slice(ring, i, 2))"

@@ -33,19 +33,17 @@ class FileResult:
     """How one file fared. A failed file loads nothing and stays pending.
 
     `left_out` counts, by reason, the readable rows that were set aside outside the budget.
-    `refusal` says why a file failed without being read.
     """
 
-    file: str | int
+    file: str | tuple
     reject_budget: int
     rows_read: int = 0
     rows_rejected: int = 0
     left_out: Mapping[str, int] = field(default_factory=dict)
-    refusal: str | None = None
 
     @property
     def failed(self) -> bool:
-        return bool(self.refusal) or self.rows_rejected > self.reject_budget
+        return self.rows_rejected > self.reject_budget
 
     @property
     def rows_imported(self) -> int:

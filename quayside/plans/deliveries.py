@@ -1,57 +1,51 @@
-"""Where the newest version of each landed file lies, so that a file can wait for its turn."""
+"""Where every version of each landed file lies, so that it can wait for its turn or load again."""
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from quayside.operators.merge import update_where
-from quayside.plans.manifest import SKIPPED, Manifest
+from quayside.sources.files import Folder
+from quayside.sources.lines import IN_PLACE, Version
 from quayside.sources.tables import Table, literal_frame
 from quayside.sources.warehouse import Warehouse
 
+Landed = Collection[tuple[str, str]]
+"""Files by name and folder. Folders that came later have names that sort later."""
+
 
 def delivery_table(namespace: str) -> Table:
-    """Declare the record of landed files in a namespace."""
-    columns = {"file_name": "string", "folder": "string", "failed": "boolean"}
+    """Declare the record of landed files in a namespace. Its rows never change."""
+    columns = {"file_name": "string", "version_no": "int", "folder": "string"}
     return Table(namespace, "deliveries", columns)
 
 
-class Deliveries:
-    """A stored row for every file that a watcher has seen, whether or not it could be loaded."""
-
-    def __init__(self, warehouse: Warehouse, table: Table, manifest: Table) -> None:
-        self._warehouse = warehouse
-        self._table = table
-        self._manifest = Manifest(warehouse, manifest)
-
-    def files(self) -> DataFrame:
-        return self._warehouse.read(self._table)
-
-    def record(self, folders: Mapping[str, str]) -> None:
-        """Note the folder that each file has landed in. Noting it again changes nothing.
-
-        A new version of a file is pending again, unless the file is marked as skipped.
-        """
-        same_names = self.files().where(F.col("file_name").isin(list(folders)))
-        known = {row.file_name: row.folder for row in same_names.collect()}
-        new = {name: folder for name, folder in folders.items() if known.get(name) != folder}
-        if not new:
-            return
-        is_new = F.col("file_name").isin(list(new))
-        self._manifest.requeue(is_new & ~F.expr(SKIPPED))
-        rows = [(name, folder, False) for name, folder in new.items()]
-        added = literal_frame(self._warehouse.spark, self._table.columns, rows)
-        self._warehouse.replace(self._table, self.files().where(~is_new).union(added).coalesce(1))
-
-    def untried(self) -> dict[str, str]:
-        """The folder of each file that has no stamp and has not failed, by name."""
-        stamped = self._manifest.files().where("loaded_timestamp IS NOT NULL")
-        files = self.files().where("NOT failed").join(stamped, "file_name", "left_anti")
-        return dict(files.select("file_name", "folder").collect())
-
-    def mark_failed(self, names: Collection[str]) -> None:
-        """Keep these files from being read in every batch, until they land again."""
-        if names:
-            marked = update_where(self.files(), F.col("file_name").isin(list(names)), failed="true")
-            self._warehouse.replace(self._table, marked)
+def record_deliveries(warehouse: Warehouse, table: Table, landed: Landed) -> dict[Version, str]:
+    """Give each file in a new folder its next version, and return the folders of all versions."""
+    folders = {Version(name, n): folder for name, n, folder in warehouse.read(table).collect()}
+    known = {(version.file_name, folder) for version, folder in folders.items()}
+    newest, added = dict(sorted(folders)), {}
+    for name, folder in sorted(set(landed) - known):
+        newest[name] = newest.get(name, IN_PLACE) + 1
+        added[Version(name, newest[name])] = folder
+    if added:
+        rows = ((*version, folder) for version, folder in added.items())
+        warehouse.append(table, literal_frame(warehouse.spark, table.columns, rows).coalesce(1))
+    return folders | added
+
+
+def still_there(spark: SparkSession, folders: Mapping[Version, str]) -> dict[Version, str]:
+    """The versions whose folder has not been cleared away."""
+    present = {folder for folder in set(folders.values()) if Folder(spark, folder).exists()}
+    return {version: folder for version, folder in folders.items() if folder in present}
+
+
+def csv_files(spark: SparkSession, landing: str) -> tuple[Landed, Landed]:
+    """The CSV files that lie in a landing folder itself, and those in its subfolders."""
+
+    def files_in(folder: Folder) -> Landed:
+        names = (name for name in folder.names() if name.lower().endswith(".csv"))
+        return [(name, folder.path) for name in names]
+
+    top = Folder(spark, Folder(spark, landing).absolute_path())
+    others = (top.child(name) for name in top.names() if not name.lower().endswith(".csv"))
+    return files_in(top), [file for folder in others for file in files_in(folder)]

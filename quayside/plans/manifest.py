@@ -4,18 +4,38 @@ A file is pending while its `loaded_timestamp` is null. A load stamps a file onl
 are stored, and storing them again replaces them, so a load may stop at any point and be rerun.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from quayside.operators.merge import Condition, as_column, delete_where, update_where
-from quayside.sources.tables import Table
+from quayside.sources.tables import Columns, Table
 from quayside.sources.warehouse import Warehouse
 
-_DUMMY_STAMP = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
+DUMMY_STAMP = datetime(1900, 1, 1)
+_DUMMY_STAMP = f"TIMESTAMP_NTZ '{DUMMY_STAMP}'"
 
 PENDING = "loaded_timestamp IS NULL"
 SKIPPED = f"loaded_timestamp <=> {_DUMMY_STAMP}"
 STATUS = f"CASE WHEN {PENDING} THEN 'pending' WHEN {SKIPPED} THEN 'skipped' ELSE 'loaded' END"
 
+# Which version's rows are stored, whether they still stand, the newest version that was tried, and
+# how many tries of the file were seen through to their end.
+PROGRESS = {
+    "loaded_version": "int",
+    "in_step": "boolean",
+    "tried_version": "int",
+    "attempts": "int",
+}
+
+# Whether a pending file was tried in vain, as opposed to not yet or not again.
+FAILED = "(tried_version IS NOT NULL AND NOT tried_version <=> loaded_version)"
+
+
+def manifest_table(namespace: str, name: str, columns: Columns) -> Table:
+    """Declare a manifest whose files are described by `columns`, which include a `file_name`."""
+    return Table(namespace, name, {**columns, "loaded_timestamp": "timestamp_ntz", **PROGRESS})
+
 
 class Manifest:
     """A stored table with one row per source file and a `loaded_timestamp`."""
@@ -39,7 +59,7 @@ class Manifest:
 
     def requeue(self, which: Condition = SKIPPED) -> None:
         """Make files pending again; by default all skipped ones."""
-        self._stamp(which, "NULL")
+        self._stamp(which, "NULL", in_step="false")
 
     def remove(self, which: Condition) -> None:
         """Take files off the list. Rows that they loaded stay."""
@@ -47,6 +67,6 @@ class Manifest:
         if not files.where(which).isEmpty():
             self._warehouse.replace(self._table, delete_where(files, which))
 
-    def _stamp(self, which: Condition, stamp: str) -> None:
-        stamped = update_where(self.files(), which, loaded_timestamp=stamp)
+    def _stamp(self, which: Condition, stamp: str, **progress: str) -> None:
+        stamped = update_where(self.files(), which, loaded_timestamp=stamp, **progress)
         self._warehouse.replace(self._table, stamped)

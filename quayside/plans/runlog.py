@@ -1,6 +1,6 @@
 """A log of load runs, with one entry for each thing worth knowing about a file."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.sql import one_of
 from quayside.operators.joins import lookup
+from quayside.operators.merge import last_per_key
 from quayside.operators.ordering import number_rows
 from quayside.plans.budget import FileResult
 from quayside.plans.parallel import together
@@ -43,8 +45,10 @@ def log_tables(namespace: str) -> LogTables:
         "log_time": "timestamp_ntz",
         "log_level": "string",
         "log_message": "string",
-        "file_name": "string",
         "row_count": "bigint",
+        "file_name": "string",
+        "version_no": "int",
+        "attempt_no": "int",
     }
     return LogTables(
         Table(namespace, "job_runs", runs, defaults={"start_time": "localtimestamp()"}),
@@ -52,15 +56,26 @@ def log_tables(namespace: str) -> LogTables:
     )
 
 
-def _now() -> datetime:
+def now() -> datetime:
+    """The time in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+class Attempt(NamedTuple):
+    """A try at loading a version of a file. One that a crash cuts short keeps its number."""
+
+    file_name: str
+    version_no: int
+    attempt_no: int
+
+
 class _Entry(NamedTuple):
     log_level: str
     log_message: str
-    file_name: str | None = None
     row_count: int | None = None
+    file_name: str | None = None
+    version_no: int | None = None
+    attempt_no: int | None = None
 
 
 class Run:
@@ -70,36 +85,37 @@ class Run:
         self._warehouse = warehouse
         self._tables = tables
         self._job_name = job_name
-        self._start_time = _now()
+        self._start_time = now()
         self._failed = False
         self._rows_imported = self._entry_count = 0
 
         runs, details = map(warehouse.read, tables)
         logged = runs.selectExpr("run_id", "'' AS log_level").union(details["run_id", "log_level"])
         latest, finished = logged.selectExpr(
-            "coalesce(max(run_id), 0)", "coalesce(max(IF(log_level = 'FINISH', run_id, 0)), 0)"
+            "coalesce(max(run_id), 0)", "count_if(log_level = 'FINISH')"
         ).first()
         self.run_id = latest + 1
-        cut_short = details.where(f"run_id > {finished}").select(*_Entry._fields)
-        self._resumed = set(map(tuple, cut_short.collect())) if finished < latest else set()
+        self._follows_a_stop = finished < latest
 
-    def log_files(self, results: Mapping[str, FileResult]) -> None:
+    def log_files(self, results: Mapping[Attempt, FileResult]) -> None:
         """Log an error for each file that failed, and the rows and rejects of the others.
 
-        Call this before the files are stamped. If a run dies in between, the next one loads them
-        again but does not repeat their entries.
+        Call this before the files are stamped. If a run dies in between, a later one makes the same
+        attempts again but does not repeat their entries.
         """
+        logged = self._logged(results) if self._follows_a_stop else {}
         entries = []
-        for name, result in results.items():
+        for attempt, result in results.items():
             self._failed |= result.failed
             self._rows_imported += result.rows_imported
-            if not self._resumed.issuperset(own := list(_file_entries(name, result))):
+            own = [_Entry(*entry, *attempt) for entry in _file_entries(result)]
+            if set(own) != logged.get(attempt):
                 entries += own
         self._store(entries)
 
     def finish(self) -> None:
         """End the run, as 'FAILED' if any of its files did."""
-        self._store([_Entry("FINISH", "run finished", None, self._rows_imported)], ended=True)
+        self._store([_Entry("FINISH", "run finished", self._rows_imported)], ended=True)
 
     def stop(self, error: BaseException) -> None:
         """End the run as 'FAILED', by an error."""
@@ -107,16 +123,27 @@ class Run:
         message = f"run stopped by {type(error).__name__}: {error}"
         self._store([_Entry("ERROR", message)], ended=True)
 
+    def _logged(self, attempts: Collection[Attempt]) -> dict[tuple, set[tuple]]:
+        """The entries that each of these attempts was last given, if any."""
+        by_run = (
+            self._warehouse.read(self._tables.details)
+            .where(one_of(Attempt._fields, attempts))
+            .groupBy(*Attempt._fields, "run_id")
+            .agg(F.collect_list(F.struct(*_Entry._fields)).alias("entries"))
+        )
+        latest = last_per_key(by_run, Attempt._fields, ["run_id"]).collect()
+        return {row[: len(Attempt._fields)]: set(row.entries) for row in latest}
+
     def _store(self, entries: list[_Entry], ended: bool = False) -> None:
         warehouse, (runs, details) = self._warehouse, self._tables
         numbered = enumerate(entries, self._entry_count + 1)
-        rows = [(self.run_id, detail_no, _now(), *entry) for detail_no, entry in numbered]
+        rows = [(self.run_id, detail_no, now(), *entry) for detail_no, entry in numbered]
         rows = literal_frame(warehouse.spark, details.columns, rows).coalesce(1)
         steps = [lambda: warehouse.append(details, rows)]
 
         if ended or not self._entry_count:
             status = ("FAILED" if self._failed else "OK") if ended else "RUNNING"
-            own = (self.run_id, self._job_name, status, self._start_time, _now() if ended else None)
+            own = (self.run_id, self._job_name, status, self._start_time, now() if ended else None)
             others = warehouse.read(runs).where(f"run_id <> {self.run_id}")
             headers = others.union(literal_frame(warehouse.spark, runs.columns, [own]))
             steps.append(lambda: warehouse.replace(runs, headers.coalesce(1)))
@@ -149,8 +176,11 @@ class RunLog:
         headers = runs.selectExpr("run_id", "job_name", "status AS run_status")
         return lookup(numbered, headers, ["run_id"])
 
-    def by_file(self) -> DataFrame:
-        """Each file's `logged_loads`, and the rows last `imported`, `rejected` and `left_out`."""
+    def by_file(self, *finer: str) -> DataFrame:
+        """Each file's `logged_loads`, and the rows last `imported`, `rejected` and `left_out`.
+
+        With 'version_no' as a `finer` key, there is a row for each version.
+        """
 
         def rows(*messages: str) -> str:
             is_counted = " OR ".join(f"startswith(log_message, '{text}')" for text in messages)
@@ -164,26 +194,26 @@ class RunLog:
         return (
             self._warehouse.read(self._tables.details)
             .where("file_name IS NOT NULL")
-            .groupBy("file_name", "run_id")
+            .groupBy(*Attempt._fields, "run_id")
             .agg(
                 F.expr(f"count_if(log_message = '{IMPORTED}') AS loads"),
                 *(F.expr(f"{total} AS {name}") for name, total in counts.items()),
             )
-            .groupBy("file_name")
+            .groupBy("file_name", *finer)
             .agg(
                 F.expr("int(sum(loads)) AS logged_loads"),
-                *(F.max_by(name, "run_id").alias(name) for name in counts),
+                *(F.max_by(name, F.struct("run_id", "attempt_no")).alias(name) for name in counts),
             )
         )
 
 
-def _file_entries(name: str, result: FileResult) -> Iterator[_Entry]:
+def _file_entries(result: FileResult) -> Iterator[tuple[str, str, int]]:
     if result.failed:
-        cause = result.refusal or f"{OVER_BUDGET} of {result.reject_budget} rejects"
-        yield _Entry("ERROR", f"{cause}; the file stays pending", name, result.rows_rejected)
+        cause = f"{OVER_BUDGET} of {result.reject_budget} rejects"
+        yield "ERROR", f"{cause}; the file stays pending", result.rows_rejected
         return
-    yield _Entry("INFO", IMPORTED, name, result.rows_imported)
+    yield "INFO", IMPORTED, result.rows_imported
     if result.rows_rejected:
-        yield _Entry("WARN", REJECTED, name, result.rows_rejected)
+        yield "WARN", REJECTED, result.rows_rejected
     for reason, rows in sorted(result.left_out.items()):
-        yield _Entry("WARN", f"{LEFT_OUT}: {reason}", name, rows)
+        yield "WARN", f"{LEFT_OUT}: {reason}", rows

@@ -132,20 +132,6 @@ def measured(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
     return stored, stored.selectExpr(*aggregates).first()
 
 
-def pinned(df: DataFrame) -> DataFrame:
-    """A scan whose division into tasks is fixed now, and so is the same each time it is read.
-
-    Nothing is stored: every use reads the files again.
-    """
-    spark = df.sparkSession
-    plans, frames = (
-        getattr(getattr(spark._jvm, f"org.apache.spark.sql.{name}$"), "MODULE$")
-        for name in ("execution.LogicalRDD", "classic.Dataset")
-    )
-    plan = plans.fromDataset(df._jdf.queryExecution().toRdd(), df._jdf, False)
-    return DataFrame(frames.ofRows(spark._jsparkSession, plan), spark)
-
-
 @contextmanager
 def staged(df: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """`materialize` for the length of a `with` block."""

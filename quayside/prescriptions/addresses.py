@@ -1,6 +1,6 @@
 """The practice address dimension: a snapshot of every practice for every month."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from quayside.functions.sql import first_label, with_exprs
 from quayside.operators.dimensions import insert_with_keys
 from quayside.operators.joins import lookup
-from quayside.operators.merge import last_per_key
-from quayside.plans.budget import FileResult, file_results, passed
+from quayside.operators.merge import last_per_key, unseen
+from quayside.plans.budget import FileResult
 from quayside.plans.parallel import together
 from quayside.plans.scratch import checkpoint
 from quayside.prescriptions import tables
-from quayside.prescriptions.kinds import ADDRESS_TEXTS, ADDRESSES, REJECTED, imported_rows
+from quayside.prescriptions.kinds import (
+    ADDRESS_TEXTS,
+    ADDRESSES,
+    FILE_KEY,
+    REJECTED,
+    MonthlyFile,
+    passed_parts,
+)
+from quayside.prescriptions.rejects import store_rejects
+from quayside.sources.csv import IS_ROW
 from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
 
@@ -40,29 +49,47 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return with_exprs(latest, postcode=_OUTWARD_CODE)
 
 
-def replace_months(warehouse: Warehouse, addresses: DataFrame, periods: Collection[int]) -> None:
-    """Store a `snapshot` in place of these months. A practice keeps its key for a month."""
-    members = addresses.select(*ADDRESS_KEY)
+def publish_months(warehouse: Warehouse, periods: Collection[int]) -> None:
+    """Make the addresses of these months the `snapshot` of the current versions of all their files.
+
+    A practice keeps its key for a month. An address that is no longer listed stays, as `withdrawn`,
+    for as long as a stored fact refers to it. So no fact is ever without its address, not even
+    after a crash or while its own file cannot be loaded again.
+    """
+    listed = snapshot(warehouse.read(tables.ADDRESS_ROWS, periods))
+    members = listed.select(*ADDRESS_KEY)
     insert_with_keys(warehouse, tables.ADDRESS_KEYS, members, ADDRESS_KEY, "sk_practice_address")
-    keyed = addresses.join(warehouse.read(tables.ADDRESS_KEYS), ADDRESS_KEY)
-    warehouse.replace_partitions(tables.ADDRESSES, keyed, periods)
+    keyed = listed.join(warehouse.read(tables.ADDRESS_KEYS), ADDRESS_KEY)
+
+    used = warehouse.read(tables.FACTS, periods).select("sk_practice_address").distinct()
+    unlisted = unseen(warehouse.read(tables.ADDRESSES, periods), members, ADDRESS_KEY)
+    held = with_exprs(unlisted.join(used, "sk_practice_address", "left_semi"), withdrawn="true")
+    addresses = with_exprs(keyed, withdrawn="false").unionByName(held)
+    warehouse.replace_partitions(tables.ADDRESSES, addresses, periods)
+
+
+def listed_addresses(warehouse: Warehouse, periods: Collection[int] | None = None) -> DataFrame:
+    """The stored addresses that new facts may refer to."""
+    return warehouse.read(tables.ADDRESSES, periods).where("NOT withdrawn").drop("withdrawn")
 
 
 def store_addresses(
-    warehouse: Warehouse, screened: DataFrame, periods: Collection[int]
+    warehouse: Warehouse, screened: DataFrame, files: Sequence[MonthlyFile]
 ) -> list[FileResult]:
     """Keep the unusable rows of whole address files, and store the files that are within budget."""
+    judged = with_exprs(screened, reason=f"coalesce(reason, {_LEFT_OUT})")
 
     def store() -> list[FileResult]:
-        results = file_results(_outcomes(screened), ADDRESSES.reject_budget, periods)
-        replace_months(warehouse, snapshot(imported_rows(screened, results)), passed(results))
+        results = ADDRESSES.results(_outcomes(screened), files)
+        if parts := passed_parts(results):
+            warehouse.replace_partitions(tables.ADDRESS_ROWS, judged.where("reason IS NULL"), parts)
+            publish_months(warehouse, {period for period, _ in parts})
         return results
 
-    unusable = with_exprs(screened, reason=f"coalesce(reason, {_LEFT_OUT})").where(REJECTED)
     results, _ = together(
         warehouse.spark,
         store,
-        lambda: warehouse.replace_partitions(tables.REJECTED_ROWS[ADDRESSES], unusable, periods),
+        lambda: store_rejects(warehouse, ADDRESSES, judged.where(REJECTED), files),
     )
     return results
 
@@ -72,12 +99,13 @@ def _outcomes(screened: DataFrame) -> DataFrame:
     why = F.expr(f"IF({REJECTED}, 'rejected', {_LEFT_OUT}) AS why")
     outcomes = "IF(why IS NULL, map('loaded', 1, 'superseded', count - 1), map(why, count))"
     return (
-        screened.groupBy("file_period", "practice", why)
+        screened.where(IS_ROW)
+        .groupBy(*FILE_KEY, "practice", why)
         .count()
-        .selectExpr("file_period", f"explode({outcomes}) AS (outcome, rows)")
+        .selectExpr(*FILE_KEY, f"explode({outcomes}) AS (outcome, rows)")
         .where("rows > 0")
-        .groupBy("file_period", "outcome")
-        .sum("rows")
+        .groupBy(*FILE_KEY, "outcome")
+        .agg(F.sum("rows").alias("count"))
     )
 
 

@@ -1,5 +1,7 @@
 """Finding the monthly files on fetched catalogue pages."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from quayside.functions.sql import first_label, with_exprs
 from quayside.functions.text import last_segment, matches, parent_path, percent_decoded
 from quayside.operators.dimensions import insert_missing
 from quayside.operators.merge import first_per_key
-from quayside.plans.manifest import Manifest
+from quayside.plans.manifest import PROGRESS, Manifest
 from quayside.plans.parallel import spread, together
 from quayside.plans.scratch import checkpoint
 from quayside.prescriptions import tables
@@ -18,6 +20,20 @@ from quayside.sources.warehouse import Warehouse
 # T, the period as YYYYMM, a description and the extension, in any letter case.
 IS_MONTHLY_FILE = matches("file_name", r"(?is)T[0-9]{6}.+\.csv")
 
+PERIOD_IN_NAME = "try_cast(substring(file_name, 2, 6) AS INT)"
+_DESCRIPTION = percent_decoded("substring(file_name, 8, length(file_name) - 11)")
+_KIND = first_label({kind.name: f"contains({_DESCRIPTION}, '{kind.marker}')" for kind in KINDS})
+
+# The kind of a `file_name`, or null. Tools that save a download may decode its name or change the
+# case of its ends. The second rule takes only names that are exactly as published.
+SAVED_KIND = f"IF({IS_MONTHLY_FILE}, {_KIND}, NULL)"
+PUBLISHED_KIND = first_label(
+    {
+        kind.name: matches("file_name", rf"(?s)T[0-9]{{6}}.*{quote(kind.marker)}.*\.(?:CSV|csv)")
+        for kind in KINDS
+    }
+)
+
 _IS_FILE_LINK = f"(href RLIKE '(?i)^http' AND {IS_MONTHLY_FILE})"
 
 # The part of the address that marks a host which no longer serves its files.
@@ -41,13 +57,7 @@ def download_links(pages: DataFrame) -> DataFrame:
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add the `file_period`, `description` and `file_kind` in a monthly file's `file_name`."""
-    described = with_exprs(
-        files,
-        file_period="try_cast(substring(file_name, 2, 6) AS INT)",
-        description=percent_decoded("substring(file_name, 8, length(file_name) - 11)"),
-    )
-    markers = {kind.name: f"contains(description, '{kind.marker}')" for kind in KINDS}
-    return with_exprs(described, file_kind=first_label(markers))
+    return with_exprs(files, file_period=PERIOD_IN_NAME, description=_DESCRIPTION, file_kind=_KIND)
 
 
 def live_file_links(links: DataFrame) -> DataFrame:
@@ -76,7 +86,8 @@ def refresh_manifest(warehouse: Warehouse, pages: DataFrame) -> None:
 
 def pending_files(warehouse: Warehouse) -> DataFrame:
     """The files that are yet to be loaded, oldest period first."""
-    return Manifest(warehouse, tables.MANIFEST).pending().orderBy("file_period", "file_name")
+    pending = Manifest(warehouse, tables.MANIFEST).pending().drop("part_no", *PROGRESS)
+    return pending.orderBy("file_period", "file_name")
 
 
 def _split(links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the prescription jobs return, as DuckDB SQL over the raw tables."""
 
-from quayside.sources.expected import money
+from quayside.sources.expected import CONTENT, NUMBER, cast_if, csv_fields, money
 
 
 def _screened(table: str, budget: int, **lengths: int) -> str:
@@ -80,6 +80,123 @@ WHERE NOT rejected AND NOT failed AND row_period = file_period
     AND sha IS NOT NULL AND pct IS NOT NULL AND bnf_code IS NOT NULL
 """
 
+# Each kind's mark and the fields of its files, and the form and type of every field.
+_FILE_FIELDS = {
+    ("substances", "CHEM%20SUBS"): ["chem_sub", "chemical_name"],
+    ("addresses", "ADDR%20BNFT"): ["row_period", "practice", *_ADDRESS_TEXTS],
+    ("prescriptions", "PDPI%20BNFT"): """
+        sha pct practice bnf_code bnf_name item_count nic act_cost quantity row_period""".split(),
+}
+_LENGTHS = {"sha": 3, "pct": 3, "practice": 6, "bnf_code": 15, "bnf_name": 60}
+_FORMS = {
+    "row_period": (r"-?0*\d{1,6}", "INT"),
+    **{name: (f"(?s).{{1,{length}}}", "VARCHAR") for name, length in _LENGTHS.items()},
+    "item_count": (r"-?0*\d{1,9}", "INT"),
+    **dict.fromkeys(["nic", "act_cost"], (NUMBER, "DECIMAL(10,2)")),
+    "quantity": (r"-?0*\d{1,9}", "INT"),
+    **dict.fromkeys(_ADDRESS_TEXTS, ("(?s).{1,50}", "VARCHAR")),
+    "chem_sub": ("(?s).{1,9}", "VARCHAR"),
+    "chemical_name": ("(?s).{1,40}", "VARCHAR"),
+}
+_FIELD = "nullif(trim(fields[list_position(names, '{}')], ' '), '')"
+_KINDS = ", ".join(
+    f"({turn}, '{kind}', '{mark}', {names})"
+    for turn, ((kind, mark), names) in enumerate(_FILE_FIELDS.items())
+)
+
+# Defines `deliveries` of files with a kind, and `parsed`: their data rows, typed and judged.
+_PARSED = rf"""
+deliveries AS MATERIALIZED (
+    SELECT DISTINCT ON (file_name, landed_on) file_name, landed_on, file_kind, names
+    FROM (SELECT DISTINCT file_name, landed_on FROM rx_file_lines)
+    JOIN (VALUES {_KINDS}) kinds (turn, file_kind, mark, names) ON contains(file_name, mark)
+    WHERE regexp_full_match(file_name, '(?s)T[0-9]{{6}}.*\.(CSV|csv)')
+    ORDER BY turn
+),
+scanned AS (
+    SELECT *, {CONTENT} AS content, len(string_split(line_text, '"')) - 1 AS n_quotes,
+        (sum(n_quotes) OVER in_order - n_quotes) % 2 = 0 AS opens
+    FROM rx_file_lines
+    WINDOW in_order AS (PARTITION BY file_name, landed_on ORDER BY line_no, line_id)
+),
+csv_rows AS MATERIALIZED (
+    SELECT
+        file_name, landed_on, first(line_id ORDER BY line_no, line_id) AS line_id,
+        min(line_no) AS line_no, count(*) AS line_count,
+        string_agg(content, chr(10) ORDER BY line_no, line_id) AS text
+    FROM (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY file_name, landed_on ORDER BY line_no, line_id)
+            AS row_no
+        FROM scanned
+    )
+    GROUP BY file_name, landed_on, row_no
+),
+split AS MATERIALIZED (
+    SELECT *, {csv_fields("text")} AS fields
+    FROM csv_rows JOIN deliveries USING (file_name, landed_on)
+    WHERE text <> '' AND (line_no <> 1 OR file_kind = 'addresses')
+),
+typed AS MATERIALIZED (
+    SELECT *, {", ".join(f"{cast_if(_FIELD.format(n), *_FORMS[n])} AS {n}" for n in _FORMS)}
+    FROM split
+),
+parsed AS MATERIALIZED (
+    SELECT *, CASE
+        WHEN fields IS NULL THEN 'quoting'
+        WHEN len(fields) < len(names) THEN 'field_count'
+        WHEN {" OR ".join(f"{n} IS NULL AND {_FIELD.format(n)} IS NOT NULL" for n in _FORMS)}
+        THEN 'value' END AS reason
+    FROM typed
+)"""
+
+RX_CSV_PARSE = f"""
+WITH {_PARSED}
+SELECT
+    line_id, file_name, landed_on, file_kind, line_count, reason,
+    {", ".join(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in _FORMS)}
+FROM parsed
+"""
+
+RX_DELIVERY_LOAD = f"""
+WITH {_PARSED},
+passed AS (
+    SELECT file_name, landed_on, d.file_kind, file_name[2:7]::INT AS file_period
+    FROM deliveries d LEFT JOIN parsed USING (file_name, landed_on)
+    GROUP BY file_name, landed_on, d.file_kind
+    HAVING count(reason) <= if(d.file_kind = 'prescriptions', 10000, 10)
+),
+sound AS MATERIALIZED (
+    FROM parsed JOIN (
+        SELECT *, landed_on = max(landed_on) OVER (PARTITION BY file_name) AS is_current FROM passed
+    ) USING (file_name, landed_on, file_kind)
+    WHERE reason IS NULL
+),
+codes AS MATERIALIZED (
+    SELECT chem_sub, min(landed_on) AS since FROM sound WHERE chemical_name IS NOT NULL GROUP BY 1
+),
+addresses AS (
+    SELECT DISTINCT ON (row_period, practice)
+        row_period, practice, practice_name, split_part(postcode_full, ' ', 1) AS postcode
+    FROM sound
+    WHERE is_current AND row_period = file_period AND strpos(postcode_full, ' ') BETWEEN 1 AND 6
+    ORDER BY line_id DESC
+),
+readdressed AS (
+    SELECT file_period, max(landed_on) AS latest FROM passed
+    WHERE file_kind = 'addresses' GROUP BY 1
+)
+SELECT
+    line_id, file_name, landed_on, greatest(landed_on, latest) AS loaded_on, row_period, sha, pct,
+    practice, bnf_code, bnf_name, item_count, nic, act_cost, quantity,
+    CASE WHEN whole.since <= loaded_on THEN whole.chem_sub
+        WHEN section.since <= loaded_on THEN section.chem_sub ELSE '*NO_DATA*' END AS chem_sub,
+    a.practice_name, postcode
+FROM sound
+JOIN readdressed USING (file_period)
+JOIN addresses a USING (row_period, practice) {_PREFIX_JOINS}
+WHERE is_current AND row_period = file_period AND sha || pct || bnf_code IS NOT NULL
+"""
+
 PRESCRIPTIONS_LOAD_RESUME = f"""
 SELECT
     file_period, if(failed, 'pending', 'loaded') AS status,

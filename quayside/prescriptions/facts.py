@@ -1,21 +1,24 @@
-"""Linking prescription rows to both dimensions and storing them month by month."""
+"""Linking prescription rows to both dimensions and storing them file by file."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import period_start
 from quayside.functions.sql import exprs, first_label, money_sum, repeated, with_exprs
-from quayside.operators.constraints import enforce_links
+from quayside.operators.constraints import enforce_links, missing_parents, require_none
 from quayside.operators.joins import fits_broadcast, lookup
-from quayside.plans.budget import FileResult, file_results, passed
+from quayside.plans.budget import FileResult
 from quayside.plans.parallel import together
 from quayside.plans.scratch import materialize, staged
-from quayside.prescriptions import tables
-from quayside.prescriptions.addresses import ADDRESS_KEY
-from quayside.prescriptions.kinds import PRESCRIPTIONS, REJECTED
+from quayside.prescriptions import kinds, tables
+from quayside.prescriptions.addresses import ADDRESS_KEY, listed_addresses, publish_months
+from quayside.prescriptions.kinds import FILE_KEY, PRESCRIPTIONS, REJECTED, MonthlyFile
+from quayside.prescriptions.rejects import store_rejects
 from quayside.prescriptions.substances import stored_substances, with_substance
+from quayside.sources.csv import IS_ROW
 from quayside.sources.warehouse import Warehouse
 
 # Why a row is not loaded, as far as the row itself shows.
@@ -54,66 +57,93 @@ def reconcile(screened: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def store_facts(
-    warehouse: Warehouse, screened: DataFrame, periods: Collection[int]
+    warehouse: Warehouse,
+    screened: DataFrame,
+    files: Sequence[MonthlyFile],
+    today: date | None = None,
+    at_the_time: bool = False,
 ) -> list[FileResult]:
-    """Keep the rejects of whole prescription files, and replace the months of those within budget.
+    """Keep the rejects of whole prescription files, and replace the facts of those within budget.
 
     Rows are linked to the stored dimensions, and both keys are checked before anything is replaced.
     The files are read twice: into their rejects and a count for each practice, and into facts.
+    Withdrawn addresses go once nothing refers to them. For `at_the_time`, see `match_substances`.
     """
-    rejects = tables.REJECTED_ROWS[PRESCRIPTIONS]
-    whole_row = f"struct({', '.join(name for name in screened.columns if name in rejects.columns)})"
-    reject = f"IF({REJECTED}, {whole_row}, NULL) AS reject"
+    periods = sorted({file.file_period for file in files})
+    kept = [n for n in screened.columns if n in tables.REJECTED_ROWS[PRESCRIPTIONS].columns]
+    reject = f"IF({REJECTED}, struct({', '.join(kept)}), NULL) AS reject"
     groups = exprs(f"{first_label(_LEFT_OUT)} AS why", reject)
-    with staged(screened.groupBy("file_period", "practice", *groups).count()) as counted:
-        addresses = warehouse.read(tables.ADDRESSES, periods)
+    with staged(screened.groupBy(*FILE_KEY, "practice", *groups).count()) as counted:
+        addresses = _located(listed_addresses(warehouse, periods))
         outcomes = (
-            counted.join(_located(addresses), ["file_period", "practice"], "left")
-            .groupBy("file_period", F.expr("coalesce(why, found, 'no_address')"))
-            .sum("count")
+            counted.select("*", "reject.reason")
+            .where(IS_ROW)
+            .join(addresses, ["file_period", "practice"], "left")
+            .groupBy(*FILE_KEY, F.expr("coalesce(why, found, 'no_address') AS outcome"))
+            .agg(F.sum("count").alias("count"))
         )
         rejected = counted.where("reject IS NOT NULL").selectExpr("reject.*", "count")
-        results, facts, _ = together(
+        withdrawn = warehouse.read(tables.ADDRESSES, periods).where("withdrawn")
+        results, facts, unsettled, _ = together(
             warehouse.spark,
-            lambda: file_results(outcomes, PRESCRIPTIONS.reject_budget, periods),
-            lambda: _linked(warehouse, loadable(screened), periods),
-            lambda: warehouse.replace_partitions(rejects, repeated(rejected, "count"), periods),
+            lambda: PRESCRIPTIONS.results(outcomes, files),
+            lambda: _linked(warehouse, loadable(screened), periods, at_the_time),
+            lambda: withdrawn.select("row_period").distinct().collect(),
+            lambda: store_rejects(warehouse, PRESCRIPTIONS, repeated(rejected, "count"), files),
         )
-    warehouse.replace_partitions(tables.FACTS, facts, passed(results))
+    dated = facts.withColumn("loaded_on", F.lit(today or date.today()))
+    warehouse.replace_partitions(tables.FACTS, dated, kinds.passed_parts(results))
+    if unsettled:
+        publish_months(warehouse, [row.row_period for row in unsettled])
     return results
 
 
 def relink_substances(warehouse: Warehouse) -> DataFrame:
-    """Link the stored facts to the substances as they are now. Months without a change stay put.
+    """Link the stored facts to the substances as they are now. Files without a change stay put.
 
     Returns the facts, items and cost of each month by `old_chem_sub` and `new_chem_sub`.
     """
     members = stored_substances(warehouse).select("chem_sub", "sk_chem_sub")
     products = materialize(
         warehouse.read(tables.FACTS)
-        .groupBy("row_period", "bnf_code", F.expr("sk_chem_sub AS old_key"))
+        .groupBy("row_period", "part_no", "bnf_code", F.expr("sk_chem_sub AS old_key"))
         .agg(*exprs("count(*) AS rows", "sum(item_count) AS items", "sum(act_cost) AS cost"))
     )
     old = lookup(products, members.toDF("old_chem_sub", "old_key"), ["old_key"])
-    moves = materialize(
-        with_substance(old, members)
-        .groupBy("row_period", "old_chem_sub", F.expr("chem_sub AS new_chem_sub"))
-        .agg(
-            *exprs(
-                "sum(rows) AS row_count",
-                "sum(items) AS item_total",
-                f"{money_sum('cost')} AS cost_total",
-            )
+    moves = materialize(with_substance(old, members).withColumnRenamed("chem_sub", "new_chem_sub"))
+    changed = moves.where("NOT old_chem_sub <=> new_chem_sub").select("row_period", "part_no")
+    if files := changed.distinct().collect():
+        facts = with_substance(warehouse.read(tables.FACTS, files).drop("sk_chem_sub"), members)
+        warehouse.replace_partitions(tables.FACTS, enforce_links(facts, ["sk_chem_sub"]), files)
+    return moves.groupBy("row_period", "old_chem_sub", "new_chem_sub").agg(
+        *exprs(
+            "sum(rows) AS row_count",
+            "sum(items) AS item_total",
+            f"{money_sum('cost')} AS cost_total",
         )
     )
-    changed = moves.where("NOT old_chem_sub <=> new_chem_sub").select("row_period").distinct()
-    if months := [row.row_period for row in changed.collect()]:
-        facts = with_substance(warehouse.read(tables.FACTS, months).drop("sk_chem_sub"), members)
-        warehouse.replace_partitions(tables.FACTS, enforce_links(facts, ["sk_chem_sub"]), months)
-    return moves
 
 
-def read_facts(warehouse: Warehouse) -> DataFrame:
+def check_links(warehouse: Warehouse, periods: Collection[int] | None = None) -> None:
+    """Raise an error unless every stored fact, or each of some months, has both its parents."""
+    parents = {
+        "sk_chem_sub": warehouse.read(tables.SUBSTANCES),
+        "sk_practice_address": warehouse.read(tables.ADDRESSES, periods),
+    }
+    keys = {key: table.select(key) for key, table in parents.items()}
+    orphans = missing_parents(warehouse.read(tables.FACTS, periods), keys)
+    require_none(orphans, "a foreign key of the prescriptions")
+
+
+def with_origin(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Add the `file_name` that each fact came from, and the `folder` of its delivery if any."""
+    files = warehouse.read(tables.MANIFEST).where(f"file_kind = '{PRESCRIPTIONS.name}'")
+    names = files.selectExpr("file_period AS row_period", "part_no", "file_name")
+    named = lookup(facts, names, ["row_period", "part_no"])
+    return lookup(named, warehouse.read(tables.DELIVERIES), ["file_name", "version_no"])
+
+
+def read_facts(warehouse: Warehouse, lineage: bool = False) -> DataFrame:
     """The stored facts, with their substance's code and name and their practice's whereabouts."""
     substances = warehouse.read(tables.SUBSTANCES).select(
         "sk_chem_sub", "chem_sub", "chemical_name"
@@ -121,7 +151,7 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     addresses = warehouse.read(tables.ADDRESSES).select(
         "sk_practice_address", "practice_name", "postcode"
     )
-    facts = warehouse.read(tables.FACTS)
+    facts = warehouse.read(tables.FACTS).drop(*(() if lineage else tables.LINEAGE))
     linked = lookup(lookup(facts, addresses, ["sk_practice_address"]), substances, ["sk_chem_sub"])
     own = [name for name in facts.columns if not name.startswith("sk_")]
     return linked.selectExpr(*own, *substances.columns, *addresses.columns)
@@ -131,16 +161,18 @@ def _located(addresses: DataFrame) -> DataFrame:
     return addresses.selectExpr("row_period AS file_period", "practice", "'loaded' AS found")
 
 
-def _linked(warehouse: Warehouse, rows: DataFrame, periods: Collection[int]) -> DataFrame:
-    substance_keys = stored_substances(warehouse).select("chem_sub", "sk_chem_sub")
-    facts = with_substance(_with_address(warehouse, rows, sorted(periods)), substance_keys)
+def _linked(
+    warehouse: Warehouse, rows: DataFrame, periods: list[int], at_the_time: bool
+) -> DataFrame:
+    members = stored_substances(warehouse).select("chem_sub", "sk_chem_sub", "first_period")
+    facts = with_substance(_with_address(warehouse, rows, periods), members, at_the_time)
     checked = enforce_links(facts, ["sk_chem_sub", "sk_practice_address"])
     return with_exprs(checked, period_start=period_start("row_period"))
 
 
 def _with_address(warehouse: Warehouse, rows: DataFrame, periods: list[int]) -> DataFrame:
     """Halve the months until their addresses can be broadcast, or only one month is left."""
-    keys = warehouse.read(tables.ADDRESSES, periods).select(*ADDRESS_KEY, "sk_practice_address")
+    keys = listed_addresses(warehouse, periods).select(*ADDRESS_KEY, "sk_practice_address")
     if len(periods) < 2 or fits_broadcast(keys):
         return lookup(rows.where(F.col("file_period").isin(periods)), keys, ADDRESS_KEY, "inner")
     earlier, later = periods[: len(periods) // 2], periods[len(periods) // 2 :]

@@ -1,20 +1,44 @@
 """The three kinds of monthly file, and the screening that their rows get on import."""
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import fields
-from quayside.functions.sql import first_label, with_exprs
+from quayside.functions.sql import first_label, one_of, with_exprs
 from quayside.functions.text import trimmed
 from quayside.plans import budget
-from quayside.sources.csv import CsvFormat, Layout
+from quayside.sources.csv import IS_ROW, CsvFormat, Layout
+from quayside.sources.lines import IN_PLACE, Version
 
 REJECTED = "reason IS NOT NULL"
 
+# The columns that say which version of which file of its kind a row comes from.
+FILE_KEY = {"file_period": "int", "part_no": "int", "version_no": "int"}
+
+
+class MonthlyFile(NamedTuple):
+    """A version of a file. The files of one kind and month are its parts, numbered from 1."""
+
+    file_kind: str
+    file_period: int
+    file_name: str
+    version_no: int = IN_PLACE
+    part_no: int = 1
+
+    @property
+    def version(self) -> Version:
+        return Version(self.file_name, self.version_no)
+
+    @property
+    def key(self) -> tuple[int, int, int]:
+        """The values of `FILE_KEY`."""
+        return self.file_period, self.part_no, self.version_no
+
 
 @dataclass(frozen=True, eq=False)
 class FileKind:
@@ -39,14 +63,23 @@ class FileKind:
         """SQL for the name of the file that a staged row came from."""
         return f"printf('T%06d{self.marker}.csv', file_period)"
 
+    def staged_file(self, period: int) -> MonthlyFile:
+        """The one file that a staged table has for a month."""
+        return MonthlyFile(self.name, period, f"T{period:06d}{self.marker}.csv")
+
     @cached_property
     def csv(self) -> CsvFormat:
         types = {**self.columns, **dict.fromkeys(self.lengths, fields.TEXT)}
         layout = Layout(list(types), allow_surplus=True)
-        return CsvFormat(types, [layout], header=self.header, trim=True)
+        return CsvFormat(types, [layout], header=self.header, trim=True, multiline=True)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """Trim all text, and give rows with over-long text a `reason` unless they have one."""
+        """Trim all text, and give rows with over-long text a `reason` unless they have one.
+
+        Rows that say no more of their file than its month are those of a `staged_file`.
+        """
+        if "part_no" not in rows.columns:
+            rows = with_exprs(rows, part_no="1", version_no=str(IN_PLACE))
         # Counting bytes is free and clears most values before their characters are counted.
         over_long = first_label(
             {
@@ -61,20 +94,30 @@ class FileKind:
         )
 
     def judge(
-        self, screened: DataFrame, periods: Collection[int] = (), left_out: str = "NULL"
+        self, screened: DataFrame, files: Sequence[MonthlyFile] = (), left_out: str = "NULL"
     ) -> list[budget.FileResult]:
-        """How each file of the screened rows, and each of `periods`, fares against the budget.
+        """How each file of the screened rows, and each of `files`, fares against the budget.
 
         `left_out` gives the reason, if any, why a row that is not rejected goes unused.
         """
         outcome = F.expr(f"IF({REJECTED}, 'rejected', coalesce({left_out}, 'loaded'))")
-        outcomes = screened.groupBy("file_period", outcome).count()
-        return budget.file_results(outcomes, self.reject_budget, periods)
+        counts = screened.where(IS_ROW).groupBy(*FILE_KEY, outcome.alias("outcome")).count()
+        return self.results(counts, files)
+
+    def results(self, counts: DataFrame, files: Sequence[MonthlyFile]) -> list[budget.FileResult]:
+        """The results in the order of `FILE_KEY`, from each file's `count` of each `outcome`."""
+        outcomes = counts.select(F.struct(*FILE_KEY), "outcome", "count")
+        return budget.file_results(outcomes, self.reject_budget, [file.key for file in files])
 
 
 def imported_rows(screened: DataFrame, results: list[budget.FileResult]) -> DataFrame:
     """The screened rows that are not rejected, of the files that passed."""
-    return screened.where(F.col("file_period").isin(budget.passed(results))).where("reason IS NULL")
+    return screened.where(one_of(list(FILE_KEY), budget.passed(results))).where("reason IS NULL")
+
+
+def passed_parts(results: list[budget.FileResult]) -> list[tuple[int, int]]:
+    """The month and part of each file that passed."""
+    return [(period, part) for period, part, _ in budget.passed(results)]
 
 
 SUBSTANCES = FileKind(
@@ -125,6 +168,14 @@ PRESCRIPTIONS = FileKind(
 
 KINDS = (SUBSTANCES, ADDRESSES, PRESCRIPTIONS)
 
+# The columns of all kinds together, for tables that hold rows of each.
+ANY_KIND = replace(
+    PRESCRIPTIONS,
+    name="any",
+    columns={**PRESCRIPTIONS.columns, **ADDRESSES.columns, **SUBSTANCES.columns},
+    header=False,
+)
+
 
 def import_status(screened: Mapping[FileKind, DataFrame]) -> DataFrame:
     """One row per file with its counts, its budget and whether it passes, warns or fails."""

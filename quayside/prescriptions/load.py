@@ -1,119 +1,126 @@
-"""The incremental load of monthly files: substances, then addresses, then prescriptions."""
+"""The incremental load of monthly files: substances and addresses, then prescriptions.
 
-from itertools import batched
+Files may land late, come again corrected, or share a month with others. Each replaces only its own
+rows, and a month's prescription files load again whenever one of its address files does.
+"""
 
-from pyspark.sql import functions as F
+from collections import Counter
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
-from quayside.plans.budget import FileResult, OnFiles, passed
-from quayside.plans.manifest import STATUS, Manifest
+from quayside.plans.budget import FileResult, OnFiles
+from quayside.plans.deliveries import csv_files, record_deliveries, still_there
+from quayside.plans.parallel import together
+from quayside.plans.queue import Dependency, FileQueue
 from quayside.plans.runlog import RunLog
-from quayside.prescriptions import kinds, sources, tables
+from quayside.plans.scratch import scratch_scope
+from quayside.prescriptions import tables
 from quayside.prescriptions.addresses import store_addresses
-from quayside.prescriptions.facts import store_facts
-from quayside.prescriptions.sources import MonthlyFile, MonthlyFiles
+from quayside.prescriptions.facts import check_links, store_facts
+from quayside.prescriptions.kinds import ADDRESSES, PRESCRIPTIONS, SUBSTANCES, FileKind, MonthlyFile
+from quayside.prescriptions.sources import MonthlyCsvFiles, MonthlyFiles
 from quayside.prescriptions.substances import store_substances
-from quayside.sources.lines import LandingFolder
-from quayside.sources.tables import literal_frame
+from quayside.sources.lines import LandingFolder, ScatteredFiles, Version
 from quayside.sources.warehouse import Warehouse
 
 # Files are stamped in groups of this size, so a stopped run has to repeat only its last group.
 FILES_PER_COMMIT = 24
 
-# In load order: the facts need both dimensions.
-STORE = {
-    kinds.SUBSTANCES: store_substances,
-    kinds.ADDRESSES: store_addresses,
-    kinds.PRESCRIPTIONS: store_facts,
-}
+STORE = {SUBSTANCES: store_substances, ADDRESSES: store_addresses, PRESCRIPTIONS: store_facts}
 
 
-def load_landing_folder(warehouse: Warehouse, landing: str) -> dict[str, FileResult]:
-    """Bring the warehouse up to date with a folder of monthly CSV files."""
+def load_landing_folder(
+    warehouse: Warehouse, landing: str, today: date | None = None
+) -> dict[str, FileResult]:
+    """Bring the warehouse up to date with a folder of monthly CSV files, and check all its links.
+
+    A subfolder is a delivery, and later ones have names that sort later. A file in one is a new
+    version of the file of that name. A file in the folder itself is read again only if requeued.
+    """
+    spark = warehouse.spark
     warehouse.create(*tables.ALL)
-    folder = LandingFolder(warehouse.spark, landing)
-    return load_pending(warehouse, sources.MonthlyCsvFiles(warehouse.spark, folder))
+    in_place, delivered = csv_files(spark, landing)
+    folders = still_there(spark, record_deliveries(warehouse, tables.DELIVERIES, delivered))
+    folders |= {Version(name): folder for name, folder in in_place}
+    source = MonthlyCsvFiles(spark, ScatteredFiles(folders, partial(LandingFolder, spark)))
+    return load_pending(warehouse, source, today=today, check_all=True)
 
 
 def load_pending(
     warehouse: Warehouse,
     source: MonthlyFiles,
     *,
+    today: date | None = None,
     files_per_commit: int = FILES_PER_COMMIT,
-    wait_for_addresses: bool = False,
+    wait_for_addresses: bool = True,
+    check_all: bool = False,
+    log_idle: bool = True,
     before_stamp: OnFiles | None = None,
     after_stamp: OnFiles | None = None,
 ) -> dict[str, FileResult]:
-    """Load the landed files without a stamp as one logged run, and tell how each fared.
+    """Load the files that are due as one logged run, and tell how the newest try of each fared.
 
-    A file over its budget stays pending. So does a second file for a kind and month, which would
-    replace the first one's rows. With `wait_for_addresses`, a prescription file is not even tried
-    until its month's addresses are loaded.
+    A version over its budget leaves its file pending, and the one before it in force. Unless told
+    not to `wait_for_addresses`, a prescription file is not tried until its month has some. The run
+    ends by checking the links of the months that it touched, or with `check_all` of all facts.
 
     The small dimension files are loaded all at once, and prescription files in groups.
     `before_stamp` is called with each stored group of those, and may raise an error to leave it
     pending. `after_stamp` is called with every group once it is stamped.
     """
-    manifest = Manifest(warehouse, tables.MANIFEST)
-    outcome: dict[str, FileResult] = {}
+    queue, files = register_files(warehouse, source, wait_for_addresses)
+    if not (log_idle or queue.due()):
+        return {}
+    stores = {**STORE, PRESCRIPTIONS: partial(store_facts, today=today)}
+
+    def due(kind: FileKind) -> list[MonthlyFile]:
+        own = (files[version] for version in queue.due() if files[version].file_kind == kind.name)
+        return sorted(own, key=lambda file: file.key)
+
+    def store(kind: FileKind, group: Sequence[MonthlyFile]) -> dict[Version, FileResult]:
+        if not group:
+            return {}
+        with scratch_scope(), source.screened(kind, group) as rows:
+            results = stores[kind](warehouse, rows, group)
+        return {file.version: result for file, result in zip(group, results, strict=True)}
+
+    outcome: dict[Version, FileResult] = {}
     with RunLog(warehouse, tables.LOG).run("load_prescriptions") as run:
-        pending, loaded = register_files(warehouse, source)
-        for kind, store in STORE.items():
-            names, refused = _one_per_month(kind, pending, loaded)
-            if refused:
-                run.log_files(refused)
-                outcome |= refused
-            is_facts = kind is kinds.PRESCRIPTIONS
-            if is_facts and wait_for_addresses:
-                ready = {f.file_period for f in loaded if f.file_kind == kinds.ADDRESSES.name}
-                names = {period: name for period, name in names.items() if period in ready}
-
-            for periods in batched(names, files_per_commit if is_facts else len(names) or 1):
-                with source.screened(kind, {period: names[period] for period in periods}) as rows:
-                    results = store(warehouse, rows, periods)
-                if is_facts and before_stamp:
-                    before_stamp(results)
-                by_name = {names[result.file]: result for result in results}
-                stored = [MonthlyFile(kind.name, month, names[month]) for month in passed(results)]
-                run.log_files(by_name)
-                manifest.mark_loaded(F.col("file_name").isin([file.file_name for file in stored]))
-                if after_stamp:
-                    after_stamp(results)
-                outcome |= by_name
-                loaded += stored
-    return outcome
+        while due(SUBSTANCES) or due(ADDRESSES):
+            steps = (partial(store, kind, due(kind)) for kind in (SUBSTANCES, ADDRESSES))
+            substances, addresses = together(warehouse.spark, *steps)
+            queue.commit(run, substances | addresses, after_stamp=after_stamp)
+            outcome |= substances | addresses
+        while results := store(PRESCRIPTIONS, due(PRESCRIPTIONS)[:files_per_commit]):
+            queue.commit(run, results, before_stamp, after_stamp)
+            outcome |= results
+        check_links(warehouse, None if check_all else {files[v].file_period for v in outcome})
+    return {version.file_name: outcome[version] for version in sorted(outcome)}
 
 
 def register_files(
-    warehouse: Warehouse, source: MonthlyFiles
-) -> tuple[list[MonthlyFile], list[MonthlyFile]]:
-    """Add the landed files that the manifest lacks. Returns those pending, and all loaded ones."""
-    names = [file.file_name for file in source.landed]
-    listed = warehouse.read(tables.MANIFEST).selectExpr(*MonthlyFile._fields, f"{STATUS} AS status")
-    listed = listed.where(F.col("file_name").isin(names) | (F.col("status") == "loaded")).collect()
-    status = {row.file_name: row.status for row in listed}
-    unlisted = [file for file in source.landed if file.file_name not in status]
-    if unlisted:
-        columns = {name: tables.MANIFEST.columns[name] for name in MonthlyFile._fields}
-        files = literal_frame(warehouse.spark, columns, unlisted).coalesce(1)
-        warehouse.append(tables.MANIFEST, files)
-    pending = [file for file in source.landed if status.get(file.file_name, "pending") == "pending"]
-    return pending, [MonthlyFile(*row[:-1]) for row in listed if row.status == "loaded"]
-
-
-def _one_per_month(
-    kind: kinds.FileKind, pending: list[MonthlyFile], loaded: list[MonthlyFile]
-) -> tuple[dict[int, str], dict[str, FileResult]]:
-    """The name to load for each period, in order, and the refusals of that kind's other files.
-
-    A month belongs to the file that is loaded already, else to the one with the shortest name.
+    warehouse: Warehouse, source: MonthlyFiles, wait_for_addresses: bool = True
+) -> tuple[FileQueue, dict[Version, MonthlyFile]]:
+    """Enter the landed files in the manifest, each for good as the next part of its kind and month.
+
+    Returns the queue, and those files with their part numbers.
     """
-    holders = {file.file_period: file.file_name for file in loaded if file.file_kind == kind.name}
-    own = [file for file in pending if file.file_kind == kind.name]
-    names, refused = {}, {}
-    for _, period, name in sorted(own, key=lambda f: (f.file_period, len(f.file_name), f)):
-        if holders.setdefault(period, name) == name:
-            names[period] = name
-        else:
-            refusal = f"its month belongs to {holders[period]}"
-            refused[name] = FileResult(period, kind.reject_budget, refusal=refusal)
-    return names, refused
+    by_month = Dependency(PRESCRIPTIONS.name, ADDRESSES.name, "file_period", wait_for_addresses)
+    queue = FileQueue(warehouse, tables.MANIFEST, [by_month])
+    parts, last = {}, Counter()
+    for name, entry in queue.entries.items():
+        if entry["part_no"]:
+            month = entry["file_kind"], entry["file_period"]
+            parts[name], last[month] = entry["part_no"], max(last[month], entry["part_no"])
+
+    files = {}
+    for file in sorted(source.landed, key=lambda file: (len(file.file_name), file)):
+        if file.file_name not in parts:
+            last[file.file_kind, file.file_period] += 1
+            parts[file.file_name] = last[file.file_kind, file.file_period]
+        files[file.version] = file._replace(part_no=parts[file.file_name])
+
+    described = tables.MANIFEST.columns.keys() & MonthlyFile._fields
+    queue.register(files, ({name: getattr(f, name) for name in described} for f in files.values()))
+    return queue, files

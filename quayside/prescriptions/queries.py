@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs, money_sum
+from quayside.plans.deliveries import record_deliveries
 from quayside.plans.drill import run_until_stored
 from quayside.plans.manifest import STATUS, Manifest
 from quayside.plans.parallel import together
@@ -20,16 +21,22 @@ from quayside.prescriptions import (
     profile,
     raw,
     reports,
+    staging,
     substances,
     tables,
 )
 from quayside.prescriptions.kinds import ADDRESSES, PRESCRIPTIONS, SUBSTANCES
+from quayside.prescriptions.sources import MonthlyCsvFiles
+from quayside.sources.lines import LineTable, ScatteredFiles
 from quayside.sources.raw import read_raw
 from quayside.sources.warehouse import Warehouse
 
 # The backfill jobs treat the months before this one as history.
 _FIRST_RECENT_PERIOD = 201810
 
+# The staged tables hold all the files that there are, so no addresses are worth waiting for.
+_load_staged = partial(load.load_pending, wait_for_addresses=False)
+
 
 def download_links_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the CSV download links from every fetched catalogue page."""
@@ -58,31 +65,68 @@ def rx_import_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds.import_status(screened)
 
 
+def rx_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import raw files whose quoted fields may span lines, typing each row or saying why not."""
+    warehouse = Warehouse.temporary(spark)
+    lines = read_raw(spark, data_dir, "rx_file_lines").withColumnRenamed("landed_on", "delivery")
+    staging.import_lines(warehouse, lines, discovery.PUBLISHED_KIND)
+    rows = staging.read_rows(warehouse).drop("line_no").withColumnRenamed("delivery", "landed_on")
+    return rows.withColumn("landed_on", F.col("landed_on").cast("date"))
+
+
 def substance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the monthly substance lists into one dimension in which the latest name wins."""
     warehouse = Warehouse.temporary(spark)
     raw.store_all_files(warehouse, data_dir, SUBSTANCES)
-    return warehouse.read(tables.SUBSTANCES)
+    return warehouse.read(tables.SUBSTANCES).drop("first_period")
 
 
 def practice_address_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly practice address dimension."""
     warehouse = Warehouse.temporary(spark)
     raw.store_all_files(warehouse, data_dir, ADDRESSES)
-    return warehouse.read(tables.ADDRESSES)
+    return addresses.listed_addresses(warehouse)
 
 
 def prescriptions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all monthly files into two dimensions and a fact table linked to both."""
     warehouse = Warehouse.temporary(spark)
-    load.load_pending(warehouse, raw.monthly_files(spark, data_dir))
+    _load_staged(warehouse, raw.monthly_files(spark, data_dir))
     return facts.read_facts(warehouse)
 
 
+def rx_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each day's late, corrected and split files, keeping facts and addresses in step."""
+    warehouse = Warehouse.temporary(spark)
+    lines = read_raw(spark, data_dir, "rx_file_lines")
+
+    def opened(day: str) -> LineTable:
+        return LineTable(lines.where(f"landed_on = DATE '{day}'").drop("landed_on"))
+
+    landed = lines.select("file_name", "landed_on").distinct().collect()
+    for today in sorted({day for _, day in landed}):
+        new = [(name, str(day)) for name, day in landed if day == today]
+        files = ScatteredFiles(record_deliveries(warehouse, tables.DELIVERIES, new), opened)
+        source = MonthlyCsvFiles(spark, files, discovery.PUBLISHED_KIND)
+        load.load_pending(warehouse, source, today=today, check_all=True)
+
+    return facts.with_origin(warehouse, facts.read_facts(warehouse, lineage=True)).selectExpr(
+        "row_id AS line_id",
+        "file_name",
+        "date(folder) AS landed_on",
+        "loaded_on",
+        "row_period",
+        *(name for name in PRESCRIPTIONS.columns if name != "row_period"),
+        "chem_sub",
+        "practice_name",
+        "postcode",
+    )
+
+
 def rx_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all monthly files, and list what the run log says about each, newest entry first."""
     warehouse = Warehouse.temporary(spark)
-    load.load_pending(warehouse, raw.monthly_files(spark, data_dir))
+    _load_staged(warehouse, raw.monthly_files(spark, data_dir))
     columns = ["entry_no", "run_status", "log_level", "file_name", "log_message", "row_count"]
     return RunLog(warehouse, tables.LOG).entries().select(*columns)
 
@@ -92,7 +136,7 @@ def prescriptions_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     manifest = Manifest(warehouse, tables.MANIFEST)
     source = raw.monthly_files(spark, data_dir)
-    run = partial(load.load_pending, warehouse, source)
+    run = partial(_load_staged, warehouse, source)
 
     def by_month(*measures: str) -> DataFrame:
         month = F.expr("row_period AS file_period")
@@ -143,10 +187,11 @@ def rx_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rx_substance_relink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load month by month, then relink the facts to the substances that were listed only later."""
+    """Link facts to the substances known in their month, then to those that were listed later."""
     warehouse = Warehouse.temporary(spark)
-    raw.store_all_files(warehouse, data_dir, ADDRESSES)
-    raw.store_month_by_month(warehouse, data_dir)
+    store = partial(raw.store_all_files, warehouse, data_dir)
+    together(spark, partial(store, SUBSTANCES), partial(store, ADDRESSES))
+    store(PRESCRIPTIONS, at_the_time=True)
     return facts.relink_substances(warehouse)
 
 

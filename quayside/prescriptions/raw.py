@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.prescriptions.addresses import snapshot
-from quayside.prescriptions.kinds import (
-    ADDRESSES,
-    KINDS,
-    PRESCRIPTIONS,
-    SUBSTANCES,
-    FileKind,
-    imported_rows,
-)
+from quayside.prescriptions.kinds import ADDRESSES, KINDS, PRESCRIPTIONS, FileKind, imported_rows
 from quayside.prescriptions.load import STORE
 from quayside.prescriptions.sources import MonthlyTables
 from quayside.sources.raw import read_raw
@@ -38,18 +31,8 @@ def address_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(importable(spark, data_dir, ADDRESSES))
 
 
-def store_all_files(warehouse: Warehouse, data_dir: str, kind: FileKind) -> None:
-    """Store every file of one kind, without a manifest or a log."""
+def store_all_files(warehouse: Warehouse, data_dir: str, kind: FileKind, **options) -> None:
+    """Store every file of one kind, without a manifest or a log. `options` go to its `STORE`."""
     rows = screened(warehouse.spark, data_dir, kind)
-    periods = [row.file_period for row in rows.select("file_period").distinct().collect()]
-    STORE[kind](warehouse, rows, periods)
-
-
-def store_month_by_month(warehouse: Warehouse, data_dir: str) -> None:
-    """Store substances and prescriptions in turn, so that no month sees a later substance list."""
-    landed = {file[:2] for file in monthly_files(warehouse.spark, data_dir).landed}
-    for period in sorted({period for _, period in landed}):
-        for kind in (SUBSTANCES, PRESCRIPTIONS):
-            if (kind.name, period) in landed:
-                rows = screened(warehouse.spark, data_dir, kind).where(f"file_period = {period}")
-                STORE[kind](warehouse, rows, [period])
+    periods = rows.select("file_period").distinct().collect()
+    STORE[kind](warehouse, rows, [kind.staged_file(period) for (period,) in periods], **options)

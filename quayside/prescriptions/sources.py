@@ -1,38 +1,34 @@
 """Where a load gets its monthly files from: CSV files, or tables into which they were staged."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property, reduce
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.sql import literal, with_exprs
 from quayside.plans.scratch import staged
-from quayside.prescriptions.discovery import IS_MONTHLY_FILE, describe_files
-from quayside.prescriptions.kinds import FileKind
+from quayside.prescriptions.discovery import PERIOD_IN_NAME, SAVED_KIND
+from quayside.prescriptions.kinds import FILE_KEY, KINDS, FileKind, MonthlyFile
 from quayside.sources.csv import parse_lines
-from quayside.sources.lines import LineSource
+from quayside.sources.lines import LineSource, Version
 from quayside.sources.tables import literal_frame
 
 Rows = AbstractContextManager[DataFrame]
 
 
-class MonthlyFile(NamedTuple):
-    file_kind: str
-    file_period: int
-    file_name: str
-
-
 class MonthlyFiles(Protocol):
     """Files of all three kinds."""
 
     @property
     def landed(self) -> list[MonthlyFile]:
-        """The files that are there."""
+        """Every version of a file that is there."""
 
-    def screened(self, kind: FileKind, names: Mapping[int, str]) -> Rows:
-        """The screened rows of the files with these `names` by period, cheap to read twice."""
+    def screened(self, kind: FileKind, files: Sequence[MonthlyFile]) -> Rows:
+        """The screened rows of these files, which have different names, cheap to read twice."""
 
 
 class MonthlyTables:
@@ -44,41 +40,86 @@ class MonthlyTables:
     @cached_property
     def landed(self) -> list[MonthlyFile]:
         listings = [
-            rows.select("file_period")
-            .distinct()
-            .selectExpr(f"'{kind.name}'", "file_period", kind.staged_name)
+            rows.select("file_period").distinct().selectExpr(f"{KINDS.index(kind)}", "file_period")
             for kind, rows in self._tables.items()
         ]
-        return [MonthlyFile(*row) for row in reduce(DataFrame.union, listings).collect()]
+        files = reduce(DataFrame.union, listings).collect()
+        return [KINDS[kind].staged_file(period) for kind, period in files]
+
+    def screened(self, kind: FileKind, files: Sequence[MonthlyFile]) -> Rows:
+        return nullcontext(kind.screen(_staged_rows(self._tables[kind], files)))
 
-    def screened(self, kind: FileKind, names: Mapping[int, str]) -> Rows:
-        rows = self._tables[kind].where(F.col("file_period").isin(list(names)))
-        return nullcontext(kind.screen(rows))
+
+class DeliveredTables:
+    """Versions of staged files in different `folders`. `opened` gives a folder's rows of a kind."""
+
+    def __init__(
+        self, folders: Mapping[Version, str], opened: Callable[[str, FileKind], DataFrame]
+    ) -> None:
+        self._folders = folders
+        self._opened = opened
+
+    @cached_property
+    def landed(self) -> list[MonthlyFile]:
+        return [
+            MonthlyFile(kind.name, int(period[1]), *version)
+            for version in self._folders
+            for kind in KINDS
+            if (period := re.fullmatch(rf"T(-?[0-9]+){kind.marker}\.csv", version.file_name))
+        ]
+
+    def screened(self, kind: FileKind, files: Sequence[MonthlyFile]) -> Rows:
+        folder_of = {file: self._folders[file.version] for file in files}
+        parts = (
+            _staged_rows(self._opened(folder, kind), [f for f in files if folder_of[f] == folder])
+            for folder in sorted(set(folder_of.values()))
+        )
+        return nullcontext(kind.screen(reduce(DataFrame.union, parts)))
 
 
 class MonthlyCsvFiles:
-    """CSV files under their published names, such as `T201810PDPI BNFT.csv`."""
+    """CSV files under names such as `T201810PDPI BNFT.csv`. `naming` is SQL for a name's kind."""
 
-    def __init__(self, spark: SparkSession, source: LineSource) -> None:
+    def __init__(self, spark: SparkSession, source: LineSource, naming: str = SAVED_KIND) -> None:
         self._spark = spark
         self._source = source
+        self._naming = naming
 
     @cached_property
     def landed(self) -> list[MonthlyFile]:
-        names = zip(self._source.landed())
-        files = literal_frame(self._spark, {"file_name": "string"}, names).where(IS_MONTHLY_FILE)
-        known = describe_files(files).where("file_kind IS NOT NULL")
-        return [MonthlyFile(*row) for row in known.select(*MonthlyFile._fields).collect()]
-
-    def screened(self, kind: FileKind, names: Mapping[int, str]) -> Rows:
-        lines = self._source.read({name: period for period, name in names.items()})
-        rows = kind.screen(describe_files(parse_lines(lines, kind.csv)))
+        columns = {"file_name": "string", "version_no": "int"}
+        versions = literal_frame(self._spark, columns, self._source.versions())
+        files = versions.selectExpr(f"{self._naming} AS file_kind", PERIOD_IN_NAME, *columns)
+        return [MonthlyFile(*row) for row in files.where("file_kind IS NOT NULL").collect()]
+
+    def screened(self, kind: FileKind, files: Sequence[MonthlyFile]) -> Rows:
+        source = self._source.at([file.version for file in files])
+        lines = source.read({file.file_name: file.part_no for file in files})
+        keys = {literal(file.file_name): file for file in files}
+        rows = kind.screen(_with_file_key(parse_lines(lines, kind.csv), "file_name", keys))
         return staged(
             rows.selectExpr(
-                "file_period",
+                *FILE_KEY,
                 "line_id AS row_id",
                 *kind.columns,
                 "reason",
                 "IF(reason IS NULL, NULL, line_text) AS line_text",
             )
         )
+
+
+def _staged_rows(table: DataFrame, files: Sequence[MonthlyFile]) -> DataFrame:
+    keys = {file.file_period: file for file in files}
+    return _with_file_key(table.where(F.col("file_period").isin(list(keys))), "file_period", keys)
+
+
+def _with_file_key(rows: DataFrame, known: str, files: Mapping[object, MonthlyFile]) -> DataFrame:
+    """Add the `FILE_KEY` of each row's file, given the files by SQL for a value of `known`."""
+
+    def value(name: str) -> str:
+        values = {key: getattr(file, name) for key, file in files.items()}
+        if len(distinct := set(values.values())) == 1:
+            return str(*distinct)
+        return f"CASE {known} {' '.join(f'WHEN {k} THEN {v}' for k, v in values.items())} END"
+
+    return with_exprs(rows, **{name: value(name) for name in FILE_KEY if name != known})

@@ -1,18 +1,19 @@
 """The substance dimension, in which a code keeps its key and takes its latest name."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import first_label
+from quayside.functions.sql import exprs, first_label
 from quayside.operators.dimensions import with_new_keys
 from quayside.operators.joins import prefix_lookup
-from quayside.operators.merge import last_per_key, unseen, update_matched
+from quayside.operators.merge import unseen, update_matched
 from quayside.plans.budget import FileResult
 from quayside.plans.parallel import together
 from quayside.prescriptions import tables
-from quayside.prescriptions.kinds import REJECTED, SUBSTANCES, imported_rows
+from quayside.prescriptions.kinds import REJECTED, SUBSTANCES, MonthlyFile, imported_rows
+from quayside.prescriptions.rejects import store_rejects
 from quayside.sources.tables import literal_frame
 from quayside.sources.warehouse import Warehouse
 
@@ -30,39 +31,44 @@ _LEFT_OUT = first_label(
 
 
 def latest_names(rows: DataFrame) -> DataFrame:
-    """Each code of the imported rows, and `NO_DATA`, with its newest name and `last_period`."""
-    named = rows.dropna(subset=["chem_sub", "chemical_name"]).selectExpr(
-        "chem_sub", "chemical_name", "file_period AS last_period", "row_id"
+    """Each imported code, and `NO_DATA`, with its newest name and its last and first period."""
+    named = rows.dropna(subset=["chem_sub", "chemical_name"]).select(
+        "chem_sub", "chemical_name", "file_period", "row_id"
     )
     no_data = rows.sparkSession.sql(f"SELECT '{NO_DATA}', '{NO_DATA_NAME}', NULL, NULL")
-    latest = last_per_key(named.union(no_data), ["chem_sub"], ["last_period", "row_id"])
-    return latest.drop("row_id")
+    summary = exprs(
+        "max_by(chemical_name, struct(file_period, row_id)) AS chemical_name",
+        "max(file_period) AS last_period",
+        "min(file_period) AS first_period",
+    )
+    return named.union(no_data).groupBy("chem_sub").agg(*summary)
 
 
 def upsert(warehouse: Warehouse, members: DataFrame) -> None:
     """Merge `latest_names` into the dimension. An older file never overwrites a newer name."""
     stored = warehouse.read(tables.SUBSTANCES)
     is_newer = "last_period IS NULL OR source.last_period >= last_period"
-    known = update_matched(stored, members, ["chem_sub"], only_if=is_newer)
+    is_older = "first_period IS NULL OR source.first_period < first_period"
+    renamed = update_matched(stored, members.drop("first_period"), ["chem_sub"], is_newer)
+    known = update_matched(renamed, members["chem_sub", "first_period"], ["chem_sub"], is_older)
     new = with_new_keys(unseen(members, stored, ["chem_sub"]), stored, "sk_chem_sub", ["chem_sub"])
     warehouse.replace(tables.SUBSTANCES, known.unionByName(new.rows).hint("rebalance"))
 
 
 def store_substances(
-    warehouse: Warehouse, screened: DataFrame, periods: Collection[int]
+    warehouse: Warehouse, screened: DataFrame, files: Sequence[MonthlyFile]
 ) -> list[FileResult]:
     """Keep the rejects of whole substance files, and upsert the files that are within budget."""
 
     def merge() -> list[FileResult]:
-        results = SUBSTANCES.judge(screened, periods, _LEFT_OUT)
+        results = SUBSTANCES.judge(screened, files, _LEFT_OUT)
         upsert(warehouse, latest_names(imported_rows(screened, results)))
         return results
 
-    rejects = tables.REJECTED_ROWS[SUBSTANCES]
     results, _ = together(
         warehouse.spark,
         merge,
-        lambda: warehouse.replace_partitions(rejects, screened.where(REJECTED), periods),
+        lambda: store_rejects(warehouse, SUBSTANCES, screened.where(REJECTED), files),
     )
     return results
 
@@ -70,20 +76,30 @@ def store_substances(
 def stored_substances(warehouse: Warehouse) -> DataFrame:
     """The dimension, which is given its `NO_DATA` member if no substance file has come yet."""
     if warehouse.read(tables.SUBSTANCES).isEmpty():
-        no_data = [(NO_DATA, 1, NO_DATA_NAME, None)]
+        no_data = [(NO_DATA, 1, NO_DATA_NAME, None, None)]
         rows = literal_frame(warehouse.spark, tables.SUBSTANCES.columns, no_data)
         warehouse.replace(tables.SUBSTANCES, rows)
     return warehouse.read(tables.SUBSTANCES)
 
 
-def match_substances(products: DataFrame, members: DataFrame) -> DataFrame:
-    """`prefix_lookup` of each `bnf_code`: its substance's code, else its section's."""
-    return prefix_lookup(products, "bnf_code", members, "chem_sub", [CODE_LENGTH, SECTION_LENGTH])
+def match_substances(
+    products: DataFrame, members: DataFrame, at_the_time: bool = False
+) -> DataFrame:
+    """`prefix_lookup` of each `bnf_code`: its substance's code, else its section's.
+
+    Matched `at_the_time`, a product sees only the codes that were listed by its `row_period`.
+    """
+
+    def applies(member: str) -> str:
+        return f"{member}.first_period <= row_period" if at_the_time else "true"
+
+    lengths = [CODE_LENGTH, SECTION_LENGTH]
+    return prefix_lookup(products, "bnf_code", members, "chem_sub", lengths, applies)
 
 
-def with_substance(products: DataFrame, members: DataFrame) -> DataFrame:
+def with_substance(products: DataFrame, members: DataFrame, at_the_time: bool = False) -> DataFrame:
     """Add the columns of each product's member, which is `NO_DATA` where none matches."""
     no_data = members.where(f"chem_sub = '{NO_DATA}'").selectExpr("struct(*)").scalar()
-    matched = match_substances(products, members)
+    matched = match_substances(products, members, at_the_time)
     complete = matched.withColumn("member", F.coalesce("member", no_data))
     return complete.selectExpr(*products.columns, "member.*")

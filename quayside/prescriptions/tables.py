@@ -1,6 +1,7 @@
 """The tables of the prescription warehouse."""
 
 from quayside.plans.deliveries import delivery_table
+from quayside.plans.manifest import manifest_table
 from quayside.plans.runlog import log_tables
 from quayside.prescriptions import kinds
 from quayside.sources.tables import Table
@@ -16,9 +17,11 @@ SUBSTANCES = Table(
         "sk_chem_sub": "bigint",
         "chemical_name": "string",
         "last_period": "int",
+        "first_period": "int",
     },
 )
 
+# An address is `withdrawn` if no file lists it any more but stored facts still refer to it.
 ADDRESSES = Table(
     PRODUCTION,
     "practice_addresses",
@@ -27,10 +30,19 @@ ADDRESSES = Table(
         "practice": "string",
         "sk_practice_address": "bigint",
         **dict.fromkeys([*kinds.ADDRESS_TEXTS, "postcode"], "string"),
+        "withdrawn": "boolean",
     },
     partition_by="row_period",
 )
 
+# The usable rows of each address file's current version, from which a month's addresses are made.
+ADDRESS_ROWS = Table(
+    STAGING,
+    "address_rows",
+    {**kinds.FILE_KEY, "row_id": "bigint", **kinds.ADDRESSES.csv.columns},
+    partition_by=("file_period", "part_no"),
+)
+
 # Every key ever given to a practice and month, so that a reload can never give one to another.
 ADDRESS_KEYS = Table(
     STAGING,
@@ -38,6 +50,9 @@ ADDRESS_KEYS = Table(
     {"row_period": "int", "practice": "string", "sk_practice_address": "bigint"},
 )
 
+# Which row of which version of a month's files a fact is, and when it was last loaded.
+LINEAGE = {"part_no": "int", "version_no": "int", "row_id": "bigint", "loaded_on": "date"}
+
 FACTS = Table(
     PRODUCTION,
     "prescriptions",
@@ -47,8 +62,9 @@ FACTS = Table(
         **kinds.PRESCRIPTIONS.csv.columns,
         "sk_chem_sub": "bigint",
         "sk_practice_address": "bigint",
+        **LINEAGE,
     },
-    partition_by="row_period",
+    partition_by=("row_period", "part_no"),
 )
 
 # Prescription rows as they came, under the month that they state.
@@ -59,7 +75,26 @@ STAGED_ROWS = Table(
     partition_by="row_period",
 )
 
-MANIFEST = Table(
+# What an import without a budget made of every delivery: typed rows, and the text of all others.
+_CSV_ROW = {
+    "line_id": "bigint",
+    "file_name": "string",
+    "delivery": "string",
+    "file_kind": "string",
+    "line_no": "bigint",
+    "line_count": "bigint",
+}
+IMPORTED_ROWS = Table(
+    STAGING,
+    "imported_rows",
+    {**_CSV_ROW, "row_period": "int", **kinds.ANY_KIND.csv.columns},
+    partition_by="file_kind",
+)
+UNREADABLE_ROWS = Table(
+    STAGING, "unreadable_rows", {**_CSV_ROW, "reason": "string", "line_text": "string"}
+)
+
+MANIFEST = manifest_table(
     STAGING,
     "monthly_files",
     {
@@ -68,7 +103,7 @@ MANIFEST = Table(
         "file_period": "int",
         "description": "string",
         "file_kind": "string",
-        "loaded_timestamp": "timestamp_ntz",
+        "part_no": "int",
     },
 )
 
@@ -91,8 +126,15 @@ REJECTED_ROWS = {
     kind: Table(
         STAGING,
         f"rejected_{kind.name}",
-        {"file_period": "int", "reason": "string", **kind.csv.columns, "line_text": "string"},
-        partition_by="file_period",
+        {
+            **kinds.FILE_KEY,
+            "file_name": "string",
+            "row_id": "bigint",
+            "reason": "string",
+            **kind.csv.columns,
+            "line_text": "string",
+        },
+        partition_by=tuple(kinds.FILE_KEY),
     )
     for kind in kinds.KINDS
 }
@@ -104,9 +146,12 @@ LOG = log_tables(STAGING)
 ALL = (
     SUBSTANCES,
     ADDRESSES,
+    ADDRESS_ROWS,
     ADDRESS_KEYS,
     FACTS,
     STAGED_ROWS,
+    IMPORTED_ROWS,
+    UNREADABLE_ROWS,
     MANIFEST,
     DISCOVERED_FILES,
     *REJECTED_ROWS.values(),

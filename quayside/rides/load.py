@@ -17,8 +17,9 @@ from quayside.functions.sql import exprs, first_label, money_sum, with_exprs
 from quayside.functions.text import matches
 from quayside.operators import constraints
 from quayside.operators.dimensions import insert_missing
+from quayside.operators.increments import not_stored
 from quayside.operators.joins import lookup
-from quayside.operators.merge import first_per_key, may_match, unseen
+from quayside.operators.merge import first_per_key
 from quayside.plans.budget import count_rejects
 from quayside.plans.manifest import Manifest
 from quayside.plans.parallel import together
@@ -170,7 +171,7 @@ def _merge(warehouse: Warehouse, rows: DataFrame, exports: Sequence[Row]) -> Mer
         warehouse.read(tables.TRIPS).count,
         *(partial(dimension.grow, warehouse, accepted) for dimension in KEYED_DIMENSIONS),
     )
-    inserted = _insert_facts(warehouse, accepted, is_first=not facts_before)
+    inserted = _insert_facts(warehouse, accepted)
 
     facts = facts_before + inserted
     read = sum(export.rows_read for export in exports)
@@ -178,16 +179,14 @@ def _merge(warehouse: Warehouse, rows: DataFrame, exports: Sequence[Row]) -> Mer
     return MergeReport(read, rejected, inserted, read - rejected - inserted, *new_members, facts)
 
 
-def _insert_facts(warehouse: Warehouse, accepted: DataFrame, is_first: bool) -> int:
-    # Keys replace the long taxi ids and names before the one shuffle, which is by trip id.
+def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> int:
+    # Keys replace the long taxi ids and names before the batch is shuffled by trip id.
     keyed = accepted
     for dimension in KEYED_DIMENSIONS:
         keyed = lookup(keyed, dimension.keys(warehouse), [dimension.column]).drop(dimension.column)
     trips = first_per_key(keyed, ["trip_id"], formats.ARRIVAL)
-    if not is_first:
-        known = may_match(warehouse.read(tables.TRIPS), accepted, ["trip_id"])
-        trips = unseen(trips, known, ["trip_id"])
-    return warehouse.append(tables.TRIPS, trips, audit=partial(_checked_count, warehouse))
+    new = not_stored(warehouse, tables.TRIPS, trips, accepted)
+    return warehouse.append(tables.TRIPS, new, audit=partial(_checked_count, warehouse))
 
 
 def _checked_count(warehouse: Warehouse, facts: DataFrame) -> int:

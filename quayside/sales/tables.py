@@ -53,7 +53,17 @@ AGENT_ACTIVITY = Table(
         "last_sale_date": "date",
         "recent_sales": "bigint",
         "recent_software": "decimal(20,2)",
+        "shard": "int",
     },
+    partition_by="shard",
 )
 
-ALL = (SALES, AGENTS, TERRITORIES, COUNTRIES, REJECTED_COUNTRY_LINES, AGENT_ACTIVITY)
+ALL = (
+    SALES,
+    AGENTS,
+    TERRITORIES,
+    COUNTRIES,
+    REJECTED_COUNTRY_LINES,
+    AGENT_ACTIVITY,
+    AGENT_ACTIVITY.journal,
+)

@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load repeats its statements for every batch, and they outgrow the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps a stream's totals off the heap, and checkpoints only those that a batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -38,7 +38,7 @@ class Catalog:
             f"{name} {sql_type}{defaults.get(name, '')}" for name, sql_type in table.columns.items()
         )
         layout = (
-            f"PARTITIONED BY ({table.partition_by})"
+            f"PARTITIONED BY ({', '.join(table.partition_columns)})"
             if table.partition_by
             else "OPTIONS (recursiveFileLookup true)"
         )

@@ -15,12 +15,16 @@ from quayside.functions.fields import TEXT, FieldType
 from quayside.functions.sql import computed_once, first_label, in_small_methods, literal
 from quayside.functions.text import matches
 from quayside.sources.lines import CONTENT, LINE_COLUMNS, is_data_line
+from quayside.sources.multiline import join_rows
 
 REJECT_COLUMNS = {**LINE_COLUMNS, "reason": "string", "field_no": "int"}
 
 # Tells the import's own reasons from any that a later step adds.
 UNREADABLE = "reason IN ('quoting', 'field_count', 'value')"
 
+# False for the pieces that only continue the text of a very long malformed row.
+IS_ROW = "NOT reason <=> 'continued'"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,6 +44,9 @@ class CsvFormat:
 
     Without `layouts`, a line holds exactly these columns. With several, each line must come with
     the index of its own in a column `layout_index`.
+
+    In a `multiline` format a quoted field may span lines. A task then sorts `block_lines` lines of
+    a file at a time, which does not change what the rows are.
     """
 
     types: Mapping[str, FieldType]
@@ -49,6 +56,8 @@ class CsvFormat:
     separator: str = ","
     quote: str = '"'
     trim: bool = False
+    multiline: bool = False
+    block_lines: int = 16_384
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[^\w .:-]", self.separator):
@@ -58,6 +67,16 @@ class CsvFormat:
     def columns(self) -> dict[str, str]:
         return {name: field.sql_type for name, field in self.types.items()}
 
+    @property
+    def field_pattern(self) -> str:
+        q, s = re.escape(self.quote), re.escape(self.separator)
+        return f"(?:{q}(?:[^{q}]++|{q}{q})*+{q}|[^{q}{s}]*+)"
+
+    def is_well_formed(self, content: str) -> str:
+        """Whether every quote in `content` encloses a whole field, or is doubled within one."""
+        field, separator = self.field_pattern, re.escape(self.separator)
+        return matches(content, f"{field}(?:{separator}{field})*+")
+
     def by_layout(self, expression: Callable[[Layout], str]) -> str:
         """The `expression` for each line's own layout."""
         texts = [expression(layout) for layout in self.layouts or [Layout(list(self.types))]]
@@ -73,7 +92,15 @@ def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     `reason` is null for a readable line, else the first of 'quoting', 'field_count' and 'value'
     that applies. `field_no` is the first field with an unreadable value. Empty fields, and columns
     that a line's layout lacks, are null.
+
+    A multi-line format gives a line for each CSV row, with a `line_count`; see `join_rows`. The
+    pieces that hold the rest of a runaway row's text have the reason 'continued'.
     """
+    is_data, content, problems = is_data_line(csv.header), CONTENT, {}
+    if csv.multiline:
+        lines = join_rows(lines, csv.quote, csv.is_well_formed, csv.block_lines)
+        is_data, content = f"{is_data} OR line_count = 0", f"IF(runaway, NULL, {CONTENT})"
+        problems = {"continued": "line_count = 0"}
 
     def positions(layout: Layout) -> str:
         return f"array({', '.join(str(layout.position(name) or 'NULL') for name in csv.types)})"
@@ -92,14 +119,14 @@ def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
             unreadable.append(f"IF({name} IS NULL AND {field} <> '', _positions[{index}], NULL)")
 
     malformed = in_small_methods("_fields IS NULL")
-    problem = first_label({"quoting": malformed, "field_count": csv.by_layout(miscounted)})
+    problems |= {"quoting": malformed, "field_count": csv.by_layout(miscounted)}
     first_unreadable = f"least({', '.join([*unreadable, 'int(NULL)', 'int(NULL)'])})"
     field_no = f"IF({in_small_methods('_problem')} IS NULL, {first_unreadable}, NULL)"
     parsed = (
-        lines.where(is_data_line(csv.header))
-        .selectExpr("*", f"{CONTENT} AS _content", f"{csv.by_layout(positions)} AS _positions")
+        lines.where(is_data)
+        .selectExpr("*", f"{content} AS _content", f"{csv.by_layout(positions)} AS _positions")
         .selectExpr("*", f"{_split('_content', csv)} AS _fields")
-        .selectExpr("*", f"{problem} AS _problem", *typed)
+        .selectExpr("*", f"{first_label(problems)} AS _problem", *typed)
         .selectExpr("*", f"{field_no} AS field_no")
         .selectExpr(
             *lines.columns,
@@ -108,7 +135,7 @@ def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
             "field_no",
         )
     )
-    return computed_once(parsed, *csv.required, "reason")
+    return computed_once(parsed.drop("runaway"), *csv.required, "reason")
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -123,6 +150,8 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 def find_rejects(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """`rejects` for when the records are not needed. Lines of plain values are not even split."""
+    if csv.multiline:
+        return rejects(parse_lines(lines, csv))
     separator, quote = re.escape(csv.separator), re.escape(csv.quote)
 
     def plain_field(name: str | None) -> str:
@@ -141,12 +170,11 @@ def find_rejects(lines: DataFrame, csv: CsvFormat) -> DataFrame:
 def _split(content: str, csv: CsvFormat) -> str:
     """The unquoted fields of a line; null if a quote stands anywhere but around a whole field."""
     quote, separator = literal(csv.quote), literal(csv.separator)
-    q, s = re.escape(csv.quote), re.escape(csv.separator)
-    field = f"(?:{q}(?:[^{q}]++|{q}{q})*+{q}|[^{q}{s}]*+)"
+    field, s = csv.field_pattern, re.escape(csv.separator)
     quoted_fields = f"regexp_extract_all({content} || {separator}, {literal(f'({field}){s}')}, 1)"
     unquoted = f"replace(substring(f, 2, length(f) - 2), {quote} || {quote}, {quote})"
     return f"""CASE
         WHEN NOT contains({content}, {quote}) THEN split({content}, {literal(s)}, -1)
-        WHEN {matches(content, f"{field}(?:{s}{field})*+")}
+        WHEN {csv.is_well_formed(content)}
             THEN transform({quoted_fields}, f -> IF(startswith(f, {quote}), {unquoted}, f))
     END"""

@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.sql import exprs
 from quayside.functions.text import percent_decoded
 from quayside.operators.joins import lookup
-from quayside.plans.scratch import materialize, pinned
+from quayside.plans.scratch import materialize
 from quayside.sources.files import Folder
 from quayside.sources.tables import empty_frame, literal_frame
 
@@ -28,7 +28,17 @@ CONTENT = r"""IF(endswith(line_text, '\r'),
     string(substring(binary(line_text), 1, octet_length(line_text) - 1)), line_text)"""
 
 # A landed line's id is its file's id followed by twelve digits of line number.
-_IDS_PER_FILE = 10**12
+IDS_PER_FILE = 10**12
+
+# The version number of a file that is corrected by overwriting it, so that only one version exists.
+IN_PLACE = 0
+
+
+class Version(NamedTuple):
+    """One whole version of a file. Those that come in deliveries are numbered from 1."""
+
+    file_name: str
+    version_no: int = IN_PLACE
 
 
 def is_data_line(header: bool) -> str:
@@ -38,13 +48,7 @@ def is_data_line(header: bool) -> str:
 
 
 class LineSource(Protocol):
-    """Where a load gets its files from.
-
-    If its `ids_follow_files`, no line id can be that of a line in a file with another id, even in
-    another source.
-    """
-
-    ids_follow_files: bool = False
+    """Where a load gets its files from."""
 
     def landed(self, names: Collection[str] | None = None) -> list[str]:
         """The sorted names of the files that are there, out of `names` if given."""
@@ -52,6 +56,14 @@ class LineSource(Protocol):
     def read(self, file_ids: Mapping[str, int]) -> DataFrame:
         """The lines of the named files. A line gets the same `line_id` each time it is read."""
 
+    def versions(self, names: Collection[str] | None = None) -> list[Version]:
+        """Every version of the `landed` files."""
+        return [Version(name) for name in self.landed(names)]
+
+    def at(self, versions: Collection[Version]) -> "LineSource":
+        """A source that reads these versions of their files rather than the newest."""
+        return self
+
     def file(self, name: str) -> DataFrame:
         """The lines of one file."""
         return self.read({name: 0})
@@ -88,8 +100,6 @@ class LandingFolder(LineSource):
     sort in file order.
     """
 
-    ids_follow_files = True
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -107,22 +117,35 @@ class LandingFolder(LineSource):
         if not file_ids:
             return empty_frame(self._spark, LINE_COLUMNS)
         paths = [_without_wildcards(f"{self._folder.path}/{name}") for name in file_ids]
-        scanned = pinned(
-            self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-                "_metadata.file_path AS part",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS scan_id",
-                "value AS line_text",
-            )
-        )
+        scanned = self._scan(paths)
         splits = materialize(self._splits(scanned, file_ids))
+        recounted = "raise_error('the lines of ' || part || ' changed while they were being read')"
+        line_no = f"IF(scan_id >= first_id AND scan_id <= last_id, scan_id + shift, {recounted})"
         return lookup(scanned, splits, ["part", "split_start"]).selectExpr(
-            f"file_id * {_IDS_PER_FILE} + (scan_id + shift) AS line_id",
+            f"file_id * {IDS_PER_FILE} + {line_no} AS line_id",
             "file_name",
-            "scan_id + shift AS line_no",
+            f"{line_no} AS line_no",
             "line_text",
         )
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """The files' lines, divided among tasks in the same way each time that they are read.
+
+        Spark divides files by the settings of the session that opened them. So they are opened in
+        one of their own, which nobody else can change and which ignores how the cluster grows.
+        """
+        opener = self._spark.newSession()
+        fixed = {"spark.sql.files.minPartitionNum": str(opener.sparkContext.defaultParallelism)}
+        for name, value in (fixed | self._spark.conf.getAll).items() - opener.conf.getAll.items():
+            opener.conf.set(name, value)
+        lines = opener.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS part",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS scan_id",
+            "value AS line_text",
+        )
+        return empty_frame(self._spark, dict(lines.dtypes)).union(lines)
+
     def _splits(self, scanned: DataFrame, file_ids: Mapping[str, int]) -> DataFrame:
         depth = len(re.split("/+", self._folder.absolute_path()))
         file_name = percent_decoded(f"split(part, '/+')[{depth}]")
@@ -130,27 +153,33 @@ class LandingFolder(LineSource):
         splits = (
             scanned.groupBy("part", "split_start")
             .agg(*exprs("max(scan_id) AS last_id", "count(*) AS lines"))
-            .selectExpr("*", f"{file_name} AS file_name")
-            .selectExpr("part", "split_start", "file_name", f"{lines_so_far} - last_id AS shift")
+            .selectExpr("*", "last_id - lines + 1 AS first_id", f"{file_name} AS file_name")
+            .selectExpr("*", f"{lines_so_far} - last_id AS shift")
         )
         columns = {"file_name": "string", "file_id": "bigint"}
         return lookup(splits, literal_frame(self._spark, columns, file_ids.items()), ["file_name"])
 
 
 class ScatteredFiles(LineSource):
-    """Files that lie in different `folders`, by name. `opened` gives a folder's files."""
+    """Versions of files that lie in different `folders`. `opened` gives a folder's files."""
 
-    def __init__(self, folders: Mapping[str, str], opened: Callable[[str], LineSource]) -> None:
+    def __init__(self, folders: Mapping[Version, str], opened: Callable[[str], LineSource]) -> None:
         self._folders = folders
         self._opened = opened
 
     def landed(self, names: Collection[str] | None = None) -> list[str]:
-        return sorted(name for name in self._folders if names is None or name in names)
+        return list(dict(self.versions(names)))
+
+    def versions(self, names: Collection[str] | None = None) -> list[Version]:
+        return sorted(each for each in self._folders if names is None or each.file_name in names)
+
+    def at(self, versions: Collection[Version]) -> LineSource:
+        return ScatteredFiles({each: self._folders[each] for each in versions}, self._opened)
 
     def read(self, file_ids: Mapping[str, int]) -> DataFrame:
         by_folder = defaultdict(dict)
-        for name, file_id in file_ids.items():
-            by_folder[self._folders[name]][name] = file_id
+        for name, newest in dict(self.versions(file_ids)).items():
+            by_folder[self._folders[Version(name, newest)]][name] = file_ids[name]
         return reduce(DataFrame.union, (self._opened(f).read(ids) for f, ids in by_folder.items()))
 
 

@@ -9,6 +9,8 @@ SCHEMAS = {
     "cab_trip_lines": ddl(LINE_COLUMNS),
     "cab_trip_corrections": ddl(LINE_COLUMNS),
     "lookup_lines": ddl(LINE_COLUMNS),
+    "rx_file_lines": """
+        line_id bigint, landed_on date, file_name string, line_no bigint, line_text string""",
     "cab_trips_staged": """
         stage_id bigint, file_id bigint, file_month date, vendor_type string, vendor_id string,
         hvfhs_license_num string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz,

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,27 @@ def literal_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table. `partition_by` names the unit of a reload, such as a file or a month."""
+    """A warehouse table.
+
+    `partition_by` names the unit of a reload, such as a file or a month, by one column or several.
+    A table that only grows may instead have a key to `bucket_by`, for merges that look keys up.
+    """
 
     namespace: str
     name: str
     columns: Columns
-    partition_by: str | None = None
+    partition_by: str | tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition_by] if isinstance(self.partition_by, str) else [*self.partition_by]
+
+    @cached_property
+    def journal(self) -> "Table":
+        """Where the next content of some partitions waits until it has been copied to them."""
+        return Table(f"{self.namespace}_stage", f"changed_{self.name}", self.columns)
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Exactly the table's columns and types. Columns that `df` lacks get their default."""

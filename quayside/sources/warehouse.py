@@ -8,13 +8,14 @@ and a job that dies leaves the previous content in place. A table has one writer
 import re
 import uuid
 from collections import defaultdict, deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quayside.functions.sql import one_of
 from quayside.plans.scratch import NewFolder, scratch_folder
+from quayside.sources.buckets import default_buckets, read_buckets, save_buckets
 from quayside.sources.catalog import Catalog
 from quayside.sources.files import Folder
 from quayside.sources.tables import Table, ddl, empty_frame
@@ -23,6 +24,9 @@ _VERSION = re.compile(r"v(?P<number>[0-9]{8})(?:-(?P<label>.+))?")
 _FIRST_VERSION = "v00000000"
 _COMPLETE = "_SUCCESS"
 
+# The label of a bucketed table's version.
+_BUCKETS = re.compile(r"(?P<count>[0-9]+)-buckets")
+
 # How many of the versions that it wrote itself a run keeps, for readers still at work on them.
 _VERSIONS_KEPT = 5
 
@@ -52,9 +56,42 @@ class Warehouse:
         reader = self.spark.read.schema(ddl(table.columns)).options(**layout)
         return reader.parquet(*(part.path for part in parts)).selectExpr(*table.columns)
 
+    def read_buckets(self, table: Table) -> DataFrame:
+        """A bucketed table's rows, such that a join on its key leaves them where they are."""
+        count, folder = self.buckets(table), self._data_folder(table)
+        if not folder.names():
+            return empty_frame(self.spark, table.columns)
+        return read_buckets(self.spark, table, count, folder.path)
+
+    def appended(self, table: Table, label: str) -> DataFrame | None:
+        """The rows that `append` added under a label, if it has since the table was replaced."""
+        folder = self._data_folder(table).child(f"add-{label}")
+        return self._rows_in(folder, table) if folder.exists() else None
+
+    def buckets(self, table: Table) -> int:
+        """How many buckets a bucketed table has. If that is not settled yet, it is now."""
+        if not _BUCKETS.fullmatch(self.label(table) or ""):
+            self.rebucket(table, default_buckets(self.spark))
+        return int(_BUCKETS.fullmatch(self.label(table))["count"])
+
+    def rebucket(self, table: Table, count: int) -> None:
+        """Rewrite a bucketed table with one file for each of `count` buckets."""
+        if self._data_folder(table).names():
+            self._replace(table, self.read(table), f"{count}-buckets", count)
+        else:
+            self._next_version(table, f"{count}-buckets").touch(_COMPLETE)
+
+    def version(self, table: Table) -> str:
+        """A name that changes whenever the table is replaced."""
+        folder = self._table_folder(table)
+        for name in reversed(folder.names()):
+            if _VERSION.fullmatch(name) and folder.has(f"{name}/{_COMPLETE}"):
+                return name
+        return _FIRST_VERSION
+
     def label(self, table: Table) -> str | None:
         """The label that the table's last completed `replace` was given."""
-        return _VERSION.fullmatch(self._current_version(table))["label"]
+        return _VERSION.fullmatch(self.version(table))["label"]
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing. Existing ones keep their rows."""
@@ -63,63 +100,61 @@ class Warehouse:
             self._register(table)
 
     def append[T](
-        self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], T] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        audit: Callable[[DataFrame], T] | None = None,
+        label: str | None = None,
     ) -> T | None:
         """Add rows to a table without partitions, all in one step.
 
         They are written aside first. There `audit` can read them, and refuse them with an error.
-        What it returns is passed on.
+        What it returns is passed on. With a `label`, `appended` can find them again.
         """
         if table.partition_by:
             raise ValueError(f"{table.name} is loaded by partition; use replace_partitions")
+        buckets = table.bucket_by and self.buckets(table)
         name, home = f"add-{uuid.uuid4().hex}", self._table_folder(table)
         aside = NewFolder(self.spark, f"{home.path}/{name}")
         try:
-            table.conform(rows).write.parquet(aside.path)
-            found = audit and audit(self.spark.read.schema(ddl(table.columns)).parquet(aside.path))
+            self._write_new(aside, table, rows, buckets)
+            found = audit and audit(self._rows_in(aside, table))
         except Exception:
             aside.discard()
             raise
-        home.move(name, self._data_folder(table))
+        home.move(name, self._data_folder(table), label and f"add-{label}")
         self._register(table)
         return found
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Swap the table's whole content for `rows` in one step. They may be derived from it."""
-        version = self._next_version(table, label)
-        writer = table.conform(rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(version.path, partitionBy=table.partition_by)
-        self._register(table)
-
-        written = self._written[table]
-        written.append(version)
-        if len(written) > _VERSIONS_KEPT:
-            written.popleft().discard()
+        buckets = table.bucket_by and self.buckets(table)
+        self._replace(table, rows, f"{buckets}-buckets" if buckets else label, buckets)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection | None = None
     ) -> None:
         """Make `rows` the content of some `partitions`, by default those they have rows for.
 
-        A named partition that gets no rows ends empty. No other partition is touched.
+        A partition is named by its value, or by a tuple if there are several partition columns. One
+        that gets no rows ends empty. No other partition is touched.
         """
         if not table.partition_by:
             raise ValueError(f"{table.name} has no partitions")
         rows = table.conform(rows)
         if partitions is not None:
-            rows = rows.where(F.col(table.partition_by).isin(list(partitions)))
+            rows = rows.where(one_of(table.partition_columns, map(_as_tuple, partitions)))
         folder = self._data_folder(table)
         stored = _stored_partitions(folder, table, partitions or ())
         old_files = [partition.names() for partition in stored]
 
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder.path, mode="overwrite", partitionBy=table.partition_by)
+        writer.parquet(folder.path, mode="overwrite", partitionBy=table.partition_columns)
 
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for partition, files in zip(stored, old_files, strict=True):
             if partition.names() == files:
-                nothing = empty_frame(self.spark, table.columns).drop(table.partition_by)
+                nothing = empty_frame(self.spark, table.columns).drop(*table.partition_columns)
                 nothing.write.parquet(partition.path, mode="overwrite")
         self._register(table)
 
@@ -140,18 +175,35 @@ class Warehouse:
             for namespace in {table.namespace for table in tables}:
                 self.catalog.drop_database_if_empty(namespace)
 
+    def _replace(
+        self, table: Table, rows: DataFrame, label: str | None, buckets: int | None
+    ) -> None:
+        version = self._next_version(table, label)
+        self._write_new(version, table, rows, buckets)
+        self._register(table)
+
+        written = self._written[table]
+        written.append(version)
+        if len(written) > _VERSIONS_KEPT:
+            written.popleft().discard()
+
+    def _write_new(self, to: NewFolder, table: Table, rows: DataFrame, buckets: int | None) -> None:
+        rows, key = table.conform(rows), table.bucket_by
+        writer = (rows.repartition(buckets, key) if buckets else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if buckets:
+            save_buckets(rows.sparkSession, writer.bucketBy(buckets, key), to.path)
+        else:
+            writer.parquet(to.path, partitionBy=table.partition_columns or None)
+
+    def _rows_in(self, folder: Folder, table: Table) -> DataFrame:
+        return self.spark.read.schema(ddl(table.columns)).parquet(folder.path)
+
     def _table_folder(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.root}/{table.namespace}/{table.name}")
 
     def _data_folder(self, table: Table) -> Folder:
-        return self._table_folder(table).child(self._current_version(table))
-
-    def _current_version(self, table: Table) -> str:
-        folder = self._table_folder(table)
-        for name in reversed(folder.names()):
-            if _VERSION.fullmatch(name) and folder.has(f"{name}/{_COMPLETE}"):
-                return name
-        return _FIRST_VERSION
+        return self._table_folder(table).child(self.version(table))
 
     def _next_version(self, table: Table, label: str | None = None) -> NewFolder:
         folder = self._table_folder(table)
@@ -166,5 +218,20 @@ class Warehouse:
 
 
 def _stored_partitions(folder: Folder, table: Table, values: Collection) -> list[Folder]:
-    wanted = {f"{table.partition_by}={value}" for value in values}
-    return [folder.child(name) for name in folder.names() if unquote(name) in wanted]
+    """The folders of those partitions that exist. Values of the first columns name all below."""
+    named = (zip(table.partition_columns, _as_tuple(value), strict=False) for value in values)
+    wanted = {tuple(f"{column}={part}" for column, part in parts) for parts in named}
+    on_the_way = {path[:depth] for path in wanted for depth in range(1, len(path))}
+
+    def below(parent: Folder, path: tuple[str, ...]) -> Iterator[Folder]:
+        for name in parent.names():
+            if (longer := (*path, unquote(name))) in wanted:
+                yield parent.child(name)
+            elif longer in on_the_way:
+                yield from below(parent.child(name), longer)
+
+    return list(below(folder, ()))
+
+
+def _as_tuple(value: object) -> tuple:
+    return value if isinstance(value, tuple) else (value,)

@@ -1,21 +1,22 @@
 """Cab trips as they arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cabs import tables
 from quayside.cabs.layouts import with_layout
-from quayside.cabs.load import load_pending, loadable_files
+from quayside.cabs.load import load_pending
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
-from quayside.functions.dates import hour_start
+from quayside.functions.dates import hour_start, period_of
 from quayside.functions.sql import exprs, first_label, money_sum
 from quayside.operators.spatial import ShapeIndex
 from quayside.plans.budget import OnFiles
-from quayside.plans.deliveries import Deliveries
-from quayside.plans.manifest import PENDING, SKIPPED, Manifest
+from quayside.plans.deliveries import Landed, record_deliveries, still_there
+from quayside.plans.manifest import FAILED, PENDING, SKIPPED
 from quayside.plans.runlog import RunLog
 from quayside.sources.lines import LandingFolder, LineSource, LineTable, ScatteredFiles
 from quayside.sources.raw import SCHEMAS
@@ -31,23 +32,29 @@ DEMAND_INPUTS = [
     "total_amount",
 ]
 
+_LOGGED = [
+    "coalesce(logged_loads, 0) AS logged_loads",
+    *(f"coalesce({n}, 0) AS {n}_lines" for n in ("imported", "rejected", "left_out")),
+]
+
 
 def load_trip_files(
-    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, after_stamp: OnFiles | None = None
+    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, **hooks: OnFiles
 ) -> StreamingQuery:
     """Load CSV trip files once they have both landed and been listed, in whichever order.
 
     Delivered URL lists are merged into the manifest. Files that are waiting are tried at the start
     and with every batch, each time as a logged run. A skipped file stays unread until its mark is
-    cleared, and a file that comes again replaces its trips.
+    cleared. A file that comes again is a new version, which is logged once and replaces the trips
+    of the one before. `hooks` are those of `load_pending`.
     """
-    take = partial(_take, warehouse, zones, partial(LandingFolder, warehouse.spark), after_stamp)
+    take = partial(_take, warehouse, zones, partial(LandingFolder, warehouse.spark), hooks)
     take([])
     return feed.start(feed.file_paths(warehouse.spark), lambda b, _: take(text_file_folders(b)))
 
 
 def load_trip_lines(
-    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, after_stamp: OnFiles | None = None
+    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, **hooks: OnFiles
 ) -> StreamingQuery:
     """`load_trip_files` for whole files that are delivered as Parquet tables of their lines."""
     schema = SCHEMAS["cab_trip_lines"]
@@ -55,7 +62,7 @@ def load_trip_lines(
     def opened(folder: str) -> LineSource:
         return LineTable(warehouse.spark.read.schema(schema).parquet(folder))
 
-    take = partial(_take, warehouse, zones, opened, after_stamp)
+    take = partial(_take, warehouse, zones, opened, hooks)
     take([])
     lines = feed.delivered_rows(warehouse.spark, schema)
     return feed.start(lines, lambda batch, _: take(staged_file_folders(batch, "file_name")))
@@ -69,63 +76,90 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
         .groupBy("file_name")
         .agg(*exprs(f"{money_sum('total_amount')} AS amount_total"))
     )
+    landed = warehouse.read(tables.DELIVERIES).selectExpr("file_name", "true AS landed").distinct()
     statuses = {
         "unlisted": "file_id IS NULL",
-        "not_landed": f"folder IS NULL AND {PENDING}",
+        "not_landed": f"landed IS NULL AND {PENDING}",
         "no_layout": "layout IS NULL",
         "skipped": SKIPPED,
-        "failed": f"failed AND {PENDING}",
+        "failed": f"{FAILED} AND {PENDING}",
         "pending": PENDING,
     }
     return (
-        listed.join(warehouse.read(tables.DELIVERIES), "file_name", "full")
+        listed.join(landed, "file_name", "full")
         .join(RunLog(warehouse, tables.LOG).by_file(), "file_name", "left")
         .join(takings, "file_name", "left")
         .selectExpr(
             "file_name",
             f"{first_label(statuses, default='loaded')} AS status",
-            "coalesce(logged_loads, 0) AS logged_loads",
-            *(f"coalesce({n}, 0) AS {n}_lines" for n in ("imported", "rejected", "left_out")),
+            *_LOGGED,
             "amount_total",
         )
     )
 
 
-def track_zone_demand(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> StreamingQuery:
-    """Keep the pickups and takings of every zone and hour current from staged trips."""
+def version_report(warehouse: Warehouse) -> DataFrame:
+    """Every delivered version of a loadable file with its status, its log and its stored trips.
 
-    def combine(totals: DataFrame, batch: DataFrame, _: int) -> DataFrame:
-        pickups = assign_zones(batch, zones, ends=["pickup"]).selectExpr(
-            "pickup_location_id",
-            f"{hour_start('pickup_datetime')} AS hour_start",
-            "1 AS trips",
-            "total_amount AS amount_total",
-        )
-        return (
-            totals.unionByName(pickups.dropna(subset=["pickup_location_id", "hour_start"]))
-            .groupBy("pickup_location_id", "hour_start")
-            .agg(*exprs("sum(trips) AS trips", "sum(amount_total) AS amount_total"))
+    `unique_ids` counts those trips whose id no other stored trip has, which should be all of them.
+    """
+    trips = warehouse.read(tables.TRIPS).withColumnRenamed("src_file_id", "file_id")
+    totals = trips.groupBy("file_id").agg(
+        *exprs("count(*) AS stored_trips", f"{money_sum('total_amount')} AS amount_total")
+    )
+    by_id = trips.groupBy("trip_id").agg(*exprs("min(file_id) AS file_id", "count(*) AS trips"))
+    unique = by_id.groupBy("file_id").agg(F.expr("count_if(trips = 1) AS unique_ids"))
+    listed = with_layout(warehouse.read(tables.MANIFEST)).where("layout IS NOT NULL")
+    current = listed.selectExpr("file_id", "loaded_version AS version_no")
+    stored = current.join(totals, "file_id").join(unique, "file_id", "left")
+    statuses = {
+        "pending": "version_no > coalesce(tried_version, 0)",
+        "failed": "logged_loads = 0",
+        "current": "version_no = loaded_version",
+    }
+    logged = RunLog(warehouse, tables.LOG).by_file("version_no")
+    return (
+        listed.join(warehouse.read(tables.DELIVERIES), "file_name")
+        .join(logged, ["file_name", "version_no"], "left")
+        .join(stored, current.columns, "left")
+        .selectExpr(
+            "file_name",
+            "version_no",
+            "folder",
+            f"{first_label(statuses, default='replaced')} AS status",
+            *_LOGGED,
+            *(f"coalesce({name}, 0) AS {name}" for name in ("stored_trips", "unique_ids")),
+            "amount_total",
         )
+    )
 
-    trips = feed.rows(warehouse.spark, SCHEMAS["cab_trips_staged"])
-    return feed.fold(trips.select(*DEMAND_INPUTS), warehouse, tables.ZONE_DEMAND, combine)
+
+def track_zone_demand(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> StreamingQuery:
+    """Keep the pickups and takings of every zone and hour current from staged trips."""
+    trips = feed.rows(warehouse.spark, SCHEMAS["cab_trips_staged"]).select(*DEMAND_INPUTS)
+    keys = ["pickup_location_id", "hour_start"]
+    totals = (
+        assign_zones(trips, zones, ends=["pickup"])
+        .withColumn("hour_start", F.expr(hour_start("pickup_datetime")))
+        .dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(*exprs("count(*) AS trips", "sum(total_amount) AS amount_total"))
+        .withColumn("pickup_month", F.expr(period_of("hour_start")))
+    )
+    return feed.keep_totals(totals, warehouse, tables.ZONE_DEMAND, keys)
 
 
 def _take(
     warehouse: Warehouse,
     zones: ShapeIndex,
     opened: Callable[[str], LineSource],
-    after_stamp: OnFiles | None,
-    landed: list[tuple[str, str]],
+    hooks: Mapping[str, OnFiles],
+    landed: Landed,
 ) -> None:
-    """Record the files that have `landed`, by name and folder, and load whatever can be loaded."""
-    deliveries = Deliveries(warehouse, tables.DELIVERIES, tables.MANIFEST)
-    deliveries.record({name: folder for name, folder in landed if name != URL_FILE})
+    """Record the files that have `landed`, and load whatever can be loaded."""
+    trip_files = [(name, folder) for name, folder in landed if name != URL_FILE]
+    folders = record_deliveries(warehouse, tables.DELIVERIES, trip_files)
     for folder in (folder for name, folder in landed if name == URL_FILE):
         refresh_manifest(warehouse, opened(folder).file(URL_FILE))
-
-    folders = deliveries.untried()
-    if folders and folders.keys() & loadable_files(Manifest(warehouse, tables.MANIFEST).pending()):
-        source = ScatteredFiles(folders, opened)
-        results = load_pending(warehouse, source, zones, after_stamp=after_stamp)
-        deliveries.mark_failed([result.file for result in results if result.failed])
+    if folders := still_there(warehouse.spark, folders):
+        load_pending(warehouse, ScatteredFiles(folders, opened), zones, log_idle=False, **hooks)

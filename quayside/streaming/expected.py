@@ -1,6 +1,6 @@
 """What the streams end up with, as DuckDB SQL over the whole raw tables."""
 
-from quayside.cabs.expected import FILE_TOTALS, LISTED_FILES, LOADED_TRIPS
+from quayside.cabs.expected import CORRECTION_TOTALS, FILE_TOTALS, LISTED_FILES, LOADED_TRIPS
 from quayside.prescriptions.expected import LEFT_OUT_ROWS, LOADED_FACTS, RX_IMPORT_STATUS, TOTALS
 from quayside.rides.expected import STORED, TAXI_SHIFTS
 from quayside.sources.expected import money
@@ -56,6 +56,21 @@ FULL JOIN (SELECT DISTINCT file_name, true AS landed FROM cab_trip_lines) USING
 LEFT JOIN ({FILE_TOTALS}) USING (file_name)
 """
 
+STREAM_CAB_VERSIONS = f"""
+SELECT
+    file_name, version_no,
+    CASE WHEN NOT passed THEN 'failed'
+        WHEN version_no < max(version_no) FILTER (passed) OVER (PARTITION BY file_name)
+        THEN 'replaced' ELSE 'current' END AS status,
+    passed::INT AS logged_loads, if(passed, trips, 0) AS imported_lines, rejected_lines,
+    if(passed, data_lines - rejected_lines - trips, 0) AS left_out_lines,
+    if(status = 'current', trips, 0) AS stored_trips, stored_trips AS unique_ids,
+    if(status = 'current', amount, NULL) AS amount_total
+FROM (
+    SELECT 1 AS version_no, * FROM ({FILE_TOTALS}) UNION ALL SELECT 2, * FROM ({CORRECTION_TOTALS})
+) SEMI JOIN ({LISTED_FILES}) USING (file_name)
+"""
+
 STREAM_RX_DELIVERIES = f"""
 WITH files AS (
     SELECT

@@ -1,14 +1,16 @@
 """Watching a landing folder."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quayside.functions.text import last_segment, parent_path, percent_decoded
+from quayside.operators.increments import apply_changes
 from quayside.operators.joins import lookup
+from quayside.plans.scratch import materialize, scratch_scope
 from quayside.sources.tables import Table, literal_frame
 from quayside.sources.warehouse import Warehouse
 
@@ -42,13 +44,41 @@ class Feed:
         listing = self._reader(spark).format("binaryFile").schema(_FILE_LISTING)
         return listing.load(self.landing).select("path")
 
-    def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Pass each batch and its id to `apply`. After a failure, the last batch comes again."""
-        writer = stream.writeStream.foreachBatch(apply).options(checkpointLocation=self.checkpoint)
+    def start(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Pass each batch and its id to `apply`. After a failure, the last batch comes again.
+
+        The scratch tables of a batch are removed when it ends.
+        """
+
+        def scoped(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                apply(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(scoped)
+        writer.options(checkpointLocation=self.checkpoint)
         if self.poll_interval:
             return writer.trigger(processingTime=self.poll_interval).start()
         return writer.trigger(availableNow=True).start()
 
+    def keep_totals(
+        self, totals: DataFrame, warehouse: Warehouse, table: Table, keys: Sequence[str]
+    ) -> StreamingQuery:
+        """Keep a partitioned `table` equal to a stream's aggregate by `keys`, which are never null.
+
+        The totals live in Spark's state store, within the checkpoint. There is no watermark, so a
+        row counts however late it is. Each batch brings only the totals that it changed, and only
+        their partitions are written.
+        """
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            # The state moves on only when the batch is read, so even one that comes again must be.
+            changed = materialize(table.conform(batch))
+            apply_changes(warehouse, table, keys, self.label(batch_id), lambda: changed)
+
+        return self.start(totals, apply, "update")
+
     def fold(
         self,
         stream: DataFrame,
@@ -56,7 +86,7 @@ class Feed:
         table: Table,
         combine: Callable[[DataFrame, DataFrame, int], DataFrame],
     ) -> StreamingQuery:
-        """Replace `table` by `combine(its rows, batch, batch id)`, exactly once for each batch.
+        """Replace a small `table` by `combine(its rows, batch, batch id)`, once for each batch.
 
         The new content is labelled with its batch in the same step that publishes it, so a batch
         that comes again is recognised and not added a second time.

@@ -1,7 +1,7 @@
 """Catalogue pages and monthly prescription files as they arrive, in any order."""
 
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.sql import exprs, first_label, money_sum
 from quayside.plans.budget import OnFiles, warn_of_failures
-from quayside.plans.deliveries import Deliveries
-from quayside.plans.manifest import PENDING, SKIPPED
+from quayside.plans.deliveries import Landed, record_deliveries, still_there
+from quayside.plans.manifest import FAILED, PENDING, SKIPPED
 from quayside.plans.runlog import RunLog
 from quayside.prescriptions import discovery, tables
 from quayside.prescriptions.kinds import KINDS, PRESCRIPTIONS, FileKind
 from quayside.prescriptions.load import STORE, load_pending
-from quayside.prescriptions.sources import MonthlyCsvFiles, MonthlyFiles, MonthlyTables
-from quayside.sources.lines import LandingFolder, ScatteredFiles
+from quayside.prescriptions.sources import DeliveredTables, MonthlyCsvFiles, MonthlyFiles
+from quayside.sources.lines import LandingFolder, ScatteredFiles, Version
 from quayside.sources.raw import SCHEMAS
 from quayside.sources.tables import ddl
 from quayside.sources.warehouse import Warehouse
@@ -43,7 +43,8 @@ def load_monthly_rows(warehouse: Warehouse, kind: FileKind, feed: Feed) -> Strea
 
     def apply(batch: DataFrame, _: int) -> None:
         rows, periods = newest_files(batch, "file_period")
-        warn_of_failures(STORE[kind](warehouse, kind.screen(rows), periods))
+        files = [kind.staged_file(period) for period in periods]
+        warn_of_failures(STORE[kind](warehouse, kind.screen(rows), files))
 
     return feed.start(feed.delivered_rows(warehouse.spark, SCHEMAS[kind.raw_table]), apply)
 
@@ -54,12 +55,13 @@ def load_monthly_files(
     """Load CSV files of all kinds as they land, keeping the manifest and the run log.
 
     A prescription file waits until its month's addresses are loaded, and is then linked to the
-    substances known by that time. Waiting files are tried at the start and with every batch. A
-    skipped file stays unread until its mark is cleared, and a new version replaces its month.
+    substances known by that time. It loads again whenever those addresses do. Waiting files are
+    tried at the start and with every batch. A skipped file stays unread until its mark is cleared,
+    and a new version of a file replaces the rows of the one before.
     """
     spark = warehouse.spark
 
-    def opened(folders: Mapping[str, str]) -> MonthlyFiles:
+    def opened(folders: Mapping[Version, str]) -> MonthlyFiles:
         return MonthlyCsvFiles(spark, ScatteredFiles(folders, partial(LandingFolder, spark)))
 
     take = partial(_take, warehouse, opened, after_stamp)
@@ -73,20 +75,11 @@ def load_staged_files(
     """`load_monthly_files` for whole files that are delivered as Parquet with `STAGED_COLUMNS`."""
     spark, schema = warehouse.spark, ddl(STAGED_COLUMNS)
 
-    def opened(folders: Mapping[str, str]) -> MonthlyFiles:
-        parts = (
-            spark.read.schema(schema)
-            .parquet(folder)
-            .where(F.expr(_STAGED_NAME).isin([name for name in folders if folders[name] == folder]))
-            for folder in set(folders.values())
-        )
-        rows = reduce(DataFrame.union, parts)
-        columns = {kind: ["file_period", "row_id", *kind.columns] for kind in KINDS}
-        return MonthlyTables(
-            {kind: rows.where(f"file_kind = '{kind.name}'").select(columns[kind]) for kind in KINDS}
-        )
+    def opened(folder: str, kind: FileKind) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(folder).where(f"file_kind = '{kind.name}'")
+        return rows.select("file_period", "row_id", *kind.columns)
 
-    take = partial(_take, warehouse, opened, after_stamp)
+    take = partial(_take, warehouse, partial(DeliveredTables, opened=opened), after_stamp)
     take([])
     rows = feed.delivered_rows(spark, schema)
     return feed.start(rows, lambda batch, _: take(staged_file_folders(batch, _STAGED_NAME)))
@@ -96,15 +89,16 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
     """Every landed monthly file with its status, what the log counts and what is stored."""
     costs = (
         warehouse.read(tables.FACTS)
-        .groupBy(*exprs(f"'{PRESCRIPTIONS.name}' AS file_kind", "row_period AS file_period"))
+        .groupBy(F.expr("row_period AS file_period"), "part_no")
         .agg(F.expr(f"{money_sum('act_cost')} AS cost_total"))
+        .withColumn("file_kind", F.lit(PRESCRIPTIONS.name))
     )
-    statuses = {"skipped": SKIPPED, "failed": f"failed AND {PENDING}", "waiting": PENDING}
+    statuses = {"skipped": SKIPPED, "failed": f"{FAILED} AND {PENDING}", "waiting": PENDING}
     return (
         warehouse.read(tables.MANIFEST)
-        .join(warehouse.read(tables.DELIVERIES), "file_name")
+        .join(warehouse.read(tables.DELIVERIES), "file_name", "left_semi")
         .join(RunLog(warehouse, tables.LOG).by_file(), "file_name", "left")
-        .join(costs, ["file_kind", "file_period"], "left")
+        .join(costs, ["file_kind", "file_period", "part_no"], "left")
         .selectExpr(
             "file_kind",
             "file_period",
@@ -150,14 +144,11 @@ def discover_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 def _take(
     warehouse: Warehouse,
-    opened: Callable[[Mapping[str, str]], MonthlyFiles],
+    opened: Callable[[Mapping[Version, str]], MonthlyFiles],
     after_stamp: OnFiles | None,
-    landed: list[tuple[str, str]],
+    landed: Landed,
 ) -> None:
-    """Record the files that have `landed`, by name and folder, and load whatever can be loaded."""
-    deliveries = Deliveries(warehouse, tables.DELIVERIES, tables.MANIFEST)
-    deliveries.record(dict(landed))
-    if folders := deliveries.untried():
-        source = opened(folders)
-        results = load_pending(warehouse, source, wait_for_addresses=True, after_stamp=after_stamp)
-        deliveries.mark_failed([name for name, result in results.items() if result.failed])
+    """Record the files that have `landed`, and load whatever can be loaded."""
+    folders = record_deliveries(warehouse, tables.DELIVERIES, landed)
+    if folders := still_there(warehouse.spark, folders):
+        load_pending(warehouse, opened(folders), log_idle=False, after_stamp=after_stamp)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.cabs import tables as cab_tables
 from quayside.cabs.manifest import URL_FILE
 from quayside.cabs.raw import listed_zone_index, prepare_trip_load
-from quayside.functions.sql import exprs, money_sum
+from quayside.functions.sql import exprs, money_sum, with_exprs
 from quayside.plans.drill import stop_once
 from quayside.plans.parallel import together
 from quayside.prescriptions import kinds
@@ -53,13 +53,29 @@ def stream_cab_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return cabs.delivery_report(warehouse)
 
 
+def stream_cab_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in trip files and then their corrections, stop twice, and account for each version."""
+    warehouse = Warehouse.temporary(spark)
+    zones = prepare_trip_load(warehouse, data_dir)
+    first, corrected = (
+        read_raw(spark, data_dir, table).selectExpr("*", f"{number} AS delivery_no")
+        for number, table in enumerate(["cab_trip_lines", "cab_trip_corrections"], 1)
+    )
+    stops = {"before_stamp": stop_once(), "after_stamp": stop_once()}
+    start = partial(cabs.load_trip_lines, warehouse, zones, **stops)
+    replay(first.union(corrected), "delivery_no", start)
+    # A correction is a second version even if the first never landed.
+    report = with_exprs(cabs.version_report(warehouse), version_no="int(right(folder, 1))")
+    return report.drop("folder")
+
+
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate streaming trips, and keep hourly pickup counts and takings per zone."""
     warehouse = Warehouse.temporary(spark)
     zones = raw_zone_index(spark, data_dir)
     trips = read_raw(spark, data_dir, "cab_trips_staged").select("stage_id", *cabs.DEMAND_INPUTS)
     replay(trips, in_any_order("stage_id"), partial(cabs.track_zone_demand, warehouse, zones))
-    return warehouse.read(cab_tables.ZONE_DEMAND)
+    return warehouse.read(cab_tables.ZONE_DEMAND).drop("pickup_month")
 
 
 def stream_ride_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +102,7 @@ def stream_substance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     start = partial(prescriptions.load_monthly_rows, warehouse, kinds.SUBSTANCES)
     replay(read_raw(spark, data_dir, "substances"), in_any_order("file_period"), start)
-    return stored_substances(warehouse)
+    return stored_substances(warehouse).drop("first_period")
 
 
 def stream_prescriptions_load(spark: SparkSession, data_dir: str) -> DataFrame:

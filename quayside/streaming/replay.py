@@ -38,11 +38,18 @@ def replay(rows: DataFrame, delivery: str, start: Callable[[Feed], StreamingQuer
         writer.parquet(outbox.path, partitionBy="part")
         for name in outbox.names():
             outbox.move(name, landing)
-            try:
-                start(feed).awaitTermination()
-            except StreamingQueryException as error:
-                if PlannedStop.__name__ not in str(error):
-                    raise
-                start(feed).awaitTermination()
+            _catch_up(feed, start)
     finally:
         folder.discard()
+
+
+def _catch_up(feed: Feed, start: Callable[[Feed], StreamingQuery]) -> None:
+    while True:
+        try:
+            start(feed).awaitTermination()
+            return
+        except PlannedStop:
+            continue
+        except StreamingQueryException as error:
+            if PlannedStop.__name__ not in str(error):
+                raise

@@ -1,14 +1,20 @@
 """Ride exports as they arrive. Exports must be delivered whole and oldest first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.merge import may_match, unseen
+from quayside.functions.dates import period_of
+from quayside.functions.sql import exprs
+from quayside.operators.increments import apply_changes, not_stored
+from quayside.operators.joins import lookup
 from quayside.operators.sequences import sessions
+from quayside.plans.scratch import materialize, measured
 from quayside.rides.formats import ARRIVAL, TIMES
 from quayside.rides.load import merge_rides
-from quayside.rides.tables import CHANGED_SHIFTS, SHIFT_RIDES, SHIFTS
+from quayside.rides.tables import SHIFT_RIDES, SHIFTS
 from quayside.rides.taxis import SHIFT_BREAK_SECONDS, SHIFT_SUMS, ride_intervals, workable
 from quayside.sources.raw import SCHEMAS
 from quayside.sources.warehouse import Warehouse
@@ -26,43 +32,40 @@ def merge_exports(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 def track_shifts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep every taxi's shifts current. A late ride may extend a stored shift or join several.
 
-    Only the months from a batch's earliest ride on are read and rewritten. Their new content is
-    stored aside under the batch's label first, so a batch that comes again only repeats the copy.
+    Only the shifts within reach of their taxi's new rides are merged again, and only the months in
+    which one of them really changes are rewritten. Earlier trips are not shuffled.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = feed.label(batch_id)
-        if warehouse.label(CHANGED_SHIFTS) != label:
-            earlier = may_match(warehouse.read(SHIFT_RIDES, range(batch_id)), batch, ["trip_id"])
-            new = unseen(ride_intervals(batch), earlier, ["trip_id"])
-            warehouse.replace_partitions(SHIFT_RIDES, new.withColumn("batch_id", F.lit(batch_id)))
-            rides = workable(warehouse.read(SHIFT_RIDES, [batch_id]))
-            warehouse.replace(CHANGED_SHIFTS, _with_rides(warehouse.read(SHIFTS), rides), label)
-
-        changed = warehouse.read(CHANGED_SHIFTS)
-        months = [row.end_month for row in changed.select("end_month").distinct().collect()]
-        warehouse.replace_partitions(SHIFTS, changed.where("taxi_id IS NOT NULL"), months)
+        if warehouse.appended(SHIFT_RIDES, label) is None:
+            new = not_stored(warehouse, SHIFT_RIDES, ride_intervals(batch), batch)
+            warehouse.append(SHIFT_RIDES, new, label=label)
+        changes = partial(_changes, warehouse, workable(warehouse.appended(SHIFT_RIDES, label)))
+        apply_changes(warehouse, SHIFTS, ["taxi_id", "shift_start"], label, changes, "change < 0")
 
     rides = feed.rows(warehouse.spark, SCHEMAS["city_rides"])
     return feed.start(rides.select(*SHIFT_INPUTS), apply)
 
 
-def _with_rides(shifts: DataFrame, rides: DataFrame) -> DataFrame:
-    """The shifts of the months that `rides` can change.
-
-    Each month that was read also gets a row without a taxi, as it may be left with no other.
-    """
-    horizon = f"min(start_time) - INTERVAL {SHIFT_BREAK_SECONDS} SECONDS"
-    (first_month,) = rides.selectExpr(_month(horizon)).first()
-    within_reach = shifts.where(F.col("end_month") >= first_month)
-    intervals = rides.union(within_reach.drop("end_month"))
+def _changes(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
+    """The shifts that `rides` bring about, with a `change` of 1, and those they end, with -1."""
+    gap = f"INTERVAL {SHIFT_BREAK_SECONDS} SECONDS"
+    spans = exprs(f"min(start_time) - {gap} AS earliest", f"max(end_time) + {gap} AS latest")
+    reach = rides.groupBy("taxi_id").agg(*spans)
+    reach, (first_month,) = measured(reach, period_of("min(earliest)"))
+    recent = warehouse.read(SHIFTS).where(F.col("end_month") >= first_month)
+    reached = (
+        lookup(recent, reach, ["taxi_id"], "inner")
+        .where("shift_end >= earliest AND shift_start <= latest")
+        .select(*SHIFTS.columns)
+    )
+    intervals = rides.union(reached.drop("end_month"))
     merged = sessions(intervals, "taxi_id", SHIFT_BREAK_SECONDS, SHIFT_SUMS)
-    return (
-        merged.selectExpr("*", _month("end_time"))
-        .toDF(*SHIFTS.columns)
-        .unionByName(within_reach.select("end_month").distinct(), allowMissingColumns=True)
+    return materialize(
+        reached.selectExpr("*", "-1 AS change")
+        .union(merged.selectExpr("*", period_of("end_time"), "1"))
+        .groupBy(*SHIFTS.columns)
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0")
     )
-
-
-def _month(time: str) -> str:
-    return f"year({time}) * 100 + month({time})"

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.dates import date_literal
@@ -14,40 +15,32 @@ from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed
 
 
-def track_agents(warehouse: Warehouse, as_of: date, feed: Feed) -> StreamingQuery:
-    """Keep each agent's last sale, and figures for the 30 days up to `as_of`, current."""
-
-    def combine(activity: DataFrame, sales: DataFrame, _: int) -> DataFrame:
-        return (
-            activity.unionByName(sales)
-            .groupBy("sales_agent_id")
-            .agg(
-                *exprs(
-                    "sum(number_of_sales) AS number_of_sales",
-                    "max(last_sale_date) AS last_sale_date",
-                    "sum(recent_sales) AS recent_sales",
-                    "sum(recent_software) AS recent_software",
-                )
-            )
-        )
+def track_agents(warehouse: Warehouse, as_of: date, feed: Feed, shards: int = 16) -> StreamingQuery:
+    """Keep each agent's last sale, and figures for the 30 days up to `as_of`, current.
 
-    sales = (
+    Agents are stored in `shards`, of which a batch rewrites only those with a new sale. Their
+    number has to stay the same for as long as the feed's checkpoint does.
+    """
+    totals = (
         feed.rows(warehouse.spark, SCHEMAS["agent_sales"])
         .where("sales_agent_id IS NOT NULL")
-        .selectExpr(
-            "sales_agent_id",
-            "1 AS number_of_sales",
-            "sales_date AS last_sale_date",
-            f"IF({is_recent(as_of)}, 1, 0) AS recent_sales",
-            f"IF({is_recent(as_of)}, software_sales, NULL) AS recent_software",
+        .groupBy("sales_agent_id")
+        .agg(
+            *exprs(
+                "count(*) AS number_of_sales",
+                "max(sales_date) AS last_sale_date",
+                f"count_if({is_recent(as_of)}) AS recent_sales",
+                f"sum(IF({is_recent(as_of)}, software_sales, NULL)) AS recent_software",
+            )
         )
+        .withColumn("shard", F.pmod(F.xxhash64("sales_agent_id"), F.lit(shards)))
     )
-    return feed.fold(sales, warehouse, AGENT_ACTIVITY, combine)
+    return feed.keep_totals(totals, warehouse, AGENT_ACTIVITY, ["sales_agent_id"])
 
 
 def agent_activity(warehouse: Warehouse, agents: DataFrame, as_of: date) -> DataFrame:
     """Every known agent's tracked figures, and whether the agent has been idle for over 30 days."""
-    tracked = warehouse.read(AGENT_ACTIVITY)
+    tracked = warehouse.read(AGENT_ACTIVITY).drop("shard")
     known = agents.select("sales_agent_id").join(tracked, "sales_agent_id", "left")
     silence = f"datediff({date_literal(as_of)}, last_sale_date)"
     return with_exprs(

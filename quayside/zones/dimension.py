@@ -1,11 +1,11 @@
-"""The stored zone dimension and its two grids."""
+"""The stored zone dimension, its spatial index and its two grids."""
 
 from pyspark.sql import DataFrame
 
 from quayside.functions import fields
 from quayside.functions.geometry import GEOMETRY_TYPE
 from quayside.operators import grid
-from quayside.operators.spatial import ShapeIndex
+from quayside.operators.spatial import ShapeIndex, StoredShapeIndex, index_table, shapes_digest
 from quayside.plans.parallel import spread, together
 from quayside.sources.csv import REJECT_COLUMNS, CsvFormat, Layout, parse_lines, records, rejects
 from quayside.sources.tables import Table
@@ -75,8 +75,9 @@ GRID_PIECES = Table(
     "zone_grid_pieces",
     {**_CELL_KEY, "covered_share": "double", "geometry": GEOMETRY_TYPE},
 )
+TILE_INDEX = index_table("cabs_stage", "zone_tiles")
 
-TABLES = (ZONES, REJECTED_LINES, INVALID_SHAPES, GRID_SHAPES, GRID_CELLS, GRID_PIECES)
+TABLES = (ZONES, REJECTED_LINES, INVALID_SHAPES, GRID_SHAPES, GRID_CELLS, GRID_PIECES, TILE_INDEX)
 
 # A piece that covers no more of its cell than this only touches the cell.
 _SLIVER_SHARE = 0.000001
@@ -117,35 +118,48 @@ def build_zones(
     )
 
 
+def build_zones_from_shapes(warehouse: Warehouse, shapes: DataFrame) -> None:
+    """Replace the dimension, without a lookup, by the valid shapes with an id and a borough."""
+    zones = with_geometry(shapes).dropna(subset=["location_id", "borough", "geometry"])
+    warehouse.replace(ZONES, zones)
+
+
 def import_zone_files(
     warehouse: Warehouse, lookup_lines: DataFrame, polygon_lines: DataFrame
 ) -> None:
-    """Build the dimension and both grids from the lines of the lookup and polygon files."""
+    """Build the dimension from the lookup and polygon files, and the grids if it has changed."""
     polygons = parse_lines(polygon_lines, POLYGON_CSV)
     build_zones(warehouse, lookup_lines, records(polygons), rejects(polygons))
     zones = warehouse.read(ZONES)
-    together(
-        warehouse.spark,
-        lambda: build_grid_cells(warehouse, zones),
-        lambda: build_grid_pieces(warehouse, zones),
-    )
+    digest = shapes_digest(zones, "location_id")
+    if any(warehouse.label(table) != digest for table in (GRID_CELLS, GRID_PIECES)):
+        together(
+            warehouse.spark,
+            lambda: build_grid_cells(warehouse, zones, digest),
+            lambda: build_grid_pieces(warehouse, zones, digest),
+        )
 
 
-def build_grid_cells(warehouse: Warehouse, shapes: DataFrame) -> None:
+def build_grid_cells(warehouse: Warehouse, shapes: DataFrame, label: str | None = None) -> None:
     """Replace the tables of numbered shapes and of the unclipped cells over their boxes."""
     warehouse.replace(GRID_SHAPES, distinct_shapes(shapes))
-    warehouse.replace(GRID_CELLS, grid.grid_cells(spread(warehouse.read(GRID_SHAPES)), SHAPE_KEY))
+    cells = grid.grid_cells(spread(warehouse.read(GRID_SHAPES)), SHAPE_KEY)
+    warehouse.replace(GRID_CELLS, cells, label)
 
 
-def build_grid_pieces(warehouse: Warehouse, shapes: DataFrame) -> None:
+def build_grid_pieces(warehouse: Warehouse, shapes: DataFrame, label: str | None = None) -> None:
     """Replace the table of pieces into which those cells cut each shape."""
     pieces = grid.clip_to_grid(distinct_shapes(shapes), SHAPE_KEY)
-    warehouse.replace(GRID_PIECES, pieces.where(f"covered_share > {_SLIVER_SHARE}"))
+    warehouse.replace(GRID_PIECES, pieces.where(f"covered_share > {_SLIVER_SHARE}"), label)
+
+
+def current_index(warehouse: Warehouse) -> ShapeIndex:
+    """The stored index of the dimension's zones, which is rebuilt first if those have changed."""
+    return StoredShapeIndex(warehouse, TILE_INDEX, warehouse.read(ZONES), "location_id")
 
 
 def stored_zone_index(warehouse: Warehouse) -> ShapeIndex:
-    """An index for locating points in the zones of the dimension."""
-    zones = warehouse.read(ZONES)
-    if zones.isEmpty():
+    """The `current_index` for a load, which makes no sense without any zones."""
+    if warehouse.read(ZONES).isEmpty():
         raise LookupError(f"there are no zones yet; land {LOOKUP_FILE} and {POLYGON_FILE} first")
-    return ShapeIndex(zones, "location_id")
+    return current_index(warehouse)

@@ -312,6 +312,62 @@ def _substances() -> list[tuple]:
     return [(row_id, *row) for row_id, row in enumerate(rows)]
 
 
+def fact_line(practice: str, cost: str, period: int = 201812, name: str = "Tab") -> str:
+    """A line of a prescription file, which is sound unless an argument spoils it."""
+    return f"Q1 ,P1,{practice},0101010A0AAAAAA,{name},0002,1,{cost},3,{period}"
+
+
+def address_line(practice: str, name: str = "Surgery", period: int = 201812) -> str:
+    """The same for an address file."""
+    return f"{period},{practice},{name},,,,,AB1 2CD\r"
+
+
+def _monthly_file_lines() -> list[tuple]:
+    def facts(period: int, *costs: str) -> list[str]:
+        return ["header", *(fact_line(who, cost, period) for who in "ABC" for cost in costs)]
+
+    def places(period: int, practices: str, name: str) -> list[str]:
+        return [address_line(practice, name, period) for practice in practices]
+
+    names = ['"Two\r\nlines "', '"Blank\n\nline"', f'"Like\n{fact_line("A", "9")}\nit"']
+    names += ['"a""\n""b"', "n" * 61, 'stray " quote', 'stray " again', '"x"y', '"\r\r\n"']
+    odd = [fact_line("B", "1", 201801, name) for name in names]
+    odd += ["", "cut", *facts(201801, "1e3", " 2.005 ", ""), f'{odd[0]},"sur\nplus"']
+    odd += ['"never closed', *facts(201801, "8", "9", "10")]
+    days = [
+        {
+            "T201801CHEM%20SUBS.CSV": ['"two-line\nheader"', "0101,Section"],
+            "T201801ADDR%20BNFT.csv": places(201801, "AB", '"First,\nfloor"'),
+            "T201801PDPI%20BNFT.CSV": facts(201801, "1", "1") + odd,
+            "T201802PDPI%20BNFT.CSV": facts(201802, "2"),
+            "T201803ADDR%20BNFT.CSV": places(201803, "ABC", "Only") + ["cut"] * 10,
+            "T201803PDPI%20BNFT.CSV": facts(201803, "3"),
+            "T201803PDPI%20BNFT%20PART2.CSV": facts(201803, "4"),
+            "T201804ADDR%20BNFT.CSV": places(201804, "A", "Failed") + ["cut"] * 11,
+            "T201804PDPI%20BNFT.CSV": facts(201804, "5"),
+        },
+        {
+            "T201801CHEM%20SUBS.CSV": ["header", "0101010A0,Substance"],
+            "T201801ADDR%20BNFT%20PART2.CSV": places(201801, "BC", "Second part"),
+            "T201802PDPI%20BNFT.CSV": facts(201802, "6") + ["cut"] * 10_001,
+            "T201803PDPI%20BNFT%20PART2.CSV": ["only a header"],
+            "T201803ADDR%20BNFT.CSV": ["cut"] * 11,
+        },
+        {
+            "T201801ADDR%20BNFT.csv": places(201801, "C", "Corrected"),
+            "T201802ADDR%20BNFT.CSV": places(201802, "AB", "Late"),
+            **dict.fromkeys(["T201803PDPI BNFT.csv", "t201803PDPI%20BNFT.csv"], facts(201803, "7")),
+        },
+    ]
+    lines = [
+        (date(2018, 4, day), name, line_no + line_no // 3 * 16_000, text)
+        for day, files in enumerate(days, 1)
+        for name, rows in files.items()
+        for line_no, text in enumerate("\n".join(rows).split("\n"), 1)
+    ]
+    return [(line_id, *line) for line_id, line in enumerate(lines)]
+
+
 def link(href: str) -> str:
     return f'<a data-ga-event="download" href="{href}">CSV</a>'
 
@@ -369,7 +425,10 @@ def tables() -> dict[str, list]:
     }
     return {
         "lookup_lines": line_rows(lookup_files),
-        "zone_shapes": [(zone, 1.5, wkt, None, f"Zone {zone}", "Ignored") for zone, wkt in SHAPES],
+        "zone_shapes": [
+            (zone, 1.5, wkt, None, f"Zone {zone}", None if zone == 1 else "Rough")
+            for zone, wkt in SHAPES
+        ],
         "cab_trip_lines": line_rows(trip_files(chance)),
         "cab_trip_corrections": line_rows(CORRECTIONS),
         "cab_trips_staged": _staged_trips(chance),
@@ -377,6 +436,7 @@ def tables() -> dict[str, list]:
         "prescriptions": _prescriptions(chance),
         "practice_addresses": _addresses(chance),
         "substances": _substances(),
+        "rx_file_lines": _monthly_file_lines(),
         "portal_pages": _pages(),
         "agent_sales": _sales(chance),
         "sales_agents": [(n, None, chance.choice([None, *range(22)])) for n in range(80)],

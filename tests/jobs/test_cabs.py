@@ -21,6 +21,7 @@ SQL = {
     queries.cab_domain_check: expected.CAB_DOMAIN_CHECK,
     queries.cab_trip_numbering: expected.CAB_TRIP_NUMBERING,
     queries.trip_zone_backfill: expected.TRIP_ZONE_BACKFILL,
+    queries.zone_change_relocate: expected.ZONE_CHANGE_RELOCATE,
     queries.cab_file_quality: expected.CAB_FILE_QUALITY,
     queries.cab_monthly_summary: expected.CAB_MONTHLY_SUMMARY,
     queries.cab_operator_share: expected.CAB_OPERATOR_SHARE,

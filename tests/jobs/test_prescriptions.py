@@ -8,6 +8,8 @@ from tests.support import assert_one_to_one, assert_same_rows, in_order
 
 SQL = {
     queries.rx_import_status: expected.RX_IMPORT_STATUS,
+    queries.rx_csv_parse: expected.RX_CSV_PARSE,
+    queries.rx_delivery_load: expected.RX_DELIVERY_LOAD,
     queries.rx_load_audit: expected.RX_LOAD_AUDIT,
     queries.prescriptions_load_resume: expected.PRESCRIPTIONS_LOAD_RESUME,
     queries.rx_month_replace: expected.RX_MONTH_REPLACE,

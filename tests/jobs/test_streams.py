@@ -8,6 +8,7 @@ from tests.support import assert_one_to_one, assert_same_rows
 SQL = {
     queries.stream_cab_file_load: expected.STREAM_CAB_FILE_LOAD,
     queries.stream_cab_deliveries: expected.STREAM_CAB_DELIVERIES,
+    queries.stream_cab_versions: expected.STREAM_CAB_VERSIONS,
     queries.stream_rx_deliveries: expected.STREAM_RX_DELIVERIES,
     queries.stream_zone_demand: expected.STREAM_ZONE_DEMAND,
     queries.stream_taxi_shifts: expected.STREAM_TAXI_SHIFTS,

@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from quayside.sources.lines import LINE_COLUMNS
 from quayside.sources.raw import SCHEMAS
-from quayside.sources.tables import ddl
+from quayside.sources.tables import Table, ddl
+from quayside.sources.warehouse import Warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -115,6 +117,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+class Crashing(Warehouse):
+    """Dies right before or right after it writes a `table`, once it has `spared` some writes."""
+
+    def __init__(self, warehouse: Warehouse, when: str, table: Table, spared: int = 0) -> None:
+        super().__init__(warehouse.spark, warehouse.root)
+        self._when, self._table, self._spared = when, table, spared
+        for name in ("append", "replace", "replace_partitions"):
+            setattr(self, name, partial(self._write, getattr(self, name)))
+
+    def _write(self, write, table, *arguments, **options):
+        self._spared -= table is self._table
+        if self._spared >= 0:
+            return write(table, *arguments, **options)
+        if table is self._table and self._spared == -1 and self._when == "after":
+            write(table, *arguments, **options)
+        raise OSError("simulated crash")
+
+
 class Tables:
     """A folder of raw tables, open to both Spark and DuckDB."""
 

@@ -8,14 +8,17 @@ from quayside import LandingFolder, LineTable, Warehouse
 from quayside.cabs import setup, staging, tables, upkeep
 from quayside.cabs.load import load_landing_folder, load_pending, reload_files
 from quayside.cabs.manifest import refresh_manifest
+from quayside.cabs.relocation import relocate_trips
+from quayside.operators import spatial
 from quayside.plans.drill import run_until_stored
 from quayside.plans.manifest import Manifest
 from quayside.plans.runlog import RunLog
+from quayside.sources.lines import IDS_PER_FILE
 from quayside.zones import dimension
 from quayside.zones.locate import zone_index
 from tests import awkward
 from tests.landed import CAB_LOOKUPS, DECEMBER, JANUARY, trip_file
-from tests.support import frame, line_frame, rows_of, write_files
+from tests.support import Crashing, frame, line_frame, rows_of, write_files
 
 
 @pytest.fixture(scope="module")
@@ -99,12 +102,58 @@ def test_a_reload_leaves_other_files_alone_and_keeps_ids_unique(spark, warehouse
     trips, stamp = state()
 
     corrected = LineTable(line_frame(spark, {DECEMBER: trip_file("7", "8")}))
+    reloaded = [(DECEMBER, 2 * IDS_PER_FILE + 2, 7), (DECEMBER, 2 * IDS_PER_FILE + 3, 8)]
     for _ in range(2):
         reload_files(warehouse, corrected, zones, [DECEMBER, "unlisted.csv"])
-        assert state() == ([*trips[:2], (DECEMBER, 4, 7), (DECEMBER, 5, 8)], stamp)
+        assert state() == ([*trips[:2], *reloaded], stamp)
     assert warehouse.read(tables.REJECTED_LINES).isEmpty()
 
 
+def test_trip_ids_are_unique_whatever_the_line_numbers(spark, warehouse, zones):
+    numbers = {JANUARY: [2, 2, 3], DECEMBER: [-5, 0, IDS_PER_FILE + 2, 2**63 - 1]}
+    lines = [(1, name, n, awkward.yellow_line()) for name in numbers for n in numbers[name]]
+    list_files(warehouse, JANUARY, DECEMBER)
+    load_pending(warehouse, LineTable(frame(spark, "cab_trip_lines", lines)), zones)
+    in_own_range = f"every(trip_id DIV {IDS_PER_FILE} = src_file_id)"
+    trips = warehouse.read(tables.TRIPS)
+    assert rows_of(trips, "count(DISTINCT trip_id)", in_own_range) == [(7, True)]
+
+
+def test_the_index_is_built_only_for_new_zones_and_the_trips_follow(
+    warehouse, tmp_path, monkeypatch
+):
+    def load(files, through=warehouse):
+        load_landing_folder(through, write_files(tmp_path / "landing", files))
+
+    def stored(*file_ids):
+        return warehouse.read(tables.TRIPS, file_ids)
+
+    builds, tiled = [], spatial._tiled
+    monkeypatch.setattr(spatial, "_tiled", lambda *given: builds.append(given) or tiled(*given))
+    header, *shapes = CAB_LOOKUPS[dimension.POLYGON_FILE]
+    on_island = ["header", awkward.yellow_line("2,2", "2,2")]
+    with_ids = ["header", f"1,{awkward.TIMES},1,2,1,N,3,3,2,8,0,0,0,0,.3,8.3"]
+    load({**CAB_LOOKUPS, JANUARY: trip_file("1"), "yellow_tripdata_2016-07.csv": with_ids})
+    load({DECEMBER: on_island, dimension.POLYGON_FILE: [header, *reversed(shapes), shapes[0]]})
+    assert len(builds) == 1
+
+    january, december, july = (n for (n,) in rows_of(warehouse.read(tables.TRIPS), "src_file_id"))
+    zone_ids = ["pickup_location_id", "dropoff_location_id"]
+    untouched = sorted(stored(december, july).inputFiles())
+    other_columns = rows_of(stored(january).drop(*zone_ids))
+
+    # Zone 3 becomes zone 5, and the first try dies with the new index stored.
+    renumbered = {dimension.POLYGON_FILE: [header, *shapes[:2], f"5{shapes[2][1:]}"]}
+    with pytest.raises(OSError, match="simulated crash"):
+        load(renumbered, Crashing(warehouse, "before", tables.TRIPS))
+    load({})
+    assert rows_of(stored(january, december, july), *zone_ids) == [(1, 5), (2, 2), (3, 3)]
+    assert rows_of(stored(january).drop(*zone_ids)) == other_columns
+    assert sorted(stored(december, july).inputFiles()) == untouched
+    assert rows_of(warehouse.read(tables.RELOCATIONS)) == [("trips", january, 1)]
+    assert relocate_trips(warehouse).isEmpty() and len(builds) == 2
+
+
 def test_a_stamped_file_is_in_the_log_before_the_run_ends(spark, warehouse, zones):
     seen = []
 
@@ -167,9 +216,10 @@ def test_a_backfill_changes_only_missing_zones(spark, zones, tmp_path):
         {"stage_id": 2, "file_month": date(2015, 1, 1), **points, "pickup_locationid": 9},
         {"stage_id": 3, "file_month": date(2019, 1, 1), **both_zones},
     ]
-    warehouse, trips = Warehouse(spark, str(tmp_path)), frame(spark, "cab_trips_staged", rows)
+    warehouse = Warehouse(spark, str(tmp_path))
+    trips = frame(spark, "cab_trips_staged", [{**row, "file_id": 1} for row in rows])
     warehouse.replace(tables.STAGED_TRIPS, trips)
-    untouched = sorted(tmp_path.glob("**/file_month=2019-01-01/*"))
+    untouched = sorted(tmp_path.glob("**/file_month=2019-01-01/*/*"))
     upkeep.backfill_stored_zones(warehouse, zones)
     upkeep.backfill_stored_zones(warehouse, zones)
 
@@ -177,4 +227,4 @@ def test_a_backfill_changes_only_missing_zones(spark, zones, tmp_path):
     changed = ["pickup_locationid", "dropoff_locationid", "backfilled"]
     assert rows_of(stored, *changed) == [(None, None, True), (1, 3, True), (8, 9, False)]
     assert rows_of(stored.drop(*changed)) == rows_of(trips.drop(*changed))
-    assert sorted(tmp_path.glob("**/file_month=2019-01-01/*")) == untouched
+    assert sorted(tmp_path.glob("**/file_month=2019-01-01/*/*")) == untouched

@@ -7,7 +7,7 @@ from decimal import Decimal
 from quayside.plans.manifest import Manifest
 from quayside.prescriptions import addresses, discovery, facts, kinds, reports, tables
 from quayside.prescriptions.load import load_landing_folder
-from tests.awkward import link
+from tests.awkward import address_line, link
 from tests.landed import monthly_files
 from tests.support import frame, rows_of, write_files
 
@@ -31,16 +31,16 @@ def test_a_backfill_and_a_reload_keep_keys_and_the_newest_name(warehouse, tmp_pa
     assert stored() == [(201811, 2, 2, "New name", 2), (201812, 3, 2, "New name", 1)]
 
 
-def test_a_second_file_for_a_month_stays_pending_with_an_error(warehouse, tmp_path):
-    first, second = "T201812PDPI BNFT.csv", "T201812PDPI BNFT part2.csv"
-    files = monthly_files(201812, ["1", "2"])
-    landing = write_files(tmp_path / "in", {**files, second: monthly_files(201812, ["9"])[first]})
-    for _ in range(2):
-        assert load_landing_folder(warehouse, landing)[second].failed
+def test_a_requeued_address_file_takes_the_facts_of_its_month_along(warehouse, tmp_path):
+    name, files = "T201812ADDR BNFT.csv", monthly_files(201812, ["1", "2"])
+    landing = write_files(tmp_path / "in", {**files, name: [address_line("B2")]})
+    load_landing_folder(warehouse, landing)
+    assert warehouse.read(tables.FACTS).isEmpty()
+
+    write_files(tmp_path / "in", files)
+    Manifest(warehouse, tables.MANIFEST).requeue(f"file_name = '{name}'")
+    assert list(load_landing_folder(warehouse, landing)) == [name, "T201812PDPI BNFT.csv"]
     assert rows_of(warehouse.read(tables.FACTS), "act_cost") == [(1,), (2,)]
-    assert rows_of(Manifest(warehouse, tables.MANIFEST).pending(), "file_name") == [(second,)]
-    errors = warehouse.read(tables.LOG.details).where("log_level = 'ERROR'")
-    assert rows_of(errors, "run_id", "file_name") == [(1, second), (2, second)]
 
 
 def test_the_log_accounts_for_every_row_by_its_reason(warehouse, tmp_path):
@@ -93,7 +93,7 @@ def test_a_reloaded_address_month_keeps_known_keys_and_sets_bad_postcodes_aside(
         month = {"row_id": 1, "file_period": 201812, "row_period": 201812}
         rows = [{**month, "practice": key, "postcode_full": postcodes[key]} for key in postcodes]
         screened = kinds.ADDRESSES.screen(frame(spark, "practice_addresses", rows))
-        addresses.store_addresses(warehouse, screened, [201812])
+        addresses.store_addresses(warehouse, screened, [kinds.ADDRESSES.staged_file(201812)])
 
     store({"B": "B1 1", "C": "C1 1"})
     store({"B": "B1 1"})

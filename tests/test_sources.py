@@ -1,5 +1,7 @@
 """Reading text files and storing tables. The damaged lines are made up for the tests."""
 
+import csv as plain_csv
+import random
 from pathlib import Path
 
 import pytest
@@ -62,6 +64,56 @@ def test_landed_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
     assert in_splits == rows_of(folder.read(file_ids))
 
 
+def test_lines_keep_their_numbers_if_the_split_size_changes_between_reads(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": [str(n) for n in range(1, 3001)]})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = LandingFolder(spark, str(tmp_path)).file("a.csv")
+    assert lines.sparkSession is spark
+    for size in ("300", "1000000"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            assert rows_of(lines, "line_id", "line_text") == [(n, str(n)) for n in range(1, 3001)]
+
+
+@pytest.mark.parametrize(("split_bytes", "block_lines"), [(700, 2), (3000, 37), (10**6, 10**6)])
+def test_fields_that_span_lines_equal_those_of_python(spark, tmp_path, split_bytes, block_lines):
+    draw, columns = random.Random(0), ["a", "b", "c"]
+
+    def field(number):
+        parts = ["x", "é", " ", ",", '"', '""'] + ["\n", "\n\n", '"\n'] * (number % 100 < 60)
+        return "".join(draw.choices(parts, k=draw.choice([0, 1, 3, 3, 20])))
+
+    with open(tmp_path / "notes.csv", "w+", newline="") as file:
+        plain_csv.writer(file).writerows([field(n) for _ in columns] for n in range(400))
+        file.seek(0)
+        _, *wanted = (tuple(value or None for value in row) for row in plain_csv.reader(file))
+
+    csv = CsvFormat(dict.fromkeys(columns, fields.TEXT), multiline=True, block_lines=block_lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        parsed = parse_lines(LandingFolder(spark, str(tmp_path)).file("notes.csv"), csv)
+        rows = rows_of(parsed, "line_no", "reason", *columns)
+    assert [row[1:] for row in rows] == [(None, *row) for row in wanted]
+
+
+def test_a_stray_quote_never_gathers_the_rest_of_its_file(spark, at_scale):
+    filler = ["9,z", ""] * 50
+    files = {
+        "unclosed.csv": ["1,a", '2,"b', *filler],
+        "malformed.csv": ['2,b"', *filler, '3,c"', "1,a"],
+        "sound.csv": ['1,a,"long surplus', *filler, '"'],
+    }
+    layout = Layout(list(PAIR), allow_surplus=True)
+    csv = CsvFormat(PAIR, [layout], header=False, multiline=True, block_lines=8)
+    rows = sorted(parse_lines(line_frame(spark, files), csv).collect())
+    assert [(row.id, row.line_count, row.reason) for row in rows if row.reason != "continued"] == [
+        *((1, 1, None), (None, 101, "quoting")),
+        *((None, 102, "quoting"), (1, 1, None)),
+        (1, 102, None),
+    ]
+    assert max(row.line_text.count("\n") for row in rows if row.reason) < 2 * csv.block_lines
+    for name, lines in files.items():
+        assert "\n".join(row.line_text for row in rows if row.file_name == name) == "\n".join(lines)
+
+
 def test_a_table_can_be_appended_to_and_rewritten_from_itself(spark, warehouse):
     assert rows_of(warehouse.read(PEOPLE)) == []
     warehouse.append(PEOPLE, spark.range(1))
@@ -99,6 +151,19 @@ def test_replacing_partitions_clears_the_empty_ones_and_leaves_the_rest(spark, t
     assert sorted(tmp_path.glob("**/month=3/*")) == untouched
 
 
+def test_a_partition_may_be_named_by_several_columns(spark, tmp_path):
+    columns = {**MONTHS.columns, "part": "string"}
+    parts = Table("crm", "parts", columns, partition_by=("month", "part"))
+    rows = [(1, 10, "a"), (1, 11, "b/%"), (2, 20, "a"), (2, 21, "b/%")]
+    warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="split")
+    warehouse.replace_partitions(parts, frame(spark, "month int, id bigint, part string", rows))
+
+    negated = warehouse.read(parts).where("id <> 11").selectExpr("month", "-id AS id", "part")
+    warehouse.replace_partitions(parts, negated, [(1, "b/%"), (2, "a")])
+    assert rows_of(spark.table("split_crm.parts"), "id") == [(-20,), (10,), (21,)]
+    assert rows_of(warehouse.read(parts, [1, (2, "b/%")]), "id") == [(10,), (21,)]
+
+
 def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path):
     Warehouse(spark, str(tmp_path)).replace(PEOPLE, spark.range(1))
     later_run = Warehouse(spark, str(tmp_path))

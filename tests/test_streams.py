@@ -3,19 +3,21 @@
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside import Table, Warehouse
 from quayside.cabs import tables as cab_tables
 from quayside.cabs.manifest import refresh_manifest
 from quayside.plans.manifest import Manifest
+from quayside.plans.runlog import RunLog
+from quayside.plans.scratch import shared_folder
 from quayside.prescriptions import kinds
 from quayside.prescriptions import tables as prescription_tables
 from quayside.rides.dimensions import load_places
-from quayside.rides.tables import CHANGED_SHIFTS, SHIFTS, TRIPS
+from quayside.rides.tables import SHIFT_RIDES, SHIFTS, TRIPS
 from quayside.sales.tables import AGENT_ACTIVITY
 from quayside.sources.raw import SCHEMAS
 from quayside.streaming import cabs, prescriptions, rides, sales
@@ -23,24 +25,7 @@ from quayside.streaming.feed import Feed
 from quayside.zones.locate import zone_index
 from tests import awkward
 from tests.landed import DECEMBER, JANUARY, RIDE_LOOKUPS, monthly_files, trip_file
-from tests.support import arrow_table, frame, line_frame, rows_of, write_files
-
-
-class Crashing(Warehouse):
-    """Dies right before or right after it writes a `table`, so Spark sends the batch again."""
-
-    def __init__(self, warehouse: Warehouse, when: str, table: Table) -> None:
-        super().__init__(warehouse.spark, warehouse.root)
-        self._when, self._table = when, table
-        for name in ("append", "replace", "replace_partitions"):
-            setattr(self, name, partial(self._write, getattr(self, name)))
-
-    def _write(self, write, table, *arguments, **options):
-        if table is not self._table:
-            return write(table, *arguments, **options)
-        if self._when == "after":
-            write(table, *arguments, **options)
-        raise OSError("simulated crash")
+from tests.support import Crashing, arrow_table, frame, line_frame, line_rows, rows_of, write_files
 
 
 def crash_and_restart(start, crashing, warehouse):
@@ -75,10 +60,12 @@ def test_a_batch_that_comes_again_is_counted_once(warehouse, feed, when):
 
     deliver(feed, "2", "agent_sales", [{"sales_agent_id": 1, "sales_date": date(2001, 1, 1)}])
     sales.track_agents(warehouse, as_of, feed).awaitTermination()
-    assert rows_of(warehouse.read(AGENT_ACTIVITY)) == [(1, 3, as_of, 2, None)]
+    assert rows_of(warehouse.read(AGENT_ACTIVITY).drop("shard")) == [(1, 3, as_of, 2, None)]
 
 
-@pytest.mark.parametrize(("when", "table"), [("before", CHANGED_SHIFTS), ("after", SHIFTS)])
+@pytest.mark.parametrize(
+    ("when", "table"), [("after", SHIFT_RIDES), ("before", SHIFTS.journal), ("after", SHIFTS)]
+)
 def test_a_late_ride_joins_two_shifts_even_across_a_crash(warehouse, feed, when, table):
     def at(hour):
         return datetime(2016, 1, 31, 19) + timedelta(hours=hour)
@@ -89,19 +76,22 @@ def test_a_late_ride_joins_two_shifts_even_across_a_crash(warehouse, feed, when,
         return dict(zip(rides.SHIFT_INPUTS, values, strict=True))
 
     first = [ride("old", -999, -999), ride("a", -3, -3), ride("b", 3, 4), ride("c", 7, 8)]
-    deliver(feed, "1", "city_rides", first)
+    deliver(feed, "1", "city_rides", [*first, ride("march", 999, 999)])
     rides.track_shifts(warehouse, feed).awaitTermination()
-    assert warehouse.read(SHIFTS).count() == 4
-    december = warehouse.read(SHIFTS, [201512]).inputFiles()
+    assert warehouse.read(SHIFTS).count() == 5
+    untouched = sorted(warehouse.read(SHIFTS, [201512, 201603]).inputFiles())
 
-    deliver(feed, "2", "city_rides", [ride("d", 5, 6), ride("a", -3, 11), ride("e", -2, 2)])
+    second = [ride("d", 5, 6), ride("a", -3, 11), ride("e", -2, 2), ride("april", 1999, 1999)]
+    deliver(feed, "2", "city_rides", second)
     start = partial(rides.track_shifts, feed=feed)
     crash_and_restart(start, Crashing(warehouse, when, table), warehouse)
     assert rows_of(warehouse.read(SHIFTS)) == [
         ("ant", at(-999), at(-999), 1, 1, 201512),
         ("ant", at(-3), at(8), 5, 5, 201602),
+        ("ant", at(999), at(999), 1, 1, 201603),
+        ("ant", at(1999), at(1999), 1, 1, 201604),
     ]
-    assert warehouse.read(SHIFTS, [201512]).inputFiles() == december
+    assert sorted(warehouse.read(SHIFTS, [201512, 201603]).inputFiles()) == untouched
 
 
 def test_zone_demand_is_not_doubled_by_a_crash(warehouse, zones, feed):
@@ -112,6 +102,26 @@ def test_zone_demand_is_not_doubled_by_a_crash(warehouse, zones, feed):
     assert rows_of(warehouse.read(cab_tables.ZONE_DEMAND), "trips") == [(1,)]
 
 
+def test_a_late_trip_counts_and_rewrites_only_its_own_month(warehouse, zones, feed, at_scale):
+    def trips(*years):
+        point = {"pickup_longitude": 0.5, "pickup_latitude": 0.5}
+        return [{**point, "pickup_datetime": datetime(year, 1, 2)} for year in years]
+
+    demand = partial(warehouse.read, cab_tables.ZONE_DEMAND)
+    deliver(feed, "1", "cab_trips_staged", trips(2009, 2016, 2099))
+    cabs.track_zone_demand(warehouse, zones, feed).awaitTermination()
+    untouched = sorted(demand([201601, 209901]).inputFiles())
+
+    deliver(feed, "2", "cab_trips_staged", trips(2009))
+    stream = cabs.track_zone_demand(warehouse, zones, feed)
+    stream.awaitTermination()
+    totals = rows_of(demand(), "pickup_month", "pickup_location_id", "trips")
+    assert totals == [(200901, 1, 2), (201601, 1, 1), (209901, 1, 1)]
+    assert sorted(demand([201601, 209901]).inputFiles()) == untouched
+    (state,) = stream.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (3, 1)
+
+
 def test_discovered_files_are_not_doubled_by_a_crash(warehouse, feed):
     page = (1, "page", datetime(2019, 1, 1), awkward.link("http://a.example/T201801A.csv"))
     deliver(feed, "1", "portal_pages", [page])
@@ -147,7 +157,7 @@ def test_a_trip_file_waits_for_its_listing_and_for_its_skip_to_end(warehouse, zo
     start(warehouse).awaitTermination()
     assert report() == [(JANUARY, "unlisted", 0, None)]
 
-    # The crash comes between logging the file and stamping it.
+    # The crash comes while the list is merged into the manifest.
     write_files(Path(feed.landing, "2"), {"trip_urls.txt": awkward.TRIP_URLS})
     crash_and_restart(start, Crashing(warehouse, "before", cab_tables.MANIFEST), warehouse)
 
@@ -162,6 +172,56 @@ def test_a_trip_file_waits_for_its_listing_and_for_its_skip_to_end(warehouse, zo
     assert report() == [(JANUARY, "loaded", 1, 1), (DECEMBER, "loaded", 1, 2)]
 
 
+@pytest.mark.parametrize(
+    ("when", "table", "spared", "logged", "stamped"),
+    [
+        ("after", cab_tables.DELIVERIES, 0, False, False),
+        ("after", cab_tables.TRIPS, 0, False, False),
+        ("before", cab_tables.MANIFEST, 1, True, False),
+        ("after", cab_tables.MANIFEST, 1, True, True),
+    ],
+)
+def test_each_version_is_logged_once_wherever_a_crash_falls(
+    spark, warehouse, zones, feed, when, table, spared, logged, stamped
+):
+    def land(number, *totals):
+        deliver(feed, str(number), "cab_trip_lines", line_rows({JANUARY: trip_file(*totals)}))
+
+    refresh_manifest(warehouse, line_frame(spark, {"urls": awkward.TRIP_URLS}))
+    start = partial(cabs.load_trip_lines, zones=zones, feed=feed)
+    land(1, "1", "bad")
+    start(warehouse).awaitTermination()
+
+    land(2, "2", "bad")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        start(Crashing(warehouse, when, table, spared)).awaitTermination()
+    assert rows_of(RunLog(warehouse, cab_tables.LOG).by_file(), "logged_loads") == [(1 + logged,)]
+    assert rows_of(warehouse.read(cab_tables.MANIFEST), "max(loaded_version)") == [(1 + stamped,)]
+
+    land(3, "3")
+    start(warehouse).awaitTermination()
+    columns = ["version_no", "status", "logged_loads", "rejected_lines", "amount_total"]
+    assert rows_of(cabs.version_report(warehouse), *columns) == [
+        (1, "replaced", 1, 1, None),
+        (2, "replaced", 1, 1, None),
+        (3, "current", 1, 0, 3),
+    ]
+
+
+def test_ids_stay_unique_and_scratch_flat_over_many_deliveries(spark, warehouse, zones, feed):
+    names = [f"yellow_tripdata_2010-{month:02}.csv" for month in range(1, 11)]
+    refresh_manifest(warehouse, line_frame(spark, {"urls": [f"site/{name}" for name in names]}))
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    for name in names:
+        # Line ids start again in every delivery.
+        deliver(feed, name, "cab_trip_lines", line_rows({name: trip_file("1", "2")}))
+        cabs.load_trip_lines(warehouse, zones, feed).awaitTermination()
+        assert set(scratch.iterdir()) <= before
+    counts = ["count(DISTINCT line_id)", "count(DISTINCT trip_id)"]
+    assert rows_of(warehouse.read(cab_tables.TRIPS), *counts) == [(2, 20)]
+
+
 def test_prescriptions_wait_for_their_addresses_even_across_a_crash(warehouse, feed):
     def report():
         files = prescriptions.delivery_report(warehouse).where("file_kind = 'prescriptions'")
