@@ -48,6 +48,6 @@ def period_of(month: str) -> str:
     return f"(int(({month}) DIV 12) * 100 + ({month}) % 12 + 1)"
 
 
-def period_of(time: str) -> str:
+def period_at(time: str) -> str:
     """The month of a date or time as the number YYYYMM."""
     return f"year({time}) * 100 + month({time})"

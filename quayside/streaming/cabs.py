@@ -11,7 +11,7 @@ from quayside.cabs import tables
 from quayside.cabs.layouts import with_layout
 from quayside.cabs.load import load_pending
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
-from quayside.functions.dates import hour_start, period_of
+from quayside.functions.dates import hour_start, period_at
 from quayside.functions.sql import exprs, first_label, money_sum
 from quayside.operators.spatial import ShapeIndex
 from quayside.plans.budget import OnFiles
@@ -144,7 +144,7 @@ def track_zone_demand(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> St
         .dropna(subset=keys)
         .groupBy(*keys)
         .agg(*exprs("count(*) AS trips", "sum(total_amount) AS amount_total"))
-        .withColumn("pickup_month", F.expr(period_of("hour_start")))
+        .withColumn("pickup_month", F.expr(period_at("hour_start")))
     )
     return feed.keep_totals(totals, warehouse, tables.ZONE_DEMAND, keys)
 

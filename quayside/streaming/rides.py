@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.dates import period_of
+from quayside.functions.dates import period_at
 from quayside.functions.sql import exprs
 from quayside.operators.increments import apply_changes, not_stored
 from quayside.operators.joins import lookup
@@ -53,7 +53,7 @@ def _changes(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
     gap = f"INTERVAL {SHIFT_BREAK_SECONDS} SECONDS"
     spans = exprs(f"min(start_time) - {gap} AS earliest", f"max(end_time) + {gap} AS latest")
     reach = rides.groupBy("taxi_id").agg(*spans)
-    reach, (first_month,) = measured(reach, period_of("min(earliest)"))
+    reach, (first_month,) = measured(reach, period_at("min(earliest)"))
     recent = warehouse.read(SHIFTS).where(F.col("end_month") >= first_month)
     reached = (
         lookup(recent, reach, ["taxi_id"], "inner")
@@ -64,7 +64,7 @@ def _changes(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
     merged = sessions(intervals, "taxi_id", SHIFT_BREAK_SECONDS, SHIFT_SUMS)
     return materialize(
         reached.selectExpr("*", "-1 AS change")
-        .union(merged.selectExpr("*", period_of("end_time"), "1"))
+        .union(merged.selectExpr("*", period_at("end_time"), "1"))
         .groupBy(*SHIFTS.columns)
         .agg(F.sum("change").alias("change"))
         .where("change <> 0")
