@@ -28,7 +28,7 @@ from quayside.llm import arrays, hyperminhash
 from quayside.llm.corpus import ROW_KEY, named, row_key, text_bytes, without
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import hot_keys, lookup, salted_join
-from quayside.plans.parallel import spread
+from quayside.plans.parallel import spread, together
 from quayside.plans.scratch import materialize, staged, tidy
 
 # The chance that a pair right at the threshold shares no band.
@@ -45,17 +45,21 @@ _SURVIVING_SPLITS = 3
 # A task pairs at most about this many members of a bucket with as many others.
 _TILE = 2048
 
+_MOST_REST = "max(member.rest) AS rest"
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Near copies share `percent` of the shingles of `width` words that either of them has.
 
-    A bucket counts as crowded beyond `crowd` members, and as tangled beyond as many outsiders.
+    A bucket counts as crowded beyond `crowd` members, and as tangled beyond `tangle` outsiders. Up
+    to there, checking pairs within a join costs less than bucketing their documents again.
     """
 
     percent: int = 75
     width: int = 5
     crowd: int = 16
+    tangle: int = 256
 
     def __post_init__(self) -> None:
         if not 10 <= self.percent <= 100 or self.width < 1:
@@ -150,7 +154,7 @@ def _twins(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .selectExpr("id AS src", "variant", "first AS dst")
         .distinct()
     )
-    ids = materialize(claimed.selectExpr("explode(array(src, dst)) AS id").distinct())
+    ids = claimed.select("src").union(claimed.select("dst").distinct()).toDF("id")
     both = _with_both(claimed, materialize(lookup(texts, ids, ["id"], "left_semi").distinct()))
     confirmed = both.where("of_src.variant = variant").where(_texts_are_near(similarity))
     return materialize(confirmed.selectExpr("src AS id", "variant", "dst AS first"))
@@ -161,32 +165,35 @@ def _components(
     sketches: DataFrame, texts: DataFrame, twins: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The `component` of every `doc_id` that is not the smallest of its own."""
-    banded = _band_buckets(sketches, similarity).selectExpr("*", "size AS rest")
+    banded = _band_buckets(sketches, similarity)
     involved = materialize(banded.groupBy("id").agg(F.max("crowded").alias("crowded")))
-    sketches, texts = (
-        materialize(lookup(table, involved, ["id"], "inner").distinct())
-        for table in (sketches.select("id", "size", "registers", "last_bits"), texts)
-    )
-    roomy, crowded = (banded.where(test).drop("crowded") for test in ("NOT crowded", "crowded"))
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        return materialize(lookup(table, involved, ["id"], "inner").distinct())
+
+    tables = sketches.select("id", "size", "registers", "last_bits"), texts
+    sketches, texts = together(texts.sparkSession, *(partial(narrowed, each) for each in tables))
+    roomy = banded.where("NOT crowded").selectExpr("bucket", "id", "size", "size AS rest")
     buckets = roomy.union(_rare_shingle_buckets(texts.where("crowded"), similarity))
     linker = _Linker(sketches, texts, twins.select("id", "first").toDF("src", "dst"), similarity)
 
-    is_tangled, are_bands = F.col("outsiders") > similarity.crowd, False
+    is_tangled, are_bands = F.col("outsiders") > similarity.tangle, False
     while True:
         members = _with_leaders(buckets, sketches, similarity)
         linker.compare(_pairs(members, "leader", similarity))
         divided = _divided(members, linker.components)
-        tangled = divided.where(is_tangled)
-        if is_last := tangled.isEmpty():
-            paired = divided
+        paired, tangled = divided.where(~is_tangled), divided.where(is_tangled)
+        if tangled.isEmpty():
+            buckets = buckets.limit(0)
         elif are_bands:
             buckets, unsplit = _split(tangled, sketches, similarity)
-            paired = divided.where(~is_tangled).unionByName(unsplit)
+            paired = paired.unionByName(unsplit)
         else:
-            buckets = crowded.join(tangled.select("member.id").distinct(), "id", "left_semi")
-            paired, are_bands = divided.where(~is_tangled), True
+            # What the rare shingles showed about a document's possible overlap holds in bands too.
+            limits = tangled.groupBy("member.id", "member.size").agg(F.expr(_MOST_REST))
+            buckets, are_bands = banded.where("crowded").join(limits, ["id", "size"]), True
         linker.compare(_pairs(_with_outsiders(paired), "outsider", similarity))
-        if is_last:
+        if buckets.isEmpty():
             return linker.components.withColumnRenamed("node", "doc_id")
 
 
@@ -202,11 +209,11 @@ class _Linker:
         self.components: DataFrame | None = None
 
     def compare(self, pairs: DataFrame) -> None:
-        new = materialize(pairs.subtract(self._compared))
-        if self.components is None or not new.isEmpty():
-            self._compared = self._compared.union(new)
-            self.components = connected_components(self._confirmed(new).union(self._links))
-            self._links = self.components
+        new = links = materialize(pairs.subtract(self._compared))
+        if not new.isEmpty():
+            self._compared, links = self._compared.union(new), self._confirmed(new)
+        if self.components is None or not links.isEmpty():
+            self.components = self._links = connected_components(links.union(self._links))
 
 
 def _band_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -306,11 +313,11 @@ def _split(
     longer = arrays.blockwise(extend, "array<array<bigint>>", arrays.CHARACTER_BLOCK)
     parts = (
         tangled.groupBy("member.id", "member.size", "component")
-        .agg(F.collect_set("bucket").alias("whole"))
+        .agg(*exprs("collect_set(bucket) AS whole", _MOST_REST))
         .join(sketches, ["id", "size"])
         .withColumn("parts", longer("whole", "registers"))
-        .selectExpr("id", "size", "component", "inline_outer(arrays_zip(whole, parts))")
-        .selectExpr("id", "size", "component", "whole", "explode(parts) AS bucket")
+        .selectExpr("id", "size", "rest", "component", "inline_outer(arrays_zip(whole, parts))")
+        .selectExpr("id", "size", "rest", "component", "whole", "explode(parts) AS bucket")
     )
     with staged(parts) as parts:
         before = tangled.selectExpr("bucket AS whole", "members * outsiders AS pairs").distinct()
@@ -319,7 +326,7 @@ def _split(
         unsplit = materialize(gains.where("gain < 0").select("whole"))
         smaller = lookup(parts, unsplit, ["whole"], "left_anti")
         return (
-            materialize(smaller.selectExpr("bucket", "id", "size", "size AS rest")),
+            materialize(smaller.select("bucket", "id", "size", "rest")),
             lookup(tangled, unsplit.toDF("bucket"), ["bucket"], "left_semi"),
         )
 

@@ -55,7 +55,7 @@ def awkward_rows():
 @pytest.mark.parametrize("crowd", [4, 1000])
 def test_components_equal_those_of_all_pairs(spark, crowd):
     rows = awkward_rows()
-    result = group_near_copies(docs_frame(spark, rows), Similarity(crowd=crowd))
+    result = group_near_copies(docs_frame(spark, rows), Similarity(crowd=crowd, tangle=crowd))
     assert_same_rows(result.collect(), compared_pairwise(rows))
 
 
