@@ -7,6 +7,7 @@ import pytest
 
 from quayside import Warehouse, build_session
 from quayside.operators.joins import BROADCAST_SETTING
+from quayside.plans.scratch import shared_folder
 from tests import awkward
 from tests.support import Tables, settings, write_tables
 
@@ -66,6 +67,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def scratch_dir(spark, tmp_path_factory):
+    """A shared folder that holds only what this test puts there."""
+    shared_folder(spark)
+    folder = tmp_path_factory.mktemp("shared")
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(folder)}):
+            yield folder
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and no merged partitions."""

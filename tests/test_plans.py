@@ -10,31 +10,24 @@ from quayside.plans.parallel import spread, together
 from tests.support import physical_plan, settings
 
 
-def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark, tmp_path):
-    (tmp_path / "kept.txt").touch()
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        scratch.shared_folder(spark)
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            with scratch.staged(spark.range(3)) as rows:
-                assert rows.count() == 3
-                assert Path(urlparse(rows.inputFiles()[0]).path).is_relative_to(tmp_path)
-    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark, scratch_dir):
+    (scratch_dir / "kept.txt").touch()
+    with scratch.staged(spark.range(3)) as rows:
+        assert rows.count() == 3
+        assert Path(urlparse(rows.inputFiles()[0]).path).is_relative_to(scratch_dir)
+    assert [path.name for path in scratch_dir.iterdir()] == ["kept.txt"]
 
 
-def test_a_scope_removes_all_its_tables_but_those_it_hands_on(spark):
-    def tables():
-        return set(Path(urlparse(scratch.shared_folder(spark)).path).glob("quayside-*"))
-
+def test_a_scope_removes_all_its_tables_but_those_it_hands_on(spark, scratch_dir):
     @scratch.tidy
     def doubled():
         (rows,) = together(spark, lambda: scratch.materialize(spark.range(3)))
         return scratch.materialize(rows.union(rows)).select("id")
 
-    before = tables()
     with scratch.scratch_scope():
         assert doubled().count() == 6
-        assert len(tables() - before) == 1
-    assert tables() == before
+        assert len(list(scratch_dir.iterdir())) == 1
+    assert not list(scratch_dir.iterdir())
 
 
 def test_an_existing_folder_can_never_be_discarded(spark, tmp_path):

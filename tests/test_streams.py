@@ -3,7 +3,6 @@
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +12,6 @@ from quayside.cabs import tables as cab_tables
 from quayside.cabs.manifest import refresh_manifest
 from quayside.plans.manifest import Manifest
 from quayside.plans.runlog import RunLog
-from quayside.plans.scratch import shared_folder
 from quayside.prescriptions import kinds
 from quayside.prescriptions import tables as prescription_tables
 from quayside.rides.dimensions import load_places
@@ -208,16 +206,16 @@ def test_each_version_is_logged_once_wherever_a_crash_falls(
     ]
 
 
-def test_ids_stay_unique_and_scratch_flat_over_many_deliveries(spark, warehouse, zones, feed):
+def test_ids_stay_unique_and_scratch_flat_over_many_deliveries(
+    spark, warehouse, zones, feed, scratch_dir
+):
     names = [f"yellow_tripdata_2010-{month:02}.csv" for month in range(1, 11)]
     refresh_manifest(warehouse, line_frame(spark, {"urls": [f"site/{name}" for name in names]}))
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    before = set(scratch.iterdir())
     for name in names:
         # Line ids start again in every delivery.
         deliver(feed, name, "cab_trip_lines", line_rows({name: trip_file("1", "2")}))
         cabs.load_trip_lines(warehouse, zones, feed).awaitTermination()
-        assert set(scratch.iterdir()) <= before
+        assert not list(scratch_dir.iterdir())
     counts = ["count(DISTINCT line_id)", "count(DISTINCT trip_id)"]
     assert rows_of(warehouse.read(cab_tables.TRIPS), *counts) == [(2, 20)]
 
