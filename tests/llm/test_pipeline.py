@@ -1,13 +1,11 @@
 """The stages from raw documents to tokens."""
 
 from collections import Counter
-from pathlib import Path
-from urllib.parse import urlparse
 
 import corpus_pipeline
 from quayside.llm import expected
 from quayside.llm.corpus import SCHEMAS, read_table
-from quayside.plans.scratch import materialize, shared_folder
+from quayside.plans.scratch import materialize
 from tests.llm.corpora import docs_frame
 from tests.support import frame, rows_of
 
@@ -42,11 +40,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert results["bpe_encoding"].where("NOT round_trips OR n_tokens < 100").isEmpty()
 
 
-def test_a_run_encodes_one_of_each_family_and_keeps_only_its_last_table(spark, sample):
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    before = set(scratch.glob("quayside-*"))
+def test_a_run_encodes_one_of_each_family_and_keeps_only_its_last_table(spark, sample, scratch_dir):
     rows = sample.run(corpus_pipeline.run)
-    assert len(set(scratch.glob("quayside-*")) - before) == 1
+    assert len(list(scratch_dir.iterdir())) == 1
 
     family = {doc_id: first for doc_id, _, first, _ in sample.sql(expected.NEAR_DEDUP)}
     copies = Counter(row.doc_id for row in rows)
