@@ -7,7 +7,7 @@ import pytest
 
 from quayside.plans import scratch
 from quayside.plans.parallel import spread, together
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 
 def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark, scratch_dir):
