@@ -55,3 +55,11 @@ def test_a_file_over_its_budget_fails_the_command_and_shows_in_manifest_and_log(
     assert "pending" in run("files", "prescriptions", "--requeue")
     run("reset", "prescriptions")
     assert name not in run("files", "prescriptions")
+
+
+def test_upkeep_commands_work_on_a_new_warehouse(run, tmp_path):
+    run("stage-prescriptions", write_files(tmp_path / "in", monthly_files(201812, ["1"])))
+    assert list(tmp_path.glob("warehouse/*/imported_rows/*/file_kind=addresses"))
+    assert "trips_moved" in run("relocate") and "logged_loads" in run("versions")
+    run("rebucket-rides", "5")
+    assert list(tmp_path.glob("warehouse/rides/trips/*-5-buckets"))
