@@ -49,8 +49,9 @@ def measures():
 
 
 def scores():
-    words = pd.Index(toxicity.split_sentences(TEXTS).words).unique()
-    return toxicity.ToxicityModel(words, 4.0 * np.arange(len(words)), -8.0).score_texts, TEXTS
+    slots = pd.Index(toxicity.split_sentences(TEXTS).words >> 64 - toxicity._SLOT_BITS).unique()
+    words = toxicity.Lexicon(slots, np.full(len(slots), -1))
+    return toxicity.ToxicityModel(words, 4.0 * np.arange(len(slots)), -8, -8).score_texts, TEXTS
 
 
 @pytest.mark.parametrize(

@@ -59,7 +59,9 @@ def test_components_equal_those_of_all_pairs(spark, crowd):
     assert_same_rows(result.collect(), compared_pairwise(rows))
 
 
-def test_form_letters_give_few_pairs_and_lose_no_link(spark, monkeypatch):
+# With the lower setting, bands of so few letters are already split.
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tangle=64)])
+def test_form_letters_give_few_pairs_and_lose_no_link(spark, monkeypatch, similarity):
     # Made-up letters of 20 slots, each filled with one of three passages of 15 words.
     choices = np.random.default_rng(0).integers(0, 3, (8000, 20))
     choices[:300, 2:] = choices[300:600, 2:]
@@ -79,7 +81,7 @@ def test_form_letters_give_few_pairs_and_lose_no_link(spark, monkeypatch):
         return confirmed(pairs, **tables)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
-    result = group_near_copies(docs_frame(spark, rows)).select("doc_id", "component_id")
+    result = group_near_copies(docs_frame(spark, rows), similarity).select("doc_id", "component_id")
     assert_same_rows(result.collect(), enumerate(component.tolist()))
     assert 200 < sum(compared) < math.comb(len(rows), 2) / 500
 
