@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from quayside.llm import arrays, repeats
 from quayside.llm.corpus import text_bytes, unpacked
 from quayside.operators.joins import lookup
-from quayside.plans.parallel import spread
+from quayside.plans.parallel import cores
 from quayside.plans.scratch import materialize, staged
 
 _AUTOMATA = "shard bigint, words binary, states binary, edges binary"
 
+# An automaton costs far more to build than its shard does to read, so file sizes make poor tasks.
+_SHARDS_PER_TASK = 32
+
 
 def remove_repeated_words(
     docs: DataFrame, min_words: int = 35, shard_bytes: int = 1 << 18, crowd: int = repeats.CROWD
@@ -147,7 +150,7 @@ def _suffix_automaton(symbols: list[int]) -> tuple[list[dict], np.ndarray, np.nd
 def _search(shards: DataFrame, min_words: int) -> DataFrame:
     stream = partial(_stream_passages, min_words=min_words)
     with staged(shards) as stored:
-        shards = spread(stored, "shard")
+        shards = stored.repartition(max(cores(stored), stored.count() // _SHARDS_PER_TASK), "shard")
         with staged(shards.mapInArrow(_build_automata, _AUTOMATA)) as automata:
             paired = lookup(shards, automata, ["shard"], "inner")
             return materialize(paired.mapInArrow(stream, repeats.FOUND))
