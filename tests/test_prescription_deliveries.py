@@ -118,6 +118,15 @@ def test_facts_whose_file_is_gone_keep_their_address(warehouse, deliver, tmp_pat
         deliver({})
 
 
+@pytest.mark.parametrize("deliver", ["load"], indirect=True)
+def test_new_addresses_do_not_bring_back_facts_that_were_corrected(warehouse, deliver, tmp_path):
+    write_files(tmp_path / "landing", {ADDRESSES: addresses("A"), FIRST: prescribing(A=1)})
+    deliver({FIRST: prescribing(A=2)})
+    (tmp_path / "landing" / "1").rename(tmp_path / "archive")
+    deliver({ADDRESSES: addresses("A", "Clinic")})
+    assert stored(warehouse) == [("A", 2, "Clinic")] and pending(warehouse) == [FIRST]
+
+
 def test_staging_keeps_the_delivery_and_whole_text_of_an_unreadable_row(warehouse, tmp_path):
     broken = fact_line("A", "free", name='"Two\nlines"')
     write_files(tmp_path / "in", {ADDRESSES: addresses("A", '"Up\r\nstairs"'), "notes.txt": ["x"]})
