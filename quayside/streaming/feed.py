@@ -1,16 +1,19 @@
 """Watching a landing folder."""
 
-import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quayside.functions.text import last_segment, parent_path, percent_decoded
 from quayside.operators.increments import apply_changes
 from quayside.operators.joins import lookup
 from quayside.plans.scratch import materialize, scratch_scope
+from quayside.sources.files import Folder
 from quayside.sources.tables import Table, literal_frame
 from quayside.sources.warehouse import Warehouse
 
@@ -71,11 +74,12 @@ class Feed:
         row counts however late it is. Each batch brings only the totals that it changed, and only
         their partitions are written.
         """
+        stream_id = self.stream_id(warehouse.spark)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             # The state moves on only when the batch is read, so even one that comes again must be.
             changed = materialize(table.conform(batch))
-            apply_changes(warehouse, table, keys, self.label(batch_id), lambda: changed)
+            apply_changes(warehouse, table, keys, f"{stream_id}-{batch_id}", lambda: changed)
 
         return self.start(totals, apply, "update")
 
@@ -89,19 +93,39 @@ class Feed:
         """Replace a small `table` by `combine(its rows, batch, batch id)`, once for each batch.
 
         The new content is labelled with its batch in the same step that publishes it, so a batch
-        that comes again is recognised and not added a second time.
+        that comes again is recognised and not added a second time. A new checkpoint reads the whole
+        landing folder, so its first batch starts from no rows.
         """
+        stream_id = self.stream_id(warehouse.spark)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            label = self.label(batch_id)
+            label = f"{stream_id}-{batch_id}"
             if warehouse.label(table) != label:
-                warehouse.replace(table, combine(warehouse.read(table), batch, batch_id), label)
+                so_far = warehouse.read(table).where(F.lit(batch_id > 0))
+                warehouse.replace(table, combine(so_far, batch, batch_id), label)
 
         return self.start(stream, apply)
 
-    def label(self, batch_id: int) -> str:
-        """A name for a batch that no batch of another stream has."""
-        return f"{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+    def stream_id(self, spark: SparkSession) -> str:
+        """A name that lasts exactly as long as the checkpoint does.
+
+        Batch ids start again in a new checkpoint, also at the same path. Together with this name
+        they tell a batch that comes again from one that only has the same number.
+        """
+        return self._settled(spark, "id", uuid.uuid4().hex)
+
+    def require_terms(self, spark: SparkSession, **terms: object) -> None:
+        """Refuse to resume a stream whose state was built with other values of these arguments."""
+        wanted = urlencode(sorted(terms.items()))
+        if (settled := self._settled(spark, "terms", wanted)) != wanted:
+            raise ValueError(f"{self.checkpoint} was begun with {settled}; use a new checkpoint")
+
+    def _settled(self, spark: SparkSession, name: str, offered: str) -> str:
+        """The first value offered for `name`. It is kept as a file's name, so never half written."""
+        folder = Folder(spark, self.checkpoint).child(f"quayside-{name}")
+        if not folder.names():
+            folder.touch(offered)
+        return folder.names()[0]
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark would pass over a file that is a week older than the newest one.

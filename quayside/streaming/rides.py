@@ -35,9 +35,10 @@ def track_shifts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     Only the shifts within reach of their taxi's new rides are merged again, and only the months in
     which one of them really changes are rewritten. Earlier trips are not shuffled.
     """
+    stream_id = feed.stream_id(warehouse.spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = feed.label(batch_id)
+        label = f"{stream_id}-{batch_id}"
         if warehouse.appended(SHIFT_RIDES, label) is None:
             new = not_stored(warehouse, SHIFT_RIDES, ride_intervals(batch), batch)
             warehouse.append(SHIFT_RIDES, new, label=label)

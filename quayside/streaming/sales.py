@@ -19,8 +19,9 @@ def track_agents(warehouse: Warehouse, as_of: date, feed: Feed, shards: int = 16
     """Keep each agent's last sale, and figures for the 30 days up to `as_of`, current.
 
     Agents are stored in `shards`, of which a batch rewrites only those with a new sale. Their
-    number has to stay the same for as long as the feed's checkpoint does.
+    number and `as_of` have to stay the same for as long as the feed's checkpoint does.
     """
+    feed.require_terms(warehouse.spark, as_of=as_of, shards=shards)
     totals = (
         feed.rows(warehouse.spark, SCHEMAS["agent_sales"])
         .where("sales_agent_id IS NOT NULL")

@@ -48,6 +48,16 @@ def deliver(feed, name, table, rows):
     pq.write_table(arrow_table(SCHEMAS[table], rows), folder / "rows.parquet")
 
 
+def at(hour):
+    return datetime(2016, 1, 31, 19) + timedelta(hours=hour)
+
+
+def ride(trip_id, start, end):
+    times = [f"{at(hour):%m/%d/%Y %I:%M:%S %p}" for hour in (start, end)]
+    values = [trip_id, "ant", date.min, 1, *times, "$1"]
+    return dict(zip(rides.SHIFT_INPUTS, values, strict=True))
+
+
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_a_batch_that_comes_again_is_counted_once(warehouse, feed, when):
     as_of = date(2020, 3, 31)
@@ -65,14 +75,6 @@ def test_a_batch_that_comes_again_is_counted_once(warehouse, feed, when):
     ("when", "table"), [("after", SHIFT_RIDES), ("before", SHIFTS.journal), ("after", SHIFTS)]
 )
 def test_a_late_ride_joins_two_shifts_even_across_a_crash(warehouse, feed, when, table):
-    def at(hour):
-        return datetime(2016, 1, 31, 19) + timedelta(hours=hour)
-
-    def ride(trip_id, start, end):
-        times = [f"{at(hour):%m/%d/%Y %I:%M:%S %p}" for hour in (start, end)]
-        values = [trip_id, "ant", date.min, 1, *times, "$1"]
-        return dict(zip(rides.SHIFT_INPUTS, values, strict=True))
-
     first = [ride("old", -999, -999), ride("a", -3, -3), ride("b", 3, 4), ride("c", 7, 8)]
     deliver(feed, "1", "city_rides", [*first, ride("march", 999, 999)])
     rides.track_shifts(warehouse, feed).awaitTermination()
@@ -92,6 +94,28 @@ def test_a_late_ride_joins_two_shifts_even_across_a_crash(warehouse, feed, when,
     assert sorted(warehouse.read(SHIFTS, [201512, 201603]).inputFiles()) == untouched
 
 
+def test_a_new_checkpoint_at_the_same_path_neither_loses_nor_doubles_rides(warehouse, tmp_path):
+    current = tmp_path / "current"
+    feed = Feed(str(tmp_path / "landing"), str(current / "checkpoint"))
+    for name, delivered in {"1": ride("a", 0, 1), "2": ride("b", 1, 2)}.items():
+        (tmp_path / name).mkdir()
+        current.unlink(missing_ok=True)
+        current.symlink_to(tmp_path / name)
+        deliver(feed, name, "city_rides", [delivered])
+        rides.track_shifts(warehouse, feed).awaitTermination()
+    assert rows_of(warehouse.read(SHIFTS)) == [("ant", at(0), at(2), 2, 2, 201601)]
+
+
+def test_totals_are_not_resumed_under_other_terms(warehouse, feed):
+    as_of = date(2020, 3, 31)
+    deliver(feed, "1", "agent_sales", [{"sales_agent_id": 1, "sales_date": as_of}])
+    sales.track_agents(warehouse, as_of, feed).awaitTermination()
+    with pytest.raises(ValueError, match="as_of=2020-03-31"):
+        sales.track_agents(warehouse, date(2020, 6, 30), feed).awaitTermination()
+    with pytest.raises(ValueError, match="shards=16"):
+        sales.track_agents(warehouse, as_of, feed, shards=4).awaitTermination()
+
+
 def test_zone_demand_is_not_doubled_by_a_crash(warehouse, zones, feed):
     trip = {"pickup_datetime": datetime(2016, 1, 2), "pickup_locationid": 1}
     deliver(feed, "1", "cab_trips_staged", [trip])
