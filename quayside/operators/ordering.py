@@ -20,6 +20,9 @@ Order = Sequence[Column | str]
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = (1 << 33) - 1
 
+# A key with more rows than this is sorted by many tasks.
+_ROWS_PER_SORT = 1 << 16
+
 # Bands are about 1% wide, so a key has a few thousand at most.
 _BANDS_PER_DOUBLING = 64
 
@@ -57,6 +60,28 @@ def number_rows(df: DataFrame, order: Order, name: str, after: int = 0) -> Numbe
     return Numbered(rows, sum(sizes.values()))
 
 
+def number_within(
+    df: DataFrame, keys: Sequence[str], order: Order, name: str, large: int = _ROWS_PER_SORT
+) -> DataFrame:
+    """Add the column `name`, which numbers each key's rows from 1. Keys must not be null.
+
+    A key with more than `large` rows is cut into slices, also where its rows tie in `order`.
+    """
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, number.cast("bigint")).select(*df.columns, name)
+
+    hot = materialize(df.groupBy(*keys).count().where(f"count > {large}").select(*keys))
+    if hot.isEmpty():
+        return by_window(df)
+    crowd = lookup(df.withColumn("_origin", F.spark_partition_id()), hot, keys, "left_semi")
+    numbered = number_rows(crowd, [*keys, *order, "_origin"], name).rows
+    firsts = materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
+    sliced = lookup(numbered, firsts, keys).selectExpr(*df.columns, f"{name} - _first + 1")
+    return by_window(lookup(df, hot, keys, "left_anti")).union(sliced)
+
+
 def top_rows(df: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows, led by their `rank_no`. Each task sends on no more than that."""
     rank = F.row_number().over(Window.orderBy(*order))

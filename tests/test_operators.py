@@ -110,6 +110,28 @@ def test_numbers_continue_across_slices(spark, at_scale):
     assert rows_of(numbered.rows, "n", "id") == [(n, row.id) for n, row in enumerate(in_order, 101)]
 
 
+@pytest.mark.parametrize("large", [100, 10_000])
+def test_rows_are_numbered_within_their_key_whatever_its_size(spark, at_scale, large):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 7 = 0 THEN -2 ELSE id % 50 END AS key"
+    rows = spark.range(3000).selectExpr("nullif(id % 11, 4) AS step", key)
+    in_order = sorted(rows.collect(), key=lambda r: (r.key, r.step is not None, r.step or 0))
+    wanted = [
+        (*row, number)
+        for _, own in groupby(in_order, lambda row: row.key)
+        for number, row in enumerate(own, 1)
+    ]
+    assert_same_rows(ordering.number_within(rows, ["key"], ["step"], "n", large).collect(), wanted)
+
+
+def test_identical_rows_of_one_key_are_numbered_by_many_tasks(spark, at_scale, monkeypatch):
+    slices, cut = [], ordering.sorted_slices
+    monkeypatch.setattr(ordering, "sorted_slices", lambda *a: slices.append(cut(*a)) or slices[-1])
+    rows = spark.range(8000, numPartitions=8).selectExpr("id DIV 8000 AS key", "id * 0 AS step")
+    numbered = ordering.number_within(rows, ["key"], ["step"], "n", large=100)
+    assert rows_of(numbered, "n") == list(zip(range(1, 8001)))
+    assert max(size for _, size in slices[0].groupBy("_slice").count().collect()) <= 2000
+
+
 def test_retried_tasks_change_no_key_and_double_no_row(spark, warehouse, at_scale):
     def fail_once(batches):
         yield from batches
