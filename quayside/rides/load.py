@@ -185,6 +185,7 @@ def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> int:
     for dimension in KEYED_DIMENSIONS:
         keyed = lookup(keyed, dimension.keys(warehouse), [dimension.column]).drop(dimension.column)
     trips = first_per_key(keyed, ["trip_id"], formats.ARRIVAL)
+    warehouse.tend_buckets(tables.TRIPS)
     new = not_stored(warehouse, tables.TRIPS, trips, accepted)
     return warehouse.append(tables.TRIPS, new, audit=partial(_checked_count, warehouse))
 

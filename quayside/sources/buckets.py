@@ -4,6 +4,7 @@ Spark knows of buckets only through its catalog. Each read or write therefore ma
 table in the current database for just as long as it needs it. Dropping that leaves the files.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,16 @@ from quayside.functions.sql import literal
 from quayside.sources.tables import Table, ddl
 
 BUCKETS_SETTING = "spark.quayside.buckets"
+BUCKET_BYTES_SETTING = "spark.quayside.bucketBytes"
+_BUCKET_BYTES = 1024 * 1024 * 1024
+
+# An outgrown table gets room for this many times its size, so all its rewrites add up to at most a
+# third more than the last one.
+_HEADROOM = 4
+
+# Opening a file costs about as much as reading this share of a full bucket.
+_OPENING_SHARE = 1 / 256
+FILES_PER_BUCKET = 32
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -21,6 +32,21 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
 
+def better_buckets(spark: SparkSession, count: int, files: int, size: int) -> int | None:
+    """Into how many buckets to rewrite a table of `files` and `size` bytes; None if it is fine.
+
+    A table is rewritten once its buckets are over their size, or once each has many files and
+    opening them costs every merge more than reading the whole table would.
+    """
+    full = int(spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    if size > count * full and count < most:
+        return min(math.ceil(_HEADROOM * size / full), most)
+    if files > count * FILES_PER_BUCKET and files * full * _OPENING_SHARE > size:
+        return count
+    return None
+
+
 def save_buckets(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Run a `writer` that has been given `bucketBy`."""
     with _entry(spark) as name:

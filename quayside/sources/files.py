@@ -38,6 +38,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def usage(self) -> tuple[int, int]:
+        """How many files lie in and below the folder, and their bytes."""
+        summary = self._file_system.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 

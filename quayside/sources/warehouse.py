@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql import one_of
 from quayside.plans.scratch import NewFolder, scratch_folder
-from quayside.sources.buckets import default_buckets, read_buckets, save_buckets
+from quayside.sources.buckets import better_buckets, default_buckets, read_buckets, save_buckets
 from quayside.sources.catalog import Catalog
 from quayside.sources.files import Folder
 from quayside.sources.tables import Table, ddl, empty_frame
@@ -81,6 +81,16 @@ class Warehouse:
         else:
             self._next_version(table, f"{count}-buckets").touch(_COMPLETE)
 
+    def tend_buckets(self, table: Table) -> None:
+        """`rebucket` a table that has outgrown its buckets or is scattered over small files.
+
+        A rewrite ends the labels of `append`, so call this before a batch is merged, when none of
+        them is needed any more.
+        """
+        count = self.buckets(table)
+        if better := better_buckets(self.spark, count, *self._data_folder(table).usage()):
+            self.rebucket(table, better)
+
     def version(self, table: Table) -> str:
         """A name that changes whenever the table is replaced."""
         folder = self._table_folder(table)

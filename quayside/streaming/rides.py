@@ -40,6 +40,7 @@ def track_shifts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"{stream_id}-{batch_id}"
         if warehouse.appended(SHIFT_RIDES, label) is None:
+            warehouse.tend_buckets(SHIFT_RIDES)
             new = not_stored(warehouse, SHIFT_RIDES, ride_intervals(batch), batch)
             warehouse.append(SHIFT_RIDES, new, label=label)
         changes = partial(_changes, warehouse, workable(warehouse.appended(SHIFT_RIDES, label)))

@@ -6,7 +6,7 @@ import pytest
 
 from quayside import Table, Warehouse
 from quayside.operators.increments import apply_changes, not_stored
-from quayside.sources.buckets import BUCKETS_SETTING
+from quayside.sources.buckets import BUCKET_BYTES_SETTING, BUCKETS_SETTING, better_buckets
 from tests.support import Crashing, frame, physical_plan, rows_of, settings
 
 EVENTS = Table("shop", "events", {"id": "bigint", "note": "string"}, bucket_by="id")
@@ -52,6 +52,33 @@ def test_rebucketing_keeps_the_rows_and_leaves_nothing_in_the_catalog(spark, war
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("quayside")]
 
 
+@pytest.mark.parametrize("batch_bytes", [10**5, 10**8, 10**11])
+def test_buckets_stay_small_and_files_few_at_little_cost_over_many_merges(spark, batch_bytes):
+    count, files, size, rewritten = 8, 0, 0, []
+    for _ in range(1000):
+        if better := better_buckets(spark, count, files, size):
+            count = files = better
+            rewritten.append(size)
+        assert size <= count * 2**30
+        assert files <= 32 * count or size >= files * 2**22
+        files, size = files + count, size + batch_bytes
+    assert len(rewritten) <= 1000 // 25
+
+
+def test_an_outgrown_table_gets_more_buckets_and_is_then_left_alone(spark, warehouse):
+    with settings(spark, {BUCKETS_SETTING: "2", BUCKET_BYTES_SETTING: "20000"}):
+        warehouse.tend_buckets(EVENTS)
+        warehouse.append(EVENTS, spark.range(20_000))
+        warehouse.tend_buckets(EVENTS)
+        grown = warehouse.version(EVENTS)
+        assert len(warehouse.read(EVENTS).inputFiles()) == warehouse.buckets(EVENTS) > 8
+
+        warehouse.append(EVENTS, not_stored(warehouse, EVENTS, spark.range(30_000)))
+        warehouse.tend_buckets(EVENTS)
+    assert warehouse.version(EVENTS) == grown
+    assert rows_of(warehouse.read(EVENTS), "count(*)", "count(DISTINCT id)") == [(30_000, 30_000)]
+
+
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_changes_rewrite_only_their_partitions_even_across_a_crash(spark, warehouse, when):
     schema = "id int, amount int, shelf int"
