@@ -49,13 +49,13 @@ AGENT_ACTIVITY = Table(
     "agent_activity",
     {
         "sales_agent_id": "bigint",
+        "sales_date": "date",
         "number_of_sales": "bigint",
         "last_sale_date": "date",
-        "recent_sales": "bigint",
-        "recent_software": "decimal(20,2)",
-        "shard": "int",
+        "software_total": "decimal(20,2)",
+        "sales_month": "int",
     },
-    partition_by="shard",
+    partition_by="sales_month",
 )
 
 ALL = (

@@ -1,47 +1,64 @@
 """Sales as they arrive, in any order."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.dates import date_literal
-from quayside.functions.sql import exprs, with_exprs
+from quayside.functions.dates import date_literal, period_at
+from quayside.functions.sql import exprs, money_sum, with_exprs
 from quayside.sales.reports import RECENT_DAYS, is_recent
 from quayside.sales.tables import AGENT_ACTIVITY
 from quayside.sources.raw import SCHEMAS
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed
 
+# The `sales_month` of the row that sums up an agent's undated sales and those too old to be recent.
+_HISTORY = 0
 
-def track_agents(warehouse: Warehouse, as_of: date, feed: Feed, shards: int = 16) -> StreamingQuery:
-    """Keep each agent's last sale, and figures for the 30 days up to `as_of`, current.
 
-    Agents are stored in `shards`, of which a batch rewrites only those with a new sale. Their
-    number and `as_of` have to stay the same for as long as the feed's checkpoint does.
+def track_agents(warehouse: Warehouse, first_report: date, feed: Feed) -> StreamingQuery:
+    """Keep the totals from which `agent_activity` reports on `first_report` or any later day.
+
+    An agent has a row for each day that such a report may count as recent, and one for all other
+    sales. Rows are stored by month, so a batch of today's sales rewrites only the current month.
+    `first_report` has to stay the same for as long as the feed's checkpoint does.
     """
-    feed.require_terms(warehouse.spark, as_of=as_of, shards=shards)
+    feed.require_terms(warehouse.spark, first_report=first_report)
+    last_old_day = date_literal(first_report - timedelta(days=RECENT_DAYS))
     totals = (
         feed.rows(warehouse.spark, SCHEMAS["agent_sales"])
         .where("sales_agent_id IS NOT NULL")
-        .groupBy("sales_agent_id")
+        .groupBy("sales_agent_id", F.expr(f"greatest(sales_date, {last_old_day}) AS day"))
         .agg(
             *exprs(
                 "count(*) AS number_of_sales",
                 "max(sales_date) AS last_sale_date",
-                f"count_if({is_recent(as_of)}) AS recent_sales",
-                f"sum(IF({is_recent(as_of)}, software_sales, NULL)) AS recent_software",
+                "sum(software_sales) AS software_total",
             )
         )
-        .withColumn("shard", F.pmod(F.xxhash64("sales_agent_id"), F.lit(shards)))
+        .withColumnRenamed("day", "sales_date")
     )
-    return feed.keep_totals(totals, warehouse, AGENT_ACTIVITY, ["sales_agent_id"])
+    month = f"IF({is_recent(first_report)}, {period_at('sales_date')}, {_HISTORY})"
+    keys = ["sales_agent_id", "sales_date"]
+    return feed.keep_totals(with_exprs(totals, sales_month=month), warehouse, AGENT_ACTIVITY, keys)
 
 
 def agent_activity(warehouse: Warehouse, agents: DataFrame, as_of: date) -> DataFrame:
-    """Every known agent's tracked figures, and whether the agent has been idle for over 30 days."""
-    tracked = warehouse.read(AGENT_ACTIVITY).drop("shard")
+    """Every known agent's tracked figures, and whether the agent has been idle for over 30 days.
+
+    A date before the stream's `first_report` is an error if it needs days that were summed up.
+    """
+    too_early = f"raise_error('the tracked days do not reach back to a report as of {as_of}')"
+    recent = f"IF({is_recent(as_of)}, IF(sales_month = {_HISTORY}, {too_early}, true), false)"
+    figures = exprs(
+        "sum(number_of_sales) AS number_of_sales",
+        "max(last_sale_date) AS last_sale_date",
+        f"sum(IF({recent}, number_of_sales, 0)) AS recent_sales",
+        f"{money_sum(f'IF({recent}, software_total, NULL)')} AS recent_software",
+    )
+    tracked = warehouse.read(AGENT_ACTIVITY).groupBy("sales_agent_id").agg(*figures)
     known = agents.select("sales_agent_id").join(tracked, "sales_agent_id", "left")
     silence = f"datediff({date_literal(as_of)}, last_sale_date)"
     return with_exprs(

@@ -1,12 +1,13 @@
 """Streams that are stopped, restarted and sent the same file again."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from quayside.cabs import tables as cab_tables
 from quayside.cabs.manifest import refresh_manifest
@@ -48,6 +49,11 @@ def deliver(feed, name, table, rows):
     pq.write_table(arrow_table(SCHEMAS[table], rows), folder / "rows.parquet")
 
 
+def activity(warehouse, as_of):
+    agents = frame(warehouse.spark, "sales_agent_id bigint", [(1,)])
+    return rows_of(sales.agent_activity(warehouse, agents, as_of))
+
+
 def at(hour):
     return datetime(2016, 1, 31, 19) + timedelta(hours=hour)
 
@@ -68,7 +74,23 @@ def test_a_batch_that_comes_again_is_counted_once(warehouse, feed, when):
 
     deliver(feed, "2", "agent_sales", [{"sales_agent_id": 1, "sales_date": date(2001, 1, 1)}])
     sales.track_agents(warehouse, as_of, feed).awaitTermination()
-    assert rows_of(warehouse.read(AGENT_ACTIVITY).drop("shard")) == [(1, 3, as_of, 2, None)]
+    assert activity(warehouse, as_of) == [(1, 3, as_of, 2, None, False)]
+
+
+def test_the_thirty_days_move_with_the_report_and_old_months_stay_untouched(warehouse, feed):
+    def take(name, *days):
+        deliver(feed, name, "agent_sales", [(1, day, Decimal(10), None, None) for day in days])
+        sales.track_agents(warehouse, date(2020, 3, 31), feed).awaitTermination()
+        return sorted(warehouse.read(AGENT_ACTIVITY, [0, 202003]).inputFiles())
+
+    last = date(2020, 4, 10)
+    untouched = take("1", None, date(2019, 1, 1), *(date(2020, 3, day) for day in (1, 2, 20, 20)))
+    assert take("2", last) == untouched
+    assert activity(warehouse, date(2020, 3, 31)) == [(1, 7, last, 4, 40, False)]
+    assert activity(warehouse, date(2020, 4, 1)) == [(1, 7, last, 3, 30, False)]
+    assert activity(warehouse, date(2020, 5, 11)) == [(1, 7, last, 0, None, True)]
+    with pytest.raises(PySparkException, match="do not reach back"):
+        activity(warehouse, date(2020, 3, 30))
 
 
 @pytest.mark.parametrize(
@@ -110,10 +132,8 @@ def test_totals_are_not_resumed_under_other_terms(warehouse, feed):
     as_of = date(2020, 3, 31)
     deliver(feed, "1", "agent_sales", [{"sales_agent_id": 1, "sales_date": as_of}])
     sales.track_agents(warehouse, as_of, feed).awaitTermination()
-    with pytest.raises(ValueError, match="as_of=2020-03-31"):
+    with pytest.raises(ValueError, match="first_report=2020-03-31"):
         sales.track_agents(warehouse, date(2020, 6, 30), feed).awaitTermination()
-    with pytest.raises(ValueError, match="shards=16"):
-        sales.track_agents(warehouse, as_of, feed, shards=4).awaitTermination()
 
 
 def test_zone_demand_is_not_doubled_by_a_crash(warehouse, zones, feed):
