@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import exprs, with_exprs
+from quayside.functions.sql import with_exprs
 from quayside.llm import arrays
 from quayside.llm.contraction import subtree_sums
 from quayside.llm.corpus import named, text_bytes
 from quayside.operators.joins import lookup, salted_join
+from quayside.operators.ordering import number_within
 from quayside.plans.scratch import materialize, scratch_scope
 
 _HASH = ["high", "low"]
 
-# A task orders at most 2 ** 16 turn numbers of one conversation, or ids that end in one node.
+# A group holds at most 2 ** 16 turns of one conversation, or ids that end in one node.
 _BLOCK_BITS = 16
 
 _DIGESTS_PER_BATCH = 10_000
@@ -106,44 +107,27 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
 
 def _steps(turns: DataFrame) -> DataFrame:
     """Each turn's `depth`, and the hash of its conversation up to it and up to the turn before."""
-    block = f"coalesce(shiftright(turn, {_BLOCK_BITS}), {-(2**62)}L)"
-    blocked = with_exprs(turns, block=block, depth="1L")
-    numbered = _accumulated(blocked, ["turn", *_HASH], "sum", "+", ["depth"])
-    placed = with_exprs(numbered, **{half: f"xxhash64({half}, depth)" for half in _HASH})
-    own = with_exprs(placed, **{f"own_{half}": half for half in _HASH})
-    return materialize(
-        _accumulated(own, ["depth"], "bit_xor", "^", _HASH).selectExpr(
-            "conv_id",
-            "depth",
-            "size",
-            *_HASH,
-            *(f"{half} ^ own_{half} AS parent_{half}" for half in _HASH),
-        )
+    placed = with_exprs(
+        number_within(turns, ["conv_id"], ["turn", *_HASH], "depth", 1 << _BLOCK_BITS),
+        block=f"shiftright(depth, {_BLOCK_BITS})",
+        **{half: f"xxhash64({half}, depth)" for half in _HASH},
     )
+    within = "PARTITION BY conv_id, block ORDER BY depth ROWS UNBOUNDED PRECEDING"
+    before = {
+        f"parent_{half}": f"coalesce(carried_{half}, 0) ^ {half} ^ bit_xor({half}) OVER ({within})"
+        for half in _HASH
+    }
+    steps = with_exprs(lookup(placed, _carried(placed), ["conv_id", "block"]), **before)
+    through = (f"parent_{half} ^ {half} AS {half}" for half in _HASH)
+    return materialize(steps.selectExpr("conv_id", "depth", "size", *through, *before))
 
 
-def _accumulated(
-    turns: DataFrame, order: list[str], aggregate: str, operator: str, columns: list[str]
-) -> DataFrame:
-    """Replace `columns` by their running `aggregate` over each conversation, block by block."""
+def _carried(placed: DataFrame) -> DataFrame:
+    """For each block of a conversation but its first, the hash of all the blocks before it."""
     earlier = "PARTITION BY conv_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
-        turns.groupBy("conv_id", "block")
-        .agg(*exprs(*(f"{aggregate}({name}) AS {name}" for name in columns)))
-        .selectExpr(
-            "conv_id",
-            "block",
-            *(f"{aggregate}({name}) OVER ({earlier}) AS carried_{name}" for name in columns),
-        )
-        .dropna()
-    )
-    within = f"PARTITION BY conv_id, block ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    running = {
-        name: f"coalesce(carried_{name}, 0) {operator} {aggregate}({name}) OVER ({within})"
-        for name in columns
-    }
-    joined = lookup(turns, materialize(carried), ["conv_id", "block"])
-    return with_exprs(joined, **running).select(*turns.columns)
+    carried = (f"bit_xor({half}) OVER ({earlier}) AS carried_{half}" for half in _HASH)
+    blocks = placed.groupBy("conv_id", "block").agg(*(F.bit_xor(h).alias(h) for h in _HASH))
+    return materialize(blocks.selectExpr("conv_id", "block", *carried).dropna())
 
 
 def _nodes(visits: DataFrame) -> DataFrame:

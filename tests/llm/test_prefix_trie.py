@@ -6,7 +6,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from quayside.llm import contraction, queries
+from quayside.llm import contraction, prefix_trie, queries
 from quayside.llm.corpus import SCHEMAS, word_count
 from quayside.llm.prefix_trie import build_trie, with_end_digests
 from quayside.plans.scratch import materialize
@@ -80,6 +80,16 @@ def test_odd_conversations_give_the_trie_of_plain_recursion(spark):
     assert_same_rows(with_end_digests(trie).drop("node", "parent").collect(), wanted)
 
 
+def test_long_conversations_are_split_however_their_turns_are_numbered(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "_BLOCK_BITS", 3)
+    numbers = {1: [None] * 40, 2: [5] * 30, 3: range(35), 4: range(8), 5: [0, 0, 1]}
+    rows = [(conv_id, turn, "user", "Again") for conv_id, own in numbers.items() for turn in own]
+    rows += [(2, 6, "user", "Enough"), (6, 0, "user", "Enough")]
+    trie = build_trie(docs_frame(spark, rows, TURNS))
+    nodes = with_end_digests(trie).drop("node", "parent")
+    assert_same_rows(nodes.collect(), walked(paths_of(rows)))
+
+
 def test_conversations_end_in_their_own_node_and_turns_may_have_another_size(spark):
     rows = [(n, 0, "system", "Be very brief") for n in (1, 2, 3)] + [(3, 1, "user", "Why")]
     trie = build_trie(docs_frame(spark, rows, TURNS), size=word_count())
