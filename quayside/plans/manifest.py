@@ -20,7 +20,8 @@ SKIPPED = f"loaded_timestamp <=> {_DUMMY_STAMP}"
 STATUS = f"CASE WHEN {PENDING} THEN 'pending' WHEN {SKIPPED} THEN 'skipped' ELSE 'loaded' END"
 
 # Which version's rows are stored, whether they still stand, the newest version that was tried, and
-# how many tries of the file were seen through to their end.
+# how many tries of the file were seen through to their end. `in_step` is false once a file that the
+# rows depend on has changed, and null if the file itself may have.
 PROGRESS = {
     "loaded_version": "int",
     "in_step": "boolean",
@@ -59,7 +60,7 @@ class Manifest:
 
     def requeue(self, which: Condition = SKIPPED) -> None:
         """Make files pending again; by default all skipped ones."""
-        self._stamp(which, "NULL", in_step="false")
+        self._stamp(which, "NULL", in_step="NULL")
 
     def remove(self, which: Condition) -> None:
         """Take files off the list. Rows that they loaded stay."""

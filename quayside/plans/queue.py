@@ -64,17 +64,18 @@ class FileQueue:
         """For each pending file that need not wait, by name, the version to load next.
 
         New versions are tried in the order in which they came, each only once. After those, a
-        requeued file loads its stored version again, and never an older one: if that version has
-        been cleared away, its rows stay. A file that lies in place may have been mended, so it is
-        tried once in every run.
+        requeued file loads its stored version again. A file that lies in place may have been
+        mended, so it is tried once in every run; but only a requeue by hand lets it take the place
+        of a delivered version that is gone, which it might otherwise undo.
         """
         waiting, due = self._waiting(), []
         for name, numbers in sorted(self._landed.items()):
             entry = self.entries[name]
             if entry["loaded_timestamp"] is None and name not in waiting:
                 untried = [n for n in numbers if n > (entry["tried_version"] or IN_PLACE)]
-                again = [] if entry["in_step"] else [entry["loaded_version"] or IN_PLACE]
-                options = [Version(name, n) for n in untried + again if n in numbers]
+                again = [] if entry["in_step"] else [entry["loaded_version"]]
+                mended = [IN_PLACE] if entry["in_step"] is None else []
+                options = [Version(name, n) for n in untried + again + mended if n in numbers]
                 due += [version for version in options[:1] if version not in self._failed]
         return due
 
@@ -125,7 +126,7 @@ class FileQueue:
             if loaded["file_kind"] == parent:
                 for entry in self._of_kind(child):
                     if entry[shared] == loaded[shared]:
-                        entry["in_step"] = False
+                        entry["in_step"] = None if entry["in_step"] is None else False
                         _unstamp(entry)
 
     def _store(self) -> None:

@@ -1,25 +1,27 @@
 """Which version of a file is loaded next."""
 
-from quayside.plans.manifest import manifest_table
+from quayside.plans.manifest import Manifest, manifest_table
 from quayside.plans.queue import FileQueue
 from quayside.sources.lines import IN_PLACE, Version
 
 MANIFEST = manifest_table("shop", "files", {"file_name": "string"})
+OUT_OF_STEP = {"tried_version": 2, "in_step": False}
 
 
-def due_after_requeue(warehouse, loaded_version, landed):
-    entry = {"file_name": "a.csv", "loaded_version": loaded_version, "tried_version": 2}
+def due(warehouse, landed, **progress):
     queue = FileQueue(warehouse, MANIFEST)
-    queue.register([Version("a.csv", number) for number in landed], [entry])
+    queue.register([Version("a.csv", n) for n in landed], [{"file_name": "a.csv", **progress}])
     return [number for _, number in queue.due()]
 
 
 def test_a_requeued_file_loads_the_version_that_is_stored(warehouse):
-    assert due_after_requeue(warehouse, 1, [IN_PLACE, 1, 2]) == [1]
-    assert due_after_requeue(warehouse, IN_PLACE, [IN_PLACE, 1, 2]) == [IN_PLACE]
-    assert due_after_requeue(warehouse, None, [IN_PLACE, 1, 2]) == [IN_PLACE]
+    assert due(warehouse, [IN_PLACE, 1, 2], tried_version=2) == [IN_PLACE]
+    assert due(warehouse, [IN_PLACE, 1, 2], loaded_version=IN_PLACE, **OUT_OF_STEP) == [IN_PLACE]
+    assert due(warehouse, [IN_PLACE, 1, 2], loaded_version=1, **OUT_OF_STEP) == [1]
 
 
-def test_a_correction_that_was_cleared_away_is_not_undone_by_an_older_version(warehouse):
-    assert due_after_requeue(warehouse, 2, [IN_PLACE, 1]) == []
-    assert due_after_requeue(warehouse, 2, [IN_PLACE, 1, 3]) == [3]
+def test_a_correction_that_is_gone_gives_way_only_to_a_newer_one_or_by_hand(warehouse):
+    assert due(warehouse, [IN_PLACE, 1], loaded_version=2, **OUT_OF_STEP) == []
+    assert due(warehouse, [IN_PLACE, 1, 3]) == [3]
+    Manifest(warehouse, MANIFEST).requeue("true")
+    assert due(warehouse, [IN_PLACE, 1]) == [IN_PLACE]
