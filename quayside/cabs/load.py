@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.cabs import codes, tables
 from quayside.cabs.layouts import TRIP_CSV, parse_trip_lines, with_layout
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
-from quayside.cabs.relocation import needs_relocation, relocate_trips
+from quayside.cabs.relocation import zones_in_force
 from quayside.cabs.setup import set_up
 from quayside.cabs.staging import REJECT_BUDGET, store_files
 from quayside.functions.sql import exprs, literal, with_exprs
@@ -44,14 +44,9 @@ def load_landing_folder(warehouse: Warehouse, landing: str) -> list[FileResult]:
     set_up(warehouse)
     if URL_FILE in landed:
         refresh_manifest(warehouse, folder.file(URL_FILE))
-    if dimension.LOOKUP_FILE in landed and dimension.POLYGON_FILE in landed:
-        dimension.import_zone_files(
-            warehouse, folder.file(dimension.LOOKUP_FILE), folder.file(dimension.POLYGON_FILE)
-        )
-    zones = dimension.stored_zone_index(warehouse)
-    if needs_relocation(warehouse):
-        relocate_trips(warehouse)
-    return load_pending(warehouse, folder, zones)
+    if all(name in landed for name in dimension.FILES):
+        dimension.import_zone_files(warehouse, *map(folder.file, dimension.FILES))
+    return load_pending(warehouse, folder, zones_in_force(warehouse))
 
 
 def load_pending(

@@ -7,7 +7,7 @@ from quayside.operators.merge import update_where
 from quayside.operators.spatial import ShapeIndex
 from quayside.sources.tables import Table, literal_frame
 from quayside.sources.warehouse import Warehouse
-from quayside.zones.dimension import TILE_INDEX, current_index
+from quayside.zones.dimension import TILE_INDEX, current_index, stored_zone_index
 from quayside.zones.locate import ENDS, LACKS_A_ZONE, backfill_zones
 
 _ZONE_IDS = [f"{end}_locationid" for end in ENDS]
@@ -43,6 +43,14 @@ def needs_relocation(warehouse: Warehouse) -> bool:
     return warehouse.label(tables.RELOCATIONS) != warehouse.version(TILE_INDEX)
 
 
+def zones_in_force(warehouse: Warehouse) -> ShapeIndex:
+    """The index to load further trips with, once the stored ones are in line with it."""
+    zones = stored_zone_index(warehouse)
+    if needs_relocation(warehouse):
+        relocate_trips(warehouse)
+    return zones
+
+
 def _relocate(warehouse: Warehouse, table: Table, zones: ShapeIndex) -> list[tuple]:
     names = dict(zip(_STORED_AS[table], _ZONE_IDS, strict=True))
     stored = warehouse.read(table).withColumnsRenamed(names)

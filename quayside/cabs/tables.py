@@ -120,6 +120,7 @@ RELOCATIONS = Table(
 REJECTED_LINES = Table(STAGING, "rejected_trip_lines", REJECT_COLUMNS, partition_by="file_name")
 REJECTED_URLS = Table(STAGING, "rejected_urls", LINE_COLUMNS)
 DELIVERIES = delivery_table(STAGING)
+ZONE_DELIVERIES = delivery_table(STAGING, "zone_deliveries")
 LOG = log_tables(STAGING)
 
 ALL = (
@@ -136,6 +137,7 @@ ALL = (
     REJECTED_LINES,
     REJECTED_URLS,
     DELIVERIES,
+    ZONE_DELIVERIES,
     *LOG,
     *zones.TABLES,
 )

@@ -11,6 +11,7 @@ from quayside.cabs import load as cab_load
 from quayside.cabs import staging as cab_staging
 from quayside.cabs import tables as cab_tables
 from quayside.cabs.relocation import relocate_trips
+from quayside.cabs.setup import set_up
 from quayside.jobs import JOBS
 from quayside.operators.grid import register_box_grid
 from quayside.plans.budget import FileResult
@@ -132,7 +133,8 @@ def _watch(options: Options) -> None:
     warehouse = _warehouse(options)
     feed = Feed(options.landing, options.checkpoint, options.every)
     if options.subject == "cabs":
-        stream = cab_streams.load_trip_files(warehouse, stored_zone_index(warehouse), feed)
+        set_up(warehouse)
+        stream = cab_streams.load_trip_files(warehouse, zones=None, feed=feed)
     else:
         stream = prescription_streams.load_monthly_files(warehouse, feed)
     stream.awaitTermination()

@@ -13,10 +13,10 @@ Landed = Collection[tuple[str, str]]
 """Files by name and folder. Folders that came later have names that sort later."""
 
 
-def delivery_table(namespace: str) -> Table:
+def delivery_table(namespace: str, name: str = "deliveries") -> Table:
     """Declare the record of landed files in a namespace. Its rows never change."""
     columns = {"file_name": "string", "version_no": "int", "folder": "string"}
-    return Table(namespace, "deliveries", columns)
+    return Table(namespace, name, columns)
 
 
 def record_deliveries(warehouse: Warehouse, table: Table, landed: Landed) -> dict[Version, str]:

@@ -1,5 +1,6 @@
 """Cab trips as they arrive."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -11,6 +12,7 @@ from quayside.cabs import tables
 from quayside.cabs.layouts import with_layout
 from quayside.cabs.load import load_pending
 from quayside.cabs.manifest import URL_FILE, refresh_manifest
+from quayside.cabs.relocation import zones_in_force
 from quayside.functions.dates import hour_start, period_at
 from quayside.functions.sql import exprs, first_label, money_sum
 from quayside.operators.spatial import ShapeIndex
@@ -18,12 +20,15 @@ from quayside.plans.budget import OnFiles
 from quayside.plans.deliveries import Landed, record_deliveries, still_there
 from quayside.plans.manifest import FAILED, PENDING, SKIPPED
 from quayside.plans.runlog import RunLog
-from quayside.sources.lines import LandingFolder, LineSource, LineTable, ScatteredFiles
+from quayside.sources.lines import LandingFolder, LineSource, LineTable, ScatteredFiles, Version
 from quayside.sources.raw import SCHEMAS
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feed import Feed, staged_file_folders, text_file_folders
+from quayside.zones import dimension
 from quayside.zones.locate import assign_zones
 
+logger = logging.getLogger(__name__)
+
 DEMAND_INPUTS = [
     "pickup_datetime",
     "pickup_longitude",
@@ -39,7 +44,7 @@ _LOGGED = [
 
 
 def load_trip_files(
-    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, **hooks: OnFiles
+    warehouse: Warehouse, zones: ShapeIndex | None, feed: Feed, **hooks: OnFiles
 ) -> StreamingQuery:
     """Load CSV trip files once they have both landed and been listed, in whichever order.
 
@@ -47,6 +52,10 @@ def load_trip_files(
     and with every batch, each time as a logged run. A skipped file stays unread until its mark is
     cleared. A file that comes again is a new version, which is logged once and replaces the trips
     of the one before. `hooks` are those of `load_pending`.
+
+    Without fixed `zones`, each batch uses those of the warehouse, and trips wait until it has some.
+    A delivered zone file then changes them, together with the newest delivery of the other one, and
+    the stored trips move to their new zones.
     """
     take = partial(_take, warehouse, zones, partial(LandingFolder, warehouse.spark), hooks)
     take([])
@@ -54,7 +63,7 @@ def load_trip_files(
 
 
 def load_trip_lines(
-    warehouse: Warehouse, zones: ShapeIndex, feed: Feed, **hooks: OnFiles
+    warehouse: Warehouse, zones: ShapeIndex | None, feed: Feed, **hooks: OnFiles
 ) -> StreamingQuery:
     """`load_trip_files` for whole files that are delivered as Parquet tables of their lines."""
     schema = SCHEMAS["cab_trip_lines"]
@@ -151,15 +160,32 @@ def track_zone_demand(warehouse: Warehouse, zones: ShapeIndex, feed: Feed) -> St
 
 def _take(
     warehouse: Warehouse,
-    zones: ShapeIndex,
+    zones: ShapeIndex | None,
     opened: Callable[[str], LineSource],
     hooks: Mapping[str, OnFiles],
     landed: Landed,
 ) -> None:
     """Record the files that have `landed`, and load whatever can be loaded."""
-    trip_files = [(name, folder) for name, folder in landed if name != URL_FILE]
+    lookups = [URL_FILE] if zones else [URL_FILE, *dimension.FILES]
+    trip_files = [(name, folder) for name, folder in landed if name not in lookups]
     folders = record_deliveries(warehouse, tables.DELIVERIES, trip_files)
     for folder in (folder for name, folder in landed if name == URL_FILE):
         refresh_manifest(warehouse, opened(folder).file(URL_FILE))
-    if folders := still_there(warehouse.spark, folders):
+    zones = zones or _follow_zones(warehouse, opened, landed)
+    if zones and (folders := still_there(warehouse.spark, folders)):
         load_pending(warehouse, ScatteredFiles(folders, opened), zones, log_idle=False, **hooks)
+
+
+def _follow_zones(
+    warehouse: Warehouse, opened: Callable[[str], LineSource], landed: Landed
+) -> ShapeIndex | None:
+    """The warehouse's zones, if it has any, after taking in the zone files that have `landed`."""
+    if delivered := [(name, folder) for name, folder in landed if name in dimension.FILES]:
+        folders = record_deliveries(warehouse, tables.ZONE_DELIVERIES, delivered)
+        newest = {Version(*last): folders[last] for last in dict(sorted(folders)).items()}
+        files = ScatteredFiles(still_there(warehouse.spark, newest), opened)
+        if missing := sorted(set(dimension.FILES) - set(files.landed())):
+            logger.warning("the zones stay as they are until %s is delivered", ", ".join(missing))
+        else:
+            dimension.import_zone_files(warehouse, *map(files.file, dimension.FILES))
+    return None if warehouse.read(dimension.ZONES).isEmpty() else zones_in_force(warehouse)

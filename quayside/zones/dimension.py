@@ -24,6 +24,7 @@ LOOKUP_CSV = CsvFormat(
 )
 
 POLYGON_FILE = "zone_shapes.csv"
+FILES = (LOOKUP_FILE, POLYGON_FILE)
 POLYGON_CSV = CsvFormat(
     {
         "location_id": fields.digits(18),

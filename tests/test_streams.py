@@ -21,9 +21,10 @@ from quayside.sales.tables import AGENT_ACTIVITY
 from quayside.sources.raw import SCHEMAS
 from quayside.streaming import cabs, prescriptions, rides, sales
 from quayside.streaming.feed import Feed
+from quayside.zones.dimension import POLYGON_FILE, TILE_INDEX
 from quayside.zones.locate import zone_index
 from tests import awkward
-from tests.landed import DECEMBER, JANUARY, RIDE_LOOKUPS, monthly_files, trip_file
+from tests.landed import CAB_LOOKUPS, DECEMBER, JANUARY, RIDE_LOOKUPS, monthly_files, trip_file
 from tests.support import Crashing, arrow_table, frame, line_frame, line_rows, rows_of, write_files
 
 
@@ -214,6 +215,29 @@ def test_a_trip_file_waits_for_its_listing_and_for_its_skip_to_end(warehouse, zo
     assert report() == [(JANUARY, "loaded", 1, 1), (DECEMBER, "loaded", 1, 2)]
 
 
+def test_trips_wait_for_their_zones_and_follow_a_new_map_even_across_a_crash(warehouse, feed):
+    def take(name, files):
+        write_files(Path(feed.landing, name), files)
+        start(warehouse).awaitTermination()
+        return rows_of(warehouse.read(cab_tables.TRIPS), "file_name", "dropoff_location_id")
+
+    start = partial(cabs.load_trip_files, zones=None, feed=feed)
+    lookups = dict(CAB_LOOKUPS)
+    header, *shapes = lookups.pop(POLYGON_FILE)
+    assert take("1", {**lookups, JANUARY: trip_file("1")}) == []
+    assert take("2", {POLYGON_FILE: [header, *shapes]}) == [(JANUARY, 3)]
+
+    # Zone 3 becomes zone 5, and the first try dies with the new index stored.
+    renumbered = {POLYGON_FILE: [header, *shapes[:2], f"5{shapes[2][1:]}"]}
+    write_files(Path(feed.landing, "3"), renumbered)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        start(Crashing(warehouse, "after", TILE_INDEX)).awaitTermination()
+    index = warehouse.version(TILE_INDEX)
+    assert take("4", {DECEMBER: trip_file("2")}) == [(JANUARY, 5), (DECEMBER, 5)]
+    assert warehouse.version(TILE_INDEX) == index
+    assert cabs.delivery_report(warehouse).where("status = 'unlisted'").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("when", "table", "spared", "logged", "stamped"),
     [
