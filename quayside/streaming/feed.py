@@ -72,13 +72,15 @@ class Feed:
 
         The totals live in Spark's state store, within the checkpoint. There is no watermark, so a
         row counts however late it is. Each batch brings only the totals that it changed, and only
-        their partitions are written.
+        their partitions are written. A new checkpoint has no totals yet, so it begins `table` anew.
         """
         stream_id = self.stream_id(warehouse.spark)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             # The state moves on only when the batch is read, so even one that comes again must be.
             changed = materialize(table.conform(batch))
+            if batch_id == 0:
+                warehouse.truncate(table)
             apply_changes(warehouse, table, keys, f"{stream_id}-{batch_id}", lambda: changed)
 
         return self.start(totals, apply, "update")

@@ -129,12 +129,17 @@ def test_a_new_checkpoint_at_the_same_path_neither_loses_nor_doubles_rides(wareh
     assert rows_of(warehouse.read(SHIFTS)) == [("ant", at(0), at(2), 2, 2, 201601)]
 
 
-def test_totals_are_not_resumed_under_other_terms(warehouse, feed):
-    as_of = date(2020, 3, 31)
+def test_totals_under_other_terms_need_a_new_checkpoint_and_then_begin_anew(warehouse, feed):
+    as_of, later = date(2020, 3, 31), date(2020, 6, 30)
     deliver(feed, "1", "agent_sales", [{"sales_agent_id": 1, "sales_date": as_of}])
     sales.track_agents(warehouse, as_of, feed).awaitTermination()
     with pytest.raises(ValueError, match="first_report=2020-03-31"):
-        sales.track_agents(warehouse, date(2020, 6, 30), feed).awaitTermination()
+        sales.track_agents(warehouse, later, feed).awaitTermination()
+
+    afresh = Feed(feed.landing, f"{feed.checkpoint}-new")
+    start = partial(sales.track_agents, first_report=later, feed=afresh)
+    crash_and_restart(start, Crashing(warehouse, "after", AGENT_ACTIVITY), warehouse)
+    assert activity(warehouse, later) == [(1, 1, as_of, 0, None, True)]
 
 
 def test_zone_demand_is_not_doubled_by_a_crash(warehouse, zones, feed):
@@ -165,13 +170,15 @@ def test_a_late_trip_counts_and_rewrites_only_its_own_month(warehouse, zones, fe
     assert (state.numRowsTotal, state.numRowsUpdated) == (3, 1)
 
 
-def test_discovered_files_are_not_doubled_by_a_crash(warehouse, feed):
+def test_discovered_files_are_not_doubled_by_a_crash_or_a_new_checkpoint(warehouse, feed):
     page = (1, "page", datetime(2019, 1, 1), awkward.link("http://a.example/T201801A.csv"))
     deliver(feed, "1", "portal_pages", [page])
     files = prescription_tables.DISCOVERED_FILES
     start = partial(prescriptions.discover_files, feed=feed)
     crash_and_restart(start, Crashing(warehouse, "after", files), warehouse)
     assert rows_of(warehouse.read(files), "page_count") == [(1,)]
+    start(warehouse, feed=Feed(feed.landing, f"{feed.checkpoint}-new")).awaitTermination()
+    assert rows_of(warehouse.read(files), "page_count") == [(1,)]
 
 
 def test_merged_rides_are_not_doubled_by_a_crash(spark, warehouse, feed):
