@@ -123,7 +123,7 @@ class Feed:
             raise ValueError(f"{self.checkpoint} was begun with {settled}; use a new checkpoint")
 
     def _settled(self, spark: SparkSession, name: str, offered: str) -> str:
-        """The first value offered for `name`. It is kept as a file's name, so never half written."""
+        """The first value offered for `name`. As a file's name, it is never half written."""
         folder = Folder(spark, self.checkpoint).child(f"quayside-{name}")
         if not folder.names():
             folder.touch(offered)
