@@ -2,7 +2,7 @@
 
 from quayside.session import build_session
 from quayside.sources.lines import LandingFolder, LineTable
-from quayside.sources.tables import Table
+from quayside.sources.tables import ForeignKey, Table
 from quayside.sources.warehouse import Warehouse
 
-__all__ = ["LandingFolder", "LineTable", "Table", "Warehouse", "build_session"]
+__all__ = ["ForeignKey", "LandingFolder", "LineTable", "Table", "Warehouse", "build_session"]

@@ -17,6 +17,7 @@ from quayside.operators.grid import register_box_grid
 from quayside.plans.budget import FileResult
 from quayside.plans.manifest import SKIPPED, STATUS, Manifest
 from quayside.plans.runlog import RunLog
+from quayside.plans.scratch import materialize
 from quayside.prescriptions import discovery
 from quayside.prescriptions import load as prescription_load
 from quayside.prescriptions import staging as prescription_staging
@@ -29,6 +30,7 @@ from quayside.sales import tables as sales_tables
 from quayside.session import build_session
 from quayside.sources.lines import LandingFolder
 from quayside.sources.raw import SCHEMAS
+from quayside.sources.references import key_report
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import cabs as cab_streams
 from quayside.streaming import prescriptions as prescription_streams
@@ -57,7 +59,7 @@ _SALES_REPORTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a file could not be imported."""
+    """Run one command. The exit code is 1 if a file could not be imported or a key is broken."""
     options = _parser().parse_args(arguments)
     return options.command(options) or 0
 
@@ -164,6 +166,14 @@ def _log(options: Options) -> None:
     _deliver(entries.orderBy("entry_no"), options)
 
 
+def _verify(options: Options) -> int:
+    """Check all foreign keys, as after a restore or after another tool has written to a table."""
+    tables = [table for subject in _TABLES.values() for table in subject.ALL]
+    report = materialize(key_report(_warehouse(options).read, tables))
+    _deliver(report.orderBy("passed", "table_name", "column_name"), options)
+    return int(not report.where("NOT passed").isEmpty())
+
+
 def _reset(options: Options) -> None:
     """Empty all tables of one subject."""
     warehouse = _warehouse(options)
@@ -285,6 +295,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("log", _log, shows=True).add_argument("subject", choices=_WITH_LOG)
 
+    command("verify", _verify, shows=True)
+
     sub = command("reset", _reset)
     sub.add_argument("subject", choices=_TABLES)
     sub.add_argument("--drop", action="store_true", help="also take them off the catalog")

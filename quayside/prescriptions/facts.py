@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import period_start
 from quayside.functions.sql import exprs, first_label, money_sum, repeated, with_exprs
-from quayside.operators.constraints import enforce_links, missing_parents, require_none
+from quayside.operators.constraints import enforce_links
 from quayside.operators.joins import fits_broadcast, lookup
 from quayside.plans.budget import FileResult
 from quayside.plans.parallel import together
@@ -19,6 +19,7 @@ from quayside.prescriptions.kinds import FILE_KEY, PRESCRIPTIONS, REJECTED, Mont
 from quayside.prescriptions.rejects import store_rejects
 from quayside.prescriptions.substances import stored_substances, with_substance
 from quayside.sources.csv import IS_ROW
+from quayside.sources.references import require_parents
 from quayside.sources.warehouse import Warehouse
 
 # Why a row is not loaded, as far as the row itself shows.
@@ -92,7 +93,7 @@ def store_facts(
             lambda: store_rejects(warehouse, PRESCRIPTIONS, repeated(rejected, "count"), files),
         )
     dated = facts.withColumn("loaded_on", F.lit(today or date.today()))
-    warehouse.replace_partitions(tables.FACTS, dated, kinds.passed_parts(results))
+    warehouse.replace_partitions(tables.FACTS, dated, kinds.passed_parts(results), linked=True)
     if unsettled:
         publish_months(warehouse, [row.row_period for row in unsettled])
     return results
@@ -114,7 +115,8 @@ def relink_substances(warehouse: Warehouse) -> DataFrame:
     changed = moves.where("NOT old_chem_sub <=> new_chem_sub").select("row_period", "part_no")
     if files := changed.distinct().collect():
         facts = with_substance(warehouse.read(tables.FACTS, files).drop("sk_chem_sub"), members)
-        warehouse.replace_partitions(tables.FACTS, enforce_links(facts, ["sk_chem_sub"]), files)
+        checked = enforce_links(facts, ["sk_chem_sub"])
+        warehouse.replace_partitions(tables.FACTS, checked, files, linked=True)
     return moves.groupBy("row_period", "old_chem_sub", "new_chem_sub").agg(
         *exprs(
             "sum(rows) AS row_count",
@@ -126,13 +128,7 @@ def relink_substances(warehouse: Warehouse) -> DataFrame:
 
 def check_links(warehouse: Warehouse, periods: Collection[int] | None = None) -> None:
     """Raise an error unless every stored fact, or each of some months, has both its parents."""
-    parents = {
-        "sk_chem_sub": warehouse.read(tables.SUBSTANCES),
-        "sk_practice_address": warehouse.read(tables.ADDRESSES, periods),
-    }
-    keys = {key: table.select(key) for key, table in parents.items()}
-    orphans = missing_parents(warehouse.read(tables.FACTS, periods), keys)
-    require_none(orphans, "a foreign key of the prescriptions")
+    require_parents(warehouse.read, tables.FACTS, warehouse.read(tables.FACTS, periods), periods)
 
 
 def with_origin(warehouse: Warehouse, facts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from quayside.plans.deliveries import delivery_table
 from quayside.plans.manifest import manifest_table
 from quayside.plans.runlog import log_tables
 from quayside.prescriptions import kinds
-from quayside.sources.tables import Table
+from quayside.sources.tables import ForeignKey, Table
 
 PRODUCTION = "prescriptions"
 STAGING = "prescriptions_stage"
@@ -19,6 +19,7 @@ SUBSTANCES = Table(
         "last_period": "int",
         "first_period": "int",
     },
+    primary_key="sk_chem_sub",
 )
 
 # An address is `withdrawn` if no file lists it any more but stored facts still refer to it.
@@ -33,6 +34,7 @@ ADDRESSES = Table(
         "withdrawn": "boolean",
     },
     partition_by="row_period",
+    primary_key="sk_practice_address",
 )
 
 # The usable rows of each address file's current version, from which a month's addresses are made.
@@ -65,6 +67,10 @@ FACTS = Table(
         **LINEAGE,
     },
     partition_by=("row_period", "part_no"),
+    foreign_keys=(
+        ForeignKey("sk_chem_sub", SUBSTANCES),
+        ForeignKey("sk_practice_address", ADDRESSES, within="row_period"),
+    ),
 )
 
 # Prescription rows as they came, under the month that they state.

@@ -1,6 +1,7 @@
 """What the constraint checks return, as DuckDB SQL over the raw tables."""
 
-from quayside.rides.expected import AREAS
+from quayside.prescriptions.expected import LATEST_SUBSTANCES, LOADED_FACTS, MONTHLY_ADDRESSES
+from quayside.rides.expected import AREAS, LISTED_TRACTS, STORED
 from quayside.sales.expected import COUNTRY_LINES
 from quayside.zones.expected import ZONE_LINES
 
@@ -39,3 +40,50 @@ GROUP BY c.{column}
         ("cab_trips_staged", "dropoff_locationid", ZONE_LINES, "id"),
     ]
 )
+
+# Each foreign key with its parent, and the natural key that its surrogate key stands for.
+_RIDE_KEYS = [
+    ("taxi_sid", "taxis", "taxi_id"),
+    ("company_sid", "companies", "company"),
+    ("payment_type_sid", "payment_types", "payment_type"),
+    *(
+        (f"{end}_{place}", f"{place}s", f"{end}_{place}")
+        for end in ("pickup", "dropoff")
+        for place in ("census_tract", "community_area")
+    ),
+]
+_PRESCRIPTION_KEYS = [
+    ("sk_chem_sub", "substances", "chem_sub"),
+    ("sk_practice_address", "practice_addresses", "row_period || ' ' || practice"),
+]
+
+WAREHOUSE_KEY_AUDIT = f"""
+WITH {STORED},
+prescribed AS MATERIALIZED ({LOADED_FACTS}),
+stored_taxis (id) AS (SELECT DISTINCT taxi_id FROM accepted WHERE taxi_id IS NOT NULL),
+stored_companies (id) AS (SELECT DISTINCT company FROM accepted),
+stored_payment_types (id) AS (SELECT DISTINCT payment_type FROM accepted),
+stored_community_areas AS (SELECT id FROM areas),
+stored_census_tracts AS (
+    SELECT id FROM {LISTED_TRACTS} UNION SELECT -1
+    UNION SELECT unnest([pickup_census_tract, dropoff_census_tract]) FROM accepted
+),
+stored_substances (id) AS (SELECT chem_sub FROM ({LATEST_SUBSTANCES})),
+stored_practice_addresses (id) AS (SELECT row_period || ' ' || practice FROM ({MONTHLY_ADDRESSES}))
+""" + "UNION ALL".join(
+    f"""
+SELECT
+    '{namespace}.{table}' AS table_name, '{column}' AS column_name,
+    '{namespace}.{parent}' AS parent_table, count(*) AS child_rows,
+    count(*) - count(used) AS null_keys,
+    count(used) FILTER (used NOT IN (FROM stored_{parent})) AS orphan_rows,
+    (SELECT count(*) FROM stored_{parent}) AS parent_rows, 0::BIGINT AS bad_parent_keys,
+    (SELECT count(*) FROM stored_{parent}) - count(DISTINCT used) AS unused_parents, true AS passed
+FROM (SELECT {natural} AS used FROM {rows})
+"""
+    for namespace, table, rows, keys in [
+        ("rides", "trips", "facts", _RIDE_KEYS),
+        ("prescriptions", "prescriptions", "prescribed", _PRESCRIPTION_KEYS),
+    ]
+    for column, parent, natural in keys
+)

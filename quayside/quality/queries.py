@@ -5,11 +5,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.constraints import missing_parents, null_counts
+from quayside.plans.parallel import together
 from quayside.prescriptions import kinds
+from quayside.prescriptions.load import load_pending
+from quayside.prescriptions.raw import monthly_files
+from quayside.prescriptions.tables import FACTS
 from quayside.rides.dimensions import community_areas
 from quayside.rides.formats import AREA_FILE, AREAS
+from quayside.rides.load import load_star
+from quayside.rides.raw import place_files
+from quayside.rides.tables import TRIPS
 from quayside.sales.countries import COUNTRY_FILE, country_records
 from quayside.sources.raw import read_lookup_file, read_raw
+from quayside.sources.references import key_report
+from quayside.sources.warehouse import Warehouse
 from quayside.zones.dimension import LOOKUP_FILE, lookup_records
 
 
@@ -49,3 +58,15 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     ]
     return reduce(DataFrame.union, checks)
+
+
+def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load rides and prescriptions, and count each foreign key's orphans and unused parents."""
+    warehouse = Warehouse.temporary(spark)
+    rides = read_raw(spark, data_dir, "city_rides")
+    together(
+        spark,
+        lambda: load_star(warehouse, rides, *place_files(spark, data_dir)),
+        lambda: load_pending(warehouse, monthly_files(spark, data_dir)),
+    )
+    return key_report(warehouse.read, [TRIPS, FACTS])

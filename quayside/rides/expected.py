@@ -6,7 +6,7 @@ _TRACT_COLUMNS = """the_geom statefp10 countyfp10 tractce10 geoid10 name10 namel
     commarea_n notes""".split()
 _AREA_COLUMNS = """the_geom perimeter area comarea_ comarea_id area_numbe community area_num_1
     shape_area shape_len""".split()
-_TRACTS = first_records(lookup_lines("census_tracts.csv", _TRACT_COLUMNS, "geoid10"))
+LISTED_TRACTS = first_records(lookup_lines("census_tracts.csv", _TRACT_COLUMNS, "geoid10"))
 _LISTED_AREAS = first_records(lookup_lines("community_areas.csv", _AREA_COLUMNS, "area_numbe"))
 AREAS = f"""(
     SELECT id, community FROM {_LISTED_AREAS} WHERE id <> -1
@@ -149,7 +149,7 @@ members (census_tract_id, tractce10, name10, namelsad10, commarea, notes, origin
     SELECT
         id, {_NUMBERS["tractce10"]}, {_NUMBERS["name10"]}, namelsad10, {_NUMBERS["commarea"]},
         notes, 'listed', 2
-    FROM {_TRACTS}
+    FROM {LISTED_TRACTS}
     UNION ALL
     SELECT -1, NULL, NULL, '** masked for privacy **', NULL, '** masked for privacy **', 'masked', 1
     UNION ALL
@@ -212,7 +212,7 @@ SELECT
     masked_rides / nullif(rides, 0) AS masked_share
 FROM {AREAS} a
 LEFT JOIN trips ON coalesce(pickup_community_area, -1) = a.id
-LEFT JOIN {_TRACTS} t ON t.id = pickup_census_tract
+LEFT JOIN {LISTED_TRACTS} t ON t.id = pickup_census_tract
 GROUP BY a.id, community
 """
 

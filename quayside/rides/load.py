@@ -187,26 +187,14 @@ def _insert_facts(warehouse: Warehouse, accepted: DataFrame) -> int:
     trips = first_per_key(keyed, ["trip_id"], formats.ARRIVAL)
     warehouse.tend_buckets(tables.TRIPS)
     new = not_stored(warehouse, tables.TRIPS, trips, accepted)
-    return warehouse.append(tables.TRIPS, new, audit=partial(_checked_count, warehouse))
+    return warehouse.append(tables.TRIPS, new, audit=_checked_count)
 
 
-def _checked_count(warehouse: Warehouse, facts: DataFrame) -> int:
+def _checked_count(facts: DataFrame) -> int:
     repeated = constraints.duplicate_keys(facts, ["trip_id"])
-    orphans = constraints.missing_parents(facts, _parent_keys(warehouse))
-    count, _, _ = together(
-        warehouse.spark,
+    count, _ = together(
+        facts.sparkSession,
         facts.count,
         lambda: constraints.require_none(repeated, "the primary key of the trips"),
-        lambda: constraints.require_none(orphans, "a foreign key of the trips"),
     )
     return count
-
-
-def _parent_keys(warehouse: Warehouse) -> dict[str, DataFrame]:
-    tracts = warehouse.read(tables.CENSUS_TRACTS).select("census_tract_id")
-    areas = warehouse.read(tables.COMMUNITY_AREAS).select("community_area_id")
-    return {
-        **{d.surrogate: warehouse.read(d.table).select(d.surrogate) for d in KEYED_DIMENSIONS},
-        **dict.fromkeys(formats.TRACTS, tracts),
-        **dict.fromkeys(formats.AREAS, areas),
-    }

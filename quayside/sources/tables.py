@@ -1,8 +1,9 @@
-"""Declared tables: names, column types and defaults."""
+"""Declared tables: names, column types, defaults and keys."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,36 @@ def literal_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence
     return spark.createDataFrame(pa.table(values, names=list(columns)), ddl(columns))
 
 
+def partition_values(partition: object) -> tuple:
+    """The values that name a partition, also if it was given by a single one."""
+    return partition if isinstance(partition, tuple) else (partition,)
+
+
+class ForeignKey(NamedTuple):
+    """A whole-number `column` whose values, unless null, are primary keys of the `parent` table.
+
+    `within` names the first partition column of both tables, if a row must agree with its parent in
+    that too. A change to some partitions of either is then checked against just those of the other.
+    """
+
+    column: str
+    parent: "Table"
+    within: str | None = None
+
+    def across(self, partitions: Collection | None) -> set | None:
+        """The partitions of one table that go with these of the other; None stands for all."""
+        if partitions is None or not self.within:
+            return None
+        return {partition_values(partition)[0] for partition in partitions}
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A warehouse table.
 
     `partition_by` names the unit of a reload, such as a file or a month, by one column or several.
     A table that only grows may instead have a key to `bucket_by`, for merges that look keys up.
+    Declaring a table with `foreign_keys` makes it one of the `children` of their parents.
     """
 
     namespace: str
@@ -44,6 +69,28 @@ class Table:
     partition_by: str | tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     bucket_by: str | None = None
+    primary_key: str | None = None
+    foreign_keys: tuple[ForeignKey, ...] = ()
+    children: list["Table"] = field(default_factory=list, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        for column, parent, within in self.foreign_keys:
+            types = {self.columns.get(column), parent.columns.get(parent.primary_key)}
+            if not types <= {"int", "bigint"}:
+                raise ValueError(f"{column} and the primary key of {parent.name} must be integers")
+            if within and any(each.partition_columns[:1] != [within] for each in (self, parent)):
+                raise ValueError(f"{self.name} and {parent.name} must be partitioned by {within}")
+        for parent in dict.fromkeys(key.parent for key in self.foreign_keys):
+            parent.children.append(self)
+
+    @property
+    def full_name(self) -> str:
+        return f"{self.namespace}.{self.name}"
+
+    @property
+    def generation(self) -> int:
+        """How long the longest chain of parents above the table is."""
+        return max((key.parent.generation + 1 for key in self.foreign_keys), default=0)
 
     @property
     def partition_columns(self) -> list[str]:
@@ -54,6 +101,15 @@ class Table:
         """Where the next content of some partitions waits until it has been copied to them."""
         return Table(f"{self.namespace}_stage", f"changed_{self.name}", self.columns)
 
+    def keys_to(self, parent: "Table") -> list[ForeignKey]:
+        """The table's foreign keys that refer to `parent`."""
+        return [key for key in self.foreign_keys if key.parent is parent]
+
+    def partitions_under(self, parent: "Table", partitions: Collection | None) -> set | None:
+        """The partitions whose rows may refer to these of a `parent`; None stands for all."""
+        reached = [key.across(partitions) for key in self.keys_to(parent)]
+        return None if None in reached else set().union(*reached)
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Exactly the table's columns and types. Columns that `df` lacks get their default."""
         values = {**self.defaults, **{name: name for name in df.columns}}

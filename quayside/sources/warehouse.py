@@ -3,22 +3,28 @@
 A table lives in `<root>/<namespace>/<table>/v<number>`. Replacing it writes the next number, and
 readers take the highest one that Spark marked complete. So a table can be rewritten from itself,
 and a job that dies leaves the previous content in place. A table has one writer at a time.
+
+Declared foreign keys hold from both sides. A write that would store a row without its parent, or
+take away a parent that a stored row refers to, raises a `ConstraintError` and changes nothing.
 """
 
 import re
 import uuid
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Iterator
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql import one_of
-from quayside.plans.scratch import NewFolder, scratch_folder
+from quayside.plans.parallel import together
+from quayside.plans.scratch import NewFolder, scratch_folder, staged
 from quayside.sources.buckets import better_buckets, default_buckets, read_buckets, save_buckets
 from quayside.sources.catalog import Catalog
 from quayside.sources.files import Folder
-from quayside.sources.tables import Table, ddl, empty_frame
+from quayside.sources.references import require_no_children, require_parents
+from quayside.sources.tables import Table, ddl, empty_frame, partition_values
 
 _VERSION = re.compile(r"v(?P<number>[0-9]{8})(?:-(?P<label>.+))?")
 _FIRST_VERSION = "v00000000"
@@ -128,7 +134,7 @@ class Warehouse:
         aside = NewFolder(self.spark, f"{home.path}/{name}")
         try:
             self._write_new(aside, table, rows, buckets)
-            found = audit and audit(self._rows_in(aside, table))
+            found = self._audit(table, aside, audit)
         except Exception:
             aside.discard()
             raise
@@ -139,44 +145,47 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Swap the table's whole content for `rows` in one step. They may be derived from it."""
         buckets = table.bucket_by and self.buckets(table)
-        self._replace(table, rows, f"{buckets}-buckets" if buckets else label, buckets)
+        guarded = bool(table.foreign_keys or self._stored_children(table))
+        self._replace(table, rows, f"{buckets}-buckets" if buckets else label, buckets, guarded)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        linked: bool = False,
     ) -> None:
         """Make `rows` the content of some `partitions`, by default those they have rows for.
 
         A partition is named by its value, or by a tuple if there are several partition columns. One
         that gets no rows ends empty. No other partition is touched.
+
+        Where a foreign key is at stake, the rows are staged and checked first. Say that they are
+        `linked` if their own keys were just joined in from the parents, which saves that copy.
         """
         if not table.partition_by:
             raise ValueError(f"{table.name} has no partitions")
         rows = table.conform(rows)
         if partitions is not None:
-            rows = rows.where(one_of(table.partition_columns, map(_as_tuple, partitions)))
-        folder = self._data_folder(table)
-        stored = _stored_partitions(folder, table, partitions or ())
-        old_files = [partition.names() for partition in stored]
-
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder.path, mode="overwrite", partitionBy=table.partition_columns)
-
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for partition, files in zip(stored, old_files, strict=True):
-            if partition.names() == files:
-                nothing = empty_frame(self.spark, table.columns).drop(*table.partition_columns)
-                nothing.write.parquet(partition.path, mode="overwrite")
-        self._register(table)
+            rows = rows.where(one_of(table.partition_columns, map(partition_values, partitions)))
+        if (table.foreign_keys and not linked) or self._stored_children(table, partitions):
+            with staged(rows) as kept:
+                if partitions is None:
+                    partitions = kept.select(*table.partition_columns).distinct().collect()
+                self._require_keys(table, kept, partitions)
+                self._overwrite(table, kept, partitions)
+        else:
+            self._overwrite(table, rows, partitions)
 
     def truncate(self, *tables: Table) -> None:
-        """Empty the tables by starting an empty version of each."""
-        for table in tables:
+        """Empty the tables by starting an empty version of each, children before their parents."""
+        for table in self._emptying_order(tables):
             self._next_version(table).touch(_COMPLETE)
             self._register(table)
 
     def drop(self, *tables: Table) -> None:
         """Empty the tables and take them, and namespaces left without tables, off the catalog."""
-        for table in tables:
+        for table in self._emptying_order(tables):
             if self._table_folder(table).exists():
                 self._next_version(table).touch(_COMPLETE)
         if self.catalog:
@@ -185,11 +194,76 @@ class Warehouse:
             for namespace in {table.namespace for table in tables}:
                 self.catalog.drop_database_if_empty(namespace)
 
+    def _stored_children(self, table: Table, partitions: Collection | None = None) -> list[Table]:
+        """The tables that may refer to a table's stored rows, as far as their folders show."""
+        return [
+            child
+            for child in table.children
+            if self._has_files(child, child.partitions_under(table, partitions))
+            and self._has_files(table, partitions)
+        ]
+
+    def _has_files(self, table: Table, partitions: Collection | None) -> bool:
+        folder = self._data_folder(table)
+        if partitions is None:
+            return bool(folder.names())
+        return bool(_stored_partitions(folder, table, partitions))
+
+    def _require_keys(self, table: Table, rows: DataFrame, partitions: Collection | None) -> None:
+        if table.foreign_keys:
+            require_parents(self.read, table, rows, partitions)
+        if children := self._stored_children(table, partitions):
+            require_no_children(self.read, table, rows, children, partitions)
+
+    def _audit[T](
+        self, table: Table, added: Folder, audit: Callable[[DataFrame], T] | None
+    ) -> T | None:
+        if not table.foreign_keys:
+            return audit and audit(self._rows_in(added, table))
+        rows = self._rows_in(added, table)
+        links = partial(require_parents, self.read, table, rows)
+        return together(self.spark, lambda: audit and audit(rows), links)[0]
+
+    def _emptying_order(self, tables: Collection[Table]) -> list[Table]:
+        """Children first, so that a crash orphans no row. Refuses if any other table needs one."""
+        for table in tables:
+            if others := [child for child in self._stored_children(table) if child not in tables]:
+                nothing = empty_frame(self.spark, table.columns)
+                require_no_children(self.read, table, nothing, others)
+        return sorted(tables, key=lambda table: -table.generation)
+
+    def _overwrite(self, table: Table, rows: DataFrame, partitions: Collection | None) -> None:
+        folder = self._data_folder(table)
+        stored = _stored_partitions(folder, table, partitions or ())
+        old_files = [partition.names() for partition in stored]
+
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder.path, mode="overwrite", partitionBy=table.partition_columns)
+
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        for partition, files in zip(stored, old_files, strict=True):
+            if partition.names() == files:
+                nothing = empty_frame(self.spark, table.columns).drop(*table.partition_columns)
+                nothing.write.parquet(partition.path, mode="overwrite")
+        self._register(table)
+
     def _replace(
-        self, table: Table, rows: DataFrame, label: str | None, buckets: int | None
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: str | None,
+        buckets: int | None,
+        guarded: bool = False,
     ) -> None:
         version = self._next_version(table, label)
-        self._write_new(version, table, rows, buckets)
+        self._write_new(version, table, rows, buckets, complete=not guarded)
+        if guarded:
+            try:
+                self._require_keys(table, self._rows_in(version, table), None)
+            except Exception:
+                version.discard()
+                raise
+            version.touch(_COMPLETE)
         self._register(table)
 
         written = self._written[table]
@@ -197,10 +271,12 @@ class Warehouse:
         if len(written) > _VERSIONS_KEPT:
             written.popleft().discard()
 
-    def _write_new(self, to: NewFolder, table: Table, rows: DataFrame, buckets: int | None) -> None:
+    def _write_new(
+        self, to: Folder, table: Table, rows: DataFrame, buckets: int | None, complete: bool = True
+    ) -> None:
         rows, key = table.conform(rows), table.bucket_by
         writer = (rows.repartition(buckets, key) if buckets else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
         if buckets:
             save_buckets(rows.sparkSession, writer.bucketBy(buckets, key), to.path)
         else:
@@ -229,7 +305,7 @@ class Warehouse:
 
 def _stored_partitions(folder: Folder, table: Table, values: Collection) -> list[Folder]:
     """The folders of those partitions that exist. Values of the first columns name all below."""
-    named = (zip(table.partition_columns, _as_tuple(value), strict=False) for value in values)
+    named = (zip(table.partition_columns, partition_values(each), strict=False) for each in values)
     wanted = {tuple(f"{column}={part}" for column, part in parts) for parts in named}
     on_the_way = {path[:depth] for path in wanted for depth in range(1, len(path))}
 
@@ -241,7 +317,3 @@ def _stored_partitions(folder: Folder, table: Table, values: Collection) -> list
                 yield from below(parent.child(name), longer)
 
     return list(below(folder, ()))
-
-
-def _as_tuple(value: object) -> tuple:
-    return value if isinstance(value, tuple) else (value,)

@@ -11,3 +11,8 @@ SQL = {
 @pytest.mark.parametrize("job", SQL)
 def test_job_equals_its_sql(tables, job):
     tables.check(job, SQL[job])
+
+
+@pytest.mark.also_on_sample
+def test_loaded_warehouses_keep_all_their_keys(tables):
+    tables.check(queries.warehouse_key_audit, expected.WAREHOUSE_KEY_AUDIT)

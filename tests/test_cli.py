@@ -1,12 +1,14 @@
 """The command line, end to end."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from quayside.cli import main
 from quayside.jobs import JOBS
+from quayside.prescriptions.tables import SUBSTANCES
 from tests import awkward
 from tests.landed import monthly_files
 from tests.support import write_files
@@ -57,6 +59,15 @@ def test_a_file_over_its_budget_fails_the_command_and_shows_in_manifest_and_log(
     assert name not in run("files", "prescriptions")
 
 
+def test_verify_fails_once_another_tool_has_emptied_a_parent(run, warehouse, tmp_path):
+    run("load", "prescriptions", write_files(tmp_path / "in", monthly_files(201812, ["1"])))
+    assert "false" not in run("verify")
+    warehouse.truncate(replace(SUBSTANCES))
+    assert re.search(r"sk_chem_sub .*false", run("verify", code=1))
+    run("reset", "prescriptions")
+    run("verify")
+
+
 def test_upkeep_commands_work_on_a_new_warehouse(run, tmp_path):
     run("stage-prescriptions", write_files(tmp_path / "in", monthly_files(201812, ["1"])))
     assert list(tmp_path.glob("warehouse/*/imported_rows/*/file_kind=addresses"))

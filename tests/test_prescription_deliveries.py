@@ -1,5 +1,6 @@
 """Late, corrected and split monthly files, through both the load and the watcher."""
 
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
@@ -113,7 +114,11 @@ def test_facts_whose_file_is_gone_keep_their_address(warehouse, deliver, tmp_pat
     held = rows_of(warehouse.read(tables.ADDRESSES), "practice", "withdrawn")
     assert held == [("A", True), ("C", False)] and pending(warehouse) == [FIRST]
 
-    warehouse.truncate(tables.ADDRESSES)
+    with pytest.raises(ConstraintError, match="sk_practice_address"):
+        warehouse.truncate(tables.ADDRESSES)
+
+    # A copy of the declaration has no children, like a tool that knows nothing of the keys.
+    warehouse.truncate(replace(tables.ADDRESSES))
     with pytest.raises(ConstraintError, match="sk_practice_address"):
         deliver({})
 
