@@ -18,7 +18,8 @@ from quayside.prescriptions.kinds import KINDS
 from quayside.sources.warehouse import Warehouse
 
 # T, the period as YYYYMM, a description and the extension, in any letter case.
-IS_MONTHLY_FILE = matches("file_name", r"(?is)T[0-9]{6}.+\.csv")
+_MONTHLY_NAME = r"(?is)T[0-9]{6}.+\.csv"
+IS_MONTHLY_FILE = matches("file_name", _MONTHLY_NAME)
 
 PERIOD_IN_NAME = "try_cast(substring(file_name, 2, 6) AS INT)"
 _DESCRIPTION = percent_decoded("substring(file_name, 8, length(file_name) - 11)")
@@ -34,27 +35,38 @@ PUBLISHED_KIND = first_label(
     }
 )
 
-_IS_FILE_LINK = f"(href RLIKE '(?i)^http' AND {IS_MONTHLY_FILE})"
+_LINKED_NAME, _LINKED_SITE = last_segment("href"), parent_path("href", keep_slash=True)
+_IS_FILE_LINK = f"(href RLIKE '(?i)^http' AND {matches(_LINKED_NAME, _MONTHLY_NAME)})"
 
 # The part of the address that marks a host which no longer serves its files.
-_ON_DEAD_HOST = "contains(site_url, 'datagov.ic.')"
+_DEAD_HOST = "datagov.ic."
+_IS_LIVE_LINK = f"{_IS_FILE_LINK} AND NOT contains({_LINKED_SITE}, '{_DEAD_HOST}')"
 
 
 def download_links(pages: DataFrame) -> DataFrame:
     """The pages' other columns with the `href` and `link_no` of each of their CSV downloads."""
     others = [name for name in pages.columns if name != "html"]
-    event, href = (markup.attribute("anchor", name) for name in ("data-ga-event", "href"))
-    marked = f"filter({markup.anchors('html')}, anchor -> anchor RLIKE '(?i)data-ga-event')"
-    values = f"transform(array({event}, {href}), value -> {markup.unescaped('value')})"
-    is_download = "link[0] = 'download' AND lower(right(link[1], 3)) = 'csv'"
-    links = f"filter(transform({marked}, anchor -> {values}), link -> {is_download})"
     return (
         spread(pages, "page_id")
-        .selectExpr(*others, f"posexplode({links}) AS (n, link)")
-        .selectExpr(*others, "n + 1 AS link_no", "link[1] AS href")
+        .selectExpr(*others, f"posexplode({_downloads('html')}) AS (n, href)")
+        .selectExpr(*others, "n + 1 AS link_no", "href")
     )
 
 
+def linked_files(pages: DataFrame) -> DataFrame:
+    """The pages' other columns with each live monthly file that they link to, and its description.
+
+    A page gives a `file_name` once, with its least `site_url`. Repeated links are dropped within
+    the page's own row, so a stream of pages needs no state for that.
+    """
+    live = f"filter({_downloads('html')}, href -> {_IS_LIVE_LINK})"
+    file = f"struct({_LINKED_NAME} AS file_name, {_LINKED_SITE} AS site_url)"
+    in_order = f"sort_array(transform({live}, href -> {file}))"
+    firsts = "filter(files, (file, n) -> NOT file.file_name <=> get(files, n - 1).file_name)"
+    once = f"inline(flatten(transform(array({in_order}), files -> {firsts})))"
+    return describe_files(pages.selectExpr("* EXCEPT (html)", once))
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Add the `file_period`, `description` and `file_kind` in a monthly file's `file_name`."""
     return with_exprs(files, file_period=PERIOD_IN_NAME, description=_DESCRIPTION, file_kind=_KIND)
@@ -62,7 +74,7 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 def live_file_links(links: DataFrame) -> DataFrame:
     """The links to monthly files on live hosts, with `site_url` and the file's description."""
-    return describe_files(_split(links).where(f"{_IS_FILE_LINK} AND NOT {_ON_DEAD_HOST}"))
+    return describe_files(_split(links.where(_IS_LIVE_LINK)))
 
 
 def refresh_manifest(warehouse: Warehouse, pages: DataFrame) -> None:
@@ -74,9 +86,9 @@ def refresh_manifest(warehouse: Warehouse, pages: DataFrame) -> None:
     links = download_links(pages)
     links = checkpoint(links.groupBy("href").agg(F.min("fetched_at").alias("first_seen")))
     files = first_per_key(live_file_links(links), ["file_name"], ["first_seen", "site_url"])
-    others = _split(links).where(f"NOT {_IS_FILE_LINK}")
+    others = links.where(f"NOT {_IS_FILE_LINK}")
 
-    Manifest(warehouse, tables.MANIFEST).remove(_ON_DEAD_HOST)
+    Manifest(warehouse, tables.MANIFEST).remove(f"contains(site_url, '{_DEAD_HOST}')")
     together(
         warehouse.spark,
         lambda: insert_missing(warehouse, tables.MANIFEST, files, ["file_name"]),
@@ -91,6 +103,14 @@ def pending_files(warehouse: Warehouse) -> DataFrame:
 
 
 def _split(links: DataFrame) -> DataFrame:
-    return with_exprs(
-        links, file_name=last_segment("href"), site_url=parent_path("href", keep_slash=True)
-    )
+    return with_exprs(links, file_name=_LINKED_NAME, site_url=_LINKED_SITE)
+
+
+def _downloads(html: str) -> str:
+    """SQL for the addresses of a page's CSV downloads, in their order."""
+    event, href = (markup.attribute("anchor", name) for name in ("data-ga-event", "href"))
+    marked = f"filter({markup.anchors(html)}, anchor -> anchor RLIKE '(?i)data-ga-event')"
+    values = f"transform(array({event}, {href}), value -> {markup.unescaped('value')})"
+    is_download = "link[0] = 'download' AND lower(right(link[1], 3)) = 'csv'"
+    links = f"filter(transform({marked}, anchor -> {values}), link -> {is_download})"
+    return f"transform({links}, link -> link[1])"

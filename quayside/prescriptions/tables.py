@@ -124,7 +124,9 @@ DISCOVERED_FILES = Table(
         "first_seen": "timestamp_ntz",
         "last_seen": "timestamp_ntz",
         "page_count": "bigint",
+        "file_year": "int",
     },
+    partition_by="file_year",
 )
 
 # `line_text` is filled for rows that came from a CSV file.
@@ -160,6 +162,7 @@ ALL = (
     UNREADABLE_ROWS,
     MANIFEST,
     DISCOVERED_FILES,
+    DISCOVERED_FILES.journal,
     *REJECTED_ROWS.values(),
     REJECTED_LINKS,
     DELIVERIES,

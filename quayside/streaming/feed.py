@@ -85,29 +85,6 @@ class Feed:
 
         return self.start(totals, apply, "update")
 
-    def fold(
-        self,
-        stream: DataFrame,
-        warehouse: Warehouse,
-        table: Table,
-        combine: Callable[[DataFrame, DataFrame, int], DataFrame],
-    ) -> StreamingQuery:
-        """Replace a small `table` by `combine(its rows, batch, batch id)`, once for each batch.
-
-        The new content is labelled with its batch in the same step that publishes it, so a batch
-        that comes again is recognised and not added a second time. A new checkpoint reads the whole
-        landing folder, so its first batch starts from no rows.
-        """
-        stream_id = self.stream_id(warehouse.spark)
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            label = f"{stream_id}-{batch_id}"
-            if warehouse.label(table) != label:
-                so_far = warehouse.read(table).where(F.lit(batch_id > 0))
-                warehouse.replace(table, combine(so_far, batch, batch_id), label)
-
-        return self.start(stream, apply)
-
     def stream_id(self, spark: SparkSession) -> str:
         """A name that lasts exactly as long as the checkpoint does.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.sql import exprs, first_label, money_sum
+from quayside.functions.sql import exprs, first_label, money_sum, with_exprs
 from quayside.plans.budget import OnFiles, warn_of_failures
 from quayside.plans.deliveries import Landed, record_deliveries, still_there
 from quayside.plans.manifest import FAILED, PENDING, SKIPPED
@@ -111,35 +111,25 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
 
 
 def discover_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Keep the list of downloadable files current from fetched pages."""
-
-    def combine(known: DataFrame, batch: DataFrame, _: int) -> DataFrame:
-        sightings = (
-            discovery.live_file_links(discovery.download_links(batch))
-            .groupBy("file_name", "file_period", "page_id", "fetched_at")
-            .agg(*exprs("min(site_url) AS site_url"))
-            .selectExpr(
-                "* EXCEPT (page_id, fetched_at)",
-                "fetched_at AS first_seen",
-                "fetched_at AS last_seen",
-                "1 AS page_count",
-            )
-        )
-        return (
-            known.unionByName(sightings)
-            .groupBy("file_name", "file_period")
-            .agg(
-                *exprs(
-                    "min(struct(first_seen, site_url)).site_url AS site_url",
-                    "min(first_seen) AS first_seen",
-                    "max(last_seen) AS last_seen",
-                    "sum(page_count) AS page_count",
-                )
+    """Keep the list of downloadable files current from fetched pages.
+
+    The state has one row for each file, however many pages there are, and a batch writes only the
+    years of the files that its pages link to.
+    """
+    files = (
+        discovery.linked_files(feed.rows(warehouse.spark, "fetched_at timestamp_ntz, html string"))
+        .groupBy("file_name", "file_period")
+        .agg(
+            *exprs(
+                "min(struct(fetched_at, site_url)).site_url AS site_url",
+                "min(fetched_at) AS first_seen",
+                "max(fetched_at) AS last_seen",
+                "count(*) AS page_count",
             )
         )
-
-    pages = feed.rows(warehouse.spark, SCHEMAS["portal_pages"]).drop("page_url")
-    return feed.fold(pages, warehouse, tables.DISCOVERED_FILES, combine)
+    )
+    by_year = with_exprs(files, file_year="file_period DIV 100")
+    return feed.keep_totals(by_year, warehouse, tables.DISCOVERED_FILES, ["file_name"])
 
 
 def _take(

@@ -151,7 +151,7 @@ def stream_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     pages = read_raw(spark, data_dir, "portal_pages")
     replay(pages, in_any_order("page_id"), partial(prescriptions.discover_files, warehouse))
-    return warehouse.read(prescription_tables.DISCOVERED_FILES)
+    return warehouse.read(prescription_tables.DISCOVERED_FILES).drop("file_year")
 
 
 def stream_agent_activity(

@@ -181,6 +181,27 @@ def test_discovered_files_are_not_doubled_by_a_crash_or_a_new_checkpoint(warehou
     assert rows_of(warehouse.read(files), "page_count") == [(1,)]
 
 
+def test_a_late_page_changes_only_the_state_and_the_year_of_its_own_files(warehouse, feed):
+    def take(day, *paths):
+        html = "".join(awkward.link(f"http://{path}.csv") for path in paths)
+        deliver(feed, str(day), "portal_pages", [(day, "page", datetime(2019, 1, day), html)])
+        stream = prescriptions.discover_files(warehouse, feed)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators
+
+    files = partial(warehouse.read, prescription_tables.DISCOVERED_FILES)
+    take(9, "a.example/T201701A", "a.example/T201801A", "a.example/T201802A")
+    untouched = files([2017]).inputFiles()
+    (state,) = take(2, "c.example/T201801A", "b.example/T201801A", "c.example/T201801A")
+    assert rows_of(files(), "file_period", "site_url", "day(first_seen)", "page_count") == [
+        (201701, "http://a.example/", 9, 1),
+        (201801, "http://b.example/", 2, 2),
+        (201802, "http://a.example/", 9, 1),
+    ]
+    assert files([2017]).inputFiles() == untouched
+    assert (state.numRowsTotal, state.numRowsUpdated) == (3, 1)
+
+
 def test_merged_rides_are_not_doubled_by_a_crash(spark, warehouse, feed):
     load_places(warehouse, *(line_frame(spark, dict([file])) for file in RIDE_LOOKUPS.items()))
     deliver(feed, "1", "city_rides", [{"row_id": 1, "export_date": date.max, "trip_id": "t"}])
