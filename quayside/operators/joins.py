@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import quoted
@@ -85,6 +85,11 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def is_hot(keys: Sequence[str], splits: Mapping[int, int]) -> Column:
+    """Whether a row's key is one of those that `hot_keys` found."""
+    return F.expr(_key_hash(keys)).isin(list(splits))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
