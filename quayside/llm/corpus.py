@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
+from quayside.operators.joins import hot_keys, lookup
 from quayside.plans.scratch import materialize
 
 SCHEMAS = {
@@ -57,6 +57,12 @@ def row_key() -> dict[str, Column]:
     }
 
 
+def hot_rows(docs: DataFrame) -> dict[int, int]:
+    """The `hot_keys` of `ROW_KEY`: rows that repeat massively. Reads no text unless an id does."""
+    keys = docs.select(*named(**row_key()))
+    return hot_keys(keys, ["id"]) and hot_keys(keys, ROW_KEY)
+
+
 def named(**columns: Column) -> list[Column]:
     """Columns under the names of their keywords."""
     return [column.alias(name) for name, column in columns.items()]

@@ -11,7 +11,16 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import ROW_KEY, named, packed, row_key, text_bytes, unpacked, without
+from quayside.llm.corpus import (
+    ROW_KEY,
+    hot_rows,
+    named,
+    packed,
+    row_key,
+    text_bytes,
+    unpacked,
+    without,
+)
 from quayside.operators.joins import lookup, salted_join
 from quayside.plans.scratch import materialize, staged
 
@@ -33,7 +42,8 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", digest: Digest = md5_d
     byte, and null counts as empty. A null id stays only if its text has no other id. Rows with the
     same id and text all count in `group_size` and share one verdict. No rows give no rows.
     """
-    rows = packed(docs, **row_key()).join(_copies(docs, keep, digest), ROW_KEY, "left")
+    copies = _copies(docs, keep, digest)
+    rows = salted_join(packed(docs, **row_key()), copies, ROW_KEY, splits=hot_rows(docs))
     keep_id = F.coalesce("keep_id", "row.doc_id")
     return unpacked(
         rows,

@@ -14,7 +14,7 @@ Hashes only decide where a window goes. Whether it repeats is decided by an inde
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -25,8 +25,16 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs
 from quayside.llm import arrays
-from quayside.llm.corpus import ROW_KEY, freeing_shuffles, named, packed, row_key, text_bytes
-from quayside.operators.joins import salted_join
+from quayside.llm.corpus import (
+    ROW_KEY,
+    freeing_shuffles,
+    hot_rows,
+    named,
+    packed,
+    row_key,
+    text_bytes,
+)
+from quayside.operators.joins import is_hot, salted_join
 from quayside.plans.parallel import spread
 from quayside.plans.scratch import materialize, staged
 
@@ -72,7 +80,8 @@ def with_repeated_spans(
     if window < 1:
         raise ValueError("a window must have at least one unit")
     arrays.limit_batches(docs.sparkSession)
-    texts = spread(docs.select(*named(**row_key(), copies=F.lit(1), content=text_bytes())))
+    hot = hot_rows(docs)
+    texts = _counted_texts(docs, hot)
     with freeing_shuffles(docs.sparkSession):
         levels = []
         for reach in _reaches(window):
@@ -85,7 +94,7 @@ def with_repeated_spans(
     spans = _spans_of_texts(levels.pop(), found)
     for passages in reversed(levels):
         spans = _spans_of_texts(passages, found.union(spans))
-    joined = packed(docs, **row_key()).join(spans, ROW_KEY, "left")
+    joined = salted_join(packed(docs, **row_key()), spans, ROW_KEY, splits=hot)
     return joined.selectExpr("row", "coalesce(spans, array()) AS spans")
 
 
@@ -114,6 +123,16 @@ def outside(units: Sequence, spans: Sequence[dict]) -> Iterator[Sequence]:
     yield units[position:]
 
 
+def _counted_texts(docs: DataFrame, hot: Mapping[int, int]) -> DataFrame:
+    """The texts to search. A `hot` row comes only once, with the number of its `copies`."""
+    texts = docs.select(*named(**row_key(), content=text_bytes(), copies=F.lit(1)))
+    if hot:
+        repeated = is_hot(ROW_KEY, hot)
+        once = materialize(texts.where(repeated).groupBy(*ROW_KEY, "content").count())
+        texts = texts.where(~repeated).union(once)
+    return spread(texts)
+
+
 def _reaches(window: int) -> list[int]:
     """Among how many runs a window picks its anchor, level by level. One run is the window."""
     widest = math.ceil(window * 2 / 3)

@@ -1,5 +1,7 @@
 """Exact deduplication, also when hashes collide."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,13 @@ def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 2, 3, 4, 6, 8, 9, 10, 10]
 
 
+def test_a_row_that_repeats_massively_is_returned_by_many_tasks(spark, at_scale):
+    docs = docs_frame(spark, [(1, "same"), *[(2, "same")] * 3000]).repartition(16)
+    found = rows_of(mark_copies(docs), "doc_id", "group_size", "kept", "spark_partition_id()")
+    assert [row[:3] for row in found] == [(1, 3001, True), *[(2, 3001, False)] * 3000]
+    assert max(Counter(task for *_, task in found).values()) < 2000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_copies(docs_frame(spark, [])).collect() == []
 

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quayside.llm import expected, queries, repeats
 from quayside.llm.substring_dedup import Automaton, remove_repeated_words
 from quayside.llm.suffix_array_dedup import common_prefixes, remove_repeated_bytes, suffix_array
 from tests.llm.corpora import docs_frame, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def counted_spans(texts, window):
@@ -99,6 +100,23 @@ def test_a_passage_in_every_document_does_not_overfill_a_shard(spark):
     assert max(sizes, default=0) < 20_000
 
 
+def test_a_row_that_repeats_massively_is_searched_once_and_returned_by_many_tasks(
+    spark, at_scale, monkeypatch
+):
+    def counting(texts, *arguments):
+        searched.append(texts.count())
+        return passages(texts, *arguments)
+
+    searched, passages = [], repeats._passages
+    monkeypatch.setattr(repeats, "_passages", counting)
+    texts = {0: prose(0, 50), 1: prose(1, 9) + prose(0, 50)[:40], 2: prose(2, 50)}
+    rows = [(doc_id, " ".join(texts[doc_id])) for doc_id in [1, 2, *[0] * 3000]]
+    result = remove_repeated_words(docs_frame(spark, rows).repartition(16))
+    found = rows_of(result.select("doc_id", "spans", F.spark_partition_id()))
+    assert [spans for _, spans, _ in found] == [*[[(0, 50)]] * 3000, [(9, 49)], []]
+    assert searched[0] == 3 and max(Counter(task for *_, task in found).values()) < 2000
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=12), st.integers(1, 2)), min_size=1))
 def test_matching_statistics_are_the_longest_repeats_ending_at_each_word(counted):
