@@ -40,7 +40,8 @@ class ForeignKey(NamedTuple):
     """A whole-number `column` whose values, unless null, are primary keys of the `parent` table.
 
     `within` names the first partition column of both tables, if a row must agree with its parent in
-    that too. A change to some partitions of either is then checked against just those of the other.
+    that too. It must not be null. A change to some partitions of either table is then checked
+    against just those of the other.
     """
 
     column: str
