@@ -136,7 +136,11 @@ def test_the_report_counts_what_was_written_past_the_keys(warehouse, rows, at_sc
 
 @pytest.mark.parametrize(
     "key",
-    [ForeignKey("seller", MAKERS), ForeignKey("buyer", SALES), ForeignKey("buyer", PRICES, "month")],
+    [
+        ForeignKey("seller", MAKERS),
+        ForeignKey("buyer", SALES),
+        ForeignKey("buyer", PRICES, within="month"),
+    ],
 )
 def test_a_key_that_cannot_be_checked_cannot_be_declared(key):
     with pytest.raises(ValueError):
