@@ -9,6 +9,7 @@ from quayside.plans.parallel import together
 from quayside.prescriptions import kinds
 from quayside.prescriptions.load import load_pending
 from quayside.prescriptions.raw import monthly_files
+from quayside.prescriptions.substances import stored_substances
 from quayside.prescriptions.tables import FACTS
 from quayside.rides.dimensions import community_areas
 from quayside.rides.formats import AREA_FILE, AREAS
@@ -69,4 +70,6 @@ def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: load_star(warehouse, rides, *place_files(spark, data_dir)),
         lambda: load_pending(warehouse, monthly_files(spark, data_dir)),
     )
+    # The no-data member counts as a parent even if no monthly file has come.
+    stored_substances(warehouse)
     return key_report(warehouse.read, [TRIPS, FACTS])
