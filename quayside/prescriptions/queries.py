@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import exprs, money_sum
+from quayside.operators.joins import hot_keys, sized_join, sum_hot_keys
 from quayside.plans.deliveries import record_deliveries
 from quayside.plans.drill import run_until_stored
 from quayside.plans.manifest import STATUS, Manifest
@@ -208,19 +209,21 @@ def substance_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rx_substance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track items, cost and practices per substance and month, over the rows that a load keeps."""
-    rows, snapshot, listed = together(
+    key, amounts = addresses.ADDRESS_KEY, ["item_count", "act_cost"]
+    screened = partial(raw.screened, spark, data_dir)
+    rows, snapshot, listed, busy, row_count = together(
         spark,
         lambda: raw.importable(spark, data_dir, PRESCRIPTIONS),
-        lambda: raw.address_snapshot(spark, data_dir).select(*addresses.ADDRESS_KEY),
+        lambda: raw.address_snapshot(spark, data_dir).select(*key),
         lambda: raw.importable(spark, data_dir, SUBSTANCES),
+        lambda: hot_keys(screened(PRESCRIPTIONS), key),
+        lambda: screened(PRESCRIPTIONS).count() + screened(ADDRESSES).count(),
     )
     members = materialize(substances.latest_names(listed))
-    by_practice = (
-        substances.with_substance(facts.loadable(rows), members)
-        .groupBy("chem_sub", "chemical_name", *addresses.ADDRESS_KEY)
-        .agg(*exprs("sum(item_count) AS item_count", "sum(act_cost) AS act_cost"))
-    )
-    return reports.substance_trend(by_practice.join(snapshot, addresses.ADDRESS_KEY, "left_semi"))
+    items = facts.loadable(rows).select(*key, "bnf_code", *amounts)
+    # Counting each substance's practices takes nearly a group per row, in the tasks of this join.
+    located = sized_join(sum_hot_keys(items, key, amounts, busy), snapshot, key, row_count)
+    return reports.substance_trend(substances.with_substance(located, members))
 
 
 def rx_postcode_spend(spark: SparkSession, data_dir: str) -> DataFrame:
