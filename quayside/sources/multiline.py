Scan and shuffle multi-line CSV once for whole and split rows

Symptom: rx_delivery_load read 16.9 million rows to load 749,000 lines, scanning each batch of files four times and shuffling its lines twice.
Evidence: 59 scans of the lines made up 10.7 million of those rows; in join_rows, one-line rows and the parts of longer rows needed different columns, so Spark could not share their scan or shuffle, and plain blocks were scanned for even when there were none.
Fix: Both kinds of row now come from one shuffle of the same columns, and plain blocks get their own scan only when they hold more than a block's worth of lines.
Effect: at 1 GB of input CPU 1339 -> 1339 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 227 -> 193 MB; at 6 GB of input CPU 3845 -> 3499 s, shuffle 9.90 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 19.42 -> 12.04 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1273 -> 1321 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 227 -> 193 MB.

@@ -2,7 +2,8 @@
 
 A line lies inside a quoted field if the lines before it hold an odd number of quotes. That parity
 is a prefix sum: it is counted for blocks of lines, carried from block to block in a table with one
-row for each, and finished within the blocks. Blocks in which every line is a row are not shuffled.
+row for each, and finished within the blocks. Plain blocks, in which every line is a row, are not
+shuffled unless they hold too few lines to be worth a scan of their own.
 
 A stray quote can swallow the rest of a file. Each line of a long row is therefore first checked on
 its own, and a malformed row is never put together: its text comes in pieces of a block each.
@@ -40,14 +41,21 @@ def join_rows(
         f"line_no DIV {block_lines} AS _block",
         f"contains(line_text, {literal(quote)}) AND ({quotes}) % 2 = 1 AS _toggles",
     )
-    blocks, (has_parts, has_long_rows) = measured(
+    # A line without a number joins no block, so only the scan for plain blocks picks it up.
+    blocks, (has_parts, has_long_rows, scan_plain) = measured(
         _blocks_with_parts(marked),
-        "count(*) > 0",
-        f"any(_starts_inside AND _block - _opened.line_no DIV {block_lines} > 1)",
+        "any(_has_parts)",
+        f"any(_block - _opened.line_no DIV {block_lines} > 1)",
+        f"sum(IF(_has_parts, 0, _size)) > {block_lines} OR any(_block IS NULL)",
     )
     if not has_parts:
         return lines.selectExpr("*", *_ONE_LINE)
 
+    plain = marked.limit(0)
+    if scan_plain:
+        blocks = blocks.where("_has_parts")
+        plain = lookup(marked, blocks, ["_file", "_block"], "left_anti")
+
     placed = _placed(lookup(marked, blocks, ["_file", "_block"], "inner"))
     parts = with_exprs(
         placed.where("_inside OR _toggles"),
@@ -58,8 +66,7 @@ def join_rows(
 
     columns = [*_OWN_COLUMNS, "_file"]
     rows = (
-        lookup(marked, blocks, ["_file", "_block"], "left_anti")
-        .select(*columns)
+        plain.select(*columns)
         .union(placed.where("NOT (_inside OR _toggles)").select(*columns))
         .selectExpr("*", *_ONE_LINE)
         .unionByName(_joined(lookup(parts, runaways, ["_file", "_first"])))
@@ -68,29 +75,40 @@ def join_rows(
 
 
 def _blocks_with_parts(marked: DataFrame) -> DataFrame:
-    """The blocks that hold part of a longer row, with the state in which each begins."""
+    """The blocks, with their `_size` in lines and whether each `_has_parts` of a longer row.
+
+    `_opened` is the place of the line that opened the quotes inside which a block begins, if any.
+    """
     earlier = f"OVER (PARTITION BY _file ORDER BY _block {_EARLIER})"
     return (
         marked.groupBy("_file", "_block", *exprs(f"IF(_toggles, {_PLACE}, NULL) AS toggle"))
         .count()
         .groupBy("_file", "_block")
-        .agg(*exprs("sum(IF(toggle IS NULL, 0, count)) AS toggles", "max(toggle) AS last_toggle"))
+        .agg(
+            *exprs(
+                "sum(count) AS _size",
+                "sum(IF(toggle IS NULL, 0, count)) AS toggles",
+                "max(toggle) AS last_toggle",
+            )
+        )
         .selectExpr(
-            "*",
-            f"coalesce(sum(toggles) {earlier}, 0) % 2 = 1 AS _starts_inside",
-            f"max(last_toggle) {earlier} AS _opened",
+            "*", f"IF(sum(toggles) {earlier} % 2 = 1, max(last_toggle) {earlier}, NULL) AS _opened"
         )
-        .where("_starts_inside OR toggles > 0")
+        .selectExpr("*", "_opened IS NOT NULL OR toggles > 0 AS _has_parts")
         .drop("toggles", "last_toggle")
     )
 
 
 def _placed(lines: DataFrame) -> DataFrame:
-    """Add whether each line begins `_inside` quotes, and the place of its row's `_first` line."""
+    """Add whether each line begins `_inside` quotes, and the place of its row's `_first` line.
+
+    Both are worked out after the shuffle and from the same columns. So readers that need only one
+    of them still share a single scan and shuffle of the lines.
+    """
     earlier = f"OVER (PARTITION BY _file, _block ORDER BY line_no, line_id {_EARLIER})"
     scanned = with_exprs(
-        lines,
-        _inside=f"_starts_inside <> (count_if(_toggles) {earlier} % 2 = 1)",
+        lines.repartition("_file", "_block"),
+        _inside=f"isnotnull(_opened) <> (count_if(_toggles) {earlier} % 2 = 1)",
         _opened=f"coalesce(max(IF(_toggles, {_PLACE}, NULL)) {earlier}, _opened)",
     )
     return with_exprs(scanned, _first=f"IF(_inside, _opened, {_PLACE})")

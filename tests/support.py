@@ -117,6 +117,13 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_run(df: DataFrame) -> list[str]:
+    """Compute a frame, and give the lines of the plan that Spark ended up running."""
+    df.collect()
+    final = physical_plan(df).partition("== Initial Plan ==")[0]
+    return [re.sub(r"^[ :+-]*(\*\(\d+\) )?", "", line) for line in final.splitlines()]
+
+
 class Crashing(Warehouse):
     """Dies right before or right after it writes a `table`, once it has `spared` some writes."""
 
