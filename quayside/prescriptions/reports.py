Shuffle one row per practice in the organisation rollup

Symptom: rx_organisation_rollup wrote and read 188 MB of shuffle for 26 MB of prescriptions.
Evidence: The distinct product count turned 2.6 million rows into 4.3 million shuffled ones, one per level and product, each carrying all the sums (146 MB), and then shuffled 1.2 million partial totals (42 MB).
Fix: Sum each practice's month once, with its products as a set, roll the sums up from there, and count the wider levels' products in a second scan that shuffles codes only.
Effect: at 1 GB of input CPU 327 -> 357 s, shuffle 1.87 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.18 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 1840 -> 1447 s, shuffle 10.22 -> 3.55 GB, spill 5.49 -> 3.62 GB, read 0.78 -> 1.08 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 362 -> 282 s, shuffle 1.75 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 638 -> 201 MB.

@@ -71,23 +71,43 @@ def postcode_spend(rows: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def organisation_rollup(rows: DataFrame) -> DataFrame:
-    """Monthly totals for the country and every health authority, care trust and practice."""
+    """Monthly totals for the country and every health authority, care trust and practice.
+
+    Nearly every row is another product for its practice, so those are shuffled as one set for each
+    practice and month. Sums add up from the practices. Distinct products do not, so the wider
+    levels count theirs in a second scan, of the codes alone.
+    """
     levels = ["sha", "pct", "practice"]
     keys = ["row_period", *levels]
-    totals = (
-        rows.where(_IN_OWN_FILE)
-        .groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
-        .agg(
-            *exprs(
-                f"{rollup_level(['all', *levels])} AS rollup_level",
-                "count(*) AS row_count",
-                "count(DISTINCT bnf_code) AS products",
-                "sum(item_count) AS item_total",
-                f"{money_sum('act_cost')} AS cost_total",
-            )
+    own = rows.where(_IN_OWN_FILE)
+    practices = own.groupBy(*keys).agg(
+        *exprs(
+            "count(*) AS rows",
+            "size(collect_set(bnf_code)) AS products",
+            "sum(item_count) AS items",
+            "sum(act_cost) AS cost",
         )
     )
-    return totals.selectExpr("row_period", "rollup_level", "* EXCEPT (row_period, rollup_level)")
+    figures = {
+        "row_count": "sum(rows)",
+        "products": "IF(grouping(practice) = 0, sum(products), NULL)",
+        "item_total": "sum(items)",
+        "cost_total": money_sum("cost"),
+    }
+    totals = _monthly_rollup(practices, levels, **figures)
+    wider = _monthly_rollup(own, levels[:-1], products="count(DISTINCT bnf_code)")
+    return (
+        totals.unionByName(wider, allowMissingColumns=True)
+        .groupBy("row_period", "rollup_level", *levels)
+        .agg(*(F.max(name).alias(name) for name in figures))
+    )
+
+
+def _monthly_rollup(rows: DataFrame, levels: list[str], **figures: str) -> DataFrame:
+    keys = ["row_period", *levels]
+    columns = {"rollup_level": rollup_level(["all", *levels]), **figures}
+    groups = rows.groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
+    return groups.agg(*(F.expr(value).alias(name) for name, value in columns.items()))
 
 
 def top_products(rows: DataFrame, limit: int = 5) -> DataFrame:

@@ -124,6 +124,22 @@ def steps_run(df: DataFrame) -> list[str]:
     return [re.sub(r"^[ :+-]*(\*\(\d+\) )?", "", line) for line in final.splitlines()]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute a frame, and count the rows that the exchanges of its plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, below = node.metrics().get("shuffleRecordsWritten"), node.children()
+        rows = own.get().value() if own.isDefined() else 0
+        return rows + sum(written(below.apply(n)) for n in range(below.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 class Crashing(Warehouse):
     """Dies right before or right after it writes a `table`, once it has `spared` some writes."""
 
