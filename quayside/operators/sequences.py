@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame
 from quayside.functions.dates import seconds_between
 from quayside.functions.sql import exprs, with_exprs
 from quayside.operators.ordering import sorted_slices
-from quayside.plans.scratch import checkpoint
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SECONDS_A_DAY = 24 * 60 * 60
+
+
+def has_busy_key(rows: DataFrame, key: str) -> bool:
+    """Whether some non-null key has more rows than a day has seconds for them to start in."""
+    counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+    return not counts.where(f"count > {_SECONDS_A_DAY}").isEmpty()
 
 
 def sessions(
@@ -18,21 +24,28 @@ def sessions(
     gap_seconds: int,
     sums: Sequence[str],
     covered_seconds: str | None = None,
+    busy_keys: bool = True,
 ) -> DataFrame:
     """Merge each key's intervals, from `start_time` to `end_time`, that are under a gap apart.
 
     The columns `sums` are added up, so sessions can be merged again with more intervals. If
-    `covered_seconds` names a column, it gets the time within at least one of the intervals.
+    `covered_seconds` names a column, it gets the time within at least one of the intervals. That
+    takes whole seconds and a positive gap, and leaves out intervals without a key or a start.
 
     Intervals are merged per start, then per day, and only then per key. So a task sorts at most
     one day's distinct starts, and afterwards a key has no more rows a day than gaps fit in it.
+    Without `busy_keys` (see `has_busy_key`), a day is small as it is and the first step is spared.
     """
-    starts = _combine(intervals, [key], sums).selectExpr("*", "CAST(start_time AS DATE) AS _day")
     if covered_seconds:
-        starts = _with_covered_seconds(checkpoint(starts), key, covered_seconds)
+        intervals = _cut_at_last_midnight(intervals.dropna(subset=[key, "start_time"]), key, sums)
+    if busy_keys:
+        intervals = _combine(intervals, [key], sums)
+    starts = with_exprs(intervals, _day="CAST(start_time AS DATE)")
+    if covered_seconds:
+        starts = with_exprs(starts, **{covered_seconds: _seconds_after("start_time")})
         sums = [*sums, covered_seconds]
-    daily = _merge_close(starts, [key, "_day"], gap_seconds, sums)
-    return _merge_close(daily, [key], gap_seconds, sums)
+    daily = _merge_close(starts, [key, "_day"], gap_seconds, sums, covered_seconds)
+    return _merge_close(daily, [key], gap_seconds, sums, covered_seconds)
 
 
 def _combine(intervals: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
@@ -42,27 +55,40 @@ def _combine(intervals: DataFrame, keys: Sequence[str], sums: Sequence[str]) ->
 
 
 def _merge_close(
-    intervals: DataFrame, keys: Sequence[str], gap_seconds: int, sums: Sequence[str]
+    intervals: DataFrame,
+    keys: Sequence[str],
+    gap_seconds: int,
+    sums: Sequence[str],
+    covered_seconds: str | None,
 ) -> DataFrame:
     by_start = f"PARTITION BY {', '.join(keys)} ORDER BY start_time"
     reached = with_exprs(intervals, _reach=f"max(end_time) OVER ({by_start} {_EARLIER_ROWS})")
+    if covered_seconds:
+        added = f"IF(_reach > start_time, {_seconds_after('_reach')}, {covered_seconds})"
+        reached = with_exprs(reached, **{covered_seconds: added})
     opens = f"_reach IS NULL OR {seconds_between('_reach', 'start_time')} >= {gap_seconds}"
     opened = with_exprs(reached, start_time=f"max(IF({opens}, start_time, NULL)) OVER ({by_start})")
     return _combine(opened, keys, sums)
 
 
-def _with_covered_seconds(starts: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the part of each interval that no interval with an earlier start covers."""
-    earlier_days = f"PARTITION BY {key} ORDER BY _day {_EARLIER_ROWS}"
-    carried = (
-        starts.groupBy(key, "_day")
-        .agg(*exprs("max(end_time) AS _end"))
-        .selectExpr(key, "_day", f"max(_end) OVER ({earlier_days}) AS _carried")
-    )
-    same_day = f"max(end_time) OVER (PARTITION BY {key}, _day ORDER BY start_time {_EARLIER_ROWS})"
-    uncovered_from = f"greatest(start_time, _carried, {same_day})"
-    return starts.join(carried, [key, "_day"]).selectExpr(
-        *starts.columns, f"greatest({seconds_between(uncovered_from, 'end_time')}, 0) AS {name}"
+def _seconds_after(time: str) -> str:
+    return f"greatest({seconds_between(time, 'end_time')}, 0)"
+
+
+def _cut_at_last_midnight(intervals: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
+    """Cut each interval that ends on a later day in two. The first part keeps the `sums`.
+
+    Earlier days then cover either all of a day or none of it. So a day's session that they overlap
+    adds just its time beyond their reach, in which it has no pause.
+    """
+    midnight = "CAST(CAST(end_time AS DATE) AS TIMESTAMP_NTZ)"
+    crosses = f"start_time < {midnight} AND {midnight} < end_time"
+    parts = f"explode(IF({crosses}, array('first', 'second'), array('whole'))) AS _part"
+    return intervals.selectExpr("*", parts).selectExpr(
+        key,
+        f"IF(_part = 'second', {midnight}, start_time) AS start_time",
+        f"IF(_part = 'first', {midnight}, end_time) AS end_time",
+        *(f"IF(_part = 'second', NULL, {name}) AS {name}" for name in sums),
     )
 
 

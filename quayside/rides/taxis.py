@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.sql import exprs
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import lookup
-from quayside.operators.sequences import runs, sessions
+from quayside.operators.sequences import has_busy_key, runs, sessions
 from quayside.plans.scratch import materialize
 from quayside.rides.dimensions import UNKNOWN
 from quayside.rides.formats import TIMES, first_versions
@@ -30,7 +30,10 @@ def workable(intervals: DataFrame) -> DataFrame:
 def shifts(rides: DataFrame) -> DataFrame:
     """Group each taxi's rides into shifts, which a break of two hours or more ends."""
     intervals = workable(ride_intervals(rides))
-    merged = sessions(intervals, "taxi_id", SHIFT_BREAK_SECONDS, SHIFT_SUMS, "busy_seconds")
+    hot = has_busy_key(rides, "taxi_id")
+    merged = sessions(
+        intervals, "taxi_id", SHIFT_BREAK_SECONDS, SHIFT_SUMS, "busy_seconds", busy_keys=hot
+    )
     return merged.selectExpr(
         "taxi_id",
         "start_time AS shift_start",
